@@ -2,8 +2,7 @@
 
 Both are stored as doubles, but bonuses jump at thresholds, and a sum of doubles depends on the
 order in which Spark happens to add them: 300 entries of 20 minutes can miss 100 hours. So money
-is summed as whole cents and time as whole milliseconds, ratios are compared by
-cross-multiplying, and doubles appear again only in the output.
+is summed as whole cents and time as whole milliseconds, and a total is divided once, at the end.
 """
 
 from __future__ import annotations
@@ -73,9 +72,12 @@ def percent(part: Sql, whole: Sql) -> Sql:
 
 
 def ratio_is(numerator: Sql, denominator: Sql, comparison: str, threshold: Sql) -> Sql:
-    """Compare an unrounded ratio of integers with a decimal threshold; null if the ratio is undefined."""
-    left = f"IF(({denominator}) < 0, -1, 1) * {wide(numerator)}"
-    return f"({left} {comparison} {threshold} * abs({wide(f'nullif({denominator}, 0)')}))"
+    """Compare an unrounded ratio of integers with a threshold; null if the ratio is undefined.
+
+    A single division gives the double nearest to the true ratio, so a ratio on the threshold equals
+    it, and one that is a cent or a millisecond short does not, for totals of up to 14 digits.
+    """
+    return f"({quotient(numerator, denominator)} {comparison} {double(threshold)})"
 
 
 def lesser(first: Sql, second: Sql) -> Sql:

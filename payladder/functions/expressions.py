@@ -66,3 +66,13 @@ def named(**expressions: Sql) -> list[Column]:
 def with_columns(rows: DataFrame, /, **expressions: Sql) -> DataFrame:
     """Add or replace columns, given as ``name="expression"``."""
     return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
+
+def with_costly_columns(rows: DataFrame, /, **expressions: Sql) -> DataFrame:
+    """Add columns that are worked out exactly once per row.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, which would
+    repeat a parse or a search for every mention of its result. It cannot do so through a generator.
+    """
+    fields = ", ".join(f"{expression} AS `{name}`" for name, expression in expressions.items())
+    return rows.selectExpr("*", f"inline(array(struct({fields})))")

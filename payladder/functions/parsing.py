@@ -24,7 +24,7 @@ def parse_instant(text: Sql) -> Sql:
 
 def written_date(instant_text: Sql) -> Sql:
     """The date as its writer saw it: a deal closed late on 30 June in Lima belongs to June."""
-    return f"try_cast(split_part({instant_text}, 'T', 1) AS DATE)"
+    return f"try_cast(left({instant_text}, {len('yyyy-MM-dd')}) AS DATE)"
 
 
 def _cast_if_shaped(text: Sql, pattern: str, data_type: str) -> Sql:

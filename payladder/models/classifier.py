@@ -12,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from payladder.functions.expressions import Sql, literal, with_columns
+from payladder.sources.scratch import cached
 
 WEIGHTS = 2**15
 
@@ -47,7 +48,8 @@ def with_probability(examples: DataFrame, rows: DataFrame, label: str, probabili
 
     hashing = HashingTF(inputCol="traits", outputCol="features", numFeatures=WEIGHTS, binary=True)
     learner = LogisticRegression(regParam=_PENALTY / total, standardization=False, maxIter=_MAX_ITERATIONS)
-    scored = learner.fit(hashing.transform(labelled)).transform(hashing.transform(rows))
+    with cached(hashing.transform(labelled).drop("traits")) as training:
+        scored = learner.fit(training).transform(hashing.transform(rows))
     # Partial gradients are added in the order in which tasks end. Nine decimals hide that, so reruns agree.
     return scored.withColumn("_odds", vector_to_array("probability")).selectExpr(
         *rows.columns, f"round(_odds[1], 9) AS {probability}"

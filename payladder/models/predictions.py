@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from payladder.functions.expressions import all_present, case, literal, named, with_columns
 from payladder.functions.parsing import written_date
 from payladder.models.classifier import size_class, traits, with_probability
-from payladder.operators.deals import IS_LOST, IS_WON, flag_recurring
+from payladder.operators.deals import IS_LOST, IS_WON, current_deals, flag_recurring
 from payladder.periods import PERIOD
-from payladder.sources.documents import latest_records
 from payladder.sources.scratch import materialize
 
 
@@ -37,13 +36,13 @@ def predict_late_projects(assignments: DataFrame, from_year: int) -> DataFrame:
     return scored.select("project_id", "consultant_id", *PERIOD, "is_late", "late_probability")
 
 
-def predict_deal_win(checked: DataFrame, from_date: date) -> DataFrame:
+def predict_deal_win(records: DataFrame, from_date: date) -> DataFrame:
     """The chance that each deal closing from ``from_date`` on is won, learned from deals decided before it.
 
     It rests on the lead source, size and name. The stage and the CRM's own probability would give
     the outcome away, and are not used.
     """
-    dated = latest_records(checked, "deal_id").where("closed_at IS NOT NULL")
+    dated = current_deals(records).where("closed_at IS NOT NULL")
     described = named(
         recent=f"{written_date('closedate')} >= {literal(from_date)}",
         is_won=case([(IS_WON, "true"), (IS_LOST, "false")]),

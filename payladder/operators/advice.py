@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from payladder.functions.exact import double, from_units, to_units
-from payladder.functions.expressions import Sql, case, literal, with_columns
+from payladder.functions.expressions import Sql, case, literal, named, with_columns
 from payladder.periods import PERIOD
 from payladder.plans import DEFAULT_PLAN, Plan, Role
 from payladder.plans.rules import by_role, main_measure, reached
@@ -48,6 +48,29 @@ def next_tier_gap(results: DataFrame, plan: Plan = DEFAULT_PLAN) -> DataFrame:
     return ranked.select("consultant_id", "plan_type", *PERIOD, *gaps)
 
 
+def tier_bunching(results: DataFrame, plan: Plan = DEFAULT_PLAN, margin_percent: int = 5) -> DataFrame:
+    """Per role, period and step of the main ladder: how many consultants just reached it and how many just missed.
+
+    Left alone, the two are about equal. A pile-up above a step suggests that deals or hours are
+    being moved to reach it; many near misses show where advice would pay off.
+    """
+
+    def nearby_steps(role: Role) -> Sql:
+        column, per_whole = main_measure(role)
+        units, steps = to_units(column, per_whole), []
+        for tier in role.main_ladder:
+            step = tier.threshold * per_whole
+            near = f"abs({units} - {literal(step)}) <= {literal(abs(step) * margin_percent / 100)}"
+            side = f"IF({near}, {reached(tier, units, per_whole)}, NULL)"
+            steps.append(f"struct({double(literal(tier.threshold))} AS threshold, {side} AS reached)")
+        return f"array({', '.join(steps)})"
+
+    step = (*PERIOD, "plan_type", "threshold")
+    sides = results.selectExpr(*PERIOD, "plan_type", "consultant_id", f"inline({by_role(plan, nearby_steps)})")
+    near = sides.where("consultant_id IS NOT NULL AND reached IS NOT NULL").distinct()
+    return near.groupBy(*step).agg(*named(just_reached="count_if(reached)", just_missed="count_if(NOT reached)"))
+
+
 def _next_step(role: Role) -> Sql:
     """The number of tiers reached and the lowest one that is not, as a struct."""
 

@@ -40,34 +40,35 @@ def flag_recurring(name: Sql, keywords: Sequence[str] = RECURRING_KEYWORDS) -> S
     return f"({' OR '.join(tests) or 'false'})"
 
 
-def check_deals(records: DataFrame) -> DataFrame:
-    """Add the typed ``deal_amount`` and ``closed_at``, and a ``reason`` to won records that cannot be loaded."""
-    typed = with_columns(records, deal_amount=_AMOUNT, closed_at=parse_instant("closedate"))
-    fault = first_label(
-        missing_id="deal_id IS NULL",
-        bad_close_date="closed_at IS NULL",
-        bad_amount="deal_amount IS NULL",
-        missing_name="dealname IS NULL",
-    )
-    return with_columns(typed, reason=f"IF({IS_WON}, {fault}, reason)")
-
-
-def describe_deals(checked: DataFrame) -> DataFrame:
-    """Add what a record says about its deal, and ``booked``: whether it is a sound record of a won deal."""
+def describe_deals(records: DataFrame) -> DataFrame:
+    """Add each record's typed values, and ``booked``: whether it is a sound record of a won deal."""
     close_date = written_date("closedate")
-    return with_columns(
-        checked,
-        booked=f"{IS_WON} AND reason IS NULL",
+    typed = with_columns(
+        records,
         deal_name="dealname",
+        deal_amount=_AMOUNT,
+        closed_at=parse_instant("closedate"),
         close_date=close_date,
         is_recurring_business=flag_recurring("dealname"),
         **period_columns(close_date),
     )
+    fault = _fault("closed_at", "deal_amount")
+    return with_columns(typed, booked=f"{IS_WON} AND {fault} IS NULL")
 
 
-def closed_won_deals(checked: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+def check_deals(records: DataFrame) -> DataFrame:
+    """Give a ``reason`` to won records that cannot be loaded. A missing or unmapped owner is no fault."""
+    return with_columns(records, reason=f"IF({IS_WON}, {_fault(parse_instant('closedate'), _AMOUNT)}, reason)")
+
+
+def current_deals(records: DataFrame) -> DataFrame:
+    """Each deal as its latest record describes it."""
+    return describe_deals(latest_records(records, "deal_id"))
+
+
+def closed_won_deals(records: DataFrame, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
     """The deals whose latest record is won and sound, and that closed within the inclusive bounds."""
-    return describe_deals(latest_records(checked, "deal_id")).where(f"booked AND {between('closed_at', start, end)}")
+    return current_deals(records).where(f"booked AND {between('closed_at', start, end)}")
 
 
 def latest_collaborators(details: DataFrame) -> DataFrame:
@@ -110,9 +111,9 @@ def deal_stage_history(records: DataFrame) -> DataFrame:
     return versions(observations, "deal_id", tracked, order)
 
 
-def reconcile_deal_feed(checked: DataFrame, deals: DataFrame) -> DataFrame:
+def reconcile_deal_feed(records: DataFrame, deals: DataFrame) -> DataFrame:
     """How the stored deals differ from the CRM's latest word on each deal that is won or stored."""
-    feed = latest_records(checked, "deal_id").selectExpr("deal_id", f"{IS_WON} AS won", "deal_amount AS feed_amount")
+    feed = current_deals(records).selectExpr("deal_id", f"{IS_WON} AS won", "deal_amount AS feed_amount")
     stored = deals.groupBy("deal_id").agg(*named(stored_amount="max(deal_amount)", stored_rows="count(*)"))
     status = first_label(
         not_loaded="stored_rows IS NULL",
@@ -163,3 +164,12 @@ def deal_pull_completeness(pages: DataFrame) -> DataFrame:
         "pages - pages_reached AS pages_unreached",
         "missing_cursor",
     )
+
+
+def _fault(closed_at: Sql, amount: Sql) -> Sql:
+    return first_label(
+        missing_id="deal_id IS NULL",
+        bad_close_date=f"{closed_at} IS NULL",
+        bad_amount=f"{amount} IS NULL",
+        missing_name="dealname IS NULL",
+    )

@@ -14,9 +14,6 @@ from payladder.plans.rules import if_delivering
 from payladder.relational.grouping import stack, tally
 from payladder.relational.joins import lookup
 
-# A number of days beyond any date, for assignments that lack a start or an end.
-_NO_BOUND = 2**40
-
 
 def weekly_hours(timesheets: DataFrame) -> DataFrame:
     """Hours per consultant, project and week. A week that straddles two periods gives a row in each."""
@@ -42,39 +39,35 @@ def timesheet_gaps(timesheets: DataFrame, roster: DataFrame, plan: Plan = DEFAUL
         missing_weeks="datediff(week, previous) DIV 7 - 1",
     )
     # An inner join stays up here, among few rows. Spark would push a semi join down to the raw, skewed table.
-    return steps.where("datediff(week, previous) > 7").join(paid_on_hours, "consultant_id").select("consultant_id", *gap)
+    gaps = steps.where("datediff(week, previous) > 7").join(paid_on_hours, "consultant_id")
+    return gaps.select("consultant_id", *gap)
 
 
 def hours_outside_assignment(timesheets: DataFrame, assignments: DataFrame) -> DataFrame:
     """Each consultant's hours split into 'inside' and 'outside' an assignment's dates, 'undated' and 'unassigned'.
 
-    Weeks are not joined to assignments, which would multiply a pair's weeks by its listings. Instead
-    both are put on one timeline per pair, along which the latest end so far is carried: a week is
-    inside if an assignment that started by its last day had not ended before its first.
+    A week is inside if any day of it is; a missing start or end sets no bound. Hours are reduced to
+    weeks and a pair's listings to one span per start date before they meet, so both are bounded by
+    the calendar however many rows the pair has.
     """
     weeks = timesheets.groupBy(*ASSIGNMENT, *PERIOD, "week_start_date").agg(
         *named(row_count="count(*)", logged_ms=f"sum(coalesce({LOGGED_MS}, 0))")
     )
-    first_day = f"coalesce(unix_date(coalesce(actual_start_date, planned_start_date)), -{_NO_BOUND})"
-    starts = (
-        assignments.where(all_present(ASSIGNMENT))
-        .groupBy(*ASSIGNMENT, *named(day=first_day))
-        .agg(*named(last_day=f"max(coalesce(unix_date(actual_end_date), {_NO_BOUND}))"))
-    )
-    pair = f"PARTITION BY {', '.join(ASSIGNMENT)} ORDER BY day"
-    timeline = with_columns(
-        stack([with_columns(weeks, day="unix_date(week_start_date) + 6L"), starts]),
-        listings=f"count(last_day) OVER ({pair} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)",
-        covered_until=f"max(last_day) OVER ({pair})",
+    spans = (
+        assignments.groupBy(*ASSIGNMENT, *named(first_day="coalesce(actual_start_date, planned_start_date)"))
+        .agg(*named(last_day="IF(bool_or(actual_end_date IS NULL), NULL, max(actual_end_date))"))
+        .groupBy(*ASSIGNMENT)
+        .agg(*named(spans="collect_list(struct(first_day, last_day))"))
     )
+    misses_week = "span.first_day > date_add(week_start_date, 6) OR span.last_day < week_start_date"
     status = first_label(
-        unassigned="listings = 0",
+        unassigned="spans IS NULL",
         undated="week_start_date IS NULL",
-        inside="covered_until >= unix_date(week_start_date)",
+        inside=f"exists(spans, span -> ({misses_week}) IS NOT TRUE)",
         outside="true",
     )
     return (
-        timeline.where("row_count IS NOT NULL")
+        weeks.join(spans, list(ASSIGNMENT), "left")
         .groupBy(*CONSULTANT_PERIOD, *named(status=status))
         .agg(*named(row_count="sum(row_count)", hours=hours("sum(logged_ms)")))
     )

@@ -165,4 +165,5 @@ def _dollars(amount: Sql) -> Sql:
 
 
 def _number(value: Sql) -> Sql:
-    return f"format_number({value}, '#,##0.##')"
+    """Rounded down, so that someone a minute short of a step is not told that they are on it."""
+    return f"format_number(floor(CAST({value} AS DECIMAL(27, 9)), 2), '#,##0.##')"

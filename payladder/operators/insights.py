@@ -102,8 +102,8 @@ def bonus_leaderboard(results: DataFrame, plan: Plan = DEFAULT_PLAN, size: int =
 
 def bonus_trend(results: DataFrame) -> DataFrame:
     """Each consultant's bonus against the quarter before, for the year so far and over four quarters."""
-    paid = results.where("consultant_id IS NOT NULL AND total_bonus IS NOT NULL")
-    quarters = paid.groupBy("consultant_id", *PERIOD).agg(*named(paid=f"sum({money('total_bonus')})"))
+    totals = results.groupBy("consultant_id", *PERIOD).agg(*named(paid=f"sum({money('total_bonus')})"))
+    quarters = totals.where("consultant_id IS NOT NULL AND paid IS NOT NULL")
 
     def quarters_back(first: int, last: int) -> Sql:
         frame = f"RANGE BETWEEN {first} PRECEDING AND {last} PRECEDING"
@@ -146,12 +146,10 @@ def bonus_percentiles(results: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """The spread of bonuses per plan and period, from mergeable sketches whose rank error is 1 / ``accuracy``."""
     percents = (10, 50, 90, 99)
     shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    sketched = (
-        results.where("total_bonus IS NOT NULL")
-        .groupBy(*_PEERS)
-        .agg(*named(result_rows="count(*)", found=f"percentile_approx(total_bonus, array({shares}), {accuracy:d})"))
+    sketched = results.groupBy(*_PEERS).agg(
+        *named(result_rows="count(total_bonus)", found=f"percentile_approx(total_bonus, array({shares}), {accuracy:d})")
     )
-    return sketched.selectExpr(
+    return sketched.where("result_rows > 0").selectExpr(
         *_PEERS, "result_rows", *(f"found[{index}] AS p{percent}" for index, percent in enumerate(percents))
     )
 

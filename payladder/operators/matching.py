@@ -28,15 +28,10 @@ def match_project(rows: DataFrame, text: str, rules: DataFrame, feed: str) -> Da
 
     Keywords are literal and match in any case; accents and white space matter.
     """
-    keywords = (
-        _rules_of(rules, feed)
-        .groupBy("needle")
-        .agg(*named(priority="min(priority)", project_id="min_by(project_id, priority)", rules="count(*)"))
-        .select("priority", "project_id", "needle", "rules")
-    )
+    keywords = _rules_of(rules, feed).select("priority", "project_id", "needle")
     return with_columns(
         with_found(rows, f"lower({text})", keywords),
-        matching_rules="coalesce(aggregate(found.rules, 0L, (total, rules) -> total + rules), 0)",
+        matching_rules="coalesce(array_size(found), 0L)",
         priority="array_min(found).priority",
         project_id=f"coalesce(array_min(found).project_id, {literal(UNKNOWN_PROJECT)})",
     ).drop("found")
@@ -105,7 +100,7 @@ def suggest_project_rules(entries: DataFrame, rules: DataFrame, max_edits: int =
 
 def _unmatched_tasks(entries: DataFrame, rules: DataFrame) -> DataFrame:
     tasks = entries.where("task_name IS NOT NULL").groupBy(*named(task_name="lower(task_name)"))
-    needles = _rules_of(rules, TIME_FEED).select("needle").distinct()
+    needles = _rules_of(rules, TIME_FEED).select("needle")
     matched = with_found(tasks.agg(*named(entry_count="count(*)")), "task_name", needles)
     return matched.where("array_size(found) = 0").drop("found")
 

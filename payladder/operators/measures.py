@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from payladder.functions.exact import CENTS_PER_DOLLAR, cents, dollars, hours, millis, percent, quotient
+from payladder.functions.exact import CENTS_PER_DOLLAR, cents, dollars, double, hours, millis, percent, quotient
 from payladder.functions.expressions import Sql, literal, named, with_columns
 from payladder.periods import PERIOD, Period, for_each_period, within
 from payladder.plans import DEFAULT_PLAN, Plan
@@ -46,13 +46,17 @@ def per_consultant(roster: DataFrame, periods: Sequence[Period], *terms: DataFra
     return lookup(everyone, within(tally(CONSULTANT_PERIOD, *terms), periods), CONSULTANT_PERIOD)
 
 
-def unique_deals(deals: DataFrame) -> DataFrame:
-    """Each period's deals, once however many people share them. A deal stored with two amounts counts twice."""
-    return deals.selectExpr(*PERIOD, "deal_id", f"{AMOUNT_CENTS} AS amount_cents", "is_recurring_business").distinct()
+def unique_deals(deals: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    """Each period's deals, once however many people share them.
+
+    A deal counts again for every other amount, recurring flag or value of ``also_by`` that it is stored with.
+    """
+    told_apart = ("deal_id", f"{AMOUNT_CENTS} AS amount_cents", "is_recurring_business", *also_by)
+    return deals.selectExpr(*PERIOD, *told_apart).distinct()
 
 
-def booking_terms(unique: DataFrame) -> DataFrame:
-    return unique.selectExpr(
+def booking_terms(deals: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:
+    return unique_deals(deals, also_by).selectExpr(
         *PERIOD,
         "1 AS unique_deals",
         "amount_cents AS booking_cents",
@@ -102,13 +106,10 @@ def hour_terms(timesheets: DataFrame, assignments: DataFrame, variants: Mapping[
 
 def with_targets(company: DataFrame, plan: Plan, calendar: DataFrame | None = None) -> DataFrame:
     """Add ``target_cents`` and ``recurring_target``: the plan's, unless an active ``calendar`` row sets its own."""
-    booking, recurring = f"{round(plan.booking_target * CENTS_PER_DOLLAR)}L", literal(plan.recurring_target)
+    booking, recurring = f"{round(plan.booking_target * CENTS_PER_DOLLAR)}L", double(literal(plan.recurring_target))
     if calendar is None:
         return with_columns(company, target_cents=booking, recurring_target=recurring)
-    targets = named(
-        target_cents=cents("max(company_booking_target)"),
-        recurring_target="CAST(max(recurring_target_pct) AS DECIMAL(17, 10))",
-    )
+    targets = named(target_cents=cents("max(company_booking_target)"), recurring_target="max(recurring_target_pct)")
     own = calendar.where("active").groupBy(*PERIOD).agg(*targets)
     return with_columns(
         company.join(own, list(PERIOD), "left"),

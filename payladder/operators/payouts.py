@@ -12,11 +12,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payladder.functions.exact import dollars, hours, percent, quotient, ratio_is
-from payladder.functions.expressions import Sql, literal, with_columns
+from payladder.functions.exact import dollars, double, hours, percent, quotient, ratio_is
+from payladder.functions.expressions import Sql, literal, named, with_columns
 from payladder.operators import measures
-from payladder.periods import PERIOD, Period
+from payladder.operators.measures import CONSULTANT_PERIOD
+from payladder.periods import PERIOD, Period, within
 from payladder.plans import DEFAULT_PLAN, Plan, rules
+from payladder.relational.grouping import tally
+from payladder.relational.joins import lookup
 from payladder.sources.schemas import RESULTS
 from payladder.sources.warehouse import PayInputs
 
@@ -100,35 +103,46 @@ def mbo_bonus(totals: DataFrame, plan: Plan) -> DataFrame:
     return with_columns(totals, mbo_completed="true", mbo_bonus=amount)
 
 
-def company_payouts(
-    deals: DataFrame, periods: Sequence[Period], plan: Plan, *more_terms: DataFrame, targets: DataFrame | None = None
-) -> DataFrame:
-    """One row per period, with both company bonuses. ``targets`` is a calendar whose targets override the plan's."""
-    totals = measures.per_period(periods, measures.booking_terms(measures.unique_deals(deals)), *more_terms)
-    return recurring_business_bonus(company_booking_bonus(measures.with_targets(totals, plan, targets), plan), plan)
+def company_payouts(company: DataFrame, plan: Plan, targets: DataFrame | None = None) -> DataFrame:
+    """Add both company bonuses. ``targets`` is a calendar whose targets take the place of the plan's."""
+    return recurring_business_bonus(company_booking_bonus(measures.with_targets(company, plan, targets), plan), plan)
+
+
+def personal_payouts(totals: DataFrame, plan: Plan) -> DataFrame:
+    """Add the six components that depend on the consultant, and ``total_bonus``."""
+    paid = (
+        totals.transform(individual_commission, plan)
+        .transform(utilization_bonus, plan)
+        .transform(efficiency_bonus, plan)
+        .transform(timeline_bonus, plan)
+        .transform(customer_satisfaction_bonus, plan)
+        .transform(mbo_bonus, plan)
+    )
+    return with_columns(paid, total_bonus=" + ".join(COMPONENTS))
 
 
 def with_company(totals: DataFrame, company: DataFrame) -> DataFrame:
-    """Add a ``per_period`` frame. It has one row per listed period however large the data, so it is broadcast."""
+    """Add a ``per_period`` frame. It has at most ``MAX_PERIODS`` rows however large the data, so it is broadcast."""
     return totals.join(F.broadcast(company), list(PERIOD), "left")
 
 
 def all_payouts(
-    inputs: PayInputs, hour_terms: DataFrame, periods: Sequence[Period], plan: Plan, targets: DataFrame | None = None
+    inputs: PayInputs,
+    periods: Sequence[Period],
+    plan: Plan,
+    *,
+    targets: DataFrame | None = None,
+    hour_terms: DataFrame | None = None,
 ) -> DataFrame:
     """Every total, measure and exact payout per eligible roster row and period."""
-    company = company_payouts(inputs.deals, periods, plan, measures.satisfaction_terms(inputs.surveys), targets=targets)
+    if hour_terms is None:
+        hour_terms = measures.hour_terms(inputs.timesheets, inputs.assignments)
     own_terms = (measures.tcv_terms(inputs.deals), hour_terms, measures.timeline_terms(inputs.assignments))
-    paid = (
-        with_company(measures.per_consultant(inputs.roster, periods, *own_terms), company)
-        .transform(individual_commission, plan)
-        .transform(utilization_bonus, plan)
-        .transform(efficiency_bonus, plan)
-        .transform(timeline_bonus, plan)
-        .transform(customer_satisfaction_bonus, plan)
-        .transform(mbo_bonus, plan)
+    own = measures.per_consultant(inputs.roster, periods, *own_terms)
+    company = measures.per_period(
+        periods, measures.booking_terms(inputs.deals), measures.satisfaction_terms(inputs.surveys)
     )
-    return with_columns(paid, total_bonus=" + ".join(COMPONENTS))
+    return personal_payouts(with_company(own, company_payouts(company, plan, targets)), plan)
 
 
 def quarterly_bonuses(
@@ -140,11 +154,30 @@ def quarterly_bonuses(
     run_time: datetime | None = None,
 ) -> DataFrame:
     """Rows of the results table: one per eligible roster row and period, all periods in a single pass."""
-    paid = all_payouts(inputs, measures.hour_terms(inputs.timesheets, inputs.assignments), periods, plan, targets)
+    paid = all_payouts(inputs, periods, plan, targets=targets)
     stamped = with_columns(paid, calculation_date=literal(run_time) if run_time else "current_timestamp()")
     return as_results(stamped, *RESULTS.schema.names)
 
 
+def commission_by_deal(
+    deals: DataFrame, roster: DataFrame, periods: Sequence[Period], plan: Plan = DEFAULT_PLAN
+) -> DataFrame:
+    """One line per commissioned consultant, period and deal. A consultant's lines add up to their commission."""
+    terms = deals.selectExpr(*CONSULTANT_PERIOD, "deal_id", f"{measures.AMOUNT_CENTS} AS credit_cents")
+    on_commission = rules.by_role(plan, lambda role: literal(bool(role.commission)))
+    people = measures.eligible_consultants(roster).where(on_commission).select("consultant_id", "plan_type").distinct()
+    totals = within(tally(CONSULTANT_PERIOD, measures.tcv_terms(deals)), periods).join(people, "consultant_id")
+    rates = with_columns(totals, rate=rules.commission_rate(plan, "coalesce(tcv_cents, 0)"))
+    lines = lookup(within(tally([*CONSULTANT_PERIOD, "deal_id"], terms), periods), rates, CONSULTANT_PERIOD, "inner")
+    credit = "coalesce(credit_cents, 0)"
+    shown = named(
+        credited_amount=dollars(credit),
+        commission_rate=double("rate"),
+        commission=double(rules.commission(credit, "rate")),
+    )
+    return lines.select("consultant_id", "plan_type", *PERIOD, "deal_id", *shown)
+
+
 def as_results(paid: DataFrame, *selection: Sql) -> DataFrame:
     """Select columns or expressions, giving columns of the results table their declared types."""
     casts = {field.name: f"CAST({field.name} AS {field.dataType.simpleString()})" for field in RESULTS.schema}

@@ -117,10 +117,8 @@ def booking_double_count_audit(deals: DataFrame, periods: Sequence[Period]) -> D
 
 def company_booking_summary(deals: DataFrame, periods: Sequence[Period], plan: Plan = DEFAULT_PLAN) -> DataFrame:
     """Bookings against target, in words. Unlike the payout, it also tells deals apart by name and close date."""
-    unique = deals.selectExpr(
-        *PERIOD, "deal_id", "deal_name", f"{AMOUNT_CENTS} AS amount_cents", "is_recurring_business", "close_date"
-    ).distinct()
-    company = measures.with_targets(measures.per_period(periods, measures.booking_terms(unique)), plan)
+    terms = measures.booking_terms(deals, also_by=("deal_name", "close_date"))
+    company = measures.with_targets(measures.per_period(periods, terms), plan)
     shown = named(
         total_unique_deals="coalesce(unique_deals, 0)",
         company_booking_total=dollars("booking_cents"),

@@ -10,10 +10,10 @@ from payladder.functions.exact import double, hours
 from payladder.functions.expressions import all_present, named, with_columns
 from payladder.operators import measures
 from payladder.operators.measures import ASSIGNMENT, CONSULTANT_PERIOD, LOGGED_MS, SOW_MS
-from payladder.operators.payouts import all_payouts
+from payladder.operators.payouts import all_payouts, company_payouts, personal_payouts
 from payladder.periods import PERIOD, Period
 from payladder.plans import DEFAULT_PLAN, Plan, rules
-from payladder.relational.grouping import stack
+from payladder.relational.grouping import stack, tally
 from payladder.relational.joins import lookup
 from payladder.sources.warehouse import PayInputs
 
@@ -37,7 +37,7 @@ def bonus_true_up(
 
     revised_efficiency = rules.efficiency_award(plan, "revised_project_ms", "revised_logged_ms")
     changes = with_columns(
-        all_payouts(inputs, terms, periods, plan),
+        all_payouts(inputs, periods, plan, hour_terms=terms),
         utilization_change=f"{rules.utilization_award(plan, 'revised_project_ms')} - utilization_bonus",
         efficiency_change=f"{revised_efficiency} - efficiency_bonus",
     ).where("utilization_change <> 0 OR efficiency_change <> 0")
@@ -81,3 +81,39 @@ def sow_capped_utilization(
     )
     people = paid_on_hours.select("consultant_id", "plan_type").distinct()
     return totals.join(people, "consultant_id").select("consultant_id", "plan_type", *PERIOD, *shown)
+
+
+def plan_change_impact(inputs: PayInputs, periods: Sequence[Period], plan: Plan, proposed: Plan) -> DataFrame:
+    """Per role and period, the cost under ``plan`` and under ``proposed``, and how many gain and lose.
+
+    Measures do not depend on the plan, so both plans are applied to the same totals in one pass. A
+    role that only one of them knows earns nothing under the other.
+    """
+    current = all_payouts(inputs, periods, plan).withColumnRenamed("total_bonus", "current_bonus")
+    both = personal_payouts(company_payouts(current, proposed), proposed)
+    change = "coalesce(total_bonus, 0) - coalesce(current_bonus, 0)"
+    totals = named(
+        payees="count(coalesce(current_bonus, total_bonus))",
+        better_off=f"count_if({change} > 0)",
+        worse_off=f"count_if({change} < 0)",
+        current_cost=double("coalesce(sum(current_bonus), 0)"),
+        proposed_cost=double("coalesce(sum(total_bonus), 0)"),
+        cost_change=double(f"sum({change})"),
+        largest_cut=double(f"greatest(-min({change}), 0)"),
+    )
+    return both.groupBy(*PERIOD, "plan_type").agg(*totals).where("payees > 0")
+
+
+def repeated_row_cost(inputs: PayInputs, periods: Sequence[Period], plan: Plan = DEFAULT_PLAN) -> DataFrame:
+    """Each consultant's pay against what it would be if no input row were an exact copy of another.
+
+    Only differences are listed. They can go either way: a repeated late project costs a bonus.
+    """
+    without_copies = PayInputs(*(rows.distinct() for rows in inputs))
+    runs = (
+        all_payouts(tables, periods, plan).selectExpr(*CONSULTANT_PERIOD, f"total_bonus AS {name}")
+        for name, tables in (("paid", inputs), ("due", without_copies))
+    )
+    changed = tally(CONSULTANT_PERIOD, *runs).where("consultant_id IS NOT NULL AND paid <> due")
+    shown = named(paid=double("paid"), paid_without_repeats=double("due"), overpaid=double("paid - due"))
+    return changed.select("consultant_id", *PERIOD, *shown)

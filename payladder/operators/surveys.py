@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame
 
 from payladder.functions.dates import period_columns
 from payladder.functions.exact import quotient
-from payladder.functions.expressions import Sql, all_present, case, first_label, literal, named, with_columns
+from payladder.functions.expressions import (
+    Sql,
+    all_present,
+    case,
+    first_label,
+    literal,
+    named,
+    with_columns,
+    with_costly_columns,
+)
 from payladder.functions.parsing import parse_integer, written_date
 from payladder.operators.matching import SURVEY_FEED, match_project
 from payladder.operators.measures import company_satisfaction
@@ -56,9 +65,9 @@ def check_responses(pulls: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFr
     questions = {f"{field}_question": _first_question(label) for field, label in labels._asdict().items()}
     answers = {f"{field}_answer": f"try_element_at(record.answers, {field}_question)" for field in _FIELDS}
     responses = forms.explode_responses(with_columns(forms.current_pulls(pulls), **questions))
-    answered = with_columns(with_columns(responses, **answers), **{field: _extracted(field) for field in _FIELDS})
+    extracted = {field: _extracted(field) for field in _FIELDS}
     typed = with_columns(
-        answered,
+        with_costly_columns(with_columns(responses, **answers), **extracted),
         satisfaction_stars=parse_integer("stars.answer_value"),
         survey_date=written_date("record.lastSubmittedTime"),
     )

@@ -43,7 +43,10 @@ def periods_of(rows: DataFrame) -> list[Period]:
 
 def calendar_periods(calendar: DataFrame) -> list[Period]:
     """The periods that are paid: every complete one in the calendar, active or superseded."""
-    return periods_of(calendar.where(all_present(PERIOD)))
+    listed = calendar.where(all_present(PERIOD)).select(*PERIOD)
+    # A calendar of ordinary size is read without a shuffle.
+    rows = listed.limit(MAX_PERIODS + 1).collect()
+    return sorted({Period(*row) for row in rows}) if len(rows) <= MAX_PERIODS else periods_of(listed)
 
 
 def within(rows: DataFrame, periods: Iterable[Period] | None) -> DataFrame:

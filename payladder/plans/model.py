@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from decimal import Decimal
 from itertools import pairwise
 
@@ -88,6 +88,19 @@ class Plan:
         if not self.roles or len({role.name for role in self.roles}) < len(self.roles):
             raise ValueError("A plan needs roles with distinct names")
 
+    def with_goals_scaled(self, factor: Number) -> Plan:
+        """This plan with the booking target and the contract-value and hour thresholds multiplied by ``factor``."""
+        factor = Decimal(str(factor))
+
+        def scaled(ladder: Ladder) -> Ladder:
+            return tuple(replace(tier, threshold=tier.threshold * factor) for tier in ladder)
+
+        roles = tuple(
+            replace(role, commission=scaled(role.commission), utilization=scaled(role.utilization))
+            for role in self.roles
+        )
+        return replace(self, booking_target=self.booking_target * factor, roles=roles)
+
     def to_json(self) -> str:
         return json.dumps(asdict(self), default=float, ensure_ascii=False, indent=2)
 

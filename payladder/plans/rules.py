@@ -24,7 +24,8 @@ def main_measure(role: Role) -> Measure:
 
 def by_role(plan: Plan, value: Callable[[Role], Sql], otherwise: Sql = "NULL") -> Sql:
     """The value for the row's role. Names match exactly, so 'sales' is no role."""
-    return case(((f"plan_type = {literal(role.name)}", value(role)) for role in plan.roles), otherwise)
+    values = {literal(role.name): value(role) for role in plan.roles}
+    return case(((f"plan_type = {name}", own) for name, own in values.items() if own != otherwise), otherwise)
 
 
 def if_delivering(plan: Plan, value: Sql) -> Sql:

@@ -101,3 +101,10 @@ def approx_bonus_percentiles(
 ) -> DataFrame:
     """The approximate spread of total bonuses per plan and period, for budgeting."""
     return insights.bonus_percentiles(results_of(Warehouse(spark, location), plan, period))
+
+
+def tier_bunching(
+    spark: SparkSession, location: str, period: Period | None = None, plan: Plan = DEFAULT_PLAN
+) -> DataFrame:
+    """How many consultants land just above and just below each step of their main ladder."""
+    return advice.tier_bunching(results_of(Warehouse(spark, location), plan, period), plan)

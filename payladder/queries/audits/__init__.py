@@ -31,8 +31,8 @@ def collaboration_groups(spark: SparkSession, location: str) -> DataFrame:
 
 def reconcile_deal_feed(spark: SparkSession, location: str) -> DataFrame:
     """Won deals that were never loaded, stored deals that are no longer won, and changed amounts."""
-    checked = deals.check_deals(crm.deal_records(Landing(spark, location).read(DEAL_PAGES)))
-    return deals.reconcile_deal_feed(checked, Warehouse(spark, location).read(DEALS))
+    records = crm.deal_records(Landing(spark, location).read(DEAL_PAGES))
+    return deals.reconcile_deal_feed(records, Warehouse(spark, location).read(DEALS))
 
 
 def deal_pull_completeness(spark: SparkSession, location: str) -> DataFrame:

@@ -103,7 +103,7 @@ def closed_won_deals(
     spark: SparkSession, location: str, start: datetime | None = _BACKFILL_START, end: datetime | None = _QUARTER_START
 ) -> DataFrame:
     """The deals won between two instants, typed, with their owner, period and recurring flag."""
-    won = deals.closed_won_deals(deals.check_deals(_deal_records(spark, location)), start, end)
+    won = deals.closed_won_deals(_deal_records(spark, location), start, end)
     return matching.resolve_consultant(won, "owner_id", Landing(spark, location).read(IDENTITIES)).selectExpr(
         "deal_id",
         "consultant_id",
@@ -121,7 +121,7 @@ def closed_won_deals(
 def normalize_deals(spark: SparkSession, location: str) -> DataFrame:
     """Every won deal of any date as rows of the deals table, one per participant, for a full backfill."""
     landing = Landing(spark, location)
-    won = deals.closed_won_deals(deals.check_deals(_deal_records(spark, location)))
+    won = deals.closed_won_deals(_deal_records(spark, location))
     participants = deals.expand_collaborators(won, crm.deal_details(landing.read(DEAL_DETAILS)))
     return deals.normalize_deals(participants, landing.read(IDENTITIES))
 

@@ -15,11 +15,11 @@ WITH listed AS (
     FROM listed
 )
 SELECT *,
-       CASE WHEN closedate ~ '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)'
+       CASE WHEN regexp_full_match(closedate, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)')
             THEN try_cast(closedate AS TIMESTAMPTZ) END AS closed_at,
        try_cast(closedate[:10] AS DATE) AS close_date,
        CASE WHEN amount IS NULL OR amount = '' THEN 0
-            WHEN trim(amount, ' ') ~ '[+-]?\d{1,13}(\.\d+)?' THEN try_cast(amount AS DOUBLE) END AS deal_amount,
+            WHEN regexp_full_match(trim(amount, ' '), '[+-]?\d{1,13}(\.\d+)?') THEN try_cast(amount AS DOUBLE) END AS deal_amount,
        regexp_matches(lower(dealname), 'renewal|subscription|recurring|maintenance') AS is_recurring_business,
        CASE WHEN deal_id IS NULL THEN 'missing_id' WHEN closed_at IS NULL THEN 'bad_close_date'
             WHEN deal_amount IS NULL THEN 'bad_amount' WHEN dealname IS NULL THEN 'missing_name' END AS fault,

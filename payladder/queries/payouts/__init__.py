@@ -60,8 +60,7 @@ def company_booking_bonus(
     spark: SparkSession, location: str, period: Period | None = None, plan: Plan = DEFAULT_PLAN
 ) -> DataFrame:
     """The company's booking, its attainment of the target, and the bonus that everyone gets for it."""
-    warehouse = Warehouse(spark, location)
-    company = payouts.company_payouts(warehouse.read(DEALS), warehouse.periods(period), plan)
+    company = payouts.company_payouts(_bookings(Warehouse(spark, location), period), plan)
     shown = ("company_booking_total", "company_target_achievement_pct", "company_booking_bonus")
     return as_results(company, *PERIOD, "coalesce(unique_deals, 0) AS unique_deals", *shown)
 
@@ -70,8 +69,7 @@ def recurring_business_bonus(
     spark: SparkSession, location: str, period: Period | None = None, plan: Plan = DEFAULT_PLAN
 ) -> DataFrame:
     """The share of recurring business, and the flat bonus that it unlocks."""
-    warehouse = Warehouse(spark, location)
-    company = payouts.company_payouts(warehouse.read(DEALS), warehouse.periods(period), plan)
+    company = payouts.company_payouts(_bookings(Warehouse(spark, location), period), plan)
     shown = ("company_booking_total", "recurring_booking", "recurring_business_pct", "recurring_business_bonus")
     return as_results(company, *PERIOD, *shown)
 
@@ -82,10 +80,10 @@ def period_target_attainment(
     """Both company bonuses against each period's own targets from the calendar, in place of the plan's."""
     warehouse = Warehouse(spark, location)
     return as_results(
-        payouts.company_payouts(warehouse.read(DEALS), warehouse.periods(period), plan, targets=warehouse.read(CALENDAR)),
+        payouts.company_payouts(_bookings(warehouse, period), plan, targets=warehouse.read(CALENDAR)),
         *PERIOD,
         f"{dollars('target_cents')} AS booking_target",
-        f"{double('recurring_target')} AS recurring_target",
+        "recurring_target",
         "company_booking_total",
         "company_target_achievement_pct AS achievement_pct",
         "company_booking_bonus",
@@ -156,5 +154,38 @@ def bonus_true_up(
     return scenarios.bonus_true_up(warehouse.pay_inputs(), materialize(corrections), warehouse.periods(period), plan)
 
 
+def commission_by_deal(
+    spark: SparkSession, location: str, period: Period | None = None, plan: Plan = DEFAULT_PLAN
+) -> DataFrame:
+    """The commission statement: what each deal adds to each commissioned consultant's pay."""
+    warehouse = Warehouse(spark, location)
+    return payouts.commission_by_deal(warehouse.read(DEALS), warehouse.read(ROSTER), warehouse.periods(period), plan)
+
+
+def plan_change_impact(
+    spark: SparkSession,
+    location: str,
+    period: Period | None = None,
+    plan: Plan = DEFAULT_PLAN,
+    proposed: Plan | None = None,
+) -> DataFrame:
+    """What a ``proposed`` plan would have cost, and whom it would have hit. By default, goals rise by a tenth."""
+    warehouse = Warehouse(spark, location)
+    proposed = proposed or plan.with_goals_scaled(1.1)
+    return scenarios.plan_change_impact(warehouse.pay_inputs(), warehouse.periods(period), plan, proposed)
+
+
+def repeated_row_cost(
+    spark: SparkSession, location: str, period: Period | None = None, plan: Plan = DEFAULT_PLAN
+) -> DataFrame:
+    """Whose pay would change, and by how much, if repeated rows were removed from the input tables."""
+    warehouse = Warehouse(spark, location)
+    return scenarios.repeated_row_cost(warehouse.pay_inputs(), warehouse.periods(period), plan)
+
+
+def _bookings(warehouse: Warehouse, period: Period | None) -> DataFrame:
+    return measures.per_period(warehouse.periods(period), measures.booking_terms(warehouse.read(DEALS)))
+
+
 def _totals(warehouse: Warehouse, period: Period | None, terms: DataFrame) -> DataFrame:
     return measures.per_consultant(warehouse.read(ROSTER), warehouse.periods(period), terms)

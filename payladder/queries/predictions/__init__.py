@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from payladder.models import forecast, predictions
-from payladder.operators.deals import check_deals
 from payladder.periods import Period
 from payladder.queries.defaults import CLOSE_PERIOD
 from payladder.sources import Landing, Warehouse, crm
@@ -31,8 +30,7 @@ def forecast_quarter_hours(
 
 def predict_deal_win(spark: SparkSession, location: str, from_date: date = _RECENT_DEALS_FROM) -> DataFrame:
     """How likely each recent or open deal is to be won."""
-    checked = check_deals(crm.deal_records(Landing(spark, location).read(DEAL_PAGES)))
-    return predictions.predict_deal_win(checked, from_date)
+    return predictions.predict_deal_win(crm.deal_records(Landing(spark, location).read(DEAL_PAGES)), from_date)
 
 
 def learn_recurring_flag(spark: SparkSession, location: str, from_year: int = CLOSE_PERIOD.year) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payladder.functions.expressions import named, with_columns
+from payladder.functions.expressions import named, with_columns, with_costly_columns
 from payladder.relational.blocks import split_large_groups
 from payladder.relational.joins import lookup
 from payladder.sources.scratch import materialize
@@ -29,7 +29,7 @@ def reachable_links(links: DataFrame, key: str, max_in_row: int = MAX_LINKS_IN_R
 
 def _walk_in_row(links: DataFrame, key: str) -> DataFrame:
     gathered = links.groupBy(key).agg(*named(links="collect_list(struct(*))"))
-    indexed = gathered.selectExpr("links", "explode(array(links.node)) AS nodes")
+    indexed = with_costly_columns(gathered, nodes="links.node")
     # Positions count from 1. A path has ended once its last position is 0 (no such node) or null (no next node).
     first = "array_position(transform(nodes, node -> node IS NULL), true)"
     last = "CAST(element_at(path, -1) AS INT)"

@@ -2,39 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from payladder.functions.expressions import named
 from payladder.relational.joins import lookup
 from payladder.sources.scratch import materialize
 
-MAX_EDGES_IN_TASK = 100_000
-
 
-def connected_components(edges: DataFrame, max_in_task: int = MAX_EDGES_IN_TASK) -> DataFrame:
-    """For each ``node`` of the undirected text edges (``a``, ``b``), a ``leader`` shared by its whole component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For each ``node`` that an undirected edge (``a``, ``b``) links to another, the ``leader`` of its component.
 
-    In each pass every node joins the neighbour with the smallest hash, and the graph shrinks to the
+    In each pass every node follows the neighbour with the smallest hash, and the graph shrinks to the
     edges between different leaders. A fresh hash per pass removes a constant share of the nodes
     whatever the graph's shape, so even a long chain takes only logarithmically many passes, and a
-    hub costs no more than an aggregation. A remainder of at most ``max_in_task`` edges is finished
-    in one step, which saves the many tiny passes at the end.
+    hub costs no more than an aggregation.
     """
     edges, passes = materialize(_simple(edges, "a", "b")), []
-    for seed in count():
-        passes.append(materialize(_choose_leaders(edges, seed)))
+    while not passes or not edges.isEmpty():
+        followed = materialize(_best_neighbours(edges, seed=len(passes)))
+        passes.append(_follow(followed, followed))
         edges = materialize(_contract(edges, passes[-1]))
-        if edges.count() <= max_in_task:
-            break
 
-    leaders = _finish(edges)
-    for chosen in reversed(passes):
-        later = leaders.selectExpr("node AS leader", "leader AS final")
-        leaders = lookup(chosen, later, ["leader"]).selectExpr("node", "coalesce(final, leader) AS leader")
+    # Later passes are smaller, so composing them from the last one back keeps every join small.
+    leaders = passes.pop()
+    while passes:
+        leaders = _follow(passes.pop(), leaders)
     return leaders
 
 
@@ -43,32 +35,18 @@ def _simple(edges: DataFrame, first: str, second: str) -> DataFrame:
     return ordered.where("a <> b").distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+def _best_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     offers = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, offer)")
     return offers.groupBy("node").agg(*named(leader=f"min(struct(xxhash64({seed}, offer), offer)).offer"))
 
 
+def _follow(leaders: DataFrame, onward: DataFrame) -> DataFrame:
+    """Replace each leader by its own leader in ``onward``, if it has one there."""
+    above = onward.selectExpr("node AS leader", "leader AS above")
+    return lookup(leaders, above, ["leader"]).selectExpr("node", "coalesce(above, leader) AS leader")
+
+
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = lookup(edges, leaders.selectExpr(f"node AS {end}", f"leader AS leader_{end}"), [end])
     return _simple(edges, "leader_a", "leader_b")
-
-
-def _finish(few_edges: DataFrame) -> DataFrame:
-    # Defined here so that it is shipped by value and executors need no copy of this package.
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[str, str] = {}
-
-        def root(node: str) -> str:
-            while (above := parent.setdefault(node, node)) != node:
-                parent[node] = parent[above]
-                node = above
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                parent[root(a)] = root(b)
-        if nodes := list(parent):
-            yield pa.record_batch({"node": nodes, "leader": [root(node) for node in nodes]})
-
-    return few_edges.coalesce(1).mapInArrow(union_find, "node STRING, leader STRING")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from payladder.functions.expressions import Sql, named, with_columns
+from payladder.functions.expressions import Sql, named, with_columns, with_costly_columns
 from payladder.relational.joins import lookup
 
 MAX_INLINE_NEEDLES = 2_000
@@ -28,8 +28,8 @@ def with_found(rows: DataFrame, text: Sql, needles: DataFrame, max_inline: int =
     inlined = F.from_json(F.lit(json.dumps([row.asDict() for row in few])), ArrayType(needles.schema))
     # The outer lambda works the text out once for all needles, and the generator keeps later filters
     # from repeating the search.
-    found = f"transform(array({text}), haystack -> filter(_needles, entry -> contains(haystack, entry.needle)))"
-    return rows.withColumn("_needles", inlined).selectExpr("* EXCEPT (_needles)", f"explode({found}) AS found")
+    found = F.transform(F.array(F.expr(text)), lambda own: F.filter(inlined, lambda entry: own.contains(entry.needle)))
+    return rows.select("*", F.explode(found).alias("found"))
 
 
 def _found_by_join(rows: DataFrame, text: Sql, needles: DataFrame) -> DataFrame:
@@ -40,12 +40,8 @@ def _found_by_join(rows: DataFrame, text: Sql, needles: DataFrame) -> DataFrame:
         sequence(0, {_ANCHOR_LENGTH}),
         size -> transform(sequence(1, array_size(characters)), start -> array_join(slice(characters, start, size), ''))
     ))"""
-    offers = (
-        rows.select("_text")
-        .distinct()
-        .selectExpr("_text", "explode(array(split(_text, ''))) AS characters")
-        .selectExpr("_text", f"explode(array_distinct({pieces})) AS anchor")
-    )
+    texts = with_costly_columns(rows.select("_text").distinct(), characters="split(_text, '')")
+    offers = texts.selectExpr("_text", f"explode(array_distinct({pieces})) AS anchor")
     anchored = needles.selectExpr(f"left(needle, {_ANCHOR_LENGTH}) AS anchor", "struct(*) AS entry")
     hits = lookup(offers.hint("merge"), anchored, ["anchor"], "inner").where("contains(_text, entry.needle)")
     found = hits.groupBy("_text").agg(*named(found="collect_list(entry)"))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from payladder.functions.expressions import Sql, literal, with_columns
+from payladder.functions.expressions import Sql, literal, with_columns, with_costly_columns
 from payladder.relational.grouping import first_per
 
 # The position of the row that stands for a whole unreadable body.
@@ -26,13 +26,14 @@ def with_document(landed: DataFrame, name: str, body: str, shape: str, decimals:
     ``shape`` declares every value as text. Fields that may arrive as bare fractional numbers are
     listed in ``decimals``, so that they keep their digits.
     """
-    # Spark stops reading after the first object. A marker behind the body shows that nothing else followed.
-    framed = f"""concat('{{"content":', {_quote_numbers(body, decimals)}, ',"closed":true}}')"""
-    frame = literal(f"content STRUCT<status STRING, {shape}>, closed BOOLEAN, misfit STRING")
-    # Filters cannot be pushed below a generator, where each of them would parse the body again.
-    parsed = landed.selectExpr("*", f"explode(array(from_json({framed}, {frame}, {_STRICT}))) AS _parsed")
-    readable = "_parsed.closed AND _parsed.misfit IS NULL AND NOT _parsed.content.status <=> 'error'"
-    return with_columns(parsed, **{name: f"IF({readable}, _parsed.content, NULL)"}).drop("_parsed")
+    # Spark stops reading after the first object. A frame around the body shows that nothing else followed.
+    framed = f"""concat('{{"objects":[', {_quote_numbers(body, decimals)}, '],"closed":true}}')"""
+    frame = literal(f"objects ARRAY<STRUCT<status STRING, {shape}>>, closed BOOLEAN, misfit STRING")
+    parsed = with_costly_columns(landed, _parsed=f"from_json({framed}, {frame}, {_STRICT})")
+    whole = "_parsed.closed AND _parsed.misfit IS NULL AND array_size(_parsed.objects) = 1"
+    content = "get(_parsed.objects, 0)"
+    document = f"IF({whole} AND NOT {content}.status <=> 'error', {content}, NULL)"
+    return with_columns(parsed, **{name: document}).drop("_parsed")
 
 
 def explode_records(pages: DataFrame, records: Sql, *, readable: Sql, body: Sql, reason: str) -> DataFrame:

@@ -15,6 +15,9 @@ _JSON_LINES = {"mode": "FAILFAST"}
 # Spark's default for instants in JSON stops at milliseconds.
 MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+_BYTES_WORTH_A_TASK = 200_000
+_BYTES_THAT_FILL_A_CORE = 1_500_000
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -28,7 +31,8 @@ class Landing:
 
     def read(self, spec: FeedSpec | TableSpec) -> DataFrame:
         path, file_format = self._find(spec)
-        return self.spark.read.load(path, file_format, spec.schema, **_JSON_LINES).select(*spec.schema.names)
+        rows = self.spark.read.load(path, file_format, spec.schema, **_JSON_LINES).select(*spec.schema.names)
+        return self._spread(rows, path) if isinstance(spec, FeedSpec) and file_format == "parquet" else rows
 
     def stream(self, spec: FeedSpec | TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """The same rows as a stream of newly landed files, oldest first. Files must never be rewritten."""
@@ -45,6 +49,13 @@ class Landing:
         path = f"{self.location}/{spec.name}.json"
         rows.select(*spec.schema.names).write.json(path, mode="append", timestampFormat=MICROSECONDS)
 
+    def _spread(self, pages: DataFrame, path: str) -> DataFrame:
+        """Spark sizes tasks by stored bytes, so it would parse a small, well-compressed feed on one or two cores."""
+        cores = self.spark.sparkContext.defaultParallelism
+        stored = files.size(self.spark, path)
+        tasks = min(cores, stored // _BYTES_WORTH_A_TASK)
+        return pages.repartition(tasks) if tasks > 1 and stored < cores * _BYTES_THAT_FILL_A_CORE else pages
+
     def _find(self, spec: FeedSpec | TableSpec) -> tuple[str, str]:
         stem = f"{self.location}/{spec.name}"
         formats = [name for name in ("json", "parquet") if files.exists(self.spark, f"{stem}.{name}")]

@@ -60,13 +60,12 @@ class Table:
 
     def replace(self, batch: DataFrame) -> None:
         """Replace all rows."""
+        self._protect_exports()
         self._writer(batch).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
 
     def append(self, batch: DataFrame) -> None:
         """Add rows as new files, leaving the stored ones untouched."""
-        self._prepare_for_change()
-        if set(batch.columns) - set(self.spec.schema.names):
-            self._require(batch, [field for field in self._added_fields() if field.name in batch.columns])
+        self._prepare_for(batch)
         # A killed append leaves task output behind, and the next job with the same attempt id would commit it.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
         self._writer(batch).mode("append").options(**attempt).parquet(self.path)
@@ -75,7 +74,7 @@ class Table:
         """Replace every period that ``batch`` has rows for, and ``periods`` even if it has none."""
         if not self.spec.by_period:
             raise ValueError(f"{self.spec.name} is not stored by period")
-        self._prepare_for_change()
+        self._prepare_for(batch)
         self._overwrite_periods(batch, periods)
 
     def merge(self, batch: DataFrame, keys: Sequence[str], *, keep: Sql = "true") -> None:
@@ -86,7 +85,7 @@ class Table:
         their own rows, the new content is first staged and noted in a journal: if the job stops while
         publishing it, the next change to the table completes the merge.
         """
-        self._prepare_for_change()
+        self._prepare_for(batch)
         batch, stored = self.conform(batch), self.read_widened()
         batch_keys, inserted = batch.select(*keys), batch.where(keep)
         touched = periods_of(lookup(stored, batch_keys, keys, "semi").select(*PERIOD).union(inserted.select(*PERIOD)))
@@ -118,11 +117,23 @@ class Table:
     def _journal(self) -> str:
         return f"{self._merge_folder}/pending.json"
 
-    def _prepare_for_change(self) -> None:
+    def _prepare_for(self, batch: DataFrame) -> None:
+        self._protect_exports()
+        self.complete_pending_merge()
+        self._widen(batch)
+
+    def _protect_exports(self) -> None:
         unpartitioned = self.spec.by_period and files.any_parquet_file(self.spark, self.path)
         if unpartitioned or files.is_file(self.spark, self.path):
             raise ValueError(f"{self.path} is a plain export and read-only: load it into a warehouse first")
-        self.complete_pending_merge()
+
+    def _widen(self, batch: DataFrame) -> None:
+        """Check a batch's extra columns against those added before, and record new ones even if it has no rows."""
+        extra = set(batch.columns) - set(self.spec.schema.names)
+        known = [field for field in self._added_fields() if field.name in extra] if extra else []
+        self._require(batch, [*self.spec.schema, *known])
+        if self.spec.by_period and len(known) < len(extra):
+            batch.drop(*PERIOD).limit(0).write.parquet(self._period_folder(Period(None, None)), mode="append")
 
     def _overwrite_periods(self, batch: DataFrame, periods: Iterable[Period]) -> None:
         # A dynamic overwrite keeps the old rows until the new ones are complete, but passes over

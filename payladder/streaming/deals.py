@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from payladder.functions.exact import dollars, double
 from payladder.functions.expressions import named
-from payladder.operators.deals import IS_WON, check_deals, describe_deals
+from payladder.operators.deals import IS_WON, describe_deals
 from payladder.operators.measures import AMOUNT_CENTS, with_targets
 from payladder.operators.payouts import company_booking_bonus
 from payladder.periods import PERIOD
@@ -50,7 +50,7 @@ def stream_company_booking(
     state = state_folder(warehouse, "company_booking")
 
     def post(pages: DataFrame, batch_id: int) -> None:
-        versions = describe_deals(check_deals(crm.deal_records(pages))).select(
+        versions = describe_deals(crm.deal_records(pages)).select(
             *named(id="deal_id", landed=LANDING_ORDER, counts="booked", amount_cents=AMOUNT_CENTS),
             *PERIOD,
             "is_recurring_business",

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -19,15 +21,22 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(actual: pa.Table, sql: str, folder: str) -> None:
     """The same columns, types and rows, in any order. Doubles may differ only in their last few bits."""
-    actual, expected = result.toArrow(), run_sql(sql, folder)
+    expected = run_sql(sql, folder)
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert got == wanted or all(map(_alike, got, wanted)), f"{got} != {wanted}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as Spark explains it; once ``rows`` have been collected, as it was finally run."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, "instant" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
 
