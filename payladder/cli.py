@@ -63,7 +63,7 @@ _OPTIONS = {
     "plan": {"type": _plan_file, "default": DEFAULT_PLAN, "help": "JSON file with the compensation plan"},
     "proposed": {"type": _plan_file, "help": "JSON file with a plan to compare with"},
     "calendar-targets": {"action": "store_true", "help": "use each period's own targets instead of the plan's"},
-    "keep-history": {"action": "store_true", "help": "replace only the loaded periods, not the whole table"},
+    "replace-all": {"action": "store_true", "help": "replace the whole table, dropping earlier periods"},
     "format": {"choices": ("parquet", "csv"), "default": "parquet"},
     "job": {"choices": _STREAMS},
     "every": {"help": "keep running at an interval such as '5 minutes' (default: stop when caught up)"},
@@ -88,10 +88,10 @@ def insert_text(args: Namespace) -> None:
 def sync_deals(args: Namespace) -> None:
     """Load this quarter's won deals."""
     run_date = _run_time(args).date()
-    if args.keep_history:
-        _print_loads(loads.replace_deal_periods(*_ends(args), Period.containing(run_date)))
-    else:
+    if args.replace_all:
         _print_loads(loads.sync_deals(*_ends(args), run_date))
+    else:
+        _print_loads(loads.replace_deal_periods(*_ends(args), Period.containing(run_date)))
 
 
 def deal_history(args: Namespace) -> None:
@@ -185,7 +185,7 @@ def show_plan(args: Namespace) -> None:
 _COMMANDS: list[tuple[Callable[[Namespace], None], str, str]] = [
     (create_tables, "warehouse", "exports"),
     (insert_text, "warehouse table files", "crlf"),
-    (sync_deals, "landing warehouse", "run-time keep-history"),
+    (sync_deals, "landing warehouse", "run-time replace-all"),
     (deal_history, "landing warehouse", ""),
     (sync_time_entries, "landing warehouse", "run-time"),
     (backfill_time_entries, "landing warehouse", ""),

@@ -7,18 +7,19 @@ a reason, and stores the rest. A bad record never stops a load, and no load stor
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from payladder.functions.expressions import between, with_columns
+from payladder.functions.expressions import between
 from payladder.operators import deals, surveys, time_entries
 from payladder.periods import Period
-from payladder.relational.joins import not_yet_stored
+from payladder.relational.joins import rows_for
 from payladder.sources import Landing, Table, Warehouse, crm, forms, time_tracker
+from payladder.sources.documents import raw_only_if_rejected
 from payladder.sources.schemas import (
     DEAL_DETAILS,
     DEAL_HISTORY,
@@ -74,7 +75,7 @@ def sync_time_entries(landing: Landing, warehouse: Warehouse, run_time: datetime
 
 def backfill_time_entries(landing: Landing, warehouse: Warehouse) -> LoadReport:
     """Append all entries that are not stored yet, with their description as an added column."""
-    return _load_hours(landing, warehouse, append_new_hours, extra=["description"])
+    return _load_hours(landing, warehouse, append_new_hours, with_description=True)
 
 
 def upsert_time_entries(landing: Landing, warehouse: Warehouse) -> LoadReport:
@@ -85,8 +86,10 @@ def upsert_time_entries(landing: Landing, warehouse: Warehouse) -> LoadReport:
 def append_new_hours(table: Table, batch: DataFrame) -> int:
     """Append the rows whose ``report_id`` is not stored yet, and return how many those were."""
     table.complete_pending_merge()
-    with counted(batch), counted(not_yet_stored(batch, table.read_or_empty(), "report_id")) as (new, count):
-        table.append(new)
+    with cached(batch):
+        known = rows_for(table.read_or_empty().select("report_id"), batch, ["report_id"]).distinct()
+        with counted(batch.join(known, "report_id", "anti")) as (new, count):
+            table.append(new)
     return count
 
 
@@ -130,14 +133,12 @@ def _load_hours(
     *,
     start: datetime | None = None,
     end: datetime | None = None,
-    extra: Sequence[str] = (),
+    with_description: bool = False,
 ) -> LoadReport:
-    checked = time_entries.check_entries(time_tracker.entry_records(landing.read(TIME_PAGES)))
-    with _screened(warehouse, TIME_PAGES, checked) as (records, quarantined):
+    landed = time_tracker.entry_records(landing.read(TIME_PAGES), with_description=with_description)
+    with _screened(warehouse, TIME_PAGES, time_entries.check_entries(landed)) as (records, quarantined):
         entries = time_tracker.started_between(time_entries.current_entries(records), start, end)
-        batch = time_entries.normalize_time_entries(
-            entries, landing.read(IDENTITIES), landing.read(PROJECT_RULES), extra=extra
-        )
+        batch = time_entries.normalize_time_entries(entries, landing.read(IDENTITIES), landing.read(PROJECT_RULES))
         loaded = store(warehouse.table(HOURS), batch)
     return _report(HOURS.name, loaded, quarantined)
 
@@ -151,7 +152,7 @@ def _merge_hours(table: Table, batch: DataFrame) -> int:
 @contextmanager
 def _screened(warehouse: Warehouse, feed: FeedSpec, records: DataFrame) -> Iterator[tuple[DataFrame, int]]:
     """Quarantine the bad ``records``. Yields all of them, kept parsed for the load, and the number of bad ones."""
-    with cached(with_columns(records, raw="IF(reason IS NULL, NULL, raw)")) as parsed:
+    with cached(raw_only_if_rejected(records)) as parsed:
         yield parsed, warehouse.quarantine(feed, parsed).count()
 
 

@@ -17,6 +17,7 @@ from payladder.plans import DEFAULT_PLAN, Plan
 from payladder.sources import Warehouse
 from payladder.sources.delimited import read_delimited, write_delimited
 from payladder.sources.schemas import ASSIGNMENTS, DEALS, HOURS, RESULTS, ROSTER, SURVEYS
+from payladder.sources.scratch import materialize
 
 
 def publish_validation_reports(
@@ -33,17 +34,18 @@ def publish_validation_reports(
     Reading a report's files in order of name gives its rows in order. Returns the number of rows
     that each report holds when read back.
     """
-    roster, all_hours = warehouse.read(ROSTER), warehouse.read(HOURS)
+    spark, roster = warehouse.spark, warehouse.read(ROSTER)
     deals, assignments, hours, surveys = (warehouse.read(spec, period) for spec in (DEALS, ASSIGNMENTS, HOURS, SURVEYS))
     # Reports with rows for every calendar period have none for a period that the calendar lacks.
     listed = [period] if period in warehouse.periods() else []
-
-    def payout_statement() -> DataFrame:
-        calculate_bonuses(warehouse, period, run_time, plan)
-        return reports.payout_statement(within(warehouse.read(RESULTS), listed))
+    groundwork = {
+        "results": partial(calculate_bonuses, warehouse, period, run_time, plan),
+        # Two reports need hours from all periods. The largest table is totalled once for both.
+        "all_hours": lambda: materialize(reports.hours_per_assignment(warehouse.read(HOURS))),
+    }
+    all_hours = run_together(spark, groundwork)["all_hours"]
 
     builders = {
-        "payout_statement": payout_statement,
         "consultant_roster": lambda: reports.consultant_roster(roster),
         "tcv_by_consultant": lambda: reports.tcv_by_consultant(deals),
         "hours_by_consultant": lambda: reports.hours_by_consultant(hours, roster),
@@ -57,9 +59,10 @@ def publish_validation_reports(
         "sow_compliance": lambda: reports.sow_compliance(assignments, roster, all_hours),
         "executive_summary": lambda: reports.executive_summary(roster, deals, hours, listed, plan),
         "table_row_counts": lambda: reports.table_row_counts(warehouse.inputs()),
+        "payout_statement": lambda: reports.payout_statement(within(warehouse.read(RESULTS), listed)),
     }
     steps = {name: partial(_publish, build, f"{output}/{name}", file_format) for name, build in builders.items()}
-    return run_together(warehouse.spark, steps)
+    return run_together(spark, steps)
 
 
 def _publish(build: Callable[[], DataFrame], path: str, file_format: str) -> int:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from payladder.functions.exact import hours, quotient, wide
+from payladder.functions.exact import hours
 from payladder.functions.expressions import literal, named
 from payladder.operators.matching import UNKNOWN_CONSULTANT
 from payladder.operators.measures import CONSULTANT_PERIOD, LOGGED_MS
@@ -16,12 +16,13 @@ _WEEKS_PER_QUARTER = 13
 def forecast_quarter_hours(timesheets: DataFrame, period: Period, early_weeks: int = 6) -> DataFrame:
     """Each consultant's hours for all of ``period``, predicted from its first weeks, beside the actual ones so far.
 
-    Early hours are scaled by how much early hours grew in all earlier periods, or by the calendar if
-    there are none. That ratio comes from two exact sums, so reruns agree to the last digit.
+    Early hours are scaled by the median growth of early hours in earlier periods, or by the calendar
+    if there are none. A shared login or a typo with thousands of hours cannot move a median.
     """
     known = timesheets.where(f"consultant_id <> {literal(UNKNOWN_CONSULTANT)}")
     earlier = known.where(f"year < {period.year:d} OR (year = {period.year:d} AND quarter < {period.quarter:d})")
-    learned = quotient(f"sum({wide('actual_ms')})", f"sum({wide('early_ms')})")
+    # An exact median keeps a count per distinct value, and hundredths within these bounds are few.
+    learned = f"median(round(least(greatest(actual_ms / early_ms, 0), {_WEEKS_PER_QUARTER}), 2))"
     growth = (
         _early_and_actual(earlier, early_weeks)
         .where("early_ms > 0")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from payladder.functions.exact import double, money, quotient
+from payladder.functions.exact import double, hours, millis, money, quotient, wide
 from payladder.functions.expressions import Sql, literal, named, with_columns
 from payladder.operators.payouts import BREAKDOWN, CATEGORY_AMOUNTS, COMPONENTS
 from payladder.periods import PERIOD
@@ -68,7 +68,7 @@ def with_peers(results: DataFrame) -> DataFrame:
         *named(
             peer_bonus=f"sum({money('total_bonus')})",
             paid_peers="count(total_bonus)",
-            avg_project_hours="avg(project_hours)",
+            avg_project_hours=hours(quotient(f"sum({wide(millis('project_hours'))})", "count(project_hours)")),
             avg_individual_tcv=_mean("individual_tcv"),
             total_consultants="count(*)",
         )

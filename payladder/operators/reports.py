@@ -64,10 +64,9 @@ def tcv_detail(deals: DataFrame, roster: DataFrame) -> DataFrame:
     priced = with_columns(deals, amount_cents=AMOUNT_CENTS)
     listable = priced.where(all_present(["deal_name", "amount_cents", "participation_type"]))
     line = f"concat(deal_name, ' ($', {plain_number('amount_cents', 2)}, ') - ', participation_type)"
-    items = with_columns(
-        lookup(listable, people, ["consultant_id"], "inner"),
-        item=f"array_join(array_repeat({line}, CAST(listings AS INT)), {literal(separator)})",
-    )
+    repeated = f"array_join(array_repeat({line}, CAST(listings AS INT)), {literal(separator)})"
+    paired = lookup(listable, people, ["consultant_id"], "inner")
+    items = with_columns(paired, item=f"IF(listings = 1, {line}, {repeated})")
     order = {"amount_cents": "DESC", "deal_id": "ASC", "participation_type": "ASC", "deal_name": "ASC"}
     lists = ordered_list(items, keys, order, separator)
 
@@ -158,6 +157,11 @@ def hours_by_consultant(timesheets: DataFrame, roster: DataFrame) -> DataFrame:
     return hours_coverage(timesheets, roster).drop("first_week", "last_week")
 
 
+def hours_per_assignment(timesheets: DataFrame) -> DataFrame:
+    """All hours per project and consultant. The next two reports accept this in place of the timesheets."""
+    return timesheets.groupBy(*ASSIGNMENT).agg(*named(logged_hours=hours(f"sum({LOGGED_MS})")))
+
+
 def project_effective_hours(assignments: DataFrame, timesheets: DataFrame) -> DataFrame:
     """Each assignment's hours from all periods, and the lesser of those and its statement of work."""
     logged = "logged_ms * assignment_rows"

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from payladder.functions.dates import date_in_zone, period_columns, week_columns
@@ -43,10 +41,9 @@ def with_calendar(rows: DataFrame, instant: str, zone: str = "UTC") -> DataFrame
     return with_columns(dated, **week_columns("_day"), **period_columns("_day")).drop("_day")
 
 
-def normalize_time_entries(
-    entries: DataFrame, identities: DataFrame, rules: DataFrame, *, zone: str = "UTC", extra: Sequence[str] = ()
-) -> DataFrame:
-    """One row of the hours table per sound entry, followed by the entry's ``extra`` columns."""
+def normalize_time_entries(entries: DataFrame, identities: DataFrame, rules: DataFrame, zone: str = "UTC") -> DataFrame:
+    """One row of the hours table per sound entry, followed by its ``description`` if that was read."""
+    extra = ["description"] if "description" in entries.columns else []
     mapped = resolve_consultant(match_project(entries, "task_name", rules, TIME_FEED), "email", identities)
     return with_columns(
         with_calendar(mapped, "started_at", zone),

@@ -1,10 +1,11 @@
-SELECT consultant_id, plan_type, year, quarter, if(plan_type = 'Sales', individual_tcv, project_hours) AS current_value,
-       (current_value >= steps[1])::BIGINT + (current_value >= steps[2])::BIGINT
-           + if(plan_type = 'Sales', current_value >= steps[3], current_value > steps[3])::BIGINT AS tier,
-       steps[tier + 1]::DOUBLE AS next_threshold,
-       round((next_threshold - current_value) * units) / units AS gap_to_next,
-       if(tier < 3, tier = 2 AND plan_type <> 'Sales', NULL) AS must_exceed,
-       round(greatest(steps[3] - current_value, 0) * units) / units AS gap_to_top
-FROM {{ consultant_bonus }}
-JOIN (VALUES ('Sales', [50000, 500000, 1000000], 100), ('Hybrid', [100, 175, 225], 3600000), ('Delivery', [200, 350, 450], 3600000))
-    AS ladders(plan_type, steps, units) USING (plan_type)
+WITH steps AS (
+    SELECT *, if(plan_type = 'Sales', individual_tcv, project_hours) AS measure,
+           measure < threshold OR measure = threshold AND must_exceed AS ahead,
+           round((threshold - measure) * units) / units AS gap
+    FROM {{ consultant_bonus }} JOIN {{ main_tiers }} USING (plan_type)
+)
+SELECT consultant_id, plan_type, year, quarter, measure AS current_value, count(*) FILTER (NOT ahead) AS tier,
+       (min(threshold) FILTER (ahead))::DOUBLE AS next_threshold, min(gap) FILTER (ahead) AS gap_to_next,
+       arg_min(must_exceed, threshold) FILTER (ahead) AS must_exceed, greatest(max(gap), 0) AS gap_to_top
+FROM steps
+GROUP BY ALL

@@ -1,15 +1,11 @@
 SELECT year, quarter, plan_type, threshold::DOUBLE AS threshold,
-       count(*) FILTER (measure > threshold OR measure = threshold AND threshold NOT IN (225, 450)) AS just_reached,
+       count(*) FILTER (measure > threshold OR measure = threshold AND NOT must_exceed) AS just_reached,
        count(*) - just_reached AS just_missed
 FROM (
     SELECT DISTINCT year, quarter, plan_type, consultant_id,
            if(plan_type = 'Sales', individual_tcv, project_hours) AS measure
     FROM {{ quarterly_bonuses }}
     WHERE consultant_id IS NOT NULL
-) JOIN (
-    SELECT plan_type, unnest(steps) AS threshold
-    FROM (VALUES ('Sales', [50000, 500000, 1000000]), ('Hybrid', [100, 175, 225]), ('Delivery', [200, 350, 450]))
-        AS ladders(plan_type, steps)
-) USING (plan_type)
+) JOIN {{ main_tiers }} USING (plan_type)
 WHERE measure BETWEEN threshold * 0.95 AND threshold * 1.05
 GROUP BY year, quarter, plan_type, threshold

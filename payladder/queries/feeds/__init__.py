@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from payladder.operators import deals, matching, surveys, time_entries
 from payladder.queries.defaults import CLOSE_TIME
 from payladder.sources import Landing, Warehouse, crm, forms, time_tracker
-from payladder.sources.documents import latest_records, readable_records
+from payladder.sources.documents import latest_records, raw_only_if_rejected, readable_records
 from payladder.sources.schemas import (
     DEAL_DETAILS,
     DEAL_PAGES,
@@ -24,7 +24,7 @@ from payladder.sources.schemas import (
     TIME_PAGES,
     FeedSpec,
 )
-from payladder.sources.scratch import scratch_folder
+from payladder.sources.scratch import materialize, scratch_folder
 
 _BACKFILL_START = datetime(2024, 10, 1, tzinfo=UTC)
 _QUARTER_START = datetime(2025, 4, 1, tzinfo=UTC)
@@ -55,7 +55,7 @@ def read_time_entries(
     quarantine: str | None = None,
 ) -> DataFrame:
     """Every landed record of a time entry that starts within the bounds, optionally for one email."""
-    records = _entry_records(spark, location)
+    records = time_tracker.entry_records(Landing(spark, location).read(TIME_PAGES), with_description=True)
     _set_aside(TIME_PAGES, records, quarantine)
     return time_tracker.started_between(records, start, end, assignee).select(
         "page_id", "position", "entry_id", "started_at", "duration_ms", "email", "task_name", "description"
@@ -131,7 +131,7 @@ def normalize_time_entries(
 ) -> DataFrame:
     """Every landed time entry as a row of the hours table, dated in ``zone``."""
     landing = Landing(spark, location)
-    checked = time_entries.check_entries(_entry_records(spark, location))
+    checked = materialize(raw_only_if_rejected(time_entries.check_entries(_entry_records(spark, location))))
     _set_aside(TIME_PAGES, checked, quarantine)
     return time_entries.normalize_time_entries(
         time_entries.current_entries(checked), landing.read(IDENTITIES), landing.read(PROJECT_RULES), zone=zone

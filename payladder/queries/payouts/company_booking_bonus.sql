@@ -1,5 +1,6 @@
--- From half the target on, every full quarter of it is worth 125, up to one and a half targets.
+-- The quarterly target is 600000.
 SELECT year, quarter, deals AS unique_deals, booked / 100 AS company_booking_total,
-       sign(booked) * ((abs(booked) + 3000) // 6000) / 100 AS company_target_achievement_pct,
-       if(booked >= 30000000, 125 * least(booked // 15000000, 6), 0)::DOUBLE AS company_booking_bonus
+       round(100 * booked / 600000) / 100 AS company_target_achievement_pct,
+       coalesce((SELECT max(pay) FROM {{ booking_tiers }} WHERE booked >= percent_from * 600000), 0)
+           AS company_booking_bonus
 FROM {{ period_bookings }}

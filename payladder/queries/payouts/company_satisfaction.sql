@@ -1,4 +1,4 @@
 SELECT year, quarter, count(*) AS response_count, count(satisfaction_stars) AS rated_count,
-       avg(satisfaction_stars) AS avg_stars, coalesce(2 * sum(satisfaction_stars) > 9 * rated_count, false) AS bonus_achieved
+       avg(satisfaction_stars) AS avg_stars, coalesce(avg_stars > 4.5, false) AS bonus_achieved
 FROM customer_satisfaction
 GROUP BY year, quarter

@@ -1,5 +1,10 @@
--- The utilization ladders. A step that must be exceeded starts one millisecond above its hours.
-SELECT plan, hours_from * 3600000::BIGINT + extra_ms AS ms_from, pay::DOUBLE AS pay
-FROM (VALUES ('Hybrid', 100, 0, 150), ('Hybrid', 175, 0, 300), ('Hybrid', 225, 1, 400),
-             ('Delivery', 200, 0, 250), ('Delivery', 350, 0, 500), ('Delivery', 450, 1, 600))
-    AS tiers(plan, hours_from, extra_ms, pay)
+-- The utilization ladders: hours, whether they must be exceeded, bonus, and band in reports.
+SELECT plan, hours_from, must_exceed, hours_from * 3600000::BIGINT + must_exceed::INT AS ms_from, pay, band
+FROM (VALUES
+    ('Hybrid', 100, false, 150, '100-175'),
+    ('Hybrid', 175, false, 300, '175-225'),
+    ('Hybrid', 225, true, 400, '> 225'),
+    ('Delivery', 200, false, 250, '200-350'),
+    ('Delivery', 350, false, 500, '350-450'),
+    ('Delivery', 450, true, 600, '> 450')
+) AS tiers(plan, hours_from, must_exceed, pay, band)

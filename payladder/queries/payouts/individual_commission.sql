@@ -1,11 +1,11 @@
 WITH rated AS (
-    SELECT *, coalesce(total, 0) AS tcv,
-           CASE WHEN plan_type IS DISTINCT FROM 'Sales' OR tcv < 5000000 THEN 0
-                WHEN tcv < 50000000 THEN 10 WHEN tcv < 100000000 THEN 15 ELSE 20 END AS per_mille
+    SELECT *, coalesce(total, 0) * 0.01 AS tcv,
+           coalesce((SELECT max(rate) FROM {{ commission_tiers }} WHERE plan = plan_type AND total >= 100 * tcv_from), 0)
+               AS rate
     FROM {{ payees }}
-    LEFT JOIN (SELECT consultant_id, year, quarter, sum(cents) AS total FROM {{ deals_in_cents }} GROUP BY ALL)
+    LEFT JOIN (SELECT consultant_id, year, quarter, sum(cents)::BIGINT AS total FROM {{ deals_in_cents }} GROUP BY ALL)
         USING (consultant_id, year, quarter)
 )
-SELECT consultant_id, plan_type, year, quarter, tcv / 100 AS individual_tcv, per_mille / 1000 AS commission_rate,
-       tcv * per_mille / 100000 AS individual_commission
+SELECT consultant_id, plan_type, year, quarter, tcv::DOUBLE AS individual_tcv, rate::DOUBLE AS commission_rate,
+       (tcv * rate)::DOUBLE AS individual_commission
 FROM rated

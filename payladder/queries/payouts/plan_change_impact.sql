@@ -1,12 +1,12 @@
 -- The proposed plan raises the booking target and the contract-value and hour thresholds by a tenth.
 WITH changes AS (
     SELECT year, quarter, plan_type, total_bonus::DECIMAL(18, 5) AS paid, (
-        if(company_booking_total >= 330000, 125 * least(floor(company_booking_total / 165000), 6), 0)
-        + individual_tcv * CASE WHEN plan_type <> 'Sales' OR individual_tcv < 55000 THEN 0
-                                WHEN individual_tcv < 550000 THEN 0.01
-                                WHEN individual_tcv < 1100000 THEN 0.015 ELSE 0.02 END
+        coalesce((SELECT max(pay) FROM {{ booking_tiers }}
+                  WHERE company_booking_total >= 0.01 * percent_from * 600000 * 1.1), 0)
+        + coalesce((SELECT max(rate) FROM {{ commission_tiers }}
+                    WHERE plan = plan_type AND individual_tcv >= tcv_from * 1.1), 0) * individual_tcv
         + coalesce((SELECT max(pay) FROM {{ hour_tiers }}
-                    WHERE plan = plan_type AND ms_from * 11 // 10 <= round(project_hours * 3600000)), 0)
+                    WHERE plan = plan_type AND round(project_hours * 3600000) >= floor(ms_from * 1.1)), 0)
         - company_booking_bonus - individual_commission - utilization_bonus
     )::DECIMAL(18, 5) AS change
     FROM {{ quarterly_bonuses }}

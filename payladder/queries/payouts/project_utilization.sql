@@ -6,8 +6,7 @@ WITH matched AS (
     SELECT year, quarter, consultant_id, coalesce(sum(ms), 0) AS whole FROM {{ hours_in_ms }} GROUP BY ALL
 )
 SELECT m.year, m.quarter, m.consultant_id, part / 3600000 AS project_hours, whole / 3600000 AS total_quarter_hours,
-       sign(part * whole) * ((20000 * abs(part) + abs(whole)) // nullif(2 * abs(whole), 0)) / 100
-           AS project_hours_percentage
+       round(10000 * part / nullif(whole, 0)) / 100 AS project_hours_percentage
 FROM matched AS m
 JOIN everything AS e
     ON m.consultant_id = e.consultant_id AND m.year IS NOT DISTINCT FROM e.year AND m.quarter IS NOT DISTINCT FROM e.quarter

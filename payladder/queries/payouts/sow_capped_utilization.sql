@@ -15,6 +15,8 @@ WITH spent AS (
     GROUP BY ALL
 )
 SELECT consultant_id, plan_type, year, quarter, assigned / 3600000 AS assigned_hours, capped / 3600000 AS capped_hours,
-       coalesce((SELECT max(pay) FROM {{ hour_tiers }} WHERE plan = plan_type AND ms_from <= assigned), 0) AS uncapped_bonus,
-       coalesce((SELECT max(pay) FROM {{ hour_tiers }} WHERE plan = plan_type AND ms_from <= capped), 0) AS capped_bonus
+       coalesce((SELECT max(pay) FROM {{ hour_tiers }} WHERE plan = plan_type AND ms_from <= assigned), 0)::DOUBLE
+           AS uncapped_bonus,
+       coalesce((SELECT max(pay) FROM {{ hour_tiers }} WHERE plan = plan_type AND ms_from <= capped), 0)::DOUBLE
+           AS capped_bonus
 FROM totals

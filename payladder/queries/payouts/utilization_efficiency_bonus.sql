@@ -6,7 +6,9 @@ WITH worked AS (
 SELECT consultant_id, plan_type, year, quarter,
        if(delivers, part / 3600000, NULL) AS project_hours,
        if(delivers, whole / 3600000, NULL) AS total_quarter_hours,
-       coalesce((SELECT max(pay) FROM {{ hour_tiers }} WHERE plan = plan_type AND ms_from <= part), 0) AS utilization_bonus,
-       if(delivers AND whole <> 0 AND 5 * part * sign(whole) >= 4 * abs(whole), if(plan_type = 'Hybrid', 150, 250), 0)::DOUBLE
-           AS efficiency_bonus
+       coalesce((SELECT max(pay) FROM {{ hour_tiers }} WHERE plan = plan_type AND ms_from <= part), 0)::DOUBLE
+           AS utilization_bonus,
+       if(whole <> 0 AND part * sign(whole) >= needed * abs(whole), reward, 0)::DOUBLE AS efficiency_bonus
 FROM worked
+-- The share of hours that each role needs on assigned projects, and its bonus.
+LEFT JOIN (VALUES ('Hybrid', 0.80, 150), ('Delivery', 0.80, 250)) AS terms(plan_type, needed, reward) USING (plan_type)

@@ -1,5 +1,5 @@
 WITH totals AS (
-    SELECT p.*, coalesce(cents, 0) AS cents, coalesce(deals, 0) AS deals, coalesce(ms, 0) AS ms
+    SELECT p.*, coalesce(cents, 0)::BIGINT AS cents, coalesce(deals, 0) AS deals, coalesce(ms, 0) AS ms
     FROM {{ payees }} AS p
     LEFT JOIN (
         SELECT consultant_id, year, quarter, sum(cents) AS cents, count(DISTINCT deal_id) AS deals
@@ -8,19 +8,16 @@ WITH totals AS (
     LEFT JOIN (SELECT consultant_id, year, quarter, sum(ms) AS ms FROM {{ hours_in_ms }} GROUP BY ALL)
         USING (consultant_id, year, quarter)
 )
--- Each plan's labels, lowest tier first, indexed by the number of thresholds reached.
 SELECT year, quarter, consultant_id, consultant_name, plan_type, cents / 100 AS tcv, deals AS deals_count,
        if(delivers, ms / 3600000, NULL) AS hours_logged,
-       CASE plan_type
-           WHEN 'Sales' THEN [
-               'TCV < 50K: No commission',
-               'TCV 50K-500K: ' || (10 * cents + 50000) // 100000 || ' commission',
-               'TCV 500K-1M: ' || (15 * cents + 50000) // 100000 || ' commission',
-               'TCV >=1M: ' || (20 * cents + 50000) // 100000 || ' commission'
-           ][1 + (tcv >= 50000)::INT + (tcv >= 500000)::INT + (tcv >= 1000000)::INT]
-           WHEN 'Hybrid' THEN ['Hours < 100: $0', 'Hours 100-175: $150', 'Hours 175-225: $300', 'Hours > 225: $400']
-               [1 + (hours_logged >= 100)::INT + (hours_logged >= 175)::INT + (hours_logged > 225)::INT]
-           WHEN 'Delivery' THEN ['Hours < 200: $0', 'Hours 200-350: $250', 'Hours 350-450: $500', 'Hours > 450: $600']
-               [1 + (hours_logged >= 200)::INT + (hours_logged >= 350)::INT + (hours_logged > 450)::INT]
-       END AS expected_primary_bonus
+       coalesce(
+           (SELECT format('TCV {}: {} commission', arg_max(band, rate), round(max(rate) * cents * 0.01)::BIGINT)
+            FROM {{ commission_tiers }} WHERE plan = plan_type AND cents >= 100 * tcv_from),
+           (SELECT format('Hours {}: ${}', arg_max(band, pay), max(pay))
+            FROM {{ hour_tiers }} WHERE plan = plan_type AND ms >= ms_from),
+           below_all
+       ) AS expected_primary_bonus
 FROM totals
+-- What each role is told below its first step.
+LEFT JOIN (VALUES ('Sales', 'TCV < 50K: No commission'), ('Hybrid', 'Hours < 100: $0'), ('Delivery', 'Hours < 200: $0'))
+    AS labels(plan_type, below_all) USING (plan_type)

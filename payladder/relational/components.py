@@ -4,29 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from payladder.functions.expressions import named
+from payladder.functions.expressions import named, with_costly_columns
 from payladder.relational.joins import lookup
 from payladder.sources.scratch import materialize
 
+MAX_EDGES_IN_ROW = 1_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, max_in_row: int = MAX_EDGES_IN_ROW) -> DataFrame:
     """For each ``node`` that an undirected edge (``a``, ``b``) links to another, the ``leader`` of its component.
 
     In each pass every node follows the neighbour with the smallest hash, and the graph shrinks to the
     edges between different leaders. A fresh hash per pass removes a constant share of the nodes
     whatever the graph's shape, so even a long chain takes only logarithmically many passes, and a
-    hub costs no more than an aggregation.
+    hub costs no more than an aggregation. The last ``max_in_row`` edges are not worth more passes,
+    and are merged inside one row.
     """
     edges, passes = materialize(_simple(edges, "a", "b")), []
-    while not passes or not edges.isEmpty():
+    while not passes or edges.count() > max_in_row:
         followed = materialize(_best_neighbours(edges, seed=len(passes)))
         passes.append(_follow(followed, followed))
         edges = materialize(_contract(edges, passes[-1]))
 
     # Later passes are smaller, so composing them from the last one back keeps every join small.
-    leaders = passes.pop()
-    while passes:
-        leaders = _follow(passes.pop(), leaders)
+    leaders = _merge_in_row(edges)
+    for earlier in reversed(passes):
+        leaders = _follow(earlier, leaders)
     return leaders
 
 
@@ -50,3 +53,13 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = lookup(edges, leaders.selectExpr(f"node AS {end}", f"leader AS leader_{end}"), [end])
     return _simple(edges, "leader_a", "leader_b")
+
+
+def _merge_in_row(few_edges: DataFrame) -> DataFrame:
+    """Every node starts with its position as its label, and each edge renames one end's label to the other's."""
+    gathered = few_edges.selectExpr("collect_list(struct(a, b)) AS edges")
+    indexed = with_costly_columns(gathered, nodes="array_sort(array_union(edges.a, edges.b))")
+    ends = ", ".join(f"labels[array_position(nodes, edge.{end}) - 1] AS {end}" for end in ("a", "b"))
+    renamed = f"transform(array(struct({ends})), ends -> transform(labels, own -> IF(own = ends.a, ends.b, own)))[0]"
+    labels = f"aggregate(edges, transform(nodes, (node, place) -> place), (labels, edge) -> {renamed})"
+    return indexed.selectExpr(f"inline(zip_with(nodes, {labels}, (node, own) -> struct(node, nodes[own] AS leader)))")

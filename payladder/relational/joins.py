@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payladder.functions.expressions import all_present
+from payladder.functions.expressions import all_present, literal
 
 
 def lookup(
@@ -27,11 +27,12 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
-def not_yet_stored(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows of ``batch`` whose ``key`` is not in the much larger ``stored``.
+def rows_for(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large ``stored`` table that share their text ``keys`` with a much smaller, cached ``batch``.
 
-    A direct anti join would shuffle every stored key. Probing ``stored`` with the batch first lets
-    Spark broadcast a small batch and leave the large table where it is.
+    The batch is computed here, so Spark knows its true size and can broadcast a small one rather than
+    shuffle the table. Its range of keys reaches the scan, which skips most files where ids grow over time.
     """
-    known = lookup(stored.select(key), batch.select(key), [key], "semi").distinct()
-    return batch.join(known, key, "anti")
+    lowest, highest = batch.selectExpr(f"min({keys[0]})", f"max({keys[0]})").first()
+    in_range = stored.where(f"{keys[0]} >= {literal(lowest)} AND {keys[0]} <= {literal(highest)}")
+    return lookup(in_range, batch.select(*keys), keys, "semi")

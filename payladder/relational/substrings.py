@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from payladder.functions.expressions import Sql, named, with_columns, with_costly_columns
+from payladder.functions.expressions import Sql, literal, named, with_columns, with_costly_columns
 from payladder.relational.joins import lookup
 
 MAX_INLINE_NEEDLES = 2_000
 
+_SHELF_LENGTH = 2
 _ANCHOR_LENGTH = 4
 
 
@@ -25,11 +25,17 @@ def with_found(rows: DataFrame, text: Sql, needles: DataFrame, max_inline: int =
     few = needles.limit(max_inline + 1).collect()
     if len(few) > max_inline:
         return _found_by_join(rows, text, needles)
-    inlined = F.from_json(F.lit(json.dumps([row.asDict() for row in few])), ArrayType(needles.schema))
-    # The outer lambda works the text out once for all needles, and the generator keeps later filters
-    # from repeating the search.
-    found = F.transform(F.array(F.expr(text)), lambda own: F.filter(inlined, lambda entry: own.contains(entry.needle)))
-    return rows.select("*", F.explode(found).alias("found"))
+
+    # Needles are shelved by their opening characters, and a text only tries the shelves that it contains.
+    shelves = defaultdict(list)
+    for row in few:
+        shelves[row.needle[:_SHELF_LENGTH]].append(row.asDict())
+    shelved = json.dumps([{"label": label, "entries": entries} for label, entries in shelves.items()])
+    shape = f"ARRAY<STRUCT<label: STRING, entries: ARRAY<{needles.schema.simpleString()}>>>"
+    candidates = f"filter(from_json({literal(shelved)}, {literal(shape)}), shelf -> contains(own, shelf.label))"
+    # The outer lambda works the text out once, and the generator keeps later filters from repeating the search.
+    found = f"transform(array({text}), own -> filter(flatten({candidates}.entries), e -> contains(own, e.needle)))"
+    return rows.selectExpr("*", f"explode({found}) AS found")
 
 
 def _found_by_join(rows: DataFrame, text: Sql, needles: DataFrame) -> DataFrame:

@@ -59,6 +59,11 @@ def readable_records(records: DataFrame) -> DataFrame:
     return records.where(f"position <> {WHOLE_BODY}")
 
 
+def raw_only_if_rejected(records: DataFrame) -> DataFrame:
+    """Spare sound records their ``raw`` copy. Use this before all records are cached or written."""
+    return with_columns(records, raw="IF(reason IS NULL, NULL, raw)")
+
+
 def latest_records(records: DataFrame, record_id: str) -> DataFrame:
     """The record of each id that landed last, sound or not: an earlier version never stands in for it."""
     identified = records.where(f"{record_id} IS NOT NULL")

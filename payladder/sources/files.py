@@ -61,7 +61,7 @@ def read_note(spark: SparkSession, path: str) -> Any:
 
 
 class OwnFolder:
-    """A new, uniquely named folder. It is the only kind of path that this library ever removes."""
+    """A new, uniquely named working folder, which only the run that made it can remove."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         self.name = f"{prefix}-{uuid.uuid4().hex}"

@@ -1,4 +1,4 @@
-"""The survey tool's feed: each pull holds a form's definition and all of its responses so far."""
+"""The forms tool's feed: each pull holds a form's definition and all of its responses so far."""
 
 from __future__ import annotations
 

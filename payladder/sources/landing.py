@@ -12,6 +12,9 @@ from payladder.sources.schemas import FeedSpec, TableSpec
 # A bad body is data and gets quarantined. A bad line around it means that the file itself is damaged.
 _JSON_LINES = {"mode": "FAILFAST"}
 
+# By default a stream silently skips a file that is dated a week before the newest one.
+_ANY_AGE = {"maxFileAge": "36500d"}
+
 # Spark's default for instants in JSON stops at milliseconds.
 MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -41,7 +44,7 @@ class Landing:
             # A stream watches a folder or a pattern, so a single file is named by a pattern.
             path = f"{self.location}/{{{spec.name}.{file_format}}}"
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        rows = self.spark.readStream.load(path, file_format, spec.schema, **_JSON_LINES, **limit)
+        rows = self.spark.readStream.load(path, file_format, spec.schema, **_JSON_LINES, **_ANY_AGE, **limit)
         return rows.select(*spec.schema.names)
 
     def deliver(self, spec: FeedSpec | TableSpec, rows: DataFrame) -> None:

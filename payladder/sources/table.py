@@ -15,7 +15,7 @@ from pyspark.sql.types import StructField, StructType
 
 from payladder.functions.expressions import Sql
 from payladder.periods import PERIOD, Period, periods_of, within
-from payladder.relational.joins import lookup
+from payladder.relational.joins import lookup, rows_for
 from payladder.sources import files
 from payladder.sources.schemas import TableSpec
 
@@ -87,12 +87,12 @@ class Table:
         """
         self._prepare_for(batch)
         batch, stored = self.conform(batch), self.read_widened()
-        batch_keys, inserted = batch.select(*keys), batch.where(keep)
-        touched = periods_of(lookup(stored, batch_keys, keys, "semi").select(*PERIOD).union(inserted.select(*PERIOD)))
+        inserted = batch.where(keep)
+        touched = periods_of(rows_for(stored, batch, keys).select(*PERIOD).union(inserted.select(*PERIOD)))
         if not touched:
             return
-        untouched_rows = lookup(within(stored, touched), batch_keys, keys, "anti")
-        merged = untouched_rows.unionByName(inserted, allowMissingColumns=True)
+        bystanders = lookup(within(stored, touched), batch.select(*keys), keys, "anti")
+        merged = bystanders.unionByName(inserted, allowMissingColumns=True)
 
         stage = files.OwnFolder(self.spark, self._merge_folder, "stage")
         merged.write.parquet(f"{stage.path}/rows")

@@ -17,7 +17,7 @@ _PAGE = """
 """
 
 
-def entry_records(landed: DataFrame) -> DataFrame:
+def entry_records(landed: DataFrame, *, with_description: bool = False) -> DataFrame:
     """One row per time entry as it landed, and one per unreadable page. Malformed numbers are null."""
     pages = with_document(landed, "page", "body", _PAGE)
     records = explode_records(pages, "page.data", readable="page IS NOT NULL", body="body", reason="unreadable_page")
@@ -27,10 +27,11 @@ def entry_records(landed: DataFrame) -> DataFrame:
         duration_ms=parse_integer("record.time"),
         email="record.user.email",
         task_name="record.task.name",
-        description="record.description",
         has_user="record.user IS NOT NULL",
         has_task="record.task IS NOT NULL",
     )
+    if with_description:
+        fields += named(description="record.description")
     return records.select("page_id", "position", *fields, "fetched_at", "reason", "raw")
 
 

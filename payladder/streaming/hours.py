@@ -14,7 +14,9 @@ from payladder.operators.measures import ASSIGNMENT, LOGGED_MS, SOW_MS
 from payladder.operators.time_entries import check_entries, normalize_time_entries
 from payladder.periods import PERIOD
 from payladder.relational.grouping import first_per
+from payladder.relational.joins import rows_for
 from payladder.sources import Landing, Warehouse
+from payladder.sources.documents import raw_only_if_rejected
 from payladder.sources.schemas import (
     ASSIGNMENTS,
     DATE,
@@ -28,7 +30,7 @@ from payladder.sources.schemas import (
     TableSpec,
     columns,
 )
-from payladder.sources.scratch import cached, counted
+from payladder.sources.scratch import cached
 from payladder.sources.time_tracker import entry_records
 from payladder.streaming.ledger import LANDING_ORDER, post_batch
 from payladder.streaming.runner import CATCH_UP, BatchLog, Schedule, start, state_folder
@@ -74,8 +76,7 @@ def stream_time_entries(landing: Landing, warehouse: Warehouse, schedule: Schedu
     quarantine = BatchLog(warehouse.spark, warehouse.table(STREAM_QUARANTINE).path, STREAM_QUARANTINE.schema)
 
     def load(pages: DataFrame, batch_id: int) -> None:
-        checked = with_columns(check_entries(entry_records(pages)), raw="IF(reason IS NULL, NULL, raw)")
-        with cached(checked.drop("description")) as records:
+        with cached(raw_only_if_rejected(check_entries(entry_records(pages)))) as records:
             quarantine.write(records.where("reason IS NOT NULL"), batch_id)
             first = first_per(records.where("reason IS NULL"), ["entry_id"], "fetched_at, page_id, position")
             batch = normalize_time_entries(first, landing.read(IDENTITIES), landing.read(PROJECT_RULES))
@@ -109,15 +110,10 @@ def stream_sow_alerts(landing: Landing, warehouse: Warehouse, schedule: Schedule
     """
 
     def update(changed: DataFrame, _: int) -> None:
-        terms = named(sow_ms=f"max({SOW_MS})", assigned="min(struct(year, quarter))")
-        limits = warehouse.read(ASSIGNMENTS).groupBy(*ASSIGNMENT).agg(*terms)
-        shown = named(
-            assigned_sow_hours=hours("sow_ms"), hours_logged=hours("logged_ms"), hours_over=hours("logged_ms - sow_ms")
-        )
-        standing = limits.join(changed, list(ASSIGNMENT), "right").select(*ASSIGNMENT, *shown, "assigned.*")
-        # Spark commits a batch's state only once all of it has been read, which counting it ensures.
-        with counted(changed), cached(standing):
-            warehouse.table(SOW_ALERTS).merge(standing, ASSIGNMENT, keep="hours_over > 0")
+        with cached(changed):
+            assignments = rows_for(warehouse.read(ASSIGNMENTS), changed, ASSIGNMENT)
+            with cached(_against_limits(changed, assignments)) as standing:
+                warehouse.table(SOW_ALERTS).merge(standing, ASSIGNMENT, keep="hours_over > 0")
 
     totals = (
         landing.stream(HOURS, schedule.files_per_batch)
@@ -128,6 +124,15 @@ def stream_sow_alerts(landing: Landing, warehouse: Warehouse, schedule: Schedule
     return start(totals, update, state_folder(warehouse, "sow_alerts"), schedule, "update")
 
 
+def _against_limits(totals: DataFrame, assignments: DataFrame) -> DataFrame:
+    first_assigned = {part: f"min_by({part}, 4 * year + quarter)" for part in PERIOD}
+    limits = assignments.groupBy(*ASSIGNMENT).agg(*named(sow_ms=f"max({SOW_MS})", **first_assigned))
+    shown = named(
+        assigned_sow_hours=hours("sow_ms"), hours_logged=hours("logged_ms"), hours_over=hours("logged_ms - sow_ms")
+    )
+    return limits.join(totals, list(ASSIGNMENT), "right").select(*ASSIGNMENT, *shown, *PERIOD)
+
+
 def _weekly_totals(postings: DataFrame) -> DataFrame:
     sums = named(entry_count="sum(sign)", logged_hours=hours("sum(sign * duration_ms)"))
     return postings.groupBy("consultant_id", "week_start_date", *PERIOD).agg(*sums).where("entry_count > 0")

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 
 from payladder.periods import periods_of, within
 from payladder.relational.grouping import first_per
-from payladder.relational.joins import lookup
+from payladder.relational.joins import rows_for
 from payladder.sources import Table
-from payladder.sources.scratch import counted
+from payladder.sources.scratch import cached
 from payladder.streaming.runner import BatchLog
 
 LANDING_ORDER = "struct(fetched_at, page_id, position)"
@@ -32,9 +32,8 @@ def post_batch(
     signed = versions.where("id IS NOT NULL").selectExpr("*", "1 AS sign")
     ledger = BatchLog(totals.spark, f"{state}/ledger", signed.schema)
     earlier = ledger.before(batch_id)
-    # A batch known to be small is broadcast, so the ledger is scanned but not shuffled.
-    with counted(_latest(signed)) as (incoming, _):
-        standing = _latest(lookup(earlier.where("sign = 1"), incoming.select("id"), ["id"], "semi"))
+    with cached(_latest(signed)) as incoming:
+        standing = _latest(rows_for(earlier.where("sign = 1"), incoming, ["id"]))
         posted = ledger.write(_postings(incoming, standing), batch_id)
     if touched := periods_of(posted.where("counts")):
         postings = within(earlier.unionByName(posted), touched).where("counts")

@@ -27,7 +27,7 @@ def test_from_exports_to_one_consultants_bonus(spark, run, tmp_path):
     plan.write_text(replace(DEFAULT_PLAN, booking_target=50_000).to_json(), encoding="utf-8")
 
     run(f"create-tables --warehouse {warehouse} --exports {exports}")
-    loaded = run(f"sync-deals --landing {exports} --warehouse {warehouse} --run-time 2025-06-30 --keep-history")
+    loaded = run(f"sync-deals --landing {exports} --warehouse {warehouse} --run-time 2025-06-30")
     run(f"calculate --warehouse {warehouse} --year 2025 --quarter 2 --plan {plan}")
     run(f"query --name consultant_bonus --location {warehouse} --year 2025 --quarter 2 --output {output}")
 

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import shutil
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -34,6 +35,7 @@ from tests.comparing import physical_plan
 RUN_TIME = datetime(2025, 6, 30, 18, tzinfo=UTC)
 PERIOD = Period(2025, 2)
 
+WON = deal_record("won", "300000", hs_analytics_source="WEB_FORM")
 ENTRIES = [
     entry("edited", 110),
     entry("a week ago", at="2025-06-23T18:00:00Z"),
@@ -48,7 +50,7 @@ CONTENT = {
     ASSIGNMENTS: [building.assignment("ATLAS", "ANA")],
     HOURS: [logged("ATLAS", "ANA", 2, report_id="CLK_edited", **Q1), logged("ATLAS", "ANA", 5, report_id="CLK_garbled")],
     SURVEYS: [{"satisfaction_id": "stored", "satisfaction_stars": 1, **Q2}],
-    DEAL_PAGES: [building.deal_page(1, deal_record("won", "300000"), deal_record("bad", "TBD")), page(2, "<html>")],
+    DEAL_PAGES: [building.deal_page(1, WON, deal_record("bad", "TBD")), page(2, "<html>")],
     DEAL_DETAILS: [building.detail(1, "won", "8"), page(2, None)],
     TIME_PAGES: [building.time_page(1, *ENTRIES), building.time_page(2, ENTRIES[0])],
     SURVEY_PULLS: [building.pull(1, building.response("r", "Atlas", "Client", "5"), building.response(None))],
@@ -61,11 +63,16 @@ def landing(spark, tmp_path_factory):
     return Landing(spark, folder(tmp_path_factory.mktemp("exports"), CONTENT))
 
 
+@pytest.fixture(scope="module")
+def created(spark, tmp_path_factory, landing):
+    location = str(tmp_path_factory.mktemp("created"))
+    tables.create_tables(Warehouse(spark, location), exports=landing.location)
+    return location
+
+
 @pytest.fixture
-def warehouse(spark, tmp_path, landing):
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
-    tables.create_tables(warehouse, exports=landing.location)
-    return warehouse
+def warehouse(spark, tmp_path, created):
+    return Warehouse(spark, str(shutil.copytree(created, tmp_path / "warehouse")))
 
 
 def test_created_tables_hold_their_exports_even_after_a_second_run(warehouse, landing):
@@ -98,8 +105,8 @@ def test_deal_loads_replace_periods_or_everything(landing, warehouse):
     assert loads.replace_deal_periods(landing, warehouse, PERIOD) == (DEALS.name, 2, 3)
     assert bag(warehouse.read(DEALS), "deal_id") == {("old",): 1, ("won",): 2}
 
-    assert loads.sync_deals(landing, warehouse, RUN_TIME.date()) == (DEALS.name, 2, 3)
-    assert bag(warehouse.read(DEALS), "deal_id") == {("won",): 2}
+    assert loads.sync_deals(landing, warehouse, RUN_TIME.date(), channels={"WEB_FORM": "Web"}) == (DEALS.name, 2, 3)
+    assert bag(warehouse.read(DEALS), "deal_id", "channel") == {("won", "Web"): 2}
 
 
 def test_the_weekly_load_appends_seven_days_once(landing, warehouse):

@@ -158,7 +158,8 @@ def test_chains(spark, draw, max_in_row):
     assert bag(reachable_links(given, "key", max_in_row)) == expected
 
 
-def test_connected_components(spark, draw):
+@pytest.mark.parametrize("max_in_row", [1_000, 0])
+def test_connected_components(spark, draw, max_in_row):
     edges = [(f"path{n:03}", f"path{n + 1:03}") for n in range(60)] + [("hub", f"spoke{n}") for n in range(60)]
     edges += [(str(draw.randrange(90)), str(draw.randrange(90))) for _ in range(50)] + [("alone", "alone")]
 
@@ -168,6 +169,6 @@ def test_connected_components(spark, draw):
         reach.update(dict.fromkeys(joined, joined))
 
     found = defaultdict(list)
-    for node, leader in rows_of(connected_components(frame(spark, "a STRING, b STRING", edges))):
+    for node, leader in rows_of(connected_components(frame(spark, "a STRING, b STRING", edges), max_in_row)):
         found[leader].append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, set(reach.values())))
