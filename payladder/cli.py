@@ -60,6 +60,7 @@ _OPTIONS = {
     "year": {"type": int},
     "quarter": {"type": int, "choices": (1, 2, 3, 4)},
     "run-time": {"type": _instant, "help": "ISO 8601, in UTC unless it has an offset (default: now)"},
+    "landed-since": {"type": _instant, "help": "read only pages fetched from then on, such as since the last run"},
     "plan": {"type": _plan_file, "default": DEFAULT_PLAN, "help": "JSON file with the compensation plan"},
     "proposed": {"type": _plan_file, "help": "JSON file with a plan to compare with"},
     "calendar-targets": {"action": "store_true", "help": "use each period's own targets instead of the plan's"},
@@ -101,7 +102,7 @@ def deal_history(args: Namespace) -> None:
 
 def sync_time_entries(args: Namespace) -> None:
     """Append the time entries of the last seven days."""
-    _print_loads(loads.sync_time_entries(*_ends(args), _run_time(args)))
+    _print_loads(loads.sync_time_entries(*_ends(args), _run_time(args), args.landed_since))
 
 
 def backfill_time_entries(args: Namespace) -> None:
@@ -111,7 +112,7 @@ def backfill_time_entries(args: Namespace) -> None:
 
 def upsert_time_entries(args: Namespace) -> None:
     """Merge late and edited time entries into the hours table."""
-    _print_loads(loads.upsert_time_entries(*_ends(args)))
+    _print_loads(loads.upsert_time_entries(*_ends(args), args.landed_since))
 
 
 def sync_surveys(args: Namespace) -> None:
@@ -136,7 +137,7 @@ def publish(args: Namespace) -> None:
     counts = publishing.publish_validation_reports(
         _warehouse(args), _period(args), args.output, file_format=args.format, plan=args.plan
     )
-    print(json.dumps(counts))
+    print(json.dumps(dict(counts.collect())))
 
 
 def export_profiles(args: Namespace) -> None:
@@ -187,9 +188,9 @@ _COMMANDS: list[tuple[Callable[[Namespace], None], str, str]] = [
     (insert_text, "warehouse table files", "crlf"),
     (sync_deals, "landing warehouse", "run-time replace-all"),
     (deal_history, "landing warehouse", ""),
-    (sync_time_entries, "landing warehouse", "run-time"),
+    (sync_time_entries, "landing warehouse", "run-time landed-since"),
     (backfill_time_entries, "landing warehouse", ""),
-    (upsert_time_entries, "landing warehouse", ""),
+    (upsert_time_entries, "landing warehouse", "landed-since"),
     (sync_surveys, "landing warehouse", ""),
     (calculate, "warehouse", "year quarter run-time plan calendar-targets"),
     (close, "landing warehouse year quarter", "run-time plan"),

@@ -68,9 +68,14 @@ def record_deal_history(landing: Landing, warehouse: Warehouse) -> None:
     warehouse.table(DEAL_HISTORY).replace(deals.deal_stage_history(crm.deal_records(landing.read(DEAL_PAGES))))
 
 
-def sync_time_entries(landing: Landing, warehouse: Warehouse, run_time: datetime) -> LoadReport:
-    """Append the entries that started in the seven days up to ``run_time`` and are not stored yet."""
-    return _load_hours(landing, warehouse, append_new_hours, start=run_time - SYNC_WINDOW, end=run_time)
+def sync_time_entries(
+    landing: Landing, warehouse: Warehouse, run_time: datetime, landed_since: datetime | None = None
+) -> LoadReport:
+    """Append the entries that started in the seven days up to ``run_time`` and are not stored yet.
+
+    All pages are read unless ``landed_since`` is given, since an entry may be saved long before it starts.
+    """
+    return _load_hours(landing, warehouse, append_new_hours, landed_since, start=run_time - SYNC_WINDOW, end=run_time)
 
 
 def backfill_time_entries(landing: Landing, warehouse: Warehouse) -> LoadReport:
@@ -78,9 +83,12 @@ def backfill_time_entries(landing: Landing, warehouse: Warehouse) -> LoadReport:
     return _load_hours(landing, warehouse, append_new_hours, with_description=True)
 
 
-def upsert_time_entries(landing: Landing, warehouse: Warehouse) -> LoadReport:
-    """Merge all entries into the hours table: edited ones replace what is stored, and late ones are added."""
-    return _load_hours(landing, warehouse, _merge_hours)
+def upsert_time_entries(landing: Landing, warehouse: Warehouse, landed_since: datetime | None = None) -> LoadReport:
+    """Merge entries into the hours table: edited ones replace what is stored, and late ones are added.
+
+    With ``landed_since``, pages that an earlier run has merged are not parsed again.
+    """
+    return _load_hours(landing, warehouse, _merge_hours, landed_since)
 
 
 def append_new_hours(table: Table, batch: DataFrame) -> int:
@@ -130,12 +138,14 @@ def _load_hours(
     landing: Landing,
     warehouse: Warehouse,
     store: Callable[[Table, DataFrame], int],
+    landed_since: datetime | None = None,
     *,
     start: datetime | None = None,
     end: datetime | None = None,
     with_description: bool = False,
 ) -> LoadReport:
-    landed = time_tracker.entry_records(landing.read(TIME_PAGES), with_description=with_description)
+    pages = landing.read(TIME_PAGES).where(between("fetched_at", landed_since, None))
+    landed = time_tracker.entry_records(pages, with_description=with_description)
     with _screened(warehouse, TIME_PAGES, time_entries.check_entries(landed)) as (records, quarantined):
         entries = time_tracker.started_between(time_entries.current_entries(records), start, end)
         batch = time_entries.normalize_time_entries(entries, landing.read(IDENTITIES), landing.read(PROJECT_RULES))

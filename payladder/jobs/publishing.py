@@ -28,11 +28,11 @@ def publish_validation_reports(
     file_format: Literal["parquet", "csv"] = "parquet",
     run_time: datetime | None = None,
     plan: Plan = DEFAULT_PLAN,
-) -> dict[str, int]:
+) -> DataFrame:
     """Calculate ``period`` and write its fourteen reports to ``<output>/<report>``, replacing earlier ones.
 
-    Reading a report's files in order of name gives its rows in order. Returns the number of rows
-    that each report holds when read back.
+    Reading a report's files in order of name gives its rows in order. Returns each
+    ``report_name`` with the ``row_count`` of its files.
     """
     spark, roster = warehouse.spark, warehouse.read(ROSTER)
     deals, assignments, hours, surveys = (warehouse.read(spec, period) for spec in (DEALS, ASSIGNMENTS, HOURS, SURVEYS))
@@ -62,13 +62,13 @@ def publish_validation_reports(
         "payout_statement": lambda: reports.payout_statement(within(warehouse.read(RESULTS), listed)),
     }
     steps = {name: partial(_publish, build, f"{output}/{name}", file_format) for name, build in builders.items()}
-    return run_together(spark, steps)
+    return reports.table_row_counts(run_together(spark, steps)).toDF("report_name", "row_count")
 
 
-def _publish(build: Callable[[], DataFrame], path: str, file_format: str) -> int:
+def _publish(build: Callable[[], DataFrame], path: str, file_format: str) -> DataFrame:
     report = build()
     if file_format == "csv":
         write_delimited(report, path, header=True, mode="overwrite")
-        return read_delimited(report.sparkSession, path, report.schema, header=True).count()
+        return read_delimited(report.sparkSession, path, report.schema, header=True)
     report.write.parquet(path, mode="overwrite")
-    return report.sparkSession.read.schema(report.schema).parquet(path).count()
+    return report.sparkSession.read.schema(report.schema).parquet(path)

@@ -102,10 +102,9 @@ LANGUAGES = {"es": SPANISH, "en": ENGLISH}
 
 def advisor_explanations(results: DataFrame, plan: Plan = DEFAULT_PLAN, phrases: Phrases = SPANISH) -> DataFrame:
     """One ``explanation`` per consultant, of their latest result."""
-    sources = ", ".join(
-        f"IF({column} <> 0, concat({_dollars(column)}, {literal(' ' + phrases.components[column])}), NULL)"
-        for column in COMPONENTS
-    )
+    parts = ", ".join(f"struct({name} AS amount, {literal(phrases.components[name])} AS label)" for name in COMPONENTS)
+    earned = f"filter(array({parts}), part -> part.amount <> 0)"
+    sources = f"transform({earned}, part -> concat({_dollars('part.amount')}, ' ', part.label))"
     mean = _dollars("avg_total_bonus")
     sentences = [
         _say(phrases.total, period=PERIOD_LABEL, total=_dollars("total_bonus")),

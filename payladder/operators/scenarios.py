@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from payladder.functions.exact import double, hours
-from payladder.functions.expressions import all_present, named, with_columns
+from payladder.functions.expressions import all_present, named, with_columns, with_costly_columns
 from payladder.operators import measures
 from payladder.operators.measures import ASSIGNMENT, CONSULTANT_PERIOD, LOGGED_MS, SOW_MS
 from payladder.operators.payouts import all_payouts, company_payouts, personal_payouts
@@ -36,7 +36,7 @@ def bonus_true_up(
     terms = measures.hour_terms(stack([stored, incoming]), inputs.assignments, variants)
 
     revised_efficiency = rules.efficiency_award(plan, "revised_project_ms", "revised_logged_ms")
-    changes = with_columns(
+    changes = with_costly_columns(
         all_payouts(inputs, periods, plan, hour_terms=terms),
         utilization_change=f"{rules.utilization_award(plan, 'revised_project_ms')} - utilization_bonus",
         efficiency_change=f"{revised_efficiency} - efficiency_bonus",

@@ -9,7 +9,7 @@ from itertools import pairwise
 from payladder.functions.exact import CENTS_PER_DOLLAR, MS_PER_HOUR, ratio_is
 from payladder.functions.expressions import Sql, case, literal
 from payladder.plans import rules
-from payladder.plans.model import Ladder, Plan
+from payladder.plans.model import Ladder, Plan, Role
 
 
 def booking_level(plan: Plan, booking_cents: Sql, target_cents: Sql) -> Sql:
@@ -35,12 +35,13 @@ def recurring_status(plan: Plan, recurring_cents: Sql, booking_cents: Sql) -> Sq
 
 def main_bonus_tier(plan: Plan, tcv_cents: Sql, logged_ms: Sql) -> Sql:
     """For example 'TCV 500K-1M: 9041 commission' or 'Hours 175-225: $300'; null without a known role."""
-    return rules.by_role(
-        plan,
-        lambda role: (
-            _commission_tier(role.commission, tcv_cents) if role.commission else _hours_tier(role.utilization, logged_ms)
-        ),
-    )
+
+    def label(role: Role) -> Sql:
+        if role.commission:
+            return _commission_tier(role.commission, tcv_cents)
+        return _hours_tier(role.utilization, logged_ms)
+
+    return rules.by_role(plan, label)
 
 
 def _commission_tier(ladder: Ladder, tcv_cents: Sql) -> Sql:

@@ -61,7 +61,8 @@ def commission(tcv_cents: Sql, rate: Sql) -> Sql:
 
 
 def utilization_award(plan: Plan, project_ms: Sql) -> Sql:
-    return by_role(plan, lambda role: award_for_amount(role.utilization, f"coalesce({project_ms}, 0)", MS_PER_HOUR), "0")
+    worked = f"coalesce({project_ms}, 0)"
+    return by_role(plan, lambda role: award_for_amount(role.utilization, worked, MS_PER_HOUR), "0")
 
 
 def efficiency_award(plan: Plan, project_ms: Sql, total_ms: Sql) -> Sql:

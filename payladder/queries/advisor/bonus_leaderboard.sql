@@ -1,5 +1,6 @@
 SELECT year, quarter, plan_type,
-       row_number() OVER (PARTITION BY year, quarter, plan_type ORDER BY total_bonus DESC, main_measure DESC, consultant_id) AS place,
+       row_number() OVER (PARTITION BY year, quarter, plan_type ORDER BY total_bonus DESC, main_measure DESC,
+           consultant_id) AS place,
        consultant_id, total_bonus, main_measure
 FROM (
     SELECT DISTINCT year, quarter, plan_type, consultant_id, total_bonus,

@@ -1,4 +1,5 @@
-SELECT CASE grouping(year, quarter, plan_type) WHEN 0 THEN 'plan' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year' ELSE 'all' END AS level,
+SELECT CASE grouping(year, quarter, plan_type) WHEN 0 THEN 'plan' WHEN 1 THEN 'quarter'
+       WHEN 3 THEN 'year' ELSE 'all' END AS level,
        year, quarter, plan_type, count(*) AS result_rows, count(*) - count(total_bonus) AS unpayable_rows,
        coalesce(sum(company_booking_bonus + recurring_business_bonus) FILTER (payable), 0) AS company_amount,
        coalesce(sum((individual_commission + utilization_bonus + efficiency_bonus + timeline_bonus)::DECIMAL(18, 5))

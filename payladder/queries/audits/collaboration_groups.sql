@@ -1,5 +1,6 @@
 WITH RECURSIVE shares AS (FROM {{ deals_in_cents }} WHERE deal_id IS NOT NULL AND consultant_id <> 'UNKNOWN'),
-links AS (SELECT DISTINCT a.consultant_id AS one, b.consultant_id AS other FROM shares AS a JOIN shares AS b USING (deal_id)),
+links AS (SELECT DISTINCT a.consultant_id AS one, b.consultant_id AS other FROM shares AS a JOIN shares AS b
+    USING (deal_id)),
 reach(consultant_id, found) AS (
     SELECT one, one FROM links
     UNION

@@ -11,7 +11,8 @@ WITH asked AS (
         AS fields(field, wording, fallback)
 )
 SELECT *, answers -> ('$."' || question_id || '"') AS given,
-       CASE WHEN (given ->> 'textAnswers') IS NOT NULL THEN 'text' WHEN (given ->> 'scaleAnswer') IS NOT NULL THEN 'scale'
+       CASE WHEN (given ->> 'textAnswers') IS NOT NULL THEN 'text'
+            WHEN (given ->> 'scaleAnswer') IS NOT NULL THEN 'scale'
             WHEN (given ->> 'choiceAnswers') IS NOT NULL THEN 'choice' ELSE 'default' END AS answer_kind,
        CASE answer_kind WHEN 'text' THEN given ->> '$.textAnswers.answers[0].value'
             WHEN 'scale' THEN given ->> '$.scaleAnswer.answer'

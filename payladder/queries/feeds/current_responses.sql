@@ -6,7 +6,8 @@ SELECT *, try_cast(regexp_extract(rating, '^ *([+-]?\d{1,13}) *$', 1) AS BIGINT)
 FROM (
     SELECT form_id, position, response_id, submitted, submitted_at,
            max(answer_value) FILTER (field = 'project') AS project_name,
-           max(answer_value) FILTER (field = 'client') AS client_name, max(answer_value) FILTER (field = 'stars') AS rating
+           max(answer_value) FILTER (field = 'client') AS client_name,
+           max(answer_value) FILTER (field = 'stars') AS rating
     FROM {{ current_answers }}
     GROUP BY ALL
 )

@@ -19,10 +19,12 @@ SELECT *,
             THEN try_cast(closedate AS TIMESTAMPTZ) END AS closed_at,
        try_cast(closedate[:10] AS DATE) AS close_date,
        CASE WHEN amount IS NULL OR amount = '' THEN 0
-            WHEN regexp_full_match(trim(amount, ' '), '[+-]?\d{1,13}(\.\d+)?') THEN try_cast(amount AS DOUBLE) END AS deal_amount,
+            WHEN regexp_full_match(trim(amount, ' '), '[+-]?\d{1,13}(\.\d+)?')
+                THEN try_cast(amount AS DOUBLE) END AS deal_amount,
        regexp_matches(lower(dealname), 'renewal|subscription|recurring|maintenance') AS is_recurring_business,
        CASE WHEN deal_id IS NULL THEN 'missing_id' WHEN closed_at IS NULL THEN 'bad_close_date'
             WHEN deal_amount IS NULL THEN 'bad_amount' WHEN dealname IS NULL THEN 'missing_name' END AS fault,
        deal_id IS NOT NULL
-           AND row_number() OVER (PARTITION BY deal_id ORDER BY fetched_at DESC, page_id DESC, position DESC) = 1 AS latest
+           AND row_number()
+               OVER (PARTITION BY deal_id ORDER BY fetched_at DESC, page_id DESC, position DESC) = 1 AS latest
 FROM texts

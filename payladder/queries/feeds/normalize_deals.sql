@@ -5,7 +5,9 @@ participants AS (
     UNION ALL
     SELECT deal_id, consultant_id, 'Collaborator' FROM {{ read_deal_collaborators }}
 )
-SELECT deal_id, consultant_id, quarter(close_date) AS quarter, year(close_date) AS year, dealname AS deal_name, deal_amount,
-       close_date, participation_type, is_recurring_business, NULL::VARCHAR AS client_name, hs_analytics_source AS channel,
+SELECT deal_id, consultant_id, quarter(close_date) AS quarter, year(close_date) AS year, dealname AS deal_name,
+       deal_amount,
+       close_date, participation_type, is_recurring_business, NULL::VARCHAR AS client_name,
+       hs_analytics_source AS channel,
        'PS' AS deal_type
 FROM won JOIN participants USING (deal_id)

@@ -8,7 +8,8 @@ WITH pairs AS (
     ) JOIN project_rules ON feed = 'time' AND word <> ''
 )
 SELECT task_name, entry_count, keyword, project_id,
-       levenshtein(translate(word, coalesce(wide, ''), narrow), translate(lower(keyword), coalesce(wide, ''), narrow)) AS distance
+       levenshtein(translate(word, coalesce(wide, ''), narrow), translate(lower(keyword), coalesce(wide, ''), narrow))
+           AS distance
 FROM pairs
 WHERE distance <= 2
 QUALIFY row_number() OVER (PARTITION BY task_name ORDER BY distance, priority) = 1

@@ -9,7 +9,6 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payladder.functions.expressions import literal
 from payladder.jobs import calculation, loads, profiles, publishing, tables
 from payladder.periods import Period
 from payladder.plans import DEFAULT_PLAN, Plan
@@ -106,9 +105,7 @@ def publish_validation_reports(
 ) -> DataFrame:
     """Publish a period's fourteen reports, and list how many rows each holds."""
     sandbox = Warehouse(spark, location).sandbox(borrow=INPUTS)
-    counts = publishing.publish_validation_reports(sandbox, period, f"{sandbox.location}/reports", plan=plan)
-    rows = ", ".join(f"({literal(name)}, {count}L)" for name, count in counts.items())
-    return spark.sql(f"VALUES {rows} AS published(report_name, row_count)")
+    return publishing.publish_validation_reports(sandbox, period, f"{sandbox.location}/reports", plan=plan)
 
 
 def export_advisor_profiles(spark: SparkSession, location: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:

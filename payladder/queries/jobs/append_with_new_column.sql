@@ -1,3 +1,4 @@
 FROM consultant_report
 UNION ALL BY NAME
-SELECT * EXCLUDE (latest, earliest) FROM {{ sound_entry_hours }} ANTI JOIN consultant_report USING (report_id) WHERE latest
+SELECT * EXCLUDE (latest, earliest) FROM {{ sound_entry_hours }} ANTI JOIN consultant_report USING (report_id)
+WHERE latest

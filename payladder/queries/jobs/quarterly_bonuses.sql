@@ -1,11 +1,19 @@
 -- Components meet on a text key, so that rows with a null id or plan find their own.
-WITH people AS (SELECT *, json_array(consultant_id, plan_type, year, quarter) AS payee FROM {{ payees }}),
-     sold AS (SELECT DISTINCT *, json_array(consultant_id, plan_type, year, quarter) AS payee FROM {{ individual_commission }}),
-     worked AS (
-         SELECT DISTINCT *, json_array(consultant_id, plan_type, year, quarter) AS payee FROM {{ utilization_efficiency_bonus }}
-     ),
-     punctual AS (SELECT DISTINCT *, json_array(consultant_id, plan_type, year, quarter) AS payee FROM {{ timeline_bonus }}),
-     rated AS (SELECT DISTINCT *, json_array(consultant_id, plan_type, year, quarter) AS payee FROM {{ satisfaction_mbo_bonus }})
+WITH people AS (
+    SELECT *, json_array(consultant_id, plan_type, year, quarter) AS payee FROM {{ payees }}
+), sold AS (
+    SELECT DISTINCT *, json_array(consultant_id, plan_type, year, quarter) AS payee
+    FROM {{ individual_commission }}
+), worked AS (
+    SELECT DISTINCT *, json_array(consultant_id, plan_type, year, quarter) AS payee
+    FROM {{ utilization_efficiency_bonus }}
+), punctual AS (
+    SELECT DISTINCT *, json_array(consultant_id, plan_type, year, quarter) AS payee
+    FROM {{ timeline_bonus }}
+), rated AS (
+    SELECT DISTINCT *, json_array(consultant_id, plan_type, year, quarter) AS payee
+    FROM {{ satisfaction_mbo_bonus }}
+)
 SELECT p.consultant_id, p.consultant_name, p.plan_type, p.quarter, p.year,
        c.company_booking_total, company_target_achievement_pct, company_booking_bonus,
        recurring_business_pct, recurring_business_bonus, individual_tcv, individual_commission,

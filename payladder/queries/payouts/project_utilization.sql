@@ -9,4 +9,5 @@ SELECT m.year, m.quarter, m.consultant_id, part / 3600000 AS project_hours, whol
        round(10000 * part / nullif(whole, 0)) / 100 AS project_hours_percentage
 FROM matched AS m
 JOIN everything AS e
-    ON m.consultant_id = e.consultant_id AND m.year IS NOT DISTINCT FROM e.year AND m.quarter IS NOT DISTINCT FROM e.quarter
+    ON m.consultant_id = e.consultant_id AND m.year IS NOT DISTINCT FROM e.year
+        AND m.quarter IS NOT DISTINCT FROM e.quarter

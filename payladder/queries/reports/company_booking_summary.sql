@@ -1,5 +1,6 @@
 WITH totals AS (
-    SELECT year, quarter, count(listed) AS deals, sum(cents) AS booked, sum(recurring_cents) AS recurring, 600000 AS goal
+    SELECT year, quarter, count(listed) AS deals, sum(cents) AS booked, sum(recurring_cents) AS recurring,
+           600000 AS goal
     FROM {{ calendar_periods }}
     LEFT JOIN (
         SELECT DISTINCT year, quarter, deal_id, deal_name, cents, is_recurring_business, close_date, true AS listed,
@@ -14,5 +15,6 @@ SELECT year, quarter, deals AS total_unique_deals, booked / 100 AS company_booki
        coalesce((SELECT arg_max(wording, pay) FROM {{ booking_tiers }} WHERE booked >= percent_from * goal),
                 'Level 0: $0 (Under 50%)') AS company_bonus_tier,
        if(booked <> 0 AND recurring * sign(booked) >= 0.20 * abs(booked),
-          'Recurring Bonus: $250 (20%+ recurring)', 'No Recurring Bonus (Under 20% recurring)') AS recurring_bonus_status
+          'Recurring Bonus: $250 (20%+ recurring)', 'No Recurring Bonus (Under 20% recurring)')
+              AS recurring_bonus_status
 FROM totals

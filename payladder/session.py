@@ -10,8 +10,14 @@ _SETTINGS = {
     # Joins rely on adaptive execution to broadcast by measured size and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Partitions measured to be this small are joined by hashing, which saves sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Lets a small cached batch shrink to a few partitions.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # The JVM does not compile longer methods, which a plan with many roles or steps can produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A close compiles several hundred classes, more than the default cache keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

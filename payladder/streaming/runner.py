@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from payladder.sources import Table, Warehouse
+from payladder.sources import Landing, Table, Warehouse
 from payladder.sources.schemas import INTEGER, TableSpec, columns
 
 
@@ -29,6 +29,18 @@ def state_folder(warehouse: Warehouse, job: str) -> str:
     return f"{warehouse.location}/_streams/{job}"
 
 
+def with_state_partitions(landing: Landing, partitions: int) -> Landing:
+    """``landing`` on a sibling session, whose streams keep their state in this many partitions.
+
+    A stream otherwise commits one state store per shuffle partition in every batch, however little it holds.
+    """
+    sibling = landing.spark.newSession()
+    for key, value in landing.spark.conf.getAll.items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    sibling.conf.set("spark.sql.shuffle.partitions", partitions)
+    return Landing(sibling, landing.location)
+
+
 def start(
     rows: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],

@@ -22,7 +22,8 @@ def run(spark, monkeypatch, capsys):
 
 def test_from_exports_to_one_consultants_bonus(spark, run, tmp_path):
     pages = [deal_page(1, deal_record("1", "50000"))]
-    exports = folder(tmp_path / "in", {ROSTER: [consultant("SELLER", "Sales")], CALENDAR: [Q2], DEAL_PAGES: pages, **LOOKUPS})
+    content = {ROSTER: [consultant("SELLER", "Sales")], CALENDAR: [Q2], DEAL_PAGES: pages, **LOOKUPS}
+    exports = folder(tmp_path / "in", content)
     warehouse, plan, output = tmp_path / "warehouse", tmp_path / "plan.json", tmp_path / "out"
     plan.write_text(replace(DEFAULT_PLAN, booking_target=50_000).to_json(), encoding="utf-8")
 

@@ -129,9 +129,10 @@ def test_without_both_outcomes_to_learn_from_the_base_rate_stands_in(spark):
 def test_the_forecast_is_far_better_than_the_mean(spark, tables):
     hours = rows_of(predicted.forecast_quarter_hours(spark, tables), "actual_hours", "predicted_hours")
     mean = fmean(actual for actual, _ in hours)
+    error = fmean(abs(actual - guess) for actual, guess in hours)
 
     assert len(hours) >= 100
-    assert fmean(abs(actual - guess) for actual, guess in hours) <= 0.4 * fmean(abs(actual - mean) for actual, _ in hours)
+    assert error <= 0.4 * fmean(abs(actual - mean) for actual, _ in hours)
 
 
 def test_the_forecast_uses_only_earlier_periods_and_early_rows(spark):

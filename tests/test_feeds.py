@@ -58,7 +58,7 @@ def test_unreadable_pages_yield_nothing_and_are_quarantined_whole(spark, tmp_pat
 def test_values_stay_as_they_were_written(spark, tmp_path):
     amounts = ["12000000.50", "1e3", "-0.10", "12345678901234567890"]
     name = r"é \"amount\": 1.50"
-    records = ",".join(f'{{"id": 7, "properties": {{"amount" : {amount}, "dealname": "{name}"}}}}' for amount in amounts)
+    records = ",".join(f'{{"id": 7, "properties": {{"amount" : {bare}, "dealname": "{name}"}}}}' for bare in amounts)
     location = folder(tmp_path, {DEAL_PAGES: [page(1, f'{{"results": [{records}, null]}}')]})
 
     found = rows_of(feeds.read_deal_pages(spark, location), "deal_id", "amount", "dealname")

@@ -15,7 +15,8 @@ from tests.building import frame, rows_of
 
 def evaluate(spark, schema, cases, expression):
     rows = [case if isinstance(case, tuple) else (case,) for case in cases]
-    return dict(zip(cases, (value for (value,) in rows_of(frame(spark, schema, rows).selectExpr(expression))), strict=True))
+    values = rows_of(frame(spark, schema, rows).selectExpr(expression))
+    return {case: value for case, (value,) in zip(cases, values, strict=True)}
 
 
 def test_literals_come_back_unchanged(spark):

@@ -48,7 +48,10 @@ CONTENT = {
     CALENDAR: [Q1, {**Q2, "company_booking_target": 200_000, "active": True}],
     DEALS: [deal("old", "SELLER", 60_000, **Q1), deal("since lost", "SELLER", 1, channel="")],
     ASSIGNMENTS: [building.assignment("ATLAS", "ANA")],
-    HOURS: [logged("ATLAS", "ANA", 2, report_id="CLK_edited", **Q1), logged("ATLAS", "ANA", 5, report_id="CLK_garbled")],
+    HOURS: [
+        logged("ATLAS", "ANA", 2, report_id="CLK_edited", **Q1),
+        logged("ATLAS", "ANA", 5, report_id="CLK_garbled"),
+    ],
     SURVEYS: [{"satisfaction_id": "stored", "satisfaction_stars": 1, **Q2}],
     DEAL_PAGES: [building.deal_page(1, WON, deal_record("bad", "TBD")), page(2, "<html>")],
     DEAL_DETAILS: [building.detail(1, "won", "8"), page(2, None)],
@@ -117,6 +120,13 @@ def test_the_weekly_load_appends_seven_days_once(landing, warehouse):
     assert stored == Counter([("CLK_edited", 2), ("CLK_garbled", 5), ("CLK_a week ago", 1)])
 
 
+def test_a_merge_can_be_limited_to_newly_landed_pages(landing, warehouse):
+    second_page = CONTENT[TIME_PAGES][1]["fetched_at"]
+
+    assert loads.upsert_time_entries(landing, warehouse, landed_since=second_page) == (HOURS.name, 1, 0)
+    assert bag(warehouse.read(HOURS), "quarter", "logged_hours") == Counter([(2, 110), (2, 5)])
+
+
 def test_feeds_with_nothing_to_load(spark, warehouse, tmp_path):
     failed = Landing(spark, folder(tmp_path / "failed", {SURVEY_PULLS: [building.pull(1, responses_body=None)]}))
     withdrawn = Landing(spark, folder(tmp_path / "withdrawn", {SURVEY_PULLS: [building.pull(1, responses_body="{}")]}))
@@ -180,7 +190,8 @@ def test_a_stopped_close_calculates_nothing_and_resumes_where_it_was(landing, wa
 def test_reports_are_published_in_order_and_replaced_by_a_rerun(warehouse, tmp_path):
     output = tmp_path / "reports"
     publishing.publish_validation_reports(warehouse, PERIOD, str(output))
-    counts = publishing.publish_validation_reports(warehouse, Period(2025, 1), str(output), file_format="csv")
+    published = publishing.publish_validation_reports(warehouse, Period(2025, 1), str(output), file_format="csv")
+    counts = dict(rows_of(published))
 
     statement = []
     for path in sorted(output.glob("payout_statement/part-*")):

@@ -152,7 +152,8 @@ def test_a_shared_deal_is_booked_once_per_amount(paid):
 
 
 def test_a_period_without_facts_still_pays_for_objectives(paid):
-    assert paid("Sales", "company_booking_total", "recurring_business_pct", "total_bonus", year=IDLE) == (None, None, 500)
+    assert paid("Sales", "company_booking_total", "recurring_business_pct", year=IDLE) == (None, None)
+    assert paid("Sales", "total_bonus", year=IDLE) == 500
 
 
 def test_who_is_paid(results, paid):

@@ -36,7 +36,8 @@ def nulls_first(value):
 
 
 def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, nullif(id, 1)) AS key", "sha1(string(id))")
+    a_third_alike = "IF(id % 3 = 0, 0, nullif(id, 1)) AS key"
+    rows = spark.range(60_000, numPartitions=8).selectExpr(a_third_alike, "sha1(string(id)) AS payload")
     as_on_a_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
@@ -72,7 +73,8 @@ def test_identical_rows_are_spread_when_sorted_or_cut_into_blocks(spark):
 @pytest.mark.parametrize("max_group_rows", [1_000, 20])
 def test_ordered_lists(spark, draw, max_group_rows):
     keys = ["hot"] * 200 + [None] * 60 + [str(draw.randrange(30)) for _ in range(200)]
-    rows = [(key, draw.randrange(9), draw.choice(["a", "B", "é", "", None])) for key in keys] + [("silent", 1, None)] * 30
+    rows = [(key, draw.randrange(9), draw.choice(["a", "B", "é", "", None])) for key in keys]
+    rows += [("silent", 1, None)] * 30
     draw.shuffle(rows)
 
     expected = Counter()

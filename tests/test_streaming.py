@@ -68,7 +68,8 @@ def site(spark, tmp_path, monkeypatch):
 def test_each_entry_is_appended_once_from_its_first_sound_record(site):
     site.land(TIME_PAGES, time_page(1, entry("a", 1), entry("a", 9), entry("b", user=None)), page(2, "<html>"))
     site.run(hours.stream_time_entries)
-    site.land(TIME_PAGES, time_page(3, entry("a", 9), entry("b", 2), entry("c", 3, "2020-01-01T00:00:00Z"), entry(None)))
+    years_late = entry("c", 3, "2020-01-01T00:00:00Z")
+    site.land(TIME_PAGES, time_page(3, entry("a", 9), entry("b", 2), years_late, entry(None)))
     site.run_with_a_stop(hours.stream_time_entries)
 
     stored = bag(site.warehouse.read(HOURS), "report_id", "logged_hours")
@@ -79,7 +80,8 @@ def test_each_entry_is_appended_once_from_its_first_sound_record(site):
 
 def test_weekly_hours_follow_each_entrys_latest_record(site):
     def weeks():
-        return sorted(rows_of(site.warehouse.read(hours.WEEKLY_HOURS), "week_start_date", "entry_count", "logged_hours"))
+        totals = site.warehouse.read(hours.WEEKLY_HOURS)
+        return sorted(rows_of(totals, "week_start_date", "entry_count", "logged_hours"))
 
     site.land(TIME_PAGES, time_page(5, entry("moved", 1, "2025-01-08T09:00:00Z"), entry("kept", 2), entry("spoilt", 4)))
     site.run(hours.stream_weekly_hours)

@@ -16,7 +16,7 @@ from payladder.sources.schemas import ASSIGNMENTS, HOURS, INTEGER, TEXT, TableSp
 from tests.building import assignment, bag, folder, frame, rows_of
 
 NOTES = TableSpec("notes", columns(id=TEXT, year=INTEGER, quarter=INTEGER, note=TEXT), by_period=True)
-STORED = [("a", 2025, 1, "old"), ("a", 2025, 1, "old"), ("b", 2025, 2, "old"), ("c", None, 2, "old"), (None, 2024, 4, "")]
+STORED = [("a", 2025, 1, "old")] * 2 + [("b", 2025, 2, "old"), ("c", None, 2, "old"), (None, 2024, 4, "")]
 
 
 @pytest.fixture
@@ -133,8 +133,9 @@ def test_plain_exports_are_read_only_and_missing_tables_are_errors(spark, tmp_pa
 
 
 def test_delimited_text_keeps_every_value(spark, tmp_path):
-    texts = [None, "", " ", " padded ", "a,b", 'say "hi"', '"', '""', ' "x" ', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\n"]
-    texts += ["#hash", "null", "\\N", "007", "1e3", "商事 😀", "tab\t", "a\x00b", " ", "x" * 100_000]
+    texts = [None, "", " ", " padded ", "a,b", 'say "hi"', '"', '""', ' "x" ', "\\", '\\"']
+    texts += ["a\nb", "a\r\nb", "\r", "\n"]
+    texts += ["#hash", "null", "\\N", "007", "1e3", "商事 😀", "tab\t", "a\x00b", "\u2028", "x" * 100_000]
     typed = {"assigned_sow_hours": 1 / 3, "planned_start_date": date(1500, 3, 1), "actual_end_date": date(2025, 6, 30)}
     rows = [assignment(text, text, deal_id=text, **typed) for text in texts] + [{}, {}]
     original = frame(spark, ASSIGNMENTS.schema, rows)

@@ -26,7 +26,7 @@ PROJECTS = {
 
 @pytest.fixture(scope="module")
 def firm(spark, tmp_path_factory):
-    owned = {n: deal(f"D{n}", "C1", amount, is_recurring_business=n in RECURRING) for n, amount in enumerate(AMOUNTS, 1)}
+    owned = {n: deal(f"D{n}", "C1", size, is_recurring_business=n in RECURRING) for n, size in enumerate(AMOUNTS, 1)}
     shared = [{**owned[n], "consultant_id": "C3", "participation_type": "Collaborator"} for n in SHARED]
     assignments, hours = [], []
     for project, (who, allowed, planned, actual, first_week, weekly) in PROJECTS.items():
