@@ -51,13 +51,11 @@ def calendar_periods(calendar: DataFrame) -> list[Period]:
 
 def within(rows: DataFrame, periods: Iterable[Period] | None) -> DataFrame:
     """The rows stored under ``periods`` (``None`` keeps all), by a filter that prunes partitions."""
-    if periods is None:
-        return rows
-    quarters = defaultdict(list)
-    for year, quarter in periods:
-        quarters[year].append(quarter)
-    tests = [f"({_among('year', [year])} AND {_among('quarter', listed)})" for year, listed in quarters.items()]
-    return rows.where(" OR ".join(tests) or "false")
+    return rows if periods is None else rows.where(_one_of(periods))
+
+
+def outside(rows: DataFrame, periods: Iterable[Period]) -> DataFrame:
+    return rows.where(f"({_one_of(periods)}) IS NOT TRUE")
 
 
 def for_each_period(rows: DataFrame, periods: Iterable[Period]) -> DataFrame:
@@ -66,6 +64,14 @@ def for_each_period(rows: DataFrame, periods: Iterable[Period]) -> DataFrame:
     return rows.selectExpr("*", f"inline(CAST(array({pairs}) AS ARRAY<STRUCT<year: BIGINT, quarter: BIGINT>>))")
 
 
+def _one_of(periods: Iterable[Period]) -> Sql:
+    quarters = defaultdict(list)
+    for year, quarter in periods:
+        quarters[year].append(quarter)
+    tests = [f"({_among('year', [year])} AND {_among('quarter', listed)})" for year, listed in quarters.items()]
+    return " OR ".join(tests) or "false"
+
+
 def _among(column: str, values: Collection[int | None]) -> Sql:
     tests = [f"{column} IS NULL"] if None in values else []
     if known := [literal(value) for value in values if value is not None]:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from payladder.functions.expressions import Sql
-from payladder.periods import PERIOD, Period, periods_of, within
+from payladder.periods import PERIOD, Period, outside, periods_of, within
 from payladder.relational.joins import lookup, rows_for
 from payladder.sources import files
 from payladder.sources.schemas import TableSpec
@@ -72,35 +72,29 @@ class Table:
 
     def replace_periods(self, batch: DataFrame, periods: Iterable[Period] = ()) -> None:
         """Replace every period that ``batch`` has rows for, and ``periods`` even if it has none."""
-        if not self.spec.by_period:
-            raise ValueError(f"{self.spec.name} is not stored by period")
+        self._require_periods()
         self._prepare_for(batch)
         self._overwrite_periods(batch, periods)
 
     def merge(self, batch: DataFrame, keys: Sequence[str], *, keep: Sql = "true") -> None:
         """Let ``batch`` replace the stored rows with the same ``keys``, in whichever period they are.
 
-        Batch rows that fail ``keep`` remove their stored rows and insert nothing. The batch is read
-        several times, so cache it. Only periods that change are rewritten. As they are rewritten from
-        their own rows, the new content is first staged and noted in a journal: if the job stops while
-        publishing it, the next change to the table completes the merge.
+        The batch has one row per key and is read several times, so cache it. Rows that fail ``keep``
+        remove their stored rows and insert nothing. Periods in which nothing is replaced are only
+        appended to, so a few late rows do not cause an old quarter to be rewritten.
         """
+        self._require_periods()
         self._prepare_for(batch)
         batch, stored = self.conform(batch), self.read_widened()
-        inserted = batch.where(keep)
-        touched = periods_of(rows_for(stored, batch, keys).select(*PERIOD).union(inserted.select(*PERIOD)))
-        if not touched:
-            return
-        bystanders = lookup(within(stored, touched), batch.select(*keys), keys, "anti")
-        merged = bystanders.unionByName(inserted, allowMissingColumns=True)
+        destinations = batch.selectExpr(*keys, "struct(year, quarter) AS destination")
+        moves = lookup(rows_for(stored, batch, keys), destinations, keys)
+        touched = periods_of(moves.selectExpr("inline(array(struct(year, quarter), destination))"))
 
-        stage = files.OwnFolder(self.spark, self._merge_folder, "stage")
-        merged.write.parquet(f"{stage.path}/rows")
-        files.write_note(
-            self.spark, self._journal, {"stage": stage.name, "schema": merged.schema.jsonValue(), "periods": touched}
-        )
-        self.complete_pending_merge()
-        stage.remove()
+        inserted = batch.where(keep)
+        self.append(outside(inserted, touched))
+        if touched:
+            bystanders = lookup(within(stored, touched), batch.select(*keys), keys, "anti")
+            self._rewrite(bystanders.unionByName(within(inserted, touched), allowMissingColumns=True), touched)
 
     def complete_pending_merge(self) -> None:
         """Publish the merge that the journal names, if any."""
@@ -122,6 +116,10 @@ class Table:
         self.complete_pending_merge()
         self._widen(batch)
 
+    def _require_periods(self) -> None:
+        if not self.spec.by_period:
+            raise ValueError(f"{self.spec.name} is not stored by period")
+
     def _protect_exports(self) -> None:
         unpartitioned = self.spec.by_period and files.any_parquet_file(self.spark, self.path)
         if unpartitioned or files.is_file(self.spark, self.path):
@@ -135,6 +133,19 @@ class Table:
         if self.spec.by_period and len(known) < len(extra):
             batch.drop(*PERIOD).limit(0).write.parquet(self._period_folder(Period(None, None)), mode="append")
 
+    def _rewrite(self, rows: DataFrame, periods: Sequence[Period]) -> None:
+        """Replace ``periods`` by ``rows`` that were derived from them.
+
+        A stop half-way would lose the only copy, so the rows are first staged and noted in a journal,
+        from which the next change to the table completes the job.
+        """
+        stage = files.OwnFolder(self.spark, self._merge_folder, "stage")
+        rows.write.parquet(f"{stage.path}/rows")
+        entry = {"stage": stage.name, "schema": rows.schema.jsonValue(), "periods": periods}
+        files.write_note(self.spark, self._journal, entry)
+        self.complete_pending_merge()
+        stage.remove()
+
     def _overwrite_periods(self, batch: DataFrame, periods: Iterable[Period]) -> None:
         # A dynamic overwrite keeps the old rows until the new ones are complete, but passes over
         # periods without new rows. Those are the ones whose old files outlive it.

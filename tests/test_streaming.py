@@ -1,7 +1,10 @@
 """The streaming jobs over several deliveries of JSON files, stopped at the worst moment and resumed."""
 
+import json
+import os
 from collections import Counter
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -151,3 +154,21 @@ def test_a_late_rating_changes_its_own_period(site):
     assert bag(site.warehouse.read(satisfaction.SATISFACTION_SCORES)) == Counter(
         [(2025, 1, 2, 2, 4.5, False), (2025, 2, 2, 1, 5, True), (None, None, 1, 0, None, False)]
     )
+
+
+def test_a_running_stream_picks_up_files_of_any_age(site):
+    site.land(SURVEYS, {"satisfaction_stars": 5, **Q2})
+    running = satisfaction.stream_satisfaction_score(site.landing, site.warehouse, Schedule(every="200 milliseconds"))
+    try:
+        running.processAllAvailable()
+        restored = Path(site.landing.location, "restored")
+        restored.write_text(json.dumps({"satisfaction_stars": 3, **Q2}))
+        os.utime(restored, (0, 0))
+        restored.rename(restored.with_name(f"{SURVEYS.name}.json") / "restored.json")
+        # The first wait may be ended by a trigger that listed the folder before the file arrived.
+        running.processAllAvailable()
+        running.processAllAvailable()
+    finally:
+        running.stop()
+
+    assert rows_of(site.warehouse.read(satisfaction.SATISFACTION_SCORES), "avg_stars") == [(4,)]

@@ -76,8 +76,8 @@ def test_a_batch_that_fails_leaves_its_period_as_it_was(table, notes):
 
 def test_merge_moves_rows_and_keeps_everything_else(table, notes):
     table.append(notes(("wide", 2025, 2, "old")).selectExpr("*", "'kept' AS extra"))
-    untouched = data_files(table, "year=2024")
-    batch = notes(("a", 2025, 2, "moved"), ("b", 2025, 2, "withdrawn"), ("c", 2025, 3, "dated"), (None, 2025, 3, "new"))
+    only_appended_to = data_files(table, "year=2024")
+    batch = notes(("a", 2025, 2, "moved"), ("b", 2025, 2, "withdrawn"), ("c", 2025, 3, "dated"), (None, 2024, 4, "new"))
 
     table.merge(batch, ["id"], keep="note <> 'withdrawn'")
 
@@ -87,10 +87,10 @@ def test_merge_moves_rows_and_keeps_everything_else(table, notes):
             ("c", 2025, 3, "dated", None),
             ("wide", 2025, 2, "old", "kept"),
             (None, 2024, 4, "", None),
-            (None, 2025, 3, "new", None),
+            (None, 2024, 4, "new", None),
         ]
     )
-    assert data_files(table, "year=2024") == untouched
+    assert only_appended_to < data_files(table, "year=2024")
     assert not list(Path(table.path).glob("_merge/stage-*"))
 
 
