@@ -5,6 +5,7 @@ from __future__ import annotations
 from payladder.functions.expressions import Sql, literal
 
 _MS_PER_DAY = 86_400_000
+_A_MONDAY = "DATE '1970-01-05'"
 
 
 def date_in_zone(instant: Sql, zone: str = "UTC") -> Sql:
@@ -17,6 +18,15 @@ def monday(day: Sql) -> Sql:
     return f"trunc({day}, 'week')"
 
 
+def week_index(day: Sql) -> Sql:
+    """Numbers Monday-to-Sunday weeks consecutively, across years."""
+    return f"floor(datediff({day}, {_A_MONDAY}) / 7)"
+
+
+def monday_of_week(index: Sql) -> Sql:
+    return f"date_add({_A_MONDAY}, CAST(7 * {index} AS INT))"
+
+
 def period_columns(day: Sql) -> dict[str, Sql]:
     return {"year": f"CAST(year({day}) AS BIGINT)", "quarter": f"CAST(quarter({day}) AS BIGINT)"}
 

@@ -6,7 +6,7 @@ calls into the JVM, which adds seconds to every job; as text, a whole rule is a
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
@@ -60,12 +60,13 @@ def between(value: Sql, start: date | None, end: date | None) -> Sql:
 
 def named(**expressions: Sql) -> list[Column]:
     """Columns for ``select``, ``groupBy`` or ``agg``, given as ``name="expression"``."""
-    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+    return [F.expr(column) for column in _aliased(expressions)]
 
 
 def with_columns(rows: DataFrame, /, **expressions: Sql) -> DataFrame:
-    """Add or replace columns, given as ``name="expression"``."""
-    return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+    """Add columns at the end, given as ``name="expression"``. They take the place of any with the same name."""
+    replaced = ", ".join(f"`{name}`" for name in rows.columns if name in expressions)
+    return rows.selectExpr(f"* EXCEPT ({replaced})" if replaced else "*", *_aliased(expressions))
 
 
 def with_costly_columns(rows: DataFrame, /, **expressions: Sql) -> DataFrame:
@@ -74,5 +75,8 @@ def with_costly_columns(rows: DataFrame, /, **expressions: Sql) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expressions into it, which would
     repeat a parse or a search for every mention of its result. It cannot do so through a generator.
     """
-    fields = ", ".join(f"{expression} AS `{name}`" for name, expression in expressions.items())
-    return rows.selectExpr("*", f"inline(array(struct({fields})))")
+    return rows.selectExpr("*", f"inline(array(struct({', '.join(_aliased(expressions))})))")
+
+
+def _aliased(expressions: Mapping[str, Sql]) -> list[Sql]:
+    return [f"{expression} AS `{name}`" for name, expression in expressions.items()]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from payladder.functions.dates import monday
+from payladder.functions.dates import monday_of_week, week_index
 from payladder.functions.exact import hours, quotient
 from payladder.functions.expressions import all_present, first_label, named, with_columns
 from payladder.operators.measures import ASSIGNMENT, CONSULTANT_PERIOD, LOGGED_MS, SOW_MS, eligible_consultants
@@ -12,6 +12,7 @@ from payladder.periods import PERIOD
 from payladder.plans import DEFAULT_PLAN, Plan
 from payladder.plans.rules import if_delivering
 from payladder.relational.grouping import stack, tally
+from payladder.relational.intervals import missing_runs
 from payladder.relational.joins import lookup
 
 
@@ -30,17 +31,14 @@ def weekly_hours(timesheets: DataFrame) -> DataFrame:
 def timesheet_gaps(timesheets: DataFrame, roster: DataFrame, plan: Plan = DEFAULT_PLAN) -> DataFrame:
     """Runs of weeks without any timesheet, between two reported weeks, for consultants who are paid on hours."""
     paid_on_hours = eligible_consultants(roster).where(if_delivering(plan, "true")).select("consultant_id").distinct()
-    dated = timesheets.where("week_start_date IS NOT NULL")
-    weeks = dated.selectExpr("consultant_id", f"{monday('week_start_date')} AS week").distinct()
-    steps = with_columns(weeks, previous="lag(week) OVER (PARTITION BY consultant_id ORDER BY week)")
-    gap = named(
-        first_missing_week="date_add(previous, 7)",
-        last_missing_week="date_sub(week, 7)",
-        missing_weeks="datediff(week, previous) DIV 7 - 1",
+    weeks = timesheets.selectExpr("consultant_id", f"{week_index('week_start_date')} AS point")
+    shown = named(
+        first_missing_week=monday_of_week("first_missing"),
+        last_missing_week=monday_of_week("last_missing"),
+        missing_weeks="last_missing - first_missing + 1",
     )
     # An inner join stays up here, among few rows. Spark would push a semi join down to the raw, skewed table.
-    gaps = steps.where("datediff(week, previous) > 7").join(paid_on_hours, "consultant_id")
-    return gaps.select("consultant_id", *gap)
+    return missing_runs(weeks, "consultant_id").join(paid_on_hours, "consultant_id").select("consultant_id", *shown)
 
 
 def hours_outside_assignment(timesheets: DataFrame, assignments: DataFrame) -> DataFrame:

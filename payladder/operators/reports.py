@@ -22,7 +22,7 @@ from payladder.functions.exact import (
     plain_number,
     wide,
 )
-from payladder.functions.expressions import all_present, literal, named, with_columns
+from payladder.functions.expressions import literal, named, with_columns
 from payladder.operators import measures
 from payladder.operators.measures import AMOUNT_CENTS, ASSIGNMENT, CONSULTANT_PERIOD, LOGGED_MS, SOW_MS
 from payladder.periods import PERIOD, Period
@@ -60,38 +60,43 @@ def tcv_by_consultant(deals: DataFrame) -> DataFrame:
 
 def tcv_detail(deals: DataFrame, roster: DataFrame) -> DataFrame:
     """Each rostered consultant's totals, and all of their deals in one text, largest deal first."""
-    people, keys, separator = _roster_listings(roster), (*PERIOD, *_PERSON), "; "
-    priced = with_columns(deals, amount_cents=AMOUNT_CENTS)
-    listable = priced.where(all_present(["deal_name", "amount_cents", "participation_type"]))
+    people, separator = _roster_listings(roster), "; "
+    # Someone listed twice has every deal twice. Being outer, this join never broadcasts the deals.
+    paired = lookup(deals, people.select("consultant_id", "listings").distinct(), ["consultant_id"])
     line = f"concat(deal_name, ' ($', {plain_number('amount_cents', 2)}, ') - ', participation_type)"
     repeated = f"array_join(array_repeat({line}, CAST(listings AS INT)), {literal(separator)})"
-    paired = lookup(listable, people, ["consultant_id"], "inner")
-    items = with_columns(paired, item=f"IF(listings = 1, {line}, {repeated})")
-    order = {"amount_cents": "DESC", "deal_id": "ASC", "participation_type": "ASC", "deal_name": "ASC"}
-    lists = ordered_list(items, keys, order, separator)
-
-    totals = lookup(people, _deal_totals(deals), ["consultant_id"], "inner")
+    items = with_columns(
+        with_columns(paired, amount_cents=AMOUNT_CENTS),
+        recurring_cents="IF(is_recurring_business, amount_cents, 0)",
+        item=f"CASE WHEN listings = 1 THEN {line} WHEN {line} IS NOT NULL THEN {repeated} END",
+    )
+    lists = ordered_list(
+        items,
+        (*CONSULTANT_PERIOD, "listings"),
+        {"amount_cents": "DESC", "deal_id": "ASC", "participation_type": "ASC", "deal_name": "ASC"},
+        separator,
+        sums=("amount_cents", "recurring_cents"),
+        distinct=("deal_id",),
+    )
     shown = named(
-        tcv_individual=dollars("tcv_cents * listings"),
+        deals_participated="distinct_deal_id",
+        tcv_individual=dollars("amount_cents * listings"),
         recurring_tcv=dollars("recurring_cents * listings"),
         deals_detail="items",
     )
-    detail = lookup(totals, lists, keys, nulls_match=True).select(*keys, "deals_participated", *shown)
+    detail = lookup(lists, people, ["consultant_id", "listings"], "inner").select(*PERIOD, *_PERSON, *shown)
     return sort_rows(detail, *PERIOD, F.desc("tcv_individual"))
 
 
 def deal_participants(deals: DataFrame) -> DataFrame:
     """Who took part in each deal and how, the most shared deals first. Collaborators sort before the owner."""
     tag = "CASE participation_type WHEN 'Owner' THEN 'OWNER: ' WHEN 'Collaborator' THEN 'COLLAB: ' ELSE 'OTHER: ' END"
-    items = with_columns(deals, amount_cents=AMOUNT_CENTS, item=f"concat({tag}, consultant_id)")
-    deal = (*PERIOD, "deal_id", "deal_name")
-    lists = ordered_list(items, (*deal, "amount_cents"), {"participation_type": "ASC", "consultant_id": "ASC"}, ", ")
-    shown = named(
-        deal_value=f"concat('$', {plain_number('amount_cents', 2)})",
-        participants="items",
-        participant_count="row_count",
-    )
-    return sort_rows(lists, *PERIOD, F.desc("row_count"), F.desc("amount_cents")).select(*deal, *shown)
+    items = with_columns(deals, amount_cents=AMOUNT_CENTS, item=f"concat({tag}, consultant_id)", participant_count="1")
+    deal, order = (*PERIOD, "deal_id", "deal_name"), {"participation_type": "ASC", "consultant_id": "ASC"}
+    lists = ordered_list(items, (*deal, "amount_cents"), order, ", ", sums=("participant_count",))
+    shown = named(deal_value=f"concat('$', {plain_number('amount_cents', 2)})", participants="items")
+    ordered = sort_rows(lists, *PERIOD, F.desc("participant_count"), F.desc("amount_cents"))
+    return ordered.select(*deal, *shown, "participant_count")
 
 
 def booking_double_count_audit(deals: DataFrame, periods: Sequence[Period]) -> DataFrame:
@@ -233,13 +238,8 @@ def _roster_listings(roster: DataFrame) -> DataFrame:
 
 
 def _deal_totals(deals: DataFrame) -> DataFrame:
-    return deals.groupBy(*CONSULTANT_PERIOD).agg(
-        *named(
-            deals_participated="count(DISTINCT deal_id)",
-            tcv_cents=f"sum({AMOUNT_CENTS})",
-            recurring_cents=f"sum(IF(is_recurring_business, {AMOUNT_CENTS}, 0))",
-        )
-    )
+    totals = named(deals_participated="count(DISTINCT deal_id)", tcv_cents=f"sum({AMOUNT_CENTS})")
+    return deals.groupBy(*CONSULTANT_PERIOD).agg(*totals)
 
 
 def _assignment_hours(assignments: DataFrame, timesheets: DataFrame) -> DataFrame:

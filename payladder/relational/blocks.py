@@ -7,19 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payladder.relational.joins import lookup
+from payladder.functions.expressions import with_columns
 from payladder.sources.scratch import materialize
 
 MAX_GROUP_ROWS = 100_000
 
 
 def split_large_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that one task can take, and the rows of all larger groups, if there are any."""
-    large = rows.groupBy(*keys).count().where(f"count > {max_rows:d}").drop("count")
+    """The rows of groups that one task can take, and the rows of all larger groups, if there are any.
+
+    Groups are counted by a hash of their keys, which keeps the shuffle narrow. A small group that
+    shares its hash with a large one goes with it, whole.
+    """
+    tagged = with_columns(rows, _group=f"xxhash64({', '.join(keys)})")
+    large = tagged.groupBy("_group").count().where(f"count > {max_rows:d}").select("_group")
     if not large.count():
         return rows, None
     large = materialize(large)
-    return lookup(rows, large, keys, "anti", nulls_match=True), lookup(rows, large, keys, "semi", nulls_match=True)
+    return tagged.join(large, "_group", "anti").drop("_group"), tagged.join(large, "_group", "semi").drop("_group")
 
 
 def in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finding overlapping intervals without comparing all pairs of a group."""
+"""Overlaps and gaps along a line, found without comparing all pairs of a group."""
 
 from __future__ import annotations
 
@@ -47,5 +47,23 @@ def overlapping_pairs(spans: DataFrame, key: str) -> DataFrame:
     )
 
 
+def missing_runs(points: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, each run of integers (``first_missing`` to ``last_missing``) between two values of ``point``.
+
+    Points are gathered 64 at a time as the bits of a number, and only those that begin or end a
+    run are ever sorted, so the work shrinks with how complete the data is.
+    """
+    words = points.groupBy(key, *named(word="point >> 6")).agg(*named(bits="bit_or(1L << CAST(point & 63 AS INT))"))
+    begins, ends = "bits & ~(bits << 1)", "bits & ~(bits >>> 1)"
+    edges = (
+        words.selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where(f"bit_get(({begins}) | ({ends}), bit) = 1")
+        .select(key, *named(point="word * 64 + bit", begins=f"bit_get({begins}, bit) = 1"))
+    )
+    steps = with_columns(edges, previous=f"lag(point) OVER (PARTITION BY {key} ORDER BY point)")
+    gaps = steps.where("begins AND point - previous > 1")
+    return gaps.select(key, *named(first_missing="previous + 1", last_missing="point - 1"))
+
+
 def _cell(position: Sql) -> Sql:
     return f"shiftright({position}, level * {_BITS_PER_LEVEL})"

@@ -8,8 +8,9 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payladder.functions.expressions import literal, named
+from payladder.functions.expressions import Sql, literal, named, with_columns
 from payladder.relational.blocks import MAX_GROUP_ROWS, in_blocks, split_large_groups
+from payladder.relational.grouping import stack
 
 
 def ordered_list(
@@ -17,26 +18,40 @@ def ordered_list(
     keys: Sequence[str],
     order: Mapping[str, Literal["ASC", "DESC"]],
     separator: str,
+    *,
+    sums: Sequence[str] = (),
+    distinct: Sequence[str] = (),
     max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
-    """Per group, ``items``: the non-null values of ``item`` joined in order, and ``row_count``: all its rows.
+    """Per group, ``items``: the non-null values of ``item`` joined in order.
+
+    The same shuffle totals the columns in ``sums``, and counts the values of those in ``distinct``
+    as ``distinct_<column>``.
 
     An oversized group is sorted and joined block by block on many tasks, and the task that owns its
     result only strings the finished blocks together. No list is ever cut short.
     """
-    rows = rows.select(*dict.fromkeys([*keys, *order, "item"]))
-    ordering = ", ".join(f"{column} {direction}" for column, direction in order.items())
-    listed = named(
-        items=f"listagg(item, {literal(separator)}) WITHIN GROUP (ORDER BY {ordering})", row_count="count(*)"
-    )
-
-    ordinary, large = split_large_groups(rows, keys, max_group_rows)
-    lists = ordinary.groupBy(*keys).agg(*listed)
-    if large is None:
-        return lists
-    ranges = [F.desc(column) if direction == "DESC" else F.asc(column) for column, direction in order.items()]
-    blocks = in_blocks(large, keys, ranges).groupBy(*keys, "block").agg(*listed)
-    joined = named(
-        items=f"listagg(items, {literal(separator)}) WITHIN GROUP (ORDER BY block)", row_count="sum(row_count)"
-    )
-    return lists.unionByName(blocks.groupBy(*keys).agg(*joined))
+
+    def joined(text: str, ordering: Sql) -> Sql:
+        return f"listagg({text}, {literal(separator)}) WITHIN GROUP (ORDER BY {ordering})"
+
+    in_order = joined("item", ", ".join(f"{column} {direction}" for column, direction in order.items()))
+    totals = {column: f"sum({column})" for column in sums}
+    needed = rows.select(*dict.fromkeys([*keys, *order, "item", *sums, *distinct]))
+    ordinary, large = split_large_groups(needed, keys, max_group_rows)
+
+    counted = {f"distinct_{column}": column for column in distinct}
+    counts = {name: f"CAST(array_size(collect_set({column})) AS BIGINT)" for name, column in counted.items()}
+    # Lists do not shrink when started before the shuffle, and Spark finds their groups by sorting,
+    # which is fastest on a leading number.
+    hashed = with_columns(ordinary, _hash=f"xxhash64({', '.join(keys)})").repartition("_hash")
+    lists = hashed.groupBy("_hash", *keys).agg(*named(items=in_order, **totals, **counts)).drop("_hash")
+    if large is not None:
+        ranges = [F.desc(column) if direction == "DESC" else F.asc(column) for column, direction in order.items()]
+        blocks = in_blocks(large, keys, ranges)
+        parts = [blocks.groupBy(*keys, "block").agg(*named(items=in_order, **totals))]
+        parts += [blocks.groupBy(*keys).agg(F.count_distinct(column).alias(name)) for name, column in counted.items()]
+        whole = named(items=joined("items", "block"), **totals, **{name: f"sum({name})" for name in counted})
+        lists = lists.unionByName(stack(parts).groupBy(*keys).agg(*whole))
+    # A later sort samples its input. Behind a shuffle, that does not build every list a second time.
+    return lists.hint("rebalance")

@@ -12,15 +12,19 @@ pytest.register_assert_rewrite("tests.comparing")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Far from UTC, so that anything that depends on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs never repay the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # These only lower the fixed cost of thousands of tiny jobs.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")

@@ -10,7 +10,7 @@ from payladder.relational.blocks import in_blocks
 from payladder.relational.chains import reachable_links
 from payladder.relational.components import connected_components
 from payladder.relational.grouping import first_per, sort_rows
-from payladder.relational.intervals import overlapping_pairs
+from payladder.relational.intervals import missing_runs, overlapping_pairs
 from payladder.relational.joins import lookup
 from payladder.relational.lists import ordered_list
 from payladder.relational.substrings import with_found
@@ -78,12 +78,14 @@ def test_ordered_lists(spark, draw, max_group_rows):
     draw.shuffle(rows)
 
     expected = Counter()
-    for key, size in Counter(row[0] for row in rows).items():
+    for key in {row[0] for row in rows}:
+        ranks = [rank for own, rank, _ in rows if own == key]
         items = sorted((-rank, item) for own, rank, item in rows if own == key and item is not None)
-        expected[key, "; ".join(item for _, item in items) if items else None, size] += 1
+        expected[key, "; ".join(item for _, item in items) if items else None, sum(ranks), len(set(ranks))] += 1
 
-    given = frame(spark, "key STRING, rank INT, item STRING", rows)
-    assert bag(ordered_list(given, ["key"], {"rank": "DESC", "item": "ASC"}, "; ", max_group_rows)) == expected
+    given, order = frame(spark, "key STRING, rank INT, item STRING", rows), {"rank": "DESC", "item": "ASC"}
+    lists = ordered_list(given, ["key"], order, "; ", sums=["rank"], distinct=["rank"], max_group_rows=max_group_rows)
+    assert bag(lists) == expected
 
 
 @pytest.mark.usefixtures("many_blocks")
@@ -141,6 +143,18 @@ def test_overlapping_pairs(spark, draw):
     assert bag(overlapping_pairs(given, "key")) == expected
 
 
+def test_missing_runs(spark, draw):
+    points = {"full": range(-70, 200), "one": [5], "edges": [-65, -64, -1, 0, 63, 65, 127, 128, 1_000]}
+    points |= {f"random {size}": draw.choices(range(-150, 150), k=size) for size in (20, 200, 900)}
+
+    expected = Counter(
+        (key, low + 1, high - 1) for key, own in points.items() for low, high in pairwise(sorted(own)) if high > low + 1
+    )
+
+    rows = [(key, point) for key, own in points.items() for point in (*own, None)]
+    assert bag(missing_runs(frame(spark, "key STRING, point BIGINT", rows), "key")) == expected
+
+
 @pytest.mark.parametrize("max_in_row", [1_000, 4])
 def test_chains(spark, draw, max_in_row):
     chains = {"straight": dict(pairwise([None, *map(str, range(32)), None])), "headless": {"a": "b", "b": None}}
