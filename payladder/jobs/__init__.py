@@ -1 +1 @@
-"""Batch jobs that change the warehouse or publish from it. Any of them can be run again after a stop."""
+"""Batch jobs that change the warehouse or publish from it. Loads and calculations can be run again after a stop."""

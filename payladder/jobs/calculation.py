@@ -31,7 +31,6 @@ def calculate_bonuses(
     ``calendar_targets``, each period's own targets take the place of the plan's.
     """
     periods = warehouse.periods(period)
-    warehouse.table(HOURS).complete_pending_merge()
     targets = warehouse.read(CALENDAR) if calendar_targets else None
     results = quarterly_bonuses(warehouse.pay_inputs(), periods, plan, targets=targets, run_time=run_time)
     warehouse.table(RESULTS).replace_periods(results, periods)

@@ -49,6 +49,8 @@ def _found_by_join(rows: DataFrame, text: Sql, needles: DataFrame) -> DataFrame:
     texts = with_costly_columns(rows.select("_text").distinct(), characters="split(_text, '')")
     offers = texts.selectExpr("_text", f"explode(array_distinct({pieces})) AS anchor")
     anchored = needles.selectExpr(f"left(needle, {_ANCHOR_LENGTH}) AS anchor", "struct(*) AS entry")
-    hits = lookup(offers.hint("merge"), anchored, ["anchor"], "inner").where("contains(_text, entry.needle)")
-    found = hits.groupBy("_text").agg(*named(found="collect_list(entry)"))
-    return with_columns(lookup(rows, found, ["_text"]), found="coalesce(found, array())").drop("_text")
+    # Every text keeps a row through its empty anchor. The join thus stays outer, and only needles can be broadcast.
+    occurs = "contains(_text, entry.needle)"
+    hits = lookup(offers, anchored, ["anchor"]).where(f"{occurs} OR anchor = ''")
+    found = hits.groupBy("_text").agg(*named(found=f"collect_list(entry) FILTER (WHERE {occurs})"))
+    return lookup(rows, found, ["_text"]).drop("_text")

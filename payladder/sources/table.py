@@ -96,6 +96,10 @@ class Table:
             bystanders = lookup(within(stored, touched), batch.select(*keys), keys, "anti")
             self._rewrite(bystanders.unionByName(within(inserted, touched), allowMissingColumns=True), touched)
 
+    def has_pending_merge(self) -> bool:
+        """Whether a merge is being published or was stopped while it was, so that rows may be missing."""
+        return self.spec.by_period and bool(files.read_note(self.spark, self._journal))
+
     def complete_pending_merge(self) -> None:
         """Publish the merge that the journal names, if any."""
         if pending := files.read_note(self.spark, self._journal):

@@ -41,7 +41,10 @@ class Warehouse:
 
     def read(self, spec: TableSpec, period: Period | None = None) -> DataFrame:
         """A table's rows, or just those of ``period``."""
-        return within(self.borrowed.get(spec, self.table(spec)).read(), [period] if period else None)
+        table = self.borrowed.get(spec, self.table(spec))
+        if table.has_pending_merge():
+            raise ValueError(f"A merge into {spec.name} has not finished: wait for it, or run it again if it stopped")
+        return within(table.read(), [period] if period else None)
 
     def inputs(self) -> dict[str, DataFrame]:
         return {spec.name: self.read(spec) for spec in INPUTS}

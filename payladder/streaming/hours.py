@@ -71,7 +71,8 @@ def stream_time_entries(landing: Landing, warehouse: Warehouse, schedule: Schedu
     """Append each entry to the hours table once, from its first sound record. Edits are left to the upsert.
 
     The table itself remembers which entries are loaded, so a repeat is caught however much later it
-    lands, and this job can take turns with the batch loads.
+    lands, and this job can take turns with the batch loads. Files are taken in the order of their
+    modification times, which must be the order in which their pages were fetched.
     """
     quarantine = BatchLog(warehouse.spark, warehouse.table(STREAM_QUARANTINE).path, STREAM_QUARANTINE.schema)
 

@@ -36,7 +36,8 @@ def with_state_partitions(landing: Landing, partitions: int) -> Landing:
     """
     sibling = landing.spark.newSession()
     for key, value in landing.spark.conf.getAll.items() - sibling.conf.getAll.items():
-        sibling.conf.set(key, value)
+        if sibling.conf.isModifiable(key) or not key.startswith("spark."):
+            sibling.conf.set(key, value)
     sibling.conf.set("spark.sql.shuffle.partitions", partitions)
     return Landing(sibling, landing.location)
 

@@ -94,7 +94,7 @@ def test_merge_moves_rows_and_keeps_everything_else(table, notes):
     assert not list(Path(table.path).glob("_merge/stage-*"))
 
 
-def test_a_merge_stopped_while_publishing_is_completed_by_the_next_change(table, notes, monkeypatch):
+def test_a_merge_stopped_while_publishing_is_completed_by_the_next_change(table, notes, monkeypatch, tmp_path):
     publish = Table._overwrite_periods
 
     def lose_the_old_rows_then_stop(self, batch, periods):
@@ -105,6 +105,8 @@ def test_a_merge_stopped_while_publishing_is_completed_by_the_next_change(table,
         patch.setattr(Table, "_overwrite_periods", lose_the_old_rows_then_stop)
         table.merge(notes(("a", 2025, 2, "moved")), ["id"])
     assert ("b", 2025, 2, "old") not in bag(table.read())
+    with pytest.raises(ValueError, match="has not finished"):
+        Warehouse(table.spark, str(tmp_path)).read(NOTES)
 
     table.append(notes(("d", 2025, 2, "new")))
 
