@@ -5,8 +5,8 @@ import pytest
 
 from payladder import DEFAULT_PLAN, Plan, cli
 from payladder.queries.catalog import QUERIES
-from payladder.sources.schemas import CALENDAR, DEAL_PAGES, ROSTER
-from tests.building import LOOKUPS, Q2, consultant, deal_page, deal_record, folder, rows_of
+from payladder.sources.schemas import ASSIGNMENTS, CALENDAR, DEAL_PAGES, ROSTER, TIME_PAGES
+from tests.building import LOOKUPS, Q2, consultant, deal_page, deal_record, entry, folder, rows_of, time_page
 
 
 @pytest.fixture
@@ -36,6 +36,28 @@ def test_from_exports_to_one_consultants_bonus(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(str(output)), "company_booking_bonus", "total_bonus") == [(500, 1_500)]
 
 
+def test_a_quarter_from_hand_kept_rows_and_feeds(run, tmp_path):
+    content = {TIME_PAGES: [time_page(1, entry("1", 60)), time_page(2, entry("1", 120), entry("2", 5))], **LOOKUPS}
+    landing, warehouse = folder(tmp_path / "landing", content), tmp_path / "warehouse"
+    ends = f"--landing {landing} --warehouse {warehouse}"
+    hand_kept = {ROSTER.name: "ANA,Ana,Hybrid,true,true", ASSIGNMENTS.name: "ATLAS,ANA,,,,,,,,,,2,2025"}
+
+    run(f"create-tables --warehouse {warehouse}")
+    for table, line in hand_kept.items():
+        (tmp_path / table).write_text(line)
+        run(f"insert-text --warehouse {warehouse} --table {table} --files {tmp_path / table}")
+    run(f"stream --job time-entries {ends}")
+    synced = run(f"sync-time-entries {ends} --run-time 2025-06-30 --landed-since 2025-06-01T00:00:00Z")
+    closed = run(f"close {ends} --year 2025 --quarter 2")
+    run(f"export-profiles --warehouse {warehouse} --output {tmp_path}")
+    shown = run(f"query --name advisor_explanations --location {warehouse} --language en")
+
+    assert json.loads(synced)["loaded"] == 0
+    assert [json.loads(line)["loaded"] for line in closed.splitlines()] == [0, 2, 0]
+    assert (tmp_path / "advisor_profiles" / "_SUCCESS").exists()
+    assert "Your bonus for Q2 2025 is $550.00." in shown
+
+
 def test_listing_queries_and_showing_the_plan(run):
     assert [line.split()[0] for line in run("list-queries").splitlines()] == list(QUERIES)
     assert Plan.from_json(run("show-plan")) == DEFAULT_PLAN
