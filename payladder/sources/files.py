@@ -36,16 +36,20 @@ def any_parquet_file(spark: SparkSession, folder: str) -> str | None:
     return found[0].getPath().toString() if found else None
 
 
-def write_note(spark: SparkSession, path: str, content: Any) -> None:
-    """Record a small piece of job state as JSON."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     system, target = _locate(spark, path)
     stream = system.create(target, True)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, content: Any) -> None:
+    """Record a small piece of job state as JSON."""
+    write_bytes(spark, path, json.dumps(content).encode())
+
+
 def read_note(spark: SparkSession, path: str) -> Any:
     """What ``write_note`` recorded, or ``None`` if it never ran or was cut short."""
     system, target = _locate(spark, path)
