@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,9 @@ class Block:
         return self.table(**_packed("task", tasks, keys.view(np.int64), marks, holders))
 
 
+_Adjustment = Callable[[Block, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+
 class SharedKeys:
     """Those keys of one block that have two or more holders in the corpus."""
 
@@ -102,15 +106,15 @@ class Blocks:
         """Notes for ``SharedKeys``: each block's shared keys, with their least mark and their number of holders."""
         return by_task(mentions, "task", self.count).applyInArrow(_reply, f"block int, {_TALLY}")
 
-    def cut(self, spans: DataFrame) -> DataFrame:
-        """Remove ``SPANS``, which may overlap, from the texts.
+    def cut(self, spans: DataFrame, adjust: _Adjustment | None = None) -> DataFrame:
+        """Remove ``SPANS``, which may overlap, from the texts. ``adjust`` may first move the ends of their unions.
 
         Each document's row has its other columns as ``document``, its ``n_bytes``, the bytes that are ``kept``,
         and the maximal runs that were ``removed``, as offsets into its own text.
         """
         document = self.rows.select("document").schema.toDDL()
         schema = f"{document}, n_bytes bigint, kept binary, removed array<struct<start: bigint, end: bigint>>"
-        return self.apply_with(spans, _cut, schema)
+        return self.apply_with(spans, partial(_cut, adjust=adjust), schema)
 
 
 def _packed(name: str, receivers: np.ndarray, *tally: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
@@ -135,12 +139,14 @@ def _reply(mentions: pa.Table) -> pa.Table:
     return pa.table(_packed("block", blocks[shared], keys[shared], least[shared], total[shared]))
 
 
-def _cut(block: Block, spans: pa.Table) -> pa.Table:
+def _cut(block: Block, spans: pa.Table, adjust: _Adjustment | None) -> pa.Table:
     starts, ends = np.sort(spans["start"].to_numpy()), np.sort(spans["end"].to_numpy())
     documents = arrays.owners(block.offsets, starts)
     opens = np.ones(len(starts), bool)
     opens[1:] = (starts[1:] > ends[:-1]) | (documents[1:] != documents[:-1])
     starts, ends, documents = starts[opens], ends[np.roll(opens, -1)], documents[opens]
+    if adjust:
+        starts, ends = adjust(block, starts, ends)
 
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(block.data)]])
     kept = block.data[(np.arange(len(edges) - 1) % 2 == 0).repeat(np.diff(edges))]

@@ -68,7 +68,8 @@ class ParagraphDedup:
 
     def _cut(self, docs: DataFrame) -> DataFrame:
         blocks = Blocks.of(docs)
-        return blocks.cut(self._repeated_paragraphs(blocks).unionByName(self._pasted_passages(blocks)))
+        spans = self._repeated_paragraphs(blocks).unionByName(self._pasted_passages(blocks))
+        return blocks.cut(spans, adjust=_spare_line_breaks)
 
     def _repeated_paragraphs(self, blocks: Blocks) -> DataFrame:
         collisions = blocks.shared(blocks.apply(self._mention_bands, MENTIONS))
@@ -197,14 +198,19 @@ class _Words:
         self._offsets = offsets
 
     def byte_spans(self, firsts: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
-        """Ranges of words as bytes, with the white space after those that open a line and before the others."""
-        opens_line = np.isin(firsts, self.lines)
+        """Ranges of words as bytes. Each takes the white space after it along, so that neighbouring ranges touch."""
+        next_words = np.append(self.starts, self._offsets[-1])[ends]
         text_ends = self._offsets[arrays.owners(self.texts, firsts) + 1]
-        next_words = np.minimum(np.append(self.starts, self._offsets[-1])[ends], text_ends)
-        return {
-            "start": np.where(opens_line, self.starts[firsts], self.ends[firsts - 1]),
-            "end": np.where(opens_line, next_words, self.ends[ends - 1]),
-        }
+        return {"start": self.starts[firsts], "end": np.minimum(next_words, text_ends)}
+
+
+def _spare_line_breaks(block: Block, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Let a run that starts within a line take the white space before it, not that after it."""
+    word_ends = np.append(0, arrays.token_bounds(~arrays.is_blank(block.data), block.offsets)[1])
+    before, last = (word_ends[arrays.owners(word_ends, places)] for places in (starts, ends))
+    lines = arrays.sorted_set(block.offsets, np.flatnonzero(block.data == ord("\n")))
+    within_line = lines[arrays.owners(lines, starts)] < before
+    return np.where(within_line, before, starts), np.where(within_line, last, ends)
 
 
 def _jaccard(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
