@@ -20,7 +20,7 @@ from payladder.llm.simhash import drop_near_duplicates
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what importance resampling selects by the ``labels`` table. Texts without a word always go."""
-    return ImportanceResampler().select(docs, queries.document_labels(spark, sf_dir))
+    return ImportanceResampler().select(docs, read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

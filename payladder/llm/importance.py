@@ -3,6 +3,9 @@
 Two generative models, bags of hashed unigrams and bigrams, are counted: the target from documents labelled good,
 and the raw one from the whole corpus. A document's importance weight is the ratio of its likelihoods under them.
 Adding Gumbel noise to the log weights and taking the top k samples k documents by weight, without replacement.
+
+A few insults in sound prose hardly move a ratio over all n-grams. Raw text is therefore modelled as a mixture with
+a second component, counted from documents labelled toxic, and a document that fits either component weighs little.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import string
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,58 +21,75 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payladder.functions.expressions import named, with_columns
+from payladder.functions.expressions import Sql, case, named, with_columns
 from payladder.llm import arrays
 from payladder.llm.corpus import TEXT, TEXT_HASH, attach_documents, running_total, store
 from payladder.llm.workers import Batches, map_batches, total_counts
 from payladder.relational.blocks import in_blocks
 
+_UNLABELLED, _POOR, _TOXIC, _GOOD = range(4)
+_SCORES = "doc_id bigint, text_hash bigint, label int, n_grams bigint, against_corpus double, against_toxic double"
 _BYTES_AT_ONCE = 1 << 20
-_SCORES = "doc_id bigint, text_hash bigint, good boolean, n_grams bigint, log_ratio double"
+
+# Toxic words are rare, and get this many times the buckets so that common words seldom hide them.
+_FINER = 4
+# The toxic component is the target, but for words that are over e ** 1.5 times as common in toxic documents.
+_TELLING = 1.5
 
 # A token is a run of punctuation, or a run of anything else but white space.
 _BYTE_KINDS = (~arrays.is_blank(np.arange(256))).astype(np.uint8)
 _BYTE_KINDS[list(string.punctuation.encode())] = 2
 
 
+class _Bag(NamedTuple):
+    """For each occurrence of a feature in a batch: its row, its bucket and its row's label."""
+
+    rows: np.ndarray
+    buckets: np.ndarray
+    labels: np.ndarray
+
+    def own_counts(self, label: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, bucket and number of occurrences of every feature of the rows with that label."""
+        pairs, counts = np.unique((self.rows << 32 | self.buckets)[self.labels == label], return_counts=True)
+        return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
 @dataclass(frozen=True)
 class ImportanceResampler:
     """Selects ``keep_share`` of the documents or, by default, as many as look more like good than like bad ones.
 
-    The target model is fitted to at most ``max_labels`` labels, chosen by hash; this also bounds all that is
-    broadcast or collected, besides two counts for each of the ``buckets``. It is smoothed towards the raw model by
-    ``smoothing`` pseudo-counts per bucket. When the line between good and bad is drawn, losing a good document
-    counts ``caution`` times as much as keeping a bad one. The same ``seed`` gives the same sample.
-
-    ``labels`` has a ``doc_id`` and whether it is ``good``; a document with several labels is good only if all say
-    so, and labels with a null are ignored. Without both good and bad labels, no line is drawn and all documents
-    with a token count as good. Null, empty and blank texts have no weight and are never selected. Texts of any
-    length are read whole. Null ids are scored like others. Repeated rows share one draw and one verdict.
-    An empty table gives an empty result.
+    The models of labelled text are fitted to at most ``max_labels`` labels, chosen by hash. This also bounds all
+    that is broadcast or collected, besides ten counts for each of the ``buckets``. The target is smoothed towards
+    the raw model by ``smoothing`` pseudo-counts per bucket. Toxic words are few, so their evidence counts
+    ``toxic_emphasis`` times. When a line between good and bad is drawn, losing a good document counts ``caution``
+    times as much as keeping a bad one. The same ``seed`` gives the same sample.
+
+    ``labels`` has a ``doc_id``, its ``quality`` and whether it is ``toxic``, as 0 or 1. The worst of several labels
+    counts, and nulls say nothing. Without both good and bad labels, no line is drawn and all documents with a
+    token count as good. Null, empty and blank texts have no weight and are never selected. Texts of any length are
+    read whole. Null ids are scored like others. Repeated rows share one draw and one verdict. Other columns play
+    no part. An empty table gives an empty result.
     """
 
     keep_share: float | None = None
     buckets: int = 1 << 18
     max_labels: int = 100_000
     smoothing: float = 2.0
+    toxic_emphasis: float = 30.0
     caution: float = 10.0
     seed: int = 0
 
     def weigh(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
         """One row per input row: ``doc_id``, ``text_hash``, ``n_grams``, ``log_weight``, ``draw`` and ``kept``."""
         scores = store(self._scores(docs, labels))
-        labelled = scores.where("good IS NOT NULL AND n_grams > 0").groupBy("doc_id", "good")
-        means = labelled.agg(*named(mean="min(log_ratio / n_grams)")).toArrow()
-        line = dividing_line(np.asarray(means["mean"]), np.asarray(means["good"], bool), self.caution)
-
-        # Charging each n-gram this much makes the target's texts shorter, so that length alone earns no weight.
-        log_weight = f"IF(n_grams > 0, log_ratio - n_grams * {line or 0.0!r}D, NULL)"
+        log_weight, calibrated = self._log_weight(scores)
         uniform = f"(shiftrightunsigned(xxhash64({self.seed:d}, doc_id, text_hash), 12) + 0.5D) / {2**52}D"
-        drawn = with_columns(with_columns(scores, log_weight=log_weight), draw=f"log_weight - ln(-ln({uniform}))")
+        weighed = with_columns(scores, log_weight=f"IF(n_grams > 0, {log_weight}, NULL)")
+        drawn = with_columns(weighed, draw=f"log_weight - ln(-ln({uniform}))")
         if self.keep_share is not None:
             wanted = f"least(count(draw), CAST(round(count(*) * {self.keep_share!r}D) AS BIGINT))"
         else:
-            wanted = "count(draw)" if line is None else "count_if(log_weight >= 0)"
+            wanted = "count_if(log_weight >= 0)" if calibrated else "count(draw)"
         lowest = _kth_largest(drawn.where("draw IS NOT NULL").select("draw"), drawn.selectExpr(wanted).first()[0])
         kept = "false" if lowest is None else f"nvl(draw >= {lowest!r}D, false)"
         return drawn.selectExpr("doc_id", "text_hash", "n_grams", "log_weight", "draw", f"{kept} AS kept")
@@ -79,55 +100,115 @@ class ImportanceResampler:
         return attach_documents(chosen, docs).select("document.*")
 
     def _scores(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
-        opinions = labels.where("doc_id IS NOT NULL AND good IS NOT NULL").groupBy("doc_id")
-        opinions = opinions.agg(*named(good="bool_and(good)"))
+        label = case([("quality = 0", f"{_POOR}"), ("toxic = 1", f"{_TOXIC}"), ("quality = 1", f"{_GOOD}")])
+        opinions = labels.groupBy("doc_id").agg(*named(label=f"min({label})")).dropna()
         sample = store(opinions.orderBy(F.xxhash64(F.lit(self.seed), "doc_id")).limit(self.max_labels))
         texts = docs.selectExpr(
             "CAST(doc_id AS BIGINT) AS doc_id", f"{TEXT_HASH} AS text_hash", f"CAST({TEXT} AS BINARY) AS text"
         ).join(F.broadcast(sample), "doc_id", "left")
-        counts = total_counts(texts.select("text", "good"), self._count, 2 * self.buckets)
-        models = docs.sparkSession.sparkContext.broadcast(counts.reshape(2, -1))
-        return map_batches(texts, partial(self._score, models=models), _SCORES)
-
-    def _grams(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each unigram and bigram: its row, its bucket, and whether its row belongs to the target."""
+        counts = total_counts(texts.select("text", "label"), self._count, (2 + 2 * _FINER) * self.buckets)
+        scoring = partial(self._score, counts=docs.sparkSession.sparkContext.broadcast(counts))
+        return map_batches(texts, scoring, _SCORES)
+
+    def _log_weight(self, scores: DataFrame) -> tuple[Sql, bool]:
+        """The log of the ratio against the mixture, and whether labels have placed its zero between good and bad."""
+        ratios = {"against_corpus": _POOR, "against_toxic": _TOXIC}
+        labelled = scores.where("label IS NOT NULL AND n_grams > 0").groupBy("doc_id", "label")
+        means = labelled.agg(*named(**{ratio: f"min({ratio} / n_grams)" for ratio in ratios})).toArrow()
+        labels, lines = np.asarray(means["label"]), []
+        for ratio, fault in ratios.items():
+            compared = np.isin(labels, (fault, _GOOD))
+            lines.append(dividing_line(np.asarray(means[ratio])[compared], labels[compared] == _GOOD, self.caution))
+
+        # A charge per n-gram makes the target's texts shorter than raw ones, so that length alone earns no weight.
+        terms = [
+            f"({emphasis!r}D * ({ratio} - n_grams * {line!r}D))"
+            for ratio, line, emphasis in zip(ratios, lines, (1.0, self.toxic_emphasis), strict=True)
+            if line is not None
+        ]
+        if len(terms) == 2:
+            return "least({0}, {1}) - log1p(exp(-abs({0} - {1})))".format(*terms), True
+        return (terms[0], True) if terms else ("against_corpus", False)
+
+    def _bags(self, batch: pa.RecordBatch) -> tuple[_Bag, _Bag]:
+        """The unigrams and bigrams, and the unigrams alone in their finer buckets."""
         data, offsets = arrays.byte_view(batch["text"])
         starts, ends = arrays.token_bounds(_BYTE_KINDS[data], offsets)
-        tokens = arrays.span_hashes(data, starts, ends)
+        tokens, labels = arrays.span_hashes(data, starts, ends), np.int8(batch["label"].fill_null(_UNLABELLED))
         rows = np.arange(len(batch)).repeat(np.diff(starts.searchsorted(offsets)))
         adjacent = rows[1:] == rows[:-1]
-        hashes = np.concatenate([tokens, (tokens[:-1] * arrays.ODD + tokens[1:])[adjacent]])
-        rows = np.concatenate([rows, rows[1:][adjacent]])
-        buckets = (((hashes >> 32) * np.uint64(self.buckets)) >> 32).view(np.int64)
-        return rows, buckets, np.asarray(batch["good"].fill_null(False))[rows]
+
+        def bag(owners: np.ndarray, hashes: np.ndarray, buckets: int) -> _Bag:
+            return _Bag(owners, (((hashes >> 32) * np.uint64(buckets)) >> 32).view(np.int64), labels[owners])
+
+        grams = np.concatenate([tokens, (tokens[:-1] * arrays.ODD + tokens[1:])[adjacent]])
+        return bag(np.append(rows, rows[1:][adjacent]), grams, self.buckets), bag(rows, tokens, _FINER * self.buckets)
+
+    def _models(self, counts: np.ndarray) -> list[np.ndarray]:
+        """N-grams of the corpus and of the target, then words of good and of toxic documents."""
+        return np.split(counts, self.buckets * np.array([1, 2, 2 + _FINER]))
 
     def _count(self, batch: pa.RecordBatch) -> np.ndarray:
-        """Counts per bucket: first of the documents outside the target, then of those inside."""
-        counts = np.zeros(2 * self.buckets, np.int64)
+        counts = np.zeros((2 + 2 * _FINER) * self.buckets, np.int64)
+        corpus, target, good, toxic = self._models(counts)
         for some in arrays.small_batches([batch], _BYTES_AT_ONCE):
-            _, buckets, in_target = self._grams(some)
-            counts += np.bincount(buckets + self.buckets * in_target, minlength=len(counts))
+            grams, words = self._bags(some)
+            np.add.at(corpus, grams.buckets, 1)
+            np.add.at(target, grams.buckets[grams.labels == _GOOD], 1)
+            np.add.at(good, words.buckets[words.labels == _GOOD], 1)
+            np.add.at(toxic, words.buckets[words.labels == _TOXIC], 1)
         return counts
 
-    def _score(self, batches: Batches, models: Broadcast) -> Batches:
-        others, target = models.value
-        raw = others + target
-        observed = target + self.smoothing
-        log_ratios = np.log(observed / (raw * (target.sum() / max(raw.sum(), 1)) + self.smoothing))
+    def _score(self, batches: Batches, counts: Broadcast) -> Batches:
+        corpus, target, good, toxic = self._models(counts.value)
+        against_corpus = _Ratio(target, corpus, target.sum() / max(corpus.sum(), 1), self.smoothing, (_GOOD, None))
+        for_toxic = _Ratio(toxic, good, toxic.sum() / max(good.sum(), 1), 1.0, (_TOXIC, _GOOD), floor=_TELLING)
         for batch in arrays.small_batches(batches, _BYTES_AT_ONCE):
-            rows, buckets, in_target = self._grams(batch)
-            sums = np.bincount(rows, log_ratios[buckets], len(batch)).astype(float)
+            grams, words = self._bags(batch)
+            yield pa.record_batch(
+                {
+                    **{name: batch[name] for name in ("doc_id", "text_hash", "label")},
+                    "n_grams": np.bincount(grams.rows, minlength=len(batch)),
+                    "against_corpus": against_corpus.per_row(grams, len(batch)),
+                    "against_toxic": -for_toxic.per_row(words, len(batch)),
+                }
+            )
+
+
+@dataclass
+class _Ratio:
+    """The log ratio of two models' counts, once ``scale`` has brought the lower to the total of the upper.
+
+    ``labels`` says which documents each was counted from, unless from all. With a ``floor``, only the excess counts.
+    """
+
+    upper: np.ndarray
+    lower: np.ndarray
+    scale: float
+    smoothing: float
+    labels: tuple[int, int | None]
+    floor: float | None = None
+
+    def __post_init__(self) -> None:
+        self._by_bucket = self._of(self.upper, self.lower)
+
+    def per_row(self, bag: _Bag, size: int) -> np.ndarray:
+        """A labelled row is scored without its own counts, or it would look unlike its unlabelled peers."""
+        sums = np.bincount(bag.rows, self._by_bucket[bag.buckets], size).astype(float)
+        for side, label in enumerate(self.labels):
+            if label is not None:
+                rows, buckets, own = bag.own_counts(label)
+                without = self._of(self.upper[buckets] - own * (side == 0), self.lower[buckets] - own * (side == 1))
+                sums += np.bincount(rows, own * (without - self._by_bucket[buckets]), size)
+        return sums
 
-            # A target document is scored without its own counts, or it would look better than its unlabelled peers.
-            own, repeats = np.unique((rows << 32 | buckets)[in_target], return_counts=True)
-            sums += np.bincount(own >> 32, repeats * np.log1p(-repeats / observed[own & 0xFFFFFFFF]), len(batch))
-            scored = batch.select(["doc_id", "text_hash", "good"])
-            scored = scored.append_column("n_grams", pa.array(np.bincount(rows, minlength=len(batch))))
-            yield scored.append_column("log_ratio", pa.array(sums))
+    def _of(self, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        ratios = np.log((upper + self.smoothing) / (lower * self.scale + self.smoothing))
+        return ratios if self.floor is None else np.maximum(ratios - self.floor, 0)
 
 
 def dividing_line(scores: np.ndarray, good: np.ndarray, caution: float) -> float | None:
-    """The score below which rejecting costs least, midway between two labelled ones; ``None`` if rejecting none does."""
+    """The score below which rejecting costs least, midway between two given ones; ``None`` if it never pays."""
     if good.all() or not good.any():
         return None
     values, ranks = np.unique(scores, return_inverse=True)

@@ -98,7 +98,8 @@ def url_filters(spark: SparkSession, location: str) -> DataFrame:
     Pages take the label of the document that they show, and count as bad if their host has a spam word.
     """
     pages = read_table(spark, location, "pages")
-    reviewed = lookup(pages.selectExpr("page_id", _SHOWN_DOCUMENT), document_labels(spark, location), ["doc_id"], "inner")
+    labels = read_table(spark, location, "labels").selectExpr("doc_id", "quality = 1 AND NOT toxic <=> 1 AS good")
+    reviewed = lookup(pages.selectExpr("page_id", _SHOWN_DOCUMENT), labels, ["doc_id"], "inner")
     spam = literal(rf"\b({'|'.join(SPAM_HOST_WORDS)})\b")
     suspect = split_urls(pages).where(f"host RLIKE {spam}").selectExpr("page_id", "false AS good")
     return UrlFilter(URL_RULES).judge(pages, reviewed.select("page_id", "good").unionByName(suspect))
@@ -106,7 +107,7 @@ def url_filters(spark: SparkSession, location: str) -> DataFrame:
 
 def quality_classifier(spark: SparkSession, location: str) -> DataFrame:
     """Each document's importance weight against those labelled good, and whether resampling keeps it."""
-    weighed = ImportanceResampler().weigh(read_table(spark, location, "documents"), document_labels(spark, location))
+    weighed = ImportanceResampler().weigh(*(read_table(spark, location, name) for name in ("documents", "labels")))
     return weighed.select("doc_id", "kept", "n_grams", "log_weight", "draw")
 
 
@@ -127,7 +128,7 @@ def source_mixing(spark: SparkSession, location: str) -> DataFrame:
     unit = ["doc_id", "text_hash", "source"]
     taken = mixture.draws.groupBy(*unit).agg(*named(taken="sum(size)", first_shard="min(shard)"))
     rows = lookup(mixture.sizes, taken, unit, nulls_match=True).selectExpr("*", "explode(sequence(1, rows))")
-    return rows.selectExpr("doc_id", "size", "source_size", "target", "nvl(taken, 0L) AS taken", "source", "first_shard")
+    return rows.fillna({"taken": 0}).select("doc_id", "size", "source_size", "target", "taken", "source", "first_shard")
 
 
 def best_fit_packing(spark: SparkSession, location: str) -> DataFrame:
@@ -135,11 +136,6 @@ def best_fit_packing(spark: SparkSession, location: str) -> DataFrame:
     return pack_documents(read_table(spark, location, "documents"), tokenizer_file(), capacity=2048).drop("ids")
 
 
-def document_labels(spark: SparkSession, location: str) -> DataFrame:
-    """A labelled document is ``good`` if it is of quality and not known to be toxic."""
-    return read_table(spark, location, "labels").selectExpr("doc_id", "quality = 1 AND NOT toxic <=> 1 AS good")
-
-
 def weighted_mixture(docs: DataFrame) -> Mixture:
     """Sources weigh 5, 2, 1, 5, ... in name order and share 150% of all words, in at most two passes over each."""
     return Mixer(budget=1.5, max_epochs=2).mix(docs, dict(zip(source_names(docs), cycle(SOURCE_WEIGHTS))))

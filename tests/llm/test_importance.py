@@ -1,34 +1,38 @@
 import numpy as np
 import pytest
 
-from payladder.llm import queries
 from payladder.llm.corpus import read_table
 from payladder.llm.importance import ImportanceResampler, dividing_line
 from tests.llm.texts import bag, documents, odd_rows, prose, table_rows
 
-LABELS = "doc_id bigint, good boolean"
+LABELS = "doc_id bigint, quality int, toxic int"
 
 
 def corpus():
-    """Every fifth document is deliberately garbled."""
-    return [(n, prose(n, 60 + n % 90).replace(" ", " " if n % 5 else "### ")) for n in range(400)]
+    """Every fifth document is deliberately garbled, and every seventh ends in made-up insults."""
+    texts = [prose(n, 60 + n % 90) + ("" if n % 7 else " snarf and blorg") for n in range(400)]
+    return [(n, text.replace(" ", " " if n % 5 else "### ")) for n, text in enumerate(texts)]
+
+
+def labelled(count):
+    return [(n, int(n % 5 > 0), int(n % 7 == 0)) for n in range(count)]
 
 
 def test_unlabelled_documents_are_told_apart(spark):
     docs = documents(spark, [*corpus(), *odd_rows()])
-    labels = spark.createDataFrame([*((n, n % 5 > 0) for n in range(200)), (None, True), (300, None), (0, True)], LABELS)
+    labels = spark.createDataFrame([*labelled(200), (None, 1, 0), (301, None, None), (0, 1, None)], LABELS)
 
     selected = ImportanceResampler(max_labels=150).select(docs, labels)
 
     kept = [row.doc_id for row in selected.collect()]
     assert selected.columns == docs.columns
-    assert {n for n in kept if n in range(400)} == {n for n in range(400) if n % 5}
+    assert {n for n in kept if n in range(400)} == {n for n in range(400) if n % 5 and n % 7}
     assert (kept.count(9006), kept.count(None)) == (2, 1)
     assert not {9001, 9002, 9003} & set(kept)
 
 
 def test_a_given_share_is_the_top_of_the_perturbed_weights(spark):
-    docs, labels = documents(spark, corpus()), spark.createDataFrame([(n, n % 5 > 0) for n in range(100)], LABELS)
+    docs, labels = documents(spark, corpus()), spark.createDataFrame(labelled(100), LABELS)
     resampler = ImportanceResampler(keep_share=0.25)
 
     weighed = sorted(resampler.weigh(docs, labels).collect(), key=lambda row: -row.draw)
@@ -55,14 +59,15 @@ def test_without_labels_every_text_with_a_word_stays(spark):
 
 
 def test_empty_table(spark):
-    assert ImportanceResampler().select(documents(spark, []), spark.createDataFrame([(1, True)], LABELS)).collect() == []
+    assert ImportanceResampler().select(documents(spark, []), spark.createDataFrame(labelled(9), LABELS)).isEmpty()
 
 
 def test_accuracy_on_held_out_labels(spark, tables):
-    training = queries.document_labels(spark, tables).where("doc_id % 3 > 0")
+    training = read_table(spark, tables, "labels").where("doc_id % 3 > 0")
     weighed = ImportanceResampler().weigh(read_table(spark, tables, "documents"), training)
 
     kept = dict(weighed.select("doc_id", "kept").collect())
     held_out = [row for row in table_rows(tables, "labels", "doc_id", "quality", "toxic") if row[0] % 3 == 0]
     assert np.mean([kept[doc_id] for doc_id, quality, toxic in held_out if quality and not toxic]) >= 0.97
     assert np.mean([kept[doc_id] for doc_id, quality, _ in held_out if not quality]) <= 0.1
+    assert np.mean([kept[doc_id] for doc_id, _, toxic in held_out if toxic]) <= 0.4
