@@ -32,16 +32,14 @@ _QUARTER_START = datetime(2025, 4, 1, tzinfo=UTC)
 
 def read_deal_pages(spark: SparkSession, location: str, quarantine: str | None = None) -> DataFrame:
     """One raw row per deal record in the CRM's pages, of every stage."""
-    records = _deal_records(spark, location)
-    _set_aside(DEAL_PAGES, records, quarantine)
+    records = _parsed_once(DEAL_PAGES, _deal_records(spark, location), quarantine)
     return readable_records(records).drop("fetched_at", "reason", "raw")
 
 
 def read_deal_collaborators(spark: SparkSession, location: str, quarantine: str | None = None) -> DataFrame:
     """One row per deal and current collaborator, resolved to a consultant."""
     landing = Landing(spark, location)
-    details = crm.deal_details(landing.read(DEAL_DETAILS))
-    _set_aside(DEAL_DETAILS, details, quarantine)
+    details = _parsed_once(DEAL_DETAILS, crm.deal_details(landing.read(DEAL_DETAILS)), quarantine)
     listed = deals.latest_collaborators(details).selectExpr("deal_id", "explode(collaborators) AS owner_id")
     return matching.resolve_consultant(listed, "owner_id", landing.read(IDENTITIES))
 
@@ -56,8 +54,7 @@ def read_time_entries(
 ) -> DataFrame:
     """Every landed record of a time entry that starts within the bounds, optionally for one email."""
     records = time_tracker.entry_records(Landing(spark, location).read(TIME_PAGES), with_description=True)
-    _set_aside(TIME_PAGES, records, quarantine)
-    return time_tracker.started_between(records, start, end, assignee).select(
+    return time_tracker.started_between(_parsed_once(TIME_PAGES, records, quarantine), start, end, assignee).select(
         "page_id", "position", "entry_id", "started_at", "duration_ms", "email", "task_name", "description"
     )
 
@@ -65,8 +62,8 @@ def read_time_entries(
 def read_form_responses(spark: SparkSession, location: str, quarantine: str | None = None) -> DataFrame:
     """One row per response in every pull of every form."""
     responses = forms.all_responses(Landing(spark, location).read(SURVEY_PULLS))
-    _set_aside(SURVEY_PULLS, responses, quarantine)
-    return readable_records(responses).select(
+    parsed = ("form_body", "responses_body", "body", "replies", "record")
+    return readable_records(_parsed_once(SURVEY_PULLS, responses.drop(*parsed), quarantine)).select(
         "pull_id", "position", "form_id", "response_id", "submitted_at", "answer_count"
     )
 
@@ -131,8 +128,7 @@ def normalize_time_entries(
 ) -> DataFrame:
     """Every landed time entry as a row of the hours table, dated in ``zone``."""
     landing = Landing(spark, location)
-    checked = materialize(raw_only_if_rejected(time_entries.check_entries(_entry_records(spark, location))))
-    _set_aside(TIME_PAGES, checked, quarantine)
+    checked = _parsed_once(TIME_PAGES, time_entries.check_entries(_entry_records(spark, location)), quarantine)
     return time_entries.normalize_time_entries(
         time_entries.current_entries(checked), landing.read(IDENTITIES), landing.read(PROJECT_RULES), zone=zone
     )
@@ -179,6 +175,13 @@ def _checked_responses(spark: SparkSession, location: str) -> DataFrame:
     return surveys.check_responses(Landing(spark, location).read(SURVEY_PULLS))
 
 
+def _parsed_once(feed: FeedSpec, records: DataFrame, quarantine: str | None) -> DataFrame:
+    """Keep the parsed ``records``, so that the quarantine and the result share one pass over the feed."""
+    parsed = materialize(raw_only_if_rejected(records))
+    _set_aside(feed, parsed, quarantine)
+    return parsed
+
+
 def _set_aside(feed: FeedSpec, records: DataFrame, quarantine: str | None) -> DataFrame:
     spark = records.sparkSession
     return Warehouse(spark, quarantine or scratch_folder(spark)).quarantine(feed, records)

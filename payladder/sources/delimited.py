@@ -19,7 +19,14 @@ _DIALECT = {
 
 
 def write_delimited(rows: DataFrame, path: str, *, header: bool = False, mode: str = "errorifexists") -> None:
-    rows.write.options(**_DIALECT).csv(path, mode=mode, header=header, lineSep="\n")
+    if header:
+        rows.write.options(**_DIALECT).csv(path, mode=mode, header=True, lineSep="\n")
+        return
+    # A file then opens with a value, whose own leading U+FEFF would pass for a byte-order mark. Spark's writer can
+    # quote it only by quoting nulls too, so the lines are put together here, with all text in quotes.
+    quoted = """concat('"', replace(`{}`, '"', '""'), '"')"""
+    values = [(quoted if kind == "string" else "CAST(`{}` AS STRING)").format(name) for name, kind in rows.dtypes]
+    rows.selectExpr(f"array_join(array({', '.join(values)}), ',', '')").write.mode(mode).text(path, lineSep="\n")
 
 
 def read_delimited(

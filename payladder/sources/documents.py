@@ -6,6 +6,8 @@ Anything else (null, cut off, an HTML error page) yields no records and never st
 
 from __future__ import annotations
 
+import re
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,22 +19,26 @@ from payladder.relational.grouping import first_per
 WHOLE_BODY = -1
 
 _STRICT = "map('columnNameOfCorruptRecord', 'misfit', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-_FRACTIONAL_NUMBER = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?"
+# Bare numbers that Spark would not give back as they were written: fractions, exponents and minus zero.
+_FRAGILE_NUMBER = r"-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?|-0(?!\d)"
+_MAY_HOLD_ONE = literal(r'"\s*:\s*(?:-|\d+[.eE])')
+_FRAME = f"frame_{secrets.token_hex(8)}"
 
 
-def with_document(landed: DataFrame, name: str, body: str, shape: str, decimals: Sequence[str] = ()) -> DataFrame:
+def with_document(landed: DataFrame, name: str, body: str, shape: str) -> DataFrame:
     """Add the column ``name``: the parsed ``body``, or null if that is unreadable.
 
-    ``shape`` declares every value as text. Fields that may arrive as bare fractional numbers are
-    listed in ``decimals``, so that they keep their digits.
+    ``shape`` declares every value as text. One that arrives as a bare number keeps its digits.
     """
-    # Spark stops reading after the first object. A frame around the body shows that nothing else followed.
-    framed = f"""concat('{{"objects":[', {_quote_numbers(body, decimals)}, '],"closed":true}}')"""
-    frame = literal(f"objects ARRAY<STRUCT<status STRING, {shape}>>, closed BOOLEAN, misfit STRING")
+    # Spark stops reading after the first object. A frame around the body shows that nothing else followed,
+    # and since no body can know the frame's name, none can close it or open it again.
+    quoted = _quote_numbers(body, sorted(set(re.findall(r"(\w+) STRING", shape))))
+    framed = f"""concat('{{"{_FRAME}":[', {quoted}, ',{{"status":"{_FRAME}"}}]}}')"""
+    frame = literal(f"{_FRAME} ARRAY<STRUCT<status STRING, {shape}>>, misfit STRING")
     parsed = with_costly_columns(landed, _parsed=f"from_json({framed}, {frame}, {_STRICT})")
-    whole = "_parsed.closed AND _parsed.misfit IS NULL AND array_size(_parsed.objects) = 1"
-    content = "get(_parsed.objects, 0)"
-    document = f"IF({whole} AND NOT {content}.status <=> 'error', {content}, NULL)"
+    objects = f"_parsed.{_FRAME}"
+    whole = f"_parsed.misfit IS NULL AND get({objects}, 1).status = '{_FRAME}'"
+    document = f"IF({whole} AND NOT get({objects}, 0).status <=> 'error', get({objects}, 0), NULL)"
     return with_columns(parsed, **{name: document}).drop("_parsed")
 
 
@@ -71,9 +77,6 @@ def latest_records(records: DataFrame, record_id: str) -> DataFrame:
 
 
 def _quote_numbers(body: Sql, fields: Sequence[str]) -> Sql:
-    """Quote bare fractional numbers, which Spark would read as doubles: 12000000.50 as '1.20000005E7'."""
-    if not fields:
-        return body
-    present = " OR ".join(f"{body} RLIKE " + literal(rf'"{field}"\s*:\s*-?\d+[.eE]') for field in fields)
-    pattern = literal(rf'("(?:{"|".join(fields)})"\s*:\s*)({_FRACTIONAL_NUMBER})')
-    return f"""IF({present}, regexp_replace({body}, {pattern}, '$1"$2"'), {body})"""
+    """Quote the bare numbers that Spark would read as doubles, and so 12000000.50 as '1.20000005E7'."""
+    pattern = literal(rf'("(?:{"|".join(fields)})"\s*:\s*)({_FRAGILE_NUMBER})')
+    return f"""IF({body} RLIKE {_MAY_HOLD_ONE}, regexp_replace({body}, {pattern}, '$1"$2"'), {body})"""

@@ -48,7 +48,12 @@ def current_pulls(pulls: DataFrame) -> DataFrame:
         readable="form IS NOT NULL AND replies IS NOT NULL",
     )
     parsed = with_columns(parsed, body="IF(readable, NULL, to_json(struct(form_body, responses_body)))")
-    return first_per(parsed, ["form_id", "IF(readable, NULL, pull_id)"], _LATEST_FIRST)
+    return latest_pulls(parsed.drop("form_body", "responses_body"))
+
+
+def latest_pulls(parsed_pulls: DataFrame) -> DataFrame:
+    """The same choice among pulls that have been parsed already."""
+    return first_per(parsed_pulls, ["form_id", "IF(readable, NULL, pull_id)"], _LATEST_FIRST)
 
 
 def explode_responses(parsed_pulls: DataFrame) -> DataFrame:
@@ -64,4 +69,4 @@ def explode_responses(parsed_pulls: DataFrame) -> DataFrame:
 
 
 def _with_replies(pulls: DataFrame) -> DataFrame:
-    return with_document(pulls, "replies", "responses_body", _RESPONSES, decimals=("answer", "value"))
+    return with_document(pulls, "replies", "responses_body", _RESPONSES)

@@ -36,6 +36,10 @@ UNREADABLE = [
     WHOLE + "}",
     WHOLE + WHOLE,
     WHOLE + ',"more":{}',
+    WHOLE + '],"closed":true} junk',
+    WHOLE + '],"more":[{}',
+    WHOLE + ',{"status":"frame"}]}',
+    '{}],"objects":[' + WHOLE,
     f"[{WHOLE}]",
     WHOLE.replace('"', "'"),
     WHOLE[:-1] + ', "status": "error"}',
@@ -212,3 +216,25 @@ def test_pulls_are_complete_broken_or_looping(spark, tmp_path):
         (4, "broken", 0, 0, 1, None),
         (5, "broken", 0, 0, 0, None),
     ]
+
+
+def test_bare_numbers_keep_their_digits_in_every_field(spark, tmp_path):
+    records = '{"id":10.10,"properties":{"dealname":12000000.50}},{"id" : 10.1,"properties":{"dealname":-0}}'
+    deals = f'{{"results":[{records}]}}'
+    entries = r'{"data":[{"id":1E3,"start":1750000000000,"description":12000000.50,"task":{"name":"\"id\": 1.50"}}]}'
+    location = folder(tmp_path, {DEAL_PAGES: [page(1, deals)], TIME_PAGES: [page(1, entries)]})
+
+    assert rows_of(feeds.read_deal_pages(spark, location), "deal_id", "dealname") == [
+        ("10.10", "12000000.50"),
+        ("10.1", "-0"),
+    ]
+    assert rows_of(feeds.read_time_entries(spark, location), "entry_id", "description", "task_name") == [
+        ("1E3", "12000000.50", '"id": 1.50')
+    ]
+
+
+@pytest.mark.parametrize(
+    "reader", [feeds.read_deal_pages, feeds.read_deal_collaborators, feeds.read_time_entries, feeds.read_form_responses]
+)
+def test_a_result_does_not_parse_its_feed_a_second_time(spark, tmp_path, reader):
+    assert "from_json" not in physical_plan(reader(spark, folder(tmp_path, {})))
