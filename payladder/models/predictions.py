@@ -6,26 +6,29 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from payladder.functions.expressions import all_present, case, literal, named, with_columns
+from payladder.functions.expressions import Sql, all_present, case, literal, named, with_columns
 from payladder.functions.parsing import written_date
 from payladder.models.classifier import size_class, traits, with_probability
 from payladder.operators.deals import IS_LOST, IS_WON, current_deals, flag_recurring
 from payladder.periods import PERIOD
+from payladder.relational.joins import lookup
 from payladder.sources.scratch import materialize
 
+_FOLDS = 5
+
 
 def predict_late_projects(assignments: DataFrame, from_year: int) -> DataFrame:
     """The chance that each assignment from ``from_year`` on ends late, learned from the years before.
 
-    It rests only on what is known once work has begun: who does it, what it is, how much of it is
-    planned for how long, and how late it started.
+    It rests only on what is known once work has begun: the record of who does it, what it is, how
+    much of it is planned for how long, and how late it started.
     """
+    outcomes = with_columns(assignments, is_late="actual_end_date > planned_end_date")
     described = with_columns(
-        assignments,
-        is_late="actual_end_date > planned_end_date",
+        _with_track_record(outcomes, f"year < {from_year:d}"),
         traits=traits(
             "project_name",
-            consultant="consultant_id",
+            record="floor(10 * late_rate)",
             size=size_class("assigned_sow_hours"),
             planned_weeks="datediff(planned_end_date, planned_start_date) DIV 7",
             start_delay="datediff(actual_start_date, planned_start_date) DIV 3",
@@ -79,3 +82,18 @@ def learn_recurring_flag(deals: DataFrame, from_year: int) -> DataFrame:
         "recurring_probability",
         "recurring_probability >= 0.5 AS predicted_flag",
     )
+
+
+def _with_track_record(assignments: DataFrame, past: Sql) -> DataFrame:
+    """Add ``late_rate``: the smoothed share of the consultant's ``past`` assignments that ended late.
+
+    Unlike a weight per consultant, this works alike for a roster of any size. A past assignment is rated without
+    the fold of projects that it belongs to, so that its own outcome is not given away.
+    """
+    folded = with_columns(assignments, fold=f"IF({past}, pmod(xxhash64(project_id), {_FOLDS}), {_FOLDS})")
+    rates = ", ".join(
+        f"(count_if(is_late AND fold <> {fold}) + 2) / (count(IF(fold = {fold}, NULL, is_late)) + 4)"
+        for fold in range(_FOLDS + 1)
+    )
+    records = folded.where(past).groupBy("consultant_id").agg(*named(rates=f"array({rates})"))
+    return with_columns(lookup(folded, records, ["consultant_id"]), late_rate="nvl(rates[fold], 0.5)")

@@ -10,6 +10,7 @@ import pytest
 from payladder import Landing, Period, Warehouse
 from payladder.functions.expressions import with_columns
 from payladder.models import forecast, predictions
+from payladder.models.classifier import WEIGHTS
 from payladder.operators.delivery import project_headcount
 from payladder.operators.insights import bonus_percentiles
 from payladder.queries import advisor, delivery
@@ -149,3 +150,19 @@ def test_the_forecast_uses_only_earlier_periods_and_early_rows(spark):
 
     assert forecast_of(history + current) == Counter([("A", 6, 507, 18), ("B", -6, -6, 0), ("C", 0, 0, 0)])
     assert ("A", 6, 507, 13) in forecast_of(current)
+
+
+def test_a_consultants_record_counts_however_many_consultants_there_are(spark):
+    # Every other consultant is always late, and there are twice as many of them as the model has weights.
+    made_up = spark.range(3 * 2 * WEIGHTS).selectExpr(
+        "CAST(id AS STRING) AS project_id",
+        "CAST(id DIV 3 AS STRING) AS consultant_id",
+        "2023 + id % 3 AS year",
+        "DATE '2025-01-01' AS planned_end_date",
+        "date_add(DATE '2025-01-01', CAST(id DIV 3 % 2 AS INT)) AS actual_end_date",
+    )
+    assignments = frame(spark, ASSIGNMENTS.schema, []).unionByName(made_up, allowMissingColumns=True)
+
+    scored = predictions.predict_late_projects(assignments, 2025)
+
+    assert scored.where("is_late <> (late_probability > 0.5)").isEmpty()
