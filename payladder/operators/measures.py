@@ -6,7 +6,7 @@ Every measure is a sum. A ``*_terms`` function states what a table adds to its s
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -16,7 +16,6 @@ from payladder.periods import PERIOD, Period, for_each_period, within
 from payladder.plans import DEFAULT_PLAN, Plan
 from payladder.plans.rules import satisfied
 from payladder.relational.grouping import tally
-from payladder.relational.joins import lookup
 
 CONSULTANT_PERIOD = (*PERIOD, "consultant_id")
 ASSIGNMENT = ("project_id", "consultant_id")
@@ -32,18 +31,18 @@ def eligible_consultants(roster: DataFrame) -> DataFrame:
     return roster.where("eligible_for_comp AND active").select("consultant_id", "consultant_name", "plan_type")
 
 
-def per_period(periods: Sequence[Period], *terms: DataFrame) -> DataFrame:
+def per_period(periods: Collection[Period], *terms: DataFrame) -> DataFrame:
     """Company-wide totals, with exactly one row for each of ``periods`` even if nothing happened in it."""
     blank = for_each_period(terms[0].sparkSession.range(1, numPartitions=1), periods).select(*PERIOD)
     return within(tally(PERIOD, blank, *terms), periods)
 
 
-def per_consultant(roster: DataFrame, periods: Sequence[Period], *terms: DataFrame) -> DataFrame:
+def per_consultant(roster: DataFrame, periods: Collection[Period], *terms: DataFrame) -> DataFrame:
     """Every eligible roster row in each of ``periods``, with that consultant's totals or nulls."""
     everyone = for_each_period(eligible_consultants(roster), periods)
     if not terms:
         return everyone
-    return lookup(everyone, within(tally(CONSULTANT_PERIOD, *terms), periods), CONSULTANT_PERIOD)
+    return everyone.join(within(tally(CONSULTANT_PERIOD, *terms), periods), list(CONSULTANT_PERIOD), "left")
 
 
 def unique_deals(deals: DataFrame, also_by: Sequence[str] = ()) -> DataFrame:

@@ -6,7 +6,7 @@ They show the tables as they are, so repeated rows count again and nulls form gr
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,9 @@ from payladder.relational.lists import ordered_list
 
 _PERSON = ("consultant_id", "consultant_name", "plan_type")
 
+# Rows are grouped by these, so they hardly tie. A sort without a tie-breaker lets a caller's filters pass through.
+_BY_ASSIGNMENT = (*PERIOD, "consultant_id", "project_id", "project_name", "assigned_sow_hours")
+
 
 def consultant_roster(roster: DataFrame) -> DataFrame:
     """Everyone, paid or not, by plan and name."""
@@ -60,9 +63,9 @@ def tcv_by_consultant(deals: DataFrame) -> DataFrame:
 
 def tcv_detail(deals: DataFrame, roster: DataFrame) -> DataFrame:
     """Each rostered consultant's totals, and all of their deals in one text, largest deal first."""
-    people, separator = _roster_listings(roster), "; "
-    # Someone listed twice has every deal twice. Being outer, this join never broadcasts the deals.
-    paired = lookup(deals, people.select("consultant_id", "listings").distinct(), ["consultant_id"])
+    # Joining first drops the deals of everyone else, and spares the finished texts a join. Someone listed twice
+    # has every deal twice.
+    paired, separator = lookup(deals, _roster_listings(roster), ["consultant_id"], "inner"), "; "
     line = f"concat(deal_name, ' ($', {plain_number('amount_cents', 2)}, ') - ', participation_type)"
     repeated = f"array_join(array_repeat({line}, CAST(listings AS INT)), {literal(separator)})"
     items = with_columns(
@@ -72,11 +75,12 @@ def tcv_detail(deals: DataFrame, roster: DataFrame) -> DataFrame:
     )
     lists = ordered_list(
         items,
-        (*CONSULTANT_PERIOD, "listings"),
+        (*PERIOD, *_PERSON, "listings"),
         {"amount_cents": "DESC", "deal_id": "ASC", "participation_type": "ASC", "deal_name": "ASC"},
         separator,
         sums=("amount_cents", "recurring_cents"),
         distinct=("deal_id",),
+        item_bytes="octet_length(deal_name) * listings",
     )
     shown = named(
         deals_participated="distinct_deal_id",
@@ -84,8 +88,7 @@ def tcv_detail(deals: DataFrame, roster: DataFrame) -> DataFrame:
         recurring_tcv=dollars("recurring_cents * listings"),
         deals_detail="items",
     )
-    detail = lookup(lists, people, ["consultant_id", "listings"], "inner").select(*PERIOD, *_PERSON, *shown)
-    return sort_rows(detail, *PERIOD, F.desc("tcv_individual"))
+    return sort_rows(lists.select(*PERIOD, *_PERSON, *shown), *PERIOD, F.desc("tcv_individual"))
 
 
 def deal_participants(deals: DataFrame) -> DataFrame:
@@ -99,7 +102,7 @@ def deal_participants(deals: DataFrame) -> DataFrame:
     return ordered.select(*deal, *shown, "participant_count")
 
 
-def booking_double_count_audit(deals: DataFrame, periods: Sequence[Period]) -> DataFrame:
+def booking_double_count_audit(deals: DataFrame, periods: Collection[Period]) -> DataFrame:
     """How far collaborator rows inflate bookings.
 
     Its booking figure adds up distinct amounts, so different deals of equal value count once. It is a
@@ -119,7 +122,7 @@ def booking_double_count_audit(deals: DataFrame, periods: Sequence[Period]) -> D
     return totals.select(*PERIOD, *shown).orderBy(*PERIOD)
 
 
-def company_booking_summary(deals: DataFrame, periods: Sequence[Period], plan: Plan = DEFAULT_PLAN) -> DataFrame:
+def company_booking_summary(deals: DataFrame, periods: Collection[Period], plan: Plan = DEFAULT_PLAN) -> DataFrame:
     """Bookings against target, in words. Unlike the payout, it also tells deals apart by name and close date."""
     terms = measures.booking_terms(deals, also_by=("deal_name", "close_date"))
     company = measures.with_targets(measures.per_period(periods, terms), plan)
@@ -174,7 +177,7 @@ def project_effective_hours(assignments: DataFrame, timesheets: DataFrame) -> Da
     report = _assignment_hours(assignments, timesheets).select(
         *PERIOD, *ASSIGNMENT, "project_name", "assigned_sow_hours", *shown
     )
-    return sort_rows(report, *PERIOD, "consultant_id", "project_id")
+    return report.orderBy(*_BY_ASSIGNMENT)
 
 
 def sow_compliance(assignments: DataFrame, roster: DataFrame, timesheets: DataFrame) -> DataFrame:
@@ -192,11 +195,11 @@ def sow_compliance(assignments: DataFrame, roster: DataFrame, timesheets: DataFr
         sow_status=f"IF(logged_ms > sow_ms, concat('OVER SOW by ', {excess}, ' hours'), 'Within SOW limits')",
     )
     report = paired.select(*PERIOD, *ASSIGNMENT, "consultant_name", "project_name", "assigned_sow_hours", *shown)
-    return sort_rows(report, *PERIOD, "consultant_id", "project_id")
+    return report.orderBy(*_BY_ASSIGNMENT)
 
 
 def executive_summary(
-    roster: DataFrame, deals: DataFrame, timesheets: DataFrame, periods: Sequence[Period], plan: Plan = DEFAULT_PLAN
+    roster: DataFrame, deals: DataFrame, timesheets: DataFrame, periods: Collection[Period], plan: Plan = DEFAULT_PLAN
 ) -> DataFrame:
     """Each eligible consultant's expected main tier. It goes by all hours, where pay goes by project hours."""
     totals = measures.per_consultant(
@@ -245,4 +248,4 @@ def _deal_totals(deals: DataFrame) -> DataFrame:
 def _assignment_hours(assignments: DataFrame, timesheets: DataFrame) -> DataFrame:
     listed = assignments.groupBy(*PERIOD, *ASSIGNMENT, "project_name", "assigned_sow_hours")
     logged = timesheets.groupBy(*ASSIGNMENT).agg(*named(logged_ms=f"sum({LOGGED_MS})"))
-    return lookup(listed.agg(*named(assignment_rows="count(*)")), logged, ASSIGNMENT)
+    return listed.agg(*named(assignment_rows="count(*)")).join(logged, list(ASSIGNMENT), "left")

@@ -7,22 +7,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payladder.functions.expressions import with_columns
+from payladder.functions.expressions import Sql, named, with_columns
 from payladder.sources.scratch import materialize
 
 MAX_GROUP_ROWS = 100_000
 
+_MAX_INLINE_GROUPS = 1_000
 
-def split_large_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+
+def split_large_groups(
+    rows: DataFrame, keys: Sequence[str], max_rows: int, weight: Sql = "1"
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that one task can take, and the rows of all larger groups, if there are any.
 
-    Groups are counted by a hash of their keys, which keeps the shuffle narrow. A small group that
-    shares its hash with a large one goes with it, whole.
+    A row counts as ``weight`` rows. Groups are counted by a hash of their keys, which keeps the shuffle
+    narrow. A small group that shares its hash with a large one goes with it, whole.
     """
     tagged = with_columns(rows, _group=f"xxhash64({', '.join(keys)})")
-    large = tagged.groupBy("_group").count().where(f"count > {max_rows:d}").select("_group")
-    if not large.count():
+    large = tagged.groupBy("_group").agg(*named(size=f"sum({weight})")).where(f"size > {max_rows:d}").select("_group")
+    few = [str(group) for (group,) in large.limit(_MAX_INLINE_GROUPS + 1).collect()]
+    if not few:
         return rows, None
+    if len(few) <= _MAX_INLINE_GROUPS:
+        listed = f"_group IN ({', '.join(few)})"
+        return tagged.where(f"NOT {listed}").drop("_group"), tagged.where(listed).drop("_group")
     large = materialize(large)
     return tagged.join(large, "_group", "anti").drop("_group"), tagged.join(large, "_group", "semi").drop("_group")
 

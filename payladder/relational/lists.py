@@ -12,6 +12,8 @@ from payladder.functions.expressions import Sql, literal, named, with_columns
 from payladder.relational.blocks import MAX_GROUP_ROWS, in_blocks, split_large_groups
 from payladder.relational.grouping import stack
 
+_BYTES_PER_ROW = 100
+
 
 def ordered_list(
     rows: DataFrame,
@@ -21,6 +23,7 @@ def ordered_list(
     *,
     sums: Sequence[str] = (),
     distinct: Sequence[str] = (),
+    item_bytes: Sql = "0",
     max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Per group, ``items``: the non-null values of ``item`` joined in order.
@@ -29,7 +32,8 @@ def ordered_list(
     as ``distinct_<column>``.
 
     An oversized group is sorted and joined block by block on many tasks, and the task that owns its
-    result only strings the finished blocks together. No list is ever cut short.
+    result only strings the finished blocks together. No list is ever cut short. ``item_bytes`` is a
+    cheap estimate of an item's size, by which a long item counts as many rows.
     """
 
     def joined(text: str, ordering: Sql) -> Sql:
@@ -37,8 +41,9 @@ def ordered_list(
 
     in_order = joined("item", ", ".join(f"{column} {direction}" for column, direction in order.items()))
     totals = {column: f"sum({column})" for column in sums}
-    needed = rows.select(*dict.fromkeys([*keys, *order, "item", *sums, *distinct]))
-    ordinary, large = split_large_groups(needed, keys, max_group_rows)
+    weight = named(_weight=f"1 + nvl({item_bytes}, 0) DIV {_BYTES_PER_ROW}")
+    needed = rows.select(*dict.fromkeys([*keys, *order, "item", *sums, *distinct]), *weight)
+    ordinary, large = split_large_groups(needed, keys, max_group_rows, "_weight")
 
     counted = {f"distinct_{column}": column for column in distinct}
     counts = {name: f"CAST(array_size(collect_set({column})) AS BIGINT)" for name, column in counted.items()}

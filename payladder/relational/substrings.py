@@ -14,6 +14,7 @@ MAX_INLINE_NEEDLES = 2_000
 
 _SHELF_LENGTH = 2
 _ANCHOR_LENGTH = 4
+_SALTS = 4096
 
 
 def with_found(rows: DataFrame, text: Sql, needles: DataFrame, max_inline: int = MAX_INLINE_NEEDLES) -> DataFrame:
@@ -41,16 +42,24 @@ def with_found(rows: DataFrame, text: Sql, needles: DataFrame, max_inline: int =
 def _found_by_join(rows: DataFrame, text: Sql, needles: DataFrame) -> DataFrame:
     """A needle can only occur where its opening characters do, so join on those and then test all of it."""
     rows = with_columns(rows, _text=text)
-    # Needles can be shorter than an anchor, or empty, so every shorter length is offered as well.
+    # Needles can be shorter than an anchor, so every shorter length is offered as well. An empty needle is in every
+    # text, and is offered under many anchors that are too long for any other, so that no anchor meets all texts.
     pieces = f"""flatten(transform(
-        sequence(0, {_ANCHOR_LENGTH}),
+        sequence(1, {_ANCHOR_LENGTH}),
         size -> transform(sequence(1, array_size(characters)), start -> array_join(slice(characters, start, size), ''))
     ))"""
-    texts = with_costly_columns(rows.select("_text").distinct(), characters="split(_text, '')")
-    offers = texts.selectExpr("_text", f"explode(array_distinct({pieces})) AS anchor")
-    anchored = needles.selectExpr(f"left(needle, {_ANCHOR_LENGTH}) AS anchor", "struct(*) AS entry")
-    # Every text keeps a row through its empty anchor. The join thus stays outer, and only needles can be broadcast.
+    anywhere = literal("*" * _ANCHOR_LENGTH)
+    texts = with_costly_columns(
+        rows.select("_text").distinct(),
+        characters="split(_text, '')",
+        own=f"concat({anywhere}, pmod(xxhash64(_text), {_SALTS}))",
+    )
+    offers = texts.selectExpr("_text", "own", f"explode(array_append(array_distinct({pieces}), own)) AS anchor")
+    salted = f"transform(sequence(0, {_SALTS - 1}), salt -> concat({anywhere}, salt))"
+    anchors = f"explode(IF(needle = '', {salted}, array(left(needle, {_ANCHOR_LENGTH})))) AS anchor"
+    # Every text keeps a row through its own anchor. The join thus stays outer, and only needles can be broadcast.
     occurs = "contains(_text, entry.needle)"
-    hits = lookup(offers, anchored, ["anchor"]).where(f"{occurs} OR anchor = ''")
-    found = hits.groupBy("_text").agg(*named(found=f"collect_list(entry) FILTER (WHERE {occurs})"))
+    hits = lookup(offers, needles.selectExpr("struct(*) AS entry", anchors), ["anchor"])
+    found = hits.where(f"{occurs} OR anchor = own").groupBy("_text")
+    found = found.agg(*named(found=f"collect_list(entry) FILTER (WHERE {occurs})"))
     return lookup(rows, found, ["_text"]).drop("_text")
