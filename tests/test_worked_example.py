@@ -1,4 +1,4 @@
-"""One quarter of a firm of three, with every expected figure worked out by hand."""
+"""One quarter of a made-up firm of three, with every expected figure worked out by hand."""
 
 from datetime import date, timedelta
 
@@ -11,16 +11,16 @@ from payladder.sources.schemas import ASSIGNMENTS, CALENDAR, DEALS, HOURS, RESUL
 from tests.building import Q2, assignment, consultant, deal, folder, logged, rows_of
 
 # The quarter's deal amounts, all owned by C1; which of them are recurring, and which C3 collaborates on.
-AMOUNTS = [40_000, 10_540, 37_420, 25_800, 4_000, 120_000, 85_000, 75_000, 110_000, 95_000]
-RECURRING = {4, 5, 6, 8, 10}
+AMOUNTS = [52_000, 13_250, 31_900, 22_400, 6_500, 141_000, 88_000, 64_000, 97_500, 108_000]
+RECURRING = {2, 4, 8, 9}
 SHARED = {4, 5, 7, 8}
 
 # Per project: its consultant, allowed hours, planned and actual end, first ISO week and hours per week.
 PROJECTS = {
-    "P1": ("C2", 320, date(2025, 7, 30), None, 19, [8, 40, 40, 40, 40, 40, 40, 32]),
-    "P2": ("C2", 280, date(2025, 6, 30), date(2025, 6, 28), 15, [40, 40, 40, 40, 32]),
-    "P3": ("C3", 200, date(2025, 6, 15), date(2025, 6, 10), 15, [32, 32, 40, 40, 32, 24, 16, 8]),
-    "P4": ("C3", 120, date(2025, 8, 15), None, 23, [24, 24, 24, 16]),
+    "P1": ("C2", 300, date(2025, 8, 8), None, 20, [36, 38, 42, 40, 39, 41, 30]),
+    "P2": ("C2", 240, date(2025, 5, 23), date(2025, 5, 16), 15, [44, 36, 40, 38, 37]),
+    "P3": ("C3", 150, date(2025, 5, 30), date(2025, 5, 30), 15, [30, 28, 35, 26, 22, 18, 9]),
+    "P4": ("C3", 160, date(2025, 9, 5), None, 22, [12, 20, 27, 25, 18]),
 }
 
 
@@ -59,15 +59,15 @@ def test_stored_results(spark, firm):
         "plan_type": ["Sales", "Delivery", "Hybrid"],
         "quarter": [2] * 3,
         "year": [2025] * 3,
-        "company_booking_total": [602_760] * 3,
-        "company_target_achievement_pct": [100.46] * 3,
+        "company_booking_total": [624_550] * 3,
+        "company_target_achievement_pct": [104.09] * 3,
         "company_booking_bonus": [500] * 3,
-        "recurring_business_pct": [53.06] * 3,
+        "recurring_business_pct": [31.57] * 3,
         "recurring_business_bonus": [250] * 3,
-        "individual_tcv": [602_760, 0, 189_800],
-        "individual_commission": [9_041.40, 0, 0],
-        "project_hours": [None, 472, 312],
-        "total_quarter_hours": [None, 472, 312],
+        "individual_tcv": [624_550, 0, 180_900],
+        "individual_commission": [9_368.25, 0, 0],
+        "project_hours": [None, 461, 270],
+        "total_quarter_hours": [None, 461, 270],
         "project_hours_percentage": [None, 100, 100],
         "utilization_bonus": [0, 600, 400],
         "efficiency_bonus": [0, 250, 150],
@@ -77,19 +77,19 @@ def test_stored_results(spark, firm):
         "customer_satisfaction_bonus": [0] * 3,
         "mbo_completed": [True] * 3,
         "mbo_bonus": [500, 250, 250],
-        "total_bonus": [10_291.40, 2_100, 1_700],
+        "total_bonus": [10_618.25, 2_100, 1_700],
     }
 
 
 def test_deal_reports(spark, firm):
-    assert rows_of(reports.booking_double_count_audit(spark, firm)) == [(2025, 2, 10, 14, 602_760, 792_560)]
+    assert rows_of(reports.booking_double_count_audit(spark, firm)) == [(2025, 2, 10, 14, 624_550, 805_450)]
     assert rows_of(reports.company_booking_summary(spark, firm), "company_bonus_tier", "recurring_bonus_status") == [
         ("Level 3: $500 (100-125%)", "Recurring Bonus: $250 (20%+ recurring)")
     ]
     assert rows_of(reports.tcv_detail(spark, firm), "recurring_tcv", "deals_detail")[1] == (
-        104_800,
-        "Deal D7 ($85000) - Collaborator; Deal D8 ($75000) - Collaborator; "
-        "Deal D4 ($25800) - Collaborator; Deal D5 ($4000) - Collaborator",
+        86_400,
+        "Deal D7 ($88000) - Collaborator; Deal D8 ($64000) - Collaborator; "
+        "Deal D4 ($22400) - Collaborator; Deal D5 ($6500) - Collaborator",
     )
     most_shared = rows_of(reports.deal_participants(spark, firm), "deal_id", "participants")[:5]
     assert most_shared == [*((f"D{n}", "COLLAB: C3, OWNER: C1") for n in (7, 8, 4, 5)), ("D6", "OWNER: C1")]
@@ -97,19 +97,19 @@ def test_deal_reports(spark, firm):
 
 def test_hour_reports(spark, firm):
     assert [row[5:] for row in rows_of(reports.hours_coverage(spark, firm))] == [
-        (13, 472, 36.3, date(2025, 4, 7), date(2025, 6, 27)),
-        (12, 312, 26.0, date(2025, 4, 7), date(2025, 6, 27)),
+        (12, 461, 38.4, date(2025, 4, 7), date(2025, 6, 27)),
+        (12, 270, 22.5, date(2025, 4, 7), date(2025, 6, 27)),
     ]
     assert rows_of(reports.sow_compliance(spark, firm), "effective_hours", "sow_status") == [
-        (280, "Within SOW limits"),
-        (192, "Within SOW limits"),
-        (200, "OVER SOW by 24 hours"),
-        (88, "Within SOW limits"),
+        (266, "Within SOW limits"),
+        (195, "Within SOW limits"),
+        (150, "OVER SOW by 18 hours"),
+        (102, "Within SOW limits"),
     ]
     assert rows_of(reports.executive_summary(spark, firm), "expected_primary_bonus") == [
         ("Hours > 450: $600",),
         ("Hours > 225: $400",),
-        ("TCV 500K-1M: 9041 commission",),
+        ("TCV 500K-1M: 9368 commission",),
     ]
 
 
@@ -128,7 +128,7 @@ def test_advice_follows_the_stored_role_unless_overridden(spark, firm):
     as_delivery = advisor.improvement_recommendations(spark, firm, plan_type="Delivery")
 
     assert rows_of(stored, "consultant_id", "goal_value") == [("C1", 1_000_000)]
-    assert rows_of(as_delivery, "consultant_id", "current_value", "goal_value") == [("C3", 312, 450)]
+    assert rows_of(as_delivery, "consultant_id", "current_value", "goal_value") == [("C3", 270, 450)]
 
 
 def test_explanations_quote_the_paid_figures(spark, firm):
@@ -136,11 +136,11 @@ def test_explanations_quote_the_paid_figures(spark, firm):
     spanish = dict(rows_of(advisor.advisor_explanations(spark, firm), "consultant_id", "explanation"))
 
     assert english["C1"] == (
-        "Hello, Name C1. Your bonus for Q2 2025 is $10,291.40. It is made up of $500.00 for company bookings, "
-        "$250.00 for recurring business, $9,041.40 in commission, $500.00 for your objectives. "
-        "Your plan's mean is $10,291.40. "
-        "You have $602,760.00 of TCV; once you reach $1,000,000.00, you earn 2% of all of it."
+        "Hello, Name C1. Your bonus for Q2 2025 is $10,618.25. It is made up of $500.00 for company bookings, "
+        "$250.00 for recurring business, $9,368.25 in commission, $500.00 for your objectives. "
+        "Your plan's mean is $10,618.25. "
+        "You have $624,550.00 of TCV; once you reach $1,000,000.00, you earn 2% of all of it."
     )
     assert english["C2"].endswith("You are already in the top tier of your plan.")
-    assert spanish["C1"].startswith("Hola, Name C1. Tu bono de Q2 2025 es de $10,291.40.")
+    assert spanish["C1"].startswith("Hola, Name C1. Tu bono de Q2 2025 es de $10,618.25.")
     assert spanish["C1"].endswith("para alcanzar $1M TCV.")
