@@ -12,7 +12,8 @@ from pathlib import Path
 
 from pyspark.errors import AnalysisException
 
-from payladder.jobs import calculation, loads, profiles, publishing, tables
+from payladder.jobs import calculation, loads, profiles, publishing, tables, upkeep
+from payladder.operators.sales import DEFAULT_CHANNELS
 from payladder.periods import Period
 from payladder.plans import DEFAULT_PLAN, Plan
 from payladder.queries.catalog import QUERIES
@@ -23,6 +24,8 @@ from payladder.streaming import Schedule, deals, hours, satisfaction
 
 _TABLES = {spec.name: spec for spec in INPUTS}
 
+_QUERY_OPTIONS = "consultant-id plan-type language proposed stored channels start end assignee"
+
 _STREAMS = {
     "time-entries": hours.stream_time_entries,
     "weekly-hours": hours.stream_weekly_hours,
@@ -48,6 +51,13 @@ def _plan_file(path: str) -> Plan:
         raise ArgumentTypeError(f"{path}: {error}") from error
 
 
+def _channels(text: str) -> dict[str, str]:
+    try:
+        return dict(pair.split("=") for pair in text.split(","))
+    except ValueError as error:
+        raise ArgumentTypeError(f"{text!r} is no list of pairs, such as REFERRAL=Referral,TRADE_FAIR=Event") from error
+
+
 _OPTIONS = {
     "warehouse": {"help": "folder of the stored tables"},
     "landing": {"help": "folder of the landed feeds and their lookups"},
@@ -64,6 +74,11 @@ _OPTIONS = {
     "plan": {"type": _plan_file, "default": DEFAULT_PLAN, "help": "JSON file with the compensation plan"},
     "proposed": {"type": _plan_file, "help": "JSON file with a plan to compare with"},
     "calendar-targets": {"action": "store_true", "help": "use each period's own targets instead of the plan's"},
+    "channels": {"type": _channels, "help": "channel for each CRM source, as SOURCE=Channel,SOURCE=Channel"},
+    "stored": {"action": "store_true", "default": None, "help": "report on the results table instead of calculating"},
+    "start": {"type": _instant, "help": "first instant of a range of time entries or won deals"},
+    "end": {"type": _instant, "help": "last instant of that range"},
+    "assignee": {"help": "email whose time entries to read"},
     "replace-all": {"action": "store_true", "help": "replace the whole table, dropping earlier periods"},
     "format": {"choices": ("parquet", "csv"), "default": "parquet"},
     "job": {"choices": _STREAMS},
@@ -90,9 +105,14 @@ def sync_deals(args: Namespace) -> None:
     """Load this quarter's won deals."""
     run_date = _run_time(args).date()
     if args.replace_all:
-        _print_loads(loads.sync_deals(*_ends(args), run_date))
+        _print_loads(loads.sync_deals(*_ends(args), run_date, args.channels))
     else:
-        _print_loads(loads.replace_deal_periods(*_ends(args), Period.containing(run_date)))
+        _print_loads(loads.replace_deal_periods(*_ends(args), Period.containing(run_date), args.channels))
+
+
+def resolve_clients(args: Namespace) -> None:
+    """Find the client and channel of every won deal, for later deal loads to apply."""
+    loads.resolve_clients_and_channels(*_ends(args), args.channels or DEFAULT_CHANNELS)
 
 
 def deal_history(args: Namespace) -> None:
@@ -128,15 +148,21 @@ def calculate(args: Namespace) -> None:
 
 
 def close(args: Namespace) -> None:
-    """Load all three feeds, then calculate a period."""
-    _print_loads(*calculation.close_quarter(*_ends(args), _period(args), _run_time(args), args.plan))
+    """Load what has newly landed in all three feeds, then calculate a period."""
+    options = {"calendar_targets": args.calendar_targets, "channels": args.channels}
+    _print_loads(*upkeep.close_quarter(*_ends(args), _period(args), _run_time(args), args.plan, **options))
+
+
+def refresh(args: Namespace) -> None:
+    """Merge what has newly landed into the stored history, then restate all periods."""
+    options = {"calendar_targets": args.calendar_targets, "channels": args.channels}
+    _print_loads(*upkeep.refresh_warehouse(*_ends(args), _run_time(args), args.plan, **options))
 
 
 def publish(args: Namespace) -> None:
     """Calculate a period and write its validation reports."""
-    counts = publishing.publish_validation_reports(
-        _warehouse(args), _period(args), args.output, file_format=args.format, plan=args.plan
-    )
+    options = {"file_format": args.format, "plan": args.plan, "calendar_targets": args.calendar_targets}
+    counts = publishing.publish_validation_reports(_warehouse(args), _period(args), args.output, **options)
     print(json.dumps(dict(counts.collect())))
 
 
@@ -157,7 +183,7 @@ def query(args: Namespace) -> None:
     function = QUERIES[args.name]
     accepted = inspect.signature(function).parameters
     period = _period(args)
-    offered = {name: getattr(args, name) for name in ("consultant_id", "plan_type", "language", "proposed")}
+    offered = {name: getattr(args, name) for name in _QUERY_OPTIONS.replace("-", "_").split()}
     offered["plan"] = None if args.plan is DEFAULT_PLAN else args.plan
     offered |= period._asdict() if period and "year" in accepted else {"period": period}
     given = {name: value for name, value in offered.items() if value is not None}
@@ -186,18 +212,20 @@ def show_plan(args: Namespace) -> None:
 _COMMANDS: list[tuple[Callable[[Namespace], None], str, str]] = [
     (create_tables, "warehouse", "exports"),
     (insert_text, "warehouse table files", "crlf"),
-    (sync_deals, "landing warehouse", "run-time replace-all"),
+    (sync_deals, "landing warehouse", "run-time replace-all channels"),
+    (resolve_clients, "landing warehouse", "channels"),
     (deal_history, "landing warehouse", ""),
     (sync_time_entries, "landing warehouse", "run-time landed-since"),
     (backfill_time_entries, "landing warehouse", ""),
     (upsert_time_entries, "landing warehouse", "landed-since"),
     (sync_surveys, "landing warehouse", ""),
     (calculate, "warehouse", "year quarter run-time plan calendar-targets"),
-    (close, "landing warehouse year quarter", "run-time plan"),
-    (publish, "warehouse year quarter output", "format plan"),
+    (close, "landing warehouse year quarter", "run-time plan calendar-targets channels"),
+    (refresh, "landing warehouse", "run-time plan calendar-targets channels"),
+    (publish, "warehouse year quarter output", "format plan calendar-targets"),
     (export_profiles, "warehouse output", "plan"),
     (stream, "job landing warehouse", "every files-per-batch plan"),
-    (query, "name location", "year quarter consultant-id plan-type language plan proposed output"),
+    (query, "name location", f"year quarter plan {_QUERY_OPTIONS} output"),
     (list_queries, "", ""),
     (show_plan, "", "plan"),
 ]

@@ -1,20 +1,14 @@
-"""Calculating and storing bonuses, on their own or as the last step of closing a quarter."""
+"""Calculating and storing bonuses."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import UTC, datetime
-from functools import partial
-from threading import Lock
+from datetime import datetime
 
-from payladder.jobs import loads
-from payladder.jobs.loads import LoadReport
-from payladder.jobs.parallel import run_together
 from payladder.operators.payouts import quarterly_bonuses
 from payladder.periods import Period
 from payladder.plans import DEFAULT_PLAN, Plan
-from payladder.sources import Landing, Warehouse, files
-from payladder.sources.schemas import CALENDAR, DEALS, HOURS, RESULTS, SURVEYS
+from payladder.sources import Warehouse
+from payladder.sources.schemas import CALENDAR, RESULTS
 
 
 def calculate_bonuses(
@@ -30,43 +24,14 @@ def calculate_bonuses(
     Other periods keep their rows. A period in which nobody is eligible any more ends up empty. With
     ``calendar_targets``, each period's own targets take the place of the plan's.
     """
-    periods = warehouse.periods(period)
+    periods, table = warehouse.periods(period), warehouse.table(RESULTS)
     targets = warehouse.read(CALENDAR) if calendar_targets else None
     results = quarterly_bonuses(warehouse.pay_inputs(), periods, plan, targets=targets, run_time=run_time)
-    warehouse.table(RESULTS).replace_periods(results, periods)
+    table.replace_periods(results, periods)
+    table.note(plan=plan.to_json())
 
 
-def close_quarter(
-    landing: Landing, warehouse: Warehouse, period: Period, run_time: datetime, plan: Plan = DEFAULT_PLAN
-) -> list[LoadReport]:
-    """Load deals, hours and surveys side by side, and once all three have succeeded, calculate ``period``.
-
-    Finished loads are noted in the warehouse until the close is complete. Started again with the same
-    period and run time, a stopped close skips them; a complete one starts afresh.
-    """
-    spark, started = warehouse.spark, f"{run_time.astimezone(UTC):%Y%m%dT%H%M%S}"
-    note = f"{warehouse.location}/_close/{period.year}-Q{period.quarter}-{started}.json"
-    finished = {report[0]: LoadReport(*report) for report in files.read_note(spark, note) or []}
-    noting = Lock()
-
-    def load_and_note(load: Callable[[], LoadReport]) -> None:
-        report = load()
-        with noting:
-            finished[report.table] = report
-            files.write_note(spark, note, list(finished.values()))
-
-    stages = {
-        DEALS: partial(loads.replace_deal_periods, landing, warehouse, period),
-        HOURS: partial(loads.upsert_time_entries, landing, warehouse),
-        SURVEYS: partial(loads.sync_surveys, landing, warehouse),
-    }
-    pending = {spec.name: partial(load_and_note, load) for spec, load in stages.items() if spec.name not in finished}
-    run_together(spark, pending)
-    # A load with nothing to store leaves a new warehouse without its table.
-    for table in map(warehouse.table, stages):
-        if not table.exists():
-            table.replace(table.no_rows())
-
-    calculate_bonuses(warehouse, period, run_time, plan)
-    files.write_note(spark, note, [])
-    return [finished[spec.name] for spec in stages]
+def stored_plan(warehouse: Warehouse) -> Plan:
+    """The plan that the results table was last calculated with."""
+    noted = warehouse.table(RESULTS).notes().get("plan")
+    return Plan.from_json(noted) if noted else DEFAULT_PLAN

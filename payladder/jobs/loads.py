@@ -15,12 +15,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from payladder.functions.expressions import between
-from payladder.operators import deals, surveys, time_entries
+from payladder.operators import deals, sales, surveys, time_entries
 from payladder.periods import Period
 from payladder.relational.joins import rows_for
 from payladder.sources import Landing, Table, Warehouse, crm, forms, time_tracker
 from payladder.sources.documents import raw_only_if_rejected
 from payladder.sources.schemas import (
+    DEAL_CLIENTS,
     DEAL_DETAILS,
     DEAL_HISTORY,
     DEAL_PAGES,
@@ -63,6 +64,22 @@ def replace_deal_periods(
     return _load_deals(landing, warehouse, period, channels, lambda batch: table.replace_periods(batch, [period]))
 
 
+def deal_rows(
+    landing: Landing, warehouse: Warehouse, won: DataFrame, details: DataFrame, channels: Mapping[str, str] | None
+) -> DataFrame:
+    """Won deals as rows of the deals table, with their clients if the warehouse has resolved any."""
+    clients = warehouse.read(DEAL_CLIENTS) if warehouse.table(DEAL_CLIENTS).exists() else None
+    return deals.normalize_deals(deals.expand_collaborators(won, details), landing.read(IDENTITIES), channels, clients)
+
+
+def resolve_clients_and_channels(
+    landing: Landing, warehouse: Warehouse, channels: Mapping[str, str] = sales.DEFAULT_CHANNELS
+) -> None:
+    """Rebuild the lookup of every won deal's client and channel, which later deal loads apply."""
+    won = deals.closed_won_deals(crm.deal_records(landing.read(DEAL_PAGES)))
+    warehouse.table(DEAL_CLIENTS).replace(sales.resolve_clients_and_channels(won, warehouse.read(DEALS), channels))
+
+
 def record_deal_history(landing: Landing, warehouse: Warehouse) -> None:
     """Rebuild the dated history of every deal's stage, amount and owner from all pulls."""
     warehouse.table(DEAL_HISTORY).replace(deals.deal_stage_history(crm.deal_records(landing.read(DEAL_PAGES))))
@@ -88,12 +105,12 @@ def upsert_time_entries(landing: Landing, warehouse: Warehouse, landed_since: da
 
     With ``landed_since``, pages that an earlier run has merged are not parsed again.
     """
-    return _load_hours(landing, warehouse, _merge_hours, landed_since)
+    return _load_hours(landing, warehouse, merge_hours, landed_since)
 
 
 def append_new_hours(table: Table, batch: DataFrame) -> int:
     """Append the rows whose ``report_id`` is not stored yet, and return how many those were."""
-    table.complete_pending_merge()
+    table.complete_pending_change()
     with cached(batch):
         known = rows_for(table.read_or_empty().select("report_id"), batch, ["report_id"]).distinct()
         with counted(batch.join(known, "report_id", "anti")) as (new, count):
@@ -101,12 +118,19 @@ def append_new_hours(table: Table, batch: DataFrame) -> int:
     return count
 
 
+def merge_hours(table: Table, batch: DataFrame) -> int:
+    """Merge rows by their ``report_id``, and return how many there were."""
+    with counted(batch) as (rows, count):
+        table.merge(rows, ["report_id"])
+    return count
+
+
 def sync_surveys(landing: Landing, warehouse: Warehouse, labels: surveys.Labels = surveys.DEFAULT_LABELS) -> LoadReport:
     """Replace the satisfaction table with every form's current responses, unless no pull at all is readable."""
     pulls = landing.read(SURVEY_PULLS)
     with (
         _screened(warehouse, SURVEY_PULLS, surveys.check_responses(pulls, labels)) as (responses, quarantined),
-        counted(surveys.normalize_surveys(responses, landing.read(PROJECT_RULES))) as (batch, loaded),
+        counted(surveys.normalize_surveys(responses, landing.read(PROJECT_RULES), with_form=True)) as (batch, loaded),
     ):
         if loaded or not forms.current_pulls(pulls).where("readable").isEmpty():
             warehouse.table(SURVEYS).replace(batch)
@@ -128,8 +152,7 @@ def _load_deals(
         _screened(warehouse, DEAL_DETAILS, crm.deal_details(landing.read(DEAL_DETAILS))) as (details, bad_details),
     ):
         won = deals.closed_won_deals(records).where(between("close_date", since.first_day, None))
-        rows = deals.normalize_deals(deals.expand_collaborators(won, details), landing.read(IDENTITIES), channels)
-        with counted(rows) as (batch, loaded):
+        with counted(deal_rows(landing, warehouse, won, details, channels)) as (batch, loaded):
             store(batch)
     return _report(DEALS.name, loaded, bad_records + bad_details)
 
@@ -146,24 +169,22 @@ def _load_hours(
 ) -> LoadReport:
     pages = landing.read(TIME_PAGES).where(between("fetched_at", landed_since, None))
     landed = time_tracker.entry_records(pages, with_description=with_description)
-    with _screened(warehouse, TIME_PAGES, time_entries.check_entries(landed)) as (records, quarantined):
+    checked = time_entries.check_entries(landed)
+    with _screened(warehouse, TIME_PAGES, checked, keep_earlier=landed_since is not None) as (records, quarantined):
         entries = time_tracker.started_between(time_entries.current_entries(records), start, end)
         batch = time_entries.normalize_time_entries(entries, landing.read(IDENTITIES), landing.read(PROJECT_RULES))
         loaded = store(warehouse.table(HOURS), batch)
     return _report(HOURS.name, loaded, quarantined)
 
 
-def _merge_hours(table: Table, batch: DataFrame) -> int:
-    with counted(batch) as (rows, count):
-        table.merge(rows, ["report_id"])
-    return count
-
-
 @contextmanager
-def _screened(warehouse: Warehouse, feed: FeedSpec, records: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+def _screened(
+    warehouse: Warehouse, feed: FeedSpec, records: DataFrame, *, keep_earlier: bool = False
+) -> Iterator[tuple[DataFrame, int]]:
     """Quarantine the bad ``records``. Yields all of them, kept parsed for the load, and the number of bad ones."""
     with cached(raw_only_if_rejected(records)) as parsed:
-        yield parsed, warehouse.quarantine(feed, parsed).count()
+        warehouse.quarantine(feed, parsed, keep_earlier=keep_earlier)
+        yield parsed, parsed.where("reason IS NOT NULL").count()
 
 
 def _report(table: str, loaded: int, quarantined: int) -> LoadReport:

@@ -28,9 +28,11 @@ def publish_validation_reports(
     file_format: Literal["parquet", "csv"] = "parquet",
     run_time: datetime | None = None,
     plan: Plan = DEFAULT_PLAN,
+    calendar_targets: bool = False,
 ) -> DataFrame:
     """Calculate ``period`` and write its fourteen reports to ``<output>/<report>``, replacing earlier ones.
 
+    The calculation is stored, so give the ``plan`` and ``calendar_targets`` that the period is paid by.
     Reading a report's files in order of name gives its rows in order. Returns each
     ``report_name`` with the ``row_count`` of its files.
     """
@@ -39,7 +41,7 @@ def publish_validation_reports(
     # Reports with rows for every calendar period have none for a period that the calendar lacks.
     listed = [period] if period in warehouse.periods() else []
     groundwork = {
-        "results": partial(calculate_bonuses, warehouse, period, run_time, plan),
+        "results": partial(calculate_bonuses, warehouse, period, run_time, plan, calendar_targets=calendar_targets),
         # Two reports need hours from all periods. The largest table is totalled once for both.
         "all_hours": lambda: materialize(reports.hours_per_assignment(warehouse.read(HOURS))),
     }

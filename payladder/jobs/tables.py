@@ -26,7 +26,8 @@ def create_tables(warehouse: Warehouse, exports: str | None = None) -> None:
     tables = {spec.name: warehouse.table(spec) for spec in (*INPUTS, RESULTS)}
 
     def checked_export(table: Table) -> DataFrame:
-        return table.conform(spark.read.parquet(Warehouse(spark, exports).table(table.spec).path))
+        export = Warehouse(spark, exports).table(table.spec)
+        return table.conform(export.read_widened() if export.is_managed() else spark.read.parquet(export.path))
 
     def replace(name: str) -> None:
         tables[name].replace(batches[name] if name in batches else tables[name].no_rows())

@@ -88,20 +88,29 @@ def expand_collaborators(won: DataFrame, details: DataFrame) -> DataFrame:
     return with_columns(participants, participation_type="IF(seat = 0, 'Owner', 'Collaborator')").drop("seat")
 
 
+def channel_of(channels: Mapping[str, str] | None) -> Sql:
+    """The CRM's lead source, renamed if ``channels`` lists it."""
+    renamed = [(f"hs_analytics_source = {literal(source)}", literal(name)) for source, name in (channels or {}).items()]
+    return case(renamed, "hs_analytics_source")
+
+
 def normalize_deals(
-    participants: DataFrame, identities: DataFrame, channels: Mapping[str, str] | None = None
+    participants: DataFrame,
+    identities: DataFrame,
+    channels: Mapping[str, str] | None = None,
+    clients: DataFrame | None = None,
 ) -> DataFrame:
     """Rows of the deals table. Each participant is credited the whole amount, in the deal's own currency.
 
-    The channel is the CRM's lead source, renamed if ``channels`` lists it. The feed names no client.
+    The feed names no client. Deals that ``clients`` lists take their client from there, and also their
+    channel unless ``channels`` is given.
     """
-    renamed = [(f"hs_analytics_source = {literal(source)}", literal(name)) for source, name in (channels or {}).items()]
-    return with_columns(
-        resolve_consultant(participants, "owner_id", identities),
-        client_name="CAST(NULL AS STRING)",
-        channel=case(renamed, "hs_analytics_source"),
-        deal_type=literal(DEAL_TYPE),
-    ).select(*DEALS.schema.names)
+    labels = {"client_name": "CAST(NULL AS STRING)", "channel": channel_of(channels)}
+    if clients is not None:
+        participants = participants.join(clients.select("deal_id", *labels), "deal_id", "left")
+        labels = {"channel": labels["channel"] if channels else "coalesce(channel, hs_analytics_source)"}
+    resolved = resolve_consultant(participants, "owner_id", identities)
+    return with_columns(resolved, **labels, deal_type=literal(DEAL_TYPE)).select(*DEALS.schema.names)
 
 
 def deal_stage_history(records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ Payouts stay exact decimals until ``as_results`` publishes them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from payladder.functions.exact import dollars, double, hours, percent, quotient,
 from payladder.functions.expressions import Sql, literal, named, with_columns
 from payladder.operators import measures
 from payladder.operators.measures import CONSULTANT_PERIOD
-from payladder.periods import PERIOD, Period, within
+from payladder.periods import PERIOD, Period, PeriodTable, within
 from payladder.plans import DEFAULT_PLAN, Plan, rules
 from payladder.relational.grouping import tally
 from payladder.relational.joins import lookup
@@ -121,14 +121,14 @@ def personal_payouts(totals: DataFrame, plan: Plan) -> DataFrame:
     return with_columns(paid, total_bonus=" + ".join(COMPONENTS))
 
 
-def with_company(totals: DataFrame, company: DataFrame) -> DataFrame:
-    """Add a ``per_period`` frame. It has at most ``MAX_PERIODS`` rows however large the data, so it is broadcast."""
-    return totals.join(F.broadcast(company), list(PERIOD), "left")
+def with_company(totals: DataFrame, company: DataFrame, periods: Collection[Period]) -> DataFrame:
+    """Add a ``per_period`` frame. It is broadcast if the periods are a list, whose length has been checked."""
+    return totals.join(company if isinstance(periods, PeriodTable) else F.broadcast(company), list(PERIOD), "left")
 
 
 def all_payouts(
     inputs: PayInputs,
-    periods: Sequence[Period],
+    periods: Collection[Period],
     plan: Plan,
     *,
     targets: DataFrame | None = None,
@@ -142,12 +142,12 @@ def all_payouts(
     company = measures.per_period(
         periods, measures.booking_terms(inputs.deals), measures.satisfaction_terms(inputs.surveys)
     )
-    return personal_payouts(with_company(own, company_payouts(company, plan, targets)), plan)
+    return personal_payouts(with_company(own, company_payouts(company, plan, targets), periods), plan)
 
 
 def quarterly_bonuses(
     inputs: PayInputs,
-    periods: Sequence[Period],
+    periods: Collection[Period],
     plan: Plan = DEFAULT_PLAN,
     *,
     targets: DataFrame | None = None,
@@ -160,12 +160,16 @@ def quarterly_bonuses(
 
 
 def commission_by_deal(
-    deals: DataFrame, roster: DataFrame, periods: Sequence[Period], plan: Plan = DEFAULT_PLAN
+    deals: DataFrame, roster: DataFrame, periods: Collection[Period], plan: Plan = DEFAULT_PLAN
 ) -> DataFrame:
-    """One line per commissioned consultant, period and deal. A consultant's lines add up to their commission."""
+    """One line per commissioned consultant, period and deal. A consultant's lines add up to their commission.
+
+    Someone on the roster twice is paid twice, so each line is multiplied by their ``roster_listings``.
+    """
     terms = deals.selectExpr(*CONSULTANT_PERIOD, "deal_id", f"{measures.AMOUNT_CENTS} AS credit_cents")
     on_commission = rules.by_role(plan, lambda role: literal(bool(role.commission)))
-    people = measures.eligible_consultants(roster).where(on_commission).select("consultant_id", "plan_type").distinct()
+    sellers = measures.eligible_consultants(roster).where(on_commission)
+    people = sellers.groupBy("consultant_id", "plan_type").agg(*named(roster_listings="count(*)"))
     totals = within(tally(CONSULTANT_PERIOD, measures.tcv_terms(deals)), periods).join(people, "consultant_id")
     rates = with_columns(totals, rate=rules.commission_rate(plan, "coalesce(tcv_cents, 0)"))
     lines = lookup(within(tally([*CONSULTANT_PERIOD, "deal_id"], terms), periods), rates, CONSULTANT_PERIOD, "inner")
@@ -173,7 +177,8 @@ def commission_by_deal(
     shown = named(
         credited_amount=dollars(credit),
         commission_rate=double("rate"),
-        commission=double(rules.commission(credit, "rate")),
+        roster_listings="roster_listings",
+        commission=double(rules.commission(f"{credit} * roster_listings", "rate")),
     )
     return lines.select("consultant_id", "plan_type", *PERIOD, "deal_id", *shown)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +19,7 @@ from payladder.sources.warehouse import PayInputs
 
 
 def bonus_true_up(
-    inputs: PayInputs, corrections: DataFrame, periods: Sequence[Period], plan: Plan = DEFAULT_PLAN
+    inputs: PayInputs, corrections: DataFrame, periods: Collection[Period], plan: Plan = DEFAULT_PLAN
 ) -> DataFrame:
     """Back pay and clawbacks if ``corrections`` replaced the hours rows with the same ``report_id``.
 
@@ -83,7 +83,7 @@ def sow_capped_utilization(
     return totals.join(people, "consultant_id").select("consultant_id", "plan_type", *PERIOD, *shown)
 
 
-def plan_change_impact(inputs: PayInputs, periods: Sequence[Period], plan: Plan, proposed: Plan) -> DataFrame:
+def plan_change_impact(inputs: PayInputs, periods: Collection[Period], plan: Plan, proposed: Plan) -> DataFrame:
     """Per role and period, the cost under ``plan`` and under ``proposed``, and how many gain and lose.
 
     Measures do not depend on the plan, so both plans are applied to the same totals in one pass. A
@@ -104,7 +104,7 @@ def plan_change_impact(inputs: PayInputs, periods: Sequence[Period], plan: Plan,
     return both.groupBy(*PERIOD, "plan_type").agg(*totals).where("payees > 0")
 
 
-def repeated_row_cost(inputs: PayInputs, periods: Sequence[Period], plan: Plan = DEFAULT_PLAN) -> DataFrame:
+def repeated_row_cost(inputs: PayInputs, periods: Collection[Period], plan: Plan = DEFAULT_PLAN) -> DataFrame:
     """Each consultant's pay against what it would be if no input row were an exact copy of another.
 
     Only differences are listed. They can go either way: a repeated late project costs a bonus.

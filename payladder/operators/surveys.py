@@ -62,9 +62,14 @@ def check_responses(pulls: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFr
     ``project``, ``client`` and ``stars`` each hold the question that supplied the field, the kind of
     answer and its value. Only a form's first question with the label is tried, even if unanswered.
     """
+    return check_parsed_pulls(forms.current_pulls(pulls), labels)
+
+
+def check_parsed_pulls(parsed_pulls: DataFrame, labels: Labels = DEFAULT_LABELS) -> DataFrame:
+    """Like ``check_responses``, for pulls that have been parsed and chosen already."""
     questions = {f"{field}_question": _first_question(label) for field, label in labels._asdict().items()}
     answers = {f"{field}_answer": f"try_element_at(record.answers, {field}_question)" for field in _FIELDS}
-    responses = forms.explode_responses(with_columns(forms.current_pulls(pulls), **questions))
+    responses = forms.explode_responses(with_columns(parsed_pulls, **questions))
     extracted = {field: _extracted(field) for field in _FIELDS}
     typed = with_columns(
         with_costly_columns(with_columns(responses, **answers), **extracted),
@@ -90,8 +95,12 @@ def extract_answers(checked: DataFrame) -> DataFrame:
     return long.select("form_id", "position", "field", "response_id", "answer.*")
 
 
-def normalize_surveys(checked: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row of the satisfaction table per sound response. Stars are not checked for range."""
+def normalize_surveys(checked: DataFrame, rules: DataFrame, *, with_form: bool = False) -> DataFrame:
+    """One row of the satisfaction table per sound response. Stars are not checked for range.
+
+    Loads add the ``form_id``, by which a later refresh tells a form's rows from those kept by hand.
+    """
+    extra = ["form_id"] if with_form else []
     sound = with_columns(
         checked.where("reason IS NULL"),
         satisfaction_id=f"concat({literal(SATISFACTION_ID_PREFIX)}, response_id)",
@@ -99,7 +108,7 @@ def normalize_surveys(checked: DataFrame, rules: DataFrame) -> DataFrame:
         project_name="project.answer_value",
         **period_columns("survey_date"),
     )
-    return match_project(sound, "project_name", rules, SURVEY_FEED).select(*SURVEYS.schema.names)
+    return match_project(sound, "project_name", rules, SURVEY_FEED).select(*SURVEYS.schema.names, *extra)
 
 
 def consultant_satisfaction(surveys: DataFrame, assignments: DataFrame, plan: Plan = DEFAULT_PLAN) -> DataFrame:

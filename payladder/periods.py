@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator
+from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from payladder.functions.expressions import Sql, all_present, literal
+from payladder.relational.joins import lookup
 
 PERIOD = ("year", "quarter")
 
-# More quarters than four-digit years have. A list of periods is therefore always small enough
-# to inline in a plan, and a table with one row per listed period small enough to broadcast.
+# Up to this many periods are collected and inlined in plans, where they prune partitions. More stay in a table.
 MAX_PERIODS = 50_000
 
 
@@ -33,15 +34,32 @@ class Period(NamedTuple):
         return date(self.year, 3 * self.quarter - 2, 1)
 
 
-def periods_of(rows: DataFrame) -> list[Period]:
+@dataclass(frozen=True)
+class PeriodTable(Collection[Period]):
+    """Distinct periods that are too many to collect, and that plans join to instead."""
+
+    rows: DataFrame
+
+    def __iter__(self) -> Iterator[Period]:
+        """Oldest first, fetched a bounded page at a time."""
+        for start in range(0, len(self), MAX_PERIODS):
+            yield from map(Period._make, self.rows.orderBy(*PERIOD).offset(start).limit(MAX_PERIODS).collect())
+
+    def __len__(self) -> int:
+        return self.rows.count()
+
+    def __contains__(self, period: object) -> bool:
+        return isinstance(period, Period) and not within(self.rows, [period]).isEmpty()
+
+
+def periods_of(rows: DataFrame) -> Collection[Period]:
     """The distinct periods of ``rows``, oldest first."""
-    found = rows.select(*PERIOD).distinct().orderBy(*PERIOD).limit(MAX_PERIODS + 1).collect()
-    if len(found) > MAX_PERIODS:
-        raise ValueError(f"More than {MAX_PERIODS} distinct periods: the year and quarter columns are corrupt")
-    return [Period(*row) for row in found]
+    distinct = rows.select(*PERIOD).distinct()
+    found = distinct.orderBy(*PERIOD).limit(MAX_PERIODS + 1).collect()
+    return [Period(*row) for row in found] if len(found) <= MAX_PERIODS else PeriodTable(distinct)
 
 
-def calendar_periods(calendar: DataFrame) -> list[Period]:
+def calendar_periods(calendar: DataFrame) -> Collection[Period]:
     """The periods that are paid: every complete one in the calendar, active or superseded."""
     listed = calendar.where(all_present(PERIOD)).select(*PERIOD)
     # A calendar of ordinary size is read without a shuffle.
@@ -50,7 +68,9 @@ def calendar_periods(calendar: DataFrame) -> list[Period]:
 
 
 def within(rows: DataFrame, periods: Iterable[Period] | None) -> DataFrame:
-    """The rows stored under ``periods`` (``None`` keeps all), by a filter that prunes partitions."""
+    """The rows stored under ``periods`` (``None`` keeps all), if possible by a filter that prunes partitions."""
+    if isinstance(periods, PeriodTable):
+        return lookup(rows, periods.rows, PERIOD, "semi", nulls_match=True)
     return rows if periods is None else rows.where(_one_of(periods))
 
 
@@ -59,7 +79,9 @@ def outside(rows: DataFrame, periods: Iterable[Period]) -> DataFrame:
 
 
 def for_each_period(rows: DataFrame, periods: Iterable[Period]) -> DataFrame:
-    """Repeat every row once per distinct period, without a join or a shuffle."""
+    """Repeat every row once per distinct period; for a list of them, without a join or a shuffle."""
+    if isinstance(periods, PeriodTable):
+        return rows.join(periods.rows)
     pairs = ", ".join(f"struct({literal(year)}, {literal(quarter)})" for year, quarter in dict.fromkeys(periods))
     return rows.selectExpr("*", f"inline(CAST(array({pairs}) AS ARRAY<STRUCT<year: BIGINT, quarter: BIGINT>>))")
 

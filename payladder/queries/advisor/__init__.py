@@ -1,14 +1,17 @@
-"""Answers about results, for all consultants at once: lookups, advice, comparisons and cost."""
+"""Answers about results, for all consultants at once: lookups, advice, comparisons and cost.
+
+Results are calculated by ``plan``, or the default one, unless ``stored`` asks for those of the results table.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payladder.functions.expressions import literal
 from payladder.operators import advice, explanations, insights
 from payladder.periods import Period
-from payladder.plans import DEFAULT_PLAN, Plan
-from payladder.queries.results import recent_results, results_of
-from payladder.sources import Warehouse
+from payladder.plans import Plan
+from payladder.queries.results import Results
 
 
 def consultant_bonus(
@@ -17,13 +20,13 @@ def consultant_bonus(
     consultant_id: str | None = None,
     quarter: int | None = None,
     year: int | None = None,
-    plan: Plan = DEFAULT_PLAN,
+    plan: Plan | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Each consultant's result for a quarter and year, or their latest one unless both are given."""
-    warehouse = Warehouse(spark, location)
-    if quarter and year:
-        return insights.consultant_bonus(results_of(warehouse, plan, Period(year, quarter)), consultant_id)
-    return insights.consultant_bonus(recent_results(warehouse, plan), consultant_id)
+    results = Results(spark, location, plan, stored)
+    candidates = results.of(Period(year, quarter)) if quarter and year else results.recent()
+    return insights.consultant_bonus(candidates, consultant_id)
 
 
 def bonus_breakdown(
@@ -32,10 +35,11 @@ def bonus_breakdown(
     consultant_id: str | None = None,
     quarter: int | None = None,
     year: int | None = None,
-    plan: Plan = DEFAULT_PLAN,
+    plan: Plan | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Each consultant's bonus as its eight components in three categories."""
-    return insights.bonus_breakdown(consultant_bonus(spark, location, consultant_id, quarter, year, plan))
+    return insights.bonus_breakdown(consultant_bonus(spark, location, consultant_id, quarter, year, plan, stored))
 
 
 def improvement_recommendations(
@@ -43,68 +47,94 @@ def improvement_recommendations(
     location: str,
     consultant_id: str | None = None,
     plan_type: str | None = None,
-    plan: Plan = DEFAULT_PLAN,
+    plan: Plan | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """One piece of advice for each consultant whose latest result is below their role's top goal."""
-    latest = consultant_bonus(spark, location, consultant_id, plan=plan)
-    return advice.improvement_recommendations(latest, plan, plan_type)
+    results = Results(spark, location, plan, stored)
+    latest = insights.consultant_bonus(results.recent(), consultant_id)
+    return advice.improvement_recommendations(latest, results.plan, plan_type)
 
 
 def next_tier_gap(
-    spark: SparkSession, location: str, consultant_id: str | None = None, plan: Plan = DEFAULT_PLAN
+    spark: SparkSession, location: str, consultant_id: str | None = None, plan: Plan | None = None, stored: bool = False
 ) -> DataFrame:
     """How far each consultant is from the next and the top tier of their main bonus."""
-    return advice.next_tier_gap(consultant_bonus(spark, location, consultant_id, plan=plan), plan)
+    results = Results(spark, location, plan, stored)
+    return advice.next_tier_gap(insights.consultant_bonus(results.recent(), consultant_id), results.plan)
 
 
 def advisor_explanations(
-    spark: SparkSession, location: str, language: str = "es", plan: Plan = DEFAULT_PLAN
+    spark: SparkSession,
+    location: str,
+    language: str = "es",
+    consultant_id: str | None = None,
+    plan: Plan | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """A few sentences for each consultant on their latest bonus and how to raise it, in 'es' or 'en'."""
-    results = recent_results(Warehouse(spark, location), plan)
-    return explanations.advisor_explanations(results, plan, explanations.LANGUAGES[language])
+    results = Results(spark, location, plan, stored)
+    explained = explanations.advisor_explanations(results.recent(), results.plan, explanations.LANGUAGES[language])
+    return _only(explained, consultant_id)
 
 
 def plan_dashboard(
-    spark: SparkSession, location: str, period: Period | None = None, plan: Plan = DEFAULT_PLAN
+    spark: SparkSession, location: str, period: Period | None = None, plan: Plan | None = None, stored: bool = False
 ) -> DataFrame:
     """Head count, bonus range, attainment and efficiency per plan and period."""
-    return insights.plan_dashboard(results_of(Warehouse(spark, location), plan, period))
+    return insights.plan_dashboard(Results(spark, location, plan, stored).of(period))
 
 
 def compare_performance(
-    spark: SparkSession, location: str, period: Period | None = None, plan: Plan = DEFAULT_PLAN
+    spark: SparkSession,
+    location: str,
+    period: Period | None = None,
+    consultant_id: str | None = None,
+    plan: Plan | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Each consultant's bonus against the mean of their plan in the same period."""
-    return insights.compare_performance(results_of(Warehouse(spark, location), plan, period))
+    return _only(insights.compare_performance(Results(spark, location, plan, stored).of(period)), consultant_id)
 
 
 def bonus_leaderboard(
-    spark: SparkSession, location: str, period: Period | None = None, size: int = 10, plan: Plan = DEFAULT_PLAN
+    spark: SparkSession,
+    location: str,
+    period: Period | None = None,
+    size: int = 10,
+    plan: Plan | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """The best-paid consultants of each plan in each period."""
-    return insights.bonus_leaderboard(results_of(Warehouse(spark, location), plan, period), plan, size)
+    results = Results(spark, location, plan, stored)
+    return insights.bonus_leaderboard(results.of(period), results.plan, size)
 
 
-def bonus_trend(spark: SparkSession, location: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
+def bonus_trend(spark: SparkSession, location: str, plan: Plan | None = None, stored: bool = False) -> DataFrame:
     """Each consultant's bonus over time: change on the quarter before, year to date and last four quarters."""
-    return insights.bonus_trend(results_of(Warehouse(spark, location), plan))
+    return insights.bonus_trend(Results(spark, location, plan, stored).of())
 
 
-def payout_cost_rollup(spark: SparkSession, location: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
+def payout_cost_rollup(spark: SparkSession, location: str, plan: Plan | None = None, stored: bool = False) -> DataFrame:
     """Bonus cost by category for finance, per plan and quarter with quarter, year and grand totals."""
-    return insights.payout_cost_rollup(results_of(Warehouse(spark, location), plan))
+    return insights.payout_cost_rollup(Results(spark, location, plan, stored).of())
 
 
 def approx_bonus_percentiles(
-    spark: SparkSession, location: str, period: Period | None = None, plan: Plan = DEFAULT_PLAN
+    spark: SparkSession, location: str, period: Period | None = None, plan: Plan | None = None, stored: bool = False
 ) -> DataFrame:
     """The approximate spread of total bonuses per plan and period, for budgeting."""
-    return insights.bonus_percentiles(results_of(Warehouse(spark, location), plan, period))
+    return insights.bonus_percentiles(Results(spark, location, plan, stored).of(period))
 
 
 def tier_bunching(
-    spark: SparkSession, location: str, period: Period | None = None, plan: Plan = DEFAULT_PLAN
+    spark: SparkSession, location: str, period: Period | None = None, plan: Plan | None = None, stored: bool = False
 ) -> DataFrame:
     """How many consultants land just above and just below each step of their main ladder."""
-    return advice.tier_bunching(results_of(Warehouse(spark, location), plan, period), plan)
+    results = Results(spark, location, plan, stored)
+    return advice.tier_bunching(results.of(period), results.plan)
+
+
+def _only(rows: DataFrame, consultant_id: str | None) -> DataFrame:
+    """Applied last, so that the consultant is still compared with all of their peers."""
+    return rows if consultant_id is None else rows.where(f"consultant_id = {literal(consultant_id)}")

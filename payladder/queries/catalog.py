@@ -2,11 +2,11 @@
 
 import inspect
 
-from payladder.queries import advisor, audits, delivery, feeds, jobs, payouts, predictions, reports, streaming
+from payladder.queries import advisor, audits, delivery, feeds, jobs, payouts, predictions, reports, sales, streaming
 
 QUERIES = {
     name: function
-    for area in (jobs, feeds, payouts, reports, advisor, audits, delivery, streaming, predictions)
+    for area in (jobs, feeds, payouts, reports, advisor, sales, audits, delivery, streaming, predictions)
     for name, function in vars(area).items()
     if inspect.isfunction(function) and function.__module__ == area.__name__ and not name.startswith("_")
 }

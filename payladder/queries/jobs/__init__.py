@@ -5,17 +5,29 @@ To change a warehouse for good, call ``payladder.jobs`` or use the command line.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payladder.jobs import calculation, loads, profiles, publishing, tables
+from payladder.jobs import calculation, loads, profiles, publishing, tables, upkeep
+from payladder.operators.sales import DEFAULT_CHANNELS
 from payladder.periods import Period
 from payladder.plans import DEFAULT_PLAN, Plan
-from payladder.queries.defaults import CLOSE_DATE, CLOSE_PERIOD, CLOSE_TIME
-from payladder.queries.results import recent_results
+from payladder.queries.defaults import CLOSE_DATE, CLOSE_PERIOD, CLOSE_TIME, MONTH_ENDS
+from payladder.queries.results import Results
 from payladder.sources import Landing, Warehouse
-from payladder.sources.schemas import ASSIGNMENTS, DEAL_HISTORY, DEALS, HOURS, INPUTS, RESULTS, ROSTER, SURVEYS
+from payladder.sources.schemas import (
+    ASSIGNMENTS,
+    DEAL_CLIENTS,
+    DEAL_HISTORY,
+    DEALS,
+    HOURS,
+    INPUTS,
+    RESULTS,
+    ROSTER,
+    SURVEYS,
+)
 
 
 def create_warehouse_tables(spark: SparkSession, location: str) -> DataFrame:
@@ -39,6 +51,15 @@ def replace_deal_periods(spark: SparkSession, location: str, period: Period = CL
     return sandbox.read(DEALS).drop("client_name", "channel")
 
 
+def resolve_clients_and_channels(
+    spark: SparkSession, location: str, channels: Mapping[str, str] = DEFAULT_CHANNELS
+) -> DataFrame:
+    """The lookup of every won deal's client and channel, found from the stored deals and a mapping of sources."""
+    sandbox = Warehouse(spark, location).sandbox(borrow=[DEALS])
+    loads.resolve_clients_and_channels(Landing(spark, location), sandbox, channels)
+    return sandbox.read(DEAL_CLIENTS)
+
+
 def deal_stage_history(spark: SparkSession, location: str) -> DataFrame:
     """The dated history of each deal's stage, amount and owner, which settles disputes about commission."""
     sandbox = Warehouse(spark, location).sandbox()
@@ -78,7 +99,7 @@ def quarterly_bonuses(
     spark: SparkSession,
     location: str,
     period: Period | None = None,
-    run_time: datetime | None = CLOSE_TIME,
+    run_time: datetime | None = None,
     plan: Plan = DEFAULT_PLAN,
 ) -> DataFrame:
     """The results table: seven measures, eight payouts and their sum per eligible consultant and period."""
@@ -96,10 +117,23 @@ def quarter_close(
 ) -> DataFrame:
     """One period's results after closing it from the raw feeds: three loads, then the calculation."""
     sandbox = Warehouse(spark, location).sandbox(borrow=[ROSTER, ASSIGNMENTS], copy=[HOURS])
-    calculation.close_quarter(Landing(spark, location), sandbox, period, run_time, plan)
+    upkeep.close_quarter(Landing(spark, location), sandbox, period, run_time, plan)
     return sandbox.read(RESULTS)
 
 
+def refresh_warehouse(
+    spark: SparkSession, location: str, run_times: Sequence[datetime] = MONTH_ENDS, plan: Plan = DEFAULT_PLAN
+) -> DataFrame:
+    """The main figures of all results after a copy of the warehouse has been refreshed at each run time."""
+    sandbox = Warehouse(spark, location).sandbox()
+    tables.create_tables(sandbox, exports=location)
+    for run_time in run_times:
+        upkeep.refresh_warehouse(Landing(spark, location), sandbox, run_time, plan)
+    company = ("company_booking_total", "recurring_business_pct")
+    own = ("individual_tcv", "project_hours", "total_quarter_hours", "customer_satisfaction_score", "total_bonus")
+    return sandbox.read(RESULTS).select("consultant_id", "plan_type", "year", "quarter", *company, *own)
+
+
 def publish_validation_reports(
     spark: SparkSession, location: str, period: Period = CLOSE_PERIOD, plan: Plan = DEFAULT_PLAN
 ) -> DataFrame:
@@ -110,8 +144,7 @@ def publish_validation_reports(
 
 def export_advisor_profiles(spark: SparkSession, location: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
     """Export one JSON document per consultant, and sum up each document as it is read back."""
-    warehouse = Warehouse(spark, location)
-    sandbox = warehouse.sandbox()
-    sandbox.table(RESULTS).replace(recent_results(warehouse, plan))
+    sandbox = Warehouse(spark, location).sandbox()
+    sandbox.table(RESULTS).replace(Results(spark, location, plan).recent())
     profiles.export_advisor_profiles(sandbox, sandbox.location, plan)
     return profiles.summarize_profiles(profiles.read_advisor_profiles(spark, sandbox.location))

@@ -1,4 +1,5 @@
 FROM consultant_report
 UNION ALL BY NAME
-SELECT * EXCLUDE (latest, earliest) FROM {{ sound_entry_hours }} ANTI JOIN consultant_report USING (report_id)
+SELECT * EXCLUDE (latest, earliest, last_sound)
+FROM {{ sound_entry_hours }} ANTI JOIN consultant_report USING (report_id)
 WHERE latest

@@ -130,7 +130,7 @@ def satisfaction_mbo_bonus(
     warehouse = Warehouse(spark, location)
     periods = warehouse.periods(period)
     company = measures.per_period(periods, measures.satisfaction_terms(warehouse.read(SURVEYS)))
-    totals = payouts.with_company(measures.per_consultant(warehouse.read(ROSTER), periods), company)
+    totals = payouts.with_company(measures.per_consultant(warehouse.read(ROSTER), periods), company, periods)
     paid = payouts.mbo_bonus(payouts.customer_satisfaction_bonus(totals, plan), plan)
     shown = ("customer_satisfaction_score", "customer_satisfaction_bonus", "mbo_completed", "mbo_bonus")
     return as_results(paid, *_PAYEE, *shown)

@@ -8,7 +8,7 @@ from payladder.operators import reports
 from payladder.periods import Period
 from payladder.plans import DEFAULT_PLAN, Plan
 from payladder.queries.defaults import CLOSE_PERIOD
-from payladder.queries.results import results_of
+from payladder.queries.results import Results
 from payladder.sources import Warehouse
 from payladder.sources.schemas import ASSIGNMENTS, DEALS, HOURS, ROSTER, SURVEYS
 
@@ -91,7 +91,7 @@ def executive_summary(
 
 
 def payout_statement(
-    spark: SparkSession, location: str, period: Period | None = None, plan: Plan = DEFAULT_PLAN
+    spark: SparkSession, location: str, period: Period | None = None, plan: Plan | None = None, stored: bool = False
 ) -> DataFrame:
     """Every eligible consultant's payout components and total, rounded for payroll."""
-    return reports.payout_statement(results_of(Warehouse(spark, location), plan, period))
+    return reports.payout_statement(Results(spark, location, plan, stored).of(period))

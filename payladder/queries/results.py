@@ -1,27 +1,43 @@
-"""The results that queries report on: the stored table if the warehouse has one, or else a calculation on the fly."""
+"""The results that queries report on: calculated on the fly or, if asked for, read from the results table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+from heapq import nlargest
 
+from pyspark.sql import DataFrame, SparkSession
+
+from payladder.jobs.calculation import stored_plan
 from payladder.operators.payouts import quarterly_bonuses
 from payladder.periods import Period
-from payladder.plans import Plan
+from payladder.plans import DEFAULT_PLAN, Plan
 from payladder.queries.defaults import CLOSE_TIME
 from payladder.sources import Warehouse
 from payladder.sources.schemas import RESULTS
 
 
-def results_of(warehouse: Warehouse, plan: Plan, period: Period | None = None) -> DataFrame:
-    """The results of ``period``, or of all periods."""
-    if warehouse.table(RESULTS).exists():
-        return warehouse.read(RESULTS, period)
-    wanted = [listed for listed in warehouse.periods() if period in (None, listed)]
-    return quarterly_bonuses(warehouse.pay_inputs(), wanted, plan, run_time=CLOSE_TIME)
+class Results:
+    """What ``plan`` pays on the tables at ``location``, or with ``stored`` what was last calculated there.
+
+    Stored results come with their own plan, so another one is refused rather than silently left unapplied.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, plan: Plan | None = None, stored: bool = False) -> None:
+        if stored and plan is not None:
+            raise ValueError("A plan cannot be applied to stored results: calculate with it, or leave it out")
+        self._warehouse, self._stored = Warehouse(spark, location), stored
+        self.plan = stored_plan(self._warehouse) if stored else plan or DEFAULT_PLAN
+
+    def of(self, period: Period | None = None) -> DataFrame:
+        """The results of ``period``, or of all periods."""
+        if self._stored:
+            return self._warehouse.read(RESULTS, period)
+        calendar = self._warehouse.periods()
+        return self._calculate(calendar if period is None else [period] if period in calendar else [])
 
+    def recent(self) -> DataFrame:
+        """Results that include everyone's latest. A calculation pays everyone in every period, so its last will do."""
+        return self.of() if self._stored else self._calculate(nlargest(1, self._warehouse.periods()))
 
-def recent_results(warehouse: Warehouse, plan: Plan) -> DataFrame:
-    """Results that include everyone's latest. A calculation pays everyone in every period, so its last will do."""
-    if warehouse.table(RESULTS).exists():
-        return warehouse.read(RESULTS)
-    return quarterly_bonuses(warehouse.pay_inputs(), warehouse.periods()[-1:], plan, run_time=CLOSE_TIME)
+    def _calculate(self, periods: Collection[Period]) -> DataFrame:
+        return quarterly_bonuses(self._warehouse.pay_inputs(), periods, self.plan, run_time=CLOSE_TIME)

@@ -19,11 +19,6 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(target)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    system, target = _locate(spark, path)
-    return system.getContentSummary(target).getLength()
-
-
 def same_place(spark: SparkSession, first: str, second: str) -> bool:
     (first_system, first_target), (second_system, second_target) = _locate(spark, first), _locate(spark, second)
     return first_system.makeQualified(first_target).equals(second_system.makeQualified(second_target))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payladder.sources import files
 from payladder.sources.schemas import FeedSpec, TableSpec
+from payladder.sources.table import Table
 
 # A bad body is data and gets quarantined. A bad line around it means that the file itself is damaged.
 _JSON_LINES = {"mode": "FAILFAST"}
@@ -18,9 +19,6 @@ _ANY_AGE = {"maxFileAge": "36500d"}
 # Spark's default for instants in JSON stops at milliseconds.
 MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-_BYTES_WORTH_A_TASK = 200_000
-_BYTES_THAT_FILL_A_CORE = 1_500_000
-
 
 @dataclass(frozen=True)
 class Landing:
@@ -34,12 +32,17 @@ class Landing:
 
     def read(self, spec: FeedSpec | TableSpec) -> DataFrame:
         path, file_format = self._find(spec)
-        rows = self.spark.read.load(path, file_format, spec.schema, **_JSON_LINES).select(*spec.schema.names)
-        return self._spread(rows, path) if isinstance(spec, FeedSpec) and file_format == "parquet" else rows
+        return self.spark.read.load(path, file_format, spec.schema, **_JSON_LINES).select(*spec.schema.names)
 
     def stream(self, spec: FeedSpec | TableSpec, files_per_batch: int | None = None) -> DataFrame:
-        """The same rows as a stream of newly landed files, oldest first. Files must never be rewritten."""
+        """The same rows as a stream of newly landed files, oldest first.
+
+        Files must only ever be added. A warehouse table is refused, since its rows would count again whenever a
+        job rewrites them.
+        """
         path, file_format = self._find(spec)
+        if isinstance(spec, TableSpec) and Table(self.spark, path, spec).is_managed():
+            raise ValueError(f"Jobs rewrite {path}, so it cannot be streamed: land new rows in a folder of their own")
         if files.is_file(self.spark, path):
             # A stream watches a folder or a pattern, so a single file is named by a pattern.
             path = f"{self.location}/{{{spec.name}.{file_format}}}"
@@ -52,13 +55,6 @@ class Landing:
         path = f"{self.location}/{spec.name}.json"
         rows.select(*spec.schema.names).write.json(path, mode="append", timestampFormat=MICROSECONDS)
 
-    def _spread(self, pages: DataFrame, path: str) -> DataFrame:
-        """Spark sizes tasks by stored bytes, so it would parse a small, well-compressed feed on one or two cores."""
-        cores = self.spark.sparkContext.defaultParallelism
-        stored = files.size(self.spark, path)
-        tasks = min(cores, stored // _BYTES_WORTH_A_TASK)
-        return pages.repartition(tasks) if tasks > 1 and stored < cores * _BYTES_THAT_FILL_A_CORE else pages
-
     def _find(self, spec: FeedSpec | TableSpec) -> tuple[str, str]:
         stem = f"{self.location}/{spec.name}"
         formats = [name for name in ("json", "parquet") if files.exists(self.spark, f"{stem}.{name}")]

@@ -19,11 +19,15 @@ def columns(**types: T.DataType) -> T.StructType:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table. One that is ``by_period`` is partitioned by year and quarter."""
+    """A stored table. One that is ``by_period`` is partitioned by year and quarter.
+
+    If it is also ``segmented``, each of its files lies in a partition of its own, so that Spark can rewrite it alone.
+    """
 
     name: str
     schema: T.StructType
     by_period: bool = False
+    segmented: bool = False
 
 
 @dataclass(frozen=True)
@@ -98,6 +102,7 @@ HOURS = TableSpec(
         week_number=INTEGER,
     ),
     by_period=True,
+    segmented=True,
 )
 
 CALENDAR = TableSpec(
@@ -170,6 +175,10 @@ DEAL_HISTORY = TableSpec(
     ),
 )
 
+DEAL_CLIENTS = TableSpec(
+    "deal_clients", columns(deal_id=TEXT, client_name=TEXT, matched_by=TEXT, candidate_count=INTEGER, channel=TEXT)
+)
+
 IDENTITIES = TableSpec("identity_map", columns(source_key=TEXT, consultant_id=TEXT))
 
 PROJECT_RULES = TableSpec("project_rules", columns(priority=INTEGER, feed=TEXT, keyword=TEXT, project_id=TEXT))

@@ -1,6 +1,8 @@
-"""A Parquet table with a declared schema, and the four ways in which jobs change one.
+"""A Parquet table with a declared schema, and the ways in which jobs change one.
 
-A table has one writer at a time. Batches may bring extra columns, but never drop or retype one.
+A table has one writer at a time. Batches may bring extra columns, but never drop or retype one. A change that
+could lose the only copy of some rows is first staged and noted in a journal, from which the next change to the
+table completes it. The journal and the table's notes lie beside it, under ``_tables``.
 """
 
 from __future__ import annotations
@@ -8,16 +10,17 @@ from __future__ import annotations
 import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from payladder.functions.expressions import Sql
-from payladder.periods import PERIOD, Period, outside, periods_of, within
+from payladder.functions.expressions import Sql, literal, with_columns
+from payladder.periods import PERIOD, Period, outside, within
+from payladder.relational.grouping import stack
 from payladder.relational.joins import lookup, rows_for
 from payladder.sources import files
-from payladder.sources.schemas import TableSpec
+from payladder.sources.schemas import TEXT, TableSpec, columns
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -35,6 +38,10 @@ class Table:
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
+    def is_managed(self) -> bool:
+        """Whether jobs have written to it, and so may rewrite its files."""
+        return files.exists(self.spark, self._state_folder)
+
     def read(self) -> DataFrame:
         """The declared columns, in declared order. A missing table is an error rather than an empty one."""
         return self._scan(self.path, self.spec.schema)
@@ -48,7 +55,7 @@ class Table:
         return self.spark.range(0).selectExpr(*nulls).limit(0)
 
     def read_widened(self) -> DataFrame:
-        """The declared columns, followed by those that batches have added. This reads every file's footer."""
+        """The declared columns, followed by those that batches have added."""
         added = self._added_fields()
         return self._scan(self.path, StructType([*self.spec.schema, *added])) if added else self.read_or_empty()
 
@@ -58,132 +65,189 @@ class Table:
         declared = self.spec.schema.names
         return batch.selectExpr(*declared, *(f"`{name}`" for name in batch.columns if name not in declared))
 
+    def notes(self) -> dict[str, Any]:
+        """What jobs have noted about the stored rows, such as how far they have loaded. A replace clears it."""
+        return files.read_note(self.spark, self._notes) or {}
+
+    def note(self, **notes: Any) -> None:
+        files.write_note(self.spark, self._notes, self.notes() | notes)
+
     def replace(self, batch: DataFrame) -> None:
-        """Replace all rows."""
+        """Replace all rows. The old ones stay until the new ones are complete."""
         self._protect_exports()
-        self._writer(batch).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        rows, notes = self._laid_out(batch), {"added": self._extra_fields(batch).jsonValue()}
+        if self.exists():
+            self._stage_and_publish(rows, None, notes)
+            return
+        files.write_note(self.spark, self._journal, {"stage": None})
+        self._overwrite(rows, None)
+        self._finish(notes)
 
     def append(self, batch: DataFrame) -> None:
         """Add rows as new files, leaving the stored ones untouched."""
         self._prepare_for(batch)
         # A killed append leaves task output behind, and the next job with the same attempt id would commit it.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        self._writer(batch).mode("append").options(**attempt).parquet(self.path)
+        self._writer(self._laid_out(batch)).mode("append").options(**attempt).parquet(self.path)
 
     def replace_periods(self, batch: DataFrame, periods: Iterable[Period] = ()) -> None:
         """Replace every period that ``batch`` has rows for, and ``periods`` even if it has none."""
-        self._require_periods()
+        self._require_plain_periods()
         self._prepare_for(batch)
-        self._overwrite_periods(batch, periods)
+        self._overwrite(self._laid_out(batch), periods)
+
+    def rewrite_periods(self, rows: DataFrame, periods: Iterable[Period], **notes: Any) -> None:
+        """Replace ``periods`` by ``rows`` that were derived from them. The ``notes`` take effect with the rows."""
+        self._require_plain_periods()
+        self._prepare_for(rows)
+        self._stage_and_publish(self.conform(rows), list(periods), self.notes() | notes)
 
-    def merge(self, batch: DataFrame, keys: Sequence[str], *, keep: Sql = "true") -> None:
+    def merge(
+        self, batch: DataFrame, keys: Sequence[str], *, keep: Sql = "true", outdated: DataFrame | None = None
+    ) -> None:
         """Let ``batch`` replace the stored rows with the same ``keys``, in whichever period they are.
 
-        The batch has one row per key and is read several times, so cache it. Rows that fail ``keep``
-        remove their stored rows and insert nothing. Periods in which nothing is replaced are only
-        appended to, so a few late rows do not cause an old quarter to be rewritten.
+        Rows that fail ``keep`` remove their stored rows and insert nothing. So do keys that are only in
+        ``outdated``, which if given also has those of the batch. Both are read several times, so cache them.
+        Only the segments, or else the periods, in which something is replaced are rewritten.
         """
-        self._require_periods()
+        if not self.spec.by_period:
+            raise ValueError(f"{self.spec.name} is not stored by period")
         self._prepare_for(batch)
-        batch, stored = self.conform(batch), self.read_widened()
-        destinations = batch.selectExpr(*keys, "struct(year, quarter) AS destination")
-        moves = lookup(rows_for(stored, batch, keys), destinations, keys)
-        touched = periods_of(moves.selectExpr("inline(array(struct(year, quarter), destination))"))
-
-        inserted = batch.where(keep)
-        self.append(outside(inserted, touched))
-        if touched:
-            bystanders = lookup(within(stored, touched), batch.select(*keys), keys, "anti")
-            self._rewrite(bystanders.unionByName(within(inserted, touched), allowMissingColumns=True), touched)
-
-    def has_pending_merge(self) -> bool:
-        """Whether a merge is being published or was stopped while it was, so that rows may be missing."""
-        return self.spec.by_period and bool(files.read_note(self.spark, self._journal))
-
-    def complete_pending_merge(self) -> None:
-        """Publish the merge that the journal names, if any."""
-        if pending := files.read_note(self.spark, self._journal):
-            staged = self._scan(f"{self._merge_folder}/{pending['stage']}/rows", StructType.fromJson(pending["schema"]))
-            self._overwrite_periods(staged, [Period(*period) for period in pending["periods"]])
-            files.write_note(self.spark, self._journal, None)
+        inserted = self.conform(batch).where(keep)
+        if not self.exists():
+            self.append(inserted)
+            return
+
+        outdated = batch if outdated is None else outdated
+        segment = columns(segment=TEXT) if self.spec.segmented else []
+        stored = self._scan(self.path, StructType([*self.spec.schema, *self._added_fields(), *segment]))
+        affected = rows_for(stored, outdated, keys)
+        if not self.spec.segmented:
+            # A row that moves must leave one period and reach the other in the same change.
+            affected = stack([affected, lookup(inserted, affected.select(*keys).distinct(), keys, "semi")])
+        # There are no more of these than folders, which Spark has listed already.
+        parts = [tuple(part) for part in affected.select(*self._layout).distinct().collect()]
+        if not parts:
+            self.append(inserted)
+            return
+
+        periods = {Period(*part[:2]) for part in parts}
+        bystanders = lookup(within(stored, periods), outdated.select(*keys), keys, "anti")
+        if self.spec.segmented:
+            listed = ", ".join(literal(part[2]) for part in parts)
+            rewritten = [bystanders.where(f"segment IN ({listed})"), self._laid_out(inserted)]
+        else:
+            self.append(outside(inserted, periods))
+            rewritten = [bystanders, within(inserted, periods)]
+        self._stage_and_publish(stack(rewritten), parts, self.notes())
+
+    def has_pending_change(self) -> bool:
+        """Whether a change is being published or was stopped while it was, so that rows may be missing."""
+        return bool(files.read_note(self.spark, self._journal))
+
+    def complete_pending_change(self) -> None:
+        """Publish the change that the journal names, if any."""
+        if not (pending := files.read_note(self.spark, self._journal)):
+            return
+        if pending["stage"] is None:
+            raise ValueError(f"The first load of {self.spec.name} has not finished: run it again if it stopped")
+        staged = self._scan(f"{self._state_folder}/{pending['stage']}/rows", StructType.fromJson(pending["schema"]))
+        self._overwrite(staged.hint("rebalance", *self._layout) if self._layout else staged, pending["parts"])
+        self._finish(pending["notes"])
 
     @property
-    def _merge_folder(self) -> str:
-        return f"{self.path}/_merge"
+    def _layout(self) -> tuple[str, ...]:
+        return (*PERIOD, "segment") if self.spec.segmented else PERIOD if self.spec.by_period else ()
+
+    @property
+    def _state_folder(self) -> str:
+        parent, _, name = self.path.rpartition("/")
+        return f"{parent}/_tables/{name.removesuffix('.parquet')}"
 
     @property
     def _journal(self) -> str:
-        return f"{self._merge_folder}/pending.json"
+        return f"{self._state_folder}/pending.json"
+
+    @property
+    def _notes(self) -> str:
+        return f"{self._state_folder}/notes.json"
 
     def _prepare_for(self, batch: DataFrame) -> None:
+        """Check a batch's extra columns against those added before, and record new ones even if it has no rows."""
         self._protect_exports()
-        self.complete_pending_merge()
-        self._widen(batch)
+        self.complete_pending_change()
+        known = self._added_fields()
+        self._require(batch, [*self.spec.schema, *(field for field in known if field.name in batch.columns)])
+        new = [field for field in self._extra_fields(batch) if field.name not in known.names]
+        if new or not self.is_managed():
+            self.note(added=StructType([*known, *new]).jsonValue())
 
-    def _require_periods(self) -> None:
-        if not self.spec.by_period:
-            raise ValueError(f"{self.spec.name} is not stored by period")
+    def _require_plain_periods(self) -> None:
+        if self._layout != PERIOD:
+            raise ValueError(f"{self.spec.name} is not stored in one folder per period")
 
     def _protect_exports(self) -> None:
         unpartitioned = self.spec.by_period and files.any_parquet_file(self.spark, self.path)
         if unpartitioned or files.is_file(self.spark, self.path):
             raise ValueError(f"{self.path} is a plain export and read-only: load it into a warehouse first")
 
-    def _widen(self, batch: DataFrame) -> None:
-        """Check a batch's extra columns against those added before, and record new ones even if it has no rows."""
-        extra = set(batch.columns) - set(self.spec.schema.names)
-        known = [field for field in self._added_fields() if field.name in extra] if extra else []
-        self._require(batch, [*self.spec.schema, *known])
-        if self.spec.by_period and len(known) < len(extra):
-            batch.drop(*PERIOD).limit(0).write.parquet(self._period_folder(Period(None, None)), mode="append")
-
-    def _rewrite(self, rows: DataFrame, periods: Sequence[Period]) -> None:
-        """Replace ``periods`` by ``rows`` that were derived from them.
-
-        A stop half-way would lose the only copy, so the rows are first staged and noted in a journal,
-        from which the next change to the table completes the job.
-        """
-        stage = files.OwnFolder(self.spark, self._merge_folder, "stage")
-        rows.write.parquet(f"{stage.path}/rows")
-        entry = {"stage": stage.name, "schema": rows.schema.jsonValue(), "periods": periods}
+    def _stage_and_publish(self, rows: DataFrame, parts: Sequence[tuple] | None, notes: dict[str, Any]) -> None:
+        stage = files.OwnFolder(self.spark, self._state_folder, "stage")
+        try:
+            rows.write.parquet(f"{stage.path}/rows")
+        except Exception:
+            stage.remove()
+            raise
+        entry = {"stage": stage.name, "schema": rows.schema.jsonValue(), "parts": parts, "notes": notes}
         files.write_note(self.spark, self._journal, entry)
-        self.complete_pending_merge()
+        self.complete_pending_change()
         stage.remove()
 
-    def _overwrite_periods(self, batch: DataFrame, periods: Iterable[Period]) -> None:
+    def _overwrite(self, rows: DataFrame, parts: Iterable[Sequence] | None) -> None:
+        """Overwrite the partitions that ``rows`` fall in and the listed ``parts``, or with ``None`` the whole table."""
         # A dynamic overwrite keeps the old rows until the new ones are complete, but passes over
-        # periods without new rows. Those are the ones whose old files outlive it.
-        folders = [self._period_folder(period) for period in periods] if self.exists() else []
+        # partitions without new rows. Those are the ones whose old files outlive it.
+        folders = [self._folder_of(part) for part in parts] if parts and self.exists() else []
         old_files = {folder: files.any_parquet_file(self.spark, folder) for folder in folders}
-        self._writer(batch).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        extent = "static" if parts is None else "dynamic"
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", extent).parquet(self.path)
         for folder, old_file in old_files.items():
             if old_file and files.exists(self.spark, old_file):
-                batch.drop(*PERIOD).limit(0).write.mode("overwrite").parquet(folder)
+                rows.drop(*self._layout).limit(0).write.mode("overwrite").parquet(folder)
+
+    def _finish(self, notes: dict[str, Any]) -> None:
+        files.write_note(self.spark, self._notes, notes)
+        files.write_note(self.spark, self._journal, None)
 
-    def _period_folder(self, period: Period) -> str:
-        year, quarter = (_NULL_PARTITION if part is None else int(part) for part in period)
-        return f"{self.path}/year={year}/quarter={quarter}"
+    def _folder_of(self, part: Sequence) -> str:
+        values = (_NULL_PARTITION if value is None else value for value in part)
+        return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self._layout, values, strict=True))])
 
-    def _writer(self, batch: DataFrame) -> DataFrameWriter:
+    def _laid_out(self, batch: DataFrame) -> DataFrame:
         rows = self.conform(batch)
-        if not self.spec.by_period:
-            return rows.write
-        # Rebalancing splits a large period over many tasks and gathers a small one into a single file.
-        return rows.hint("rebalance", *PERIOD).write.partitionBy(*PERIOD)
+        if self.spec.by_period:
+            # Rebalancing splits a large period over many tasks and gathers a small one into a single file.
+            rows = rows.hint("rebalance", *PERIOD)
+        if self.spec.segmented:
+            load = literal(f"s{secrets.token_hex(6)}")
+            rows = with_columns(rows, segment=f"concat_ws('-', {load}, spark_partition_id(), year, 'q', quarter)")
+        return rows
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.partitionBy(*self._layout) if self._layout else rows.write
 
     def _scan(self, path: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path).selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def _added_fields(self) -> list[StructField]:
-        if not self.exists():
-            return []
-        try:
-            stored = self.spark.read.option("mergeSchema", True).parquet(self.path).schema
-        except AnalysisException as error:
-            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-                return []
-            raise
-        return [field for field in stored if field.name not in self.spec.schema.names]
+    def _added_fields(self) -> StructType:
+        return StructType.fromJson(self.notes().get("added", {"fields": []}))
+
+    def _extra_fields(self, batch: DataFrame) -> StructType:
+        extra = {field.name: field.dataType for field in batch.schema if field.name not in self.spec.schema.names}
+        if self.spec.segmented and "segment" in extra:
+            raise BatchRefused(f"{self.spec.name}: the column name 'segment' is reserved")
+        return columns(**extra)
 
     def _require(self, batch: DataFrame, fields: Iterable[StructField]) -> None:
         offered = dict(batch.dtypes)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from payladder.periods import Period, calendar_periods, within
+from payladder.relational.joins import lookup
 from payladder.sources.schemas import ASSIGNMENTS, CALENDAR, DEALS, HOURS, INPUTS, ROSTER, SURVEYS, FeedSpec, TableSpec
 from payladder.sources.scratch import scratch_folder
 from payladder.sources.table import Table
@@ -42,8 +43,8 @@ class Warehouse:
     def read(self, spec: TableSpec, period: Period | None = None) -> DataFrame:
         """A table's rows, or just those of ``period``."""
         table = self.borrowed.get(spec, self.table(spec))
-        if table.has_pending_merge():
-            raise ValueError(f"A merge into {spec.name} has not finished: wait for it, or run it again if it stopped")
+        if table.has_pending_change():
+            raise ValueError(f"A change to {spec.name} has not finished: wait for it, or run it again if it stopped")
         return within(table.read(), [period] if period else None)
 
     def inputs(self) -> dict[str, DataFrame]:
@@ -52,14 +53,23 @@ class Warehouse:
     def pay_inputs(self) -> PayInputs:
         return PayInputs(*(self.read(spec) for spec in (ROSTER, DEALS, ASSIGNMENTS, HOURS, SURVEYS)))
 
-    def periods(self, only: Period | None = None) -> list[Period]:
+    def periods(self, only: Period | None = None) -> Collection[Period]:
         """The periods to work on: the one asked for, in the calendar or not, or else the whole calendar."""
         return [only] if only else calendar_periods(self.read(CALENDAR))
 
-    def quarantine(self, feed: FeedSpec, records: DataFrame) -> DataFrame:
-        """Replace the feed's quarantine with those ``records`` that have a ``reason``, and return it."""
+    def quarantine(self, feed: FeedSpec, records: DataFrame, *, keep_earlier: bool = False) -> DataFrame:
+        """Store those ``records`` that have a ``reason`` as the feed's quarantine, and return all of it.
+
+        A load that read only part of the feed must ``keep_earlier`` rejects. None is then stored twice.
+        """
         table = self.table(feed.quarantine)
-        table.replace(records.where("reason IS NOT NULL").select(*table.spec.schema.names))
+        rejects = records.where("reason IS NOT NULL").select(*table.spec.schema.names)
+        if keep_earlier:
+            table.complete_pending_change()
+            places = table.read_or_empty().select(*feed.locator.names)
+            table.append(lookup(rejects, places, feed.locator.names, "anti", nulls_match=True))
+        else:
+            table.replace(rejects)
         return table.read()
 
     def sandbox(self, *, borrow: Iterable[TableSpec] = (), copy: Iterable[TableSpec] = ()) -> Warehouse:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from payladder.functions.exact import dollars, double
+from payladder.functions.exact import cents, dollars, double
 from payladder.functions.expressions import named
 from payladder.operators.deals import IS_WON, describe_deals
 from payladder.operators.measures import AMOUNT_CENTS, with_targets
@@ -17,9 +17,10 @@ from payladder.periods import PERIOD
 from payladder.plans import DEFAULT_PLAN, Plan
 from payladder.relational.grouping import stack, tally
 from payladder.sources import Landing, Warehouse, crm
+from payladder.sources.batches import BatchLog
 from payladder.sources.schemas import DEAL_DETAILS, DEAL_PAGES, INTEGER, NUMBER, TEXT, TableSpec, columns
 from payladder.streaming.ledger import LANDING_ORDER, post_batch
-from payladder.streaming.runner import CATCH_UP, BatchLog, Schedule, start, state_folder
+from payladder.streaming.runner import CATCH_UP, Schedule, start, state_folder
 
 COMPANY_BOOKING = TableSpec(
     "live_company_booking",
@@ -100,13 +101,14 @@ def _pairs(with_records: DataFrame, with_details: DataFrame) -> DataFrame:
     return records.join(details, ["deal_id", "day"]).where(f"landed - page_landed BETWEEN 0 AND {_PAIRING_MICROS}")
 
 
-def _booking_totals(postings: DataFrame, plan: Plan) -> DataFrame:
+def _booking_totals(stored: DataFrame, postings: DataFrame, plan: Plan) -> DataFrame:
+    so_far = named(booking_cents=cents("company_booking_total"), recurring_cents=cents("recurring_booking"))
     terms = named(
         won_deals="sign",
         booking_cents="sign * amount_cents",
         recurring_cents="IF(is_recurring_business, sign * amount_cents, 0)",
     )
-    totals = tally(PERIOD, postings.select(*PERIOD, *terms)).where("won_deals > 0")
+    totals = tally(PERIOD, stored.select(*PERIOD, "won_deals", *so_far), postings.select(*PERIOD, *terms))
     shown = named(recurring_booking=dollars("recurring_cents"), company_booking_bonus=double("company_booking_bonus"))
-    paid = company_booking_bonus(with_targets(totals, plan), plan)
+    paid = company_booking_bonus(with_targets(totals.where("won_deals > 0"), plan), plan)
     return paid.select(*PERIOD, "won_deals", "company_booking_total", *shown)

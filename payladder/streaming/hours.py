@@ -13,9 +13,10 @@ from payladder.operators.matching import resolve_consultant
 from payladder.operators.measures import ASSIGNMENT, LOGGED_MS, SOW_MS
 from payladder.operators.time_entries import check_entries, normalize_time_entries
 from payladder.periods import PERIOD
-from payladder.relational.grouping import first_per
+from payladder.relational.grouping import first_per, tally
 from payladder.relational.joins import rows_for
 from payladder.sources import Landing, Warehouse
+from payladder.sources.batches import BatchLog
 from payladder.sources.documents import raw_only_if_rejected
 from payladder.sources.schemas import (
     ASSIGNMENTS,
@@ -33,7 +34,7 @@ from payladder.sources.schemas import (
 from payladder.sources.scratch import cached
 from payladder.sources.time_tracker import entry_records
 from payladder.streaming.ledger import LANDING_ORDER, post_batch
-from payladder.streaming.runner import CATCH_UP, BatchLog, Schedule, start, state_folder
+from payladder.streaming.runner import CATCH_UP, Schedule, start, state_folder, with_settings
 
 STREAM_QUARANTINE = TableSpec("quarantine/time_entry_stream", TIME_PAGES.quarantine.schema)
 
@@ -66,6 +67,14 @@ SOW_ALERTS = TableSpec(
     by_period=True,
 )
 
+# A total for every pair that ever logged time would outgrow the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_time_entries(landing: Landing, warehouse: Warehouse, schedule: Schedule = CATCH_UP) -> StreamingQuery:
     """Append each entry to the hours table once, from its first sound record. Edits are left to the upsert.
@@ -107,6 +116,7 @@ def stream_weekly_hours(landing: Landing, warehouse: Warehouse, schedule: Schedu
 def stream_sow_alerts(landing: Landing, warehouse: Warehouse, schedule: Schedule = CATCH_UP) -> StreamingQuery:
     """Keep a list of assignments that are over their statement of work, from hours rows as they land.
 
+    Rows land in new files with the hours table's columns, and a correction is a row with negative hours.
     Each batch looks at the pairs whose total it changed, and opens, updates or withdraws their alerts.
     """
 
@@ -117,7 +127,8 @@ def stream_sow_alerts(landing: Landing, warehouse: Warehouse, schedule: Schedule
                 warehouse.table(SOW_ALERTS).merge(standing, ASSIGNMENT, keep="hours_over > 0")
 
     totals = (
-        landing.stream(HOURS, schedule.files_per_batch)
+        with_settings(landing, _STATE_ON_DISK)
+        .stream(HOURS, schedule.files_per_batch)
         .where(all_present(ASSIGNMENT))
         .groupBy(*ASSIGNMENT)
         .agg(*named(logged_ms=f"sum(coalesce({LOGGED_MS}, 0))"))
@@ -134,6 +145,8 @@ def _against_limits(totals: DataFrame, assignments: DataFrame) -> DataFrame:
     return limits.join(totals, list(ASSIGNMENT), "right").select(*ASSIGNMENT, *shown, *PERIOD)
 
 
-def _weekly_totals(postings: DataFrame) -> DataFrame:
-    sums = named(entry_count="sum(sign)", logged_hours=hours("sum(sign * duration_ms)"))
-    return postings.groupBy("consultant_id", "week_start_date", *PERIOD).agg(*sums).where("entry_count > 0")
+def _weekly_totals(stored: DataFrame, postings: DataFrame) -> DataFrame:
+    week = ("consultant_id", "week_start_date", *PERIOD)
+    so_far = stored.select(*week, "entry_count", *named(logged_ms=LOGGED_MS))
+    totals = tally(week, so_far, postings.select(*week, *named(entry_count="sign", logged_ms="sign * duration_ms")))
+    return with_columns(totals.where("entry_count > 0"), logged_hours=hours("logged_ms")).drop("logged_ms")

@@ -1,7 +1,7 @@
 """Running totals over records that can be edited or withdrawn by a later version.
 
 Streaming aggregations can only add. A ledger also takes back: when a record is superseded, its old
-version is posted again with the opposite sign, so any total is a plain sum over the ledger.
+version is posted again with the opposite sign, so any total changes by a plain sum of postings.
 """
 
 from __future__ import annotations
@@ -14,30 +14,43 @@ from payladder.periods import periods_of, within
 from payladder.relational.grouping import first_per
 from payladder.relational.joins import rows_for
 from payladder.sources import Table
+from payladder.sources.batches import BatchLog
 from payladder.sources.scratch import cached
-from payladder.streaming.runner import BatchLog
 
 LANDING_ORDER = "struct(fetched_at, page_id, position)"
 
 
 def post_batch(
-    versions: DataFrame, batch_id: int, state: str, totals: Table, summarize: Callable[[DataFrame], DataFrame]
+    versions: DataFrame, batch_id: int, state: str, totals: Table, add_up: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
-    """Post a batch of record versions, and rewrite the periods of ``totals`` that they touch.
+    """Post a batch of record versions, and apply what they change to the periods of ``totals`` that they touch.
 
     Each version has an ``id``, its ``landed`` order, whether it ``counts``, and its period. The latest
-    to have landed stands, whichever batch brought it. ``summarize`` turns the postings that count,
-    each with a ``sign`` of 1 or -1, into rows of ``totals``.
+    to have landed stands, whichever batch brought it. ``add_up`` turns rows of ``totals`` and new postings
+    that count, each with a ``sign`` of 1 or -1, into new rows of ``totals``.
+
+    Earlier postings are never added up again, and are searched only in the ranges of the batch's ids.
     """
+    totals.complete_pending_change()
+    applied = totals.notes().get("batch")
+    if applied == batch_id:
+        return
+
     signed = versions.where("id IS NOT NULL").selectExpr("*", "1 AS sign")
     ledger = BatchLog(totals.spark, f"{state}/ledger", signed.schema)
-    earlier = ledger.before(batch_id)
-    with cached(_latest(signed)) as incoming:
-        standing = _latest(rows_for(earlier.where("sign = 1"), incoming, ["id"]))
-        posted = ledger.write(_postings(incoming, standing), batch_id)
-    if touched := periods_of(posted.where("counts")):
-        postings = within(earlier.unionByName(posted), touched).where("counts")
-        totals.replace_periods(summarize(postings), touched)
+    if batch_id == 0:
+        posted = ledger.write(_latest(signed), batch_id)
+    else:
+        with cached(_latest(signed)) as incoming:
+            standing = _latest(rows_for(ledger.before(batch_id).where("sign = 1"), incoming, ["id"]))
+            posted = ledger.write(_postings(incoming, standing).sortWithinPartitions("id"), batch_id)
+
+    changes = posted.where("counts")
+    if applied is None:
+        totals.replace_periods(add_up(totals.no_rows(), changes))
+        totals.note(batch=batch_id)
+    elif touched := periods_of(changes):
+        totals.rewrite_periods(add_up(within(totals.read(), touched), changes), touched, batch=batch_id)
 
 
 def _latest(versions: DataFrame) -> DataFrame:

@@ -1,16 +1,14 @@
-"""What all streaming jobs share: their schedule, their checkpoint and tables that grow batch by batch."""
+"""What all streaming jobs share: their schedule, their checkpoint and the settings of their state."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from payladder.sources import Landing, Table, Warehouse
-from payladder.sources.schemas import INTEGER, TableSpec, columns
+from payladder.sources import Landing, Warehouse
 
 
 @dataclass(frozen=True)
@@ -29,16 +27,14 @@ def state_folder(warehouse: Warehouse, job: str) -> str:
     return f"{warehouse.location}/_streams/{job}"
 
 
-def with_state_partitions(landing: Landing, partitions: int) -> Landing:
-    """``landing`` on a sibling session, whose streams keep their state in this many partitions.
-
-    A stream otherwise commits one state store per shuffle partition in every batch, however little it holds.
-    """
+def with_settings(landing: Landing, settings: Mapping[str, str]) -> Landing:
+    """``landing`` on a sibling session, whose streams keep their state by these ``settings`` and no one else's do."""
     sibling = landing.spark.newSession()
     for key, value in landing.spark.conf.getAll.items() - sibling.conf.getAll.items():
         if sibling.conf.isModifiable(key) or not key.startswith("spark."):
             sibling.conf.set(key, value)
-    sibling.conf.set("spark.sql.shuffle.partitions", partitions)
+    for key, value in settings.items():
+        sibling.conf.set(key, value)
     return Landing(sibling, landing.location)
 
 
@@ -52,23 +48,3 @@ def start(
     trigger = {"processingTime": schedule.every} if schedule.every else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(apply_batch).trigger(**trigger)
     return writer.option("checkpointLocation", f"{state}/checkpoint").start()
-
-
-@dataclass(frozen=True)
-class BatchLog:
-    """A table with one partition per batch. A batch that is applied again overwrites its own partition."""
-
-    spark: SparkSession
-    path: str
-    schema: StructType
-
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch's rows, and return them as stored."""
-        partition = f"{self.path}/batch={batch_id}"
-        rows.select(*self.schema.names).write.parquet(partition, mode="overwrite")
-        return self.spark.read.schema(self.schema).parquet(partition)
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of earlier batches, without anything that a stopped attempt at this one has left."""
-        spec = TableSpec(self.path, StructType([*self.schema, *columns(batch=INTEGER)]))
-        return Table(self.spark, self.path, spec).read_or_empty().where(f"batch < {batch_id:d}").drop("batch")

@@ -9,7 +9,7 @@ from payladder.operators.measures import company_satisfaction
 from payladder.plans import DEFAULT_PLAN, Plan
 from payladder.sources import Landing, Warehouse
 from payladder.sources.schemas import FLAG, INTEGER, NUMBER, SURVEYS, TableSpec, columns
-from payladder.streaming.runner import CATCH_UP, Schedule, start, state_folder, with_state_partitions
+from payladder.streaming.runner import CATCH_UP, Schedule, start, state_folder, with_settings
 
 SATISFACTION_SCORES = TableSpec(
     "live_satisfaction_scores",
@@ -23,18 +23,18 @@ SATISFACTION_SCORES = TableSpec(
     ),
 )
 
-# The state is one row per period.
-_STATE_PARTITIONS = 4
+# The state is one row per period, and every batch commits one state store per shuffle partition.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 def stream_satisfaction_score(
     landing: Landing, warehouse: Warehouse, schedule: Schedule = CATCH_UP, plan: Plan = DEFAULT_PLAN
 ) -> StreamingQuery:
-    """Keep each period's score current as rows of the satisfaction table land."""
+    """Keep each period's score current as new ratings land, in files with the satisfaction table's columns."""
 
     def store(scores: DataFrame, _: int) -> None:
         warehouse.table(SATISFACTION_SCORES).replace(scores)
 
-    ratings = with_state_partitions(landing, _STATE_PARTITIONS).stream(SURVEYS, schedule.files_per_batch)
+    ratings = with_settings(landing, _SMALL_STATE).stream(SURVEYS, schedule.files_per_batch)
     scores = company_satisfaction(ratings, plan)
     return start(scores, store, state_folder(warehouse, "satisfaction_score"), schedule, "complete")

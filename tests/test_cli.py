@@ -30,7 +30,7 @@ def test_from_exports_to_one_consultants_bonus(spark, run, tmp_path):
     run(f"create-tables --warehouse {warehouse} --exports {exports}")
     loaded = run(f"sync-deals --landing {exports} --warehouse {warehouse} --run-time 2025-06-30")
     run(f"calculate --warehouse {warehouse} --year 2025 --quarter 2 --plan {plan}")
-    run(f"query --name consultant_bonus --location {warehouse} --year 2025 --quarter 2 --output {output}")
+    run(f"query --name consultant_bonus --stored --location {warehouse} --year 2025 --quarter 2 --output {output}")
 
     assert json.loads(loaded) == {"table": "deals_report", "loaded": 1, "quarantined": 0}
     assert rows_of(spark.read.parquet(str(output)), "company_booking_bonus", "total_bonus") == [(500, 1_500)]
@@ -50,7 +50,7 @@ def test_a_quarter_from_hand_kept_rows_and_feeds(run, tmp_path):
     synced = run(f"sync-time-entries {ends} --run-time 2025-06-30 --landed-since 2025-06-01T00:00:00Z")
     closed = run(f"close {ends} --year 2025 --quarter 2")
     run(f"export-profiles --warehouse {warehouse} --output {tmp_path}")
-    shown = run(f"query --name advisor_explanations --location {warehouse} --language en")
+    shown = run(f"query --name advisor_explanations --stored --location {warehouse} --language en")
 
     assert json.loads(synced)["loaded"] == 0
     assert [json.loads(line)["loaded"] for line in closed.splitlines()] == [0, 2, 0]
@@ -58,6 +58,17 @@ def test_a_quarter_from_hand_kept_rows_and_feeds(run, tmp_path):
     assert "Your bonus for Q2 2025 is $550.00." in shown
 
 
+def test_channels_assignees_and_ranges(run, tmp_path):
+    entries = [entry("mine"), entry("early", at="2025-06-01T00:00:00Z"), entry("theirs", user={"email": "bo"})]
+    pages = [deal_page(1, deal_record("1", hs_analytics_source="WEB"))]
+    location = folder(tmp_path, {TIME_PAGES: [time_page(1, *entries)], DEAL_PAGES: pages})
+
+    shown = run(f"query --name read_time_entries --location {location} --start 2025-06-20 --assignee ana@firm.example")
+
+    assert [name in shown for name in ("mine", "early", "theirs")] == [True, False, False]
+    assert "Online" in run(f"query --name resolve_clients_and_channels --location {location} --channels WEB=Online")
+
+
 def test_listing_queries_and_showing_the_plan(run):
     assert [line.split()[0] for line in run("list-queries").splitlines()] == list(QUERIES)
     assert Plan.from_json(run("show-plan")) == DEFAULT_PLAN

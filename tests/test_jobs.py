@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from payladder import Landing, Period, Warehouse
-from payladder.jobs import calculation, loads, profiles, publishing, tables
+from payladder.jobs import calculation, loads, profiles, publishing, tables, upkeep
 from payladder.operators.payouts import quarterly_bonuses
 from payladder.sources import BatchRefused
 from payladder.sources.schemas import (
@@ -127,6 +127,13 @@ def test_a_merge_can_be_limited_to_newly_landed_pages(landing, warehouse):
     assert bag(warehouse.read(HOURS), "quarter", "logged_hours") == Counter([(2, 110), (2, 5)])
 
 
+def test_an_incremental_load_keeps_earlier_rejects_and_repeats_none(landing, warehouse):
+    for landed in (*CONTENT[TIME_PAGES], CONTENT[TIME_PAGES][0]):
+        loads.upsert_time_entries(landing, warehouse, landed_since=landed["fetched_at"])
+
+        assert rows_of(warehouse.read(TIME_PAGES.quarantine), "entry_id") == [("garbled",)]
+
+
 def test_feeds_with_nothing_to_load(spark, warehouse, tmp_path):
     failed = Landing(spark, folder(tmp_path / "failed", {SURVEY_PULLS: [building.pull(1, responses_body=None)]}))
     withdrawn = Landing(spark, folder(tmp_path / "withdrawn", {SURVEY_PULLS: [building.pull(1, responses_body="{}")]}))
@@ -165,25 +172,24 @@ def test_one_period_reads_only_its_own_hours(spark, warehouse):
 
 
 def test_a_stopped_close_calculates_nothing_and_resumes_where_it_was(landing, warehouse, monkeypatch):
-    def stop(*_):
+    def stop(*_, **__):
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(loads, "sync_surveys", stop)
-        calculation.close_quarter(landing, warehouse, PERIOD, RUN_TIME)
+        patch.setattr(upkeep, "_close_surveys", stop)
+        upkeep.close_quarter(landing, warehouse, PERIOD, RUN_TIME)
     assert warehouse.read(RESULTS).count() == 0
 
     with monkeypatch.context() as patch:
-        patch.setattr(loads, "replace_deal_periods", stop)
-        patch.setattr(loads, "upsert_time_entries", stop)
-        reports = calculation.close_quarter(landing, warehouse, PERIOD, RUN_TIME)
+        patch.setattr(upkeep, "merge_hours", stop)
+        reports = upkeep.close_quarter(landing, warehouse, PERIOD, RUN_TIME)
     resumed = bag(warehouse.read(RESULTS))
 
-    assert reports == [(DEALS.name, 2, 3), (HOURS.name, 4, 1), (SURVEYS.name, 1, 1)]
+    assert reports == [(DEALS.name, 2, 3), (HOURS.name, 0, 1), (SURVEYS.name, 1, 1)]
     assert bag(warehouse.read(RESULTS), "consultant_id", "project_hours", "total_bonus") == Counter(
         [("SELLER", None, 250 + 3_000 + 500 + 500), ("ANA", 118, 250 + 150 + 150 + 250 + 250)]
     )
-    assert calculation.close_quarter(landing, warehouse, PERIOD, RUN_TIME) == reports
+    assert upkeep.close_quarter(landing, warehouse, PERIOD, RUN_TIME) == reports
     assert bag(warehouse.read(RESULTS)) == resumed
 
 

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from payladder import Landing, Warehouse
+from payladder.sources import files
 from payladder.sources.schemas import ASSIGNMENTS, DEAL_DETAILS, DEAL_PAGES, HOURS, SURVEYS, TIME_PAGES
 from payladder.streaming import Schedule, deals, hours, satisfaction
 from tests.building import (
@@ -145,6 +146,32 @@ def test_alerts_are_opened_updated_and_withdrawn(spark, site):
     assert alerts() == Counter([("grows", 3), ("idle", 1)])
 
 
+@pytest.mark.parametrize(
+    ("job", "spec"), [(hours.stream_sow_alerts, HOURS), (satisfaction.stream_satisfaction_score, SURVEYS)]
+)
+def test_tables_that_jobs_rewrite_are_refused_as_a_source(spark, site, job, spec):
+    site.warehouse.table(spec).append(frame(spark, spec.schema, [Q2]))
+
+    with pytest.raises(ValueError, match="cannot be streamed"):
+        job(Landing(spark, site.warehouse.location), site.warehouse)
+
+
+def test_a_batch_reads_no_postings_beyond_the_range_of_its_ids(site):
+    for number in range(1, 5):
+        site.land(TIME_PAGES, time_page(number, *(entry(f"{number}0{serial}") for serial in range(5))))
+        site.run(hours.stream_weekly_hours)
+    # Only the footers of the two middle batches stay intact, so reading any of their rows would fail.
+    for path in Path(site.warehouse.location).glob("_streams/weekly_hours/ledger/batch=[12]/*.parquet"):
+        content = path.read_bytes()
+        footer = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        files.write_bytes(site.landing.spark, str(path), content[:4] + bytes(footer - 4) + content[footer:])
+
+    site.land(TIME_PAGES, time_page(5, entry("100", 11), entry("500")))
+    site.run(hours.stream_weekly_hours)
+
+    assert rows_of(site.warehouse.read(hours.WEEKLY_HOURS), "entry_count", "logged_hours") == [(21, 31)]
+
+
 def test_a_late_rating_changes_its_own_period(site):
     site.land(SURVEYS, {"satisfaction_stars": 5, **Q1}, {"satisfaction_stars": 5, **Q2})
     site.run(satisfaction.stream_satisfaction_score)

@@ -2,6 +2,7 @@
 
 import shutil
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -74,6 +75,39 @@ def test_a_batch_that_fails_leaves_its_period_as_it_was(table, notes):
     assert bag(table.read()) == Counter(STORED)
 
 
+def test_a_replace_that_fails_leaves_the_old_rows_or_a_refusal(spark, table, notes, tmp_path, monkeypatch):
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    batch = notes(("d", 2025, 2, "new"))
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        table.replace(batch.repartition(2).selectExpr("* EXCEPT (note)", "string(raise_error(id)) note"))
+    assert bag(Warehouse(spark, str(tmp_path)).read(NOTES)) == Counter(STORED)
+
+    for warehouse in (Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path / "new"))):
+        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+            patch.setattr(Table, "_overwrite", stop)
+            warehouse.table(NOTES).replace(batch)
+        with pytest.raises(ValueError, match="has not finished"):
+            warehouse.read(NOTES)
+        warehouse.table(NOTES).replace(batch)
+        assert bag(warehouse.read(NOTES)) == bag(batch)
+
+
+def test_a_merge_rewrites_only_the_segments_that_it_changes(spark, tmp_path, notes):
+    table = Warehouse(spark, str(tmp_path)).table(replace(NOTES, segmented=True))
+    table.replace(notes(*STORED))
+    bulk = set(Path(table.path).rglob("*.parquet"))
+    table.append(notes(("d", 2025, 2, "new"), ("e", 2025, 2, "new")))
+    table.append(notes(("f", 2025, 2, "new")))
+
+    table.merge(notes(("d", 2025, 2, "edited"), ("f", 2025, 1, "moved")), ["id"])
+
+    edits = [("d", 2025, 2, "edited"), ("e", 2025, 2, "new"), ("f", 2025, 1, "moved")]
+    assert bag(table.read()) == Counter([*STORED, *edits])
+    assert bulk < set(Path(table.path).rglob("*.parquet"))
+
+
 def test_merge_moves_rows_and_keeps_everything_else(table, notes):
     table.append(notes(("wide", 2025, 2, "old")).selectExpr("*", "'kept' AS extra"))
     only_appended_to = data_files(table, "year=2024")
@@ -91,18 +125,18 @@ def test_merge_moves_rows_and_keeps_everything_else(table, notes):
         ]
     )
     assert only_appended_to < data_files(table, "year=2024")
-    assert not list(Path(table.path).glob("_merge/stage-*"))
+    assert not list(Path(table.path).parent.glob("_tables/*/stage-*"))
 
 
 def test_a_merge_stopped_while_publishing_is_completed_by_the_next_change(table, notes, monkeypatch, tmp_path):
-    publish = Table._overwrite_periods
+    publish = Table._overwrite
 
     def lose_the_old_rows_then_stop(self, batch, periods):
         publish(self, batch.limit(0), periods)
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(Table, "_overwrite_periods", lose_the_old_rows_then_stop)
+        patch.setattr(Table, "_overwrite", lose_the_old_rows_then_stop)
         table.merge(notes(("a", 2025, 2, "moved")), ["id"])
     assert ("b", 2025, 2, "old") not in bag(table.read())
     with pytest.raises(ValueError, match="has not finished"):
@@ -149,6 +183,16 @@ def test_delimited_text_keeps_every_value(spark, tmp_path):
     assert bag(table.read()) == bag(original)
 
 
+def test_a_first_value_that_looks_like_a_byte_order_mark_survives(spark, tmp_path):
+    original = frame(spark, ASSIGNMENTS.schema, [assignment("\ufeffP", "")])
+    table = Warehouse(spark, str(tmp_path)).table(ASSIGNMENTS)
+
+    write_delimited(original, str(tmp_path / "text"))
+    insert_text_rows(table, str(tmp_path / "text"))
+
+    assert bag(table.read()) == bag(original)
+
+
 def test_one_bad_line_refuses_a_whole_batch_of_text(spark, tmp_path):
     line = "P1,C1,Name,Client,40,2025-04-01,2025-06-30,,,Active,D1,2,2025"
     table = Warehouse(spark, str(tmp_path)).table(ASSIGNMENTS)
