@@ -8,12 +8,12 @@ message passing, once up the tree and once down, gives the exact marginals.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, field
 
 import numpy as np
 
 from payladder.llm.dom import NAME_BUCKETS, Forest, Kind
+from payladder.llm.page_features import text_features
 
 # What training starts from and is regularised towards: log-odds of being content for each feature of a text.
 _EVIDENCE = {
@@ -26,7 +26,8 @@ _EVIDENCE = {
     "headline": 2.0,
     "log_length": 0.4,
     "link_share": -5.0,
-    "unlike_the_prose": -1.5,
+    "boxed_apart": -5.5,
+    "under_furniture_heading": -9.0,
     "notice_words": -2.5,
 }
 # The same for what a node of each kind gains by agreeing with its parent.
@@ -34,17 +35,16 @@ _AGREEMENT = {
     Kind.TEXT: 5.0,
     Kind.PARAGRAPH: 4.0,
     Kind.HEADLINE: 2.0,
+    Kind.HEADING: 4.0,
     Kind.GROUP: 2.5,
+    Kind.TABLE: 1.5,
     Kind.BOX: 1.5,
     Kind.ARTICLE: 0.5,
     Kind.MAIN: 0.5,
     Kind.HEADER: 1.0,
     Kind.FURNITURE: 0.0,
 }
-_NOTICE_WORDS = re.compile(
-    r"©|cookie|all rights reserved|privacy policy|terms of|subscribe|newsletter|sign up|log in|advertisement|sponsored"
-)
-_NOTICE_CHARS = 300
+_CERTAIN = 50.0
 
 
 def _initial_weights() -> np.ndarray:
@@ -58,16 +58,18 @@ class ContentModel:
     weights: np.ndarray = field(default_factory=_initial_weights)
 
     @classmethod
-    def fit(cls, forest: Forest, is_content: np.ndarray, penalty: float = 0.02, steps: int = 60) -> ContentModel:
-        """Maximise the likelihood of the labels of the texts, with all elements unobserved, by AdaGrad.
+    def fit(cls, forest: Forest, labels: np.ndarray, penalty: float = 0.02, steps: int = 60) -> ContentModel:
+        """Maximise the likelihood of the texts' ``labels`` by AdaGrad: 1 for content, -1 for boilerplate.
 
-        The gradient is what the features add up to given the labels, less what the model expects by itself.
+        Texts labelled 0 and all elements are unobserved. The gradient is what the features add up to given the labels,
+        less what the model expects by itself.
         """
-        start, features = _initial_weights(), text_features(forest)
+        start, features = _initial_weights(), _feature_matrix(forest)
         model, squares = cls(start), np.full(len(start), 0.01)
         for _ in range(steps):
-            labelled = model._expectations(forest, features, np.where(is_content, 50.0, -50.0))
-            free = model._expectations(forest, features, model._evidence(forest, features))
+            evidence = model._evidence(forest, features)
+            labelled = model._expectations(forest, features, np.where(labels == 0, evidence, _CERTAIN * labels))
+            free = model._expectations(forest, features, evidence)
             gradient = (labelled - free) / max(len(forest.roots), 1) - penalty * (model.weights - start)
             squares += gradient**2
             model = cls(model.weights + 0.5 * gradient / np.sqrt(squares))
@@ -75,7 +77,7 @@ class ContentModel:
 
     def marginals(self, forest: Forest) -> np.ndarray:
         """The probability that each block of text is content."""
-        evidence = self._evidence(forest, text_features(forest))
+        evidence = self._evidence(forest, _feature_matrix(forest))
         return sum_product(forest, evidence, self._parts[1][forest.kind])[0][forest.leaves]
 
     @property
@@ -113,61 +115,9 @@ def sum_product(forest: Forest, evidence: np.ndarray, agreement: np.ndarray) ->
     return _probability(belief), agrees
 
 
-def text_features(forest: Forest) -> np.ndarray:
-    """The features [text, feature] of every block of text."""
-    kind, leaves = forest.kind, forest.leaves
-    in_furniture = forest.within(_furniture(forest))
-    prose = (forest.chars - forest.link_chars) * ~in_furniture
-    in_paragraph = np.isin(kind[forest.parent], (Kind.PARAGRAPH, Kind.HEADLINE, Kind.GROUP))
-    uses_paragraphs = np.bincount(forest.page, np.where(in_paragraph, prose, -prose)) > 0
-    notices = np.zeros(len(kind), bool)
-    notices[leaves] = [len(text) < _NOTICE_CHARS and bool(_NOTICE_WORDS.search(text.lower())) for text in forest.texts]
-    columns = {
-        "bias": np.ones(len(kind)),
-        "in_core": forest.within(_cores(forest, prose)),
-        "in_article": forest.within(kind == Kind.ARTICLE),
-        "in_main": forest.within(kind == Kind.MAIN),
-        "in_announced_content": forest.within(forest.hint > 0),
-        "in_furniture": in_furniture,
-        "headline": kind[forest.parent] == Kind.HEADLINE,
-        "log_length": np.log(np.clip(forest.chars, 10, 640) / 80),
-        "link_share": forest.link_chars / np.maximum(forest.chars, 1),
-        "unlike_the_prose": uses_paragraphs[forest.page] & ~in_paragraph,
-        "notice_words": notices,
-    }
-    return np.column_stack([columns[name][leaves] for name in _EVIDENCE])
-
-
-def _furniture(forest: Forest) -> np.ndarray:
-    """Elements whose markup says that they are no content, unless they evidently wrap the article."""
-    kind = forest.kind
-    prose = forest.gathered(forest.chars - forest.link_chars)
-    share = prose / np.maximum(prose[forest.roots][forest.page], 1)
-    has_headline = forest.gathered(kind == Kind.HEADLINE) > 0
-    opens_article = forest.within(np.isin(kind, (Kind.ARTICLE, Kind.MAIN))) | (forest.hint > 0)
-    declared = (kind == Kind.FURNITURE) | (forest.hint < 0) | ((kind == Kind.HEADER) & ~(opens_article & has_headline))
-    holds_article = forest.gathered((kind == Kind.MAIN) | ((kind == Kind.ARTICLE) & has_headline & ~declared)) > 0
-    return declared & ~holds_article & ~(has_headline & (share > 0.5) & (kind != Kind.HEADER))
-
-
-def _cores(forest: Forest, prose: np.ndarray) -> np.ndarray:
-    """The element of each page that has most prose close below it, or the article that this element is part of."""
-    kind = forest.kind
-    texts = forest.gathered(kind == Kind.TEXT)
-    container = np.isin(kind, (Kind.ARTICLE, Kind.MAIN)) | ((kind == Kind.BOX) & (texts > 1))
-    container[forest.roots] = True
-    headed = forest.gathered((kind[forest.parent] == Kind.HEADLINE) & (prose > 0), ~container) > 0
-    score = forest.gathered(prose, np.where(container, 0.25, 1.0)) * container
-    score *= np.where(kind == Kind.ARTICLE, 8, 1) * np.where(headed, 3, 1) * np.where(forest.hint > 0, 1.5, 1)
-
-    best = np.zeros(len(kind), bool)
-    best[np.lexsort((-np.arange(len(kind)), -score, forest.page))[forest.roots]] = True
-    above = forest.gathered(best) > 0
-    # A headline often stands beside the element that holds the paragraphs, not inside it.
-    beside = np.zeros(len(kind), bool)
-    beside[forest.parent[best & ~headed]] = True
-    beside[forest.roots] = False
-    return best | (above & (kind == Kind.ARTICLE)) | (beside & headed)
+def _feature_matrix(forest: Forest) -> np.ndarray:
+    features = text_features(forest)
+    return np.column_stack([features[name][forest.leaves] for name in _EVIDENCE])
 
 
 def _message(odds: np.ndarray, agreement: np.ndarray) -> np.ndarray:

@@ -21,19 +21,23 @@ class Kind(IntEnum):
     TEXT = 0
     PARAGRAPH = 1
     HEADLINE = 2
-    GROUP = 3
-    BOX = 4
-    ARTICLE = 5
-    MAIN = 6
-    HEADER = 7
-    FURNITURE = 8
+    HEADING = 3
+    GROUP = 4
+    TABLE = 5
+    BOX = 6
+    ARTICLE = 7
+    MAIN = 8
+    HEADER = 9
+    FURNITURE = 10
 
 
 _TAGS = {
-    Kind.PARAGRAPH: "p h2 h3 h4 h5 h6 li dt dd pre caption figcaption summary address",
+    Kind.PARAGRAPH: "p li dt dd pre caption figcaption summary address",
     Kind.HEADLINE: "h1",
+    Kind.HEADING: "h2 h3 h4 h5 h6",
     Kind.GROUP: "ul ol dl blockquote figure section details hgroup",
-    Kind.BOX: "div center table thead tbody tfoot tr td th",
+    Kind.TABLE: "table thead tbody tfoot tr td th",
+    Kind.BOX: "div center",
     Kind.ARTICLE: "article",
     Kind.MAIN: "main",
     Kind.HEADER: "header",
@@ -47,17 +51,19 @@ _ENDS = {tag: {"p", *_ENDED_BY.get(tag, "").split()} for tag in _KINDS}
 
 # Words in class, id and role attributes that announce page furniture, and those that announce content.
 _FURNITURE_WORDS = re.compile(
-    r"\b(?:ads?|nav|side|foot|tags|cta|rail|reply|replies|alert|search|login|pager)\b|\bcomment(?!ary)|"
+    r"\b(?:ads?|nav|side|foot|tags|cta|rail|reply|replies|responses|alert|search|login|pager)\b|\bcomment(?!ary)|"
     r"advert|adsense|sponsor|promo|banner|navbar|navigation|menu|breadcrumb|pagination|masthead|topbar|toolbar|"
     r"footer|contentinfo|copyright|sidebar|aside|complementary|widget|related|recommend|trending|share|social|"
     r"cookie|consent|gdpr|notice|popup|modal|dialog|newsletter|subscri|signup|disqus|discussion"
 )
 _CONTENT_WORDS = re.compile(r"\b(?:article|content|entry|main|post|story|body|text|prose)\b")
+# Class names such as "has-sidebar" describe the layout around an element, not the element.
+_LAYOUT_NAME = re.compile(r"(?<![A-Za-z])(?:has|with|no)[-_]\S*")
 _HEADER_WORDS = re.compile(r"\bhead(?:er)?\b")
 
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)"
-    r"|(script|style|title|textarea|noscript|template|iframe)(?=[\s/>]).*?(?:</\1[^>]*>?|\Z)"
+    r"|(script|style|title|textarea|noscript|template|iframe)(?=[\s/>])(.*?)(?:</\1[^>]*>?|\Z)"
     r"""|(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?"""
     r"|[!?/][^>]*>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
@@ -79,8 +85,7 @@ class Forest:
     def __init__(self, pages: Iterable[str]) -> None:
         nodes: list[tuple[int, ...]] = []
         self.texts: list[str] = []
-        for html in pages:
-            _PageReader(nodes, self.texts).read(html)
+        self.titles = [_PageReader(nodes, self.texts).read(html) for html in pages]
         columns = np.array(nodes, np.int64).reshape(-1, 7).T.copy()
         self.parent, depth, self.kind, self.hint, self.name, self.chars, self.link_chars = columns
         self.roots = np.flatnonzero(depth == 0)
@@ -96,12 +101,25 @@ class Forest:
             np.add.at(sums, self.parent[level], sums[level] if passed_on is None else sums[level] * passed_on[level])
         return sums
 
+    def inherited(self, values: np.ndarray, combine: np.ufunc) -> np.ndarray:
+        """The values of each node and all above it, combined."""
+        values = values.copy()
+        for level in self.levels:
+            values[level] = combine(values[level], values[self.parent[level]])
+        return values
+
     def within(self, flags: np.ndarray) -> np.ndarray:
         """Which nodes are flagged, or lie below a flagged one."""
-        inside = flags.copy()
-        for level in self.levels:
-            inside[level] |= inside[self.parent[level]]
-        return inside
+        return self.inherited(flags, np.logical_or)
+
+    def holding(self, flags: np.ndarray) -> np.ndarray:
+        """Which nodes are flagged, or lie above a flagged one."""
+        return self.gathered(flags) > 0
+
+    def best(self, scores: np.ndarray) -> np.ndarray:
+        """For every node, the first node of its page with the highest score there."""
+        highest = np.flatnonzero(scores == np.maximum.reduceat(scores, self.roots)[self.page])
+        return highest[highest.searchsorted(self.roots)][self.page]
 
 
 class _PageReader:
@@ -113,10 +131,11 @@ class _PageReader:
         self._link_chars = self._link_depth = 0
         nodes.append((len(nodes), 0, Kind.BOX.value, 0, 0, 0, 0))
 
-    def read(self, html: str) -> None:
+    def read(self, html: str) -> str:
+        """Add the page's nodes and texts, and return its title."""
         parts = _MARKUP.split(html.removeprefix("\ufeff"))
         self._add_text(parts[0])
-        for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5], strict=True):
+        for closing, tag, attributes, text in zip(parts[3::6], parts[4::6], parts[5::6], parts[6::6], strict=True):
             tag = tag and tag.lower()
             if tag == "a":
                 self._link_depth = 0 if closing or "href" not in attributes.lower() else len(self._open)
@@ -130,9 +149,11 @@ class _PageReader:
             if text:
                 self._add_text(text)
         self._end_block()
+        titles = (raw for tag, raw in zip(parts[1::6], parts[2::6], strict=True) if tag and tag.lower() == "title")
+        return " ".join(_decoded(next(titles, "")).split())
 
     def _add_text(self, text: str) -> None:
-        self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+        self._pieces.append(_decoded(text))
         if self._link_depth:
             self._link_chars += len(self._pieces[-1].strip())
 
@@ -158,15 +179,20 @@ class _PageReader:
             self._link_depth = 0
 
 
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 @lru_cache(maxsize=4096)
 def _describe(tag: str, attributes: str) -> tuple[int, int, int]:
     """An element's kind, hint and name."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    words = " ".join(_NAME_PART.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))).lower()
+    names = _LAYOUT_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
+    words = " ".join(_NAME_PART.findall(names)).lower()
     kind = Kind.MAIN if values.get("role") == "main" else _KINDS[tag]
     hint = -1 if _FURNITURE_WORDS.search(words) else 1 if _CONTENT_WORDS.search(words) else 0
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         kind = Kind.FURNITURE
     elif kind == Kind.BOX and _HEADER_WORDS.search(words):
         kind = Kind.HEADER
-    return kind.value, hint, crc32(f"{tag} {words}".encode()) % NAME_BUCKETS
+    return kind.value, hint, crc32(f"{tag} {values.get('class', words)}".encode()) % NAME_BUCKETS

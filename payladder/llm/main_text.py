@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from payladder.llm import arrays
 from payladder.llm.content_model import ContentModel
-from payladder.llm.dom import Forest
+from payladder.llm.dom import Forest, Kind
 from payladder.llm.workers import Batches, map_batches
 
 TRAINING_PAGES = 400
@@ -32,14 +32,8 @@ def train_content_model(
     """
     usable = labelled.select("html", "text").where(f"octet_length(html) + octet_length(text) <= {max_page_bytes:d}")
     sample = usable.orderBy(F.xxhash64("html", "text")).limit(max_pages).collect()
-    pages, labels = [], []
-    for html, text in sample:
-        article, blocks = " ".join(text.split()), Forest([html]).texts
-        found = [block in article for block in blocks]
-        if article and sum(len(block) + 1 for block in compress(blocks, found)) >= _MIN_COVERAGE * len(article):
-            pages.append(html)
-            labels += _label_blocks(blocks, found, text)
-    return ContentModel.fit(Forest(pages), np.array(labels, bool))
+    labels = {html: own for html, text in sample if (own := _label_blocks(Forest([html]), text))}
+    return ContentModel.fit(Forest(labels), np.array([label for own in labels.values() for label in own], int))
 
 
 def extract_main_text(pages: DataFrame, model: ContentModel, min_probability: float = 0.5) -> DataFrame:
@@ -59,10 +53,18 @@ def extract_main_text(pages: DataFrame, model: ContentModel, min_probability: fl
     return map_batches(rows, extracting, "page_id bigint, url string, text string")
 
 
-def _label_blocks(blocks: list[str], found: list[bool], text: str) -> list[bool]:
-    """A word or two, such as a menu entry, occurs in any text, and counts only if it is a whole line there."""
-    lines = {" ".join(line.split()) for line in text.splitlines()}
-    return [inside and (block.count(" ") > 1 or block in lines) for block, inside in zip(blocks, found, strict=True)]
+def _label_blocks(page: Forest, text: str) -> list[int]:
+    """1 for content, -1 for boilerplate and 0 for unknown, or nothing if the page does not show the text.
+
+    Unknown are headings that the text leaves out, and blocks that the page has more often than the text, such as
+    a menu entry that is also a word of the article.
+    """
+    article, shown = " ".join(text.split()), " ".join(page.texts)
+    wanted, offered = (np.array([whole.count(block) for block in page.texts], int) for whole in (article, shown))
+    if not article or (page.chars[page.leaves] + 1)[wanted > 0].sum() < _MIN_COVERAGE * len(article):
+        return []
+    headings = np.isin(page.kind[page.parent[page.leaves]], (Kind.HEADLINE, Kind.HEADING))
+    return np.where(wanted >= offered, 1, np.where(headings | (wanted > 0), 0, -1)).tolist()
 
 
 def _extract(batches: Batches, model: ContentModel, min_probability: float) -> Batches:

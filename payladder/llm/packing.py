@@ -46,10 +46,11 @@ class Placement(NamedTuple):
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids``, ``ids_crc32``, ``sequence_id``, ``offset``.
+    """Each ``piece`` of each ``doc_id``: its ``start``, ``length`` and ``ids``, and its ``sequence_id`` and ``offset``.
 
     A document is its ids by the ``tokenizers`` file, then ``end_id``. Only one above the ``capacity`` is cut: into
-    full pieces, after a first that may be shorter. ``ids`` holds little-endian unsigned 32-bit numbers.
+    full pieces, after a first that may be shorter. ``ids`` holds little-endian unsigned 32-bit numbers, and
+    ``ids_crc32`` is their checksum.
 
     Null and empty texts are ``end_id`` alone, and texts of any length are encoded whole. Every row is a document
     of its own, even if its id is null or the row is repeated. Ties are broken by hash, so reruns agree. Other

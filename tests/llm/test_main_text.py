@@ -40,8 +40,8 @@ def page(layout, seed):
 
 
 def extracted(spark, pages, model):
-    rows = extract_main_text(documents(spark, [(n, None, html) for n, html in enumerate(pages)], PAGES), model).collect()
-    return [row.text for row in sorted(rows)]
+    rows = extract_main_text(documents(spark, [(n, None, html) for n, html in enumerate(pages)], PAGES), model)
+    return [row.text for row in sorted(rows.collect())]
 
 
 def test_messages_give_the_marginals_of_enumerating_every_labelling():
@@ -82,9 +82,10 @@ def test_markup_is_repaired_and_read_whole(spark):
     long = [prose(line, 50) for line in range(4000)]
     # Several of these pages are deliberately broken.
     cases = {
-        "<ARTICLE><P>a &amp;lt; b&#233;&#x41; &nosuch; 1 < 2<P>\n c<b>d</b>\t<i>e</i><br>f": "a &lt; béA &nosuch; 1 < 2\ncd e\nf",
+        "<ARTICLE><P>a &amp;lt; b&#233;&#x41; &nosuch; 1 < 2": "a &lt; béA &nosuch; 1 < 2",
+        "<article><p>\n c<b>d</b>\t<i>e</i><br>f": "cd e\nf",
         "<article><p title='a>b'>one<!-- <p>no --><script>x='</p>'</script> two<style>p{}</style><!-- open": "one two",
-        f"<article><p>{long[0]}<p><a href=/>a link</a><ul><li>one<li>two</ul></div></span>": f"{long[0]}\na link\none\ntwo",
+        f"<article><p>{long[0]}<p><a href=/>a link</a><ul><li>1<li>2</ul></div></span>": f"{long[0]}\na link\n1\n2",
         f"<article><p>{long[0]}<table><tr><td>1<td>2</table><pre>a\n  b</pre><p class=\"": f"{long[0]}\n1\n2\na b",
         f"<article><p>&#{'9' * 5000};&#{'0' * 5000}65;": "\ufffdA",
         "<div>" * 3000 + f"<p>{long[0]}<p>{long[1]}": f"{long[0]}\n{long[1]}",

@@ -75,7 +75,8 @@ def test_query_on_generated_documents(spark, dirty_tables):
 
     result = queries.source_mixing(spark, dirty_tables).collect()
 
-    assert bag((row.doc_id, row.size, row.source) for row in result) == bag((i, len(words_of(t)), s) for i, t, s in rows)
+    sizes = [(doc_id, len(words_of(text)), source) for doc_id, text, source in rows]
+    assert bag((row.doc_id, row.size, row.source) for row in result) == bag(sizes)
     assert all(row.taken in (0, row.size, 2 * row.size) for row in result)
     targets = {row.source: row.target for row in result}
     assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in result))

@@ -122,7 +122,9 @@ def test_sequences_give_back_every_document(spark, tokenizer):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_a_word(spark, rows):
-    assert [row.length for row in pack_documents(documents(spark, rows), queries.tokenizer_file()).collect()] == [1] * len(rows)
+    pieces = pack_documents(documents(spark, rows), queries.tokenizer_file()).collect()
+
+    assert [piece.length for piece in pieces] == [1] * len(rows)
 
 
 def test_query_on_generated_documents(spark, tokenizer, dirty_tables):

@@ -73,7 +73,9 @@ def test_a_misfiring_rule_is_outvoted(spark):
 
 
 def test_a_clean_corpus_is_kept_whole(spark):
-    assert all(row.kept for row in judge_quality(documents(spark, [(n, prose(n, 30 + n)) for n in range(200)])).collect())
+    clean = documents(spark, [(n, prose(n, 30 + n)) for n in range(200)])
+
+    assert all(row.kept for row in judge_quality(clean).collect())
 
 
 def test_empty_table(spark):

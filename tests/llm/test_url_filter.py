@@ -28,8 +28,9 @@ def test_hosts_paths_and_rules(spark):
     ]
     numbered = [*enumerate(cases), (0, cases[0]), (None, cases[1])]
     pages = documents(spark, [(page_id, case[0]) for page_id, case in numbered], PAGES)
+    labels = spark.createDataFrame([(None, False), (1, None)], LABELS)
 
-    judged = UrlFilter(queries.URL_RULES, max_depth=2).judge(pages, spark.createDataFrame([(None, False), (1, None)], LABELS))
+    judged = UrlFilter(queries.URL_RULES, max_depth=2).judge(pages, labels)
 
     assert bag(judged.drop("template", "purity")) == bag((page_id, *case[1:]) for page_id, case in numbered)
 
