@@ -70,6 +70,12 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def excerpts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of each span. Spans may overlap."""
+    content, spans = data.tobytes(), zip(starts.tolist(), ends.tolist(), strict=True)
+    return pa.array([content[start:end] for start, end in spans], pa.binary())
+
+
 def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
 
@@ -98,7 +104,8 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     long = np.flatnonzero(sizes > 8)
     counts = (sizes[long] - 1) >> 3
     skipped = 8 * ranges(np.ones_like(counts), counts)
-    tails = view[starts[long].repeat(counts) + skipped] & _LOW_BYTES[np.minimum(sizes[long].repeat(counts) - skipped, 8)]
+    tails = view[starts[long].repeat(counts) + skipped]
+    tails &= _LOW_BYTES[np.minimum(sizes[long].repeat(counts) - skipped, 8)]
     hashes[long] += np.add.reduceat(mix(tails + skipped.astype(np.uint64) * ODD), offsets_of(counts)[:-1])
     return mix(hashes)
 

@@ -21,11 +21,12 @@ from payladder.llm.corpus import DOCUMENT_KEY, SENIORITY, TEXT, TEXT_HASH, task_
 from payladder.llm.workers import by_task
 
 BLOCK_BYTES = 8 << 20
-
-_TALLY = "keys array<bigint>, marks array<bigint>, holders array<bigint>"
-MENTIONS = f"task int, block int, {_TALLY}"
+MENTIONS = "task int, block int, keys array<bigint>, marks array<bigint>, shared array<boolean>"
 SPANS = "block int, start bigint, end bigint"
 
+_REPLIES = "block int, keys array<bigint>, marks array<bigint>"
+_SIEVE_BITS = 22
+
 
 class Block:
     """The documents of one block, most senior first, with their texts end to end in ``data``."""
@@ -42,14 +43,14 @@ class Block:
         return rows.add_column(0, "block", pa.repeat(self.rows["block"][0], len(rows)))
 
     def mention(self, keys: np.ndarray, held_by: np.ndarray, marks: np.ndarray | None = None) -> pa.Table:
-        """``MENTIONS`` of well-mixed ``keys``. ``held_by`` numbers their holders, such as documents, in ascending order."""
-        order = keys.argsort(kind="stable")
+        """``MENTIONS`` of well-mixed ``keys``. ``held_by`` numbers their holders, such as documents."""
+        order = keys.argsort()
         keys, marks = keys[order], np.zeros(len(keys), np.int64) if marks is None else marks[order]
         runs = arrays.run_offsets(keys)
-        holders = np.diff(arrays.run_offsets(keys, held_by[order]).searchsorted(runs))
+        shared = np.diff(arrays.run_offsets(keys, held_by[order]).searchsorted(runs)) > 1
         keys, marks = keys[runs[:-1]], np.minimum.reduceat(marks, runs[:-1])
         tasks = ((keys >> 32) * np.uint64(self._count)) >> 32
-        return self.table(**_packed("task", tasks, keys.view(np.int64), marks, holders))
+        return self.table(**_packed("task", tasks, keys=keys.view(np.int64), marks=marks, shared=shared))
 
 
 _Adjustment = Callable[[Block, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -59,17 +60,20 @@ class SharedKeys:
     """Those keys of one block that have two or more holders in the corpus."""
 
     def __init__(self, replies: pa.Table) -> None:
-        keys, marks, holders = _unpacked(replies)
+        keys, marks = _unpacked(replies, "keys", "marks")
         order = keys.argsort()
-        self._keys, self.marks, self.holders = keys[order], marks[order], holders[order]
+        self._keys, self._marks = keys[order], marks[order]
 
     def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The indices of the shared ``keys``, and for each its index in ``marks`` and ``holders``."""
-        keys = keys.view(np.int64)
-        places = self._keys.searchsorted(keys)
-        found = np.flatnonzero(places < len(self._keys))
-        found = found[self._keys[places[found]] == keys[found]]
-        return found, places[found]
+        """The indices of the shared ones among ``keys``, and the least mark that any holder gave each."""
+        # Most keys are not shared, and their leading bits show that faster than a search.
+        likely = np.zeros(1 << _SIEVE_BITS, bool)
+        likely[self._keys >> (64 - _SIEVE_BITS)] = True
+        found = np.flatnonzero(likely[keys.view(np.int64) >> (64 - _SIEVE_BITS)])
+        wanted = keys[found].view(np.int64)
+        places = np.minimum(self._keys.searchsorted(wanted), len(self._keys) - 1)
+        equal = self._keys[places] == wanted
+        return found[equal], self._marks[places[equal]]
 
 
 @dataclass(frozen=True)
@@ -80,9 +84,9 @@ class Blocks:
     count: int
 
     @classmethod
-    def of(cls, docs: DataFrame) -> Blocks:
+    def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
         size = docs.selectExpr(f"sum(octet_length({TEXT}) + 64)").first()[0]
-        count = task_count(docs.sparkSession, size, BLOCK_BYTES)
+        count = task_count(docs.sparkSession, size, block_bytes)
         rows = docs.selectExpr(
             f"CAST(pmod(xxhash64({SENIORITY}, {TEXT_HASH}), {count}) AS INT) AS block",
             f"{SENIORITY} AS seniority",
@@ -103,8 +107,8 @@ class Blocks:
         return both.applyInArrow(lambda rows, own_notes: function(Block(rows, count), own_notes), schema)
 
     def shared(self, mentions: DataFrame) -> DataFrame:
-        """Notes for ``SharedKeys``: each block's shared keys, with their least mark and their number of holders."""
-        return by_task(mentions, "task", self.count).applyInArrow(_reply, f"block int, {_TALLY}")
+        """Notes for ``SharedKeys``: each block's shared keys, with their least mark."""
+        return by_task(mentions, "task", self.count).applyInArrow(_reply, _REPLIES)
 
     def cut(self, spans: DataFrame, adjust: _Adjustment | None = None) -> DataFrame:
         """Remove ``SPANS``, which may overlap, from the texts. ``adjust`` may first move the ends of their unions.
@@ -117,26 +121,26 @@ class Blocks:
         return self.apply_with(spans, partial(_cut, adjust=adjust), schema)
 
 
-def _packed(name: str, receivers: np.ndarray, *tally: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+def _packed(name: str, receivers: np.ndarray, **columns: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
+    """One row per receiver, with its part of each column as a list."""
     runs = arrays.run_offsets(receivers)
-    keys, marks, holders = (arrays.list_array(values, runs) for values in tally)
-    return {name: receivers[runs[:-1]].astype(np.int32), "keys": keys, "marks": marks, "holders": holders}
+    lists = {column: arrays.list_array(values, runs) for column, values in columns.items()}
+    return {name: receivers[runs[:-1]].astype(np.int32), **lists}
 
 
-def _unpacked(rows: pa.Table) -> list[np.ndarray]:
-    return [arrays.list_view(rows[name])[0] for name in ("keys", "marks", "holders")]
+def _unpacked(rows: pa.Table, *columns: str) -> list[np.ndarray]:
+    return [arrays.list_view(rows[column])[0] for column in columns]
 
 
 def _reply(mentions: pa.Table) -> pa.Table:
-    keys, marks, holders = _unpacked(mentions)
+    keys, marks, shared = _unpacked(mentions, "keys", "marks", "shared")
     blocks = mentions["block"].to_numpy().repeat(arrays.list_view(mentions["keys"])[1])
     order = keys.argsort()
     runs = arrays.run_offsets(keys[order])
-    least, total = np.empty_like(marks), np.empty_like(holders)
-    least[order] = np.minimum.reduceat(marks[order], runs[:-1]).repeat(np.diff(runs))
-    total[order] = np.add.reduceat(holders[order], runs[:-1]).repeat(np.diff(runs))
-    shared = total > 1
-    return pa.table(_packed("block", blocks[shared], keys[shared], least[shared], total[shared]))
+    least, sizes = np.empty_like(marks), np.diff(runs)
+    least[order] = np.minimum.reduceat(marks[order], runs[:-1]).repeat(sizes)
+    shared[order] |= (sizes > 1).repeat(sizes)
+    return pa.table(_packed("block", blocks[shared], keys=keys[shared], marks=least[shared]))
 
 
 def _cut(block: Block, spans: pa.Table, adjust: _Adjustment | None) -> pa.Table:

@@ -170,11 +170,11 @@ class ParagraphDedup:
         return block.mention(passages, documents, block.seniority[documents])
 
     def _later_passages(self, block: Block, replies: pa.Table) -> pa.Table:
-        words, shared = _Words(block.data, block.offsets), SharedKeys(replies)
-        places, entries = shared.find(arrays.gram_hashes(words.hashes, self.passage_words))
+        words = _Words(block.data, block.offsets)
+        places, owners = SharedKeys(replies).find(arrays.gram_hashes(words.hashes, self.passage_words))
         documents = arrays.owners(words.texts, places)
         whole = places + self.passage_words <= words.texts[documents + 1]
-        places = places[whole & (shared.marks[entries] < block.seniority[documents])]
+        places = places[whole & (owners < block.seniority[documents])]
         runs = arrays.run_offsets(places - np.arange(len(places)), arrays.owners(words.texts, places))
         return block.table(**words.byte_spans(places[runs[:-1]], places[runs[1:] - 1] + self.passage_words))
 

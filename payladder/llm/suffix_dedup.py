@@ -5,14 +5,17 @@ way that never separates equal strings:
 
 1. Every window of ``length`` bytes is anchored by its least-hashing substring, so equal windows have equal anchors.
    A window whose anchor no other document holds cannot repeat, and needs no sorting.
-2. All windows of an anchor go to the lane of the stretch of text where the anchor first occurs. The windows of a
-   long repeat thus travel together as one passage, and identical passages are sorted only once.
+2. Of all stretches of text that hold an anchor, the least-hashing one names the lane of its windows. The windows of
+   a long repeat thus travel together as one passage, and identical passages are sorted only once.
 3. In a lane's suffix array equal windows are neighbours, and the earliest document among them owns the window.
+4. Boilerplate crowds a lane with passages that differ at their edges. These go through all of the above once more,
+   as documents of their own, with whole windows as anchors. A lane can then only hold parts of one short stretch.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from pyspark.sql import DataFrame
 
 from payladder.functions.expressions import named, with_columns
 from payladder.llm import arrays
-from payladder.llm.blocks import MENTIONS, Block, Blocks, SharedKeys
+from payladder.llm.blocks import BLOCK_BYTES, MENTIONS, Block, Blocks, SharedKeys
 from payladder.llm.corpus import store, task_count
 from payladder.llm.suffix_array import suffix_arrays
 from payladder.llm.workers import by_task
@@ -28,15 +31,22 @@ from payladder.relational.joins import lookup
 
 LANE_BYTES = 16 << 10
 
+_ANCHORS_PER_BLOCK = 1 << 20
 _TASK_BYTES = 2 << 20
 _HASHED_AT_ONCE = 1 << 15
-_STRETCH_BYTES = 512
-_HOLDERS_PER_STRETCH = 32
 _PASSAGES = "block int, start bigint, seniority bigint, lane bigint, content binary"
 _OWNED_RUNS = "passage binary, low bigint, high bigint, owner bigint"
 _PASSAGE_ID = "unhex(sha1(content))"
 
 
+class _Grain(NamedTuple):
+    """The bytes in a window and in its anchor, and the windows in a stretch."""
+
+    length: int
+    anchor: int
+    stretch: int
+
+
 def remove_repeats(docs: DataFrame, length: int = 50, lane_bytes: int = LANE_BYTES) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts in a document with a smaller id.
 
@@ -46,32 +56,39 @@ def remove_repeats(docs: DataFrame, length: int = 50, lane_bytes: int = LANE_BYT
 
     Null texts are empty, and texts of any length are read whole. Null ids come last. Rows with equal ids,
     repeated rows included, take nothing from each other. An empty table gives an empty result.
-    ``lane_bytes`` bounds the size of a suffix array, and does not change the result.
+    ``lane_bytes`` is the size from which a lane counts as crowded, and does not change the result.
     """
     if length < 8:
         raise ValueError("Repeats must be at least 8 bytes long")
-    blocks = Blocks.of(docs)
-    anchors = blocks.shared(blocks.apply(partial(_mention_anchors, length=length), MENTIONS))
-    passages = store(blocks.apply_with(anchors, partial(_shared_passages, length=length), _PASSAGES))
+    cut = _cut_repeats(docs, _Grain(length, anchor=max(8, length // 16 * 8), stretch=512), lane_bytes)
+    own = ("n_bytes", "kept", "removed")
+    return cut.withColumn("document", cut["document"].dropFields(*own)).select("document.*", *own)
+
+
+def _cut_repeats(docs: DataFrame, grain: _Grain, lane_bytes: int | None) -> DataFrame:
+    blocks = Blocks.of(docs, min(BLOCK_BYTES, _ANCHORS_PER_BLOCK * (grain.length - grain.anchor + 3) // 2))
+    anchors = blocks.shared(blocks.apply(partial(_mention_anchors, grain=grain), MENTIONS))
+    passages = store(blocks.apply_with(anchors, partial(_shared_passages, grain=grain), _PASSAGES))
     distinct = passages.groupBy("lane", "content").agg(*named(earliest="min(seniority)"))
-    runs = store(_owned_runs(store(with_columns(distinct, passage=_PASSAGE_ID)), length, lane_bytes))
+    if lane_bytes is None:
+        runs = store(_sorted_runs(store(distinct), grain.length))
+    else:
+        runs = _owned_runs(store(distinct), grain.length, lane_bytes)
 
     places = passages.selectExpr("block", "start", "seniority", f"{_PASSAGE_ID} AS passage")
     repeats = lookup(places, runs, ["passage"], "inner").where("owner < seniority")
-    cut = blocks.cut(repeats.selectExpr("block", "start + low AS start", "start + high AS end"))
-    own = ("n_bytes", "kept", "removed")
-    return cut.withColumn("document", cut["document"].dropFields(*own)).select("document.*", *own)
+    return blocks.cut(repeats.selectExpr("block", "start + low AS start", "start + high AS end"))
 
 
-def _anchors(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _anchors(block: Block, grain: _Grain) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one anchor: where their first window starts, where none starts any more, and its key."""
-    width = max(8, length // 16 * 8)
+    length, width, _ = grain
     changes, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for start in range(0, len(block.data) - length + 1, _HASHED_AT_ONCE):
         view = arrays.octets(block.data[start : start + _HASHED_AT_ONCE + length - 1]) * arrays.ODD
         view ^= view >> 29
         hashes = np.zeros(len(view) - width + 1, np.uint64)
-        for shift in range(0, width, 8):
+        for shift in _covering_shifts(width):
             hashes += view[shift : shift + len(hashes)]
             hashes *= arrays.ODD
         least = arrays.sliding_min(hashes, length - width + 1)[: len(view) - length + 1]
@@ -83,42 +100,53 @@ def _anchors(block: Block, length: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return starts, ends, arrays.mix(np.concatenate(keys)[arrays.owners(changes, starts)])
 
 
-def _mention_anchors(block: Block, length: int) -> pa.Table:
-    starts, _, keys = _anchors(block, length)
+def _covering_shifts(width: int) -> tuple[int, ...]:
+    """Where to read eight bytes at a time to see all of ``width`` bytes."""
+    return (*range(0, width - 8, 8), width - 8)
+
+
+def _mention_anchors(block: Block, grain: _Grain) -> pa.Table:
+    starts, _, keys = _anchors(block, grain)
     documents = arrays.owners(block.offsets, starts)
-    stretches = (block.seniority[documents] << 16) + (starts - block.offsets[documents]) // _STRETCH_BYTES
+    stretches = block.rows["text_hash"].to_numpy()[documents] + (starts - block.offsets[documents]) // grain.stretch
     return block.mention(keys, documents, stretches)
 
 
-def _shared_passages(block: Block, replies: pa.Table, length: int) -> pa.Table:
-    starts, ends, keys = _anchors(block, length)
-    shared = SharedKeys(replies)
-    found, entries = shared.find(keys)
+def _shared_passages(block: Block, replies: pa.Table, grain: _Grain) -> pa.Table:
+    starts, ends, keys = _anchors(block, grain)
+    found, lanes = SharedKeys(replies).find(keys)
     starts, ends = starts[found], ends[found]
-    # An anchor that many documents hold fills a lane by itself.
-    lanes = np.where(shared.holders[entries] > _HOLDERS_PER_STRETCH, keys[found].view(np.int64), shared.marks[entries])
-
     skipped = starts - arrays.offsets_of(ends - starts)[:-1]
     runs = arrays.run_offsets(lanes, skipped)
     starts, lanes = starts[runs[:-1]], lanes[runs[:-1]]
-    sizes = ends[runs[1:] - 1] - starts + length - 1
     return block.table(
         start=starts,
         seniority=block.seniority[arrays.owners(block.offsets, starts)],
         lane=lanes,
-        content=arrays.binary_array(block.data[arrays.ranges(starts, sizes)], arrays.offsets_of(sizes)),
+        content=arrays.excerpts(block.data, starts, ends[runs[1:] - 1] + grain.length - 1),
     )
 
 
 def _owned_runs(passages: DataFrame, length: int, lane_bytes: int) -> DataFrame:
-    """For each passage, the byte ranges that windows of each owner cover."""
-    sizes = store(passages.groupBy("lane").agg(*named(size="sum(octet_length(content))")))
-    crowded = sizes.where(f"size > {lane_bytes:d}").select("lane")
-    work = sizes.where(f"size <= {lane_bytes:d}").selectExpr("sum(size)").first()[0]
-    tasks = task_count(passages.sparkSession, work, _TASK_BYTES)
-    laned = with_columns(lookup(passages, crowded, ["lane"], "anti"), task=f"CAST(pmod(xxhash64(lane), {tasks}) AS INT)")
-    sorted_runs = by_task(laned, "task", tasks).applyInArrow(lambda rows: _sort_lanes(rows, length), _OWNED_RUNS)
-    return sorted_runs.unionByName(_split_lanes(lookup(passages, crowded, ["lane"], "semi"), length))
+    """For each passage, byte ranges that go from every document after their ``owner``."""
+    sizes = passages.groupBy("lane").agg(*named(size="sum(octet_length(content))"))
+    crowded = store(sizes.where(f"size > {lane_bytes:d}").select("lane"))
+    runs = store(_sorted_runs(lookup(passages, crowded, ["lane"], "anti"), length))
+    if crowded.isEmpty():
+        return runs
+
+    crowd = lookup(passages, crowded, ["lane"], "semi")
+    docs = crowd.selectExpr("earliest AS doc_id", f"{_PASSAGE_ID} AS passage", "content AS text")
+    whole = "struct(0L AS low, n_bytes AS high, document.doc_id AS owner)"
+    lost = "transform(removed, run -> struct(run.start AS low, run.end AS high, document.doc_id - 1 AS owner))"
+    cut = _cut_repeats(docs, _Grain(length, anchor=length, stretch=32), None)
+    return runs.unionByName(store(cut.selectExpr("document.passage", f"inline(array_append({lost}, {whole}))")))
+
+
+def _sorted_runs(passages: DataFrame, length: int) -> DataFrame:
+    tasks = task_count(passages.sparkSession, passages.selectExpr("sum(octet_length(content))").first()[0], _TASK_BYTES)
+    dealt = with_columns(passages, passage=_PASSAGE_ID, task=f"CAST(pmod(xxhash64(lane), {tasks}) AS INT)")
+    return by_task(dealt, "task", tasks).applyInArrow(lambda rows: _sort_lanes(rows, length), _OWNED_RUNS)
 
 
 def _sort_lanes(passages: pa.Table, length: int) -> pa.Table:
@@ -152,18 +180,3 @@ def _sort_lanes(passages: pa.Table, length: int) -> pa.Table:
             "owner": owners[first],
         }
     )
-
-
-def _split_lanes(passages: DataFrame, length: int) -> DataFrame:
-    """The same runs for lanes that are too long to sort, as at the edges of boilerplate.
-
-    They are split down to single windows, whose order no longer matters: Spark only has to group them.
-    """
-    starts = f"explode(sequence(0L, octet_length(content) - {length})) AS low"
-    windows = passages.selectExpr("*", starts).selectExpr(
-        "passage", "earliest", "low", f"substring(content, CAST(low AS INT) + 1, {length}) AS content"
-    )
-    owners = windows.groupBy("content").agg(*named(owner="min(earliest)", last="max(earliest)")).where("owner < last")
-    taken = lookup(windows, owners, ["content"], "inner").where("owner < earliest")
-    whole = passages.selectExpr("passage", "0L AS low", "octet_length(content) AS high", "earliest AS owner")
-    return whole.unionByName(taken.selectExpr("passage", "low", f"low + {length} AS high", "owner"))

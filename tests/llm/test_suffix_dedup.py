@@ -31,7 +31,9 @@ def by_every_window(rows, length):
 @example([b"a" * 300, b"ab" * 200, b"ba" * 200 + b"c", bytes(range(256)), b"abaababaabaababaababa" * 9])
 def test_suffix_arrays_equal_sorted_suffixes(lanes):
     data, offsets = b"".join(lanes), offsets_of(np.array([len(lane) for lane in lanes], int))
-    expected = [place for low, high in pairwise(offsets) for place in sorted(range(low, high), key=lambda p: data[p:high])]
+    expected = []
+    for low, high in pairwise(offsets):
+        expected += sorted(range(low, high), key=lambda place: data[place:high])
 
     assert suffix_arrays(np.frombuffer(data, np.uint8), offsets).tolist() == expected
 
