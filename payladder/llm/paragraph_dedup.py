@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payladder.functions.expressions import named, with_columns
+from payladder.functions.expressions import named, with_columns, with_costly_columns
 from payladder.llm import arrays
 from payladder.llm.blocks import BLOCK_BYTES, MENTIONS, SPANS, Block, Blocks, SharedKeys
 from payladder.llm.corpus import WORD, store, task_count
@@ -56,7 +56,7 @@ class ParagraphDedup:
             raise ValueError("A paragraph must hold at least one shingle")
 
     def removals(self, docs: DataFrame) -> DataFrame:
-        """One row per input row: ``doc_id``, the remaining ``text``, the original ``n_bytes`` and the ``removed`` runs."""
+        """Per input row: ``doc_id``, the remaining ``text``, the original ``n_bytes`` and the ``removed`` runs."""
         cut = self._cut(docs.select("doc_id", "text"))
         return cut.selectExpr("document.doc_id", "CAST(kept AS STRING) AS text", "n_bytes", "removed")
 
@@ -78,18 +78,50 @@ class ParagraphDedup:
 
         # Identical paragraphs are compared only once, under the address of one of them.
         firsts = named(member="min(shiftleft(CAST(block AS BIGINT), 32) + start)", earliest="min(seniority)")
-        variants = store(paragraphs.groupBy("digest", "content", "bands").agg(*firsts))
+        variants = store(paragraphs.groupBy("digest", "content", "bands").agg(*firsts, *named(copies="count(*)")))
         owners = earliest_linked(variants, self._verified_links(variants))
         owners = owners.join(variants.select("member", "digest"), "member")
         later = lookup(paragraphs, owners, ["digest"], "inner").where("earliest < seniority")
         return store(later.select("block", "start", "end"))
 
     def _verified_links(self, variants: DataFrame) -> DataFrame:
-        entries = variants.selectExpr("member", "explode(bands) AS bucket")
-        met = tiles(entries, self.chunk_size).agg(*named(members="sort_array(collect_set(member))"))
+        entries = variants.selectExpr("member", "true AS probing", "true AS indexed", "explode(bands) AS bucket")
+        crowded = store(entries.groupBy("bucket").count().where(f"count > {self.chunk_size:d}").select("bucket"))
+        if crowded.isEmpty():
+            return self._compare(entries, variants)
+        links, unsettled = self._thin_out(store(lookup(entries, crowded, ["bucket"], "semi")), variants)
+        return links.union(self._compare(lookup(entries, crowded, ["bucket"], "anti").unionByName(unsettled), variants))
+
+    def _thin_out(self, crowd: DataFrame, variants: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Settle most of the crowded buckets in linear time. Returns links, and the entries left to compare.
+
+        No link is lost. A member leaves only if too few of its shingles occur in any other to reach the similarity,
+        which clears a crowd that boilerplate has drawn. Members that are similar to their bucket's most copied one
+        are connected through it and need not probe, which clears a crowd of near copies.
+        """
+        members = variants.join(crowd.select("member").distinct(), "member")
+        blocks = Blocks.of(members.selectExpr("member AS doc_id", "copies", "content AS text"))
+        common = blocks.shared(blocks.apply(self._mention_shingles, MENTIONS))
+        schema = "member bigint, copies bigint, size bigint, common array<bigint>"
+        profiles = store(blocks.apply_with(common, self._profiles, schema))
+
+        crowd = crowd.join(profiles.selectExpr("member", "copies", "size", "size(common) AS shared"), "member")
+        heads = crowd.groupBy("bucket").agg(*named(hub="max((copies, -size, member)).member", smallest="min(size)"))
+        at_best = "shared / (size + greatest(smallest - shared, 0))"
+        viable = store(lookup(crowd, heads, ["bucket"], "inner").where(f"{at_best} >= {self.similarity!r}D"))
+
+        hubs = profiles.selectExpr("member AS hub", "size AS hub_size", "common AS hub_common")
+        pairs = lookup(viable.select("member", "hub").distinct().join(profiles, "member"), hubs, ["hub"], "inner")
+        pairs = with_costly_columns(pairs, overlap="size(array_intersect(common, hub_common))")
+        alike = f"member = hub OR overlap / (size + hub_size - overlap) >= {self.similarity!r}D"
+        spokes = store(pairs.where(alike).selectExpr("member", "hub", "false AS probing"))
+        unsettled = viable.drop("probing").join(spokes, ["member", "hub"], "left").fillna({"probing": True})
+        return spokes.selectExpr("member AS a", "hub AS b"), unsettled.select("bucket", "member", "probing", "indexed")
+
+    def _compare(self, entries: DataFrame, variants: DataFrame) -> DataFrame:
         # Close paragraphs meet in most bands, and one meeting is enough.
-        meetings = met.where("size(members) > 1").select("members").distinct()
-        seats = store(meetings.selectExpr("xxhash64(members) AS meeting", "explode(members) AS member"))
+        meetings = tiles(entries, self.chunk_size).selectExpr("sort_array(array_union(probing, indexed)) AS members")
+        seats = store(meetings.distinct().selectExpr("xxhash64(members) AS meeting", "explode(members) AS member"))
         seats = lookup(seats, variants.select("member", "content"), ["member"], "inner")
         tasks = task_count(seats.sparkSession, seats.selectExpr("sum(octet_length(content))").first()[0], BLOCK_BYTES)
         seats = with_columns(seats, task=f"CAST(pmod(meeting, {tasks}) AS INT)")
@@ -126,20 +158,37 @@ class ParagraphDedup:
         runs = arrays.run_offsets(found // keys.shape[1])
         chosen = found[runs[:-1]] // keys.shape[1]
         firsts, ends = firsts[chosen], ends[chosen]
-        sizes = words.ends[ends - 1] - words.starts[firsts]
-        content = block.data[arrays.ranges(words.starts[firsts], sizes)]
         return block.table(
             **words.byte_spans(firsts, ends),
             seniority=block.seniority[arrays.owners(words.texts, firsts)],
-            content=arrays.binary_array(content, arrays.offsets_of(sizes)),
+            content=arrays.excerpts(block.data, words.starts[firsts], words.ends[ends - 1]),
             bands=arrays.list_array(keys.ravel()[found].view(np.int64), runs),
         )
 
+    def _shingles(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles of consecutive paragraphs, and how many each has."""
+        words = _Words(data, offsets)
+        counts = np.diff(words.texts) - self.shingle_words + 1
+        return arrays.gram_hashes(words.hashes, self.shingle_words)[arrays.ranges(words.texts[:-1], counts)], counts
+
+    def _mention_shingles(self, block: Block) -> pa.Table:
+        shingles, counts = self._shingles(block.data, block.offsets)
+        return block.mention(shingles, np.arange(len(counts)).repeat(counts))
+
+    def _profiles(self, block: Block, replies: pa.Table) -> pa.Table:
+        """Each paragraph's number of distinct shingles, and those that another one has too."""
+        shingles, counts = self._shingles(block.data, block.offsets)
+        rows = np.arange(len(counts)).repeat(counts)
+        shingles = shingles[np.lexsort((shingles, rows))]
+        distinct = arrays.run_offsets(rows, shingles)[:-1]
+        common = distinct[SharedKeys(replies).find(shingles[distinct])[0]]
+        member, copies = block.rows["document"].flatten()
+        lists = arrays.list_array(shingles[common].view(np.int64), common.searchsorted(arrays.offsets_of(counts)))
+        return pa.table({"member": member, "copies": copies, "size": np.bincount(rows[distinct]), "common": lists})
+
     def _verify(self, seats: pa.Table) -> pa.Table:
         seats = seats.sort_by("meeting")
-        members, words = seats["member"].to_numpy(), _Words(*arrays.byte_view(seats["content"]))
-        counts = np.diff(words.texts) - self.shingle_words + 1
-        shingles = arrays.gram_hashes(words.hashes, self.shingle_words)[arrays.ranges(words.texts[:-1], counts)]
+        members, (shingles, counts) = seats["member"].to_numpy(), self._shingles(*arrays.byte_view(seats["content"]))
         offsets, links = arrays.offsets_of(counts), []
         for low, high in pairwise(arrays.run_offsets(seats["meeting"].to_numpy())):
             alike = _jaccard(shingles[offsets[low] : offsets[high]], counts[low:high]) >= self.similarity

@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from payladder.functions.expressions import named
 from payladder.llm import arrays
 from payladder.llm.tiles import LINKS, spanning_links, tiles
 from payladder.llm.workers import Batches, map_batches, total_counts
@@ -51,10 +50,7 @@ def hamming_links(
     shared = codes.sparkSession.sparkContext.broadcast(layout)
     schema = "bucket bigint, member bigint, probing boolean, indexed boolean"
     entries = map_batches(codes.select("member"), partial(_entries, layout=shared), schema)
-    sides = {side: f"collect_list(IF({side}, member, NULL))" for side in ("probing", "indexed")}
-    met = tiles(entries, chunk_size).agg(*named(**sides, members="count(*)"))
-    met = met.where("members > 1 AND size(probing) > 0 AND size(indexed) > 0").select(*sides)
-    return map_batches(met, partial(_verify, distance=distance), LINKS)
+    return map_batches(tiles(entries, chunk_size), partial(_verify, distance=distance), LINKS)
 
 
 def cheapest_split(codes: int, distance: int) -> int:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 
 from payladder.functions.expressions import named, with_columns
 from payladder.llm.corpus import store
@@ -13,18 +13,32 @@ from payladder.relational.joins import lookup
 
 LINKS = "a bigint, b bigint"
 
+_ROLES = ("probing", "indexed")
 
-def tiles(entries: DataFrame, chunk_size: int) -> GroupedData:
-    """Group rows of ``bucket`` and ``member`` so that any two members of a bucket share at least one group.
 
-    A bucket of more than ``chunk_size`` rows is salted into chunks of about that size, and every two chunks
-    make a group. No group is therefore much larger than two chunks.
+def tiles(entries: DataFrame, chunk_size: int) -> DataFrame:
+    """Lists of ``probing`` and of ``indexed`` members, such that any two with these roles in a bucket meet once.
+
+    ``entries`` has a ``bucket``, a ``member`` and a flag for each role. Each role of a bucket is salted into chunks
+    of about ``chunk_size``, and every two chunks make a tile, so no list grows with the bucket.
     """
-    crowded = entries.groupBy("bucket").agg(*named(chunks=f"ceil(count(*) / {chunk_size:d})")).where("chunks > 1")
-    sized = with_columns(lookup(entries, store(crowded), ["bucket"]), chunks="coalesce(chunks, 1)")
-    paired = sized.selectExpr("*", "pmod(xxhash64(member), chunks) AS own", "explode(sequence(0, chunks - 1)) AS other")
-    tile = named(low="least(own, other)", high="greatest(own, other)")
-    return paired.where("own <> other OR chunks = 1").groupBy("bucket", *tile)
+    chunks = {f"{role}_chunks": f"ceil(count_if({role}) / {chunk_size:d})" for role in _ROLES}
+    crowded = entries.groupBy("bucket").agg(*named(**chunks)).where("greatest(probing_chunks, indexed_chunks) > 1")
+    sized = lookup(entries, store(crowded), ["bucket"]).fillna(1, list(chunks))
+    salted = with_columns(
+        sized.where("least(probing_chunks, indexed_chunks) > 0"),
+        row="IF(probing, pmod(xxhash64(member), probing_chunks), NULL)",
+        column="IF(indexed, pmod(xxhash64(member), indexed_chunks), NULL)",
+    )
+    across = "IF(probing, sequence(row * indexed_chunks, (row + 1) * indexed_chunks - 1), array())"
+    down = "IF(indexed, sequence(column, probing_chunks * indexed_chunks - 1, indexed_chunks), array())"
+    lists = named(
+        probing="collect_list(IF(tile DIV indexed_chunks = row, member, NULL))",
+        indexed="collect_list(IF(tile % indexed_chunks = column, member, NULL))",
+    )
+    seated = salted.selectExpr("*", f"explode(array_union({across}, {down})) AS tile")
+    met = seated.repartition("bucket", "tile").groupBy("bucket", "tile").agg(*lists, *named(members="count(*)"))
+    return met.where("members > 1 AND size(probing) > 0 AND size(indexed) > 0").select(*_ROLES)
 
 
 def spanning_links(first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:

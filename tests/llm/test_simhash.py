@@ -30,7 +30,9 @@ def by_every_pair(rows):
         yield doc_id, code, min((other for other, theirs in codes if groups[theirs] is groups[code]), key=seniority)
 
 
-@pytest.mark.parametrize(("partitions", "distance", "chunk_size"), [(None, 3, 512), (4, 3, 20), (3, 3, 512), (2, 2, 512)])
+@pytest.mark.parametrize(
+    ("partitions", "distance", "chunk_size"), [(None, 3, 512), (4, 3, 3), (3, 3, 512), (2, 2, 512)]
+)
 def test_links_connect_what_all_pairs_connect(spark, partitions, distance, chunk_size):
     rng = random.Random(7)
     # Half of the codes agree in their low 24 bits, which crowds a partition and makes thresholds unequal.
