@@ -14,7 +14,7 @@ from payladder.operators.payouts import all_payouts, company_payouts, personal_p
 from payladder.periods import PERIOD, Period
 from payladder.plans import DEFAULT_PLAN, Plan, rules
 from payladder.relational.grouping import stack, tally
-from payladder.relational.joins import lookup
+from payladder.relational.joins import key_ranges, lookup
 from payladder.sources.warehouse import PayInputs
 
 
@@ -23,12 +23,14 @@ def bonus_true_up(
 ) -> DataFrame:
     """Back pay and clawbacks if ``corrections`` replaced the hours rows with the same ``report_id``.
 
-    ``corrections`` has one row per id and is read twice. Hours before and after are totalled side by
-    side, so the largest table is scanned once and everything that hours cannot change is worked out once.
+    ``corrections`` has one row per id and is read several times. Only stored rows within the ranges of its ids
+    are joined to it. Hours before and after are totalled side by side, so all else is worked out once.
     """
     logged = f"coalesce({LOGGED_MS}, 0)"
     replaced = corrections.selectExpr("report_id", "true AS replaced")
-    stored = lookup(inputs.timesheets, replaced, ["report_id"]).selectExpr(
+    in_range = key_ranges(corrections, "report_id")
+    candidates, others = inputs.timesheets.where(in_range), inputs.timesheets.where(f"({in_range}) IS NOT TRUE")
+    stored = stack([lookup(candidates, replaced, ["report_id"]), others]).selectExpr(
         *ASSIGNMENT, *PERIOD, f"{logged} AS before_ms", f"IF(replaced, NULL, {logged}) AS after_ms"
     )
     incoming = corrections.selectExpr(*ASSIGNMENT, *PERIOD, f"{logged} AS after_ms")

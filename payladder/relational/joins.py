@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payladder.functions.expressions import all_present, literal
+from payladder.functions.expressions import Sql, all_present, literal
 
 _MAX_RANGES = 64
 
@@ -33,14 +33,19 @@ def rows_for(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFr
     """The rows of a large ``stored`` table that share their text ``keys`` with a much smaller, cached ``batch``.
 
     The batch is computed here, so Spark knows its true size and can broadcast a small one rather than
-    shuffle the table. Its keys reach the scan as a few ranges, which skips most files where ids grow over
-    time. A stray old key adds a narrow range of its own, instead of stretching one over all history.
+    shuffle the table. Its key ranges reach the scan, which skips most files where ids grow over time.
+    """
+    return lookup(stored.where(key_ranges(batch, keys[0])), batch.select(*keys), keys, "semi")
+
+
+def key_ranges(batch: DataFrame, key: str) -> Sql:
+    """A few ranges that hold every text ``key`` of ``batch``.
+
+    A stray old key adds a narrow range of its own, instead of stretching one over all history.
     """
-    key = keys[0]
     *whole, count = batch.selectExpr(f"min({key})", f"max({key})", "count(*)").first()
     # A dense run of this many numbered keys has at most two such stems.
     stem = F.expr(f"left({key}, char_length({key}) - {len(str(count))})")
     runs = batch.groupBy(stem.alias("stem")).agg(F.min(key), F.max(key)).drop("stem").limit(_MAX_RANGES + 1).collect()
     ranges = runs if 0 < len(runs) <= _MAX_RANGES else [whole]
-    in_range = stored.where(" OR ".join(f"{key} BETWEEN {literal(low)} AND {literal(high)}" for low, high in ranges))
-    return lookup(in_range, batch.select(*keys), keys, "semi")
+    return " OR ".join(f"{key} BETWEEN {literal(low)} AND {literal(high)}" for low, high in ranges)
