@@ -36,7 +36,8 @@ class ParagraphDedup:
 
     Bands are tuned so that paragraphs of exactly the given ``similarity`` collide with probability ``recall``,
     using at most ``max_hashes`` hash functions. Verbatim runs are removed from ``passage_words`` words on.
-    ``chunk_size`` bounds how many paragraphs are compared in one go, and does not change the result.
+    ``chunk_size`` bounds how many paragraphs are compared in one go, and ``block_bytes`` how much text a task
+    takes. Neither changes the result.
 
     Words and shingles are compared by 64-bit hashes, and texts of any length are read whole. Null ids come last.
     Nothing is removed for repeating within a document or among rows with equal ids, repeated rows included.
@@ -50,6 +51,7 @@ class ParagraphDedup:
     recall: float = 0.999
     max_hashes: int = 64
     chunk_size: int = 256
+    block_bytes: int = BLOCK_BYTES
 
     def __post_init__(self) -> None:
         if not 0 < self.shingle_words <= self.min_words:
@@ -67,7 +69,7 @@ class ParagraphDedup:
         return rows.select(*(rows["document"][name].alias(name) for name in docs.columns))
 
     def _cut(self, docs: DataFrame) -> DataFrame:
-        blocks = Blocks.of(docs)
+        blocks = Blocks.of(docs, self.block_bytes)
         spans = self._repeated_paragraphs(blocks).unionByName(self._pasted_passages(blocks))
         return blocks.cut(spans, adjust=_spare_line_breaks)
 
@@ -100,7 +102,7 @@ class ParagraphDedup:
         are connected through it and need not probe, which clears a crowd of near copies.
         """
         members = variants.join(crowd.select("member").distinct(), "member")
-        blocks = Blocks.of(members.selectExpr("member AS doc_id", "copies", "content AS text"))
+        blocks = Blocks.of(members.selectExpr("member AS doc_id", "copies", "content AS text"), self.block_bytes)
         common = blocks.shared(blocks.apply(self._mention_shingles, MENTIONS))
         schema = "member bigint, copies bigint, size bigint, common array<bigint>"
         profiles = store(blocks.apply_with(common, self._profiles, schema))
@@ -123,7 +125,8 @@ class ParagraphDedup:
         meetings = tiles(entries, self.chunk_size).selectExpr("sort_array(array_union(probing, indexed)) AS members")
         seats = store(meetings.distinct().selectExpr("xxhash64(members) AS meeting", "explode(members) AS member"))
         seats = lookup(seats, variants.select("member", "content"), ["member"], "inner")
-        tasks = task_count(seats.sparkSession, seats.selectExpr("sum(octet_length(content))").first()[0], BLOCK_BYTES)
+        size = seats.selectExpr("sum(octet_length(content))").first()[0]
+        tasks = task_count(seats.sparkSession, size, self.block_bytes)
         seats = with_columns(seats, task=f"CAST(pmod(meeting, {tasks}) AS INT)")
         return by_task(seats, "task", tasks).applyInArrow(lambda rows: self._verify(rows), LINKS)
 

@@ -31,8 +31,6 @@ from payladder.relational.joins import lookup
 
 LANE_BYTES = 16 << 10
 
-_ANCHORS_PER_BLOCK = 1 << 20
-_TASK_BYTES = 2 << 20
 _HASHED_AT_ONCE = 1 << 15
 _PASSAGES = "block int, start bigint, seniority bigint, lane bigint, content binary"
 _OWNED_RUNS = "passage binary, low bigint, high bigint, owner bigint"
@@ -40,14 +38,17 @@ _PASSAGE_ID = "unhex(sha1(content))"
 
 
 class _Grain(NamedTuple):
-    """The bytes in a window and in its anchor, and the windows in a stretch."""
+    """The bytes in a window and in its anchor, the windows in a stretch, and the bytes in a block."""
 
     length: int
     anchor: int
     stretch: int
+    block: int
 
 
-def remove_repeats(docs: DataFrame, length: int = 50, lane_bytes: int = LANE_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 50, lane_bytes: int = LANE_BYTES, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that also starts in a document with a smaller id.
 
     Texts are taken as UTF-8, matches never cross documents, and all are judged on the input. Each input row
@@ -56,24 +57,27 @@ def remove_repeats(docs: DataFrame, length: int = 50, lane_bytes: int = LANE_BYT
 
     Null texts are empty, and texts of any length are read whole. Null ids come last. Rows with equal ids,
     repeated rows included, take nothing from each other. An empty table gives an empty result.
-    ``lane_bytes`` is the size from which a lane counts as crowded, and does not change the result.
+
+    A lane counts as crowded from ``lane_bytes`` on, and a task takes ``block_bytes`` of text. Neither changes the
+    result.
     """
     if length < 8:
         raise ValueError("Repeats must be at least 8 bytes long")
-    cut = _cut_repeats(docs, _Grain(length, anchor=max(8, length // 16 * 8), stretch=512), lane_bytes)
+    grain = _Grain(length, anchor=max(8, length // 16 * 8), stretch=512, block=block_bytes)
+    cut = _cut_repeats(docs, grain, lane_bytes)
     own = ("n_bytes", "kept", "removed")
     return cut.withColumn("document", cut["document"].dropFields(*own)).select("document.*", *own)
 
 
 def _cut_repeats(docs: DataFrame, grain: _Grain, lane_bytes: int | None) -> DataFrame:
-    blocks = Blocks.of(docs, min(BLOCK_BYTES, _ANCHORS_PER_BLOCK * (grain.length - grain.anchor + 3) // 2))
+    blocks = Blocks.of(docs, grain.block)
     anchors = blocks.shared(blocks.apply(partial(_mention_anchors, grain=grain), MENTIONS))
     passages = store(blocks.apply_with(anchors, partial(_shared_passages, grain=grain), _PASSAGES))
     distinct = passages.groupBy("lane", "content").agg(*named(earliest="min(seniority)"))
     if lane_bytes is None:
-        runs = store(_sorted_runs(store(distinct), grain.length))
+        runs = store(_sorted_runs(store(distinct), grain))
     else:
-        runs = _owned_runs(store(distinct), grain.length, lane_bytes)
+        runs = _owned_runs(store(distinct), grain, lane_bytes)
 
     places = passages.selectExpr("block", "start", "seniority", f"{_PASSAGE_ID} AS passage")
     repeats = lookup(places, runs, ["passage"], "inner").where("owner < seniority")
@@ -82,7 +86,7 @@ def _cut_repeats(docs: DataFrame, grain: _Grain, lane_bytes: int | None) -> Data
 
 def _anchors(block: Block, grain: _Grain) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with one anchor: where their first window starts, where none starts any more, and its key."""
-    length, width, _ = grain
+    length, width = grain.length, grain.anchor
     changes, keys = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for start in range(0, len(block.data) - length + 1, _HASHED_AT_ONCE):
         view = arrays.octets(block.data[start : start + _HASHED_AT_ONCE + length - 1]) * arrays.ODD
@@ -127,11 +131,11 @@ def _shared_passages(block: Block, replies: pa.Table, grain: _Grain) -> pa.Table
     )
 
 
-def _owned_runs(passages: DataFrame, length: int, lane_bytes: int) -> DataFrame:
+def _owned_runs(passages: DataFrame, grain: _Grain, lane_bytes: int) -> DataFrame:
     """For each passage, byte ranges that go from every document after their ``owner``."""
     sizes = passages.groupBy("lane").agg(*named(size="sum(octet_length(content))"))
     crowded = store(sizes.where(f"size > {lane_bytes:d}").select("lane"))
-    runs = store(_sorted_runs(lookup(passages, crowded, ["lane"], "anti"), length))
+    runs = store(_sorted_runs(lookup(passages, crowded, ["lane"], "anti"), grain))
     if crowded.isEmpty():
         return runs
 
@@ -139,14 +143,16 @@ def _owned_runs(passages: DataFrame, length: int, lane_bytes: int) -> DataFrame:
     docs = crowd.selectExpr("earliest AS doc_id", f"{_PASSAGE_ID} AS passage", "content AS text")
     whole = "struct(0L AS low, n_bytes AS high, document.doc_id AS owner)"
     lost = "transform(removed, run -> struct(run.start AS low, run.end AS high, document.doc_id - 1 AS owner))"
-    cut = _cut_repeats(docs, _Grain(length, anchor=length, stretch=32), None)
+    # Every byte now starts an anchor, so blocks are smaller.
+    cut = _cut_repeats(docs, grain._replace(anchor=grain.length, stretch=32, block=grain.block // 5), None)
     return runs.unionByName(store(cut.selectExpr("document.passage", f"inline(array_append({lost}, {whole}))")))
 
 
-def _sorted_runs(passages: DataFrame, length: int) -> DataFrame:
-    tasks = task_count(passages.sparkSession, passages.selectExpr("sum(octet_length(content))").first()[0], _TASK_BYTES)
+def _sorted_runs(passages: DataFrame, grain: _Grain) -> DataFrame:
+    size = passages.selectExpr("sum(octet_length(content))").first()[0]
+    tasks = task_count(passages.sparkSession, size, grain.block // 4)
     dealt = with_columns(passages, passage=_PASSAGE_ID, task=f"CAST(pmod(xxhash64(lane), {tasks}) AS INT)")
-    return by_task(dealt, "task", tasks).applyInArrow(lambda rows: _sort_lanes(rows, length), _OWNED_RUNS)
+    return by_task(dealt, "task", tasks).applyInArrow(lambda rows: _sort_lanes(rows, grain.length), _OWNED_RUNS)
 
 
 def _sort_lanes(passages: pa.Table, length: int) -> pa.Table:
@@ -161,7 +167,7 @@ def _sort_lanes(passages: pa.Table, length: int) -> pa.Table:
     ordered = ordered[sources[ordered] >= 0]
     view = arrays.octets(data)
     differs = np.zeros(len(ordered), bool)
-    for shift in (*range(0, length - 8, 8), length - 8):
+    for shift in _covering_shifts(length):
         part = view[ordered + shift]
         differs[1:] |= part[1:] != part[:-1]
     equals = arrays.run_offsets(differs.cumsum())
