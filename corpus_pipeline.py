@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, mix and pack.
 
 Every stage takes a session, the documents that its predecessor kept and the folder of the input tables. All but
-the last return the columns that they were given. What happens to nulls, empty texts and repeated rows is
-described at each stage's operator, and an empty table passes through all of them.
+the last return the columns that they were given. Extra columns may have any name and hold nulls. Texts of any
+length are read whole, and an empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -19,28 +19,46 @@ from payladder.llm.simhash import drop_near_duplicates
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what importance resampling selects by the ``labels`` table. Texts without a word always go."""
+    """Keep what importance resampling selects by the ``labels`` table, which rejects poor and toxic documents.
+
+    Null, empty and blank texts go. Null ids are judged like others, and repeated rows stay or go together.
+    """
     return ImportanceResampler().select(docs, read_table(spark, sf_dir, "labels"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies and near copies."""
+    """Keep one row, that with the smallest id, of each group of copies and near copies.
+
+    Null, empty and blank texts form one group. A null id loses to any other, equal ids are decided by a hash of
+    the text, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what earlier documents hold, drop documents that lose every word, and recount ``n_chars``."""
+    """Cut out what earlier documents hold, drop documents that lose every word, and recount ``n_chars``.
+
+    Null and empty texts stay, as empty ones. Null ids come last. Rows with equal ids, repeated rows included, take
+    nothing from each other.
+    """
     cleaned = ParagraphDedup().clean(docs)
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in shuffled shards, each as often as its source's target asks: never, once or twice."""
+    """The documents in shuffled shards, each as often as its source's target asks: never, once or twice.
+
+    A null source is the last source. Texts without a word are never taken, null ids are drawn like others, and
+    repeated rows are drawn together.
+    """
     return queries.weighted_mixture(docs).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every piece of every row, with its sequence and its offset there."""
+    """The token ids of every piece of every row, with its sequence and its offset there.
+
+    Null and empty texts are the end token alone. Repeated rows and null ids are packed as documents of their own.
+    """
     return pack_documents(docs, queries.tokenizer_file(), capacity=2048)
 
 

@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from payladder.llm.corpus import store
-from tests.llm.texts import documents, edited, odd_rows, prose
+from tests.llm.texts import documents, edited, odd_rows, prose, words_of
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -42,6 +42,28 @@ def test_every_stage_takes_effect(spark, folder):
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == Counter(row.doc_id for row in mixed)
 
 
+ALL_ODD = [doc_id for doc_id, _ in odd_rows()]
+WITH_WORDS = [doc_id for doc_id, text in odd_rows() if words_of(text)]
+
+
+@pytest.mark.parametrize(
+    ("name", "at_least", "at_most"),
+    [
+        ("quality_classifier", WITH_WORDS, WITH_WORDS),
+        ("simhash_near_dedup", *[[9001, 9004, 9005, 9006, 9007, 9007, -(2**63)]] * 2),
+        ("substring_dedup", *[[9001, 9002, 9003, 9004, 9005, 9006, 9006, 9007, 9007, None, -(2**63)]] * 2),
+        ("source_mixing", WITH_WORDS, WITH_WORDS * 2),
+        ("best_fit_packing", ALL_ODD, ALL_ODD + [9004, 9005] * 100),
+    ],
+)
+def test_each_stage_takes_odd_rows(spark, folder, name, at_least, at_most):
+    docs = documents(spark, [(*row, None, None, None) for row in odd_rows()], SCHEMA)
+
+    kept = Counter(row.doc_id for row in dict(corpus_pipeline.STAGES)[name](spark, docs, folder).collect())
+
+    assert Counter(at_least) <= kept <= Counter(at_most)
+
+
 def test_an_empty_table_passes_through(spark, folder):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{folder}/documents.parquet")
 
