@@ -24,16 +24,15 @@ def predict_late_projects(assignments: DataFrame, from_year: int) -> DataFrame:
     much of it is planned for how long, and how late it started.
     """
     outcomes = with_columns(assignments, is_late="actual_end_date > planned_end_date")
-    described = with_columns(
-        _with_track_record(outcomes, f"year < {from_year:d}"),
-        traits=traits(
-            "project_name",
-            record="floor(10 * late_rate)",
-            size=size_class("assigned_sow_hours"),
-            planned_weeks="datediff(planned_end_date, planned_start_date) DIV 7",
-            start_delay="datediff(actual_start_date, planned_start_date) DIV 3",
-        ),
+    own = traits(
+        "project_name",
+        size=size_class("assigned_sow_hours"),
+        planned_weeks="datediff(planned_end_date, planned_start_date) DIV 7",
+        start_delay="datediff(actual_start_date, planned_start_date) DIV 3",
     )
+    # One trait for every tenth that is reached, so that a rate beyond all past ones counts like the nearest.
+    record = "transform(sequence(0, floor(10 * late_rate)), tenths -> concat('record>=', tenths))"
+    described = with_columns(_with_track_record(outcomes, f"year < {from_year:d}"), traits=f"concat({own}, {record})")
     past, current = described.where(f"year < {from_year:d}"), described.where(f"year >= {from_year:d}")
     scored = with_probability(past, current, "is_late", "late_probability")
     return scored.select("project_id", "consultant_id", *PERIOD, "is_late", "late_probability")
