@@ -11,6 +11,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from payladder.functions.expressions import literal, with_columns
+from payladder.relational.blocks import in_blocks
 from payladder.sources.scratch import scratch_folder
 
 WORD = literal(r"[^\x20\x09-\x0D]+")
@@ -64,3 +65,9 @@ def running_total(rows: DataFrame, group: str, block: str, order: str, value: st
     within = f"sum({value}) OVER (PARTITION BY {group}, {block} ORDER BY {order} ROWS UNBOUNDED PRECEDING) - {value}"
     joined = with_columns(rows, _within=within).join(starts, [group, block])
     return with_columns(joined, **{name: "_start + _within"}).drop("_start", "_within")
+
+
+def with_rank(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Add ``name``: each row's place, from 0, when all are sorted by the ``order`` columns."""
+    blocked = with_columns(in_blocks(rows, [], order), _all="0")
+    return running_total(blocked, "_all", "block", ", ".join(order), "1", name).drop("_all", "block")

@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 from payladder.functions.expressions import Sql, case, named, with_columns
 from payladder.llm import arrays
-from payladder.llm.corpus import TEXT, TEXT_HASH, attach_documents, running_total, store
+from payladder.llm.corpus import TEXT, TEXT_HASH, attach_documents, store, with_rank
 from payladder.llm.workers import Batches, map_batches, total_counts
-from payladder.relational.blocks import in_blocks
 
 _UNLABELLED, _POOR, _TOXIC, _GOOD = range(4)
 _SCORES = "doc_id bigint, text_hash bigint, label int, n_grams bigint, against_corpus double, against_toxic double"
@@ -219,7 +218,6 @@ def dividing_line(scores: np.ndarray, good: np.ndarray, caution: float) -> float
 
 
 def _kth_largest(draws: DataFrame, k: int) -> float | None:
-    """Found by ranking range blocks side by side, since k can be most of the corpus."""
-    blocked = with_columns(in_blocks(draws, [], [F.desc("draw")]), everything="0")
-    ranked = running_total(blocked, "everything", "block", "draw DESC", "1", "larger")
+    """Found by ranking rather than by a limit, since k can be most of the corpus."""
+    ranked = with_rank(with_columns(draws, negated="-draw"), ["negated"], "larger")
     return ranked.where(f"larger = {k - 1:d}").selectExpr("max(draw)").first()[0]

@@ -11,33 +11,25 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
-from math import ceil, gcd
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from payladder.functions.expressions import named, with_columns
 from payladder.llm import arrays
-from payladder.llm.corpus import TEXT, TEXT_HASH, WORD, attach_documents, running_total, store
+from payladder.llm.corpus import TEXT, TEXT_HASH, WORD, attach_documents, running_total, store, with_rank
 from payladder.llm.workers import Batches, map_batches
 from payladder.relational.grouping import top_per
 from payladder.relational.joins import lookup
 
-# Sources are weighed by hand, so there are few. This bounds the per-source rows that are collected and broadcast.
-MAX_SOURCES = 100_000
-
 # numpy draws from at most a billion items.
 _MAX_BLOCKS = 500_000_000
 _ROWS_PER_SLICE = 1_000_000
 _LOOKAHEAD = 100
 _UNIT = ("doc_id", "text_hash", "source")
-_SOURCE_ROWS = pa.schema(
-    {"source": pa.string(), "source_index": pa.int64(), "source_size": pa.int64(), "target": pa.float64()}
-)
 
 
 @dataclass(frozen=True)
@@ -63,7 +55,8 @@ class Mixer:
     """Shares ``budget`` times the words of the corpus among sources, taking no document over ``max_epochs`` times.
 
     Blocks hold about ``block_words`` words. There are at least ``min_shards`` shards, and more if they would hold
-    over ``shard_words`` words each. The result depends on the ``seed``, but not on how the input is partitioned.
+    over ``shard_words`` words each. There can be any number of sources; all that is collected is one quota for each
+    of their ``pools``. The result depends on the ``seed``, but not on how the input is partitioned.
     """
 
     budget: float = 1.0
@@ -71,11 +64,13 @@ class Mixer:
     block_words: int = 2048
     min_shards: int = 256
     shard_words: int = 20_000_000
+    pools: int = 65_536
     seed: int = 0
 
-    def mix(self, docs: DataFrame, weights: Mapping[str | None, float]) -> Mixture:
-        """Plan the mix. A null ``source`` is a source like any other, and one without a weight gives nothing.
+    def mix(self, docs: DataFrame, weights: Mapping[str | None, float] | DataFrame) -> Mixture:
+        """Plan the mix. ``weights`` can also be a table with one row of ``source`` and ``weight`` per source.
 
+        A null ``source`` is a source like any other, and one without a weight gives nothing.
         Documents are taken whole, however long, so a source can miss its target by half a document. Null, empty
         and blank texts have size 0 and are never taken. Ids may be null. Rows with the same id, source and text
         are taken together. Other columns are passed on untouched. An empty table gives an empty mix.
@@ -87,33 +82,49 @@ class Mixer:
             f"CAST(regexp_count({TEXT}, {WORD}) AS BIGINT) AS size",
         )
         units = store(measured.groupBy(*_UNIT, "size").agg(*named(rows="count(*)")))
-        totals = _per_source(units.groupBy("source").agg(*named(words="sum(size * rows)", units="count(*)")))
-        names, words = [total.source for total in totals], [total.words for total in totals]
-        targets = capped_targets(words, [weights.get(name, 0) for name in names], self.budget, self.max_epochs)
-        sources = pa.table([names, list(range(len(names))), words, targets], schema=_SOURCE_ROWS)
-        sizes = lookup(units, F.broadcast(docs.sparkSession.createDataFrame(sources)), ["source"], nulls_match=True)
-
-        slices = max(256, max((total.units for total in totals), default=0) // _ROWS_PER_SLICE)
-        block_words = max(self.block_words, ceil(sum(targets) / _MAX_BLOCKS))
-        taken = store(with_columns(self._take(sizes, slices), block=f"words_before DIV {block_words}"))
-        shards = max(self.min_shards, ceil(sum(targets) / self.shard_words))
-        placed = taken.join(self._deal_blocks(taken, len(names), shards), ["source_index", "block"])
-        position = f"xxhash64({self.seed:d}, epoch, source_index, doc_id, text_hash) AS position"
-        return Mixture(docs, sizes.drop("source_index"), placed.selectExpr(*_UNIT, "size", "shard", position))
+        if isinstance(weights, Mapping):
+            listed = [(source, float(weight)) for source, weight in weights.items()]
+            weights = docs.sparkSession.createDataFrame(listed, "source string, weight double")
+        totals = units.groupBy("source").agg(*named(source_size="sum(size * rows)", units="count(*)"))
+        sources = self._with_targets(store(_per_source(totals, weights).fillna({"weight": 0})))
+        words, most_units = sources.selectExpr("nvl(sum(target), 0)", "nvl(max(units), 0)").first()
+
+        sizes = _per_source(units, sources.select("source", "source_size", "target"))
+        draws = self._take(sizes, slices=max(256, most_units // _ROWS_PER_SLICE))
+        block_words = max(self.block_words, ceil(words / _MAX_BLOCKS))
+        taken = store(with_columns(draws, block=f"words_before DIV {block_words}"))
+        placed = self._with_shards(taken, max(self.min_shards, ceil(words / self.shard_words)))
+        position = f"xxhash64({self.seed:d}, epoch, source, doc_id, text_hash) AS position"
+        return Mixture(docs, sizes, placed.selectExpr(*_UNIT, "size", "shard", position))
+
+    def _with_targets(self, sources: DataFrame) -> DataFrame:
+        """Share the budget by weight. What a source cannot give is shared among the others, until all can."""
+        cap, capped, settled = f"{self.max_epochs:d} * source_size", "false", None
+        while True:
+            count, left, weight = sources.selectExpr(
+                f"count_if({capped})",
+                f"nvl({self.budget!r}D * sum(source_size) - sum(IF({capped}, {cap}, 0)), 0)",
+                f"nvl(sum(IF({capped}, 0, weight)), 0)",
+            ).first()
+            share = f"IF(weight > 0, nvl(try_divide({left!r}D * weight, {weight!r}D), double('inf')), 0D)"
+            if settled is not None and count <= settled:
+                return with_columns(sources, target=f"least({share}, {cap})")
+            capped, settled = f"{share} > {cap}", count
 
     def _take(self, sizes: DataFrame, slices: int) -> DataFrame:
         """One row per time a document is taken, with the words that its source gave before."""
         lot = f"shiftrightunsigned(xxhash64({self.seed:d}, doc_id, text_hash), 1)"
         queue = with_columns(sizes.where("size > 0"), lot=lot, slice=f"{lot} % {slices}", words="size * rows")
-        queue = running_total(queue, "source_index", "slice", "lot, doc_id, text_hash", "words", "start")
+        queue = with_columns(queue, origin="struct(source)")
+        queue = running_total(queue, "origin", "slice", "lot, doc_id, text_hash", "words", "start")
         whole = "CAST(round(target) AS BIGINT)"
         queue = store(with_columns(queue, epochs=f"{whole} DIV source_size", rest=f"{whole} % source_size"))
 
         # The last, partial pass takes documents up to the first that does not fit. It then fills the gap with those
         # of the next few that do, unless taking that first one would come closer to the target.
         fits = "start + words <= rest"
-        upcoming = top_per(queue.where(f"NOT {fits}"), ["source_index"], "start", _LOOKAHEAD, "place")
-        upcoming = upcoming.groupBy("source_index", "rest").agg(*named(next="sort_array(collect_list((start, words)))"))
+        upcoming = top_per(queue.where(f"NOT {fits}"), ["source"], "start", _LOOKAHEAD, "place")
+        upcoming = upcoming.groupBy("source", "rest").agg(*named(next="sort_array(collect_list((start, words)))"))
         fillers = """aggregate(
             next,
             struct(rest - next[0].start AS gap, CAST(array() AS ARRAY<BIGINT>) AS chosen),
@@ -122,36 +133,34 @@ class Mixer:
             ),
             sofar -> IF(next[0].start + next[0].words - rest < sofar.gap, array(next[0].start), sofar.chosen)
         ) AS fillers"""
-        fillers = upcoming.selectExpr("source_index", "next[0].start AS filled", fillers)
-        queue = queue.join(F.broadcast(fillers), "source_index", "left")
+        queue = _per_source(queue, store(upcoming.selectExpr("source", "next[0].start AS filled", fillers)))
 
         passes = f"epochs + IF({fits} OR array_contains(fillers, start), 1, 0)"
         draws = queue.where(f"{passes} > 0").selectExpr("*", f"explode(sequence(0, {passes} - 1)) AS epoch")
         before = "epoch * source_size + IF(epoch = epochs, least(start, filled), start) AS words_before"
-        return draws.selectExpr(*_UNIT, "size", "source_index", "epoch", before)
-
-    def _deal_blocks(self, taken: DataFrame, sources: int, shards: int) -> DataFrame:
-        quotas = np.zeros(sources, np.int64)
-        for index, last in taken.groupBy("source_index").max("block").collect():
-            quotas[index] = last + 1
-        dealing = partial(_blocks_of_shards, quotas=quotas, shards=shards, seed=self.seed)
-        return map_batches(taken.sparkSession.range(shards), dealing, "shard bigint, source_index bigint, block bigint")
+        return draws.selectExpr(*_UNIT, "size", "epoch", before)
 
+    def _with_shards(self, taken: DataFrame, shards: int) -> DataFrame:
+        """The tree deals pools of sources, so that its size is bounded. Few sources have a pool each."""
+        quotas = taken.groupBy("source").agg(*named(quota="max(block) + 1"))
+        pooled = with_columns(quotas, pool=f"pmod(xxhash64(source), {self.pools:d})")
+        first = "sum(quota) OVER (PARTITION BY pool ORDER BY source) - quota"
+        pooled = store(with_columns(pooled, first_block=first))
+        totals = np.array(sorted(pooled.groupBy("pool").sum("quota").collect()), np.int64).reshape(-1, 2)
 
-def source_names(docs: DataFrame) -> list[str | None]:
-    """The sources of ``docs`` in code point order, null last."""
-    return [row.source for row in _per_source(docs.selectExpr("CAST(source AS STRING) AS source").distinct())]
+        dealing = partial(_blocks_of_shards, pools=totals[:, 0], quotas=totals[:, 1], shards=shards, seed=self.seed)
+        dealt = map_batches(taken.sparkSession.range(shards), dealing, "shard bigint, pool bigint, block bigint")
+        # Spark sizes the blocks by the few shard numbers that they come from, and would broadcast them.
+        numbered = with_columns(_per_source(taken, pooled), block="first_block + block")
+        return numbered.join(dealt.hint("merge"), ["pool", "block"])
 
 
-def capped_targets(sizes: Sequence[int], weights: Sequence[float], budget: float, max_epochs: int) -> list[float]:
-    """Share the budget by weight. What a source cannot give within ``max_epochs`` is shared among the others."""
-    left, weight_left = Fraction(budget) * sum(sizes), sum(map(Fraction, weights))
-    targets = [0.0] * len(sizes)
-    weighed = [(index, Fraction(weight)) for index, weight in enumerate(weights) if weight]
-    for index, weight in sorted(weighed, key=lambda entry: sizes[entry[0]] / entry[1]):
-        target = min(left * weight / weight_left, max_epochs * sizes[index])
-        targets[index], left, weight_left = float(target), left - target, weight_left - weight
-    return targets
+def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
+    """The sources of ``docs`` in code point order, null last, with the weights of ``cycle`` over and over."""
+    sources = docs.selectExpr("CAST(source AS STRING) AS source").distinct()
+    ranked = with_rank(with_columns(sources, unnamed="source IS NULL"), ["unnamed", "source"], "rank")
+    weights = ", ".join(f"{weight!r}D" for weight in cycle)
+    return ranked.selectExpr("source", f"array({weights})[rank % {len(cycle)}] AS weight")
 
 
 def split_quotas(
@@ -176,22 +185,18 @@ def split_quotas(
         pending += [(middle, high, firsts + left, counts - left), (low, middle, firsts, left)]
 
 
-def _blocks_of_shards(batches: Batches, quotas: np.ndarray, shards: int, seed: int) -> Batches:
+def _blocks_of_shards(batches: Batches, pools: np.ndarray, quotas: np.ndarray, shards: int, seed: int) -> Batches:
     # Slots map to blocks one to one, by a random stride that is coprime to the quota and a random shift.
-    strides, shifts = np.random.default_rng(seed).integers(1, quotas + 2, (2, len(quotas)))
-    for source, quota in enumerate(quotas):
-        while quota and gcd(strides[source], quota) > 1:
-            strides[source] += 1
+    strides, shifts = np.random.default_rng(seed).integers(1, quotas + 1, (2, len(quotas)))
+    while (clashing := np.gcd(strides, quotas) > 1).any():
+        strides += clashing
     for batch in batches:
         wanted = range(batch["id"][0].as_py(), batch["id"][-1].as_py() + 1)
         for shard, firsts, counts in split_quotas(quotas, shards, wanted, seed):
-            sources = np.arange(len(quotas)).repeat(counts)
-            blocks = (arrays.ranges(firsts, counts) * strides[sources] + shifts[sources]) % quotas[sources]
-            yield pa.record_batch({"shard": np.full(len(blocks), shard), "source_index": sources, "block": blocks})
+            own = np.arange(len(quotas)).repeat(counts)
+            blocks = (arrays.ranges(firsts, counts) * strides[own] + shifts[own]) % quotas[own]
+            yield pa.record_batch({"shard": np.full(len(blocks), shard), "pool": pools[own], "block": blocks})
 
 
-def _per_source(rows: DataFrame) -> list:
-    found = rows.limit(MAX_SOURCES + 1).collect()
-    if len(found) > MAX_SOURCES:
-        raise ValueError(f"Over {MAX_SOURCES:,} sources cannot be weighed one by one: group them first")
-    return sorted(found, key=lambda row: (row.source is None, row.source))
+def _per_source(rows: DataFrame, table: DataFrame) -> DataFrame:
+    return lookup(rows, table, ["source"], nulls_match=True)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from payladder.llm import simhash
 from payladder.llm.corpus import read_table
 from payladder.llm.importance import ImportanceResampler
 from payladder.llm.main_text import TRAINING_PAGES, extract_main_text, train_content_model
-from payladder.llm.mixing import Mixer, Mixture, source_names
+from payladder.llm.mixing import Mixer, Mixture, cyclic_weights
 from payladder.llm.packing import pack_documents
 from payladder.llm.paragraph_dedup import ParagraphDedup
 from payladder.llm.quality_rules import judge_quality
@@ -138,7 +137,7 @@ def best_fit_packing(spark: SparkSession, location: str) -> DataFrame:
 
 def weighted_mixture(docs: DataFrame) -> Mixture:
     """Sources weigh 5, 2, 1, 5, ... in name order and share 150% of all words, in at most two passes over each."""
-    return Mixer(budget=1.5, max_epochs=2).mix(docs, dict(zip(source_names(docs), cycle(SOURCE_WEIGHTS))))
+    return Mixer(budget=1.5, max_epochs=2).mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def tokenizer_file(folder: str | None = None) -> str:

@@ -4,17 +4,26 @@ import numpy as np
 import pytest
 
 from payladder.llm import queries
-from payladder.llm.mixing import Mixer, capped_targets, source_names, split_quotas
+from payladder.llm.mixing import Mixer, cyclic_weights, split_quotas
 from tests.llm.texts import bag, documents, odd_rows, prose, table_rows, words_of
 
 SCHEMA = "doc_id bigint, text string, source string"
 
 
-def test_excess_is_reshared_until_no_target_is_above_its_cap():
-    assert capped_targets([10, 100, 290], [5, 2, 1], 1.5, 2) == [20, 200, 380]
-    assert capped_targets([100, 100, 0, 200], [3, 1, 5, 0], 0.25, 2) == [75, 25, 0, 0]
-    assert capped_targets([10, 20], [1, 1], 5, 2) == [20, 40]
-    assert capped_targets([], [], 1.5, 2) == []
+@pytest.mark.parametrize(
+    ("sizes", "weights", "budget", "targets"),
+    [
+        ([10, 100, 290], [5, 2, 1], 1.5, [20, 200, 380]),
+        ([100, 100, 0, 200], [3, 1, 5, 0], 0.25, [75, 25, 0, 0]),
+        ([10, 20], [1, 1], 5, [20, 40]),
+    ],
+)
+def test_excess_is_reshared_until_no_target_is_above_its_cap(spark, sizes, weights, budget, targets):
+    docs = documents(spark, [(n, "word " * size, f"s{n}") for n, size in enumerate(sizes)], SCHEMA)
+
+    mixture = Mixer(budget, max_epochs=2).mix(docs, {f"s{n}": weight for n, weight in enumerate(weights)})
+
+    assert bag(mixture.sizes.select("doc_id", "target")) == list(enumerate(targets))
 
 
 def test_the_tree_deals_exact_disjoint_quotas_to_even_shards():
@@ -51,10 +60,11 @@ def test_sources_reach_their_targets_in_mixed_shards(spark):
     assert bag(mixer.mix(docs.repartition(7), weights).draws) == bag(mixture.draws)
 
 
-def test_odd_rows_are_taken_whole(spark):
-    rows = [(doc_id, text, "only") for doc_id, text in odd_rows()]
+def test_odd_rows_are_taken_whole_even_from_more_sources_than_pools(spark):
+    rows = [(doc_id, text, f"s{doc_id}") for doc_id, text in odd_rows()]
+    docs = documents(spark, rows, SCHEMA)
 
-    mixed = Mixer(budget=2, max_epochs=2).mix(documents(spark, rows, SCHEMA), {"only": 1}).documents()
+    mixed = Mixer(budget=2, max_epochs=2, pools=2).mix(docs, cyclic_weights(docs, [1])).documents()
 
     assert bag(mixed.select("doc_id", "text", "source")) == bag([row for row in rows if words_of(row[1])] * 2)
 
@@ -62,7 +72,9 @@ def test_odd_rows_are_taken_whole(spark):
 def test_sources_sort_by_code_point_with_null_last(spark):
     names = ["", "Z", "src10", "src2", "\uff5e", "🙂", None]
 
-    assert source_names(documents(spark, [(1, "a", name) for name in reversed(names)], SCHEMA)) == names
+    weights = cyclic_weights(documents(spark, [(1, "a", name) for name in names[::-1] * 2], SCHEMA), (9, 8, 7, 6, 5))
+
+    assert dict(weights.collect()) == dict(zip(names, (9, 8, 7, 6, 5, 9, 8), strict=True))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
