@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from payladder.llm import arrays
 from payladder.llm.corpus import DOCUMENT_KEY, SENIORITY, TEXT, TEXT_HASH, task_count
-from payladder.llm.workers import by_task
+from payladder.llm.workers import map_tasks
 
 BLOCK_BYTES = 8 << 20
 MENTIONS = "task int, block int, keys array<bigint>, marks array<bigint>, shared array<boolean>"
@@ -98,17 +98,17 @@ class Blocks:
 
     def apply(self, function: Callable[[Block], pa.Table], schema: str) -> DataFrame:
         count = self.count
-        return by_task(self.rows, "block", count).applyInArrow(lambda rows: function(Block(rows, count)), schema)
+        return map_tasks([self.rows], "block", count, lambda rows: function(Block(rows, count)), schema)
 
     def apply_with(self, notes: DataFrame, function: Callable[[Block, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Call ``function`` with each block and the ``notes`` that name it in their column ``block``."""
         count = self.count
-        both = by_task(self.rows, "block", count).cogroup(by_task(notes.toDF(*notes.columns), "block", count))
-        return both.applyInArrow(lambda rows, own_notes: function(Block(rows, count), own_notes), schema)
+        inputs = [self.rows, notes]
+        return map_tasks(inputs, "block", count, lambda rows, own: function(Block(rows, count), own), schema)
 
     def shared(self, mentions: DataFrame) -> DataFrame:
         """Notes for ``SharedKeys``: each block's shared keys, with their least mark."""
-        return by_task(mentions, "task", self.count).applyInArrow(_reply, _REPLIES)
+        return map_tasks([mentions], "task", self.count, _reply, _REPLIES)
 
     def cut(self, spans: DataFrame, adjust: _Adjustment | None = None) -> DataFrame:
         """Remove ``SPANS``, which may overlap, from the texts. ``adjust`` may first move the ends of their unions.

@@ -7,6 +7,8 @@ after all others. Operators read only the columns they need, so other columns ca
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +22,10 @@ TEXT_HASH = f"xxhash64({TEXT})"
 SENIORITY = f"coalesce(CAST(doc_id AS BIGINT), {2**63 - 1})"
 DOCUMENT_KEY = ["seniority", "text_hash"]
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -33,18 +38,25 @@ def attach_documents(findings: DataFrame, docs: DataFrame) -> DataFrame:
     return with_columns(findings, seniority=SENIORITY).join(rows, DOCUMENT_KEY)
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` under ``spark.checkpoint.dir`` and read them back, so that no lost executor can change them.
+@contextmanager
+def lean(spark: SparkSession) -> Iterator[None]:
+    """Actions within hand Python small batches, and free their shuffle files as soon as they have ended."""
+    changed = {key: old for key, value in _LEAN_SETTINGS.items() if (old := spark.conf.get(key)) != value}
+    try:
+        for key in changed:
+            spark.conf.set(key, _LEAN_SETTINGS[key])
+        yield
+    finally:
+        for key, old in changed.items():
+            spark.conf.set(key, old)
 
-    The shuffle files behind them are freed at once, not whenever the JVM next collects its garbage.
-    """
+
+def store(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` under ``spark.checkpoint.dir`` and read them back, so that no lost executor can change them."""
     spark = rows.sparkSession
-    path, setting = f"{scratch_folder(spark)}/rows", spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    path = f"{scratch_folder(spark)}/rows"
+    with lean(spark):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, setting)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -10,6 +10,7 @@ its place from its rank among those of its length.
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Mapping
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from payladder.functions.expressions import named, with_columns
 from payladder.llm import arrays
 from payladder.llm.corpus import TEXT, running_total, store
-from payladder.llm.tokens import shared_encoder
+from payladder.llm.tokens import WordwiseEncoder
 from payladder.llm.workers import Batches, map_batches
 
 _BYTES_AT_ONCE = 8 << 20
@@ -57,9 +58,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
     columns are ignored. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = spark.sparkContext.broadcast(WordwiseEncoder(Path(tokenizer_file).read_text(encoding="utf-8")))
     texts = docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"CAST({TEXT} AS BINARY) AS text")
-    cutting = partial(_cut_pieces, definition=definition, capacity=capacity, end_id=end_id)
+    cutting = partial(_cut_pieces, encoder=encoder, capacity=capacity, end_id=end_id)
     pieces = store(with_columns(map_batches(texts, cutting, _PIECES), ids_crc32="crc32(ids)"))
 
     histogram = dict(pieces.groupBy("length").count().collect())
@@ -144,9 +145,11 @@ class _Plan:
         return gap - each * length
 
 
-def _cut_pieces(batches: Batches, definition: Broadcast, capacity: int, end_id: int) -> Batches:
+def _cut_pieces(batches: Batches, encoder: Broadcast, capacity: int, end_id: int) -> Batches:
+    # A task has one core, and every further thread would only add a memory arena.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     for batch in arrays.small_batches(batches, _BYTES_AT_ONCE):
-        ids, offsets = shared_encoder(definition.value).encode(batch["text"])
+        ids, offsets = encoder.value.encode(batch["text"])
         sizes = np.diff(offsets) + 1
         counts = -(-sizes // capacity)
         piece = arrays.ranges(np.zeros_like(counts), counts)

@@ -23,7 +23,7 @@ from payladder.llm import arrays
 from payladder.llm.blocks import BLOCK_BYTES, MENTIONS, SPANS, Block, Blocks, SharedKeys
 from payladder.llm.corpus import WORD, store, task_count
 from payladder.llm.tiles import LINKS, earliest_linked, spanning_links, tiles
-from payladder.llm.workers import by_task
+from payladder.llm.workers import map_tasks
 from payladder.relational.joins import lookup
 
 _SHINGLES_AT_ONCE = 4096
@@ -128,7 +128,7 @@ class ParagraphDedup:
         size = seats.selectExpr("sum(octet_length(content))").first()[0]
         tasks = task_count(seats.sparkSession, size, self.block_bytes)
         seats = with_columns(seats, task=f"CAST(pmod(meeting, {tasks}) AS INT)")
-        return by_task(seats, "task", tasks).applyInArrow(lambda rows: self._verify(rows), LINKS)
+        return map_tasks([seats], "task", tasks, self._verify, LINKS)
 
     def _pasted_passages(self, blocks: Blocks) -> DataFrame:
         """Runs of ``passage_words`` words that an earlier document holds. Only those with a shared anchor can be."""

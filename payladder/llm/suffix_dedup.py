@@ -26,7 +26,7 @@ from payladder.llm import arrays
 from payladder.llm.blocks import BLOCK_BYTES, MENTIONS, Block, Blocks, SharedKeys
 from payladder.llm.corpus import store, task_count
 from payladder.llm.suffix_array import suffix_arrays
-from payladder.llm.workers import by_task
+from payladder.llm.workers import map_tasks
 from payladder.relational.joins import lookup
 
 LANE_BYTES = 16 << 10
@@ -152,7 +152,7 @@ def _sorted_runs(passages: DataFrame, grain: _Grain) -> DataFrame:
     size = passages.selectExpr("sum(octet_length(content))").first()[0]
     tasks = task_count(passages.sparkSession, size, grain.block // 4)
     dealt = with_columns(passages, passage=_PASSAGE_ID, task=f"CAST(pmod(xxhash64(lane), {tasks}) AS INT)")
-    return by_task(dealt, "task", tasks).applyInArrow(lambda rows: _sort_lanes(rows, grain.length), _OWNED_RUNS)
+    return map_tasks([dealt], "task", tasks, partial(_sort_lanes, length=grain.length), _OWNED_RUNS)
 
 
 def _sort_lanes(passages: pa.Table, length: int) -> pa.Table:

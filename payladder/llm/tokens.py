@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import json
 import string
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +22,22 @@ _BEFORE, _BETWEEN = 1, 2
 
 
 class WordwiseEncoder:
-    """Gives exactly the ids of the tokenizer with this JSON ``definition``, without special tokens added."""
+    """Gives exactly the ids of the tokenizer with this JSON ``definition``, without special tokens added.
+
+    Broadcast it: each worker then has one, whose words serve all tasks of the job and are let go with the next job.
+    """
 
     def __init__(self, definition: str) -> None:
+        self._definition = definition
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts = _safe_cuts(json.loads(definition)).ravel()
         self._forget()
 
+    def __reduce__(self) -> tuple:
+        return type(self), (self._definition,)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and their offsets."""
         data, offsets = arrays.byte_view(texts)
@@ -68,12 +74,6 @@ class WordwiseEncoder:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
 
-@lru_cache(maxsize=1)
-def shared_encoder(definition: str) -> WordwiseEncoder:
-    """One encoder per Python worker, so that later tasks profit from the words that earlier ones met."""
-    return WordwiseEncoder(definition)
-
-
 def _safe_cuts(tokenizer: dict) -> np.ndarray:
     """For every two bytes, whether a text can be cut ``_BEFORE`` or ``_BETWEEN`` them. Other tokenizers get no cuts."""
     cuts = np.zeros((256, 256), np.uint8)

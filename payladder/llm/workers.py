@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import zipfile
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache, reduce
+from operator import iadd
 from pathlib import Path
 from threading import Lock
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark import SparkContext, TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
+from payladder.llm.corpus import lean
 from payladder.sources.files import write_bytes
 from payladder.sources.scratch import scratch_folder
 
@@ -26,29 +30,52 @@ _SHIPPING = Lock()
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that needs this package."""
     _make_importable(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(lambda batches: _run(function, batches), schema)
 
 
-def by_task(rows: DataFrame, task: str, tasks: int) -> GroupedData:
-    """Group by the integer column ``task``, giving each of its values from 0 to ``tasks`` a partition of its own."""
-    _make_importable(rows.sparkSession)
-    return rows.repartitionById(tasks, task).groupBy(task)
+def map_tasks(
+    inputs: Sequence[DataFrame], task: str, tasks: int, function: Callable[..., pa.Table], schema: str
+) -> DataFrame:
+    """Call ``function`` with the rows that each of one or two ``inputs`` has for one value of the column ``task``.
+
+    Every value, an integer from 0 up to ``tasks``, gets a partition of its own.
+    """
+    _make_importable(inputs[0].sparkSession)
+    # Fresh column ids let Spark tell apart two inputs that come from the same table.
+    first, *second = (rows.toDF(*rows.columns).repartitionById(tasks, task).groupBy(task) for rows in inputs)
+    if second:
+        return first.cogroup(*second).applyInArrow(lambda left, right: _run(function, left, right), schema)
+    return first.applyInArrow(lambda rows: _run(function, rows), schema)
 
 
 def total_counts(rows: DataFrame, counter: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
     """The sum over all batches of the ``size`` counts that ``counter`` gives. Only that sum is collected."""
 
     def count(batches: Batches) -> Batches:
-        counts = sum(map(counter, batches), np.zeros(size, np.int64))
+        counts = reduce(iadd, map(counter, batches), np.zeros(size, np.int64))
         cells = counts.nonzero()[0]
         yield pa.record_batch({"cell": cells.astype(np.int32), "count": counts[cells]})
 
-    cells, sums = map_batches(rows, count, "cell int, count bigint").groupBy("cell").sum("count").toArrow().columns
+    with lean(rows.sparkSession):
+        cells, sums = map_batches(rows, count, "cell int, count bigint").groupBy("cell").sum("count").toArrow().columns
     totals = np.zeros(size, np.int64)
     totals[cells.to_numpy()] = sums.to_numpy()
     return totals
 
 
+def _run(function: Callable[..., Any], *arguments: Any) -> Any:
+    _begin_stage(TaskContext.get().stageId())
+    return function(*arguments)
+
+
+@lru_cache(maxsize=1)
+def _begin_stage(_: int) -> None:
+    """Hand back the memory of earlier stages. Workers outlive them, and would keep the peak of each allocator."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _make_importable(spark: SparkSession) -> None:
     # A library that runs from an archive was handed to spark-submit, which has shipped it already.
     if _LIBRARY.is_dir():

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from payladder.llm import queries, tokens
 from payladder.llm.packing import assemble_sequences, pack_documents, plan_sequences
-from payladder.llm.tokens import WordwiseEncoder, shared_encoder
+from payladder.llm.tokens import WordwiseEncoder
 from tests.llm.texts import bag, documents, odd_rows, prose, table_rows
 
 FRAGMENTS = [*" \n\t\r'.,<|>-1aZé漢🙂\x00\x1c\x85\xa0\u2003\u3000", "  ", "\n\n", "'s", "'ll", " the", "<|endoftext|>"]
@@ -28,6 +28,11 @@ def tokenizer(definition) -> Tokenizer:
     return Tokenizer.from_str(definition)
 
 
+@pytest.fixture(scope="module")
+def encoder(definition) -> WordwiseEncoder:
+    return WordwiseEncoder(definition)
+
+
 def packed_one_by_one(lengths, capacity):
     large, bins = sorted(length for length in lengths if 3 * length > capacity), []
     while large:
@@ -66,10 +71,10 @@ def encoded(encoder, texts):
 
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=5))
-def test_encoding_word_by_word_changes_no_id(definition, tokenizer, texts):
+def test_encoding_word_by_word_changes_no_id(encoder, tokenizer, texts):
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
-    assert encoded(shared_encoder(definition), texts) == expected
+    assert encoded(encoder, texts) == expected
 
 
 def test_other_tokenizers_and_a_full_memory_change_no_id(definition, monkeypatch):
