@@ -24,6 +24,7 @@ GOOD, ABSTAIN, BAD = 1, 0, -1
 MAX_RULES = 12
 
 _WINDOW_WORDS = 8
+_PLAIN = literal(r"[a-z\s]+")
 
 # The commonest function words of English, German, French and Spanish.
 _STOP_WORDS = (
@@ -133,15 +134,21 @@ def text_signals(docs: DataFrame) -> DataFrame:
         words=f"regexp_extract_all(text, {WORD}, 0)",
         lines=f"filter(split(text, '\\n'), line -> line RLIKE {WORD})",
     )
-    split = with_costly_columns(split, vocabulary="array_distinct(words)", joined="array_join(words, '')")
+    # One pass leaves the few characters that are no plain small letter, and the counts below search only those.
+    split = with_costly_columns(
+        split,
+        vocabulary="array_distinct(words)",
+        characters="char_length(array_join(words, ''))",
+        unusual=f"regexp_replace(text, {_PLAIN}, '')",
+    )
     counts = {
         "n_words": "size(words)",
-        "word_chars": "char_length(joined)",
-        "n_symbols": _matches("joined", "[#*$%&|<>]"),
+        "word_chars": "characters",
+        "n_symbols": _matches("unusual", "[#*$%&|<>]"),
         "n_lines": "size(lines)",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
-        "n_letters": "char_length(joined) - " + _matches("joined", r"[^\p{L}\p{M}]"),
-        "n_capitals": _matches("joined", r"\p{Lu}"),
+        "n_letters": "characters - " + _matches("unusual", r"[^\p{L}\p{M}]"),
+        "n_capitals": _matches("unusual", r"\p{Lu}"),
         "n_plain_words": _matches("text", r"(?<!\S)\p{P}?[\p{L}\p{M}'-]++\p{P}?(?!\S)"),
         "n_sentences": _matches("text", r"[.!?](?!\S)"),
         "n_distinct_words": "size(vocabulary)",
@@ -157,16 +164,17 @@ def _matches(text: Sql, pattern: str) -> Sql:
 
 
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
-    """Windows double in length until they are whole. Only texts in which one repeats pay for sorting them."""
-    windows, width = "words", 1
+    """Windows are hashed, doubling in length. Only texts in which a hash repeats pay for sorting the real windows."""
+    hashes, width = "words", 1
     while width < _WINDOW_WORDS:
-        count = f"greatest(size({windows}) - {width}, 0)"
-        halves = f"slice({windows}, 1, {count}), slice({windows}, {width + 1}, {count})"
-        windows, width = f"windows_{2 * width}", 2 * width
-        rows = with_costly_columns(rows, **{windows: f"zip_with({halves}, (one, two) -> concat(one, ' ', two))"})
-
-    numbered = f"sort_array(transform({windows}, (content, place) -> struct(content, place)))"
-    rows = with_costly_columns(rows, ordered=f"IF(size(array_distinct({windows})) < size({windows}), {numbered}, NULL)")
+        count = f"greatest(size({hashes}) - {width}, 0)"
+        halves = f"slice({hashes}, 1, {count}), slice({hashes}, {width + 1}, {count})"
+        hashes, width = f"hashes_{2 * width}", 2 * width
+        rows = with_costly_columns(rows, **{hashes: f"zip_with({halves}, (one, two) -> xxhash64(one, two))"})
+
+    window = f"concat_ws(' ', {', '.join(f'words[place + {step}]' for step in range(width))})"
+    numbered = f"sort_array(transform({hashes}, (hash, place) -> struct({window} AS content, place)))"
+    rows = with_costly_columns(rows, ordered=f"IF(size(array_distinct({hashes})) < size({hashes}), {numbered}, NULL)")
     has_twin = "(own, index) -> own.content IN (get(ordered, index - 1).content, get(ordered, index + 1).content)"
     rows = with_costly_columns(rows, places=f"sort_array(transform(filter(ordered, {has_twin}), own -> own.place))")
     covered = f"transform(places, (place, index) -> least({width}, get(places, index + 1) - place))"
