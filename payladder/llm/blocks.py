@@ -24,6 +24,8 @@ BLOCK_BYTES = 8 << 20
 MENTIONS = "task int, block int, keys array<bigint>, marks array<bigint>, shared array<boolean>"
 SPANS = "block int, start bigint, end bigint"
 
+Runs = tuple[np.ndarray, np.ndarray]
+
 _REPLIES = "block int, keys array<bigint>, marks array<bigint>"
 _SIEVE_BITS = 22
 
@@ -52,8 +54,13 @@ class Block:
         tasks = ((keys >> 32) * np.uint64(self._count)) >> 32
         return self.table(**_packed("task", tasks, keys=keys.view(np.int64), marks=marks, shared=shared))
 
-
-_Adjustment = Callable[[Block, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+    def runs(self, spans: pa.Table) -> Runs:
+        """The maximal runs of bytes that ``SPANS`` cover. No run leaves its document."""
+        starts, ends = np.sort(spans["start"].to_numpy()), np.sort(spans["end"].to_numpy())
+        documents = arrays.owners(self.offsets, starts)
+        opens = np.ones(len(starts), bool)
+        opens[1:] = (starts[1:] > ends[:-1]) | (documents[1:] != documents[:-1])
+        return starts[opens], ends[np.roll(opens, -1)]
 
 
 class SharedKeys:
@@ -110,15 +117,15 @@ class Blocks:
         """Notes for ``SharedKeys``: each block's shared keys, with their least mark."""
         return map_tasks([mentions], "task", self.count, _reply, _REPLIES)
 
-    def cut(self, spans: DataFrame, adjust: _Adjustment | None = None) -> DataFrame:
-        """Remove ``SPANS``, which may overlap, from the texts. ``adjust`` may first move the ends of their unions.
+    def cut(self, notes: DataFrame, runs: Callable[[Block, pa.Table], Runs] = Block.runs) -> DataFrame:
+        """Remove the ``runs`` that each block finds by its ``notes``. By default these are ``SPANS``, and may overlap.
 
         Each document's row has its other columns as ``document``, its ``n_bytes``, the bytes that are ``kept``,
         and the maximal runs that were ``removed``, as offsets into its own text.
         """
         document = self.rows.select("document").schema.toDDL()
         schema = f"{document}, n_bytes bigint, kept binary, removed array<struct<start: bigint, end: bigint>>"
-        return self.apply_with(spans, partial(_cut, adjust=adjust), schema)
+        return self.apply_with(notes, partial(_cut, runs=runs), schema)
 
 
 def _packed(name: str, receivers: np.ndarray, **columns: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
@@ -143,15 +150,9 @@ def _reply(mentions: pa.Table) -> pa.Table:
     return pa.table(_packed("block", blocks[shared], keys=keys[shared], marks=least[shared]))
 
 
-def _cut(block: Block, spans: pa.Table, adjust: _Adjustment | None) -> pa.Table:
-    starts, ends = np.sort(spans["start"].to_numpy()), np.sort(spans["end"].to_numpy())
+def _cut(block: Block, notes: pa.Table, runs: Callable[[Block, pa.Table], Runs]) -> pa.Table:
+    starts, ends = runs(block, notes)
     documents = arrays.owners(block.offsets, starts)
-    opens = np.ones(len(starts), bool)
-    opens[1:] = (starts[1:] > ends[:-1]) | (documents[1:] != documents[:-1])
-    starts, ends, documents = starts[opens], ends[np.roll(opens, -1)], documents[opens]
-    if adjust:
-        starts, ends = adjust(block, starts, ends)
-
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(block.data)]])
     kept = block.data[(np.arange(len(edges) - 1) % 2 == 0).repeat(np.diff(edges))]
     first_runs = documents.searchsorted(np.arange(len(block.offsets)))

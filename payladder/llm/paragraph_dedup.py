@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 
 from payladder.functions.expressions import named, with_columns, with_costly_columns
 from payladder.llm import arrays
-from payladder.llm.blocks import BLOCK_BYTES, MENTIONS, SPANS, Block, Blocks, SharedKeys
+from payladder.llm.blocks import BLOCK_BYTES, MENTIONS, SPANS, Block, Blocks, Runs, SharedKeys
 from payladder.llm.corpus import WORD, store, task_count
 from payladder.llm.tiles import LINKS, earliest_linked, spanning_links, tiles
 from payladder.llm.workers import map_tasks
+from payladder.relational.grouping import stack
 from payladder.relational.joins import lookup
 
 _SHINGLES_AT_ONCE = 4096
 _CONTENT_ID = "unhex(sha1(content))"
+_SUSPECTS = f"{SPANS}, seniority bigint, content binary, bands array<bigint>, first_word bigint, passages bigint"
 
 
 @dataclass(frozen=True)
@@ -69,15 +71,17 @@ class ParagraphDedup:
         return rows.select(*(rows["document"][name].alias(name) for name in docs.columns))
 
     def _cut(self, docs: DataFrame) -> DataFrame:
+        """Paragraphs and passages are sought in the same passes, since splitting the texts into words costs most."""
         blocks = Blocks.of(docs, self.block_bytes)
-        spans = self._repeated_paragraphs(blocks).unionByName(self._pasted_passages(blocks))
-        return blocks.cut(spans, adjust=_spare_line_breaks)
+        collisions = blocks.shared(blocks.apply(self._mention_bands_and_anchors, MENTIONS))
+        suspects = store(with_columns(blocks.apply_with(collisions, self._suspects, _SUSPECTS), digest=_CONTENT_ID))
 
-    def _repeated_paragraphs(self, blocks: Blocks) -> DataFrame:
-        collisions = blocks.shared(blocks.apply(self._mention_bands, MENTIONS))
-        schema = f"{SPANS}, seniority bigint, content binary, bands array<bigint>"
-        paragraphs = store(with_columns(blocks.apply_with(collisions, self._colliding, schema), digest=_CONTENT_ID))
+        paragraphs = self._repeated_paragraphs(suspects.where("first_word IS NULL"))
+        anchored = suspects.where("first_word IS NOT NULL").select("block", "first_word", "passages")
+        passages = blocks.shared(blocks.apply_with(anchored, self._mention_passages, MENTIONS))
+        return blocks.cut(stack([paragraphs, passages]), self._removed_runs)
 
+    def _repeated_paragraphs(self, paragraphs: DataFrame) -> DataFrame:
         # Identical paragraphs are compared only once, under the address of one of them.
         firsts = named(member="min(shiftleft(CAST(block AS BIGINT), 32) + start)", earliest="min(seniority)")
         variants = store(paragraphs.groupBy("digest", "content", "bands").agg(*firsts, *named(copies="count(*)")))
@@ -130,12 +134,6 @@ class ParagraphDedup:
         seats = with_columns(seats, task=f"CAST(pmod(meeting, {tasks}) AS INT)")
         return map_tasks([seats], "task", tasks, self._verify, LINKS)
 
-    def _pasted_passages(self, blocks: Blocks) -> DataFrame:
-        """Runs of ``passage_words`` words that an earlier document holds. Only those with a shared anchor can be."""
-        anchors = blocks.shared(blocks.apply(self._mention_anchors, MENTIONS))
-        passages = blocks.shared(blocks.apply_with(anchors, self._mention_passages, MENTIONS))
-        return blocks.apply_with(passages, self._later_passages, SPANS)
-
     def _band_keys(self, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The paragraphs as ranges of words, and their keys [paragraph, band]."""
         long = np.diff(words.lines) >= self.min_words
@@ -150,14 +148,21 @@ class ParagraphDedup:
             keys[:, band] = arrays.mix(keys[:, band] + np.minimum.reduceat(shingles * factor, bounds)[::2])
         return firsts, ends, keys
 
-    def _mention_bands(self, block: Block) -> pa.Table:
-        _, _, keys = self._band_keys(_Words(block.data, block.offsets))
-        return block.mention(keys.ravel(), np.arange(len(keys)).repeat(keys.shape[1]))
-
-    def _colliding(self, block: Block, replies: pa.Table) -> pa.Table:
+    def _mention_bands_and_anchors(self, block: Block) -> pa.Table:
         words = _Words(block.data, block.offsets)
+        (_, _, bands), (firsts, _, anchors) = self._band_keys(words), self._anchors(words)
+        paragraphs, documents = np.arange(len(bands)).repeat(bands.shape[1]), arrays.owners(words.texts, firsts)
+        return block.mention(np.append(bands, anchors), np.append(paragraphs, documents))
+
+    def _suspects(self, block: Block, replies: pa.Table) -> pa.Table:
+        """Rows of two kinds: paragraphs with a shared band, and runs of passages with a shared anchor."""
+        words, shared = _Words(block.data, block.offsets), SharedKeys(replies)
+        kinds = [self._colliding(block, words, shared), self._anchored(block, words, shared)]
+        return pa.concat_tables(kinds, promote_options="default").combine_chunks()
+
+    def _colliding(self, block: Block, words: _Words, shared: SharedKeys) -> pa.Table:
         firsts, ends, keys = self._band_keys(words)
-        found, _ = SharedKeys(replies).find(keys.ravel())
+        found, _ = shared.find(keys.ravel())
         runs = arrays.run_offsets(found // keys.shape[1])
         chosen = found[runs[:-1]] // keys.shape[1]
         firsts, ends = firsts[chosen], ends[chosen]
@@ -207,23 +212,32 @@ class ParagraphDedup:
         firsts, ends = arrays.windows_within(arrays.run_offsets(least), words.texts, self.passage_words)
         return firsts, ends, arrays.mix(least[firsts])
 
-    def _mention_anchors(self, block: Block) -> pa.Table:
-        words = _Words(block.data, block.offsets)
-        firsts, _, keys = self._anchors(words)
-        return block.mention(keys, arrays.owners(words.texts, firsts))
+    def _anchored(self, block: Block, words: _Words, shared: SharedKeys) -> pa.Table:
+        """Runs of ``passages``, each starting a word after the last, whose anchor is shared. No other can repeat."""
+        firsts, ends, keys = self._anchors(words)
+        found, _ = shared.find(keys)
+        firsts, before = firsts[found], arrays.offsets_of((ends - firsts)[found])
+        runs = arrays.run_offsets(firsts - before[:-1])
+        return block.table(first_word=firsts[runs[:-1]], passages=np.diff(before[runs]))
 
-    def _mention_passages(self, block: Block, replies: pa.Table) -> pa.Table:
+    def _mention_passages(self, block: Block, anchored: pa.Table) -> pa.Table:
         words = _Words(block.data, block.offsets)
-        firsts, ends, keys = self._anchors(words)
-        found, _ = SharedKeys(replies).find(keys)
-        places = arrays.ranges(firsts[found], (ends - firsts)[found])
+        places = arrays.ranges(anchored["first_word"].to_numpy(), anchored["passages"].to_numpy())
         documents = arrays.owners(words.texts, places)
         passages = arrays.gram_hashes(words.hashes, self.passage_words)[places]
         return block.mention(passages, documents, block.seniority[documents])
 
-    def _later_passages(self, block: Block, replies: pa.Table) -> pa.Table:
+    def _removed_runs(self, block: Block, notes: pa.Table) -> Runs:
+        """``notes`` holds the spans of repeated paragraphs, and the replies to the mentions of passages."""
         words = _Words(block.data, block.offsets)
-        places, owners = SharedKeys(replies).find(arrays.gram_hashes(words.hashes, self.passage_words))
+        passages = self._later_passages(block, words, SharedKeys(notes.filter(notes["keys"].is_valid())))
+        paragraphs = notes.select(passages.column_names).drop_null()
+        spans = pa.concat_tables([paragraphs, passages], promote_options="default")
+        return _spare_line_breaks(block, words, *block.runs(spans))
+
+    def _later_passages(self, block: Block, words: _Words, shared: SharedKeys) -> pa.Table:
+        """The spans of all runs of ``passage_words`` words that an earlier document holds."""
+        places, owners = shared.find(arrays.gram_hashes(words.hashes, self.passage_words))
         documents = arrays.owners(words.texts, places)
         whole = places + self.passage_words <= words.texts[documents + 1]
         places = places[whole & (owners < block.seniority[documents])]
@@ -256,9 +270,9 @@ class _Words:
         return {"start": self.starts[firsts], "end": np.minimum(next_words, text_ends)}
 
 
-def _spare_line_breaks(block: Block, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _spare_line_breaks(block: Block, words: _Words, starts: np.ndarray, ends: np.ndarray) -> Runs:
     """Let a run that starts within a line take the white space before it, not that after it."""
-    word_ends = np.append(0, arrays.token_bounds(~arrays.is_blank(block.data), block.offsets)[1])
+    word_ends = np.append(0, words.ends)
     before, last = (word_ends[arrays.owners(word_ends, places)] for places in (starts, ends))
     lines = arrays.sorted_set(block.offsets, np.flatnonzero(block.data == ord("\n")))
     within_line = lines[arrays.owners(lines, starts)] < before
