@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from payladder.sources import files
 from payladder.sources.schemas import INTEGER, columns
 
+FAN_IN = 8
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -24,7 +27,7 @@ class BatchLog:
         """Store a batch's rows, and return them as stored."""
         partition = f"{self.path}/batch={batch_id}"
         rows.select(*self.schema.names).write.parquet(partition, mode="overwrite")
-        return self.spark.read.schema(self.schema).parquet(partition)
+        return self._read([partition])
 
     def before(self, batch_id: int, since: int = 0) -> DataFrame:
         """The rows of earlier batches, without anything that a stopped attempt at this one has left."""
@@ -33,3 +36,65 @@ class BatchLog:
             return self.spark.range(0).select(*nulls).limit(0)
         rows = self.spark.read.schema(StructType([*self.schema, *columns(batch=INTEGER)])).parquet(self.path)
         return rows.where(f"batch >= {since:d} AND batch < {batch_id:d}").drop("batch")
+
+    def merged_before(
+        self, batch_id: int, key: str, condense: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Like ``before``, for a log in which every batch searches all earlier ones by ranges of ``key``.
+
+        Every ``FAN_IN`` batches are merged into a run that is sorted by the key, as many runs into a longer one, and
+        so on. Both the folders that a search opens and the times that a row is copied thus grow with the logarithm
+        of the number of batches. ``condense`` may drop the rows of a run that no search needs any more.
+
+        A run counts once a note names it, so a stopped merge is simply done again. What was merged stays on disk.
+        """
+
+        def folder_of(run: range) -> str:
+            if folder := self._stored(run):
+                return folder
+            rows = self._read(self._sources(run))
+            merged = files.OwnFolder(self.spark, self._merges, f"run-{run.start}-{run.stop}")
+            kept = condense(rows) if condense else rows
+            # The hash spreads the rows of a hot key over several tasks.
+            ranged = kept.repartitionByRange(key, F.xxhash64(*kept.columns))
+            ranged.sortWithinPartitions(key).write.parquet(merged.path, mode="append")
+            files.write_note(self.spark, self._note(run), merged.name)
+            return merged.path
+
+        return self._read(list(map(folder_of, covering_runs(batch_id)))) if batch_id else self.before(0)
+
+    @property
+    def _merges(self) -> str:
+        return f"{self.path}/_merged"
+
+    def _note(self, run: range) -> str:
+        return f"{self._merges}/{run.start}-{run.stop}.json"
+
+    def _stored(self, run: range) -> str | None:
+        if len(run) == 1:
+            return f"{self.path}/batch={run.start}"
+        name = files.read_note(self.spark, self._note(run))
+        return name and f"{self._merges}/{name}"
+
+    def _sources(self, run: range) -> list[str]:
+        """The fewest existing folders that hold the batches of ``run``."""
+        if folder := self._stored(run):
+            return [folder]
+        step = len(run) // FAN_IN
+        return [folder for start in run[::step] for folder in self._sources(range(start, start + step))]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+
+def covering_runs(batches: int) -> Iterator[range]:
+    """The first so many batch ids as the fewest runs whose lengths are powers of ``FAN_IN``, longest first."""
+    start, size = 0, 1
+    while size * FAN_IN <= batches:
+        size *= FAN_IN
+    while start < batches:
+        if start + size > batches:
+            size //= FAN_IN
+        else:
+            yield range(start, start + size)
+            start += size

@@ -82,8 +82,9 @@ def stream_deal_collaborators(landing: Landing, warehouse: Warehouse, schedule:
         first, last = new.selectExpr("min(landed)", "max(landed)").first()
         if first is None:
             return
-        # This range reaches the scan, which skips the files of batches that are too old to hold a partner.
-        old = waiting.before(batch_id).where(f"landed BETWEEN {first - _PAIRING_MICROS} AND {last + _PAIRING_MICROS}")
+        # This range reaches the scan, which skips the files that are too old to hold a partner.
+        in_reach = f"landed BETWEEN {first - _PAIRING_MICROS} AND {last + _PAIRING_MICROS}"
+        old = waiting.merged_before(batch_id, "landed").where(in_reach)
         pairs.write(stack([_pairs(new, old.unionByName(new)), _pairs(old, new)]), batch_id)
 
     return start(arrivals, pair_up, state, schedule)

@@ -29,7 +29,8 @@ def post_batch(
     to have landed stands, whichever batch brought it. ``add_up`` turns rows of ``totals`` and new postings
     that count, each with a ``sign`` of 1 or -1, into new rows of ``totals``.
 
-    Earlier postings are never added up again, and are searched only in the ranges of the batch's ids.
+    Earlier postings are never added up again, and are searched only in the ranges of the batch's ids. They
+    are merged into a few sorted runs as they age, which keep only the latest version of each id.
     """
     totals.complete_pending_change()
     applied = totals.notes().get("batch")
@@ -41,8 +42,9 @@ def post_batch(
     if batch_id == 0:
         posted = ledger.write(_latest(signed), batch_id)
     else:
+        earlier = ledger.merged_before(batch_id, "id", _standing)
         with cached(_latest(signed)) as incoming:
-            standing = _latest(rows_for(ledger.before(batch_id).where("sign = 1"), incoming, ["id"]))
+            standing = _standing(rows_for(earlier, incoming, ["id"]))
             posted = ledger.write(_postings(incoming, standing).sortWithinPartitions("id"), batch_id)
 
     changes = posted.where("counts")
@@ -57,6 +59,10 @@ def _latest(versions: DataFrame) -> DataFrame:
     return first_per(versions, ["id"], "landed DESC")
 
 
+def _standing(postings: DataFrame) -> DataFrame:
+    return _latest(postings.where("sign = 1"))
+
+
 def _postings(incoming: DataFrame, standing: DataFrame) -> DataFrame:
     reversals = standing.selectExpr("id", "struct(* EXCEPT (sign), -1 AS sign) AS reversal")
     paired = incoming.selectExpr("id", "struct(*) AS entry").join(reversals, "id", "left")

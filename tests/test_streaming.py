@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from payladder import Landing, Warehouse
-from payladder.sources import files
+from payladder.sources import batches, files
 from payladder.sources.schemas import ASSIGNMENTS, DEAL_DETAILS, DEAL_PAGES, HOURS, SURVEYS, TIME_PAGES
 from payladder.streaming import Schedule, deals, hours, satisfaction
 from tests.building import (
@@ -110,7 +110,9 @@ def test_company_booking_follows_deals_won_repriced_and_lost(site):
     assert rows_of(site.warehouse.read(deals.COMPANY_BOOKING)) == [(2025, 2, 1, 300_000, 300_000, 250)]
 
 
-def test_no_pair_is_lost_when_either_feed_runs_ahead(site):
+@pytest.mark.parametrize("fan_in", [2, batches.FAN_IN])
+def test_no_pair_is_lost_when_either_feed_runs_ahead(site, monkeypatch, fan_in):
+    monkeypatch.setattr(batches, "FAN_IN", fan_in)
     just_too_late = detail(35, "a", "8", fetched_at=page(34, None)["fetched_at"] + timedelta(microseconds=1))
     site.land(DEAL_PAGES, deal_page(10, deal_record("a"), deal_record("a", dealstage="proposal"), deal_record("a")))
     site.land(DEAL_DETAILS, detail(9, "a", "8"), detail(10, "a", None))
@@ -172,6 +174,23 @@ def test_a_batch_reads_no_postings_beyond_the_range_of_its_ids(site):
     assert rows_of(site.warehouse.read(hours.WEEKLY_HOURS), "entry_count", "logged_hours") == [(21, 31)]
 
 
+def test_edits_withdraw_versions_that_were_merged_long_ago(site, monkeypatch):
+    monkeypatch.setattr(batches, "FAN_IN", 2)
+    site.land(TIME_PAGES, time_page(2, entry("edited", 1), entry("spoilt", 2), entry("kept", 4)))
+    site.land(TIME_PAGES, time_page(3, entry("edited", 8)))
+    site.land(TIME_PAGES, time_page(4, entry("spoilt", task=None)))
+    site.land(TIME_PAGES, time_page(5))
+    site.run(hours.stream_weekly_hours, files_per_batch=1)
+    # The batches that are merged by now are deliberately corrupted, so even opening them would fail.
+    for path in Path(site.warehouse.location).glob("_streams/weekly_hours/ledger/batch=[01]/*.parquet"):
+        files.write_bytes(site.landing.spark, str(path), b"no table")
+
+    site.land(TIME_PAGES, time_page(6, entry("edited", 16)), time_page(1, entry("spoilt", 32)))
+    site.run_with_a_stop(hours.stream_weekly_hours)
+
+    assert rows_of(site.warehouse.read(hours.WEEKLY_HOURS), "entry_count", "logged_hours") == [(2, 20)]
+
+
 def test_a_late_rating_changes_its_own_period(site):
     site.land(SURVEYS, {"satisfaction_stars": 5, **Q1}, {"satisfaction_stars": 5, **Q2})
     site.run(satisfaction.stream_satisfaction_score)
