@@ -70,8 +70,14 @@ def _run(function: Callable[..., Any], *arguments: Any) -> Any:
 
 @lru_cache(maxsize=1)
 def _begin_stage(_: int) -> None:
-    """Hand back the memory of earlier stages. Workers outlive them, and would keep the peak of each allocator."""
+    """Hand back the memory of earlier stages. Workers outlive them, and would keep the peak of each allocator.
+
+    What survives is mostly imported modules. It is frozen until the next stage, since PySpark collects garbage after
+    every task and would walk through all of it each time.
+    """
+    gc.unfreeze()
     gc.collect()
+    gc.freeze()
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
