@@ -15,9 +15,12 @@ from payladder.llm.main_text import TRAINING_PAGES, extract_main_text, train_con
 from payladder.llm.mixing import Mixer, Mixture, cyclic_weights
 from payladder.llm.packing import pack_documents
 from payladder.llm.paragraph_dedup import ParagraphDedup
+from payladder.llm.periodic_runs import collapse_runs
 from payladder.llm.quality_rules import judge_quality
 from payladder.llm.suffix_dedup import remove_repeats
 from payladder.llm.url_filter import ALLOW, BLOCK, UrlFilter, UrlRule, split_urls
+from payladder.llm.vector_packing import VectorPacker
+from payladder.llm.whitening import Whitening
 from payladder.relational.joins import lookup
 
 URL_RULES = (
@@ -135,6 +138,50 @@ def best_fit_packing(spark: SparkSession, location: str) -> DataFrame:
     return pack_documents(read_table(spark, location, "documents"), tokenizer_file(), capacity=2048).drop("ids")
 
 
+def vector_packing(spark: SparkSession, location: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of at most 2,048 tokens and 64 segments.
+
+    Plain documents have no prompt, so every token bears loss. They may be cut to fill a gap of over 16 tokens.
+    """
+    packer = VectorPacker(max_tokens=2048, max_segments=64, max_loss_tokens=2048, max_gap=16)
+    pieces = packer.pack(read_table(spark, location, "documents"), tokenizer_file(), end_id=1)
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest one, and digests of all runs and of the collapsed text.
+
+    Of equally long runs the earliest counts, and then that with the shortest period.
+    """
+    longest = "get(runs, CAST(array_position(runs.length, array_max(runs.length)) AS INT) - 1) AS longest"
+    lines = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\\n')"
+    collapsed = collapse_runs(docs, min_words=12).selectExpr("*", longest)
+    return collapsed.selectExpr(
+        "doc_id",
+        "CAST(size(runs) AS BIGINT) AS n_runs",
+        "longest.*",
+        "1000 * longest.length DIV longest.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(text, 256) AS collapsed_sha256",
+    )
+
+
+def whitening_report(vectors: DataFrame) -> DataFrame:
+    """Each integer vector's value on each of 32 whitened components, with the figures that show the fit's quality."""
+    whitening = Whitening.fit(vectors, max_components=32)
+    shares = ", ".join(f"{share!r}D" for share in whitening.explained.tolist())
+    values = whitening.transform(vectors).selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)")
+    return values.selectExpr(
+        "vec_id",
+        "place + 1 AS component",
+        f"{whitening.mean.count:d}L AS n",
+        "deviation",
+        "whitened",
+        f"get(CAST(array({shares}) AS ARRAY<DOUBLE>), place) AS explained",
+        f"{whitening.identity_error(vectors)!r}D AS identity_error",
+    )
+
+
 def weighted_mixture(docs: DataFrame) -> Mixture:
     """Sources weigh 5, 2, 1, 5, ... in name order and share 150% of all words, in at most two passes over each."""
     return Mixer(budget=1.5, max_epochs=2).mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
