@@ -1,14 +1,35 @@
-"""Calculating and storing bonuses."""
+"""Calculating and storing bonuses, and restating those whose inputs have changed.
+
+For each period, the results table notes the terms that paid it and a fingerprint of the files that it was calculated
+from. Whichever job changes those files, the period shows as out of date, and no other does.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
+from datetime import UTC, datetime
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 
 from payladder.operators.payouts import quarterly_bonuses
-from payladder.periods import Period
+from payladder.periods import Period, as_periods, outside, within
 from payladder.plans import DEFAULT_PLAN, Plan
+from payladder.relational.grouping import stack
 from payladder.sources import Warehouse
-from payladder.sources.schemas import CALENDAR, RESULTS
+from payladder.sources.history import digest
+from payladder.sources.schemas import ASSIGNMENTS, CALENDAR, DEALS, HOURS, RESULTS, ROSTER, SURVEYS
+
+
+class _Terms(NamedTuple):
+    plan: str
+    calendar_targets: bool
+
+
+class _Basis(NamedTuple):
+    terms: _Terms
+    inputs: str
 
 
 def calculate_bonuses(
@@ -21,17 +42,79 @@ def calculate_bonuses(
 ) -> None:
     """Replace one period of the results table, or every calendar period, with a fresh calculation.
 
-    Other periods keep their rows. A period in which nobody is eligible any more ends up empty. With
+    Other periods keep their rows and their plan. A period in which nobody is eligible any more ends up empty. With
     ``calendar_targets``, each period's own targets take the place of the plan's.
     """
-    periods, table = warehouse.periods(period), warehouse.table(RESULTS)
-    targets = warehouse.read(CALENDAR) if calendar_targets else None
-    results = quarterly_bonuses(warehouse.pay_inputs(), periods, plan, targets=targets, run_time=run_time)
+    with warehouse.change("calculate") as draft:
+        _calculate(draft, draft.periods(period), _Terms(plan.to_json(), calendar_targets), run_time)
+
+
+def restate_bonuses(
+    warehouse: Warehouse,
+    run_time: datetime | None = None,
+    plan: Plan | None = None,
+    *,
+    calendar_targets: bool | None = None,
+    among: Iterable[Period] | None = None,
+) -> list[Period]:
+    """Calculate just the periods whose results are missing or out of date, and return them.
+
+    All periods of the calendar and of earlier calculations are considered, or those of them that are ``among`` the
+    given ones. Each keeps the plan and the targets that it was paid by, and a new one takes those of the latest.
+    A ``plan`` or ``calendar_targets`` that is given applies to all of them.
+    """
+    run_time, given = run_time or datetime.now(UTC), _Terms(plan and plan.to_json(), calendar_targets)
+    with warehouse.change("restate") as draft:
+        noted, paid_by, restated = _bases(draft), defaultdict(list), []
+        latest = noted[max(noted)].terms if noted else _Terms(DEFAULT_PLAN.to_json(), False)
+        known = {*draft.periods(), *noted}
+        for period in sorted(known if among is None else known.intersection(among)):
+            own = noted[period].terms if period in noted else latest
+            paid_by[_Terms(*(old if new is None else new for old, new in zip(own, given, strict=True)))].append(period)
+        for terms, periods in paid_by.items():
+            now = _basis(draft, periods, terms)
+            if stale := [period for period in periods if noted.get(period) != now[period]]:
+                _calculate(draft, as_periods(draft.spark, stale), terms, run_time)
+                restated += stale
+    return sorted(restated)
+
+
+def under_stored_plans(
+    warehouse: Warehouse, results: DataFrame, report: Callable[[DataFrame, Plan], DataFrame]
+) -> DataFrame:
+    """Apply ``report`` to stored ``results``, giving the rows of each period the plan that paid it."""
+    periods = defaultdict(list)
+    for period, basis in sorted(_bases(warehouse).items(), reverse=True):
+        periods[basis.terms.plan].append(period)
+    latest, *earlier = periods or [DEFAULT_PLAN.to_json()]
+    parts = {plan: within(results, periods[plan]) for plan in earlier}
+    parts[latest] = outside(results, (period for plan in earlier for period in periods[plan]))
+    return stack(report(rows, Plan.from_json(plan)) for plan, rows in parts.items())
+
+
+def _calculate(draft: Warehouse, periods: Collection[Period], terms: _Terms, run_time: datetime | None) -> None:
+    table, plan = draft.table(RESULTS), Plan.from_json(terms.plan)
+    targets = draft.read(CALENDAR) if terms.calendar_targets else None
+    results = quarterly_bonuses(draft.pay_inputs(periods), periods, plan, targets=targets, run_time=run_time)
     table.replace_periods(results, periods)
-    table.note(plan=plan.to_json())
+
+    paid_by = defaultdict(list)
+    for period, basis in (_bases(draft) | _basis(draft, periods, terms)).items():
+        paid_by[basis.terms].append([*period, basis.inputs])
+    table.note(paid=[{**own._asdict(), "periods": listed} for own, listed in paid_by.items()])
+
+
+def _bases(warehouse: Warehouse) -> dict[Period, _Basis]:
+    return {
+        Period(year, quarter): _Basis(_Terms(noted["plan"], noted["calendar_targets"]), inputs)
+        for noted in warehouse.table(RESULTS).notes().get("paid", [])
+        for year, quarter, inputs in noted["periods"]
+    }
 
 
-def stored_plan(warehouse: Warehouse) -> Plan:
-    """The plan that the results table was last calculated with."""
-    noted = warehouse.table(RESULTS).notes().get("plan")
-    return Plan.from_json(noted) if noted else DEFAULT_PLAN
+def _basis(warehouse: Warehouse, periods: Collection[Period], terms: _Terms) -> dict[Period, _Basis]:
+    """A period depends on its own deals, hours and ratings, but on the whole roster and on all assignments."""
+    whole = [ROSTER, ASSIGNMENTS, *([CALENDAR] if terms.calendar_targets else [])]
+    shared = [warehouse.table(spec).fingerprint() for spec in whole]
+    facts = [warehouse.table(spec).fingerprints(periods) for spec in (DEALS, HOURS, SURVEYS)]
+    return {period: _Basis(terms, digest(shared, [own[period] for own in facts])) for period in facts[0]}

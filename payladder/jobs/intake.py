@@ -1,88 +1,179 @@
-"""Parsing every landed request once, for jobs that run on one warehouse again and again.
+"""Parsing every landed request once, so that a load costs what is new rather than all that has ever landed.
 
-The parsed records of a feed are kept under ``<warehouse>/_intake``, one batch per run that found something new.
-A high-water mark tells the next run where to go on. Each table notes how many batches it has absorbed.
+For each feed the warehouse keeps a ledger of the files that it has read, and a table ``intake/<feed>`` with one row per
+id: its latest sound record, and whether a rejected one has landed since. Records are compared by landing order, so
+files may arrive late, twice or repacked, and may be archived once they are read. Each row names the batch that last
+changed it, and each loaded table notes how many batches it has absorbed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple
+from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from payladder.functions.expressions import between
-from payladder.operators import deals, surveys, time_entries
+from payladder.functions.dates import date_in_zone, period_columns
+from payladder.functions.expressions import Sql, named, with_columns
+from payladder.functions.parsing import written_date
+from payladder.jobs.parallel import run_together
+from payladder.operators import deals, time_entries
+from payladder.periods import Period
 from payladder.relational.grouping import stack
-from payladder.sources import Landing, Table, Warehouse, crm, files, forms, time_tracker
-from payladder.sources.batches import BatchLog
-from payladder.sources.documents import raw_only_if_rejected
-from payladder.sources.schemas import DEAL_DETAILS, DEAL_PAGES, SURVEY_PULLS, TIME_PAGES, FeedSpec
-
-_PARSERS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    DEAL_PAGES.name: lambda pages: raw_only_if_rejected(deals.check_deals(crm.deal_records(pages))),
-    DEAL_DETAILS.name: crm.deal_details,
-    TIME_PAGES.name: lambda pages: raw_only_if_rejected(time_entries.check_entries(time_tracker.entry_records(pages))),
-    SURVEY_PULLS.name: forms.current_pulls,
+from payladder.sources import Landing, Table, Warehouse, crm, forms, time_tracker
+from payladder.sources.documents import WHOLE_BODY, raw_only_if_rejected
+from payladder.sources.history import digest
+from payladder.sources.schemas import (
+    DEAL_DETAILS,
+    DEAL_PAGES,
+    INTEGER,
+    SURVEY_PULLS,
+    TEXT,
+    TIME_PAGES,
+    FeedSpec,
+    TableSpec,
+    columns,
+)
+from payladder.sources.scratch import cached
+
+
+class _Reading(NamedTuple):
+    """How a feed's requests become records, their id, their landing order, and the day that they are filed under."""
+
+    parse: Callable[[DataFrame], DataFrame]
+    key: str
+    landed: Sql
+    day: Sql | None = None
+
+
+def _parse_pulls(pulls: DataFrame) -> DataFrame:
+    located = {"position": f"{WHOLE_BODY}L", "response_id": "CAST(NULL AS STRING)"}
+    return with_columns(forms.parse_pulls(pulls), **located, reason="IF(readable, NULL, 'unreadable_pull')", raw="body")
+
+
+_READINGS = {
+    DEAL_PAGES.name: _Reading(
+        lambda pages: deals.check_deals(crm.deal_records(pages)),
+        "deal_id",
+        "struct(fetched_at, page_id, position)",
+        f"IF({deals.IS_WON}, {written_date('closedate')}, NULL)",
+    ),
+    DEAL_DETAILS.name: _Reading(crm.deal_details, "deal_id", "struct(fetched_at, request_id)"),
+    TIME_PAGES.name: _Reading(
+        lambda pages: time_entries.check_entries(time_tracker.entry_records(pages)),
+        "entry_id",
+        "struct(fetched_at, page_id, position)",
+        date_in_zone("started_at"),
+    ),
+    SURVEY_PULLS.name: _Reading(_parse_pulls, "form_id", "struct(fetched_at, pull_id)"),
 }
 
 
-class Intake(NamedTuple):
-    """What has been parsed of a feed: the batches from ``first`` up to ``end``, and how much of it was rejected."""
+@dataclass(frozen=True)
+class Intake:
+    """What a warehouse has taken in of one feed."""
 
+    warehouse: Warehouse
     feed: FeedSpec
-    log: BatchLog
-    first: int
-    end: int
-    quarantined: int
 
-    def records(self, since: int = 0) -> DataFrame:
-        return self.log.before(self.end, max(since, self.first))
+    @property
+    def table(self) -> Table:
+        key, dated = self._reading.key, self._reading.day is not None
+        schema = columns(**{key: TEXT}, batch=INTEGER, reason=TEXT)
+        return self.warehouse.table(TableSpec(f"intake/{self.feed.name}", schema, dated, indexed_by=key))
 
+    def standing(self, periods: Collection[Period] | None = None) -> DataFrame:
+        """Each id's latest record that was not rejected."""
+        return self.table.read_widened(periods).where("reason IS NULL")
 
-def take_in(landing: Landing, warehouse: Warehouse, feed: FeedSpec, until: datetime | None = None) -> Intake:
-    """Parse the requests fetched up to ``until`` that no earlier run took, and add the bad ones to the quarantine.
+    def standing_for(self, ids: DataFrame) -> DataFrame:
+        """The same for just the cached ``ids``, from only the files that hold them."""
+        return self.table.rows_for(ids, [self._reading.key]).where("reason IS NULL")
+
+    def current(self, periods: Collection[Period] | None = None) -> DataFrame:
+        """Each id's latest record, unless that was rejected."""
+        return self.standing(periods).where(f"{self._reading.landed} <=> last_landed")
+
+    def advance(self, landing: Landing, until: datetime | None = None) -> None:
+        """Parse the unread requests that were fetched up to ``until``, and add the bad ones to the quarantine."""
+        with self.warehouse.change(f"take in {self.feed.name}") as draft:
+            table, reading = Intake(draft, self.feed).table, self._reading
+            unread, batch = landing.unread(self.feed, table.notes().get("files", {}), until), batches_of(table)
+            if unread.opened or not batch:
+                with cached(raw_only_if_rejected(reading.parse(unread.requests))) as records:
+                    filed = period_columns(reading.day) if reading.day else {}
+                    named_ones = records.where(f"{reading.key} IS NOT NULL").drop("raw")
+                    new = with_columns(named_ones, batch=f"{batch:d}L", last_landed=reading.landed, **filed)
+                    table.revise(new, [reading.key], lambda stored: self._latest(stack([stored, new])))
+                    draft.quarantine(self.feed, records, keep_earlier=True)
+                batch += 1
+            table.note(files=unread.ledger, batches=batch)
+
+    @property
+    def _reading(self) -> _Reading:
+        return _READINGS[self.feed.name]
+
+    def _latest(self, records: DataFrame) -> DataFrame:
+        """One row per id. A record that is merely read again keeps its batch, and so is not loaded again."""
+        key = self._reading.key
+        fields = ", ".join(name for name in records.columns if name not in (key, "last_landed"))
+        rank = f"struct(reason IS NULL, {self._reading.landed}, -batch)"
+        latest = named(record=f"max_by(struct({fields}), {rank})", last_landed="max(last_landed)")
+        return records.groupBy(key).agg(*latest).select(key, "record.*", "last_landed")
+
+
+def take_in(landing: Landing, warehouse: Warehouse, feeds: Sequence[FeedSpec], until: datetime | None = None) -> None:
+    """Advance the intakes of several feeds side by side."""
+    run_together(warehouse.spark, {f.name: partial(Intake(warehouse, f).advance, landing, until) for f in feeds})
+
+
+def batches_of(source: Table) -> int:
+    return source.notes().get("batches", 0)
 
-    If requests turn up that were fetched before the mark, such as a delayed file, the feed is parsed afresh.
-    """
-    spark, folder, parse = warehouse.spark, f"{warehouse.location}/_intake/{feed.name}", _PARSERS[feed.name]
-    state = files.read_note(spark, f"{folder}/_mark.json") or dict.fromkeys(("first", "end", "taken", "rejected"), 0)
-    landed = landing.read(feed)
-    old = f"fetched_at <= timestamp_micros({state['mark']:d})" if "mark" in state else "false"
-    new = f"NOT {old} AND {between('fetched_at', None, until)}"
-    behind, ahead, mark = landed.selectExpr(
-        f"count_if({old})", f"count_if({new})", f"nvl(max(unix_micros(fetched_at)) FILTER (WHERE {old} OR {new}), 0)"
-    ).first()
-
-    delayed = behind > state["taken"]
-    records = parse(landed.where(f"{old} OR {new}" if delayed else new))
-    log = BatchLog(spark, folder, records.schema)
-    if ahead or delayed:
-        stored = log.write(records, state["end"])
-        checked = surveys.check_parsed_pulls(stored) if feed == SURVEY_PULLS else stored
-        rejected = warehouse.quarantine(feed, checked, keep_earlier=True).count()
-        first = state["end"] if delayed else state["first"]
-        state = {"first": first, "end": state["end"] + 1, "taken": behind + ahead, "rejected": rejected, "mark": mark}
-        files.write_note(spark, f"{folder}/_mark.json", state)
-    return Intake(feed, log, state["first"], state["end"], state["rejected"])
+
+class Backlog:
+    """The batches of some sources that a job has not brought into its table yet."""
+
+    def __init__(self, done: dict[str, int], sources: Sequence[Table]) -> None:
+        self._done, self._sources = done, sources
+
+    def __bool__(self) -> bool:
+        return any(map(self.has, self._sources))
+
+    @property
+    def is_everything(self) -> bool:
+        return not self._done
+
+    def has(self, source: Table) -> bool:
+        return self._done.get(source.spec.name, 0) < batches_of(source)
+
+    def due(self, source: Table) -> Sql:
+        """Whether a row of ``source`` is part of the backlog."""
+        return f"batch >= {self._done.get(source.spec.name, 0):d}"
 
 
 @contextmanager
-def unabsorbed(table: Table, job: str, intakes: list[Intake], mapping: object) -> Iterator[list[DataFrame] | None]:
-    """The records of each intake that ``job`` has not yet brought into ``table``, or ``None`` if there are none.
+def absorbing(table: Table, job: str, sources: Sequence[Table], settings: Any = None) -> Iterator[Backlog]:
+    """The backlog of ``job``, which counts as absorbed once the block ends well.
 
-    They count as absorbed once the block ends well. ``mapping`` is any JSON value that changes whenever records
-    would become other rows than before, in which case all of them are due again.
+    ``settings`` is any JSON value on which the rows depend. If it has changed, everything is due again.
     """
-    noted, reached = table.notes().get(job, {}), {intake.feed.name: intake.end for intake in intakes}
-    done = noted["batches"] if noted.get("mapping") == mapping else dict.fromkeys(reached, 0)
-    yield None if done == reached else [intake.records(done[intake.feed.name]) for intake in intakes]
-    table.note(**{job: {"mapping": mapping, "batches": reached}})
+    noted = table.notes().get(job)
+    yield Backlog(noted["batches"] if noted and noted["settings"] == settings else {}, sources)
+    reached = {source.spec.name: batches_of(source) for source in sources}
+    table.note(**{job: {"settings": settings, "batches": reached}})
 
 
-def checksum(*lookups: DataFrame) -> list[int | None]:
-    """A value that changes with the content of tables whose rows are distinct."""
-    hashes = [rows.selectExpr("xxhash64(*) AS hash") for rows in lookups]
-    return list(stack(hashes).selectExpr("count(*)", "bit_xor(hash)").first())
+def unless_loaded(table: Table, inputs: Any, load: Callable[[], int]) -> int:
+    """Run a ``load`` that replaces rows, unless ``table`` is still as the same JSON ``inputs`` left it.
+
+    Returns how many rows the load stored, now or then.
+    """
+    if table.notes().get("loaded", {}).get("basis") != digest(inputs, table.fingerprint()):
+        rows = load()
+        table.note(loaded={"basis": digest(inputs, table.fingerprint()), "rows": rows})
+    return table.notes()["loaded"]["rows"]

@@ -1,25 +1,31 @@
 """Loading the landed feeds into the warehouse.
 
-Each load parses its feed once, sets unreadable pages and bad records aside in the quarantine with
-a reason, and stores the rest. A bad record never stops a load, and no load stores anything twice.
+Each load takes in the files that have newly landed, sets unreadable pages and bad records aside in the quarantine with
+a reason, and stores the rest, all in one version. A bad record never stops a load, and a load that is run again with
+nothing new makes no version.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from payladder.functions.expressions import between
+from payladder.jobs.intake import Intake, batches_of, take_in, unless_loaded
+from payladder.jobs.lookups import Lookups
+from payladder.jobs.merges import UPSERT, absorb_entries, checked_responses, merge_hours
+from payladder.jobs.parallel import run_together
 from payladder.operators import deals, sales, surveys, time_entries
-from payladder.periods import Period
-from payladder.relational.joins import rows_for
-from payladder.sources import Landing, Table, Warehouse, crm, forms, time_tracker
-from payladder.sources.documents import raw_only_if_rejected
+from payladder.periods import Period, from_onwards
+from payladder.relational.grouping import stack
+from payladder.sources import Landing, Table, Warehouse, crm, time_tracker
+from payladder.sources.documents import WHOLE_BODY, raw_only_if_rejected
 from payladder.sources.schemas import (
     DEAL_CLIENTS,
     DEAL_DETAILS,
@@ -32,17 +38,19 @@ from payladder.sources.schemas import (
     SURVEY_PULLS,
     SURVEYS,
     TIME_PAGES,
-    FeedSpec,
+    TableSpec,
 )
-from payladder.sources.scratch import cached, counted
+from payladder.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
 SYNC_WINDOW = timedelta(days=7)
 
+_FEEDS_OF = {DEALS: (DEAL_PAGES, DEAL_DETAILS), HOURS: (TIME_PAGES,), SURVEYS: (SURVEY_PULLS,)}
+
 
 class LoadReport(NamedTuple):
-    """How many rows a load wrote to its table, and how many pages and records it set aside."""
+    """How many rows a load wrote to its table, and how many pages and records of its feeds are set aside."""
 
     table: str
     loaded: int
@@ -53,31 +61,24 @@ def sync_deals(
     landing: Landing, warehouse: Warehouse, run_date: date, channels: Mapping[str, str] | None = None
 ) -> LoadReport:
     """Replace the whole deals table with the deals won since the start of the run date's quarter."""
-    return _load_deals(landing, warehouse, Period.containing(run_date), channels, warehouse.table(DEALS).replace)
+    return _load_deals(landing, warehouse, Period.containing(run_date), channels, keep_history=False)
 
 
 def replace_deal_periods(
     landing: Landing, warehouse: Warehouse, period: Period, channels: Mapping[str, str] | None = None
 ) -> LoadReport:
     """Load the deals won since the start of ``period`` and keep earlier history. Deals lost since then disappear."""
-    table = warehouse.table(DEALS)
-    return _load_deals(landing, warehouse, period, channels, lambda batch: table.replace_periods(batch, [period]))
-
-
-def deal_rows(
-    landing: Landing, warehouse: Warehouse, won: DataFrame, details: DataFrame, channels: Mapping[str, str] | None
-) -> DataFrame:
-    """Won deals as rows of the deals table, with their clients if the warehouse has resolved any."""
-    clients = warehouse.read(DEAL_CLIENTS) if warehouse.table(DEAL_CLIENTS).exists() else None
-    return deals.normalize_deals(deals.expand_collaborators(won, details), landing.read(IDENTITIES), channels, clients)
+    return _load_deals(landing, warehouse, period, channels, keep_history=True)
 
 
 def resolve_clients_and_channels(
     landing: Landing, warehouse: Warehouse, channels: Mapping[str, str] = sales.DEFAULT_CHANNELS
 ) -> None:
     """Rebuild the lookup of every won deal's client and channel, which later deal loads apply."""
-    won = deals.closed_won_deals(crm.deal_records(landing.read(DEAL_PAGES)))
-    warehouse.table(DEAL_CLIENTS).replace(sales.resolve_clients_and_channels(won, warehouse.read(DEALS), channels))
+    with warehouse.change("resolve clients") as draft:
+        take_in(landing, draft, [DEAL_PAGES])
+        won = deals.describe_deals(Intake(draft, DEAL_PAGES).current()).where("booked")
+        draft.table(DEAL_CLIENTS).replace(sales.resolve_clients_and_channels(won, draft.read(DEALS), channels))
 
 
 def record_deal_history(landing: Landing, warehouse: Warehouse) -> None:
@@ -90,103 +91,119 @@ def sync_time_entries(
 ) -> LoadReport:
     """Append the entries that started in the seven days up to ``run_time`` and are not stored yet.
 
-    All pages are read unless ``landed_since`` is given, since an entry may be saved long before it starts.
+    An entry that was saved long before it starts waits in the intake. With ``landed_since``, the pages fetched from
+    then on are read instead, whether or not they have been before.
     """
-    return _load_hours(landing, warehouse, append_new_hours, landed_since, start=run_time - SYNC_WINDOW, end=run_time)
+    start = run_time - SYNC_WINDOW
+
+    def append(entries: DataFrame) -> int:
+        batch = Lookups(landing, draft).hours_rows(time_tracker.started_between(entries, start, run_time))
+        return append_new_hours(draft.table(HOURS), batch)
+
+    with warehouse.change("sync time entries") as draft:
+        if landed_since:
+            with _replayed(landing, draft, landed_since) as (entries, quarantined):
+                return report(draft, HOURS, append(entries), quarantined)
+        take_in(landing, draft, [TIME_PAGES])
+        periods = {Period.containing(instant.astimezone(UTC).date()) for instant in (start, run_time)}
+        return report(draft, HOURS, append(Intake(draft, TIME_PAGES).current(periods)))
 
 
 def backfill_time_entries(landing: Landing, warehouse: Warehouse) -> LoadReport:
-    """Append all entries that are not stored yet, with their description as an added column."""
-    return _load_hours(landing, warehouse, append_new_hours, with_description=True)
+    """Read all pages again and append the entries that are not stored yet, with their description as a new column."""
+    with (
+        warehouse.change("backfill time entries") as draft,
+        _replayed(landing, draft, None, with_description=True) as (entries, quarantined),
+    ):
+        loaded = append_new_hours(draft.table(HOURS), Lookups(landing, draft).hours_rows(entries))
+        return report(draft, HOURS, loaded, quarantined)
 
 
 def upsert_time_entries(landing: Landing, warehouse: Warehouse, landed_since: datetime | None = None) -> LoadReport:
     """Merge entries into the hours table: edited ones replace what is stored, and late ones are added.
 
-    With ``landed_since``, pages that an earlier run has merged are not parsed again.
+    Only what has changed since the last merge is written. With ``landed_since``, the pages fetched from then on are
+    merged instead, whether or not they have been before.
     """
-    return _load_hours(landing, warehouse, merge_hours, landed_since)
+    with warehouse.change("upsert time entries") as draft:
+        lookups = Lookups(landing, draft)
+        if landed_since:
+            with _replayed(landing, draft, landed_since) as (entries, quarantined):
+                return report(draft, HOURS, merge_hours(draft.table(HOURS), lookups.hours_rows(entries)), quarantined)
+        tracking = {spec.name: partial(lookups.track, spec) for spec in (IDENTITIES, PROJECT_RULES)}
+        run_together(draft.spark, {TIME_PAGES.name: partial(take_in, landing, draft, [TIME_PAGES]), **tracking})
+        return report(draft, HOURS, absorb_entries(lookups, UPSERT))
 
 
 def append_new_hours(table: Table, batch: DataFrame) -> int:
     """Append the rows whose ``report_id`` is not stored yet, and return how many those were."""
-    table.complete_pending_change()
     with cached(batch):
-        known = rows_for(table.read_or_empty().select("report_id"), batch, ["report_id"]).distinct()
-        with counted(batch.join(known, "report_id", "anti")) as (new, count):
-            table.append(new)
-    return count
+        return table.append_new(batch, "report_id").count()
 
 
-def merge_hours(table: Table, batch: DataFrame) -> int:
-    """Merge rows by their ``report_id``, and return how many there were."""
-    with counted(batch) as (rows, count):
-        table.merge(rows, ["report_id"])
-    return count
+def sync_surveys(
+    landing: Landing, warehouse: Warehouse, labels: surveys.Labels = surveys.DEFAULT_LABELS, since: Period | None = None
+) -> LoadReport:
+    """Replace the satisfaction table with every form's current responses, unless no pull at all is readable.
 
+    The quarantine then holds all unreadable pulls and the responses that this load has skipped. With ``since``, only
+    that period and later ones are replaced, and earlier rejects stay as well.
+    """
 
-def sync_surveys(landing: Landing, warehouse: Warehouse, labels: surveys.Labels = surveys.DEFAULT_LABELS) -> LoadReport:
-    """Replace the satisfaction table with every form's current responses, unless no pull at all is readable."""
-    pulls = landing.read(SURVEY_PULLS)
-    with (
-        _screened(warehouse, SURVEY_PULLS, surveys.check_responses(pulls, labels)) as (responses, quarantined),
-        counted(surveys.normalize_surveys(responses, landing.read(PROJECT_RULES), with_form=True)) as (batch, loaded),
-    ):
-        if loaded or not forms.current_pulls(pulls).where("readable").isEmpty():
-            warehouse.table(SURVEYS).replace(batch)
-        else:
+    def load() -> int:
+        with cached(checked_responses(pulls.standing(), labels)) as checked:
+            if since:
+                draft.quarantine(SURVEY_PULLS, checked, keep_earlier=True)
+                batch = lookups.survey_rows(checked).where(between("survey_date", since.first_day, None))
+                return table.replace_periods(batch, from_onwards(since, table.periods())).count()
+            unreadable = draft.read(SURVEY_PULLS.quarantine).where(f"position = {WHOLE_BODY}")
+            draft.quarantine(SURVEY_PULLS, stack([unreadable, checked]))
+            return table.replace(lookups.survey_rows(checked)).count()
+
+    with warehouse.change("sync surveys") as draft:
+        table, pulls, lookups = draft.table(SURVEYS), Intake(draft, SURVEY_PULLS), Lookups(landing, draft)
+        pulls.advance(landing)
+        if pulls.standing().isEmpty():
             log.warning("No pull in %s is readable; %s is left as it is", landing.location, SURVEYS.name)
-    return _report(SURVEYS.name, loaded, quarantined)
+            return report(draft, SURVEYS, 0)
+        inputs = [batches_of(pulls.table), lookups.fingerprint(PROJECT_RULES), labels, since]
+        return report(draft, SURVEYS, unless_loaded(table, inputs, load))
+
+
+def report(warehouse: Warehouse, table: TableSpec, loaded: int, quarantined: int | None = None) -> LoadReport:
+    """Log and return the outcome of a load. Unless told otherwise, it counts the quarantines of the table's feeds."""
+    if quarantined is None:
+        quarantined = stack(warehouse.read(feed.quarantine).select("reason") for feed in _FEEDS_OF[table]).count()
+    log.info("Loaded %d rows into %s; %d are in quarantine", loaded, table.name, quarantined)
+    return LoadReport(table.name, loaded, quarantined)
 
 
 def _load_deals(
-    landing: Landing,
-    warehouse: Warehouse,
-    since: Period,
-    channels: Mapping[str, str] | None,
-    store: Callable[[DataFrame], None],
-) -> LoadReport:
-    checked = deals.check_deals(crm.deal_records(landing.read(DEAL_PAGES)))
-    with (
-        _screened(warehouse, DEAL_PAGES, checked) as (records, bad_records),
-        _screened(warehouse, DEAL_DETAILS, crm.deal_details(landing.read(DEAL_DETAILS))) as (details, bad_details),
-    ):
-        won = deals.closed_won_deals(records).where(between("close_date", since.first_day, None))
-        with counted(deal_rows(landing, warehouse, won, details, channels)) as (batch, loaded):
-            store(batch)
-    return _report(DEALS.name, loaded, bad_records + bad_details)
-
-
-def _load_hours(
-    landing: Landing,
-    warehouse: Warehouse,
-    store: Callable[[Table, DataFrame], int],
-    landed_since: datetime | None = None,
-    *,
-    start: datetime | None = None,
-    end: datetime | None = None,
-    with_description: bool = False,
+    landing: Landing, warehouse: Warehouse, since: Period, channels: Mapping[str, str] | None, *, keep_history: bool
 ) -> LoadReport:
-    pages = landing.read(TIME_PAGES).where(between("fetched_at", landed_since, None))
-    landed = time_tracker.entry_records(pages, with_description=with_description)
-    checked = time_entries.check_entries(landed)
-    with _screened(warehouse, TIME_PAGES, checked, keep_earlier=landed_since is not None) as (records, quarantined):
-        entries = time_tracker.started_between(time_entries.current_entries(records), start, end)
-        batch = time_entries.normalize_time_entries(entries, landing.read(IDENTITIES), landing.read(PROJECT_RULES))
-        loaded = store(warehouse.table(HOURS), batch)
-    return _report(HOURS.name, loaded, quarantined)
+    def load() -> int:
+        # Won deals are filed by their close date, so those of earlier periods are not read.
+        records = pages.current(from_onwards(since, pages.table.periods()))
+        won = deals.describe_deals(records).where("booked")
+        batch = lookups.deal_rows(won, details.standing_for(records), channels)
+        return (table.replace_periods(batch, [since]) if keep_history else table.replace(batch)).count()
+
+    with warehouse.change("replace deal periods" if keep_history else "sync deals") as draft:
+        table, lookups = draft.table(DEALS), Lookups(landing, draft)
+        pages, details = Intake(draft, DEAL_PAGES), Intake(draft, DEAL_DETAILS)
+        take_in(landing, draft, _FEEDS_OF[DEALS])
+        sources = [batches_of(pages.table), batches_of(details.table)]
+        mapping = [lookups.fingerprint(IDENTITIES), lookups.fingerprint(DEAL_CLIENTS), dict(channels or {})]
+        return report(draft, DEALS, unless_loaded(table, [sources, mapping, since, keep_history], load))
 
 
 @contextmanager
-def _screened(
-    warehouse: Warehouse, feed: FeedSpec, records: DataFrame, *, keep_earlier: bool = False
+def _replayed(
+    landing: Landing, warehouse: Warehouse, landed_since: datetime | None, *, with_description: bool = False
 ) -> Iterator[tuple[DataFrame, int]]:
-    """Quarantine the bad ``records``. Yields all of them, kept parsed for the load, and the number of bad ones."""
-    with cached(raw_only_if_rejected(records)) as parsed:
-        warehouse.quarantine(feed, parsed, keep_earlier=keep_earlier)
-        yield parsed, parsed.where("reason IS NOT NULL").count()
-
-
-def _report(table: str, loaded: int, quarantined: int) -> LoadReport:
-    log.info("Loaded %d rows into %s and quarantined %d", loaded, table, quarantined)
-    return LoadReport(table, loaded, quarantined)
+    """Parse time pages past the intake. Yields their current entries, and how many of their records are rejected."""
+    pages = landing.read(TIME_PAGES).where(between("fetched_at", landed_since, None))
+    checked = time_entries.check_entries(time_tracker.entry_records(pages, with_description=with_description))
+    with cached(raw_only_if_rejected(checked)) as records:
+        warehouse.quarantine(TIME_PAGES, records, keep_earlier=True)
+        yield time_entries.current_entries(records), records.where("reason IS NOT NULL").count()

@@ -9,10 +9,11 @@ from pyspark.sql.types import ArrayType, MapType, StructType
 
 from payladder.functions.exact import double, money
 from payladder.functions.expressions import Sql, literal, named
+from payladder.jobs.calculation import under_stored_plans
 from payladder.operators.advice import with_standing
 from payladder.operators.insights import PERIOD_LABEL, consultant_bonus
 from payladder.operators.payouts import BREAKDOWN, CATEGORY_AMOUNTS
-from payladder.plans import DEFAULT_PLAN, Plan
+from payladder.plans import Plan
 from payladder.sources import Warehouse
 from payladder.sources.landing import MICROSECONDS
 from payladder.sources.schemas import NUMBER, RESULTS, TEXT, columns
@@ -27,17 +28,21 @@ PROFILE = StructType(
 _FOLDER = "advisor_profiles"
 
 
-def export_advisor_profiles(warehouse: Warehouse, output: str, plan: Plan = DEFAULT_PLAN) -> None:
+def export_advisor_profiles(warehouse: Warehouse, output: str, plan: Plan | None = None) -> None:
     """Write each consultant's latest stored result, breakdown and advice to ``<output>/advisor_profiles``.
 
-    There is one document per line. An earlier export is replaced.
+    There is one document per line. An earlier export is replaced. Advice follows the plan that paid each result,
+    unless another ``plan`` is given.
     """
     page = named(
         period=PERIOD_LABEL,
         breakdown=_as_map({category: _as_map(components) for category, components in BREAKDOWN.items()}),
         recommendations="IF(recommendation IS NULL, array(), array(recommendation))",
     )
-    profiles = with_standing(consultant_bonus(warehouse.read(RESULTS)), plan).select(*RESULTS.schema.names, *page)
+    version = warehouse.as_of()
+    latest = consultant_bonus(version.read(RESULTS))
+    advised = with_standing(latest, plan) if plan else under_stored_plans(version, latest, with_standing)
+    profiles = advised.select(*RESULTS.schema.names, *page)
     profiles.write.json(f"{output}/{_FOLDER}", mode="overwrite", ignoreNullFields=False, timestampFormat=MICROSECONDS)
 
 

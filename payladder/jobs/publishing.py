@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from payladder.jobs.calculation import calculate_bonuses
 from payladder.jobs.parallel import run_together
 from payladder.operators import reports
-from payladder.periods import Period, within
+from payladder.periods import Period
 from payladder.plans import DEFAULT_PLAN, Plan
 from payladder.sources import Warehouse
 from payladder.sources.delimited import read_delimited, write_delimited
@@ -36,16 +36,19 @@ def publish_validation_reports(
     Reading a report's files in order of name gives its rows in order. Returns each
     ``report_name`` with the ``row_count`` of its files.
     """
-    spark, roster = warehouse.spark, warehouse.read(ROSTER)
-    deals, assignments, hours, surveys = (warehouse.read(spec, period) for spec in (DEALS, ASSIGNMENTS, HOURS, SURVEYS))
-    # Reports with rows for every calendar period have none for a period that the calendar lacks.
-    listed = [period] if period in warehouse.periods() else []
-    groundwork = {
-        "results": partial(calculate_bonuses, warehouse, period, run_time, plan, calendar_targets=calendar_targets),
-        # Two reports need hours from all periods. The largest table is totalled once for both.
-        "all_hours": lambda: materialize(reports.hours_per_assignment(warehouse.read(HOURS))),
-    }
-    all_hours = run_together(spark, groundwork)["all_hours"]
+    # All reports show the version that the calculation saw, whatever is loaded meanwhile.
+    with warehouse.change("calculate") as draft:
+        spark, roster, inputs = draft.spark, draft.read(ROSTER), draft.inputs()
+        deals, assignments, hours, surveys = (draft.read(spec, period) for spec in (DEALS, ASSIGNMENTS, HOURS, SURVEYS))
+        # Reports with rows for every calendar period have none for a period that the calendar lacks.
+        listed = [period] if period in draft.periods() else []
+        groundwork = {
+            "results": partial(calculate_bonuses, draft, period, run_time, plan, calendar_targets=calendar_targets),
+            # Two reports need hours from all periods. The largest table is totalled once for both.
+            "all_hours": lambda: materialize(reports.hours_per_assignment(draft.read(HOURS))),
+        }
+        all_hours = run_together(spark, groundwork)["all_hours"]
+        results = draft.table(RESULTS).read(listed)
 
     builders = {
         "consultant_roster": lambda: reports.consultant_roster(roster),
@@ -60,8 +63,8 @@ def publish_validation_reports(
         "hours_coverage": lambda: reports.hours_coverage(hours, roster),
         "sow_compliance": lambda: reports.sow_compliance(assignments, roster, all_hours),
         "executive_summary": lambda: reports.executive_summary(roster, deals, hours, listed, plan),
-        "table_row_counts": lambda: reports.table_row_counts(warehouse.inputs()),
-        "payout_statement": lambda: reports.payout_statement(within(warehouse.read(RESULTS), listed)),
+        "table_row_counts": lambda: reports.table_row_counts(inputs),
+        "payout_statement": lambda: reports.payout_statement(results),
     }
     steps = {name: partial(_publish, build, f"{output}/{name}", file_format) for name, build in builders.items()}
     return reports.table_row_counts(run_together(spark, steps)).toDF("report_name", "row_count")

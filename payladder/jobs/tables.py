@@ -20,31 +20,31 @@ from payladder.sources.schemas import INPUTS, RESULTS
 def create_tables(warehouse: Warehouse, exports: str | None = None) -> None:
     """Create or replace the seven tables, filling the six inputs from the Parquet ``exports`` folder if given.
 
-    Every export is checked against its declared schema before any table is touched.
+    Every export is checked against its declared schema before any is copied, and all seven appear in one version.
     """
     spark = warehouse.spark
-    tables = {spec.name: warehouse.table(spec) for spec in (*INPUTS, RESULTS)}
 
-    def checked_export(table: Table) -> DataFrame:
-        export = Warehouse(spark, exports).table(table.spec)
-        return table.conform(export.read_widened() if export.is_managed() else spark.read.parquet(export.path))
+    def checked_export(export: Table) -> DataFrame:
+        return export.conform(export.read_widened() if export.is_managed() else spark.read.parquet(export.export_path))
 
-    def replace(name: str) -> None:
-        tables[name].replace(batches[name] if name in batches else tables[name].no_rows())
+    def replace(table: Table) -> None:
+        table.replace(batches[table.spec.name] if table.spec.name in batches else table.no_rows())
 
     batches = {}
     if exports is not None:
         if same_place(spark, exports, warehouse.location):
             raise ValueError("The exports cannot be loaded onto themselves: give the warehouse another folder")
-        batches = run_together(spark, {spec.name: partial(checked_export, tables[spec.name]) for spec in INPUTS})
-    run_together(spark, {name: partial(replace, name) for name in tables})
+        source = Warehouse(spark, exports).as_of()
+        batches = run_together(spark, {spec.name: partial(checked_export, source.table(spec)) for spec in INPUTS})
+    with warehouse.change("create tables") as draft:
+        run_together(spark, {spec.name: partial(replace, draft.table(spec)) for spec in (*INPUTS, RESULTS)})
 
 
 def describe_tables(warehouse: Warehouse) -> DataFrame:
     """One row per column of the seven stored tables, with its place, type, and numbers of rows and nulls."""
-    profiles = []
+    profiles, version = [], warehouse.as_of()
     for spec in (*INPUTS, RESULTS):
-        stored = warehouse.read(spec)
+        stored = version.read(spec)
         columns = ", ".join(
             f"""struct(
                 {literal(spec.name)} AS table_name, {literal(name)} AS column_name, {position}L AS position,

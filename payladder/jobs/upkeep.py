@@ -1,42 +1,24 @@
 """Keeping one warehouse current run after run: closing a quarter, and refreshing all of them.
 
-Both parse only what has newly landed, keep earlier history and rejects, and calculate only once all three loads
-have succeeded. Every step can be repeated, so a stopped run is simply started again.
+Both open only the files that have newly landed, keep earlier history and rejects, and calculate only once all three
+loads have succeeded. A stopped run is simply started again, and does not repeat what it had published.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from payladder.functions.expressions import between
-from payladder.jobs.calculation import calculate_bonuses
-from payladder.jobs.intake import Intake, checksum, take_in, unabsorbed
-from payladder.jobs.loads import LoadReport, deal_rows, merge_hours
+from payladder.jobs import loads, merges
+from payladder.jobs.calculation import calculate_bonuses, restate_bonuses
+from payladder.jobs.intake import Intake
+from payladder.jobs.lookups import Lookups
 from payladder.jobs.parallel import run_together
-from payladder.operators import deals, surveys, time_entries
-from payladder.periods import Period, periods_of
+from payladder.periods import Period
 from payladder.plans import DEFAULT_PLAN, Plan
-from payladder.relational.grouping import stack
-from payladder.relational.joins import rows_for
-from payladder.sources import Landing, Warehouse, forms
-from payladder.sources.schemas import (
-    DEAL_CLIENTS,
-    DEAL_DETAILS,
-    DEAL_PAGES,
-    DEALS,
-    HOURS,
-    IDENTITIES,
-    PROJECT_RULES,
-    SURVEY_PULLS,
-    SURVEYS,
-    TIME_PAGES,
-    TableSpec,
-)
-from payladder.sources.scratch import cached, counted
+from payladder.sources import Landing, Warehouse
+from payladder.sources.schemas import DEAL_CLIENTS, DEALS, FEEDS, HOURS, IDENTITIES, PROJECT_RULES, SURVEYS
 
 
 def close_quarter(
@@ -48,17 +30,20 @@ def close_quarter(
     *,
     calendar_targets: bool = False,
     channels: Mapping[str, str] | None = None,
-) -> list[LoadReport]:
-    """Load deals, hours and surveys side by side, then calculate ``period``.
+) -> list[loads.LoadReport]:
+    """Load deals, hours and surveys side by side, then calculate ``period``. Each of the four is a version.
 
     The feeds replace the deals and ratings of ``period`` and later ones. Earlier ones, and their results, stay.
     """
-    loads = {
-        DEALS: partial(_close_deals, period=period, channels=channels),
-        HOURS: partial(_absorb_entries, job="close"),
-        SURVEYS: partial(_close_surveys, period=period),
+    steps = {
+        DEALS.name: partial(loads.replace_deal_periods, landing, warehouse, period, channels),
+        HOURS.name: partial(loads.upsert_time_entries, landing, warehouse),
+        SURVEYS.name: partial(loads.sync_surveys, landing, warehouse, since=period),
     }
-    reports = _load_together(landing, warehouse, loads)
+    reports = list(run_together(warehouse.spark, steps).values())
+    # Without a readable pull, a new warehouse has no satisfaction table yet.
+    if not (ratings := warehouse.table(SURVEYS)).exists():
+        ratings.append(ratings.no_rows())
     calculate_bonuses(warehouse, period, run_time, plan, calendar_targets=calendar_targets)
     return reports
 
@@ -67,107 +52,33 @@ def refresh_warehouse(
     landing: Landing,
     warehouse: Warehouse,
     run_time: datetime,
-    plan: Plan = DEFAULT_PLAN,
+    plan: Plan | None = None,
     *,
-    calendar_targets: bool = False,
+    calendar_targets: bool | None = None,
     channels: Mapping[str, str] | None = None,
-) -> list[LoadReport]:
-    """Take in what was fetched up to ``run_time``, and restate the bonuses of all calendar periods.
+) -> list[loads.LoadReport]:
+    """Take in what was fetched up to ``run_time``, and restate the bonuses of the periods that it changes.
 
     A deal, time entry or form that the feeds mention replaces its own stored rows, in whatever period, by its last
     record that was not rejected. All other rows stay, so history and rows kept by hand are never lost. The result
     does not depend on how often or when earlier refreshes ran.
-    """
-    loads = {
-        DEALS: partial(_refresh_deals, until=run_time, channels=channels),
-        HOURS: partial(_absorb_entries, job="refresh", until=run_time, skip_rejected=True),
-        SURVEYS: partial(_refresh_surveys, until=run_time),
-    }
-    reports = _load_together(landing, warehouse, loads)
-    calculate_bonuses(warehouse, None, run_time, plan, calendar_targets=calendar_targets)
-    return reports
 
-
-def _load_together(
-    landing: Landing, warehouse: Warehouse, loads: Mapping[TableSpec, Callable[[Landing, Warehouse], tuple[int, int]]]
-) -> list[LoadReport]:
-    steps = {spec.name: partial(load, landing, warehouse) for spec, load in loads.items()}
-    reports = [LoadReport(name, *counts) for name, counts in run_together(warehouse.spark, steps).items()]
-    # A load with nothing to store leaves a new warehouse without its table.
-    for table in map(warehouse.table, loads):
-        if not table.exists():
-            table.append(table.no_rows())
+    Deals, hours, ratings and results switch in one version. Parsing is published before it, so that a stop does not
+    waste it. ``plan`` and ``calendar_targets`` are as for ``restate_bonuses``.
+    """
+    with warehouse.change("take in feeds") as draft:
+        parsing = {feed.name: partial(Intake(draft, feed).advance, landing, run_time) for feed in FEEDS}
+        track = Lookups(landing, draft).track
+        tracking = {spec.name: partial(track, spec) for spec in (IDENTITIES, PROJECT_RULES, DEAL_CLIENTS)}
+        run_together(draft.spark, parsing | tracking)
+
+    with warehouse.change("refresh") as draft:
+        lookups = Lookups(landing, draft)
+        steps = {
+            DEALS.name: lambda: loads.report(draft, DEALS, merges.absorb_deals(lookups, channels)),
+            HOURS.name: lambda: loads.report(draft, HOURS, merges.absorb_entries(lookups, merges.REFRESH)),
+            SURVEYS.name: lambda: loads.report(draft, SURVEYS, merges.absorb_surveys(lookups)),
+        }
+        reports = list(run_together(draft.spark, steps).values())
+        restate_bonuses(draft, run_time, plan, calendar_targets=calendar_targets)
     return reports
-
-
-def _close_deals(
-    landing: Landing, warehouse: Warehouse, period: Period, channels: Mapping[str, str] | None
-) -> tuple[int, int]:
-    pages, details = _take_in_deals(landing, warehouse, None)
-    won = deals.closed_won_deals(pages.records()).where(between("close_date", period.first_day, None))
-    with counted(deal_rows(landing, warehouse, won, details.records(), channels)) as (batch, loaded):
-        warehouse.table(DEALS).replace_periods(batch, [period])
-    return loaded, pages.quarantined + details.quarantined
-
-
-def _refresh_deals(
-    landing: Landing, warehouse: Warehouse, until: datetime, channels: Mapping[str, str] | None
-) -> tuple[int, int]:
-    table, loaded = warehouse.table(DEALS), 0
-    pages, details = _take_in_deals(landing, warehouse, until)
-    mapping = [checksum(landing.read(IDENTITIES), warehouse.table(DEAL_CLIENTS).read_or_empty()), dict(channels or {})]
-    with unabsorbed(table, "refresh", [pages, details], mapping) as fresh:
-        if fresh:
-            with cached(stack(records.select("deal_id") for records in fresh).distinct()) as mentioned:
-                records = rows_for(pages.records().where("reason IS NULL"), mentioned, ["deal_id"])
-                lists = rows_for(details.records(), mentioned, ["deal_id"])
-                rows = deal_rows(landing, warehouse, deals.closed_won_deals(records), lists, channels)
-                with counted(rows) as (batch, loaded):
-                    # A rejected record says nothing, so it does not unseat a stored deal either.
-                    table.merge(batch, ["deal_id"], outdated=records.select("deal_id").distinct())
-    return loaded, pages.quarantined + details.quarantined
-
-
-def _take_in_deals(landing: Landing, warehouse: Warehouse, until: datetime | None) -> list[Intake]:
-    steps = {feed.name: partial(take_in, landing, warehouse, feed, until) for feed in (DEAL_PAGES, DEAL_DETAILS)}
-    return list(run_together(warehouse.spark, steps).values())
-
-
-def _absorb_entries(
-    landing: Landing, warehouse: Warehouse, job: str, until: datetime | None = None, *, skip_rejected: bool = False
-) -> tuple[int, int]:
-    table, loaded = warehouse.table(HOURS), 0
-    pages = take_in(landing, warehouse, TIME_PAGES, until)
-    lookups = landing.read(IDENTITIES), landing.read(PROJECT_RULES)
-    with unabsorbed(table, job, [pages], checksum(*lookups)) as fresh:
-        if fresh:
-            entries = time_entries.current_entries(fresh[0].where("reason IS NULL") if skip_rejected else fresh[0])
-            loaded = merge_hours(table, time_entries.normalize_time_entries(entries, *lookups))
-    return loaded, pages.quarantined
-
-
-def _close_surveys(landing: Landing, warehouse: Warehouse, period: Period) -> tuple[int, int]:
-    table, pulls = warehouse.table(SURVEYS), take_in(landing, warehouse, SURVEY_PULLS)
-    still_open = f"year > {period.year:d} OR year = {period.year:d} AND quarter >= {period.quarter:d}"
-    readable = pulls.records().where("readable")
-    with counted(_ratings(landing, readable).where(still_open)) as (batch, loaded):
-        if loaded or not readable.isEmpty():
-            table.complete_pending_change()
-            table.replace_periods(batch, periods_of(table.read_or_empty().where(still_open)))
-    return loaded, pulls.quarantined
-
-
-def _refresh_surveys(landing: Landing, warehouse: Warehouse, until: datetime) -> tuple[int, int]:
-    table, loaded = warehouse.table(SURVEYS), 0
-    pulls = take_in(landing, warehouse, SURVEY_PULLS, until)
-    with unabsorbed(table, "refresh", [pulls], checksum(landing.read(PROJECT_RULES))) as fresh:
-        if fresh:
-            readable = fresh[0].where("readable")
-            with counted(_ratings(landing, readable)) as (batch, loaded):
-                table.merge(batch, ["form_id"], outdated=readable.select("form_id"))
-    return loaded, pulls.quarantined
-
-
-def _ratings(landing: Landing, parsed_pulls: DataFrame) -> DataFrame:
-    checked = surveys.check_parsed_pulls(forms.latest_pulls(parsed_pulls))
-    return surveys.normalize_surveys(checked, landing.read(PROJECT_RULES), with_form=True)

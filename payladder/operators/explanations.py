@@ -102,6 +102,11 @@ LANGUAGES = {"es": SPANISH, "en": ENGLISH}
 
 def advisor_explanations(results: DataFrame, plan: Plan = DEFAULT_PLAN, phrases: Phrases = SPANISH) -> DataFrame:
     """One ``explanation`` per consultant, of their latest result."""
+    return explain(consultant_bonus(with_peers(results)), plan, phrases)
+
+
+def explain(compared: DataFrame, plan: Plan, phrases: Phrases) -> DataFrame:
+    """One ``explanation`` for each result that has been ``compared`` with its peers."""
     parts = ", ".join(f"struct({name} AS amount, {literal(phrases.components[name])} AS label)" for name in COMPONENTS)
     earned = f"filter(array({parts}), part -> part.amount <> 0)"
     sources = f"transform({earned}, part -> concat({_dollars('part.amount')}, ' ', part.label))"
@@ -115,8 +120,7 @@ def advisor_explanations(results: DataFrame, plan: Plan = DEFAULT_PLAN, phrases:
     ]
     body = case([("total_bonus IS NULL", _say(phrases.no_role, period=PERIOD_LABEL))], _paragraph(sentences))
     text = _paragraph([_say(phrases.greeting, name="nullif(trim(consultant_name), '')"), body])
-    latest = with_standing(consultant_bonus(with_peers(results)), plan)
-    return with_columns(latest, period=PERIOD_LABEL, explanation=text).select(
+    return with_columns(with_standing(compared, plan), period=PERIOD_LABEL, explanation=text).select(
         "consultant_id", "consultant_name", "plan_type", "period", "total_bonus", "explanation"
     )
 

@@ -37,6 +37,20 @@ def match_project(rows: DataFrame, text: str, rules: DataFrame, feed: str) -> Da
     ).drop("found")
 
 
+def map_whole_tasks(rows: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Give rows of the unknown project the ``project_id`` that ``tasks`` has for their lower-cased ``task_name``."""
+    mapped = tasks.selectExpr("task_name AS whole_task", "project_id AS task_project")
+    found = lookup(with_columns(rows, whole_task="lower(task_name)"), mapped, ["whole_task"])
+    project = f"IF(project_id = {literal(UNKNOWN_PROJECT)}, coalesce(task_project, project_id), project_id)"
+    return with_columns(found, project_id=project).drop("whole_task", "task_project")
+
+
+def mentioning(rows: DataFrame, text: str, rules: DataFrame, feed: str) -> DataFrame:
+    """The rows whose ``text`` holds the keyword of any of the feed's ``rules``."""
+    keywords = _rules_of(rules, feed).select("needle").distinct()
+    return with_found(rows, f"lower({text})", keywords).where("array_size(found) > 0").drop("found")
+
+
 def project_matches(rows: DataFrame, text: str, rules: DataFrame, feed: str) -> DataFrame:
     """Each distinct ``text`` with its frequency and its rules: none or several call for a look at the rules."""
     texts = rows.groupBy(*named(source_text=text)).agg(*named(occurrences="count(*)"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from payladder.functions.dates import date_in_zone, period_columns, week_columns
 from payladder.functions.exact import hours
 from payladder.functions.expressions import first_label, literal, named, with_columns
-from payladder.operators.matching import TIME_FEED, match_project, resolve_consultant
+from payladder.operators.matching import TIME_FEED, map_whole_tasks, match_project, resolve_consultant
 from payladder.relational.intervals import overlapping_pairs
 from payladder.relational.joins import lookup
 from payladder.sources.documents import latest_records
@@ -16,6 +16,7 @@ from payladder.sources.scratch import materialize
 
 # Marks the rows of the hours table that came from the time tracker.
 REPORT_ID_PREFIX = "CLK_"
+REPORT_ID = f"concat({literal(REPORT_ID_PREFIX)}, entry_id)"
 
 
 def check_entries(records: DataFrame) -> DataFrame:
@@ -41,13 +42,18 @@ def with_calendar(rows: DataFrame, instant: str, zone: str = "UTC") -> DataFrame
     return with_columns(dated, **week_columns("_day"), **period_columns("_day")).drop("_day")
 
 
-def normalize_time_entries(entries: DataFrame, identities: DataFrame, rules: DataFrame, zone: str = "UTC") -> DataFrame:
-    """One row of the hours table per sound entry, followed by its ``description`` if that was read."""
+def normalize_time_entries(
+    entries: DataFrame, identities: DataFrame, rules: DataFrame, zone: str = "UTC", tasks: DataFrame | None = None
+) -> DataFrame:
+    """One row of the hours table per sound entry, followed by its ``description`` if that was read.
+
+    ``tasks`` gives projects to whole task names that no rule matches.
+    """
     extra = ["description"] if "description" in entries.columns else []
     mapped = resolve_consultant(match_project(entries, "task_name", rules, TIME_FEED), "email", identities)
     return with_columns(
-        with_calendar(mapped, "started_at", zone),
-        report_id=f"concat({literal(REPORT_ID_PREFIX)}, entry_id)",
+        with_calendar(mapped if tasks is None else map_whole_tasks(mapped, tasks), "started_at", zone),
+        report_id=REPORT_ID,
         logged_hours=hours("duration_ms"),
     ).select(*HOURS.schema.names, *extra)
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from payladder.functions.expressions import Sql, all_present, literal
 from payladder.relational.joins import lookup
@@ -59,6 +59,13 @@ def periods_of(rows: DataFrame) -> Collection[Period]:
     return [Period(*row) for row in found] if len(found) <= MAX_PERIODS else PeriodTable(distinct)
 
 
+def as_periods(spark: SparkSession, periods: list[Period]) -> Collection[Period]:
+    """Distinct ``periods`` as they are, or as a table if they are too many to inline."""
+    if len(periods) <= MAX_PERIODS:
+        return periods
+    return PeriodTable(spark.createDataFrame(list(map(tuple, periods)), "year BIGINT, quarter BIGINT"))
+
+
 def calendar_periods(calendar: DataFrame) -> Collection[Period]:
     """The periods that are paid: every complete one in the calendar, active or superseded."""
     listed = calendar.where(all_present(PERIOD)).select(*PERIOD)
@@ -78,6 +85,11 @@ def outside(rows: DataFrame, periods: Iterable[Period]) -> DataFrame:
     return rows.where(f"({_one_of(periods)}) IS NOT TRUE")
 
 
+def from_onwards(first: Period, periods: Iterable[Period]) -> list[Period]:
+    """Those of ``periods`` that are complete and no earlier than ``first``."""
+    return [period for period in periods if None not in period and period >= first]
+
+
 def for_each_period(rows: DataFrame, periods: Iterable[Period]) -> DataFrame:
     """Repeat every row once per distinct period; for a list of them, without a join or a shuffle."""
     if isinstance(periods, PeriodTable):

@@ -1,10 +1,13 @@
 """Answers about results, for all consultants at once: lookups, advice, comparisons and cost.
 
 Results are calculated by ``plan``, or the default one, unless ``stored`` asks for those of the results table.
+Each stored period is then judged by the plan that paid it.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from payladder.functions.expressions import literal
@@ -53,7 +56,7 @@ def improvement_recommendations(
     """One piece of advice for each consultant whose latest result is below their role's top goal."""
     results = Results(spark, location, plan, stored)
     latest = insights.consultant_bonus(results.recent(), consultant_id)
-    return advice.improvement_recommendations(latest, results.plan, plan_type)
+    return results.judge(latest, partial(advice.improvement_recommendations, plan_type=plan_type))
 
 
 def next_tier_gap(
@@ -61,7 +64,7 @@ def next_tier_gap(
 ) -> DataFrame:
     """How far each consultant is from the next and the top tier of their main bonus."""
     results = Results(spark, location, plan, stored)
-    return advice.next_tier_gap(insights.consultant_bonus(results.recent(), consultant_id), results.plan)
+    return results.judge(insights.consultant_bonus(results.recent(), consultant_id), advice.next_tier_gap)
 
 
 def advisor_explanations(
@@ -74,8 +77,8 @@ def advisor_explanations(
 ) -> DataFrame:
     """A few sentences for each consultant on their latest bonus and how to raise it, in 'es' or 'en'."""
     results = Results(spark, location, plan, stored)
-    explained = explanations.advisor_explanations(results.recent(), results.plan, explanations.LANGUAGES[language])
-    return _only(explained, consultant_id)
+    latest = insights.consultant_bonus(insights.with_peers(results.recent()), consultant_id)
+    return results.judge(latest, partial(explanations.explain, phrases=explanations.LANGUAGES[language]))
 
 
 def plan_dashboard(
@@ -107,7 +110,7 @@ def bonus_leaderboard(
 ) -> DataFrame:
     """The best-paid consultants of each plan in each period."""
     results = Results(spark, location, plan, stored)
-    return insights.bonus_leaderboard(results.of(period), results.plan, size)
+    return results.judge(results.of(period), partial(insights.bonus_leaderboard, size=size))
 
 
 def bonus_trend(spark: SparkSession, location: str, plan: Plan | None = None, stored: bool = False) -> DataFrame:
@@ -132,7 +135,7 @@ def tier_bunching(
 ) -> DataFrame:
     """How many consultants land just above and just below each step of their main ladder."""
     results = Results(spark, location, plan, stored)
-    return advice.tier_bunching(results.of(period), results.plan)
+    return results.judge(results.of(period), advice.tier_bunching)
 
 
 def _only(rows: DataFrame, consultant_id: str | None) -> DataFrame:

@@ -47,7 +47,7 @@ def company_satisfaction(spark: SparkSession, location: str, plan: Plan = DEFAUL
 
 def project_utilization(spark: SparkSession, location: str) -> DataFrame:
     """Each consultant's hours on assigned projects per period, against all hours they logged."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).as_of()
     return measures.project_utilization(warehouse.read(HOURS), warehouse.read(ASSIGNMENTS))
 
 
@@ -78,7 +78,7 @@ def period_target_attainment(
     spark: SparkSession, location: str, period: Period | None = None, plan: Plan = DEFAULT_PLAN
 ) -> DataFrame:
     """Both company bonuses against each period's own targets from the calendar, in place of the plan's."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).as_of()
     return as_results(
         payouts.company_payouts(_bookings(warehouse, period), plan, targets=warehouse.read(CALENDAR)),
         *PERIOD,
@@ -95,7 +95,7 @@ def individual_commission(
     spark: SparkSession, location: str, period: Period | None = None, plan: Plan = DEFAULT_PLAN
 ) -> DataFrame:
     """Each eligible consultant's total contract value, and the commission on it."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).as_of()
     terms = measures.tcv_terms(warehouse.read(DEALS))
     paid = payouts.individual_commission(_totals(warehouse, period, terms), plan)
     rate = f"{double('commission_rate')} AS commission_rate"
@@ -106,7 +106,7 @@ def utilization_efficiency_bonus(
     spark: SparkSession, location: str, period: Period | None = None, plan: Plan = DEFAULT_PLAN
 ) -> DataFrame:
     """Each eligible consultant's two payouts for hours: for their number on projects, and for their share."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).as_of()
     terms = measures.hour_terms(warehouse.read(HOURS), warehouse.read(ASSIGNMENTS))
     paid = payouts.efficiency_bonus(payouts.utilization_bonus(_totals(warehouse, period, terms), plan), plan)
     return as_results(paid, *_PAYEE, "project_hours", "total_quarter_hours", "utilization_bonus", "efficiency_bonus")
@@ -116,7 +116,7 @@ def timeline_bonus(
     spark: SparkSession, location: str, period: Period | None = None, plan: Plan = DEFAULT_PLAN
 ) -> DataFrame:
     """Each eligible consultant's share of projects finished on time, and the bonus for it."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).as_of()
     terms = measures.timeline_terms(warehouse.read(ASSIGNMENTS))
     paid = payouts.timeline_bonus(_totals(warehouse, period, terms), plan)
     counts = (f"coalesce({name}, 0) AS {name}" for name in ("finished_projects", "on_time_projects"))
@@ -127,7 +127,7 @@ def satisfaction_mbo_bonus(
     spark: SparkSession, location: str, period: Period | None = None, plan: Plan = DEFAULT_PLAN
 ) -> DataFrame:
     """The company's satisfaction score, and each eligible consultant's bonuses for it and for their objectives."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).as_of()
     periods = warehouse.periods(period)
     company = measures.per_period(periods, measures.satisfaction_terms(warehouse.read(SURVEYS)))
     totals = payouts.with_company(measures.per_consultant(warehouse.read(ROSTER), periods), company, periods)
@@ -138,7 +138,7 @@ def satisfaction_mbo_bonus(
 
 def sow_capped_utilization(spark: SparkSession, location: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
     """The utilization bonus if hours beyond the statement of work were not paid."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).as_of()
     return scenarios.sow_capped_utilization(*map(warehouse.read, (HOURS, ASSIGNMENTS, ROSTER)), plan)
 
 
@@ -146,7 +146,7 @@ def bonus_true_up(
     spark: SparkSession, location: str, period: Period | None = None, plan: Plan = DEFAULT_PLAN
 ) -> DataFrame:
     """The back pay and clawbacks that merging the landed time entries into the hours table would cause."""
-    landing, warehouse = Landing(spark, location), Warehouse(spark, location)
+    landing, warehouse = Landing(spark, location), Warehouse(spark, location).as_of()
     checked = time_entries.check_entries(time_tracker.entry_records(landing.read(TIME_PAGES)))
     corrections = time_entries.normalize_time_entries(
         time_entries.current_entries(checked), landing.read(IDENTITIES), landing.read(PROJECT_RULES)
@@ -158,7 +158,7 @@ def commission_by_deal(
     spark: SparkSession, location: str, period: Period | None = None, plan: Plan = DEFAULT_PLAN
 ) -> DataFrame:
     """The commission statement: what each deal adds to each commissioned consultant's pay."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).as_of()
     return payouts.commission_by_deal(warehouse.read(DEALS), warehouse.read(ROSTER), warehouse.periods(period), plan)
 
 
@@ -170,7 +170,7 @@ def plan_change_impact(
     proposed: Plan | None = None,
 ) -> DataFrame:
     """What a ``proposed`` plan would have cost, and whom it would have hit. By default, goals rise by a tenth."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).as_of()
     proposed = proposed or plan.with_goals_scaled(1.1)
     return scenarios.plan_change_impact(warehouse.pay_inputs(), warehouse.periods(period), plan, proposed)
 
@@ -179,7 +179,7 @@ def repeated_row_cost(
     spark: SparkSession, location: str, period: Period | None = None, plan: Plan = DEFAULT_PLAN
 ) -> DataFrame:
     """Whose pay would change, and by how much, if repeated rows were removed from the input tables."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).as_of()
     return scenarios.repeated_row_cost(warehouse.pay_inputs(), warehouse.periods(period), plan)
 
 

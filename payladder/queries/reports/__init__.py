@@ -30,7 +30,7 @@ def tcv_by_consultant(spark: SparkSession, location: str, period: Period | None
 
 def tcv_detail(spark: SparkSession, location: str, period: Period | None = None) -> DataFrame:
     """Each rostered consultant's contract value, its recurring part, and the list of deals behind it."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).as_of()
     return reports.tcv_detail(warehouse.read(DEALS, period), warehouse.read(ROSTER))
 
 
@@ -41,7 +41,7 @@ def deal_participants(spark: SparkSession, location: str, period: Period | None
 
 def booking_double_count_audit(spark: SparkSession, location: str, period: Period | None = None) -> DataFrame:
     """How far collaborator rows inflate bookings."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).as_of()
     return reports.booking_double_count_audit(warehouse.read(DEALS), warehouse.periods(period))
 
 
@@ -49,31 +49,31 @@ def company_booking_summary(
     spark: SparkSession, location: str, period: Period | None = None, plan: Plan = DEFAULT_PLAN
 ) -> DataFrame:
     """Bookings against target, with the bonus level and the recurring bonus in words."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).as_of()
     return reports.company_booking_summary(warehouse.read(DEALS), warehouse.periods(period), plan)
 
 
 def hours_by_consultant(spark: SparkSession, location: str, period: Period | None = None) -> DataFrame:
     """Rows reported, total hours and mean hours per rostered consultant."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).as_of()
     return reports.hours_by_consultant(warehouse.read(HOURS, period), warehouse.read(ROSTER))
 
 
 def hours_coverage(spark: SparkSession, location: str, period: Period | None = None) -> DataFrame:
     """The hours report with the first and last week that each consultant's timesheets cover."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).as_of()
     return reports.hours_coverage(warehouse.read(HOURS, period), warehouse.read(ROSTER))
 
 
 def project_effective_hours(spark: SparkSession, location: str, period: Period | None = None) -> DataFrame:
     """The hours ever logged on each assignment, and how many of them its statement of work covers."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).as_of()
     return reports.project_effective_hours(warehouse.read(ASSIGNMENTS, period), warehouse.read(HOURS))
 
 
 def sow_compliance(spark: SparkSession, location: str, period: Period | None = None) -> DataFrame:
     """Whether each assignment has overrun its statement of work, and by how much."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).as_of()
     return reports.sow_compliance(warehouse.read(ASSIGNMENTS, period), warehouse.read(ROSTER), warehouse.read(HOURS))
 
 
@@ -86,7 +86,7 @@ def executive_summary(
     spark: SparkSession, location: str, period: Period | None = None, plan: Plan = DEFAULT_PLAN
 ) -> DataFrame:
     """One line per eligible consultant with contract value, hours and the expected tier of their main bonus."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).as_of()
     return reports.executive_summary(*map(warehouse.read, (ROSTER, DEALS, HOURS)), warehouse.periods(period), plan)
 
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from heapq import nlargest
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payladder.jobs.calculation import stored_plan
+from payladder.jobs.calculation import under_stored_plans
 from payladder.operators.payouts import quarterly_bonuses
 from payladder.periods import Period
 from payladder.plans import DEFAULT_PLAN, Plan
@@ -19,14 +19,14 @@ from payladder.sources.schemas import RESULTS
 class Results:
     """What ``plan`` pays on the tables at ``location``, or with ``stored`` what was last calculated there.
 
-    Stored results come with their own plan, so another one is refused rather than silently left unapplied.
+    Stored results come with their own plans, so another one is refused rather than silently left unapplied.
     """
 
     def __init__(self, spark: SparkSession, location: str, plan: Plan | None = None, stored: bool = False) -> None:
         if stored and plan is not None:
             raise ValueError("A plan cannot be applied to stored results: calculate with it, or leave it out")
-        self._warehouse, self._stored = Warehouse(spark, location), stored
-        self.plan = stored_plan(self._warehouse) if stored else plan or DEFAULT_PLAN
+        self._warehouse, self._stored = Warehouse(spark, location).as_of(), stored
+        self._plan = plan or DEFAULT_PLAN
 
     def of(self, period: Period | None = None) -> DataFrame:
         """The results of ``period``, or of all periods."""
@@ -39,5 +39,9 @@ class Results:
         """Results that include everyone's latest. A calculation pays everyone in every period, so its last will do."""
         return self.of() if self._stored else self._calculate(nlargest(1, self._warehouse.periods()))
 
+    def judge(self, results: DataFrame, report: Callable[[DataFrame, Plan], DataFrame]) -> DataFrame:
+        """Apply a ``report`` that needs the plan, giving every row the one that paid it."""
+        return under_stored_plans(self._warehouse, results, report) if self._stored else report(results, self._plan)
+
     def _calculate(self, periods: Collection[Period]) -> DataFrame:
-        return quarterly_bonuses(self._warehouse.pay_inputs(), periods, self.plan, run_time=CLOSE_TIME)
+        return quarterly_bonuses(self._warehouse.pay_inputs(), periods, self._plan, run_time=CLOSE_TIME)

@@ -16,7 +16,7 @@ from payladder.sources.scratch import materialize
 
 def booking_sources(spark: SparkSession, location: str, period: Period | None = None) -> DataFrame:
     """Each period's booking by client, channel and deal type, and how much of it comes from returning clients."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).as_of()
     return within(sales.booking_sources(warehouse.read(DEALS), warehouse.periods()), [period] if period else None)
 
 

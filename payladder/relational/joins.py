@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from payladder.functions.expressions import Sql, all_present, literal
 
 _MAX_RANGES = 64
+_KEYS_PER_CLUSTER = 8
 
 
 def lookup(
@@ -43,9 +44,15 @@ def key_ranges(batch: DataFrame, key: str) -> Sql:
 
     A stray old key adds a narrow range of its own, instead of stretching one over all history.
     """
+    return key_spread(batch, key)[0]
+
+
+def key_spread(batch: DataFrame, key: str) -> tuple[Sql, bool]:
+    """The ``key_ranges``, and whether the keys crowd into them as serial numbers do and random ones do not."""
     *whole, count = batch.selectExpr(f"min({key})", f"max({key})", "count(*)").first()
     # A dense run of this many numbered keys has at most two such stems.
     stem = F.expr(f"left({key}, char_length({key}) - {len(str(count))})")
     runs = batch.groupBy(stem.alias("stem")).agg(F.min(key), F.max(key)).drop("stem").limit(_MAX_RANGES + 1).collect()
     ranges = runs if 0 < len(runs) <= _MAX_RANGES else [whole]
-    return " OR ".join(f"{key} BETWEEN {literal(low)} AND {literal(high)}" for low, high in ranges)
+    clustered = len(runs) <= min(_MAX_RANGES, count // _KEYS_PER_CLUSTER)
+    return " OR ".join(f"{key} BETWEEN {literal(low)} AND {literal(high)}" for low, high in ranges), clustered

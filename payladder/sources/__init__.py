@@ -1,7 +1,8 @@
 """Reading and writing: warehouse tables, landed feeds, delimited text and scratch space."""
 
+from payladder.sources.history import ConcurrentChange
 from payladder.sources.landing import Landing
 from payladder.sources.table import BatchRefused, Table
 from payladder.sources.warehouse import Warehouse
 
-__all__ = ["BatchRefused", "Landing", "Table", "Warehouse"]
+__all__ = ["BatchRefused", "ConcurrentChange", "Landing", "Table", "Warehouse"]

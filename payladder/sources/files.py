@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from threading import Lock
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_RENAMING = Lock()
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = _locate(spark, path)
@@ -24,11 +29,24 @@ def same_place(spark: SparkSession, first: str, second: str) -> bool:
     return first_system.makeQualified(first_target).equals(second_system.makeQualified(second_target))
 
 
-def any_parquet_file(spark: SparkSession, folder: str) -> str | None:
-    """The path of one Parquet file directly in ``folder``, if there is any."""
-    system, pattern = _locate(spark, f"{folder}/*.parquet")
-    found = system.globStatus(pattern)
-    return found[0].getPath().toString() if found else None
+def listing(spark: SparkSession, path: str) -> dict[str, str]:
+    """The address of each data file at ``path``, with a stamp of its size and age. None is opened."""
+    stamp = "concat_ws('-', length, unix_millis(modificationTime))"
+    return dict(spark.read.load(path, "binaryFile").selectExpr("_metadata.file_path", stamp).collect())
+
+
+def path_of(address: str) -> str:
+    """The path by which Spark's readers find exactly the file with this address."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(address))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    system, target = _locate(spark, path)
+    stream = system.open(target)
+    try:
+        return stream.readAllBytes()
+    finally:
+        stream.close()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -40,6 +58,24 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def write_once(spark: SparkSession, path: str, content: bytes) -> bool:
+    """Make ``path`` appear with all of its ``content`` in one step, unless it exists. Returns whether it did.
+
+    HDFS refuses to rename onto an existing file. Where the file system does not, only threads are kept apart.
+    """
+    system, target = _locate(spark, path)
+    unfinished = f"{path}.{uuid.uuid4().hex}.unfinished"
+    write_bytes(spark, unfinished, content)
+    _, source = _locate(spark, unfinished)
+    with _RENAMING:
+        if not system.exists(target) and system.rename(source, target):
+            return True
+    system.delete(source, False)
+    if not system.exists(target):
+        raise OSError(f"{path} could not be written")
+    return False
+
+
 def write_note(spark: SparkSession, path: str, content: Any) -> None:
     """Record a small piece of job state as JSON."""
     write_bytes(spark, path, json.dumps(content).encode())
@@ -47,16 +83,10 @@ def write_note(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_note(spark: SparkSession, path: str) -> Any:
     """What ``write_note`` recorded, or ``None`` if it never ran or was cut short."""
-    system, target = _locate(spark, path)
-    if not system.exists(target):
-        return None
-    stream = system.open(target)
     try:
-        return json.loads(stream.readAllBytes())
+        return json.loads(read_bytes(spark, path)) if exists(spark, path) else None
     except ValueError:
         return None
-    finally:
-        stream.close()
 
 
 class OwnFolder:
@@ -76,5 +106,5 @@ class OwnFolder:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

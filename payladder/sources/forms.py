@@ -41,19 +41,19 @@ def all_responses(pulls: DataFrame) -> DataFrame:
     return explode_responses(with_columns(_with_replies(pulls), readable="replies IS NOT NULL", body="responses_body"))
 
 
-def current_pulls(pulls: DataFrame) -> DataFrame:
-    """Each form's latest pull with both bodies readable, plus every unreadable pull for the quarantine."""
+def parse_pulls(pulls: DataFrame) -> DataFrame:
+    """Each pull with its ``form`` and ``replies``. Unless both are ``readable``, it keeps their text as ``body``."""
     parsed = with_columns(
         _with_replies(with_document(pulls, "form", "form_body", _FORM)),
         readable="form IS NOT NULL AND replies IS NOT NULL",
     )
     parsed = with_columns(parsed, body="IF(readable, NULL, to_json(struct(form_body, responses_body)))")
-    return latest_pulls(parsed.drop("form_body", "responses_body"))
+    return parsed.drop("form_body", "responses_body")
 
 
-def latest_pulls(parsed_pulls: DataFrame) -> DataFrame:
-    """The same choice among pulls that have been parsed already."""
-    return first_per(parsed_pulls, ["form_id", "IF(readable, NULL, pull_id)"], _LATEST_FIRST)
+def current_pulls(pulls: DataFrame) -> DataFrame:
+    """Each form's latest pull with both bodies readable, plus every unreadable pull for the quarantine."""
+    return first_per(parse_pulls(pulls), ["form_id", "IF(readable, NULL, pull_id)"], _LATEST_FIRST)
 
 
 def explode_responses(parsed_pulls: DataFrame) -> DataFrame:

@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payladder.relational.grouping import stack
 from payladder.sources import files
+from payladder.sources.history import digest
 from payladder.sources.schemas import FeedSpec, TableSpec
 from payladder.sources.table import Table
 
@@ -19,6 +25,20 @@ _ANY_AGE = {"maxFileAge": "36500d"}
 # Spark's default for instants in JSON stops at milliseconds.
 MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+
+
+class Unread(NamedTuple):
+    """Landed ``requests``, whether any file had to be ``opened`` for them, and the ``ledger`` once they are read.
+
+    A ledger has each file's ``stamp``. If requests of the file were not due yet, it also has the instant up to which
+    the file was ``read`` and that of the ``next`` request, in microseconds.
+    """
+
+    requests: DataFrame
+    opened: bool
+    ledger: dict[str, dict]
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -34,15 +54,55 @@ class Landing:
         path, file_format = self._find(spec)
         return self.spark.read.load(path, file_format, spec.schema, **_JSON_LINES).select(*spec.schema.names)
 
+    def unread(self, feed: FeedSpec, ledger: Mapping[str, dict], until: datetime | None = None) -> Unread:
+        """The requests fetched up to ``until`` that ``ledger`` does not list as read. No other file is opened.
+
+        A file that is new or has been rewritten is read from its start, however long ago its requests were fetched.
+        Files that have been moved away are forgotten.
+        """
+        path, file_format = self._find(feed)
+        limit = None if until is None else (until - _EPOCH) // timedelta(microseconds=1)
+        updated, due = {}, defaultdict(list)
+        for address, stamp in files.listing(self.spark, path).items():
+            entry = ledger.get(address, {})
+            if entry.get("stamp") != stamp:
+                due["true"].append(address)
+            elif "next" in entry and (limit is None or entry["next"] <= limit):
+                due[f"fetched_at > timestamp_micros({entry['read']:d})"].append(address)
+            else:
+                updated[address] = entry
+            updated.setdefault(address, {"stamp": stamp})
+        if not due:
+            return Unread(self.read(feed).limit(0), False, updated)
+
+        options = _JSON_LINES if files.is_file(self.spark, path) else {**_JSON_LINES, "basePath": path}
+        rows = stack(
+            self.spark.read.load(list(map(files.path_of, addresses)), file_format, feed.schema, **options)
+            .where(untaken)
+            .select(*feed.schema.names, "_metadata.file_path")
+            for untaken, addresses in due.items()
+        )
+        if limit is not None:
+            early = f"fetched_at > timestamp_micros({limit:d})"
+            waiting = rows.where(early).selectExpr("file_path", "unix_micros(fetched_at) AS fetched")
+            for address, first in waiting.groupBy("file_path").min("fetched").collect():
+                updated[address] |= {"read": limit, "next": first}
+            rows = rows.where(f"fetched_at IS NULL OR NOT {early}")
+        return Unread(rows.drop("file_path"), True, updated)
+
+    def fingerprint(self, spec: FeedSpec | TableSpec) -> str:
+        """A value that changes whenever a file is added, rewritten or removed. None is opened for it."""
+        return digest(files.listing(self.spark, self._find(spec)[0]))
+
     def stream(self, spec: FeedSpec | TableSpec, files_per_batch: int | None = None) -> DataFrame:
         """The same rows as a stream of newly landed files, oldest first.
 
         Files must only ever be added. A warehouse table is refused, since its rows would count again whenever a
         job rewrites them.
         """
+        if isinstance(spec, TableSpec) and Table(self.spark, self.location, spec).is_managed():
+            raise ValueError(f"Jobs rewrite {spec.name}, so it cannot be streamed: land new rows in their own folder")
         path, file_format = self._find(spec)
-        if isinstance(spec, TableSpec) and Table(self.spark, path, spec).is_managed():
-            raise ValueError(f"Jobs rewrite {path}, so it cannot be streamed: land new rows in a folder of their own")
         if files.is_file(self.spark, path):
             # A stream watches a folder or a pattern, so a single file is named by a pattern.
             path = f"{self.location}/{{{spec.name}.{file_format}}}"

@@ -21,13 +21,16 @@ def columns(**types: T.DataType) -> T.StructType:
 class TableSpec:
     """A stored table. One that is ``by_period`` is partitioned by year and quarter.
 
-    If it is also ``segmented``, each of its files lies in a partition of its own, so that Spark can rewrite it alone.
+    ``sorted_by`` is a column whose single values readers look up, and ``indexed_by`` the id by which batches find
+    their stored rows. An ``append_only`` table refuses every change that would take a row away.
     """
 
     name: str
     schema: T.StructType
     by_period: bool = False
-    segmented: bool = False
+    sorted_by: str | None = None
+    indexed_by: str | None = None
+    append_only: bool = False
 
 
 @dataclass(frozen=True)
@@ -66,6 +69,7 @@ DEALS = TableSpec(
         deal_type=TEXT,
     ),
     by_period=True,
+    indexed_by="deal_id",
 )
 
 ASSIGNMENTS = TableSpec(
@@ -102,7 +106,7 @@ HOURS = TableSpec(
         week_number=INTEGER,
     ),
     by_period=True,
-    segmented=True,
+    indexed_by="report_id",
 )
 
 CALENDAR = TableSpec(
@@ -164,10 +168,29 @@ RESULTS = TableSpec(
         calculation_date=INSTANT,
     ),
     by_period=True,
+    sorted_by="consultant_id",
 )
 
 INPUTS = (ROSTER, DEALS, ASSIGNMENTS, HOURS, CALENDAR, SURVEYS)
 
+PAYROLL_LEDGER = TableSpec(
+    "payroll_ledger",
+    columns(
+        run_number=INTEGER,
+        consultant_id=TEXT,
+        year=INTEGER,
+        quarter=INTEGER,
+        due_amount=NUMBER,
+        posted_amount=NUMBER,
+        balance=NUMBER,
+    ),
+    by_period=True,
+    sorted_by="consultant_id",
+    append_only=True,
+)
+
+PAYROLL_BALANCES = TableSpec("payroll_balances", columns(consultant_id=TEXT, balance=NUMBER), sorted_by="consultant_id")
+
 DEAL_HISTORY = TableSpec(
     "deal_stage_history",
     columns(
@@ -183,6 +206,11 @@ IDENTITIES = TableSpec("identity_map", columns(source_key=TEXT, consultant_id=TE
 
 PROJECT_RULES = TableSpec("project_rules", columns(priority=INTEGER, feed=TEXT, keyword=TEXT, project_id=TEXT))
 
+# Fixes that fill gaps of the two lookups. They are kept in the warehouse, and a task name is whole and in lower case.
+ACCEPTED_IDENTITIES = TableSpec("accepted_identities", IDENTITIES.schema)
+
+ACCEPTED_TASKS = TableSpec("accepted_tasks", columns(task_name=TEXT, project_id=TEXT))
+
 DEAL_PAGES = FeedSpec(
     "deal_pages",
     columns(page_id=INTEGER, pull_id=INTEGER, after_cursor=TEXT, fetched_at=INSTANT, body=TEXT),

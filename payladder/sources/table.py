@@ -1,29 +1,38 @@
 """A Parquet table with a declared schema, and the ways in which jobs change one.
 
-A table has one writer at a time. Batches may bring extra columns, but never drop or retype one. A change that
-could lose the only copy of some rows is first staged and noted in a journal, from which the next change to the
-table completes it. The journal and the table's notes lie beside it, under ``_tables``.
+Every change writes its rows once, into a new folder under ``<warehouse>/_data``, and then swaps files in the table's
+manifest; see ``history``. Batches may bring extra columns, but never drop or retype one. A plain export at
+``<warehouse>/<name>.parquet`` reads like a table, but cannot be changed.
 """
 
 from __future__ import annotations
 
-import secrets
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from payladder.functions.expressions import Sql, literal, with_columns
-from payladder.periods import PERIOD, Period, outside, within
+from payladder.functions.expressions import Sql
+from payladder.periods import PERIOD, Period, PeriodTable, within
 from payladder.relational.grouping import stack
-from payladder.relational.joins import lookup, rows_for
+from payladder.relational.joins import key_spread, lookup
 from payladder.sources import files
-from payladder.sources.schemas import TEXT, TableSpec, columns
+from payladder.sources.history import Draft, Manifest, Snapshot, digest, drafting
+from payladder.sources.id_index import IdIndex, file_number, file_number_of
+from payladder.sources.schemas import TableSpec, columns
 
+_LOAD = "_load"
+_FILE_NAME = f"'{_LOAD}=' || substring_index(_metadata.file_path, '/{_LOAD}=', -1)"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A lookup in a sorted table reads one such row group of each file, and of that one page.
+SORTED_LAYOUT = {"parquet.block.row.count.limit": 8192, "parquet.page.row.count.limit": 512}
+
 
 class BatchRefused(ValueError):
     """A batch does not fit its table. None of it was stored."""
@@ -31,76 +40,118 @@ class BatchRefused(ValueError):
 
 @dataclass(frozen=True)
 class Table:
+    """A table of the warehouse at ``location``, as ``snapshot`` has it or else as the latest version does.
+
+    Outside a ``change``, each method that writes makes a version of its own. Those that take a whole batch return it
+    as it was stored.
+    """
+
     spark: SparkSession
-    path: str
+    location: str
     spec: TableSpec
+    snapshot: Snapshot | None = None
+
+    @property
+    def export_path(self) -> str:
+        return f"{self.location}/{self.spec.name}.parquet"
+
+    @property
+    def data_path(self) -> str:
+        return f"{self.location}/_data/{self.spec.name}"
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self.path)
+        return self.is_managed() or files.exists(self.spark, self.export_path)
 
     def is_managed(self) -> bool:
-        """Whether jobs have written to it, and so may rewrite its files."""
-        return files.exists(self.spark, self._state_folder)
+        """Whether jobs have written it, as opposed to a plain export."""
+        return self._manifest is not None
 
-    def read(self) -> DataFrame:
-        """The declared columns, in declared order. A missing table is an error rather than an empty one."""
-        return self._scan(self.path, self.spec.schema)
+    def read(self, periods: Collection[Period] | None = None) -> DataFrame:
+        """The declared columns of all rows, or of those in ``periods``. A missing table is an error."""
+        return self._read(self.spec.schema, periods)
 
-    def read_or_empty(self) -> DataFrame:
+    def read_or_empty(self, periods: Collection[Period] | None = None) -> DataFrame:
         """For tables that a job fills, and that do not exist before its first batch."""
-        return self.read() if self.exists() else self.no_rows()
-
-    def no_rows(self) -> DataFrame:
-        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.spec.schema]
-        return self.spark.range(0).selectExpr(*nulls).limit(0)
+        return self.read(periods) if self.exists() else self.no_rows()
 
-    def read_widened(self) -> DataFrame:
+    def read_widened(self, periods: Collection[Period] | None = None) -> DataFrame:
         """The declared columns, followed by those that batches have added."""
-        added = self._added_fields()
-        return self._scan(self.path, StructType([*self.spec.schema, *added])) if added else self.read_or_empty()
+        table = self._pinned
+        return table._read(table._widened, periods) if table.exists() else self.no_rows()
+
+    def no_rows(self) -> DataFrame:
+        return self._scan([], self.spec.schema)
 
     def conform(self, batch: DataFrame) -> DataFrame:
         """``batch`` with the declared columns first; refused if it lacks one or gives it another type."""
-        self._require(batch, self.spec.schema)
-        declared = self.spec.schema.names
-        return batch.selectExpr(*declared, *(f"`{name}`" for name in batch.columns if name not in declared))
+        return self._conformed(batch, Manifest())
+
+    def periods(self) -> list[Period]:
+        """The periods that have rows, which the names of the files tell."""
+        return list(dict.fromkeys(map(_period_of, self._state.files)))
+
+    def fingerprint(self) -> str:
+        """A value that changes whenever the rows do. None of them is read for it."""
+        unmanaged = not self.is_managed() and self.exists()
+        return digest(files.listing(self.spark, self.export_path) if unmanaged else self._state.files)
+
+    def fingerprints(self, periods: Iterable[Period]) -> dict[Period, str]:
+        """The same for each of ``periods`` alone. Those of a plain export change together."""
+        if not self.is_managed():
+            return dict.fromkeys(periods, self.fingerprint())
+        held = defaultdict(list)
+        for name in self._state.files:
+            held[_period_of(name)].append(name)
+        return {period: digest(held[period]) for period in periods}
 
     def notes(self) -> dict[str, Any]:
         """What jobs have noted about the stored rows, such as how far they have loaded. A replace clears it."""
-        return files.read_note(self.spark, self._notes) or {}
+        return self._state.notes
+
+    def rows_for(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows, with all columns, that share their text ``keys`` with a cached ``batch``."""
+        table = self._pinned
+        holding = table._scan(table._files_holding(batch, keys), table._widened)
+        return lookup(holding, batch.select(*keys), keys, "semi")
+
+    @contextmanager
+    def change(self, job: str) -> Iterator[Table]:
+        """This table for a block whose changes are published together when it ends well, and otherwise never."""
+        with drafting(self.spark, self.location, self.snapshot, job) as draft:
+            table = replace(self, snapshot=draft)
+            if not table.is_managed() and table.exists():
+                raise ValueError(f"{self.export_path} is a plain export and read-only: load it into a warehouse first")
+            yield table
 
     def note(self, **notes: Any) -> None:
-        files.write_note(self.spark, self._notes, self.notes() | notes)
-
-    def replace(self, batch: DataFrame) -> None:
-        """Replace all rows. The old ones stay until the new ones are complete."""
-        self._protect_exports()
-        rows, notes = self._laid_out(batch), {"added": self._extra_fields(batch).jsonValue()}
-        if self.exists():
-            self._stage_and_publish(rows, None, notes)
-            return
-        files.write_note(self.spark, self._journal, {"stage": None})
-        self._overwrite(rows, None)
-        self._finish(notes)
-
-    def append(self, batch: DataFrame) -> None:
+        with self.change("note") as table:
+            table._put(replace(table._state, notes=table.notes() | notes))
+
+    def replace(self, batch: DataFrame) -> DataFrame:
+        """Replace all rows. The batch may be derived from them."""
+        with self.change("replace") as table:
+            return table._store(batch, Manifest())
+
+    def append(self, batch: DataFrame) -> DataFrame:
         """Add rows as new files, leaving the stored ones untouched."""
-        self._prepare_for(batch)
-        # A killed append leaves task output behind, and the next job with the same attempt id would commit it.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        self._writer(self._laid_out(batch)).mode("append").options(**attempt).parquet(self.path)
+        with self.change("append") as table:
+            return table._store(batch, table._state)
+
+    def append_new(self, batch: DataFrame, key: str) -> DataFrame:
+        """Add those rows of a cached ``batch`` whose text ``key`` is not stored yet."""
+        with self.change("append") as table:
+            return table.append(lookup(batch, table._locations(batch, [key]).select(key).distinct(), [key], "anti"))
 
-    def replace_periods(self, batch: DataFrame, periods: Iterable[Period] = ()) -> None:
+    def replace_periods(self, batch: DataFrame, periods: Iterable[Period] = ()) -> DataFrame:
         """Replace every period that ``batch`` has rows for, and ``periods`` even if it has none."""
-        self._require_plain_periods()
-        self._prepare_for(batch)
-        self._overwrite(self._laid_out(batch), periods)
+        if not self.spec.by_period:
+            raise ValueError(f"{self.spec.name} is not stored by period")
 
-    def rewrite_periods(self, rows: DataFrame, periods: Iterable[Period], **notes: Any) -> None:
-        """Replace ``periods`` by ``rows`` that were derived from them. The ``notes`` take effect with the rows."""
-        self._require_plain_periods()
-        self._prepare_for(rows)
-        self._stage_and_publish(self.conform(rows), list(periods), self.notes() | notes)
+        def superseded(written: list[str]) -> list[str]:
+            return table._files_in({*periods, *map(_period_of, written)})
+
+        with self.change("replace periods") as table:
+            return table._store(batch, table._state, superseded)
 
     def merge(
         self, batch: DataFrame, keys: Sequence[str], *, keep: Sql = "true", outdated: DataFrame | None = None
@@ -109,152 +160,152 @@ class Table:
 
         Rows that fail ``keep`` remove their stored rows and insert nothing. So do keys that are only in
         ``outdated``, which if given also has those of the batch. Both are read several times, so cache them.
-        Only the segments, or else the periods, in which something is replaced are rewritten.
         """
-        if not self.spec.by_period:
-            raise ValueError(f"{self.spec.name} is not stored by period")
-        self._prepare_for(batch)
-        inserted = self.conform(batch).where(keep)
-        if not self.exists():
-            self.append(inserted)
-            return
-
-        outdated = batch if outdated is None else outdated
-        segment = columns(segment=TEXT) if self.spec.segmented else []
-        stored = self._scan(self.path, StructType([*self.spec.schema, *self._added_fields(), *segment]))
-        affected = rows_for(stored, outdated, keys)
-        if not self.spec.segmented:
-            # A row that moves must leave one period and reach the other in the same change.
-            affected = stack([affected, lookup(inserted, affected.select(*keys).distinct(), keys, "semi")])
-        # There are no more of these than folders, which Spark has listed already.
-        parts = [tuple(part) for part in affected.select(*self._layout).distinct().collect()]
-        if not parts:
-            self.append(inserted)
-            return
-
-        periods = {Period(*part[:2]) for part in parts}
-        bystanders = lookup(within(stored, periods), outdated.select(*keys), keys, "anti")
-        if self.spec.segmented:
-            listed = ", ".join(literal(part[2]) for part in parts)
-            rewritten = [bystanders.where(f"segment IN ({listed})"), self._laid_out(inserted)]
-        else:
-            self.append(outside(inserted, periods))
-            rewritten = [bystanders, within(inserted, periods)]
-        self._stage_and_publish(stack(rewritten), parts, self.notes())
-
-    def has_pending_change(self) -> bool:
-        """Whether a change is being published or was stopped while it was, so that rows may be missing."""
-        return bool(files.read_note(self.spark, self._journal))
-
-    def complete_pending_change(self) -> None:
-        """Publish the change that the journal names, if any."""
-        if not (pending := files.read_note(self.spark, self._journal)):
-            return
-        if pending["stage"] is None:
-            raise ValueError(f"The first load of {self.spec.name} has not finished: run it again if it stopped")
-        staged = self._scan(f"{self._state_folder}/{pending['stage']}/rows", StructType.fromJson(pending["schema"]))
-        self._overwrite(staged.hint("rebalance", *self._layout) if self._layout else staged, pending["parts"])
-        self._finish(pending["notes"])
+        inserted = self._conformed(batch, self._state).where(keep)
+        outdated = (batch if outdated is None else outdated).select(*keys)
+
+        def merged(stored: DataFrame) -> DataFrame:
+            # Stored rows lack a key that only this batch adds.
+            return stack([lookup(stack([stored, outdated.limit(0)]), outdated, keys, "anti"), inserted])
+
+        self.revise(outdated, keys, merged)
+
+    def revise(self, batch: DataFrame, keys: Sequence[str], revision: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace just the files that hold ``keys`` of a cached ``batch``, by what ``revision`` makes of their rows."""
+        with self.change("merge") as table:
+            holding = table._files_holding(batch, keys)
+            table._store(revision(table._scan(holding, table._widened)), table._state, lambda _: holding)
+
+    def restore(self, version: int) -> None:
+        """Bring back the rows, columns and notes that the table had in ``version``. No row is copied."""
+        if (earlier := Snapshot(self.spark, self.location, version).manifest(self.spec.name)) is None:
+            raise ValueError(f"Version {version} has no table {self.spec.name}")
+        with self.change(f"restore to version {version}") as table:
+            table._put(earlier)
 
     @property
-    def _layout(self) -> tuple[str, ...]:
-        return (*PERIOD, "segment") if self.spec.segmented else PERIOD if self.spec.by_period else ()
+    def _pinned(self) -> Table:
+        return self if self.snapshot else replace(self, snapshot=Snapshot(self.spark, self.location))
 
     @property
-    def _state_folder(self) -> str:
-        parent, _, name = self.path.rpartition("/")
-        return f"{parent}/_tables/{name.removesuffix('.parquet')}"
+    def _manifest(self) -> Manifest | None:
+        return self._pinned.snapshot.manifest(self.spec.name)
 
     @property
-    def _journal(self) -> str:
-        return f"{self._state_folder}/pending.json"
+    def _state(self) -> Manifest:
+        return self._manifest or Manifest()
 
     @property
-    def _notes(self) -> str:
-        return f"{self._state_folder}/notes.json"
-
-    def _prepare_for(self, batch: DataFrame) -> None:
-        """Check a batch's extra columns against those added before, and record new ones even if it has no rows."""
-        self._protect_exports()
-        self.complete_pending_change()
-        known = self._added_fields()
-        self._require(batch, [*self.spec.schema, *(field for field in known if field.name in batch.columns)])
-        new = [field for field in self._extra_fields(batch) if field.name not in known.names]
-        if new or not self.is_managed():
-            self.note(added=StructType([*known, *new]).jsonValue())
-
-    def _require_plain_periods(self) -> None:
-        if self._layout != PERIOD:
-            raise ValueError(f"{self.spec.name} is not stored in one folder per period")
-
-    def _protect_exports(self) -> None:
-        unpartitioned = self.spec.by_period and files.any_parquet_file(self.spark, self.path)
-        if unpartitioned or files.is_file(self.spark, self.path):
-            raise ValueError(f"{self.path} is a plain export and read-only: load it into a warehouse first")
-
-    def _stage_and_publish(self, rows: DataFrame, parts: Sequence[tuple] | None, notes: dict[str, Any]) -> None:
-        stage = files.OwnFolder(self.spark, self._state_folder, "stage")
-        try:
-            rows.write.parquet(f"{stage.path}/rows")
-        except Exception:
-            stage.remove()
-            raise
-        entry = {"stage": stage.name, "schema": rows.schema.jsonValue(), "parts": parts, "notes": notes}
-        files.write_note(self.spark, self._journal, entry)
-        self.complete_pending_change()
-        stage.remove()
-
-    def _overwrite(self, rows: DataFrame, parts: Iterable[Sequence] | None) -> None:
-        """Overwrite the partitions that ``rows`` fall in and the listed ``parts``, or with ``None`` the whole table."""
-        # A dynamic overwrite keeps the old rows until the new ones are complete, but passes over
-        # partitions without new rows. Those are the ones whose old files outlive it.
-        folders = [self._folder_of(part) for part in parts] if parts and self.exists() else []
-        old_files = {folder: files.any_parquet_file(self.spark, folder) for folder in folders}
-        extent = "static" if parts is None else "dynamic"
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", extent).parquet(self.path)
-        for folder, old_file in old_files.items():
-            if old_file and files.exists(self.spark, old_file):
-                rows.drop(*self._layout).limit(0).write.mode("overwrite").parquet(folder)
-
-    def _finish(self, notes: dict[str, Any]) -> None:
-        files.write_note(self.spark, self._notes, notes)
-        files.write_note(self.spark, self._journal, None)
-
-    def _folder_of(self, part: Sequence) -> str:
-        values = (_NULL_PARTITION if value is None else value for value in part)
-        return "/".join([self.path, *(f"{name}={value}" for name, value in zip(self._layout, values, strict=True))])
-
-    def _laid_out(self, batch: DataFrame) -> DataFrame:
-        rows = self.conform(batch)
-        if self.spec.by_period:
+    def _widened(self) -> StructType:
+        return StructType([*self.spec.schema, *map(StructField.fromJson, self._state.added)])
+
+    def _read(self, schema: StructType, periods: Collection[Period] | None) -> DataFrame:
+        table = self._pinned
+        if not table.is_managed():
+            return within(_named(self.spark.read.schema(schema).parquet(self.export_path), schema.names), periods)
+        listed = periods is not None and self.spec.by_period and not isinstance(periods, PeriodTable)
+        return within(table._scan(table._files_in(set(periods)) if listed else table._state.files, schema), periods)
+
+    def _files_in(self, periods: set[Period]) -> list[str]:
+        return [name for name in self._state.files if _period_of(name) in periods]
+
+    def _scan(self, names: Sequence[str], schema: StructType, *more: Sql) -> DataFrame:
+        if not names:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(*nulls).limit(0)
+        # A load that is wanted whole is named by its folder, which is listed much faster than its files one by one.
+        whole = {load for load, _ in Counter(map(_load_of, names)).items() & self._state.loads.items()}
+        paths = [*sorted(whole), *(name for name in names if _load_of(name) not in whole)]
+        reader = self.spark.read.schema(schema).option("basePath", self.data_path)
+        return _named(reader.parquet(*(f"{self.data_path}/{path}" for path in paths)), schema.names, *more)
+
+    def _locations(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The ``keys`` and the ``file`` of the stored rows that ``batch`` names.
+
+        Ids that grow over time are sought by their ranges. Scattered ones are sought in the index, which is built
+        when a change first needs it.
+        """
+        state, schema = self._state, batch.select(*keys).schema
+
+        def entries_of(names: list[str]) -> DataFrame:
+            rows = self._scan(names, schema, f"{file_number_of(_FILE_NAME)} AS file")
+            return rows if names else rows.selectExpr("*", "0L AS file")
+
+        if not state.files:
+            return entries_of([])
+        ranges, clustered = key_spread(batch, keys[0])
+        if list(keys) != [self.spec.indexed_by] or (clustered and not state.index):
+            return lookup(entries_of(state.files).where(ranges), batch.select(*keys), keys, "semi")
+
+        index = IdIndex(self.spark, f"{self.location}/_index/{self.spec.name}", state.index, state.files)
+        if isinstance(self.snapshot, Draft):
+            index = index.caught_up(self.snapshot, lambda names: entries_of(names).toDF("id", "file"))
+            self._put(replace(state, index=index.runs))
+        found = [entries.toDF(*keys, "file") for entries in index.candidates(batch.select(*keys).toDF("id"))]
+        return lookup(stack([entries_of(index.uncovered), *found]).where(ranges), batch.select(*keys), keys, "semi")
+
+    def _files_holding(self, batch: DataFrame, keys: Sequence[str]) -> list[str]:
+        if not self._state.files:
+            return []
+        # There are no more of these than files, which the manifest lists already.
+        found = {row.file for row in self._locations(batch, keys).select("file").distinct().collect()}
+        return [name for name in self._state.files if file_number(name) in found]
+
+    def _store(
+        self, batch: DataFrame, state: Manifest, superseded: Callable[[list[str]], Iterable[str]] = lambda _: ()
+    ) -> DataFrame:
+        """Add ``batch`` to ``state``, in place of the files that ``superseded`` names once it is told the new ones."""
+        known = {*self.spec.schema.names, *(field["name"] for field in state.added)}
+        added = columns(**{field.name: field.dataType for field in batch.schema if field.name not in known})
+        written = self._write(self._conformed(batch, state))
+        live = sorted({*state.files, *written}.difference(superseded(written)))
+        loads = {load: state.loads.get(load, len(written)) for load in map(_load_of, live)}
+        self._put(replace(state, files=live, loads=loads, added=[*state.added, *added.jsonValue()["fields"]]))
+        return self._scan(written, self._widened)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        folder, schema = self.snapshot.new_folder(self.data_path, f"{_LOAD}=v{self.snapshot.version + 1}"), rows.schema
+        layout = PERIOD if self.spec.by_period else ()
+        if layout:
             # Rebalancing splits a large period over many tasks and gathers a small one into a single file.
-            rows = rows.hint("rebalance", *PERIOD)
-        if self.spec.segmented:
-            load = literal(f"s{secrets.token_hex(6)}")
-            rows = with_columns(rows, segment=f"concat_ws('-', {load}, spark_partition_id(), year, 'q', quarter)")
-        return rows
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(*self._layout) if self._layout else rows.write
-
-    def _scan(self, path: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(path).selectExpr(*(f"`{name}`" for name in schema.names))
-
-    def _added_fields(self) -> StructType:
-        return StructType.fromJson(self.notes().get("added", {"fields": []}))
-
-    def _extra_fields(self, batch: DataFrame) -> StructType:
-        extra = {field.name: field.dataType for field in batch.schema if field.name not in self.spec.schema.names}
-        if self.spec.segmented and "segment" in extra:
-            raise BatchRefused(f"{self.spec.name}: the column name 'segment' is reserved")
-        return columns(**extra)
-
-    def _require(self, batch: DataFrame, fields: Iterable[StructField]) -> None:
+            rows = rows.hint("rebalance", *layout)
+        if self.spec.sorted_by:
+            rows = rows.sortWithinPartitions(*layout, self.spec.sorted_by)
+        options = SORTED_LAYOUT if self.spec.sorted_by else {}
+        rows.write.options(**options).parquet(folder.path, mode="append", partitionBy=list(layout))
+
+        stored = self.spark.read.schema(schema).parquet(folder.path)
+        written = [path[path.rindex(folder.name) :] for path in stored.inputFiles()]
+        # Without partitions, Spark writes one file even for no rows.
+        return [] if not layout and len(written) == 1 and stored.isEmpty() else written
+
+    def _put(self, manifest: Manifest) -> None:
+        if self.spec.append_only and not set(self._state.files) <= set(manifest.files):
+            raise ValueError(f"Rows of {self.spec.name} can only be added, never changed or removed")
+        self.snapshot.put(self.spec.name, manifest)
+
+    def _conformed(self, batch: DataFrame, state: Manifest) -> DataFrame:
         offered = dict(batch.dtypes)
         faults = [
             f"{field.name} must be {field.dataType.simpleString()} but is {offered.get(field.name, 'missing')}"
-            for field in fields
+            for field in (*self.spec.schema, *(StructField.fromJson(f) for f in state.added if f["name"] in offered))
             if offered.get(field.name) != field.dataType.simpleString()
         ]
+        if _LOAD in offered:
+            faults.append(f"the column name {_LOAD} is reserved")
         if faults:
             raise BatchRefused(f"{self.spec.name}: {'; '.join(faults)}")
+        return _named(batch, dict.fromkeys([*self.spec.schema.names, *offered]))
+
+
+def _named(rows: DataFrame, names: Iterable[str], *more: Sql) -> DataFrame:
+    return rows.selectExpr(*(f"`{name}`" for name in names), *more)
+
+
+def _load_of(name: str) -> str:
+    return name.partition("/")[0]
+
+
+def _period_of(name: str) -> Period:
+    values = (folder.partition("=")[2] for folder in name.split("/")[1:3])
+    return Period(*(None if value == _NULL_PARTITION else int(value) for value in values))

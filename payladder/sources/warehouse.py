@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payladder.periods import Period, calendar_periods, within
+from payladder.periods import Period, calendar_periods
 from payladder.relational.joins import lookup
+from payladder.sources.history import Draft, Snapshot, Version, drafting
 from payladder.sources.schemas import ASSIGNMENTS, CALENDAR, DEALS, HOURS, INPUTS, ROSTER, SURVEYS, FeedSpec, TableSpec
 from payladder.sources.scratch import scratch_folder
 from payladder.sources.table import Table
@@ -27,31 +29,61 @@ class PayInputs(NamedTuple):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables at ``<location>/<name>.parquet``.
+    """The tables that jobs keep at ``location``, and any plain Parquet exports at ``<location>/<name>.parquet``.
 
-    Any Parquet file or folder can be read there. Tables that jobs change are laid out by
-    ``payladder.jobs.tables.create_tables`` or by the job that first writes them.
+    Each read sees the latest version unless the warehouse was fixed to one by ``as_of``. A DataFrame keeps the
+    version that it was read from, whatever is published while it runs.
     """
 
     spark: SparkSession
     location: str
     borrowed: Mapping[TableSpec, Table] = field(default_factory=dict)
+    snapshot: Snapshot | None = None
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.location}/{spec.name}.parquet", spec)
+        return Table(self.spark, self.location, spec, self.snapshot)
 
     def read(self, spec: TableSpec, period: Period | None = None) -> DataFrame:
         """A table's rows, or just those of ``period``."""
-        table = self.borrowed.get(spec, self.table(spec))
-        if table.has_pending_change():
-            raise ValueError(f"A change to {spec.name} has not finished: wait for it, or run it again if it stopped")
-        return within(table.read(), [period] if period else None)
+        return self._source(spec).read([period] if period else None)
+
+    def as_of(self, version: int | None = None) -> Warehouse:
+        """A read-only view of all tables in one ``version``, by default in the state that this one sees now."""
+        if version is None and self.snapshot:
+            return self
+        return replace(self, snapshot=Snapshot(self.spark, self.location, version))
+
+    def history(self) -> list[Version]:
+        """All finished changes, oldest first."""
+        return self.as_of().snapshot.history()
+
+    @contextmanager
+    def change(self, job: str) -> Iterator[Warehouse]:
+        """This warehouse for a block that sees its own changes, which become one version if it ends well.
+
+        A block that changes nothing makes no version, and one within another is part of that other.
+        """
+        with drafting(self.spark, self.location, self.snapshot, job) as draft:
+            yield replace(self, snapshot=draft)
+
+    @contextmanager
+    def trial(self) -> Iterator[Warehouse]:
+        """Like ``change``, but abandoned in the end: jobs run on the real tables, and nobody else sees a trace."""
+        draft = Draft(self.spark, self.location)
+        try:
+            yield replace(self, snapshot=draft)
+        finally:
+            draft.discard()
 
     def inputs(self) -> dict[str, DataFrame]:
-        return {spec.name: self.read(spec) for spec in INPUTS}
+        version = self.as_of()
+        return {spec.name: version.read(spec) for spec in INPUTS}
 
-    def pay_inputs(self) -> PayInputs:
-        return PayInputs(*(self.read(spec) for spec in (ROSTER, DEALS, ASSIGNMENTS, HOURS, SURVEYS)))
+    def pay_inputs(self, periods: Collection[Period] | None = None) -> PayInputs:
+        """All from one version. With ``periods``, the files of other periods' facts are not even listed."""
+        version = self.as_of()
+        deals, hours, surveys = (version._source(spec).read(periods) for spec in (DEALS, HOURS, SURVEYS))
+        return PayInputs(version.read(ROSTER), deals, version.read(ASSIGNMENTS), hours, surveys)
 
     def periods(self, only: Period | None = None) -> Collection[Period]:
         """The periods to work on: the one asked for, in the calendar or not, or else the whole calendar."""
@@ -62,22 +94,26 @@ class Warehouse:
 
         A load that read only part of the feed must ``keep_earlier`` rejects. None is then stored twice.
         """
-        table = self.table(feed.quarantine)
-        rejects = records.where("reason IS NOT NULL").select(*table.spec.schema.names)
-        if keep_earlier:
-            table.complete_pending_change()
-            places = table.read_or_empty().select(*feed.locator.names)
-            table.append(lookup(rejects, places, feed.locator.names, "anti", nulls_match=True))
-        else:
-            table.replace(rejects)
-        return table.read()
+        rejects = records.where("reason IS NOT NULL").select(*feed.quarantine.schema.names)
+        with self.table(feed.quarantine).change("quarantine") as table:
+            if keep_earlier and table.exists():
+                places = table.read().select(*feed.locator.names)
+                table.append(lookup(rejects, places, feed.locator.names, "anti", nulls_match=True))
+            else:
+                table.replace(rejects)
+            return table.read()
 
     def sandbox(self, *, borrow: Iterable[TableSpec] = (), copy: Iterable[TableSpec] = ()) -> Warehouse:
         """A throwaway warehouse in scratch space, in which a job can be tried without changing this one.
 
-        Tables to ``borrow`` are read in place, tables to ``copy`` may be changed, and all others start empty.
+        Tables to ``borrow`` are read in place, tables to ``copy`` make up its version 0, and all others start empty.
         """
-        sandbox = Warehouse(self.spark, scratch_folder(self.spark), {spec: self.table(spec) for spec in borrow})
-        for spec in copy:
-            sandbox.table(spec).replace(self.read(spec))
+        source = self.as_of()
+        sandbox = Warehouse(self.spark, scratch_folder(self.spark), {spec: source._source(spec) for spec in borrow})
+        with sandbox.change("copy") as draft:
+            for spec in copy:
+                draft.table(spec).replace(source.read(spec))
         return sandbox
+
+    def _source(self, spec: TableSpec) -> Table:
+        return self.borrowed.get(spec, self.table(spec))

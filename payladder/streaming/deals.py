@@ -75,9 +75,11 @@ def stream_deal_collaborators(landing: Landing, warehouse: Warehouse, schedule:
     feeds = [won.selectExpr(*common, "page_id", "position"), details.selectExpr(*common, "request_id", listed)]
     arrivals = stack(feeds).where("deal_id IS NOT NULL")
     waiting = BatchLog(warehouse.spark, f"{state}/arrivals", arrivals.schema)
-    pairs = BatchLog(warehouse.spark, warehouse.table(DEAL_COLLABORATORS).path, DEAL_COLLABORATORS.schema)
+    pairs = warehouse.table(DEAL_COLLABORATORS)
 
     def pair_up(batch: DataFrame, batch_id: int) -> None:
+        if pairs.notes().get("batch") == batch_id:
+            return
         new = waiting.write(batch, batch_id)
         first, last = new.selectExpr("min(landed)", "max(landed)").first()
         if first is None:
@@ -85,7 +87,10 @@ def stream_deal_collaborators(landing: Landing, warehouse: Warehouse, schedule:
         # This range reaches the scan, which skips the files that are too old to hold a partner.
         in_reach = f"landed BETWEEN {first - _PAIRING_MICROS} AND {last + _PAIRING_MICROS}"
         old = waiting.merged_before(batch_id, "landed").where(in_reach)
-        pairs.write(stack([_pairs(new, old.unionByName(new)), _pairs(old, new)]), batch_id)
+        found = stack([_pairs(new, old.unionByName(new)), _pairs(old, new)])
+        with pairs.change(f"stream batch {batch_id}") as table:
+            table.append(found.select(*DEAL_COLLABORATORS.schema.names))
+            table.note(batch=batch_id)
 
     return start(arrivals, pair_up, state, schedule)
 

@@ -9,14 +9,14 @@ from payladder.functions.dates import date_in_zone, monday, period_columns
 from payladder.functions.exact import hours
 from payladder.functions.expressions import all_present, named, with_columns
 from payladder.jobs.loads import append_new_hours
+from payladder.jobs.lookups import Lookups
 from payladder.operators.matching import resolve_consultant
 from payladder.operators.measures import ASSIGNMENT, LOGGED_MS, SOW_MS
-from payladder.operators.time_entries import check_entries, normalize_time_entries
+from payladder.operators.time_entries import check_entries
 from payladder.periods import PERIOD
 from payladder.relational.grouping import first_per, tally
 from payladder.relational.joins import rows_for
 from payladder.sources import Landing, Warehouse
-from payladder.sources.batches import BatchLog
 from payladder.sources.documents import raw_only_if_rejected
 from payladder.sources.schemas import (
     ASSIGNMENTS,
@@ -25,7 +25,6 @@ from payladder.sources.schemas import (
     IDENTITIES,
     INTEGER,
     NUMBER,
-    PROJECT_RULES,
     TEXT,
     TIME_PAGES,
     TableSpec,
@@ -36,8 +35,6 @@ from payladder.sources.time_tracker import entry_records
 from payladder.streaming.ledger import LANDING_ORDER, post_batch
 from payladder.streaming.runner import CATCH_UP, Schedule, start, state_folder, with_settings
 
-STREAM_QUARANTINE = TableSpec("quarantine/time_entry_stream", TIME_PAGES.quarantine.schema)
-
 # Stored under the period of each week's Monday.
 WEEKLY_HOURS = TableSpec(
     "live_weekly_hours",
@@ -79,18 +76,17 @@ _STATE_ON_DISK = {
 def stream_time_entries(landing: Landing, warehouse: Warehouse, schedule: Schedule = CATCH_UP) -> StreamingQuery:
     """Append each entry to the hours table once, from its first sound record. Edits are left to the upsert.
 
-    The table itself remembers which entries are loaded, so a repeat is caught however much later it
-    lands, and this job can take turns with the batch loads. Files are taken in the order of their
-    modification times, which must be the order in which their pages were fetched.
+    The table and its id index remember which entries are loaded, so a repeat is caught however much later it
+    lands, and this job can take turns with the batch loads. A batch's hours and rejects make one version. Files are
+    taken in the order of their modification times, which must be the order in which their pages were fetched.
     """
-    quarantine = BatchLog(warehouse.spark, warehouse.table(STREAM_QUARANTINE).path, STREAM_QUARANTINE.schema)
 
     def load(pages: DataFrame, batch_id: int) -> None:
-        with cached(raw_only_if_rejected(check_entries(entry_records(pages)))) as records:
-            quarantine.write(records.where("reason IS NOT NULL"), batch_id)
+        checked = raw_only_if_rejected(check_entries(entry_records(pages)))
+        with cached(checked) as records, warehouse.change(f"stream batch {batch_id}") as draft:
+            draft.quarantine(TIME_PAGES, records, keep_earlier=True)
             first = first_per(records.where("reason IS NULL"), ["entry_id"], "fetched_at, page_id, position")
-            batch = normalize_time_entries(first, landing.read(IDENTITIES), landing.read(PROJECT_RULES))
-            append_new_hours(warehouse.table(HOURS), batch)
+            append_new_hours(draft.table(HOURS), Lookups(landing, draft).hours_rows(first))
 
     pages = landing.stream(TIME_PAGES, schedule.files_per_batch)
     return start(pages, load, state_folder(warehouse, "time_entries"), schedule)

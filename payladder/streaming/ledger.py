@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from payladder.periods import periods_of, within
+from payladder.periods import periods_of
 from payladder.relational.grouping import first_per
 from payladder.relational.joins import rows_for
 from payladder.sources import Table
@@ -32,7 +32,6 @@ def post_batch(
     Earlier postings are never added up again, and are searched only in the ranges of the batch's ids. They
     are merged into a few sorted runs as they age, which keep only the latest version of each id.
     """
-    totals.complete_pending_change()
     applied = totals.notes().get("batch")
     if applied == batch_id:
         return
@@ -48,11 +47,12 @@ def post_batch(
             posted = ledger.write(_postings(incoming, standing).sortWithinPartitions("id"), batch_id)
 
     changes = posted.where("counts")
-    if applied is None:
-        totals.replace_periods(add_up(totals.no_rows(), changes))
-        totals.note(batch=batch_id)
-    elif touched := periods_of(changes):
-        totals.rewrite_periods(add_up(within(totals.read(), touched), changes), touched, batch=batch_id)
+    with totals.change(f"stream batch {batch_id}") as table:
+        if applied is None:
+            table.replace_periods(add_up(table.no_rows(), changes))
+        elif touched := periods_of(changes):
+            table.replace_periods(add_up(table.read(touched), changes), touched)
+        table.note(batch=batch_id)
 
 
 def _latest(versions: DataFrame) -> DataFrame:

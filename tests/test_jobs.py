@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from payladder import Landing, Period, Warehouse
-from payladder.jobs import calculation, loads, profiles, publishing, tables, upkeep
+from payladder.jobs import calculation, loads, merges, profiles, publishing, tables, upkeep
 from payladder.operators.payouts import quarterly_bonuses
 from payladder.sources import BatchRefused
 from payladder.sources.schemas import (
@@ -166,7 +166,7 @@ def test_one_period_reads_only_its_own_hours(spark, warehouse):
     with building.settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(quarterly_bonuses(warehouse.pay_inputs(), [PERIOD]))
 
-    (scan,) = (line for line in plan.splitlines() if f"{HOURS.name}.parquet" in line)
+    (scan,) = (line for line in plan.splitlines() if f"_data/{HOURS.name}" in line)
     assert "= 2025" in scan.split("PartitionFilters")[1]
     assert scan.endswith("ReadSchema: struct<consultant_id:string,project_id:string,logged_hours:double>")
 
@@ -176,12 +176,12 @@ def test_a_stopped_close_calculates_nothing_and_resumes_where_it_was(landing, wa
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(upkeep, "_close_surveys", stop)
+        patch.setattr(loads, "sync_surveys", stop)
         upkeep.close_quarter(landing, warehouse, PERIOD, RUN_TIME)
     assert warehouse.read(RESULTS).count() == 0
 
     with monkeypatch.context() as patch:
-        patch.setattr(upkeep, "merge_hours", stop)
+        patch.setattr(merges, "merge_hours", stop)
         reports = upkeep.close_quarter(landing, warehouse, PERIOD, RUN_TIME)
     resumed = bag(warehouse.read(RESULTS))
 

@@ -77,7 +77,7 @@ def test_each_entry_is_appended_once_from_its_first_sound_record(site):
     site.run_with_a_stop(hours.stream_time_entries)
 
     stored = bag(site.warehouse.read(HOURS), "report_id", "logged_hours")
-    reasons = bag(site.warehouse.read(hours.STREAM_QUARANTINE), "reason")
+    reasons = bag(site.warehouse.read(TIME_PAGES.quarantine), "reason")
     assert stored == Counter([("CLK_a", 1), ("CLK_b", 2), ("CLK_c", 3)])
     assert reasons == Counter([("missing_user",), ("unreadable_page",), ("missing_id",)])
 

@@ -1,6 +1,5 @@
 """Changing stored tables, including after a stop part-way."""
 
-import shutil
 from collections import Counter
 from dataclasses import replace
 from datetime import date
@@ -11,10 +10,11 @@ from pyspark.errors import AnalysisException
 
 from payladder import Period, Warehouse
 from payladder.jobs.tables import insert_text_rows
-from payladder.sources import BatchRefused, Table
+from payladder.sources import BatchRefused
 from payladder.sources.delimited import write_delimited
 from payladder.sources.schemas import ASSIGNMENTS, HOURS, INTEGER, TEXT, TableSpec, columns
 from tests.building import assignment, bag, folder, frame, rows_of
+from tests.watching import around_every_write, killed_at, traffic
 
 NOTES = TableSpec("notes", columns(id=TEXT, year=INTEGER, quarter=INTEGER, note=TEXT), by_period=True)
 STORED = [("a", 2025, 1, "old")] * 2 + [("b", 2025, 2, "old"), ("c", None, 2, "old"), (None, 2024, 4, "")]
@@ -32,8 +32,8 @@ def table(spark, tmp_path, notes):
     return table
 
 
-def data_files(table, pattern="year=*"):
-    return set(Path(table.path).glob(f"{pattern}/*/*.parquet"))
+def data_files(table, part=""):
+    return {path for path in table.read().inputFiles() if part in path}
 
 
 def test_append_can_add_a_column_without_rewriting_rows(table, notes):
@@ -66,38 +66,47 @@ def test_replacing_periods_clears_those_without_new_rows(table, notes):
     assert bag(table.read()) == Counter([("d", 2025, 2, "new"), (None, 2024, 4, "")])
 
 
-def test_a_batch_that_fails_leaves_its_period_as_it_was(table, notes):
+def test_a_batch_that_fails_leaves_the_table_as_it_was(table, notes):
     failing = notes(("d", 2025, 2, "new")).repartition(2).selectExpr("* EXCEPT (note)", "string(raise_error(id)) note")
 
-    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        table.replace_periods(failing, [Period(2025, 2)])
+    for change in (table.replace_periods, table.replace):
+        with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+            change(failing)
 
     assert bag(table.read()) == Counter(STORED)
+    assert len(list(Path(table.data_path).iterdir())) == 1
 
 
-def test_a_replace_that_fails_leaves_the_old_rows_or_a_refusal(spark, table, notes, tmp_path, monkeypatch):
-    def stop(*_):
-        raise RuntimeError("stopped")
+@pytest.mark.parametrize(
+    ("change", "kept"),
+    [
+        (lambda table, batch: table.append(batch), STORED),
+        (lambda table, batch: table.replace(batch), []),
+        (lambda table, batch: table.replace_periods(batch, [Period(2025, 1)]), STORED[3:]),
+        (lambda table, batch: table.merge(batch, ["id"]), STORED[2:]),
+    ],
+)
+def test_at_every_write_a_reader_gets_the_old_rows_or_the_new(table, notes, change, kept):
+    batch, seen = [("a", 2025, 2, "moved"), ("d", 2025, 3, "new")], []
+    opened_before = table.read()
 
-    batch = notes(("d", 2025, 2, "new"))
-    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        table.replace(batch.repartition(2).selectExpr("* EXCEPT (note)", "string(raise_error(id)) note"))
-    assert bag(Warehouse(spark, str(tmp_path)).read(NOTES)) == Counter(STORED)
-
-    for warehouse in (Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path / "new"))):
-        with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-            patch.setattr(Table, "_overwrite", stop)
-            warehouse.table(NOTES).replace(batch)
-        with pytest.raises(ValueError, match="has not finished"):
-            warehouse.read(NOTES)
-        warehouse.table(NOTES).replace(batch)
-        assert bag(warehouse.read(NOTES)) == bag(batch)
-
-
-def test_a_merge_rewrites_only_the_segments_that_it_changes(spark, tmp_path, notes):
-    table = Warehouse(spark, str(tmp_path)).table(replace(NOTES, segmented=True))
-    table.replace(notes(*STORED))
-    bulk = set(Path(table.path).rglob("*.parquet"))
+    with around_every_write(lambda _: seen.append(bag(table.read()))):
+        change(table, notes(*batch))
+
+    assert seen == [Counter(STORED)] * 5 + [Counter(kept + batch)]
+    assert bag(opened_before) == Counter(STORED)
+
+
+def test_a_replace_writes_each_row_once_and_may_read_the_table_itself(spark, table):
+    with traffic(spark) as seen:
+        table.replace(table.read().selectExpr("id", "year", "quarter", "upper(note) AS note"))
+
+    assert seen.rows_written == len(STORED)
+    assert bag(table.read(), "note") == {("OLD",): 4, ("",): 1}
+
+
+def test_a_merge_rewrites_only_the_files_that_it_changes(table, notes):
+    bulk = data_files(table)
     table.append(notes(("d", 2025, 2, "new"), ("e", 2025, 2, "new")))
     table.append(notes(("f", 2025, 2, "new")))
 
@@ -105,7 +114,7 @@ def test_a_merge_rewrites_only_the_segments_that_it_changes(spark, tmp_path, not
 
     edits = [("d", 2025, 2, "edited"), ("e", 2025, 2, "new"), ("f", 2025, 1, "moved")]
     assert bag(table.read()) == Counter([*STORED, *edits])
-    assert bulk < set(Path(table.path).rglob("*.parquet"))
+    assert bulk < data_files(table)
 
 
 def test_merge_moves_rows_and_keeps_everything_else(table, notes):
@@ -125,36 +134,38 @@ def test_merge_moves_rows_and_keeps_everything_else(table, notes):
         ]
     )
     assert only_appended_to < data_files(table, "year=2024")
-    assert not list(Path(table.path).parent.glob("_tables/*/stage-*"))
 
 
-def test_a_merge_stopped_while_publishing_is_completed_by_the_next_change(table, notes, monkeypatch, tmp_path):
-    publish = Table._overwrite
+@pytest.mark.parametrize(("place", "times"), [("_data", 1), ("_data", 2), (".unfinished", 2)])
+def test_what_a_killed_change_has_written_never_shows(table, notes, place, times):
+    with killed_at(place, times):
+        table.merge(notes(("a", 2025, 2, "moved")).selectExpr("*", "1 AS extra"), ["id"])
+    assert bag(table.read_widened()) == Counter(STORED)
+
+    table.append(notes(("d", 2025, 2, "new")))
 
-    def lose_the_old_rows_then_stop(self, batch, periods):
-        publish(self, batch.limit(0), periods)
-        raise RuntimeError("stopped")
+    assert bag(table.read_widened()) == Counter([*STORED, ("d", 2025, 2, "new")])
 
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(Table, "_overwrite", lose_the_old_rows_then_stop)
-        table.merge(notes(("a", 2025, 2, "moved")), ["id"])
-    assert ("b", 2025, 2, "old") not in bag(table.read())
-    with pytest.raises(ValueError, match="has not finished"):
-        Warehouse(table.spark, str(tmp_path)).read(NOTES)
 
-    table.append(notes(("d", 2025, 2, "new")))
+def test_fingerprints_change_for_just_the_periods_that_do(table, notes):
+    periods = [*table.periods(), Period(2025, 3), Period(1999, 1)]
+    before = table.fingerprints(periods)
 
-    assert bag(table.read()) == Counter([("a", 2025, 2, "moved"), ("d", 2025, 2, "new"), *STORED[2:]])
+    table.merge(notes(("a", 2025, 3, "moved")), ["id"])
 
+    assert set(periods[:-2]) == {row[1:3] for row in STORED}
+    assert {period for period, _ in before.items() - table.fingerprints(periods).items()} == {(2025, 1), (2025, 3)}
 
-def test_task_output_of_a_killed_append_is_never_committed(table, notes):
-    leftover = Path(table.path, "_temporary/0/task_202501010000_0001_m_000000/year=2025/quarter=1")
-    leftover.mkdir(parents=True)
-    shutil.copy(min(data_files(table)), leftover / "part-killed.parquet")
 
-    table.append(notes(("d", 2025, 2, "new")))
+def test_an_append_only_table_gives_no_row_back(spark, tmp_path, notes):
+    ledger = Warehouse(spark, str(tmp_path)).table(replace(NOTES, append_only=True))
+    ledger.append(notes(STORED[0]))
+    ledger.append(notes(STORED[0]))
 
-    assert table.read().count() == len(STORED) + 1
+    for change in (ledger.replace, ledger.replace_periods, lambda _: ledger.restore(0)):
+        with pytest.raises(ValueError, match="can only be added"):
+            change(notes(STORED[0]))
+    assert ledger.read().count() == 2
 
 
 def test_plain_exports_are_read_only_and_missing_tables_are_errors(spark, tmp_path):

@@ -7,7 +7,6 @@ import pytest
 
 from payladder import Landing, Period, Warehouse
 from payladder.jobs import calculation, intake, loads, publishing, tables, upkeep
-from payladder.sources import Table
 from payladder.sources.schemas import (
     ASSIGNMENTS,
     CALENDAR,
@@ -17,6 +16,7 @@ from payladder.sources.schemas import (
     FEEDS,
     HOURS,
     IDENTITIES,
+    PROJECT_RULES,
     RESULTS,
     ROSTER,
     SURVEY_PULLS,
@@ -25,6 +25,7 @@ from payladder.sources.schemas import (
 )
 from tests import building
 from tests.building import Q1, Q2, bag, deal, deal_page, deal_record, entry, logged, page, pull, response, time_page
+from tests.watching import around_every_write, killed_at, traffic
 
 RUN_TIME, PERIOD = datetime(2025, 6, 30, 18, tzinfo=UTC), Period(2025, 2)
 JANUARY = "2025-01-15T10:00:00Z"
@@ -72,13 +73,13 @@ def warehouse(spark, tmp_path):
 def parsed(monkeypatch):
     """The ids of the requests that have been handed to a parser, per feed."""
     seen = {feed.name: [] for feed in FEEDS}
-    for name, parse in intake._PARSERS.items():
+    for name, reading in intake._READINGS.items():
 
-        def watching(requests, name=name, parse=parse):
+        def watching(requests, name=name, parse=reading.parse):
             seen[name] += sorted(row[0] for row in requests.collect())
             return parse(requests)
 
-        monkeypatch.setitem(intake._PARSERS, name, watching)
+        monkeypatch.setitem(intake._READINGS, name, reading._replace(parse=watching))
     return seen
 
 
@@ -135,19 +136,65 @@ def test_refreshes_end_alike_however_many_there_were(landing, warehouse, parsed,
     assert bag(warehouse.read(RESULTS), "quarter", "company_booking_total") == {(1, 61_001): 2, (2, 300_000): 2}
 
 
-def test_a_refresh_recovers_from_a_stop_a_delayed_file_and_a_changed_lookup(landing, warehouse, monkeypatch):
-    overwrite = Table._overwrite
+def test_a_refresh_switches_all_tables_at_once(landing, warehouse):
+    def state():
+        version = warehouse.as_of()
+        return tuple(version.table(spec).fingerprint() for spec in (DEALS, HOURS, SURVEYS, RESULTS))
 
-    def lose_the_hours_then_stop(table, rows, parts):
-        overwrite(table, rows.limit(0) if table.spec == HOURS else rows, parts)
-        if table.spec == HOURS:
-            raise RuntimeError("stopped")
+    before, seen = state(), []
 
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-        patch.setattr(Table, "_overwrite", lose_the_hours_then_stop)
+    with around_every_write(lambda _: seen.append(state())):
         upkeep.refresh_warehouse(landing, warehouse, RUN_TIME)
-    with pytest.raises(ValueError, match="has not finished"):
-        calculation.calculate_bonuses(warehouse)
+
+    assert len(seen) > 30 and set(seen[:-1]) == {before}
+    assert all(old != new for old, new in zip(before, seen[-1], strict=True))
+
+
+def test_a_refresh_costs_what_is_new(spark, landing, warehouse):
+    def stamps():
+        return set(bag(warehouse.read(RESULTS), "quarter", "calculation_date"))
+
+    later = RUN_TIME.replace(month=7)
+    upkeep.refresh_warehouse(landing, warehouse, RUN_TIME)
+    versions = warehouse.history()
+
+    with traffic(spark) as idle:
+        reports = upkeep.refresh_warehouse(landing, warehouse, later)
+    rejects, listed_files = sum(report.quarantined for report in reports), len(building.LOOKUPS | FIRST)
+    assert (idle.rows_read, idle.rows_written) == (len(STORED[CALENDAR]) + rejects + listed_files, 0)
+    assert warehouse.history() == versions
+
+    land(landing, {DEAL_PAGES: [deal_page(10, deal_record("late", closedate=JANUARY))]})
+    assert [report.loaded for report in upkeep.refresh_warehouse(landing, warehouse, later)] == [1, 0, 0]
+    assert stamps() == {(1, later), (2, RUN_TIME)}
+
+
+def test_a_changed_lookup_redoes_only_its_own_rows(landing, warehouse):
+    unmapped = {
+        DEAL_PAGES: [deal_page(2, deal_record("unowned", hubspot_owner_id="9"))],
+        DEAL_DETAILS: [building.detail(2, "won", "9")],
+        TIME_PAGES: [time_page(2, entry("who", user={"email": "bo"}), entry("what", task={"name": "Borealis"}))],
+        SURVEY_PULLS: [pull(2, response("b", "Borealis", "Client", "4"), form_id="other")],
+    }
+    land(landing, unmapped)
+    upkeep.refresh_warehouse(landing, warehouse, RUN_TIME)
+    rules = [(3, "time", "boreal", "BOREALIS"), (4, "survey", "boreal", "BOREALIS")]
+    land(landing, {IDENTITIES: [("9", "BO"), ("bo", "BO")], PROJECT_RULES: rules})
+
+    reports = upkeep.refresh_warehouse(landing, warehouse, RUN_TIME)
+
+    assert [report.loaded for report in reports] == [3, 2, 1]
+    assert bag(warehouse.read(DEALS, PERIOD), "consultant_id") == {("SELLER",): 2, ("BO",): 2}
+    hours = bag(warehouse.read(HOURS), "consultant_id", "project_id")
+    assert hours == {("ANA", "ATLAS"): 3, ("BO", "ATLAS"): 1, ("ANA", "BOREALIS"): 1}
+    assert bag(warehouse.read(SURVEYS, PERIOD), "project_id") == {("ATLAS",): 1, ("BOREALIS",): 1}
+
+
+def test_a_refresh_recovers_from_a_stop_a_delayed_file_and_a_changed_lookup(landing, warehouse):
+    stored = bag(warehouse.read(DEALS)), bag(warehouse.read(HOURS))
+    with killed_at(RESULTS.name):
+        upkeep.refresh_warehouse(landing, warehouse, RUN_TIME)
+    assert (bag(warehouse.read(DEALS)), bag(warehouse.read(HOURS))) == stored
 
     delayed = time_page(0, entry("moved", 1), entry("delayed", 7, user={"email": "bo@firm.example"}))
     land(landing, {TIME_PAGES: [delayed]})
