@@ -5,26 +5,29 @@ from __future__ import annotations
 import inspect
 import json
 import sys
-from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 
-from payladder.jobs import calculation, loads, profiles, publishing, tables, upkeep
+from payladder.jobs import calculation, loads, mapping_fixes, payroll, profiles, publishing, recovery, tables, upkeep
 from payladder.operators.sales import DEFAULT_CHANNELS
 from payladder.periods import Period
 from payladder.plans import DEFAULT_PLAN, Plan
 from payladder.queries.catalog import QUERIES
 from payladder.session import get_session
 from payladder.sources import Landing, Warehouse
-from payladder.sources.schemas import INPUTS, RESULTS
+from payladder.sources.delimited import read_delimited, write_delimited
+from payladder.sources.schemas import ACCEPTED_IDENTITIES, ACCEPTED_TASKS, INPUTS, RESULTS
 from payladder.streaming import Schedule, deals, hours, satisfaction
 
-_TABLES = {spec.name: spec for spec in INPUTS}
+_FIXES = (ACCEPTED_IDENTITIES, ACCEPTED_TASKS)
+_TABLES = {spec.name: spec for spec in (*INPUTS, RESULTS, *_FIXES)}
 
-_QUERY_OPTIONS = "consultant-id plan-type language proposed stored channels start end assignee"
+_QUERY_OPTIONS = "plan consultant-id plan-type language proposed stored channels start end assignee"
 
 _STREAMS = {
     "time-entries": hours.stream_time_entries,
@@ -70,10 +73,12 @@ _OPTIONS = {
     "year": {"type": int},
     "quarter": {"type": int, "choices": (1, 2, 3, 4)},
     "run-time": {"type": _instant, "help": "ISO 8601, in UTC unless it has an offset (default: now)"},
-    "landed-since": {"type": _instant, "help": "read only pages fetched from then on, such as since the last run"},
-    "plan": {"type": _plan_file, "default": DEFAULT_PLAN, "help": "JSON file with the compensation plan"},
+    "landed-since": {"type": _instant, "help": "load the pages fetched from then on, even if they were before"},
+    "version": {"type": int, "help": "a version of the warehouse; see history"},
+    "fixes": {"help": "folder of reviewed mappings, as suggest-fixes writes them"},
+    "plan": {"type": _plan_file, "help": "JSON file with the compensation plan"},
     "proposed": {"type": _plan_file, "help": "JSON file with a plan to compare with"},
-    "calendar-targets": {"action": "store_true", "help": "use each period's own targets instead of the plan's"},
+    "calendar-targets": {"action": BooleanOptionalAction, "help": "use each period's own targets, not the plan's"},
     "channels": {"type": _channels, "help": "channel for each CRM source, as SOURCE=Channel,SOURCE=Channel"},
     "stored": {"action": "store_true", "default": None, "help": "report on the results table instead of calculating"},
     "start": {"type": _instant, "help": "first instant of a range of time entries or won deals"},
@@ -143,25 +148,75 @@ def sync_surveys(args: Namespace) -> None:
 def calculate(args: Namespace) -> None:
     """Calculate and store the bonuses of one period, or of all."""
     warehouse, period = _warehouse(args), _period(args)
-    calculation.calculate_bonuses(warehouse, period, _run_time(args), args.plan, calendar_targets=args.calendar_targets)
+    calculation.calculate_bonuses(warehouse, period, _run_time(args), **_terms(args))
     print(json.dumps({"table": RESULTS.name, "rows": warehouse.read(RESULTS, period).count()}))
 
 
 def close(args: Namespace) -> None:
     """Load what has newly landed in all three feeds, then calculate a period."""
-    options = {"calendar_targets": args.calendar_targets, "channels": args.channels}
-    _print_loads(*upkeep.close_quarter(*_ends(args), _period(args), _run_time(args), args.plan, **options))
+    options = {**_terms(args), "channels": args.channels}
+    _print_loads(*upkeep.close_quarter(*_ends(args), _period(args), _run_time(args), **options))
 
 
 def refresh(args: Namespace) -> None:
-    """Merge what has newly landed into the stored history, then restate all periods."""
-    options = {"calendar_targets": args.calendar_targets, "channels": args.channels}
-    _print_loads(*upkeep.refresh_warehouse(*_ends(args), _run_time(args), args.plan, **options))
+    """Merge what has newly landed into the stored history, then restate the periods that it changes."""
+    _print_loads(*upkeep.refresh_warehouse(*_ends(args), _run_time(args), **_terms(args), channels=args.channels))
+
+
+def restate(args: Namespace) -> None:
+    """Recalculate the periods whose inputs have changed since they were calculated."""
+    print(json.dumps({"restated": calculation.restate_bonuses(_warehouse(args), _run_time(args), **_terms(args))}))
+
+
+def run_payroll(args: Namespace) -> None:
+    """Refresh the warehouse, and post the changes in everyone's bonuses to the payroll ledger."""
+    run = payroll.run_payroll(*_ends(args), _run_time(args), **_terms(args), channels=args.channels)
+    print(json.dumps(run._asdict()))
+
+
+def account(args: Namespace) -> None:
+    """Print one consultant's stored results and payroll postings."""
+    results, postings = payroll.account_of(_warehouse(args), args.consultant_id, _period(args))
+    for name, rows in (("results", results), ("postings", postings)):
+        print(json.dumps({name: [row.asDict() for row in rows.collect()]}, default=str))
+
+
+def suggest_fixes(args: Namespace) -> None:
+    """Write likely mappings for unknown emails and task names as comma-separated files, for review."""
+    for spec, rows in zip(_FIXES, mapping_fixes.suggest_mapping_fixes(*_ends(args)), strict=True):
+        write_delimited(rows, f"{args.output}/{spec.name}", header=True)
+
+
+def apply_fixes(args: Namespace) -> None:
+    """Accept reviewed mappings, repair the hours that lacked them, and restate their periods."""
+    accepted = (read_delimited(get_session(), f"{args.fixes}/{spec.name}", spec.schema, header=True) for spec in _FIXES)
+    _show(mapping_fixes.apply_mapping_fixes(_warehouse(args), mapping_fixes.Fixes(*accepted), _run_time(args)), args)
+
+
+def history(args: Namespace) -> None:
+    """List the versions of the warehouse, and the job and the tables of each."""
+    for version in _warehouse(args).history():
+        print(json.dumps(version._asdict()))
+
+
+def version_totals(args: Namespace) -> None:
+    """Show the rows and totals of deals, hours and ratings per period, in one version or in all."""
+    _show(recovery.version_totals(_warehouse(args), None if args.version is None else [args.version]), args)
+
+
+def read_table(args: Namespace) -> None:
+    """Show a table as it is or as of a version, or export it to a new Parquet folder for other tools."""
+    _show(recovery.read_as_of(_warehouse(args), _TABLES[args.table], args.version), args)
+
+
+def restore(args: Namespace) -> None:
+    """Bring one table back to an earlier version, as a new version."""
+    print(json.dumps({"version": recovery.restore_table(_warehouse(args), _TABLES[args.table], args.version)}))
 
 
 def publish(args: Namespace) -> None:
     """Calculate a period and write its validation reports."""
-    options = {"file_format": args.format, "plan": args.plan, "calendar_targets": args.calendar_targets}
+    options = {"file_format": args.format, **_terms(args)}
     counts = publishing.publish_validation_reports(_warehouse(args), _period(args), args.output, **options)
     print(json.dumps(dict(counts.collect())))
 
@@ -174,7 +229,7 @@ def export_profiles(args: Namespace) -> None:
 def stream(args: Namespace) -> None:
     """Run a streaming job from its checkpoint."""
     job = _STREAMS[args.job]
-    plan = {"plan": args.plan} if "plan" in inspect.signature(job).parameters else {}
+    plan = {"plan": args.plan} if args.plan and "plan" in inspect.signature(job).parameters else {}
     job(*_ends(args), Schedule(args.files_per_batch, args.every), **plan).awaitTermination()
 
 
@@ -184,17 +239,12 @@ def query(args: Namespace) -> None:
     accepted = inspect.signature(function).parameters
     period = _period(args)
     offered = {name: getattr(args, name) for name in _QUERY_OPTIONS.replace("-", "_").split()}
-    offered["plan"] = None if args.plan is DEFAULT_PLAN else args.plan
     offered |= period._asdict() if period and "year" in accepted else {"period": period}
     given = {name: value for name, value in offered.items() if value is not None}
     if refused := sorted(set(given) - set(accepted)):
         raise ValueError(f"{args.name} takes no {', '.join(refused)}")
 
-    result = function(get_session(), args.location, **given)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    _show(function(get_session(), args.location, **given), args)
 
 
 def list_queries(_: Namespace) -> None:
@@ -205,7 +255,7 @@ def list_queries(_: Namespace) -> None:
 
 def show_plan(args: Namespace) -> None:
     """Print the compensation plan as JSON, ready to be edited and passed as --plan."""
-    print(args.plan.to_json())
+    print((args.plan or DEFAULT_PLAN).to_json())
 
 
 # Each command with its required and its optional options.
@@ -222,10 +272,19 @@ _COMMANDS: list[tuple[Callable[[Namespace], None], str, str]] = [
     (calculate, "warehouse", "year quarter run-time plan calendar-targets"),
     (close, "landing warehouse year quarter", "run-time plan calendar-targets channels"),
     (refresh, "landing warehouse", "run-time plan calendar-targets channels"),
+    (restate, "warehouse", "run-time plan calendar-targets"),
+    (run_payroll, "landing warehouse", "run-time plan calendar-targets channels"),
+    (account, "warehouse consultant-id", "year quarter"),
+    (suggest_fixes, "landing warehouse output", ""),
+    (apply_fixes, "warehouse fixes", "run-time output"),
+    (history, "warehouse", ""),
+    (version_totals, "warehouse", "version output"),
+    (read_table, "warehouse table", "version output"),
+    (restore, "warehouse table version", ""),
     (publish, "warehouse year quarter output", "format plan calendar-targets"),
     (export_profiles, "warehouse output", "plan"),
     (stream, "job landing warehouse", "every files-per-batch plan"),
-    (query, "name location", f"year quarter plan {_QUERY_OPTIONS} output"),
+    (query, "name location", f"year quarter {_QUERY_OPTIONS} output"),
     (list_queries, "", ""),
     (show_plan, "", "plan"),
 ]
@@ -264,6 +323,18 @@ def _period(args: Namespace) -> Period | None:
     return None if args.year is None else Period(args.year, args.quarter)
 
 
+def _terms(args: Namespace) -> dict[str, object]:
+    """The plan and the choice of targets, where they are given. Each job has its own default for the rest."""
+    return {name: value for name in ("plan", "calendar_targets") if (value := getattr(args, name)) is not None}
+
+
+def _show(rows: DataFrame, args: Namespace) -> None:
+    if args.output:
+        rows.write.parquet(args.output)
+    else:
+        rows.show(truncate=False)
+
+
 def _print_loads(*reports: loads.LoadReport) -> None:
     for report in reports:
         print(json.dumps(report._asdict()))

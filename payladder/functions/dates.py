@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from payladder.functions.expressions import Sql, literal
 
+WORKDAYS = 5
+
 _MS_PER_DAY = 86_400_000
 _A_MONDAY = "DATE '1970-01-05'"
 
@@ -27,6 +29,12 @@ def monday_of_week(index: Sql) -> Sql:
     return f"date_add({_A_MONDAY}, CAST(7 * {index} AS INT))"
 
 
+def workdays_before(day: Sql, *, including: bool = False) -> Sql:
+    """Numbers Mondays to Fridays consecutively, five to each ``week_index``, by how many come before ``day``."""
+    days_into_week = f"pmod(datediff({day}, {_A_MONDAY}), 7) + {including:d}"
+    return f"({WORKDAYS} * {week_index(day)} + least({days_into_week}, {WORKDAYS}))"
+
+
 def period_columns(day: Sql) -> dict[str, Sql]:
     return {"year": f"CAST(year({day}) AS BIGINT)", "quarter": f"CAST(quarter({day}) AS BIGINT)"}
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from payladder.functions.dates import monday_of_week, week_index
-from payladder.functions.exact import hours, quotient
+from payladder.functions.dates import WORKDAYS, monday_of_week, week_index, workdays_before
+from payladder.functions.exact import MS_PER_HOUR, hours, nearest_quotient, quotient
 from payladder.functions.expressions import all_present, first_label, named, with_columns
 from payladder.operators.measures import ASSIGNMENT, CONSULTANT_PERIOD, LOGGED_MS, SOW_MS, eligible_consultants
 from payladder.periods import PERIOD
@@ -41,6 +41,42 @@ def timesheet_gaps(timesheets: DataFrame, roster: DataFrame, plan: Plan = DEFAUL
     return missing_runs(weeks, "consultant_id").join(paid_on_hours, "consultant_id").select("consultant_id", *shown)
 
 
+def staffing_load(assignments: DataFrame, timesheets: DataFrame, capacity_hours: float = 40) -> DataFrame:
+    """Each consultant's planned and logged hours in every week from their first planned workday to their last.
+
+    An assignment's statement of work is spread evenly over its planned Mondays to Fridays. One that is listed more
+    than once takes its greatest hours and its widest dates, and one without hours, dates or workdays is left out.
+    A week is 'bench' without a project, 'overbooked' above ``capacity_hours``, and otherwise 'booked'.
+    """
+    span = named(
+        sow_ms=f"max({SOW_MS})",
+        begins=f"min({workdays_before('planned_start_date')})",
+        ends=f"max({workdays_before('planned_end_date', including=True)})",
+    )
+    pairs = assignments.where(all_present(ASSIGNMENT)).groupBy(*ASSIGNMENT).agg(*span)
+    weeks = {"first_week": f"floor(begins / {WORKDAYS})", "last_week": f"floor((ends - 1) / {WORKDAYS})"}
+    planned = with_columns(pairs.where("sow_ms > 0 AND ends > begins"), **weeks)
+    careers = planned.groupBy("consultant_id").agg(*named(first_week="min(first_week)", last_week="max(last_week)"))
+
+    each_week = "explode(sequence(first_week, last_week)) AS week"
+    workdays = f"least(ends, {WORKDAYS} * (week + 1)) - greatest(begins, {WORKDAYS} * week)"
+    share = named(project_count="1L", planned_ms=nearest_quotient(f"sow_ms * ({workdays})", "ends - begins"))
+    totals = tally(
+        ["consultant_id", "week"],
+        careers.selectExpr("consultant_id", each_week, "0L AS project_count", "0L AS planned_ms", "0L AS logged_ms"),
+        planned.selectExpr("*", each_week).select("consultant_id", "week", *share),
+        timesheets.select("consultant_id", *named(week=week_index("week_start_date"), logged_ms=LOGGED_MS)),
+    )
+    overbooked = f"planned_ms > {round(capacity_hours * MS_PER_HOUR)}"
+    return totals.where("project_count IS NOT NULL").select(
+        "consultant_id",
+        *named(week_start_date=monday_of_week("week")),
+        "project_count",
+        *named(planned_hours=hours("planned_ms"), logged_hours=hours("logged_ms")),
+        *named(status=first_label(bench="project_count = 0", overbooked=overbooked, booked="true")),
+    )
+
+
 def hours_outside_assignment(timesheets: DataFrame, assignments: DataFrame) -> DataFrame:
     """Each consultant's hours split into 'inside' and 'outside' an assignment's dates, 'undated' and 'unassigned'.
 

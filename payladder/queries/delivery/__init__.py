@@ -18,13 +18,19 @@ def weekly_hours(spark: SparkSession, location: str, period: Period | None = Non
 
 def timesheet_gaps(spark: SparkSession, location: str, plan: Plan = DEFAULT_PLAN) -> DataFrame:
     """Runs of weeks without a timesheet, for consultants who are paid on hours."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).as_of()
     return delivery.timesheet_gaps(warehouse.read(HOURS), warehouse.read(ROSTER), plan)
 
 
+def staffing_load(spark: SparkSession, location: str, capacity_hours: float = 40) -> DataFrame:
+    """Week by week, the hours that statements of work plan for each consultant: who is overbooked, and who has room."""
+    warehouse = Warehouse(spark, location).as_of()
+    return delivery.staffing_load(warehouse.read(ASSIGNMENTS), warehouse.read(HOURS), capacity_hours)
+
+
 def hours_outside_assignment(spark: SparkSession, location: str, period: Period | None = None) -> DataFrame:
     """Each consultant's hours within an assignment's dates, outside them, and on projects never assigned."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).as_of()
     return delivery.hours_outside_assignment(warehouse.read(HOURS, period), warehouse.read(ASSIGNMENTS))
 
 
@@ -42,7 +48,7 @@ def consultant_satisfaction(
     spark: SparkSession, location: str, period: Period | None = None, plan: Plan = DEFAULT_PLAN
 ) -> DataFrame:
     """The ratings of each consultant's own projects, beside the company-wide score that decides their pay."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(spark, location).as_of()
     return surveys.consultant_satisfaction(warehouse.read(SURVEYS, period), warehouse.read(ASSIGNMENTS), plan)
 
 

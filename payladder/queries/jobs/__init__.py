@@ -10,7 +10,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payladder.jobs import calculation, loads, profiles, publishing, tables, upkeep
+from payladder.jobs import calculation, loads, mapping_fixes, payroll, profiles, publishing, recovery, tables, upkeep
+from payladder.jobs.intake import Intake
+from payladder.jobs.lookups import Lookups
 from payladder.operators.sales import DEFAULT_CHANNELS
 from payladder.periods import Period
 from payladder.plans import DEFAULT_PLAN, Plan
@@ -19,6 +21,7 @@ from payladder.queries.results import Results
 from payladder.sources import Landing, Warehouse
 from payladder.sources.schemas import (
     ASSIGNMENTS,
+    CALENDAR,
     DEAL_CLIENTS,
     DEAL_HISTORY,
     DEALS,
@@ -27,6 +30,7 @@ from payladder.sources.schemas import (
     RESULTS,
     ROSTER,
     SURVEYS,
+    TIME_PAGES,
 )
 
 
@@ -134,6 +138,47 @@ def refresh_warehouse(
     return sandbox.read(RESULTS).select("consultant_id", "plan_type", "year", "quarter", *company, *own)
 
 
+def payroll_ledger(
+    spark: SparkSession,
+    location: str,
+    run_times: Sequence[datetime] = MONTH_ENDS,
+    consultant_id: str | None = None,
+    plan: Plan = DEFAULT_PLAN,
+) -> DataFrame:
+    """The payroll ledger: what was due at first, and the back pay and clawbacks that each refresh has posted since."""
+    sandbox = Warehouse(spark, location).sandbox(borrow=[ROSTER, ASSIGNMENTS, CALENDAR], copy=[DEALS, HOURS, SURVEYS])
+    for run_time in run_times:
+        payroll.run_payroll(Landing(spark, location), sandbox, run_time, plan)
+    return payroll.postings_of(sandbox, consultant_id)
+
+
+def rollback_load(spark: SparkSession, location: str, run_date: date = CLOSE_DATE) -> DataFrame:
+    """Control totals of every version in a recovery drill, where a load wipes the deal history and is taken back.
+
+    Hours and surveys are loaded before that is noticed, and stay. One more load, which would have added every time
+    entry a second time, is abandoned after it has written its rows.
+    """
+    landing, sandbox = Landing(spark, location), Warehouse(spark, location).sandbox(copy=[DEALS, HOURS, SURVEYS])
+    loads.sync_deals(landing, sandbox, run_date)
+    loads.upsert_time_entries(landing, sandbox)
+    with sandbox.trial() as trial:
+        trial.table(HOURS).append(Lookups(landing, trial).hours_rows(Intake(trial, TIME_PAGES).current()))
+    loads.sync_surveys(landing, sandbox)
+    recovery.restore_table(sandbox, DEALS, version=0)
+    return recovery.version_totals(sandbox)
+
+
+def apply_mapping_fixes(
+    spark: SparkSession, location: str, run_time: datetime = CLOSE_TIME, plan: Plan = DEFAULT_PLAN
+) -> DataFrame:
+    """The unknown hours that accepting all suggested mappings repairs, and each bonus before and after."""
+    landing = Landing(spark, location)
+    sandbox = Warehouse(spark, location).sandbox(borrow=set(INPUTS) - {HOURS}, copy=[HOURS])
+    loads.upsert_time_entries(landing, sandbox)
+    calculation.calculate_bonuses(sandbox, None, run_time, plan)
+    return mapping_fixes.apply_mapping_fixes(sandbox, mapping_fixes.suggest_mapping_fixes(landing, sandbox), run_time)
+
+
 def publish_validation_reports(
     spark: SparkSession, location: str, period: Period = CLOSE_PERIOD, plan: Plan = DEFAULT_PLAN
 ) -> DataFrame:

@@ -144,6 +144,27 @@ def test_hours_outside_an_assignments_dates(answer):
     )
 
 
+def test_staffing_spreads_hours_over_workdays_and_shows_the_bench(answer):
+    def planned(project, hours, first, last, who="A"):
+        dates = {"planned_start_date": first and date(2025, 4, first), "planned_end_date": last and date(2025, 4, last)}
+        return assignment(project, who, assigned_sow_hours=hours, **dates)
+
+    listed_twice = [planned("thirds", 1, 4, None), planned("thirds", 10, 5, 8)]
+    on_the_limit = [planned("full", 40, 19, 27), planned("over", 40.001, 28, 28)]
+    ignored = [planned("weekend", 9, 12, 13), planned("reversed", 9, 16, 15), planned("free", 0, 14, 18)]
+    ignored += [planned(None, 9, 14, 18), planned("open", 9, 14, None), planned("nobody's", 9, 14, 18, None)]
+    weeks = [(date(2025, 4, 20), 3), (APRIL_14, -1), (APRIL_21, None), (date(2025, 3, 30), 5), (None, 5)]
+    hours = [logged("any", "A", amount, week_start_date=week) for week, amount in weeks]
+
+    assert answer(delivery.staffing_load, {ASSIGNMENTS: listed_twice + on_the_limit + ignored, HOURS: hours}) == {
+        ("A", MARCH_31, 1, 10 / 3, 0, "booked"): 1,
+        ("A", APRIL_7, 1, 20 / 3, 0, "booked"): 1,
+        ("A", APRIL_14, 0, 0, 2, "bench"): 1,
+        ("A", APRIL_21, 1, 40, 0, "booked"): 1,
+        ("A", date(2025, 4, 28), 1, 40.001, 0, "overbooked"): 1,
+    }
+
+
 def test_only_the_first_overrun_is_marked(answer):
     budgets = [("A", 6), ("A", 4), (None, 4)]
     listed = [*(assignment("P", who, assigned_sow_hours=allowed) for who, allowed in budgets), assignment("Q", "A")]

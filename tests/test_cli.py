@@ -6,7 +6,18 @@ import pytest
 from payladder import DEFAULT_PLAN, Plan, cli
 from payladder.queries.catalog import QUERIES
 from payladder.sources.schemas import ASSIGNMENTS, CALENDAR, DEAL_PAGES, ROSTER, TIME_PAGES
-from tests.building import LOOKUPS, Q2, consultant, deal_page, deal_record, entry, folder, rows_of, time_page
+from tests.building import (
+    LOOKUPS,
+    Q2,
+    assignment,
+    consultant,
+    deal_page,
+    deal_record,
+    entry,
+    folder,
+    rows_of,
+    time_page,
+)
 
 
 @pytest.fixture
@@ -58,6 +69,30 @@ def test_a_quarter_from_hand_kept_rows_and_feeds(run, tmp_path):
     assert "Your bonus for Q2 2025 is $550.00." in shown
 
 
+def test_payroll_reviewed_fixes_and_a_restore(spark, run, tmp_path):
+    careless = entry("1", 120, user={"email": " Ana@firm.example"}, task={"name": "Atlsa review"})
+    staff = {ROSTER: [consultant("ANA", "Hybrid")], ASSIGNMENTS: [assignment("ATLAS", "ANA")], CALENDAR: [Q2]}
+    exports = folder(tmp_path / "in", {**staff, TIME_PAGES: [time_page(1, careless)], **LOOKUPS})
+    warehouse = f"--warehouse {tmp_path}/warehouse"
+    run(f"create-tables {warehouse} --exports {exports}")
+
+    paid = run(f"run-payroll --landing {exports} {warehouse} --run-time 2025-06-30")
+    run(f"suggest-fixes --landing {exports} {warehouse} --output {tmp_path}/fixes")
+    run(f"apply-fixes {warehouse} --fixes {tmp_path}/fixes --output {tmp_path}/effects")
+    restored = run(f"restore {warehouse} --table consultant_report --version 2")
+
+    assert json.loads(paid) == {"run_number": 1, "periods": [[2025, 2]], "postings": 0}
+    assert rows_of(spark.read.parquet(f"{tmp_path}/effects")) == [("ANA", 2025, 2, 1, 1, 120, 250, 550)]
+    assert json.loads(restored) == {"version": 4}
+    assert json.loads(run(f"restate {warehouse}")) == {"restated": [[2025, 2]]}
+    jobs = [json.loads(line)["job"] for line in run(f"history {warehouse}").splitlines()]
+    assert jobs[1:] == ["open payroll", "payroll", "apply mapping fixes", "restore to version 2", "restate"]
+    assert "ATLAS" in run(f"read-table {warehouse} --table consultant_report --version 3")
+    assert "120.0" in run(f"version-totals {warehouse} --version 2")
+    results, postings = map(json.loads, run(f"account {warehouse} --consultant-id ANA").splitlines())
+    assert results["results"][0]["total_bonus"] == postings["postings"][0]["balance"] == 250
+
+
 def test_channels_assignees_and_ranges(run, tmp_path):
     entries = [entry("mine"), entry("early", at="2025-06-01T00:00:00Z"), entry("theirs", user={"email": "bo"})]
     pages = [deal_page(1, deal_record("1", hs_analytics_source="WEB"))]
