@@ -18,7 +18,7 @@ from payladder.llm.paragraph_dedup import ParagraphDedup
 from payladder.llm.periodic_runs import collapse_runs
 from payladder.llm.quality_rules import judge_quality
 from payladder.llm.suffix_dedup import remove_repeats
-from payladder.llm.url_filter import ALLOW, BLOCK, UrlFilter, UrlRule, split_urls
+from payladder.llm.url_filter import ALLOW, BLOCK, UrlFilter, UrlRule
 from payladder.llm.vector_packing import VectorPacker
 from payladder.llm.whitening import Whitening
 from payladder.relational.joins import lookup
@@ -29,8 +29,6 @@ URL_RULES = (
     UrlRule(BLOCK, "example.com", "/de/"),
     UrlRule(ALLOW, "org", "/fr/"),
 )
-# Words in a host name that label its pages as bad: gambling, drugs, adult content and advertising.
-SPAM_HOST_WORDS = ("casino", "poker", "bets", "betting", "pills", "viagra", "adult", "porn", "xxx", "spam", "ads")
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -97,14 +95,12 @@ def quality_rules(spark: SparkSession, location: str) -> DataFrame:
 def url_filters(spark: SparkSession, location: str) -> DataFrame:
     """Whether each page's URL is allowed, by the longest fitting rule or else by the purity of its path template.
 
-    Pages take the label of the document that they show, and count as bad if their host has a spam word.
+    Pages take the label of the document that they show.
     """
     pages = read_table(spark, location, "pages")
     labels = read_table(spark, location, "labels").selectExpr("doc_id", "quality = 1 AND NOT toxic <=> 1 AS good")
     reviewed = lookup(pages.selectExpr("page_id", _SHOWN_DOCUMENT), labels, ["doc_id"], "inner")
-    spam = literal(rf"\b({'|'.join(SPAM_HOST_WORDS)})\b")
-    suspect = split_urls(pages).where(f"host RLIKE {spam}").selectExpr("page_id", "false AS good")
-    return UrlFilter(URL_RULES).judge(pages, reviewed.select("page_id", "good").unionByName(suspect))
+    return UrlFilter(URL_RULES).judge(pages, reviewed)
 
 
 def quality_classifier(spark: SparkSession, location: str) -> DataFrame:

@@ -5,7 +5,8 @@ and sibling branches whose labels do not differ significantly from the rest merg
 subtrees are then pooled. A branch's purity, its share of good labels, is smoothed towards that of its parent, so a
 few bad labels do not condemn a template, and a template without labels follows its host.
 
-Everything is a built-in Spark function, and the tree is grown from counts per distinct path shape.
+Everything is a built-in Spark function, and the tree is grown from counts per distinct path shape. One pass
+takes every node down to its next fork, so the number of passes does not depend on how deep the paths are.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from payladder.functions.expressions import Sql, case, literal, named, with_columns
 from payladder.llm.corpus import store
+from payladder.relational.grouping import stack
 from payladder.relational.joins import lookup
 
 ALLOW, BLOCK = "allow", "block"
@@ -28,7 +30,7 @@ _VARIABLE_PART = literal(r"\b(?=[a-fA-F-]{0,36}[0-9])[0-9a-fA-F-]{8,}+\b|[0-9]+"
 # No segment can be this, so it marks paths that have ended.
 _END = "'#'"
 _COUNTS = ("urls", "labelled", "good")
-_NODE = ["host", "template"]
+_LEVEL = ["node", "level"]
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,7 @@ class UrlFilter:
 
     A segment is variable if fewer than ``min_urls`` URLs have it below one node. A branch stays apart from its
     siblings if its labels differ from theirs by ``significance`` standard errors. The purity of its parent counts
-    as ``smoothing`` labels. Whatever lies below ``max_depth`` segments is one more segment, ``**``.
+    as ``smoothing`` labels. Paths are followed to their last segment.
     """
 
     rules: Sequence[UrlRule] = ()
@@ -62,7 +64,6 @@ class UrlFilter:
     min_urls: int = 3
     significance: float = 2.58
     smoothing: float = 8.0
-    max_depth: int = 6
 
     def judge(self, pages: DataFrame, labels: DataFrame) -> DataFrame:
         """One row per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
@@ -75,7 +76,8 @@ class UrlFilter:
         An empty table gives an empty result.
         """
         opinions = labels.groupBy("page_id").agg(*named(good="bool_and(good)"))
-        urls = store(lookup(with_columns(split_urls(pages), shape=self._shape), opinions, ["page_id"]))
+        shaped = with_columns(split_urls(pages), shape=f"regexp_replace(path, {_VARIABLE_PART}, '*')")
+        urls = store(lookup(shaped, opinions, ["page_id"]))
         counts = named(urls="count(*)", labelled="count(good)", good="count_if(good)")
         templates = self._templates(store(urls.groupBy("host", "shape").agg(*counts)))
 
@@ -88,40 +90,50 @@ class UrlFilter:
         judged = lookup(urls, templates, ["host", "shape"], "inner")
         return judged.select("page_id", "host", "path", *decisions, "template", "purity")
 
-    @property
-    def _shape(self) -> Sql:
-        shallow = f"substring_index(path, '/', {self.max_depth + 1})"
-        return f"regexp_replace({shallow}, {_VARIABLE_PART}, '*') || IF({shallow} = path, '', '/**')"
-
     def _templates(self, shapes: DataFrame) -> DataFrame:
-        depth, overall = shapes.selectExpr(
-            "nvl(max(size(split(shape, '/'))) - 1, 0)", "nvl(try_divide(sum(good), sum(labelled)), 1D)"
-        ).first()
-        roots = _sums(shapes, "host").selectExpr("host", f"{self._smoothed(f'{overall!r}D')} AS purity")
-        shapes = with_columns(lookup(shapes, roots, ["host"], "inner"), template="''")
-        for level in range(1, depth + 1):
-            shapes = store(self._descend(with_columns(shapes, segment=f"nvl(get(split(shape, '/'), {level}), {_END})")))
-        return shapes.select("host", "shape", "template", "purity")
+        overall = shapes.selectExpr("nvl(try_divide(sum(good), sum(labelled)), 1D)").first()[0]
+        roots = _sums(shapes, "host").selectExpr("host", f"{self._smoothed('', f'{overall!r}D')} AS purity")
+        growing, grown = with_columns(lookup(shapes, roots, ["host"], "inner"), template="''", depth="0"), []
+        while not grown or not growing.isEmpty():
+            moved = store(self._descend(growing))
+            growing = moved.where("NOT ended")
+            grown.append(moved.where("ended").select("host", "shape", "template", "purity"))
+        return stack(grown)
 
     def _descend(self, shapes: DataFrame) -> DataFrame:
-        """Move every shape from its node, which ``template`` names, to the branch that its ``segment`` leads to."""
+        """Move every shape from its node, which ``template`` names, to its end or just past the node's next fork."""
+        shapes = with_columns(shapes, node="unhex(md5(host || template))", member="unhex(md5(host || shape))")
+        ahead = f"slice(array_append(split(shape, '/'), {_END}), depth + 2, char_length(shape) + 1)"
+        steps = shapes.selectExpr("node", "member", *_COUNTS, f"posexplode({ahead}) AS (level, segment)")
+        taken = lookup(steps.drop(*_COUNTS), self._ways(steps), [*_LEVEL, "segment"], "inner").groupBy("member")
+        routes = taken.agg(*named(route="sort_array(collect_list((level, branch, labelled, good, all_labelled)))"))
+
+        # A branch with all of its parent's labels has learned nothing new from them.
+        learn = f"(prior, own) -> IF(own.labelled = own.all_labelled, prior, {self._smoothed('own.', 'prior')})"
+        moved = named(
+            purity=f"aggregate(route, purity, {learn})",
+            template=f"concat_ws('/', template, array_remove(route.branch, {_END}))",
+            depth="depth + size(route)",
+            ended=f"array_contains(route.branch, {_END})",
+        )
+        return shapes.join(routes, "member").select("host", "shape", *_COUNTS, *moved)
+
+    def _ways(self, steps: DataFrame) -> DataFrame:
+        """The branch of each segment, with its labels, on every level below a node up to the first with two ways on."""
         child = f"IF(urls < {self.min_urls:d} AND segment NOT IN ('', {_END}), '*', segment)"
-        segments = store(with_columns(_sums(shapes, *_NODE, "purity", "segment"), child=child))
-        children = _sums(segments, *_NODE, "purity", "child")
+        segments = store(with_columns(_sums(steps, *_LEVEL, "segment"), child=child))
+        children = _sums(segments, *_LEVEL, "child")
         family = named(siblings=f"count_if(child <> {_END})", all_labelled="sum(labelled)", all_good="sum(good)")
-        children = lookup(children, children.groupBy(*_NODE).agg(*family), _NODE, "inner")
+        children = lookup(children, children.groupBy(*_LEVEL).agg(*family), _LEVEL, "inner")
         branch = f"IF(child = {_END} OR siblings = 1 OR {self._stands_out}, child, '{{any}}')"
         children = store(with_columns(children, branch=branch))
 
-        branches = _sums(children, *_NODE, "purity", "branch", "all_labelled")
-        # A branch with all of its parent's labels has learned nothing new from them.
-        purity = f"IF(labelled = all_labelled, purity, {self._smoothed('purity')}) AS purity"
-        branches = branches.selectExpr(*_NODE, "branch", purity)
-        ways = lookup(children.select(*_NODE, "child", "branch"), branches, [*_NODE, "branch"], "inner")
-        ways = lookup(segments.select(*_NODE, "segment", "child"), ways, [*_NODE, "child"], "inner")
-        moved = lookup(shapes.drop("purity"), ways, [*_NODE, "segment"], "inner")
-        template = f"IF(branch = {_END}, template, template || '/' || branch) AS template"
-        return moved.selectExpr("host", "shape", *_COUNTS, "purity", template)
+        branches = _sums(children, *_LEVEL, "branch", "all_labelled")
+        forks = branches.where(f"branch <> {_END}").groupBy(*_LEVEL).count().where("count > 1")
+        branches = lookup(branches, forks.groupBy("node").agg(*named(fork="min(level)")), ["node"])
+        reached = branches.where("fork IS NULL OR level <= fork")
+        ways = lookup(children.select(*_LEVEL, "child", "branch"), reached, [*_LEVEL, "branch"], "inner")
+        return lookup(segments.select(*_LEVEL, "segment", "child"), ways, [*_LEVEL, "child"], "inner")
 
     @property
     def _stands_out(self) -> Sql:
@@ -130,8 +142,8 @@ class UrlFilter:
         variance = f"{pooled} * (1 - {pooled}) * labelled * (1 - try_divide(labelled, all_labelled))"
         return f"try_divide(abs(good - labelled * {pooled}), sqrt({variance})) > {self.significance:e}"
 
-    def _smoothed(self, prior: Sql) -> Sql:
-        return f"nvl(try_divide(good + {self.smoothing:e} * {prior}, labelled + {self.smoothing:e}), {prior})"
+    def _smoothed(self, of: Sql, prior: Sql) -> Sql:
+        return f"nvl(try_divide({of}good + {self.smoothing:e} * {prior}, {of}labelled + {self.smoothing:e}), {prior})"
 
 
 def split_urls(pages: DataFrame) -> DataFrame:

@@ -1,3 +1,9 @@
+import random
+import re
+from collections import Counter, defaultdict
+
+import pytest
+
 from payladder.llm import queries
 from payladder.llm.url_filter import UrlFilter
 from tests.comparing import assert_matches_sql
@@ -30,7 +36,7 @@ def test_hosts_paths_and_rules(spark):
     pages = documents(spark, [(page_id, case[0]) for page_id, case in numbered], PAGES)
     labels = spark.createDataFrame([(None, False), (1, None)], LABELS)
 
-    judged = UrlFilter(queries.URL_RULES, max_depth=2).judge(pages, labels)
+    judged = UrlFilter(queries.URL_RULES).judge(pages, labels)
 
     assert bag(judged.drop("template", "purity")) == bag((page_id, *case[1:]) for page_id, case in numbered)
 
@@ -62,6 +68,69 @@ def test_templates_carry_labels_over_to_unlabelled_pages(spark):
     assert bag(judged.select("page_id", "template", "verdict")) == bag([*expected, (999, "/", "allow")])
 
 
+def plain_tree(urls, template, purity):
+    """(page id, template, purity) for ``urls`` given as (page id, remaining segments, label), one node at a time."""
+
+    def grouped(key):
+        groups = defaultdict(list)
+        for url in urls:
+            groups[key(url)].append(url)
+        return groups
+
+    def labels_of(some):
+        return [good for *_, good in some if good is not None]
+
+    def child(url):
+        return None if not url[1] else url[1][0] if seen[url[1][0]] >= 3 or not url[1][0] else "*"
+
+    def stands_out(own):
+        mean = sum(labels) / max(len(labels), 1)
+        variance = mean * (1 - mean) * len(own) * (1 - len(own) / max(len(labels), 1))
+        return variance > 0 and abs(sum(own) - len(own) * mean) > 2.58 * variance**0.5
+
+    seen, labels = Counter(url[1][0] for url in urls if url[1]), labels_of(urls)
+    children = {name: labels_of(own) for name, own in grouped(child).items() if name is not None}
+    merged = {name for name, own in children.items() if len(children) > 1 and not stands_out(own)}
+    for name, own in grouped(lambda url: "{any}" if child(url) in merged else child(url)).items():
+        known = labels_of(own)
+        smoothed = purity if len(known) == len(labels) else (sum(known) + 8 * purity) / (len(known) + 8)
+        if name is None:
+            yield from ((page_id, template, smoothed) for page_id, *_ in own)
+        else:
+            yield from plain_tree([(key, rest[1:], good) for key, rest, good in own], f"{template}/{name}", smoothed)
+
+
+def test_random_sites_get_the_templates_and_purities_of_a_plain_recursion(spark):
+    rng, rows = random.Random(4), []
+    for page_id in range(3000):
+        rare = "".join(rng.choices("ghijklmnop", k=4))
+        path = "".join(f"/{rng.choice(['news', 'shop', 'junk', '', rare, page_id])}" for _ in range(rng.randrange(9)))
+        good = rng.choice([None, rng.random() < (0.1 if "junk" in path else 0.9)])
+        rows.append((page_id, rng.choice(["a.example", "a.example", "b.example"]), path, good))
+    pages = documents(spark, [(page_id, f"http://{host}{path}") for page_id, host, path, _ in rows], PAGES)
+
+    judged = sorted(UrlFilter().judge(pages, spark.createDataFrame([row[::3] for row in rows], LABELS)).collect())
+
+    everywhere, expected = [good for *_, good in rows if good is not None], []
+    for site in ("a.example", "b.example"):
+        urls = [(key, re.sub(r"\d+", "*", path).split("/")[1:], good) for key, host, path, good in rows if host == site]
+        known = [good for *_, good in urls if good is not None]
+        expected += plain_tree(urls, "", (sum(known) + 8 * sum(everywhere) / len(everywhere)) / (len(known) + 8))
+    _, templates, purities = zip(*sorted(expected), strict=True)
+    assert tuple(row.template for row in judged) == templates and len(set(templates)) > 20
+    assert [row.purity for row in judged] == pytest.approx(purities)
+
+
+def test_a_bad_folder_is_blocked_however_deep_it_lies(spark):
+    kinds = [(depth, folder) for depth in (2, 6, 49) for folder in ("spam", "news")] * 30
+    urls = [f"http://site{depth}.example{'/a' * depth}/{folder}/{n}" for n, (depth, folder) in enumerate(kinds)]
+    labels = spark.createDataFrame([(n, folder == "news") for n, (_, folder) in enumerate(kinds[:120])], LABELS)
+
+    judged = UrlFilter().judge(documents(spark, list(enumerate(urls)), PAGES), labels)
+
+    assert [row.verdict for row in sorted(judged.collect())] == ["block", "allow"] * 90
+
+
 def test_empty_table(spark):
     assert UrlFilter().judge(documents(spark, [], PAGES), spark.createDataFrame([], LABELS)).collect() == []
 
