@@ -20,15 +20,12 @@ from pyspark.sql import DataFrame
 
 from payladder.functions.expressions import named, with_columns
 from payladder.llm import arrays
-from payladder.llm.corpus import TEXT, TEXT_HASH, WORD, attach_documents, running_total, store, with_rank
+from payladder.llm.corpus import TEXT, TEXT_HASH, WORD, attach_documents, running_total, store, task_count, with_rank
 from payladder.llm.workers import Batches, map_batches
-from payladder.relational.grouping import top_per
 from payladder.relational.joins import lookup
 
-# numpy draws from at most a billion items.
-_MAX_BLOCKS = 500_000_000
 _ROWS_PER_SLICE = 1_000_000
-_LOOKAHEAD = 100
+_SHARDS_PER_WALK = 64
 _UNIT = ("doc_id", "text_hash", "source")
 
 
@@ -55,8 +52,8 @@ class Mixer:
     """Shares ``budget`` times the words of the corpus among sources, taking no document over ``max_epochs`` times.
 
     Blocks hold about ``block_words`` words. There are at least ``min_shards`` shards, and more if they would hold
-    over ``shard_words`` words each. There can be any number of sources; all that is collected is one quota for each
-    of their ``pools``. The result depends on the ``seed``, but not on how the input is partitioned.
+    over ``shard_words`` words each. There can be any number of sources; a task splits the quotas of about
+    ``pool_sources`` of them. The result depends on the ``seed``, but not on how the input is partitioned.
     """
 
     budget: float = 1.0
@@ -64,7 +61,7 @@ class Mixer:
     block_words: int = 2048
     min_shards: int = 256
     shard_words: int = 20_000_000
-    pools: int = 65_536
+    pool_sources: int = 65_536
     seed: int = 0
 
     def mix(self, docs: DataFrame, weights: Mapping[str | None, float] | DataFrame) -> Mixture:
@@ -87,13 +84,13 @@ class Mixer:
             weights = docs.sparkSession.createDataFrame(listed, "source string, weight double")
         totals = units.groupBy("source").agg(*named(source_size="sum(size * rows)", units="count(*)"))
         sources = self._with_targets(store(_per_source(totals, weights).fillna({"weight": 0})))
-        words, most_units = sources.selectExpr("nvl(sum(target), 0)", "nvl(max(units), 0)").first()
+        words, most_units, count = sources.selectExpr("nvl(sum(target), 0)", "nvl(max(units), 0)", "count(*)").first()
 
         sizes = _per_source(units, sources.select("source", "source_size", "target"))
         draws = self._take(sizes, slices=max(256, most_units // _ROWS_PER_SLICE))
-        block_words = max(self.block_words, ceil(words / _MAX_BLOCKS))
-        taken = store(with_columns(draws, block=f"words_before DIV {block_words}"))
-        placed = self._with_shards(taken, max(self.min_shards, ceil(words / self.shard_words)))
+        taken = store(with_columns(draws, block=f"words_before DIV {self.block_words:d}"))
+        shards = max(self.min_shards, ceil(words / self.shard_words))
+        placed = self._with_shards(taken, shards, pools=1 + count // self.pool_sources)
         position = f"xxhash64({self.seed:d}, epoch, source, doc_id, text_hash) AS position"
         return Mixture(docs, sizes, placed.selectExpr(*_UNIT, "size", "shard", position))
 
@@ -120,39 +117,36 @@ class Mixer:
         whole = "CAST(round(target) AS BIGINT)"
         queue = store(with_columns(queue, epochs=f"{whole} DIV source_size", rest=f"{whole} % source_size"))
 
-        # The last, partial pass takes documents up to the first that does not fit. It then fills the gap with those
-        # of the next few that do, unless taking that first one would come closer to the target.
+        # The last, partial pass takes documents up to the first that does not fit, and then fills the gap.
         fits = "start + words <= rest"
-        upcoming = top_per(queue.where(f"NOT {fits}"), ["source"], "start", _LOOKAHEAD, "place")
-        upcoming = upcoming.groupBy("source", "rest").agg(*named(next="sort_array(collect_list((start, words)))"))
-        fillers = """aggregate(
-            next,
-            struct(rest - next[0].start AS gap, CAST(array() AS ARRAY<BIGINT>) AS chosen),
-            (sofar, own) -> IF(
-                own.words > sofar.gap, sofar, (sofar.gap - own.words AS gap, sofar.chosen || array(own.start) AS chosen)
-            ),
-            sofar -> IF(next[0].start + next[0].words - rest < sofar.gap, array(next[0].start), sofar.chosen)
-        ) AS fillers"""
-        queue = _per_source(queue, store(upcoming.selectExpr("source", "next[0].start AS filled", fillers)))
-
-        passes = f"epochs + IF({fits} OR array_contains(fillers, start), 1, 0)"
+        waiting = queue.where(f"NOT {fits}").select("source", "slice", "start", "words", "rest")
+        first = named(filled="start", gap="rest - start", excess="start + words - rest")
+        gaps = store(waiting.where("start <= rest").select("source", *first))
+        fillers = store(with_columns(_fillers(waiting, gaps), fills="true"))
+        queue = lookup(_per_source(queue, gaps), fillers, ["source", "start"], nulls_match=True)
+
+        passes = f"epochs + IF({fits} OR fills, 1, 0)"
         draws = queue.where(f"{passes} > 0").selectExpr("*", f"explode(sequence(0, {passes} - 1)) AS epoch")
         before = "epoch * source_size + IF(epoch = epochs, least(start, filled), start) AS words_before"
         return draws.selectExpr(*_UNIT, "size", "epoch", before)
 
-    def _with_shards(self, taken: DataFrame, shards: int) -> DataFrame:
-        """The tree deals pools of sources, so that its size is bounded. Few sources have a pool each."""
+    def _with_shards(self, taken: DataFrame, shards: int, pools: int) -> DataFrame:
+        """Each task walks the tree for a few shards and one pool of sources, knowing only the totals of the others."""
         quotas = taken.groupBy("source").agg(*named(quota="max(block) + 1"))
-        pooled = with_columns(quotas, pool=f"pmod(xxhash64(source), {self.pools:d})")
-        first = "sum(quota) OVER (PARTITION BY pool ORDER BY source) - quota"
-        pooled = store(with_columns(pooled, first_block=first))
-        totals = np.array(sorted(pooled.groupBy("pool").sum("quota").collect()), np.int64).reshape(-1, 2)
-
-        dealing = partial(_blocks_of_shards, pools=totals[:, 0], quotas=totals[:, 1], shards=shards, seed=self.seed)
-        dealt = map_batches(taken.sparkSession.range(shards), dealing, "shard bigint, pool bigint, block bigint")
-        # Spark sizes the blocks by the few shard numbers that they come from, and would broadcast them.
-        numbered = with_columns(_per_source(taken, pooled), block="first_block + block")
-        return numbered.join(dealt.hint("merge"), ["pool", "block"])
+        pooled = with_columns(quotas, pool=f"pmod(xxhash64(source), {pools:d})")
+        pooled = store(with_columns(pooled, member="row_number() OVER (PARTITION BY pool ORDER BY source) - 1L"))
+        totals = np.zeros(pools, np.int64)
+        for pool, total in pooled.groupBy("pool").sum("quota").collect():
+            totals[pool] = total
+
+        walks = pooled.groupBy("pool").agg(*named(quotas="sort_array(collect_list((member, quota))).quota"))
+        walks = walks.selectExpr("*", f"explode(sequence(0, {shards - 1:d}, {_SHARDS_PER_WALK})) AS first_shard")
+        tasks = task_count(taken.sparkSession, int(totals.sum()), _ROWS_PER_SLICE)
+        dealing = partial(_blocks_of_shards, totals=totals, shards=shards, seed=self.seed)
+        schema = "shard bigint, pool bigint, member bigint, block bigint"
+        dealt = map_batches(walks.repartition(tasks, "pool", "first_shard"), dealing, schema)
+        # Spark sizes the blocks by the few walks that they come from, and would broadcast them.
+        return _per_source(taken, pooled).join(dealt.hint("merge"), ["pool", "member", "block"])
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -164,38 +158,82 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def split_quotas(
-    quotas: np.ndarray, shards: int, wanted: range, seed: int
+    quotas: np.ndarray, shards: int, wanted: range, seed: int, totals: np.ndarray | None = None, pool: int = 0
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each ``wanted`` shard: its number, and per source its first slot and its number of slots.
 
-    Every node of the tree has its own seed, so tasks that walk only their part of it agree with each other.
+    The sources may be just one ``pool`` of several with these ``totals``. A node then draws among the pools and next
+    within this one, which is the same as one draw among all sources. Every node has its own seed, so tasks that walk
+    only their part of the tree agree with each other.
     """
-    total = int(quotas.sum())
-    pending = [(0, shards, np.zeros_like(quotas), quotas)]
+    totals = quotas.sum(keepdims=True) if totals is None else totals
+    blocks = int(totals.sum())
+    pending = [(0, shards, np.zeros_like(quotas), quotas, totals)]
     while pending:
-        low, high, firsts, counts = pending.pop()
-        if high <= wanted.start or low >= wanted.stop or not counts.any():
+        low, high, firsts, counts, pools = pending.pop()
+        if high <= wanted.start or low >= wanted.stop or not pools[pool]:
             continue
         if high - low == 1:
             yield low, firsts, counts
             continue
         middle = (low + high) // 2
-        share = total * middle // shards - total * low // shards
-        left = np.random.default_rng([seed, low, high]).multivariate_hypergeometric(counts, share)
-        pending += [(middle, high, firsts + left, counts - left), (low, middle, firsts, left)]
-
-
-def _blocks_of_shards(batches: Batches, pools: np.ndarray, quotas: np.ndarray, shards: int, seed: int) -> Batches:
-    # Slots map to blocks one to one, by a random stride that is coprime to the quota and a random shift.
-    strides, shifts = np.random.default_rng(seed).integers(1, quotas + 1, (2, len(quotas)))
-    while (clashing := np.gcd(strides, quotas) > 1).any():
-        strides += clashing
-    for batch in batches:
-        wanted = range(batch["id"][0].as_py(), batch["id"][-1].as_py() + 1)
-        for shard, firsts, counts in split_quotas(quotas, shards, wanted, seed):
+        shares = hypergeometric(pools, blocks * middle // shards - blocks * low // shards, [seed, low, high])
+        left = hypergeometric(counts, shares[pool], [seed, low, high, pool + 1])
+        pending += [(middle, high, firsts + left, counts - left, pools - shares), (low, middle, firsts, left, shares)]
+
+
+def hypergeometric(counts: np.ndarray, size: int, seed: Sequence[int]) -> np.ndarray:
+    """How many items of each kind are among ``size`` that are drawn without replacement, for counts of any magnitude.
+
+    Every item is taken by the toss of a coin, and the excess or shortfall is mended in the same way until none is
+    left. No step tells items apart, so all subsets of the final size are equally likely.
+    """
+    coins, kinds, result = np.random.default_rng(seed), counts.nonzero()[0], np.zeros_like(counts)
+    drawn = result[kinds]
+    while missing := size - drawn.sum():
+        movable = counts[kinds] - drawn if missing > 0 else drawn
+        drawn += np.sign(missing) * coins.binomial(movable, abs(missing) / movable.sum())
+    result[kinds] = drawn
+    return result
+
+
+def _fillers(waiting: DataFrame, gaps: DataFrame) -> DataFrame:
+    """The ``source`` and ``start`` of the documents that close each gap: of all that wait, the longest that fit.
+
+    The first waiting one is taken instead if its excess is less than the gap that they would leave. The choice is
+    made on the histogram of their sizes, which for n words has fewer than sqrt(2n) cells.
+    """
+    sizes = _per_source(waiting, gaps).where("words <= gap").groupBy("source", "words").count()
+    histograms = sizes.groupBy("source").agg(*named(sizes="sort_array(collect_list((words, count)), false)"))
+    wanted = "least(own.count, sofar.gap DIV own.words)"
+    plan = f"""aggregate(
+        nvl(sizes, array()),
+        struct(gap, CAST(array() AS ARRAY<STRUCT<words: BIGINT, wanted: BIGINT>>) AS chosen),
+        (sofar, own) -> IF(own.words > sofar.gap, sofar, struct(
+            sofar.gap - {wanted} * own.words AS gap,
+            sofar.chosen || array(struct(own.words AS words, {wanted} AS wanted)) AS chosen
+        ))
+    )"""
+    plans = store(with_columns(_per_source(gaps, histograms), plan=plan).drop("sizes"))
+    chosen = plans.where("plan.gap <= excess").selectExpr("source", "inline(plan.chosen)")
+    alike = lookup(waiting, chosen, ["source", "words"], "inner", nulls_match=True)
+    ranked = running_total(with_columns(alike, kind="(source, words)"), "kind", "slice", "start", "1", "place")
+    overshooting = plans.where("plan.gap > excess").select("source", "filled")
+    return ranked.where("place < wanted").select("source", "start").union(overshooting)
+
+
+def _blocks_of_shards(batches: Batches, totals: np.ndarray, shards: int, seed: int) -> Batches:
+    for pool, listed, first in (walk for batch in batches for walk in zip(*batch.columns, strict=True)):
+        quotas, wanted = listed.values.to_numpy(), range(first.as_py(), first.as_py() + _SHARDS_PER_WALK)
+        # Slots map to blocks one to one, by a random stride that is coprime to the quota and a random shift.
+        strides, shifts = np.random.default_rng([seed, pool.as_py()]).integers(1, quotas + 1, (2, len(quotas)))
+        while (clashing := np.gcd(strides, quotas) > 1).any():
+            strides += clashing
+        for shard, firsts, counts in split_quotas(quotas, shards, wanted, seed, totals, pool.as_py()):
             own = np.arange(len(quotas)).repeat(counts)
-            blocks = (arrays.ranges(firsts, counts) * strides[own] + shifts[own]) % quotas[own]
-            yield pa.record_batch({"shard": np.full(len(blocks), shard), "pool": pools[own], "block": blocks})
+            blocks = (arrays.ranges(firsts, counts).astype(object) * strides[own] + shifts[own]) % quotas[own]
+            columns = [np.full(len(own), shard), pa.repeat(pool, len(own)), own, blocks.astype(np.int64)]
+            yield pa.record_batch(columns, names=["shard", "pool", "member", "block"])
 
 
 def _per_source(rows: DataFrame, table: DataFrame) -> DataFrame:

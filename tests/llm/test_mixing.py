@@ -1,10 +1,13 @@
 from collections import Counter
+from fractions import Fraction
+from itertools import cycle
+from math import comb, prod
 
 import numpy as np
 import pytest
 
 from payladder.llm import queries
-from payladder.llm.mixing import Mixer, cyclic_weights, split_quotas
+from payladder.llm.mixing import Mixer, cyclic_weights, hypergeometric, split_quotas
 from tests.llm.texts import bag, documents, odd_rows, prose, table_rows, words_of
 
 SCHEMA = "doc_id bigint, text string, source string"
@@ -39,6 +42,36 @@ def test_the_tree_deals_exact_disjoint_quotas_to_even_shards():
     assert [own.tolist() for _, _, own in split_quotas(quotas, 1000, range(317, 420), 1)] == counts[317:420].tolist()
 
 
+def test_draws_follow_the_hypergeometric_law_and_pools_do_not_change_it():
+    counts, totals, trials = np.array([3, 0, 2, 3]), np.array([5, 3]), 3000
+
+    def by_pools(seed):
+        pools = enumerate((counts[:3], counts[3:]))
+        left = [next(split_quotas(own, 2, range(1), seed, totals, pool), [0 * own])[-1] for pool, own in pools]
+        return np.concatenate(left)
+
+    for draw in (lambda seed: hypergeometric(counts, 4, [seed]), by_pools):
+        for drawn, times in Counter(tuple(draw(seed)) for seed in range(trials)).items():
+            assert sum(drawn) == 4
+            assert times / trials == pytest.approx(prod(map(comb, counts, drawn)) / comb(8, 4), abs=0.025)
+
+
+def test_quotas_of_many_billions_of_blocks_are_split_as_they_are():
+    quotas = np.array([7 * 10**12, 3 * 10**12])
+
+    ((_, _, counts),) = split_quotas(quotas, 10**6, range(123_456, 123_457), seed=1)
+
+    assert counts.sum() == 10**7 and counts[0] == pytest.approx(7 * 10**6, rel=1e-3)
+
+
+def test_the_last_gap_is_filled_from_anywhere_in_the_queue(spark):
+    rows = [(n, "word " * (2 if n % 200 == 0 else 1000), None) for n in range(1600)]
+
+    draws = Mixer(budget=3012 / 1_592_016).mix(documents(spark, rows, SCHEMA), {None: 1}).draws
+
+    assert Counter(row.size for row in draws.collect()) == {1000: 3, 2: 6}
+
+
 def test_sources_reach_their_targets_in_mixed_shards(spark):
     rows = [(n, prose(n, 20 + n % 40), ("web", "web", "web", "books", None, "unwanted")[n % 6]) for n in range(900)]
     docs, weights = documents(spark, rows, SCHEMA), {"web": 1, "books": 5, None: 1}
@@ -60,11 +93,11 @@ def test_sources_reach_their_targets_in_mixed_shards(spark):
     assert bag(mixer.mix(docs.repartition(7), weights).draws) == bag(mixture.draws)
 
 
-def test_odd_rows_are_taken_whole_even_from_more_sources_than_pools(spark):
+def test_odd_rows_are_taken_whole_even_from_several_pools_of_sources(spark):
     rows = [(doc_id, text, f"s{doc_id}") for doc_id, text in odd_rows()]
     docs = documents(spark, rows, SCHEMA)
 
-    mixed = Mixer(budget=2, max_epochs=2, pools=2).mix(docs, cyclic_weights(docs, [1])).documents()
+    mixed = Mixer(budget=2, max_epochs=2, pool_sources=2).mix(docs, cyclic_weights(docs, [1])).documents()
 
     assert bag(mixed.select("doc_id", "text", "source")) == bag([row for row in rows if words_of(row[1])] * 2)
 
@@ -82,6 +115,17 @@ def test_tables_without_a_word(spark, rows):
     assert queries.weighted_mixture(documents(spark, rows, SCHEMA)).documents().collect() == []
 
 
+def plain_targets(sizes):
+    """Share 150% by the weights 5, 2, 1, settling one source above its cap at a time."""
+    weights = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle((5, 2, 1))))
+    targets, left = {}, Fraction(3, 2) * sizes.total()
+    while over := [name for name in weights if left * weights[name] / sum(weights.values()) > 2 * sizes[name]]:
+        targets[over[0]] = 2 * sizes[over[0]]
+        left -= targets[over[0]]
+        del weights[over[0]]
+    return targets | {name: float(left * weight / sum(weights.values())) for name, weight in weights.items()}
+
+
 def test_query_on_generated_documents(spark, dirty_tables):
     rows = table_rows(dirty_tables, "documents", "doc_id", "text", "source")
 
@@ -92,6 +136,7 @@ def test_query_on_generated_documents(spark, dirty_tables):
     assert all(row.taken in (0, row.size, 2 * row.size) for row in result)
     targets = {row.source: row.target for row in result}
     assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in result))
+    assert targets == pytest.approx(plain_targets(Counter({row.source: row.source_size for row in result})))
     for source, target in targets.items():
         own = [row for row in result if row.source == source]
         assert {row.source_size for row in own} == {sum(row.size for row in own)}
