@@ -3,96 +3,83 @@
 A block of text has evidence of its own for being content: a weighted sum of its features, plus a weight for the
 name of its element. Every node also gains by agreeing with its parent, by a weight for its kind. One link among
 paragraphs is thus held in by them, while a list of links outweighs its single tie to the article. Sum-product
-message passing, once up the tree and once down, gives the exact marginals.
+message passing, once up the tree and once down, gives the exact marginals. Every weight is learned from labels.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from payladder.llm.dom import NAME_BUCKETS, Forest, Kind
 from payladder.llm.page_features import text_features
 
-# What training starts from and is regularised towards: log-odds of being content for each feature of a text.
-_EVIDENCE = {
-    "bias": -2.5,
-    "in_core": 5.0,
-    "in_article": 2.5,
-    "in_main": 1.0,
-    "in_announced_content": 0.5,
-    "in_furniture": -14.0,
-    "headline": 2.0,
-    "log_length": 0.4,
-    "link_share": -5.0,
-    "boxed_apart": -5.5,
-    "under_furniture_heading": -9.0,
-    "notice_words": -2.5,
-}
-# The same for what a node of each kind gains by agreeing with its parent.
-_AGREEMENT = {
-    Kind.TEXT: 5.0,
-    Kind.PARAGRAPH: 4.0,
-    Kind.HEADLINE: 2.0,
-    Kind.HEADING: 4.0,
-    Kind.GROUP: 2.5,
-    Kind.TABLE: 1.5,
-    Kind.BOX: 1.5,
-    Kind.ARTICLE: 0.5,
-    Kind.MAIN: 0.5,
-    Kind.HEADER: 1.0,
-    Kind.FURNITURE: 0.0,
-}
 _CERTAIN = 50.0
+# With no pull between neighbours, the unobserved elements would stay undecided and no gradient could tell them apart.
+_FIRST_AGREEMENT = 1.0
 
 
-def _initial_weights() -> np.ndarray:
-    return np.concatenate([list(_EVIDENCE.values()), [_AGREEMENT[kind] for kind in Kind], np.zeros(NAME_BUCKETS)])
+class Sample(NamedTuple):
+    """Pages, the features of their texts, and a label for each text: 1 content, -1 boilerplate or 0 unknown."""
 
+    forest: Forest
+    features: np.ndarray
+    labels: np.ndarray
 
-@dataclass(frozen=True)
-class ContentModel:
-    """``weights`` holds those of the features, then of agreement by kind, then of element names."""
+    @classmethod
+    def of(cls, forest: Forest, labels: Sequence[int]) -> Sample:
+        return cls(forest, _feature_matrix(forest), np.array(labels, int))
+
+
+class ContentModel(NamedTuple):
+    """Log-odds of being content for each feature and each element name, and what agreeing gains for each kind."""
 
-    weights: np.ndarray = field(default_factory=_initial_weights)
+    features: np.ndarray
+    agreement: np.ndarray
+    names: np.ndarray
 
     @classmethod
-    def fit(cls, forest: Forest, labels: np.ndarray, penalty: float = 0.02, steps: int = 60) -> ContentModel:
-        """Maximise the likelihood of the texts' ``labels`` by AdaGrad: 1 for content, -1 for boilerplate.
+    def neutral(cls) -> ContentModel:
+        """A model that knows nothing: every text is as likely content as not."""
+        features = _feature_matrix(Forest([""])).shape[1]
+        return cls(np.zeros(features), np.full(len(Kind), _FIRST_AGREEMENT), np.zeros(NAME_BUCKETS))
 
-        Texts labelled 0 and all elements are unobserved. The gradient is what the features add up to given the labels,
-        less what the model expects by itself.
+    def fitted(self, samples: Sequence[Sample], steps: int, penalties: tuple = (0.001, 0.003, 0.02)) -> ContentModel:
+        """This model after ``steps`` of AdaGrad with momentum on the likelihood of the labels.
+
+        Each sample weighs the same, whatever its number of pages. The three kinds of weights are drawn towards zero
+        by their ``penalties``, and no node is let gain by differing from its parent.
         """
-        start, features = _initial_weights(), _feature_matrix(forest)
-        model, squares = cls(start), np.full(len(start), 0.01)
+        model, squares, speeds = self, [0.01] * len(self), [0.0] * len(self)
         for _ in range(steps):
-            evidence = model._evidence(forest, features)
-            labelled = model._expectations(forest, features, np.where(labels == 0, evidence, _CERTAIN * labels))
-            free = model._expectations(forest, features, evidence)
-            gradient = (labelled - free) / max(len(forest.roots), 1) - penalty * (model.weights - start)
-            squares += gradient**2
-            model = cls(model.weights + 0.5 * gradient / np.sqrt(squares))
+            slopes = zip(*map(model.gradient, samples), strict=True)
+            for part, (own, weights, penalty) in enumerate(zip(slopes, model, penalties, strict=True)):
+                gradient = sum(own) - penalty * weights
+                squares[part] += gradient**2
+                speeds[part] = 0.85 * speeds[part] + 0.4 * gradient / np.sqrt(squares[part])
+            features, agreement, names = map(np.add, model, speeds)
+            model = ContentModel(features, np.maximum(agreement, 0), names)
         return model
 
     def marginals(self, forest: Forest) -> np.ndarray:
         """The probability that each block of text is content."""
         evidence = self._evidence(forest, _feature_matrix(forest))
-        return sum_product(forest, evidence, self._parts[1][forest.kind])[0][forest.leaves]
-
-    @property
-    def _parts(self) -> list[np.ndarray]:
-        return np.split(self.weights, [len(_EVIDENCE), len(_EVIDENCE) + len(Kind)])
-
-    def _evidence(self, forest: Forest, features: np.ndarray) -> np.ndarray:
-        of_features, _, of_names = self._parts
-        return features @ of_features + of_names[forest.name[forest.parent[forest.leaves]]]
-
-    def _expectations(self, forest: Forest, features: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-        content, agrees = sum_product(forest, evidence, self._parts[1][forest.kind])
+        return sum_product(forest, evidence, self.agreement[forest.kind])[0][forest.leaves]
+
+    def gradient(self, sample: Sample) -> list[np.ndarray]:
+        """Per page, what each weight counts given the labels, less what the model expects by itself."""
+        forest, features, labels = sample
+        evidence, agreement = self._evidence(forest, features), self.agreement[forest.kind]
+        labelled = sum_product(forest, np.where(labels == 0, evidence, _CERTAIN * labels), agreement)
+        content, agrees = np.subtract(labelled, sum_product(forest, evidence, agreement)) / len(forest.roots)
         content = content[forest.leaves]
         by_name = np.bincount(forest.name[forest.parent[forest.leaves]], content, NAME_BUCKETS)
-        return np.concatenate([content @ features, np.bincount(forest.kind, agrees, len(Kind)), by_name])
+        return [np.einsum("i,ij->j", content, features), np.bincount(forest.kind, agrees, len(Kind)), by_name]
+
+    def _evidence(self, forest: Forest, features: np.ndarray) -> np.ndarray:
+        return np.einsum("ij,j->i", features, self.features) + self.names[forest.name[forest.parent[forest.leaves]]]
 
 
 def sum_product(forest: Forest, evidence: np.ndarray, agreement: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,8 +103,7 @@ def sum_product(forest: Forest, evidence: np.ndarray, agreement: np.ndarray) ->
 
 
 def _feature_matrix(forest: Forest) -> np.ndarray:
-    features = text_features(forest)
-    return np.column_stack([features[name][forest.leaves] for name in _EVIDENCE])
+    return np.column_stack([values[forest.leaves] for values in text_features(forest).values()])
 
 
 def _message(odds: np.ndarray, agreement: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 from zlib import crc32
 
 import numpy as np
@@ -31,6 +32,15 @@ class Kind(IntEnum):
     FURNITURE = 10
 
 
+class Hint(IntEnum):
+    """What an element's attributes say that it is."""
+
+    FURNITURE = -2
+    DOUBTFUL = -1
+    NONE = 0
+    CONTENT = 1
+
+
 _TAGS = {
     Kind.PARAGRAPH: "p li dt dd pre caption figcaption summary address",
     Kind.HEADLINE: "h1",
@@ -49,13 +59,29 @@ _BREAKS = {"br", "hr", "body"}
 _ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 _ENDS = {tag: {"p", *_ENDED_BY.get(tag, "").split()} for tag in _KINDS}
 
-# Words in class, id and role attributes that announce page furniture, and those that announce content.
-_FURNITURE_WORDS = re.compile(
-    r"\b(?:ads?|nav|side|foot|tags|cta|rail|reply|replies|responses|alert|search|login|pager)\b|\bcomment(?!ary)|"
-    r"advert|adsense|sponsor|promo|banner|navbar|navigation|menu|breadcrumb|pagination|masthead|topbar|toolbar|"
-    r"footer|contentinfo|copyright|sidebar|aside|complementary|widget|related|recommend|trending|share|social|"
-    r"cookie|consent|gdpr|notice|popup|modal|dialog|newsletter|subscri|signup|disqus|discussion"
+_VOID = set("area base col embed img input link meta param source track wbr html head".split())
+
+
+def _whole_words(words: str) -> re.Pattern:
+    """Any of the ``words``, also in the plural or run together with a common qualifier, as in "mainmenu"."""
+    before, after = "main|site|page|top|sub|left|right", "bar|box|list|links|buttons|posts|banner|notice|slot|wrap"
+    return re.compile(rf"\b(?:{before})?(?:{'|'.join(words.split())})s?(?:{after})?\b")
+
+
+# Words in class, id and role attributes and in custom tags. The first mark adverts and notices even within a line,
+# the second other furniture, and the third furniture or else the topic of a section.
+_INSERT_WORDS = _whole_words("ad advert advertisement adsense adsbygoogle sponsored promo cookie gdpr popup newsletter")
+_FURNITURE_WORDS = _whole_words(
+    "nav navigation menu breadcrumb pagination pager masthead topbar toolbar banner foot footer contentinfo copyright "
+    "sidebar aside complementary widget modal dialog subscribe signup login cta comment disqus"
 )
+_TOPIC_WORDS = _whole_words(
+    "related recommended recommendation trending share sharing social consent notice alert search tags side rail "
+    "reply replies responses sponsor advertising promotion subscription"
+)
+_DISCUSSION = _whole_words("discussion")
+# Those that are hardly ever the topic of a section, and those that announce content.
+_SURE = _whole_words("ad advert promo banner nav sidebar footer widget newsletter comment disqus")
 _CONTENT_WORDS = re.compile(r"\b(?:article|content|entry|main|post|story|body|text|prose)\b")
 # Class names such as "has-sidebar" describe the layout around an element, not the element.
 _LAYOUT_NAME = re.compile(r"(?<![A-Za-z])(?:has|with|no)[-_]\S*")
@@ -69,6 +95,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_DESCRIPTIVE = re.compile(r"(?:class|id|role|style)\s*=|hidden", re.IGNORECASE)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_PART = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # Python refuses to read integers of thousands of digits, and eight are already beyond Unicode.
@@ -78,16 +105,18 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 class Forest:
     """The nodes of many pages in document order, as arrays. Each page has a root, which is its own parent.
 
-    ``hint`` is 1 where attributes announce content and -1 where they announce furniture. ``name`` is a hash of an
-    element's tag and attributes. Text nodes have ``chars`` and ``link_chars``, and their text in ``texts``.
+    Elements have a ``hint`` and as ``name`` a hash of their tag and attributes, and headings a ``rank`` from 1 to 6.
+    Text nodes have ``chars``, ``link_chars`` and ``links``, and their text in ``texts``. An inline element is a node
+    only if it is hidden or named as furniture, and the block around it then goes on after it.
     """
 
     def __init__(self, pages: Iterable[str]) -> None:
         nodes: list[tuple[int, ...]] = []
         self.texts: list[str] = []
         self.titles = [_PageReader(nodes, self.texts).read(html) for html in pages]
-        columns = np.array(nodes, np.int64).reshape(-1, 7).T.copy()
-        self.parent, depth, self.kind, self.hint, self.name, self.chars, self.link_chars = columns
+        columns = np.array(nodes, np.int64).reshape(-1, 9).T.copy()
+        self.parent, depth, self.kind, self.hint, self.name, self.rank = columns[:6]
+        self.chars, self.link_chars, self.links = columns[6:]
         self.roots = np.flatnonzero(depth == 0)
         self.page = (depth == 0).cumsum() - 1
         self.leaves = np.flatnonzero(self.kind == Kind.TEXT)
@@ -122,14 +151,24 @@ class Forest:
         return highest[highest.searchsorted(self.roots)][self.page]
 
 
+class _Open(NamedTuple):
+    """An open element, its node and that node's depth. An inline one holds the block that it has ``interrupted``."""
+
+    tag: str
+    node: int
+    depth: int
+    block_tag: str
+    interrupted: tuple[list[str], int, int] | None = None
+
+
 class _PageReader:
     def __init__(self, nodes: list[tuple[int, ...]], texts: list[str]) -> None:
         self._nodes, self._texts = nodes, texts
-        self._open = [("", len(nodes))]
+        self._open = [_Open("", len(nodes), 0, "")]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._link_chars = self._link_depth = 0
-        nodes.append((len(nodes), 0, Kind.BOX.value, 0, 0, 0, 0))
+        self._link_chars = self._links = self._link_depth = 0
+        nodes.append((len(nodes), 0, Kind.BOX.value, 0, 0, 0, 0, 0, 0))
 
     def read(self, html: str) -> str:
         """Add the page's nodes and texts, and return its title."""
@@ -137,18 +176,25 @@ class _PageReader:
         self._add_text(parts[0])
         for closing, tag, attributes, text in zip(parts[3::6], parts[4::6], parts[5::6], parts[6::6], strict=True):
             tag = tag and tag.lower()
-            if tag == "a":
-                self._link_depth = 0 if closing or "href" not in attributes.lower() else len(self._open)
-            elif tag in _KINDS or tag in _BREAKS:
-                if self._pieces:
-                    self._end_block()
+            if tag in _KINDS or tag in _BREAKS:
+                self._end_block()
                 if closing:
                     self._close(tag)
                 elif tag in _KINDS and not (tag == "svg" and attributes.endswith("/")):
                     self._start(tag, attributes)
+            elif closing:
+                self._close(tag)
+            elif tag and tag not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
+                self._start_inline(tag, attributes)
+            if tag == "a":
+                self._link_depth = 0 if closing or "href" not in attributes.lower() else len(self._open)
+                self._links += self._link_depth > 0
             if text:
                 self._add_text(text)
         self._end_block()
+        while len(self._open) > 1:
+            self._close(self._open[-1].tag)
+        self._end_block()
         titles = (raw for tag, raw in zip(parts[1::6], parts[2::6], strict=True) if tag and tag.lower() == "title")
         return " ".join(_decoded(next(titles, "")).split())
 
@@ -158,23 +204,45 @@ class _PageReader:
             self._link_chars += len(self._pieces[-1].strip())
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            size = len(text)
-            self._nodes.append((self._open[-1][1], len(self._open), 0, 0, 0, size, min(self._link_chars, size)))
+        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+            above, sizes = self._open[-1], (len(text), min(self._link_chars, len(text)), self._links)
+            self._nodes.append((above.node, above.depth + 1, Kind.TEXT.value, 0, 0, 0, *sizes))
             self._texts.append(text)
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._links = [], 0, 0
 
     def _start(self, tag: str, attributes: str) -> None:
-        while self._open[-1][0] in _ENDS[tag]:
-            self._close(self._open[-1][0])
-        self._nodes.append((self._open[-1][1], len(self._open), *_describe(tag, attributes), 0, 0))
-        self._open.append((tag, len(self._nodes) - 1))
-        self._open_tags[tag] += 1
+        while self._open[-1].block_tag in _ENDS[tag]:
+            self._close(self._open[-1].block_tag)
+        self._push(_Open(tag, *self._add_element(tag, attributes), tag))
+
+    def _start_inline(self, tag: str, attributes: str) -> None:
+        above = self._open[-1]
+        if (attributes or "-" in tag) and _is_insert(tag, attributes):
+            block = self._pieces, self._link_chars, self._links
+            self._push(_Open(tag, *self._add_element(tag, attributes), above.block_tag, block))
+            self._pieces, self._link_chars, self._links = [], 0, 0
+        elif self._open_tags.get(tag):
+            # Its end tag must not be taken for that of the insert around it.
+            self._push(above._replace(tag=tag, interrupted=None))
+
+    def _add_element(self, tag: str, attributes: str) -> tuple[int, int]:
+        above = self._open[-1]
+        self._nodes.append((above.node, above.depth + 1, *_describe(tag, attributes), 0, 0, 0))
+        return len(self._nodes) - 1, above.depth + 1
+
+    def _push(self, element: _Open) -> None:
+        self._open.append(element)
+        self._open_tags[element.tag] += 1
 
     def _close(self, tag: str) -> None:
-        remaining = self._open_tags[tag] - 1
-        while self._open_tags[tag] > remaining >= 0:
-            self._open_tags[self._open.pop()[0]] -= 1
+        remaining = self._open_tags.get(tag, 0) - 1
+        while 0 <= remaining < self._open_tags[tag]:
+            element = self._open[-1]
+            if element.interrupted or element.tag in _KINDS:
+                self._end_block()
+            if element.interrupted:
+                self._pieces, self._link_chars, self._links = element.interrupted
+            self._open_tags[self._open.pop().tag] -= 1
         if len(self._open) < self._link_depth:
             self._link_depth = 0
 
@@ -183,16 +251,45 @@ def _decoded(text: str) -> str:
     return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
+def _is_insert(tag: str, attributes: str) -> bool:
+    if "-" not in tag and not _DESCRIPTIVE.search(attributes):
+        return False
+    kind, hint, *_ = _describe(tag, attributes)
+    return kind == Kind.FURNITURE or hint == Hint.FURNITURE
+
+
 @lru_cache(maxsize=4096)
-def _describe(tag: str, attributes: str) -> tuple[int, int, int]:
-    """An element's kind, hint and name."""
+def _describe(tag: str, attributes: str) -> tuple[int, int, int, int]:
+    """An element's kind, hint, name and rank."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = _LAYOUT_NAME.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    words = " ".join(_NAME_PART.findall(names)).lower()
-    kind = Kind.MAIN if values.get("role") == "main" else _KINDS[tag]
-    hint = -1 if _FURNITURE_WORDS.search(words) else 1 if _CONTENT_WORDS.search(words) else 0
-    if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
+    roles = _words_in(tag if "-" in tag else "", values.get("class", ""), values.get("role", ""))
+    anchor = _words_in(values.get("id", ""))
+    kind = Kind.MAIN if values.get("role") == "main" else _KINDS.get(tag, Kind.BOX)
+    # Within a line, what is hidden only from screen readers is mostly there to be seen.
+    unspoken = values.get("aria-hidden") == "true" and tag in _KINDS
+    if "hidden" in values or unspoken or _INVISIBLE.search(values.get("style", "")):
         kind = Kind.FURNITURE
-    elif kind == Kind.BOX and _HEADER_WORDS.search(words):
+    elif kind == Kind.BOX and _HEADER_WORDS.search(f"{roles} {anchor}"):
         kind = Kind.HEADER
-    return kind.value, hint, crc32(f"{tag} {values.get('class', words)}".encode()) % NAME_BUCKETS
+    name = crc32(f"{tag} {values.get('class', roles + anchor)}".encode()) % NAME_BUCKETS
+    rank = int(tag[1]) if kind in (Kind.HEADLINE, Kind.HEADING) else 0
+    return kind.value, _hint(tag, roles, anchor).value, name, rank
+
+
+def _words_in(*names: str) -> str:
+    return " ".join(_NAME_PART.findall(_LAYOUT_NAME.sub("", " ".join(names)))).lower()
+
+
+def _hint(tag: str, roles: str, anchor: str) -> Hint:
+    """A class says what an element is. An id may only say what it is about, above all that of a section or heading."""
+    both = f"{roles} {anchor}"
+    if tag not in _KINDS and "-" not in tag:
+        return Hint.FURNITURE if _INSERT_WORDS.search(roles) or _INSERT_WORDS.fullmatch(anchor) else Hint.NONE
+    if any(words.search(roles) for words in (_INSERT_WORDS, _FURNITURE_WORDS, _TOPIC_WORDS)):
+        return Hint.FURNITURE
+    if _INSERT_WORDS.search(anchor) or _FURNITURE_WORDS.search(anchor):
+        topical = _KINDS.get(tag) in (Kind.HEADLINE, Kind.HEADING) or (tag == "section" and not _SURE.search(anchor))
+        return Hint.DOUBTFUL if topical else Hint.FURNITURE
+    if _TOPIC_WORDS.search(anchor) or _DISCUSSION.search(both):
+        return Hint.DOUBTFUL
+    return Hint.CONTENT if _CONTENT_WORDS.search(both) else Hint.NONE

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import cache, partial
 from itertools import compress, pairwise
 
 import numpy as np
@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payladder.llm import arrays
-from payladder.llm.content_model import ContentModel
+from payladder.llm.content_model import ContentModel, Sample
 from payladder.llm.dom import Forest, Kind
+from payladder.llm.layouts import PracticePage
 from payladder.llm.workers import Batches, map_batches
 
 TRAINING_PAGES = 400
 
 _BYTES_AT_ONCE = 1 << 20
 _MIN_COVERAGE = 0.9
+_PRACTICE_PAGES = 600
 
 
 def train_content_model(
@@ -26,14 +28,19 @@ def train_content_model(
 ) -> ContentModel:
     """Fit the model to pages that have both their ``html`` and their true main ``text``.
 
+    Training starts from neutral weights on the practice pages of ``layouts``, and goes on with both kinds of pages.
     A block is labelled content if that text contains it. Only a sample is collected: ``max_pages`` pages, chosen
     by hash among those of up to ``max_page_bytes``. Rows with a null, and pages that do not show the text they are
-    labelled with, are passed over. If none is left, the model keeps its initial weights.
+    labelled with, are passed over. If none is left, the practice pages alone decide.
     """
     usable = labelled.select("html", "text").where(f"octet_length(html) + octet_length(text) <= {max_page_bytes:d}")
     sample = usable.orderBy(F.xxhash64("html", "text")).limit(max_pages).collect()
     labels = {html: own for html, text in sample if (own := _label_blocks(Forest([html]), text))}
-    return ContentModel.fit(Forest(labels), np.array([label for own in labels.values() for label in own], int))
+    practice, model = _practised()
+    if not labels:
+        return model
+    given = Sample.of(Forest(labels), [label for own in labels.values() for label in own])
+    return model.fitted([practice, given], steps=40)
 
 
 def extract_main_text(pages: DataFrame, model: ContentModel, min_probability: float = 0.5) -> DataFrame:
@@ -53,6 +60,16 @@ def extract_main_text(pages: DataFrame, model: ContentModel, min_probability: fl
     return map_batches(rows, extracting, "page_id bigint, url string, text string")
 
 
+@cache
+def _practised() -> tuple[Sample, ContentModel]:
+    pages = [PracticePage(seed) for seed in range(_PRACTICE_PAGES)]
+    forest = Forest(page.html for page in pages)
+    owners = forest.page[forest.leaves]
+    labels = [1 if text in pages[owner].article else -1 for text, owner in zip(forest.texts, owners, strict=True)]
+    practice = Sample.of(forest, labels)
+    return practice, ContentModel.neutral().fitted([practice], steps=100)
+
+
 def _label_blocks(page: Forest, text: str) -> list[int]:
     """1 for content, -1 for boilerplate and 0 for unknown, or nothing if the page does not show the text.
 

@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 
-from payladder.llm.dom import Forest, Kind
+from payladder.llm.dom import Forest, Hint, Kind
 
 # Words of notices and adverts, and the headings of comments and of other boxes around an article.
 _NOTICE_WORDS = re.compile(
@@ -14,9 +14,12 @@ _NOTICE_WORDS = re.compile(
 )
 _FURNITURE_HEADING = re.compile(
     r"^(?:\d+ |readers?'? |user )?(?:comments?|responses?|replies|kommentare|commentaires|comentarios)\W*\d*\W*$"
-    r"|^(?:leave a|related|recommended|most read|most popular|more from|more stories|share this|you (?:may|might))\b"
+    r"|^(?:related|recommended|most read|most popular|more|share this)"
+    r"(?: (?:articles?|posts?|story|stories|news|links|content|for you))?\W*$"
+    r"|^leave a (?:comment|reply)\W*$|^you (?:may|might) (?:also )?(?:like|enjoy)\W*$"
 )
-_SHORT_CHARS = 300
+# A notice has at least one of its words in so many characters.
+_CHARS_PER_NOTICE_WORD = 100
 _TITLE_CHARS = 15
 _PROSE_CHARS = 80
 
@@ -25,27 +28,40 @@ def text_features(forest: Forest) -> dict[str, np.ndarray]:
     """Each feature by name, for all nodes. Only the values of text nodes mean anything."""
     kind, nodes = forest.kind, np.arange(len(forest.kind))
     headings = _heading_ranks(forest)
-    in_furniture = forest.within(_furniture(forest, headings >= 2))
-    prose = (forest.chars - forest.link_chars) * ~in_furniture
+    furniture = _furniture(forest, headings)
+    prose = (forest.chars - forest.link_chars) * ~forest.within(furniture)
     introduced = _under_furniture_heading(forest)
-    prose[introduced] = 0
+    notice_words = _notice_density(forest)
+    prose = prose * ~introduced * (1 - 0.75 * notice_words)
 
     headline = _headlines(forest, headings, prose)
     in_core = forest.within(_cores(forest, prose, headline))
     lead = forest.best(np.minimum(prose, _PROSE_CHARS) * (in_core & (headings == 0)))
+    nested_otherwise, in_small_box = _against_lead(forest, prose, lead)
+    apart, doubtful = (nested_otherwise | ~in_core) & ~headline, forest.within(forest.hint == Hint.DOUBTFUL)
+    link_share = forest.link_chars / np.maximum(forest.chars, 1)
+    in_article = forest.within((kind == Kind.ARTICLE) & forest.holding(nodes == lead))
+    announced = forest.within((kind == Kind.MAIN) | (forest.hint == Hint.CONTENT))
+    boxed, vouched_for = nested_otherwise & in_small_box & ~headline, in_article | (in_core & announced)
     return {
         "bias": np.ones(len(kind)),
         "in_core": in_core,
-        "in_article": forest.within((kind == Kind.ARTICLE) & forest.holding(nodes == lead)),
-        "in_main": forest.within(kind == Kind.MAIN),
-        "in_announced_content": forest.within(forest.hint > 0),
-        "in_furniture": in_furniture,
+        "in_article": in_article,
+        "in_announced_content": announced,
+        "in_furniture": forest.within(furniture),
+        "in_doubtful_section": doubtful & ~apart,
+        "in_doubtful_box": doubtful & apart,
         "headline": headline,
+        "before_headline": nodes < forest.best(headline),
         "log_length": np.log(np.clip(forest.chars / _PROSE_CHARS, 1 / 8, 8)),
-        "link_share": forest.link_chars / np.maximum(forest.chars, 1),
-        "boxed_apart": _boxed_apart(forest, prose, lead) & ~headline,
+        "link_share": link_share,
+        "among_links": _among_links(forest, link_share),
+        "boxed_apart": boxed & ~vouched_for,
+        "boxed_in_content": boxed & vouched_for,
         "under_furniture_heading": introduced,
-        "notice_words": _saying(forest, _NOTICE_WORDS),
+        "notice_words": notice_words,
+        "notice_words_apart": notice_words * apart,
+        "like_lead": (forest.name[forest.parent] == forest.name[forest.parent[lead]]) & ~apart,
     }
 
 
@@ -59,30 +75,57 @@ def _heading_ranks(forest: Forest) -> np.ndarray:
     return ranks
 
 
-def _saying(forest: Forest, words: re.Pattern) -> np.ndarray:
-    found = np.zeros(len(forest.kind), bool)
-    found[forest.leaves] = [len(text) < _SHORT_CHARS and bool(words.search(text.lower())) for text in forest.texts]
-    return found
+def _notice_density(forest: Forest) -> np.ndarray:
+    """From 0 to 1, how thickly a text of any length is set with the words of notices."""
+    mentions = np.zeros(len(forest.kind))
+    mentions[forest.leaves] = [len(_NOTICE_WORDS.findall(text.lower())) for text in forest.texts]
+    return np.minimum(mentions * _CHARS_PER_NOTICE_WORD / np.maximum(forest.chars, 1), 1)
+
 
+def _among_links(forest: Forest, link_share: np.ndarray) -> np.ndarray:
+    """Text that is mostly a link, and stands in a row or a list of links."""
+    listed = forest.gathered(forest.link_chars) > 0.7 * forest.gathered(forest.chars)
+    return forest.within(listed & (forest.gathered(forest.links) > 1)) & (link_share > 0.5)
 
-def _furniture(forest: Forest, prominent: np.ndarray) -> np.ndarray:
+
+def _furniture(forest: Forest, headings: np.ndarray) -> np.ndarray:
     """Elements whose markup says that they are no content, unless they evidently wrap the article."""
-    kind, headed = forest.kind, forest.holding(prominent)
-    prose = forest.gathered(forest.chars - forest.link_chars)
+    kind, headed, named = forest.kind, forest.holding(headings >= 2), forest.hint == Hint.FURNITURE
+    own = forest.chars - forest.link_chars
+    prose = forest.gathered(own)
     share = prose / np.maximum(prose[forest.roots][forest.page], 1)
-    opens_article = forest.within(np.isin(kind, (Kind.ARTICLE, Kind.MAIN))) | (forest.hint > 0)
-    declared = (kind == Kind.FURNITURE) | (forest.hint < 0) | ((kind == Kind.HEADER) & ~(opens_article & headed))
+    opens_article = forest.within(np.isin(kind, (Kind.ARTICLE, Kind.MAIN))) | (forest.hint == Hint.CONTENT)
+    declared = (kind == Kind.FURNITURE) | named | ((kind == Kind.HEADER) & ~(opens_article & headed))
     holds_article = forest.holding((kind == Kind.MAIN) | ((kind == Kind.ARTICLE) & headed & ~declared))
-    return declared & ~holds_article & ~(headed & (share > 0.5) & (kind != Kind.HEADER))
+
+    # A lesser heading will do where the element holds what is announced as content, or the page has no other prose.
+    titles = (headings > 0) & ~_furniture_headings(forest)
+    announced = forest.holding(((forest.hint == Hint.CONTENT) | (kind == Kind.ARTICLE)) & forest.holding(titles))
+    free = ~forest.within(declared)
+    rival_title, rival_prose = (np.bincount(forest.page, free & signs) > 0 for signs in (titles, own >= _PROSE_CHARS))
+    unrivalled = ~rival_title[forest.page] & (announced | ~rival_prose[forest.page])
+    wraps = (headed | (forest.holding(titles) & unrivalled)) & (share > 0.5) & (kind != Kind.HEADER)
+    return declared & ~holds_article & ~wraps
+
+
+def _furniture_headings(forest: Forest) -> np.ndarray:
+    """The texts of headings such as "Comments"."""
+    found = np.zeros(len(forest.kind), bool)
+    for index in np.flatnonzero(forest.kind[forest.parent[forest.leaves]] == Kind.HEADING):
+        found[forest.leaves[index]] = bool(_FURNITURE_HEADING.search(forest.texts[index].lower()))
+    return found
 
 
 def _under_furniture_heading(forest: Forest) -> np.ndarray:
-    """Whatever follows a heading such as "Comments" within the element that holds the heading."""
-    nodes = np.arange(len(forest.kind))
-    headings = forest.parent[_saying(forest, _FURNITURE_HEADING) & (forest.kind[forest.parent] == Kind.HEADING)]
-    first = np.full(len(nodes), len(nodes))
-    np.minimum.at(first, forest.parent[headings], headings)
-    return forest.within(nodes >= first[forest.parent])
+    """Such a heading, and what follows it within its element up to the next heading of the same or a higher rank."""
+    nodes, opening = np.arange(len(forest.kind)), np.zeros(len(forest.kind), bool)
+    opening[forest.parent[_furniture_headings(forest)]] = True
+    siblings, under = forest.parent.argsort(kind="stable"), np.zeros(len(nodes), bool)
+    ranks, parents = forest.rank[siblings], forest.parent[siblings]
+    for rank in np.unique(forest.rank[opening]):
+        last = np.maximum.accumulate(nodes * ((ranks > 0) & (ranks <= rank)))
+        under[siblings] |= opening[siblings[last]] & (parents[last] == parents)
+    return forest.within(under)
 
 
 def _headlines(forest: Forest, headings: np.ndarray, prose: np.ndarray) -> np.ndarray:
@@ -92,7 +135,7 @@ def _headlines(forest: Forest, headings: np.ndarray, prose: np.ndarray) -> np.nd
         here, there = forest.leaves[:-distance], forest.leaves[distance:]
         ahead[here] |= (prose[there] >= _PROSE_CHARS) & (forest.page[here] == forest.page[there])
     signs = 2 * ahead + (prose >= _TITLE_CHARS) + forest.within(forest.kind == Kind.ARTICLE)
-    scores = (headings + signs) * ((headings > 0) & (prose > 0))
+    scores = (headings + signs - (forest.rank[forest.parent] > 2)) * ((headings > 0) & (prose > 0))
     return (np.arange(len(prose)) == forest.best(scores)) & (scores >= 4)
 
 
@@ -117,11 +160,11 @@ def _cores(forest: Forest, prose: np.ndarray, headline: np.ndarray) -> np.ndarra
     return best | (forest.holding(best) & (kind == Kind.ARTICLE))
 
 
-def _boxed_apart(forest: Forest, prose: np.ndarray, lead: np.ndarray) -> np.ndarray:
-    """Text in a small box that is nested otherwise than the ``lead``, the first paragraph of the article."""
+def _against_lead(forest: Forest, prose: np.ndarray, lead: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text in a box that is nested otherwise than the ``lead``, the article's first paragraph, and in a small box."""
     boxes = np.isin(forest.kind, (Kind.BOX, Kind.ARTICLE))
     nesting = forest.inherited(boxes * (forest.name + 1), np.add)
     own_box = forest.inherited(boxes * np.arange(len(boxes)), np.maximum)
     paragraphs = np.bincount(own_box, prose >= _PROSE_CHARS, len(boxes))
     around_lead = forest.holding(np.arange(len(boxes)) == lead)
-    return (nesting != nesting[lead]) & ~around_lead[own_box] & (paragraphs[own_box] < 3)
+    return (nesting != nesting[lead]) & ~around_lead[own_box], paragraphs[own_box] < 3

@@ -1,11 +1,13 @@
+from html.parser import HTMLParser
 from itertools import product
 
 import numpy as np
 import pytest
 
 from payladder.llm import queries
-from payladder.llm.content_model import ContentModel, sum_product
+from payladder.llm.content_model import ContentModel, Sample, sum_product
 from payladder.llm.dom import Forest
+from payladder.llm.layouts import PracticePage
 from payladder.llm.main_text import extract_main_text, train_content_model
 from tests.llm.texts import bag, documents, prose, table_rows
 
@@ -27,6 +29,12 @@ LAYOUTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def practised(spark):
+    """The model that the practice pages alone give."""
+    return train_content_model(spark.createDataFrame([], "html string, text string"))
+
+
 def page(layout, seed):
     lines = [prose(seed, 6), *(prose(100 * seed + n, (70, 2, 35)[n % 3]) for n in range(1 + seed % 6))]
     parts = {
@@ -58,6 +66,59 @@ def test_messages_give_the_marginals_of_enumerating_every_labelling():
     assert np.delete(agrees, forest.roots) == pytest.approx(np.delete(weights @ same / weights.sum(), forest.roots))
 
 
+def test_the_gradient_is_that_of_the_enumerated_likelihood():
+    sample = Sample.of(Forest(["<nav>a</nav><article><p>b<p>c"]), [-1, 1, 0])
+    forest, rng = sample.forest, np.random.default_rng(6)
+    states = np.array(list(product((0, 1), repeat=len(forest.parent))))
+    start, direction = ([rng.normal(0, 0.5, len(part)) for part in ContentModel.neutral()] for _ in range(2))
+
+    def log_likelihood(step):
+        features, agreement, names = (own + step * way for own, way in zip(start, direction, strict=True))
+        evidence = sample.features @ features + names[forest.name[forest.parent[forest.leaves]]]
+        texts, same = states[:, forest.leaves], states == states[:, forest.parent]
+        weights = np.exp(texts @ evidence + same @ agreement[forest.kind])
+        return np.log(weights[(texts[:, :2] == (0, 1)).all(axis=1)].sum() / weights.sum())
+
+    slope = sum(map(np.dot, ContentModel(*start).gradient(sample), direction))
+    assert slope == pytest.approx((log_likelihood(1e-5) - log_likelihood(-1e-5)) / 2e-5)
+
+
+def test_it_is_training_that_finds_the_articles_of_unseen_pages(spark, practised):
+    unseen = [PracticePage(seed) for seed in range(10_000, 10_300)]
+
+    def exact_share(model):
+        texts = extracted(spark, [own.html for own in unseen], model)
+        return np.mean([text == "\n".join(own.article) for text, own in zip(texts, unseen, strict=True)])
+
+    assert exact_share(ContentModel.neutral()) < 0.1 and exact_share(practised) > 0.88
+
+
+def test_sections_with_suspicious_names_stay_and_inserts_go(spark, practised):
+    one, two, three, other = (prose(seed, 30) for seed in range(4))
+    whole = f"Title\n{one}\n{two}\n{three}"
+    article = f"<nav><a href=/>Home</a></nav><article><h1>Title</h1><p>{one}</p>{{}}<p>{three}</p></article>"
+    sections = ("discussion", "social-history", "shareholders", "cookie-recipes")
+    inserts = [("span", "class=ad"), ("ins", "class=adsbygoogle"), ("cookie-banner", ""), ("span", "hidden")]
+    notice = "We use cookies, and our privacy policy says which cookies those are and what they are for. "
+    cases = {
+        article.format(f"<h2>Related work</h2><p>{two}"): f"Title\n{one}\nRelated work\n{two}\n{three}",
+        article.format(f"<h2>Recommended dose</h2><p>{two}"): f"Title\n{one}\nRecommended dose\n{two}\n{three}",
+        article.format(f"<h3>Related posts</h3><h4>A</h4><p>{other}<h2>End</h2>"): f"Title\n{one}\nEnd\n{three}",
+        **{article.format(f"<section id={name}><p>{two}</section>"): whole for name in sections},
+        **{article.format(f"<{tag} {rest}>{other}</{tag}><p>{two}"): whole for tag, rest in inserts},
+        **{article.format(f"<p>{two[:9]}<{tag} {rest}>{other}</{tag}>{two[9:]}"): whole for tag, rest in inserts},
+        article.format(f"<p><span class=ad><span>Buy</span> now</span>{two}<span hidden>left open"): whole,
+        article.format(f"<p><img class=ad src=x><span class=comment>{two}</span>"): whole,
+        article.format(f"<div>{notice}</div><p>{two}</p><div>{notice * 20}</div>"): whole,
+        f"<div class='site sidebar-right'><div class=post><h2>Title</h2><p>{one}<p>{two}<p>{three}</div>"
+        f"<div class=sidebar><p>{other}</div></div>": whole,
+    }
+    one_site = [page("<nav>{menu}</nav><article><h1>{title}</h1>{body}</article>", seed) for seed in range(1, 9)]
+
+    for model in (practised, train_content_model(spark.createDataFrame(one_site, "html string, text string"))):
+        assert dict(zip(cases, extracted(spark, cases, model), strict=True)) == cases
+
+
 @pytest.mark.parametrize("held_out", LAYOUTS)
 def test_a_layout_that_training_never_saw(spark, held_out):
     known = [page(layout, seed) for name, layout in LAYOUTS.items() if name != held_out for seed in range(1, 9)]
@@ -67,18 +128,18 @@ def test_a_layout_that_training_never_saw(spark, held_out):
     assert extracted(spark, pages, model) == list(texts)
 
 
-def test_training_learns_what_the_markup_does_not_say(spark):
+def test_training_learns_what_the_markup_does_not_say(spark, practised):
     layout = "<article><h1>{title}</h1>{body}<div class=qq>{comment}</div></article>"
     labelled = [*(page(layout, seed) for seed in range(1, 20)), (None, "a"), ("<p>b", None), ("<p>other", "unrelated")]
     pages, texts = zip(*(page(layout, seed) for seed in range(20, 30)), strict=True)
 
     model = train_content_model(spark.createDataFrame(labelled, "html string, text string"))
 
-    assert extracted(spark, pages, ContentModel()) != list(texts)
+    assert extracted(spark, pages, practised) != list(texts)
     assert extracted(spark, pages, model) == list(texts)
 
 
-def test_markup_is_repaired_and_read_whole(spark):
+def test_markup_is_repaired_and_read_whole(spark, practised):
     long = [prose(line, 50) for line in range(4000)]
     # Several of these pages are deliberately broken.
     cases = {
@@ -96,21 +157,39 @@ def test_markup_is_repaired_and_read_whole(spark):
         None: "",
     }
 
-    assert extracted(spark, cases, ContentModel()) == list(cases.values())
+    assert extracted(spark, cases, practised) == list(cases.values())
 
 
-def test_repeated_rows_null_ids_and_empty_tables(spark):
-    model = train_content_model(spark.createDataFrame([], "html string, text string"))
-    rows = [(1, "u", "<p>a"), (1, "u", "<p>a"), (None, None, "<p>b")]
+def test_repeated_rows_null_ids_and_empty_tables(spark, practised):
+    model, rows = practised, [(1, "u", "<p>a"), (1, "u", "<p>a"), (None, None, "<p>b")]
 
     assert bag(extract_main_text(documents(spark, rows, PAGES), model)) == bag((*row[:2], row[2][3:]) for row in rows)
     assert extract_main_text(documents(spark, [], PAGES), model).collect() == []
 
 
+class ArticleReader(HTMLParser):
+    """The lines within <article>, by Python's own parser."""
+
+    def __init__(self, html):
+        super().__init__()
+        self.lines = [""]
+        self.feed(html.partition("<article>")[2].partition("</article>")[0])
+        self.close()
+
+    def handle_starttag(self, tag, _):
+        self.handle_endtag(tag)
+
+    def handle_endtag(self, tag):
+        self.lines += [""] * (tag not in ("a", "b", "i", "em", "span", "strong"))
+
+    def handle_data(self, data):
+        self.lines[-1] += data
+
+
 def test_query_returns_the_articles_of_generated_pages(spark, dirty_tables):
     expected = []
     for page_id, url, html in table_rows(dirty_tables, "pages", "page_id", "url", "html"):
-        text = "\n".join(Forest([(html or "").partition("<article>")[2].partition("</article>")[0]]).texts)
+        text = "\n".join(" ".join(line.split()) for line in ArticleReader(html or "").lines if line.split())
         expected.append((page_id, url, text, len(text)))
 
     assert bag(queries.html_extraction(spark, dirty_tables)) == bag(expected)
