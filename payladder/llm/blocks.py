@@ -1,7 +1,7 @@
 """Documents dealt into blocks of a few megabytes, for operators that look at every place in every text.
 
 Such operators make several keys per line of text. Shuffled one per row, these would outweigh the corpus many
-times, so a block first tallies its own keys and then sends each task one row of arrays. However common a key
+times, so a block first tallies its own keys and then sends them in a few rows of arrays. However common a key
 is, it is sent at most once per block. The rows of a block are always put in the same order, which makes
 (block, byte offset) an address that stays valid when a lost task is run again.
 """
@@ -15,29 +15,35 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from payladder.functions.expressions import named
 from payladder.llm import arrays
-from payladder.llm.corpus import DOCUMENT_KEY, SENIORITY, TEXT, TEXT_HASH, task_count
+from payladder.llm.corpus import DOCUMENT_KEY, SENIORITY, TEXT, TEXT_HASH, store, task_count
+from payladder.llm.routing import ENVELOPE, Routes, addresses, opened
 from payladder.llm.workers import map_tasks
+from payladder.relational.grouping import first_per, stack
+from payladder.relational.joins import lookup
 
 BLOCK_BYTES = 8 << 20
-MENTIONS = "task int, block int, keys array<bigint>, marks array<bigint>, shared array<boolean>"
+MENTIONS = f"{ENVELOPE}, keys array<bigint>, marks array<bigint>, shared array<boolean>"
 SPANS = "block int, start bigint, end bigint"
 
 Runs = tuple[np.ndarray, np.ndarray]
 
-_REPLIES = "block int, keys array<bigint>, marks array<bigint>"
+_REPLIES = f"{ENVELOPE}, keys array<bigint>, marks array<bigint>"
+_CUT = "n_bytes bigint, kept binary, removed array<struct<start: bigint, end: bigint>>"
 _SIEVE_BITS = 22
 
 
 class Block:
     """The documents of one block, most senior first, with their texts end to end in ``data``."""
 
-    def __init__(self, rows: pa.Table, count: int) -> None:
+    def __init__(self, rows: pa.Table, count: int, routes: Routes) -> None:
         self.rows = rows.sort_by([(name, "ascending") for name in DOCUMENT_KEY])
         self.data, self.offsets = arrays.byte_view(self.rows["text"])
         self.seniority = self.rows["seniority"].to_numpy()
-        self._count = count
+        self._count, self._routes = count, routes
 
     def table(self, **columns: np.ndarray | pa.Array) -> pa.Table:
         """Result rows that say which block they come from."""
@@ -51,8 +57,9 @@ class Block:
         runs = arrays.run_offsets(keys)
         shared = np.diff(arrays.run_offsets(keys, held_by[order]).searchsorted(runs)) > 1
         keys, marks = keys[runs[:-1]], np.minimum.reduceat(marks, runs[:-1])
-        tasks = ((keys >> 32) * np.uint64(self._count)) >> 32
-        return self.table(**_packed("task", tasks, keys=keys.view(np.int64), marks=marks, shared=shared))
+        tellers = (((keys >> 32) * np.uint64(self._count)) >> 32).astype(np.int32)
+        sender = self.rows["block"][0].as_py()
+        return self._routes.post(sender, tellers, keys=keys.view(np.int64), marks=marks, shared=shared)
 
     def runs(self, spans: pa.Table) -> Runs:
         """The maximal runs of bytes that ``SPANS`` cover. No run leaves its document."""
@@ -67,7 +74,7 @@ class SharedKeys:
     """Those keys of one block that have two or more holders in the corpus."""
 
     def __init__(self, replies: pa.Table) -> None:
-        keys, marks = _unpacked(replies, "keys", "marks")
+        keys, marks = opened(replies, "keys"), opened(replies, "marks")
         order = keys.argsort()
         self._keys, self._marks = keys[order], marks[order]
 
@@ -85,37 +92,52 @@ class SharedKeys:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A corpus in ``count`` blocks. All passes that belong to one Spark action share one shuffle of the texts."""
+    """A corpus in ``count`` blocks. All passes that belong to one Spark action share one shuffle of the texts.
+
+    Where rows with the same id and text would swamp a block, one stands for all. The ``floods`` name these
+    documents, and their ``copies`` wait outside the blocks for the result.
+    """
 
     rows: DataFrame
     count: int
+    floods: DataFrame | None = None
+    copies: DataFrame | None = None
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Blocks:
-        size = docs.selectExpr(f"sum(octet_length({TEXT}) + 64)").first()[0]
-        count = task_count(docs.sparkSession, size, block_bytes)
         rows = docs.selectExpr(
-            f"CAST(pmod(xxhash64({SENIORITY}, {TEXT_HASH}), {count}) AS INT) AS block",
             f"{SENIORITY} AS seniority",
             f"{TEXT_HASH} AS text_hash",
             f"CAST({TEXT} AS BINARY) AS text",
             "struct(* EXCEPT (text)) AS document",
         )
-        return cls(rows, count)
+        sizes = rows.groupBy(*DOCUMENT_KEY).agg(*named(size="max(octet_length(text)) + 64L", copies="count(*)"))
+        floods = f"(copies - 1) * size > {block_bytes // 4:d}"
+        size, flooded = sizes.selectExpr(f"sum(IF({floods}, 1, copies) * size)", f"bool_or({floods})").first()
+        count = task_count(docs.sparkSession, size, block_bytes)
+        rows = rows.selectExpr(f"CAST(pmod(xxhash64(seniority, text_hash), {count}) AS INT) AS block", "*")
+        if not flooded:
+            return cls(rows, count)
+        keys = store(sizes.where(floods).select(*DOCUMENT_KEY))
+        ordinary, copies = (lookup(rows, keys, DOCUMENT_KEY, how) for how in ("anti", "semi"))
+        return cls(stack([ordinary, store(first_per(copies, DOCUMENT_KEY, "block"))]), count, keys, copies)
 
     def apply(self, function: Callable[[Block], pa.Table], schema: str) -> DataFrame:
-        count = self.count
-        return map_tasks([self.rows], "block", count, lambda rows: function(Block(rows, count)), schema)
+        block = self._opener
+        return map_tasks([self.rows], "block", self.count, lambda rows: function(block(rows)), schema)
 
-    def apply_with(self, notes: DataFrame, function: Callable[[Block, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def apply_with(
+        self, notes: DataFrame, function: Callable[[Block, pa.Table], pa.Table], schema: str | StructType
+    ) -> DataFrame:
         """Call ``function`` with each block and the ``notes`` that name it in their column ``block``."""
-        count = self.count
-        inputs = [self.rows, notes]
-        return map_tasks(inputs, "block", count, lambda rows, own: function(Block(rows, count), own), schema)
+        block = self._opener
+        return map_tasks([self.rows, notes], "block", self.count, lambda rows, own: function(block(rows), own), schema)
 
     def shared(self, mentions: DataFrame) -> DataFrame:
         """Notes for ``SharedKeys``: each block's shared keys, with their least mark."""
-        return map_tasks([mentions], "task", self.count, _reply, _REPLIES)
+        routes = Routes.between(self.count)
+        replies = map_tasks([routes.deliver(mentions)], "block", self.count, partial(_reply, routes), _REPLIES)
+        return routes.deliver(replies).select("block", "keys", "marks")
 
     def cut(self, notes: DataFrame, runs: Callable[[Block, pa.Table], Runs] = Block.runs) -> DataFrame:
         """Remove the ``runs`` that each block finds by its ``notes``. By default these are ``SPANS``, and may overlap.
@@ -123,31 +145,29 @@ class Blocks:
         Each document's row has its other columns as ``document``, its ``n_bytes``, the bytes that are ``kept``,
         and the maximal runs that were ``removed``, as offsets into its own text.
         """
-        document = self.rows.select("document").schema.toDDL()
-        schema = f"{document}, n_bytes bigint, kept binary, removed array<struct<start: bigint, end: bigint>>"
-        return self.apply_with(notes, partial(_cut, runs=runs), schema)
-
-
-def _packed(name: str, receivers: np.ndarray, **columns: np.ndarray) -> dict[str, np.ndarray | pa.Array]:
-    """One row per receiver, with its part of each column as a list."""
-    runs = arrays.run_offsets(receivers)
-    lists = {column: arrays.list_array(values, runs) for column, values in columns.items()}
-    return {name: receivers[runs[:-1]].astype(np.int32), **lists}
-
-
-def _unpacked(rows: pa.Table, *columns: str) -> list[np.ndarray]:
-    return [arrays.list_view(rows[column])[0] for column in columns]
-
-
-def _reply(mentions: pa.Table) -> pa.Table:
-    keys, marks, shared = _unpacked(mentions, "keys", "marks", "shared")
-    blocks = mentions["block"].to_numpy().repeat(arrays.list_view(mentions["keys"])[1])
+        schema = StructType([*self.rows.select(*DOCUMENT_KEY, "document").schema, *StructType.fromDDL(_CUT)])
+        cut = self.apply_with(notes, partial(_cut, runs=runs), schema)
+        if self.floods is not None:
+            cut = store(cut)
+            ordinary, standing_in = (lookup(cut, self.floods, DOCUMENT_KEY, how) for how in ("anti", "semi"))
+            copies = self.copies.select(*DOCUMENT_KEY, "document")
+            cut = stack([ordinary, lookup(copies, store(standing_in.drop("document")), DOCUMENT_KEY)])
+        return cut.drop(*DOCUMENT_KEY)
+
+    @property
+    def _opener(self) -> Callable[[pa.Table], Block]:
+        return partial(Block, count=self.count, routes=Routes.between(self.count))
+
+
+def _reply(routes: Routes, mentions: pa.Table) -> pa.Table:
+    keys, marks, shared = (opened(mentions, column) for column in ("keys", "marks", "shared"))
     order = keys.argsort()
     runs = arrays.run_offsets(keys[order])
     least, sizes = np.empty_like(marks), np.diff(runs)
     least[order] = np.minimum.reduceat(marks[order], runs[:-1]).repeat(sizes)
     shared[order] |= (sizes > 1).repeat(sizes)
-    return pa.table(_packed("block", blocks[shared], keys=keys[shared], marks=least[shared]))
+    teller, blocks = mentions["block"][0].as_py(), addresses(mentions, "senders")
+    return routes.post(teller, blocks[shared], keys=keys[shared], marks=least[shared])
 
 
 def _cut(block: Block, notes: pa.Table, runs: Callable[[Block, pa.Table], Runs]) -> pa.Table:
@@ -160,7 +180,7 @@ def _cut(block: Block, notes: pa.Table, runs: Callable[[Block, pa.Table], Runs])
     removed = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
     return pa.table(
         {
-            "document": block.rows["document"],
+            **{name: block.rows[name] for name in (*DOCUMENT_KEY, "document")},
             "n_bytes": np.diff(block.offsets),
             "kept": arrays.binary_array(kept, block.offsets - arrays.offsets_of(ends - starts)[first_runs]),
             "removed": arrays.list_array(removed, first_runs),

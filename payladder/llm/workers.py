@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext, TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from payladder.llm.corpus import lean
 from payladder.sources.files import write_bytes
@@ -23,6 +24,8 @@ from payladder.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
 
+MAX_PARTITIONS = 50_000
+
 _LIBRARY = Path(__file__).parents[1]
 _SHIPPING = Lock()
 
@@ -34,15 +37,17 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
 
 def map_tasks(
-    inputs: Sequence[DataFrame], task: str, tasks: int, function: Callable[..., pa.Table], schema: str
+    inputs: Sequence[DataFrame], task: str, tasks: int, function: Callable[..., pa.Table], schema: str | StructType
 ) -> DataFrame:
     """Call ``function`` with the rows that each of one or two ``inputs`` has for one value of the column ``task``.
 
-    Every value, an integer from 0 up to ``tasks``, gets a partition of its own.
+    Every value, an integer from 0 up to ``tasks``, gets a partition of its own. Beyond ``MAX_PARTITIONS`` they
+    share partitions evenly, and a worker takes one after the other.
     """
     _make_importable(inputs[0].sparkSession)
     # Fresh column ids let Spark tell apart two inputs that come from the same table.
-    first, *second = (rows.toDF(*rows.columns).repartitionById(tasks, task).groupBy(task) for rows in inputs)
+    fresh = (rows.toDF(*rows.columns) for rows in inputs)
+    first, *second = (rows.repartitionById(min(tasks, MAX_PARTITIONS), task).groupBy(task) for rows in fresh)
     if second:
         return first.cogroup(*second).applyInArrow(lambda left, right: _run(function, left, right), schema)
     return first.applyInArrow(lambda rows: _run(function, rows), schema)
