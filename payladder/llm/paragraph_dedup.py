@@ -22,6 +22,7 @@ from payladder.functions.expressions import named, with_columns, with_costly_col
 from payladder.llm import arrays
 from payladder.llm.blocks import BLOCK_BYTES, MENTIONS, SPANS, Block, Blocks, Runs, SharedKeys
 from payladder.llm.corpus import WORD, store, task_count
+from payladder.llm.prefix_filter import split_crowds
 from payladder.llm.tiles import LINKS, earliest_linked, spanning_links, tiles
 from payladder.llm.workers import map_tasks
 from payladder.relational.grouping import stack
@@ -103,7 +104,8 @@ class ParagraphDedup:
 
         No link is lost. A member leaves only if too few of its shingles occur in any other to reach the similarity,
         which clears a crowd that boilerplate has drawn. Members that are similar to their bucket's most copied one
-        are connected through it and need not probe, which clears a crowd of near copies.
+        are connected through it and need not probe, which clears a crowd of near copies. What is crowded even then,
+        such as the fillings of one template, is split by its rarest shingles.
         """
         members = variants.join(crowd.select("member").distinct(), "member")
         blocks = Blocks.of(members.selectExpr("member AS doc_id", "copies", "content AS text"), self.block_bytes)
@@ -122,7 +124,12 @@ class ParagraphDedup:
         alike = f"member = hub OR overlap / (size + hub_size - overlap) >= {self.similarity!r}D"
         spokes = store(pairs.where(alike).selectExpr("member", "hub", "false AS probing"))
         unsettled = viable.drop("probing").join(spokes, ["member", "hub"], "left").fillna({"probing": True})
-        return spokes.selectExpr("member AS a", "hub AS b"), unsettled.select("bucket", "member", "probing", "indexed")
+        # The margin keeps rounding from asking more than the verification does.
+        share = self.similarity / (1 + self.similarity) - 1e-9
+        needed = f"{share!r}D * (size + greatest(smallest, {self.similarity!r}D * size))"
+        sets = profiles.selectExpr("member", "common AS elements")
+        entries = split_crowds(with_columns(unsettled, needed=needed), sets, self.chunk_size)
+        return spokes.selectExpr("member AS a", "hub AS b"), with_columns(entries.drop("needed"), indexed="true")
 
     def _compare(self, entries: DataFrame, variants: DataFrame) -> DataFrame:
         # Close paragraphs meet in most bands, and one meeting is enough.

@@ -1,7 +1,11 @@
+import random
+from itertools import combinations
+
 import pytest
 
 from payladder.llm import queries
 from payladder.llm.paragraph_dedup import ParagraphDedup, tune_bands
+from payladder.llm.prefix_filter import split_crowds
 from tests.llm.texts import bag, components, documents, edited, odd_rows, prose, seniority, table_rows, words_of
 
 
@@ -81,6 +85,38 @@ def test_crowded_buckets_and_odd_rows(spark):
     assert bag((row.doc_id, words_of(row.text)) for row in result) == bag(by_every_pair(rows))
 
 
+def filled_template(seed, choices):
+    """One of many paragraphs that differ only in six slots."""
+    rng, words = random.Random(seed), prose(1, 100).split()
+    for slot in range(10, 100, 15):
+        words[slot] = f"value{rng.randrange(choices)}"
+    return " ".join(words)
+
+
+def test_the_fillings_of_a_template_lose_no_link(spark):
+    rows = [(seed, filled_template(seed, 10)) for seed in range(500)]
+
+    result = ParagraphDedup(chunk_size=16).removals(documents(spark, rows)).collect()
+
+    assert bag((row.doc_id, words_of(row.text)) for row in result) == bag(by_every_pair(rows))
+    assert 100 < sum(not row.text for row in result) < 400
+
+
+def test_a_split_crowd_keeps_its_similar_pairs_together_and_few_others(spark):
+    rng = random.Random(2)
+    sets = [{*range(-9, 0), *(100 * slot + rng.randrange(8) for slot in range(6))} for _ in range(700)]
+    rows = [(0, member, member % 7 > 0, 13.0, list(own)) for member, own in enumerate(sets)]
+    crowd = spark.createDataFrame(rows, ["bucket", "member", "probing", "needed", "elements"])
+
+    entries = split_crowds(crowd, crowd.select("member", "elements"), chunk_size=16).collect()
+
+    buckets = [{entry.bucket for entry in entries if entry.member == member} for member in range(len(sets))]
+    pairs = [(one, two) for one, two in combinations(range(len(sets)), 2) if one % 7 or two % 7]
+    meeting = {(one, two) for one, two in pairs if buckets[one] & buckets[two]}
+    assert {(one, two) for one, two in pairs if len(sets[one] & sets[two]) >= 13} <= meeting
+    assert len(meeting) < len(pairs) / 8
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_a_word(spark, rows):
     assert [row.text for row in ParagraphDedup().clean(documents(spark, rows)).collect()] == [""] * len(rows)
