@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payladder.functions.expressions import Sql, named, with_costly_columns
-from payladder.llm.corpus import TEXT, TEXT_HASH, WORD
+from payladder.llm.corpus import TEXT, TEXT_HASH, WORD, store
+from payladder.llm.neighbours import with_next
 
 # A sample is stored as this many hex digits of its hash, so unequal samples agree once in 65,536 times.
 _DIGITS = 4
@@ -24,32 +25,65 @@ _SAMPLE_MASK = 2**_SAMPLE_BITS - 1
 
 
 def fingerprint_documents(
-    docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = 32, seed: int = 0
+    docs: DataFrame, keys: Sequence[str] = ("doc_id",), samples: int = 32, seed: int = 0, *, counted: bool = False
 ) -> DataFrame:
     """The ``keys`` of each document and its ``fingerprint``, a string of four hex digits per sample.
 
     The fingerprint depends on nothing but the whole text. Null, empty and blank texts all count as one word that
-    no other text has. Keys may be null, and rows with the same keys and text give one row. Other columns are
-    ignored, a key named ``fingerprint`` is replaced, and an empty table gives an empty result.
+    no other text has. Keys may be null, and rows with the same keys and text give one row, which if ``counted``
+    has their number as ``copies``. Other columns are ignored, a key named like a result is replaced, and an empty
+    table gives an empty result.
     """
     texts = docs.select(F.struct(*keys).alias("document"), *named(text_hash=TEXT_HASH, text=TEXT))
     words = f"regexp_extract_all(lower(text), {WORD}, 0)"
     hashed = with_costly_columns(texts, hashes=f"sort_array(transform({words}, word -> xxhash64({seed:d}, word)))")
     changes = "place -> place = 0 OR NOT get(hashes, place) <=> hashes[place - 1]"
     runs = with_costly_columns(hashed.drop("text"), runs=f"filter(sequence(0, size(hashes)), {changes})")
-    counted = "(start, run) -> struct(hashes[start] AS term, runs[run + 1] - start AS occurrences)"
-    bags = with_costly_columns(runs, bag=f"transform(slice(runs, 1, size(runs) - 1), {counted})")
+    tallied = "(start, run) -> struct(run, hashes[start] AS term, runs[run + 1] - start AS occurrences)"
+    bags = with_costly_columns(runs, bag=f"transform(slice(runs, 1, size(runs) - 1), {tallied})")
 
     terms = bags.selectExpr("document", "text_hash", "inline_outer(bag)").selectExpr(
-        "document", "text_hash", "nvl(term, 0L) AS term", "nvl(ln(1 + ln(occurrences)), 0D) AS log_weight"
+        "document", "text_hash", "run", "nvl(term, 0L) AS term", "nvl(ln(1 + ln(occurrences)), 0D) AS log_weight"
     )
     draws = {f"draw_{sample}": f"min({_draw(sample)})" for sample in range(samples)}
     digits = ", ".join(f"lpad(hex({draw} & {_SAMPLE_MASK}), {_DIGITS}, '0')" for draw in draws)
-    drawn = terms.groupBy("document", "text_hash").agg(*named(**draws))
+    drawn = terms.groupBy("document", "text_hash").agg(*named(**draws, copies="count_if(nvl(run, 0) = 0)"))
     result = F.col("document").withField("fingerprint", F.expr(f"lower(concat({digits}))"))
+    if counted:
+        result = result.withField("copies", F.col("copies"))
     return drawn.select(result.alias("result")).select("result.*")
 
 
+def compare_revisions(docs: DataFrame) -> DataFrame:
+    """How much of each ``text`` is left in its ``edited`` version, beside how alike an unrelated text looks.
+
+    Every input row gives one row: ``doc_id``, the text's ``n_chars`` and ``fingerprint``, ``edited_sha256`` and
+    ``edited_fingerprint``, the likeness ``near_edited`` of the two, and that of the text to the one with the next
+    smaller id, ``near_next``. After the smallest id comes the largest, and a null id is the largest.
+
+    Null texts are empty, and texts of any length are read whole. Rows with one id follow each other by the hash of
+    their text, so a repeated row is followed by its copies. Other columns are ignored. An empty table gives no rows.
+    """
+    edited = "coalesce(CAST(edited AS STRING), '')"
+    facts = {"n_chars": f"BIGINT(char_length({TEXT}))", "edited_sha256": f"sha2({edited}, 256)", "tie": TEXT_HASH}
+    described, identity = with_costly_columns(docs.select("doc_id", "text", "edited"), **facts), ["doc_id", *facts]
+    texts = described.selectExpr(*identity, f"stack(2, false, {TEXT}, true, {edited}) AS (is_edited, text)")
+    both = named(
+        fingerprint="max(IF(is_edited, NULL, fingerprint))", edited_fingerprint="max(IF(is_edited, fingerprint, NULL))"
+    )
+    prints = fingerprint_documents(texts, [*identity, "is_edited"], counted=True).groupBy(*identity, "copies")
+    rows = store(prints.agg(*both)).selectExpr("*", "explode(sequence(1, copies)) AS copy")
+    return with_next(rows, "fingerprint", "next_fingerprint", "(tie, edited_sha256)").select(
+        "doc_id",
+        "n_chars",
+        "edited_sha256",
+        "fingerprint",
+        "edited_fingerprint",
+        likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        likeness("fingerprint", "next_fingerprint").alias("near_next"),
+    )
+
+
 def likeness(first: Sql, second: Sql) -> Column:
     """The share of samples in which two fingerprints agree, which estimates the similarity of their texts."""
     one, two = (f"regexp_extract_all({side}, '.{{{_DIGITS}}}', 0)" for side in (first, second))

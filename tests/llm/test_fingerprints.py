@@ -1,12 +1,14 @@
 from collections import Counter
-from math import log
+from hashlib import sha256
+from math import exp, floor, log
 from statistics import mean
 
 import pytest
+from xxhash import xxh64_intdigest
 
-from payladder.llm.fingerprints import fingerprint_documents, likeness
+from payladder.llm.fingerprints import compare_revisions, fingerprint_documents, likeness
 from tests.comparing import physical_plan
-from tests.llm.texts import documents, odd_rows, prose, words_of
+from tests.llm.texts import bag, documents, odd_rows, prose, seniority, words_of
 
 
 def generalised_jaccard(first, second):
@@ -18,6 +20,40 @@ def agreement(first, second):
     return mean(first[place : place + 4] == second[place : place + 4] for place in range(0, len(first), 4))
 
 
+def plain_fingerprint(text):
+    """The samples one by one, as the paper states them."""
+
+    def scrambled(number):
+        return xxh64_intdigest(number.to_bytes(8, "little"), 42)
+
+    def uniform(bits, skip, width):
+        return ((bits >> skip) % 2**width + 0.5) / 2**width
+
+    def bid(term, weight, sample):
+        first, second = scrambled(term ^ 2 * sample), scrambled(term ^ 2 * sample + 1)
+        r, beta = -log(uniform(first, 0, 21) * uniform(first, 21, 21)), uniform(first, 42, 22)
+        c, t = -log(uniform(second, 0, 32) * uniform(second, 32, 32)), floor(log(weight) / r + beta)
+        return c / (exp(r * (t - beta)) * exp(r)), scrambled(second ^ t) % 2**16
+
+    terms = Counter(xxh64_intdigest(word.encode(), xxh64_intdigest(bytes(4), 42)) for word in words_of(text.lower()))
+    weights = {term: 1 + log(count) for term, count in terms.items()} or {0: 1}
+    return "".join(f"{min(bid(*own, sample) for own in weights.items())[1]:04x}" for sample in range(32))
+
+
+def test_revisions_are_compared_as_plain_sampling_does_and_no_row_is_lost(spark):
+    rows = [(key, text, text and text[: len(text) // 2]) for key, text in [*odd_rows(), *[(3, prose(3, 40))] * 3]]
+
+    result = compare_revisions(documents(spark, rows, "doc_id bigint, text string, edited string"))
+
+    texts = [(key, text or "", edited or "") for key, text, edited in rows]
+    texts.sort(key=lambda row: (-seniority(row[0]), xxh64_intdigest(row[1].encode(), 42) ^ 2**63))
+    prints, expected = {text: plain_fingerprint(text) for row in texts for text in row[1:]}, []
+    for (key, text, edited), (_, following, _) in zip(texts, texts[1:] + texts[:1], strict=True):
+        near = (agreement(prints[text], prints[other]) for other in (edited, following))
+        expected.append((key, len(text), sha256(edited.encode()).hexdigest(), prints[text], prints[edited], *near))
+    assert bag(result) == bag(expected)
+
+
 def test_collision_rate_is_the_generalised_jaccard_similarity(spark):
     # The first pair has the same words and differs in weights alone. Every trial gets words of its own.
     pairs = [("a " * 40 + "b c", "a b " + "c " * 9), ("a b c d", "c d e f"), ("a a a b", "a a b b b b c"), ("a", "b")]
