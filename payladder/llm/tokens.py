@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import string
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from payladder.llm import arrays
 _MEMORY_BYTES = 48 << 20
 _ENCODED_AT_ONCE = 1 << 17
 _BEFORE, _BETWEEN = 1, 2
+_WORD_AWARE_OPTIONS = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges", "fuse_unk")
 
 
 class WordwiseEncoder:
@@ -88,9 +90,24 @@ def _safe_cuts(tokenizer: dict) -> np.ndarray:
     cuts[ord(" "), visible] = _BEFORE
     cuts[np.ix_(letters, marks)] = _BETWEEN
     cuts[0x21:0x7F, ord("\n")] = _BETWEEN
+    # Scripts without spaces are cut between two characters that no merge can join. These bytes end no white space.
+    last_bytes = [byte for byte in range(0x8B, 0xC0) if byte not in (0x9F, 0xA0, 0xA8, 0xA9, 0xAF)]
+    model = tokenizer["model"]
+    if model.get("type") == "BPE" and not any(map(model.get, _WORD_AWARE_OPTIONS)):
+        cuts[last_bytes, 0xE3:0xF5] = np.where(_joined_bytes(model["vocab"])[last_bytes, 0xE3:0xF5], 0, _BETWEEN)
     for token in added:
         content = list(f" {token['content']}".encode())
         cuts[content[:-1], content[1:]] = 0
         if token["content"].endswith(" "):
             cuts[ord(" ")] = 0
     return cuts
+
+
+def _joined_bytes(vocabulary: Iterable[str]) -> np.ndarray:
+    """For every two bytes, whether they follow each other within any token."""
+    # A byte-level vocabulary writes printable bytes as themselves, and the others as the characters from U+0100 on.
+    unprintable = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+    written = " ".join(vocabulary).translate(dict(enumerate(unprintable, 0x100)))
+    data, joined = np.frombuffer(written.encode("latin-1", "replace"), np.uint8), np.zeros((256, 256), bool)
+    joined[data[:-1], data[1:]] = True
+    return joined

@@ -1,3 +1,9 @@
+import re
+import string
+from collections import Counter
+from itertools import pairwise
+from math import log
+
 import numpy as np
 import pytest
 
@@ -18,6 +24,22 @@ def labelled(count):
     return [(n, int(n % 5 > 0), int(n % 7 == 0)) for n in range(count)]
 
 
+def test_weights_are_the_ratios_of_plain_n_gram_counts(spark):
+    rng, marks = np.random.default_rng(2), re.escape(string.punctuation)
+    texts = [" ".join(rng.choice(["sun,", "moon", "a-b", "stärn!?", "Sun"][n % 3 :], 5 + n)) for n in range(30)]
+    labels = spark.createDataFrame([(n, 1, 0) for n in range(0, 30, 3)], LABELS)
+
+    weighed = sorted(ImportanceResampler().weigh(documents(spark, list(enumerate(texts))), labels).collect())
+
+    tokens = [re.findall(f"[{marks}]+|[^ {marks}]+", text) for text in texts]
+    grams = [Counter([*own, *pairwise(own)]) for own in tokens]
+    raw, target = sum(grams, Counter()), sum(grams[::3], Counter())
+    for row, own in zip(weighed, grams, strict=True):
+        others = target if row.doc_id % 3 else target - own
+        ratios = (log((others[gram] + 2) / (raw[gram] * target.total() / raw.total() + 2)) for gram in own.elements())
+        assert (row.n_grams, row.log_weight) == (own.total(), pytest.approx(sum(ratios)))
+
+
 def test_unlabelled_documents_are_told_apart(spark):
     docs = documents(spark, [*corpus(), *odd_rows()])
     labels = spark.createDataFrame([*labelled(200), (None, 1, 0), (301, None, None), (0, 1, None)], LABELS)

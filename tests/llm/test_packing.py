@@ -77,6 +77,16 @@ def test_encoding_word_by_word_changes_no_id(encoder, tokenizer, texts):
     assert encoded(encoder, texts) == expected
 
 
+def test_unspaced_scripts_are_encoded_in_short_pieces_with_the_same_ids(definition, tokenizer, monkeypatch):
+    characters = [*map(chr, [*range(0x3000, 0x3100), *range(0x4E00, 0x4F00)]), *"'sa1é🙂\xa0\u2003"]
+    text = "".join(np.random.default_rng(1).choice(characters, 100_000))
+    pieces, tokenize = [], WordwiseEncoder._tokenize
+    monkeypatch.setattr(WordwiseEncoder, "_tokenize", lambda own, some: pieces.extend(some) or tokenize(own, some))
+
+    assert encoded(WordwiseEncoder(definition), [text]) == [tokenizer.encode(text, add_special_tokens=False).ids]
+    assert max(len(piece.as_py()) for piece in pieces) < 200
+
+
 def test_other_tokenizers_and_a_full_memory_change_no_id(definition, monkeypatch):
     monkeypatch.setattr(tokens, "_MEMORY_BYTES", 100)
     prefixing = json.loads(definition)
