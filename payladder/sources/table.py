@@ -14,7 +14,6 @@ from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from payladder.functions.expressions import Sql
@@ -29,6 +28,8 @@ from payladder.sources.schemas import TableSpec, columns
 _LOAD = "_load"
 _FILE_NAME = f"'{_LOAD}=' || substring_index(_metadata.file_path, '/{_LOAD}=', -1)"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Reading so few files takes less time than finding out which of them are needed.
+_FEW_FILES = 4
 
 # A lookup in a sorted table reads one such row group of each file, and of that one page.
 SORTED_LAYOUT = {"parquet.block.row.count.limit": 8192, "parquet.page.row.count.limit": 512}
@@ -111,8 +112,8 @@ class Table:
     def rows_for(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The stored rows, with all columns, that share their text ``keys`` with a cached ``batch``."""
         table = self._pinned
-        holding = table._scan(table._files_holding(batch, keys), table._widened)
-        return lookup(holding, batch.select(*keys), keys, "semi")
+        names = table._state.files if len(table._state.files) <= _FEW_FILES else table._files_holding(batch, keys)
+        return lookup(table._scan(names, table._widened), batch.select(*keys), keys, "semi")
 
     @contextmanager
     def change(self, job: str) -> Iterator[Table]:
@@ -211,8 +212,7 @@ class Table:
 
     def _scan(self, names: Sequence[str], schema: StructType, *more: Sql) -> DataFrame:
         if not names:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return _named(self.spark.read.schema(schema).parquet(), schema.names, *more).limit(0)
         # A load that is wanted whole is named by its folder, which is listed much faster than its files one by one.
         whole = {load for load, _ in Counter(map(_load_of, names)).items() & self._state.loads.items()}
         paths = [*sorted(whole), *(name for name in names if _load_of(name) not in whole)]
@@ -228,8 +228,7 @@ class Table:
         state, schema = self._state, batch.select(*keys).schema
 
         def entries_of(names: list[str]) -> DataFrame:
-            rows = self._scan(names, schema, f"{file_number_of(_FILE_NAME)} AS file")
-            return rows if names else rows.selectExpr("*", "0L AS file")
+            return self._scan(names, schema, f"{file_number_of(_FILE_NAME)} AS file")
 
         if not state.files:
             return entries_of([])
