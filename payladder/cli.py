@@ -13,7 +13,18 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from payladder.jobs import calculation, loads, mapping_fixes, payroll, profiles, publishing, recovery, tables, upkeep
+from payladder.jobs import (
+    calculation,
+    housekeeping,
+    loads,
+    mapping_fixes,
+    payroll,
+    profiles,
+    publishing,
+    recovery,
+    tables,
+    upkeep,
+)
 from payladder.operators.sales import DEFAULT_CHANNELS
 from payladder.periods import Period
 from payladder.plans import DEFAULT_PLAN, Plan
@@ -21,11 +32,28 @@ from payladder.queries.catalog import QUERIES
 from payladder.session import get_session
 from payladder.sources import Landing, Warehouse
 from payladder.sources.delimited import read_delimited, write_delimited
-from payladder.sources.schemas import ACCEPTED_IDENTITIES, ACCEPTED_TASKS, INPUTS, RESULTS
+from payladder.sources.schemas import (
+    ACCEPTED_IDENTITIES,
+    ACCEPTED_TASKS,
+    DEAL_CLIENTS,
+    DEAL_HISTORY,
+    FEEDS,
+    INPUTS,
+    PAYROLL_LEDGER,
+    RESULTS,
+)
 from payladder.streaming import Schedule, deals, hours, satisfaction
 
 _FIXES = (ACCEPTED_IDENTITIES, ACCEPTED_TASKS)
-_TABLES = {spec.name: spec for spec in (*INPUTS, RESULTS, *_FIXES)}
+_DERIVED = (RESULTS, PAYROLL_LEDGER, DEAL_CLIENTS, DEAL_HISTORY, *(feed.quarantine for feed in FEEDS))
+_LIVE = (
+    hours.WEEKLY_HOURS,
+    hours.SOW_ALERTS,
+    deals.COMPANY_BOOKING,
+    deals.DEAL_COLLABORATORS,
+    satisfaction.SATISFACTION_SCORES,
+)
+_TABLES = {spec.name: spec for spec in (*INPUTS, *_FIXES, *_DERIVED, *_LIVE)}
 
 _QUERY_OPTIONS = "plan consultant-id plan-type language proposed stored channels start end assignee"
 
@@ -103,6 +131,8 @@ def create_tables(args: Namespace) -> None:
 
 def insert_text(args: Namespace) -> None:
     """Append hand-kept rows from delimited text to a table."""
+    if _TABLES[args.table] not in INPUTS:
+        raise ValueError(f"{args.table} is written by jobs, not kept by hand")
     tables.insert_text_rows(_warehouse(args).table(_TABLES[args.table]), args.files, "\r\n" if args.crlf else "\n")
 
 
@@ -214,6 +244,17 @@ def restore(args: Namespace) -> None:
     print(json.dumps({"version": recovery.restore_table(_warehouse(args), _TABLES[args.table], args.version)}))
 
 
+def compact(args: Namespace) -> None:
+    """Gather the small files that frequent loads leave behind."""
+    print(json.dumps(housekeeping.compact_warehouse(_warehouse(args))))
+
+
+def unneeded_files(args: Namespace) -> None:
+    """List, without deleting them, the files that only versions before the given one read."""
+    for path in housekeeping.unneeded_files(_warehouse(args), args.version):
+        print(path)
+
+
 def publish(args: Namespace) -> None:
     """Calculate a period and write its validation reports."""
     options = {"file_format": args.format, **_terms(args)}
@@ -281,6 +322,8 @@ _COMMANDS: list[tuple[Callable[[Namespace], None], str, str]] = [
     (version_totals, "warehouse", "version output"),
     (read_table, "warehouse table", "version output"),
     (restore, "warehouse table version", ""),
+    (compact, "warehouse", ""),
+    (unneeded_files, "warehouse version", ""),
     (publish, "warehouse year quarter output", "format plan calendar-targets"),
     (export_profiles, "warehouse output", "plan"),
     (stream, "job landing warehouse", "every files-per-batch plan"),

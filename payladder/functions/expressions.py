@@ -52,7 +52,7 @@ def all_present(columns: Iterable[Sql]) -> Sql:
     return " AND ".join(f"{column} IS NOT NULL" for column in columns)
 
 
-def between(value: Sql, start: date | None, end: date | None) -> Sql:
+def between(value: Sql, start: date | int | None, end: date | int | None) -> Sql:
     """Whether ``value`` lies within inclusive bounds, either of which may be left out."""
     bounds = [f"{value} {test} {literal(bound)}" for test, bound in ((">=", start), ("<=", end)) if bound is not None]
     return " AND ".join(bounds) or "true"

@@ -65,7 +65,7 @@ def post_results(warehouse: Warehouse, run_time: datetime | None = None) -> Payr
         noted = ledger.notes()
         posted = {Period(year, quarter): files for year, quarter, files in noted.get("posted", [])}
         current = results.fingerprints(results.periods())
-        changed = sorted({period for period, _ in posted.items() ^ current.items()})
+        changed = sorted({period for period, _ in posted.items() ^ current.items()}, key=str)
         if noted and noted["run_time"] == stamp and not changed:
             return PayrollRun(noted["run_number"], [], 0)
 

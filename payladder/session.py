@@ -18,6 +18,8 @@ _SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A close compiles several hundred classes, more than the default cache keeps.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every column multiplies the calls into the JVM that building it takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -21,7 +21,7 @@ from payladder.periods import PERIOD, Period, PeriodTable, within
 from payladder.relational.grouping import stack
 from payladder.relational.joins import key_spread, lookup
 from payladder.sources import files
-from payladder.sources.history import Draft, Manifest, Snapshot, digest, drafting
+from payladder.sources.history import Draft, Manifest, Snapshot, data_path, digest, drafting, index_path
 from payladder.sources.id_index import IdIndex, file_number, file_number_of
 from payladder.sources.schemas import TableSpec, columns
 
@@ -58,7 +58,7 @@ class Table:
 
     @property
     def data_path(self) -> str:
-        return f"{self.location}/_data/{self.spec.name}"
+        return data_path(self.location, self.spec.name)
 
     def exists(self) -> bool:
         return self.is_managed() or files.exists(self.spark, self.export_path)
@@ -177,6 +177,18 @@ class Table:
             holding = table._files_holding(batch, keys)
             table._store(revision(table._scan(holding, table._widened)), table._state, lambda _: holding)
 
+    def compact(self, small_bytes: int, min_files: int) -> int:
+        """Rewrite the files below ``small_bytes`` wherever a period has ``min_files`` of them. Returns their number."""
+        with self.change("compact") as table:
+            sizes = table._scan(table._state.files, StructType(), f"{_FILE_NAME} AS name", "_metadata.file_size")
+            small = defaultdict(list)
+            for name, _ in sizes.where(f"file_size < {small_bytes:d}").distinct().collect():
+                small[_period_of(name) if self.spec.by_period else None].append(name)
+            if gathered := [name for names in small.values() if len(names) >= min_files for name in names]:
+                rows = table._scan(gathered, table._widened)
+                table._store(rows if self.spec.by_period else rows.hint("rebalance"), table._state, lambda _: gathered)
+            return len(gathered)
+
     def restore(self, version: int) -> None:
         """Bring back the rows, columns and notes that the table had in ``version``. No row is copied."""
         if (earlier := Snapshot(self.spark, self.location, version).manifest(self.spec.name)) is None:
@@ -236,7 +248,7 @@ class Table:
         if list(keys) != [self.spec.indexed_by] or (clustered and not state.index):
             return lookup(entries_of(state.files).where(ranges), batch.select(*keys), keys, "semi")
 
-        index = IdIndex(self.spark, f"{self.location}/_index/{self.spec.name}", state.index, state.files)
+        index = IdIndex(self.spark, index_path(self.location, self.spec.name), state.index, state.files)
         if isinstance(self.snapshot, Draft):
             index = index.caught_up(self.snapshot, lambda names: entries_of(names).toDF("id", "file"))
             self._put(replace(state, index=index.runs))

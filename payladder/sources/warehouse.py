@@ -9,6 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payladder.functions.expressions import between
 from payladder.periods import Period, calendar_periods
 from payladder.relational.joins import lookup
 from payladder.sources.history import Draft, Snapshot, Version, drafting
@@ -92,15 +93,19 @@ class Warehouse:
     def quarantine(self, feed: FeedSpec, records: DataFrame, *, keep_earlier: bool = False) -> DataFrame:
         """Store those ``records`` that have a ``reason`` as the feed's quarantine, and return all of it.
 
-        A load that read only part of the feed must ``keep_earlier`` rejects. None is then stored twice.
+        A load that read only part of the feed must ``keep_earlier`` rejects. None is then stored twice, for which
+        the ``records`` are read twice, so cache them.
         """
         rejects = records.where("reason IS NOT NULL").select(*feed.quarantine.schema.names)
         with self.table(feed.quarantine).change("quarantine") as table:
-            if keep_earlier and table.exists():
-                places = table.read().select(*feed.locator.names)
+            if not (keep_earlier and table.exists()):
+                return table.replace(rejects)
+            # Requests are numbered as they land, so their range spares reading the rejects of earlier loads.
+            request = feed.locator.names[0]
+            count, first, last = rejects.selectExpr("count(*)", f"min({request})", f"max({request})").first()
+            if count:
+                places = table.read().where(f"{request} IS NULL OR {between(request, first, last)}")
                 table.append(lookup(rejects, places, feed.locator.names, "anti", nulls_match=True))
-            else:
-                table.replace(rejects)
             return table.read()
 
     def sandbox(self, *, borrow: Iterable[TableSpec] = (), copy: Iterable[TableSpec] = ()) -> Warehouse:

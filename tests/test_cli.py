@@ -114,6 +114,8 @@ def test_listing_queries_and_showing_the_plan(run):
     [
         ("calculate --warehouse {path} --year 2025", "go together"),
         ("calculate --warehouse {path}", "PATH_NOT_FOUND"),
+        ("insert-text --warehouse {path} --table payroll_ledger --files {path}", "not kept by hand"),
+        ("unneeded-files --warehouse {path} --version 3", "has no version 3"),
         ("sync-surveys --landing {path} --warehouse {path}", "Neither"),
         ("query --name deal_conflicts --location {path} --consultant-id C1", "takes no consultant_id"),
     ],

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from payladder import Landing, Warehouse
-from payladder.jobs import loads, recovery
+from payladder.jobs import housekeeping, loads, recovery
 from payladder.jobs.parallel import run_together
 from payladder.sources import ConcurrentChange
 from payladder.sources.schemas import DEAL_PAGES, DEALS, HOURS, INPUTS, SURVEYS
@@ -94,6 +94,32 @@ def test_earlier_versions_keep_their_rows_and_columns_and_cannot_change(warehous
             look_back(warehouse, SURVEYS, 0)
 
 
+def test_compacting_gathers_small_files_and_changes_no_row(warehouse):
+    for amount in (1, 2, 2):
+        add(warehouse, HOURS, logged("P", "A", amount))
+        add(warehouse, DEAL_PAGES.quarantine, {"page_id": amount})
+    add(warehouse, HOURS, logged("P", "A", 4, **Q1))
+    before = [bag(warehouse.read(spec)) for spec in (HOURS, DEAL_PAGES.quarantine)]
+
+    assert housekeeping.compact_warehouse(warehouse, small_bytes=100, min_files=3) == {}
+    assert housekeeping.compact_warehouse(warehouse, min_files=3) == {HOURS.name: 4, DEAL_PAGES.quarantine.name: 3}
+
+    assert [bag(warehouse.read(spec)) for spec in (HOURS, DEAL_PAGES.quarantine)] == before
+    assert [len(warehouse.read(spec).inputFiles()) for spec in (HOURS, DEAL_PAGES.quarantine)] == [2, 1]
+
+
+def test_files_are_unneeded_once_no_kept_version_reads_them(warehouse):
+    (first_hours,) = Path(warehouse.table(HOURS).data_path).rglob("*.parquet")
+    for spec in (HOURS, DEALS):
+        warehouse.table(spec).replace(warehouse.read(spec))
+    recovery.restore_table(warehouse, DEALS, 0)
+
+    assert housekeeping.unneeded_files(warehouse, 0) == []
+    assert housekeeping.unneeded_files(warehouse, 2) == [str(first_hours)]
+    with pytest.raises(ValueError, match="has no version 4"):
+        housekeeping.unneeded_files(warehouse, 4)
+
+
 def test_a_load_that_wiped_the_history_is_made_once_and_taken_back_once(spark, warehouse, tmp_path):
     landing = Landing(spark, folder(tmp_path / "landing", {DEAL_PAGES: [deal_page(1, deal_record("new"))], **LOOKUPS}))
     history = bag(warehouse.read(DEALS))
