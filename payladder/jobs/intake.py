@@ -105,9 +105,7 @@ class Intake:
             unread, batch = landing.unread(self.feed, table.notes().get("files", {}), until), batches_of(table)
             if unread.opened or not batch:
                 with cached(raw_only_if_rejected(reading.parse(unread.requests))) as records:
-                    filed = period_columns(reading.day) if reading.day else {}
-                    named_ones = records.where(f"{reading.key} IS NOT NULL").drop("raw")
-                    new = with_columns(named_ones, batch=f"{batch:d}L", last_landed=reading.landed, **filed)
+                    new = self._filed(records, batch)
                     table.revise(new, [reading.key], lambda stored: self._latest(stack([stored, new])))
                     draft.quarantine(self.feed, records, keep_earlier=True)
                 batch += 1
@@ -117,11 +115,16 @@ class Intake:
     def _reading(self) -> _Reading:
         return _READINGS[self.feed.name]
 
+    def _filed(self, records: DataFrame, batch: int) -> DataFrame:
+        _, key, landed, day = self._reading
+        rows = with_columns(records.where(f"{key} IS NOT NULL").drop("raw"), batch=f"{batch:d}L", last_landed=landed)
+        return with_columns(with_columns(rows, filed_on=day), **period_columns("filed_on")) if day else rows
+
     def _latest(self, records: DataFrame) -> DataFrame:
-        """One row per id. A record that is merely read again keeps its batch, and so is not loaded again."""
+        """One row per id. Where a request has landed twice, as in a corrected file, its later copy counts."""
         key = self._reading.key
         fields = ", ".join(name for name in records.columns if name not in (key, "last_landed"))
-        rank = f"struct(reason IS NULL, {self._reading.landed}, -batch)"
+        rank = f"struct(reason IS NULL, {self._reading.landed}, batch)"
         latest = named(record=f"max_by(struct({fields}), {rank})", last_landed="max(last_landed)")
         return records.groupBy(key).agg(*latest).select(key, "record.*", "last_landed")
 

@@ -105,8 +105,9 @@ def sync_time_entries(
             with _replayed(landing, draft, landed_since) as (entries, quarantined):
                 return report(draft, HOURS, append(entries), quarantined)
         take_in(landing, draft, [TIME_PAGES])
-        periods = {Period.containing(instant.astimezone(UTC).date()) for instant in (start, run_time)}
-        return report(draft, HOURS, append(Intake(draft, TIME_PAGES).current(periods)))
+        days = [instant.astimezone(UTC).date() for instant in (start, run_time)]
+        recent = Intake(draft, TIME_PAGES).current(set(map(Period.containing, days))).where(between("filed_on", *days))
+        return report(draft, HOURS, append(recent))
 
 
 def backfill_time_entries(landing: Landing, warehouse: Warehouse) -> LoadReport:

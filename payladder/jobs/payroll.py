@@ -34,7 +34,7 @@ class PayrollRun(NamedTuple):
 def run_payroll(
     landing: Landing,
     warehouse: Warehouse,
-    run_time: datetime,
+    run_time: datetime | None,
     plan: Plan | None = None,
     *,
     calendar_targets: bool | None = None,
@@ -42,12 +42,15 @@ def run_payroll(
 ) -> PayrollRun:
     """Refresh the warehouse and post what that changes, in one version.
 
-    The first call opens the ledger beforehand with run 0, which posts what is due by the tables as they stand.
+    A run without a ``run_time`` takes in no feed, and posts what is due by the tables as they stand. Run 0 is always
+    such a run, and is made first if the ledger has not been opened yet.
     """
+    if run_time is None:
+        with warehouse.change("payroll without feeds") as draft:
+            restate_bonuses(draft, None, plan, calendar_targets=calendar_targets)
+            return post_results(draft)
     if not warehouse.table(PAYROLL_LEDGER).exists():
-        with warehouse.change("open payroll") as draft:
-            restate_bonuses(draft, run_time, plan, calendar_targets=calendar_targets)
-            post_results(draft)
+        run_payroll(landing, warehouse, None, plan, calendar_targets=calendar_targets)
     with warehouse.change("payroll") as draft:
         refresh_warehouse(landing, draft, run_time, plan, calendar_targets=calendar_targets, channels=channels)
         return post_results(draft, run_time)

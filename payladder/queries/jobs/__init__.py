@@ -147,7 +147,7 @@ def payroll_ledger(
 ) -> DataFrame:
     """The payroll ledger: what was due at first, and the back pay and clawbacks that each refresh has posted since."""
     sandbox = Warehouse(spark, location).sandbox(borrow=[ROSTER, ASSIGNMENTS, CALENDAR], copy=[DEALS, HOURS, SURVEYS])
-    for run_time in run_times:
+    for run_time in (None, *run_times):
         payroll.run_payroll(Landing(spark, location), sandbox, run_time, plan)
     return payroll.postings_of(sandbox, consultant_id)
 

@@ -30,9 +30,10 @@ _FILE_NAME = f"'{_LOAD}=' || substring_index(_metadata.file_path, '/{_LOAD}=', -
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Reading so few files takes less time than finding out which of them are needed.
 _FEW_FILES = 4
-
+# It is the manifest that says whether a load has finished.
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 # A lookup in a sorted table reads one such row group of each file, and of that one page.
-SORTED_LAYOUT = {"parquet.block.row.count.limit": 8192, "parquet.page.row.count.limit": 512}
+_SORTED_LAYOUT = {"parquet.block.row.count.limit": 8192, "parquet.page.row.count.limit": 512}
 
 
 class BatchRefused(ValueError):
@@ -282,7 +283,7 @@ class Table:
             rows = rows.hint("rebalance", *layout)
         if self.spec.sorted_by:
             rows = rows.sortWithinPartitions(*layout, self.spec.sorted_by)
-        options = SORTED_LAYOUT if self.spec.sorted_by else {}
+        options = _UNMARKED | (_SORTED_LAYOUT if self.spec.sorted_by else {})
         rows.write.options(**options).parquet(folder.path, mode="append", partitionBy=list(layout))
 
         stored = self.spark.read.schema(schema).parquet(folder.path)

@@ -97,7 +97,8 @@ def stream_weekly_hours(landing: Landing, warehouse: Warehouse, schedule: Schedu
     state = state_folder(warehouse, "weekly_hours")
 
     def post(pages: DataFrame, batch_id: int) -> None:
-        entries = resolve_consultant(check_entries(entry_records(pages)), "email", landing.read(IDENTITIES))
+        identities = Lookups(landing, warehouse).read(IDENTITIES)
+        entries = resolve_consultant(check_entries(entry_records(pages)), "email", identities)
         versions = with_columns(entries, week_start_date=monday(date_in_zone("started_at"))).select(
             *named(id="entry_id", landed=LANDING_ORDER, counts="reason IS NULL", **period_columns("week_start_date")),
             "consultant_id",

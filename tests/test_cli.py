@@ -86,7 +86,7 @@ def test_payroll_reviewed_fixes_and_a_restore(spark, run, tmp_path):
     assert json.loads(restored) == {"version": 4}
     assert json.loads(run(f"restate {warehouse}")) == {"restated": [[2025, 2]]}
     jobs = [json.loads(line)["job"] for line in run(f"history {warehouse}").splitlines()]
-    assert jobs[1:] == ["open payroll", "payroll", "apply mapping fixes", "restore to version 2", "restate"]
+    assert jobs[1:] == ["payroll without feeds", "payroll", "apply mapping fixes", "restore to version 2", "restate"]
     assert "ATLAS" in run(f"read-table {warehouse} --table consultant_report --version 3")
     assert "120.0" in run(f"version-totals {warehouse} --version 2")
     results, postings = map(json.loads, run(f"account {warehouse} --consultant-id ANA").splitlines())

@@ -102,15 +102,14 @@ def test_an_entry_that_is_dated_ahead_is_loaded_in_its_week_from_a_file_long_arc
     assert sorted(rows_of(warehouse.read(HOURS), "report_id")) == [("CLK_ahead",), ("CLK_now",)]
 
 
-def test_pages_that_land_again_in_another_file_load_and_reject_nothing_twice(landing, warehouse):
-    land(landing, TIME_PAGES, time_page(1, entry("a"), entry("b", user=None)))
-    assert loads.upsert_time_entries(landing, warehouse) == (HOURS.name, 1, 1)
-    stored = warehouse.table(HOURS).fingerprint()
+def test_a_page_that_lands_again_corrected_stores_and_rejects_nothing_twice(landing, warehouse):
+    land(landing, TIME_PAGES, time_page(1, entry("same", 5), entry("corrected", 1), entry("bad", user=None)))
+    assert loads.upsert_time_entries(landing, warehouse) == (HOURS.name, 2, 1)
     (original,) = landed_files(landing, TIME_PAGES)
-    original.with_name("copy [1] 100%+{x}.json").write_bytes(original.read_bytes())
+    original.with_name("copy [1] 100%+{x}.json").write_bytes(original.read_bytes().replace(b"3600000", b"7200000"))
 
-    assert loads.upsert_time_entries(landing, warehouse) == (HOURS.name, 0, 1)
-    assert warehouse.table(HOURS).fingerprint() == stored
+    assert loads.upsert_time_entries(landing, warehouse) == (HOURS.name, 2, 1)
+    assert bag(warehouse.read(HOURS), "report_id", "logged_hours") == {("CLK_same", 5): 1, ("CLK_corrected", 2): 1}
 
 
 def test_a_file_is_opened_again_only_when_more_of_it_is_due(landing):
