@@ -30,6 +30,7 @@ MENTIONS = f"{ENVELOPE}, keys array<bigint>, marks array<bigint>, shared array<b
 SPANS = "block int, start bigint, end bigint"
 
 Runs = tuple[np.ndarray, np.ndarray]
+Figure = Callable[["Block", pa.Table], np.ndarray]
 
 _REPLIES = f"{ENVELOPE}, keys array<bigint>, marks array<bigint>"
 _CUT = "n_bytes bigint, kept binary, removed array<struct<start: bigint, end: bigint>>"
@@ -139,14 +140,18 @@ class Blocks:
         replies = map_tasks([routes.deliver(mentions)], "block", self.count, partial(_reply, routes), _REPLIES)
         return routes.deliver(replies).select("block", "keys", "marks")
 
-    def cut(self, notes: DataFrame, runs: Callable[[Block, pa.Table], Runs] = Block.runs) -> DataFrame:
+    def cut(
+        self, notes: DataFrame, runs: Callable[[Block, pa.Table], Runs] = Block.runs, **figures: Figure
+    ) -> DataFrame:
         """Remove the ``runs`` that each block finds by its ``notes``. By default these are ``SPANS``, and may overlap.
 
         Each document's row has its other columns as ``document``, its ``n_bytes``, the bytes that are ``kept``,
-        and the maximal runs that were ``removed``, as offsets into its own text.
+        and the maximal runs that were ``removed``, as offsets into its own text. Each of the ``figures`` gives one
+        more integer per document.
         """
-        schema = StructType([*self.rows.select(*DOCUMENT_KEY, "document").schema, *StructType.fromDDL(_CUT)])
-        cut = self.apply_with(notes, partial(_cut, runs=runs), schema)
+        results = StructType.fromDDL(", ".join([_CUT, *(f"{name} bigint" for name in figures)]))
+        schema = StructType([*self.rows.select(*DOCUMENT_KEY, "document").schema, *results])
+        cut = self.apply_with(notes, partial(_cut, runs=runs, figures=figures), schema)
         if self.floods is not None:
             cut = store(cut)
             ordinary, standing_in = (lookup(cut, self.floods, DOCUMENT_KEY, how) for how in ("anti", "semi"))
@@ -170,7 +175,7 @@ def _reply(routes: Routes, mentions: pa.Table) -> pa.Table:
     return routes.post(teller, blocks[shared], keys=keys[shared], marks=least[shared])
 
 
-def _cut(block: Block, notes: pa.Table, runs: Callable[[Block, pa.Table], Runs]) -> pa.Table:
+def _cut(block: Block, notes: pa.Table, runs: Callable[..., Runs], figures: dict[str, Figure]) -> pa.Table:
     starts, ends = runs(block, notes)
     documents = arrays.owners(block.offsets, starts)
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(block.data)]])
@@ -184,5 +189,6 @@ def _cut(block: Block, notes: pa.Table, runs: Callable[[Block, pa.Table], Runs])
             "n_bytes": np.diff(block.offsets),
             "kept": arrays.binary_array(kept, block.offsets - arrays.offsets_of(ends - starts)[first_runs]),
             "removed": arrays.list_array(removed, first_runs),
+            **{name: figure(block, notes) for name, figure in figures.items()},
         }
     )

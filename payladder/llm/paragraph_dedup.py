@@ -61,9 +61,12 @@ class ParagraphDedup:
             raise ValueError("A paragraph must hold at least one shingle")
 
     def removals(self, docs: DataFrame) -> DataFrame:
-        """Per input row: ``doc_id``, the remaining ``text``, the original ``n_bytes`` and the ``removed`` runs."""
+        """Per input row: ``doc_id``, the remaining ``text``, the original ``n_bytes`` and the ``removed`` runs.
+
+        ``paragraph_bytes`` of those lay in repeated paragraphs. The rest were verbatim runs within other paragraphs.
+        """
         cut = self._cut(docs.select("doc_id", "text"))
-        return cut.selectExpr("document.doc_id", "CAST(kept AS STRING) AS text", "n_bytes", "removed")
+        return cut.selectExpr("document.doc_id", "STRING(kept) AS text", "n_bytes", "removed", "paragraph_bytes")
 
     def clean(self, docs: DataFrame) -> DataFrame:
         """``docs`` with all their columns and the remaining ``text``. A document that loses every word goes."""
@@ -80,7 +83,7 @@ class ParagraphDedup:
         paragraphs = self._repeated_paragraphs(suspects.where("first_word IS NULL"))
         anchored = suspects.where("first_word IS NOT NULL").select("block", "first_word", "passages")
         passages = blocks.shared(blocks.apply_with(anchored, self._mention_passages, MENTIONS))
-        return blocks.cut(stack([paragraphs, passages]), self._removed_runs)
+        return blocks.cut(stack([paragraphs, passages]), self._removed_runs, paragraph_bytes=_paragraph_bytes)
 
     def _repeated_paragraphs(self, paragraphs: DataFrame) -> DataFrame:
         # Identical paragraphs are compared only once, under the address of one of them.
@@ -277,6 +280,11 @@ class _Words:
         return {"start": self.starts[firsts], "end": np.minimum(next_words, text_ends)}
 
 
+def _paragraph_bytes(block: Block, notes: pa.Table) -> np.ndarray:
+    starts, ends = block.runs(notes.select(["start", "end"]).drop_null())
+    return np.diff(arrays.offsets_of(ends - starts)[starts.searchsorted(block.offsets)])
+
+
 def _spare_line_breaks(block: Block, words: _Words, starts: np.ndarray, ends: np.ndarray) -> Runs:
     """Let a run that starts within a line take the white space before it, not that after it."""
     word_ends = np.append(0, words.ends)

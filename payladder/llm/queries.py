@@ -82,6 +82,7 @@ def substring_dedup(spark: SparkSession, location: str) -> DataFrame:
         "n_bytes",
         "n_bytes - octet_length(text) AS n_removed",
         "CAST(size(removed) AS BIGINT) AS n_spans",
+        "paragraph_bytes",
     )
 
 

@@ -72,6 +72,8 @@ def test_what_is_left_of_each_text(spark):
         6: rows[5][1],
         7: "",
     }
+    by_paragraph = ParagraphDedup().removals(docs).where("paragraph_bytes > 0").select("doc_id", "paragraph_bytes")
+    assert dict(by_paragraph.collect()) == {2: len(edited(shared, 20).encode()) + 1, 4: len(rows[3][1].encode())}
 
 
 def test_crowded_buckets_and_odd_rows(spark):
