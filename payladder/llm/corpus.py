@@ -7,13 +7,16 @@ after all others. Operators read only the columns they need, so other columns ca
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from payladder.functions.expressions import literal, with_columns
 from payladder.relational.blocks import in_blocks
+from payladder.sources.files import OwnFolder
 from payladder.sources.scratch import scratch_folder
 
 WORD = literal(r"[^\x20\x09-\x0D]+")
@@ -26,6 +29,7 @@ _LEAN_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+_STEP_FOLDER: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -51,13 +55,27 @@ def lean(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(key, old)
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, **options: int) -> DataFrame:
     """Write ``rows`` under ``spark.checkpoint.dir`` and read them back, so that no lost executor can change them."""
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    with lean(spark):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, f"{_STEP_FOLDER.get() or scratch_folder(spark)}/rows-{uuid4().hex}", options)
+
+
+def chain(docs: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the ``steps`` in turn and store each result. The tables that led to it are then removed."""
+    spark, earlier = docs.sparkSession, []
+    root = scratch_folder(spark)
+    for step in steps:
+        working, result = OwnFolder(spark, root, "working"), OwnFolder(spark, root, "result")
+        outer = _STEP_FOLDER.set(working.path)
+        try:
+            docs = _written(step(docs), f"{result.path}/rows", {})
+        finally:
+            _STEP_FOLDER.reset(outer)
+        for folder in (working, *earlier):
+            folder.remove()
+        earlier = [result]
+    return docs
 
 
 def task_count(spark: SparkSession, work: int | None, per_task: int) -> int:
@@ -83,3 +101,9 @@ def with_rank(rows: DataFrame, order: list[str], name: str) -> DataFrame:
     """Add ``name``: each row's place, from 0, when all are sorted by the ``order`` columns."""
     blocked = with_columns(in_blocks(rows, [], order), _all="0")
     return running_total(blocked, "_all", "block", ", ".join(order), "1", name).drop("_all", "block")
+
+
+def _written(rows: DataFrame, path: str, options: dict[str, int]) -> DataFrame:
+    with lean(rows.sparkSession):
+        rows.write.options(**options).parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,9 +1,11 @@
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 import corpus_pipeline
-from payladder.llm.corpus import store
+from payladder.llm.corpus import chain, store
 from tests.llm.texts import documents, edited, odd_rows, prose, words_of
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -64,6 +66,19 @@ def test_each_stage_takes_odd_rows(spark, folder, name, at_least, at_most):
     assert Counter(at_least) <= kept <= Counter(at_most)
 
 
+def test_a_chain_keeps_only_its_input_and_its_last_result_on_disk(spark):
+    tables = []
+
+    def doubled(rows):
+        tables.extend([rows, store(rows.selectExpr("2 * id AS id"))])
+        return tables[-1]
+
+    result = chain(store(spark.range(3)), [doubled, doubled])
+
+    assert sorted(row.id for row in result.collect()) == [0, 4, 8]
+    assert [Path(urlparse(rows.inputFiles()[0]).path).exists() for rows in tables] == [True, False, False, False]
+
+
 def test_an_empty_table_passes_through(spark, folder):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{folder}/documents.parquet")
 
