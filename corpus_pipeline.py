@@ -7,11 +7,13 @@ length are read whole, and an empty table passes through every stage.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payladder.llm import queries
-from payladder.llm.corpus import read_table, store
+from payladder.llm.corpus import chain, read_table
 from payladder.llm.importance import ImportanceResampler
 from payladder.llm.packing import pack_documents
 from payladder.llm.paragraph_dedup import ParagraphDedup
@@ -73,7 +75,4 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written under ``spark.checkpoint.dir`` and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return chain(read_table(spark, sf_dir, "documents"), (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES))
