@@ -32,6 +32,8 @@ from payladder.llm.workers import Batches, map_batches
 _TASKS_PER_SWEEP = 1024
 # A sequence id holds its task above this many bits, and is odd if it was made from what tasks left over.
 _LOCAL_BITS = 36
+# These let the search for unfinished sequences skip all of a file but its end.
+_SHORT_PAGES = {"parquet.page.row.count.limit": 256}
 _PIECE = ("doc_id", "doc_tokens", "start", "length", "loss_tokens", "ids")
 _PLACED = (
     "doc_id bigint, doc_tokens bigint, start bigint, length bigint, loss_tokens bigint, ids binary, "
@@ -75,7 +77,7 @@ class VectorPacker:
         texts = examples.select(F.col("doc_id").cast("long"), prompts.cast("binary"), F.expr(TEXT).cast("binary"))
         cutting = partial(self._pieces, encoder=encoder, end_id=end_id)
         packed = map_batches(texts.toDF("doc_id", "prompt", "text"), lambda rows: self._pack(cutting(rows)), _PLACED)
-        packed = store(with_columns(packed, ids_crc32="crc32(ids)"))
+        packed = store(with_columns(packed, ids_crc32="crc32(ids)"), **_SHORT_PAGES)
 
         sweep = F.expr(f"shiftright(sequence_id, {_LOCAL_BITS}) DIV {_TASKS_PER_SWEEP}")
         left_over = packed.where("unfinished").repartition(sweep).sortWithinPartitions("sequence_id", "offset")
