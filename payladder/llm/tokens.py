@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from payladder.llm import arrays
 
 _MEMORY_BYTES = 48 << 20
+_SPLIT_AT_ONCE = 5 << 20
 _ENCODED_AT_ONCE = 1 << 17
 _BEFORE, _BETWEEN = 1, 2
 _WORD_AWARE_OPTIONS = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges", "fuse_unk")
@@ -43,16 +44,25 @@ class WordwiseEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` end to end, and their offsets."""
         data, offsets = arrays.byte_view(texts)
+        step = len(data) // (len(data) // _SPLIT_AT_ONCE + 1) + 1
         opens = np.zeros(len(data) + 1, bool)
-        pairs = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        opens[:-2] = pairs == _BEFORE
-        opens[1:-1] |= pairs == _BETWEEN
         opens[offsets] = True
-        bounds = opens.nonzero()[0]
-
-        words = arrays.binary_array(data, bounds).dictionary_encode()
-        ids, counts = arrays.list_view(self._ids_of(words.dictionary).take(words.indices))
-        return ids, arrays.offsets_of(counts)[bounds.searchsorted(offsets)]
+        for start in range(0, len(data), step):
+            some = data[start : start + step + 1]
+            pairs = self._cuts[some[:-1].astype(np.uint16) << 8 | some[1:]]
+            opens[start : start + len(pairs)] |= pairs == _BEFORE
+            opens[start + 1 : start + len(some)] |= pairs == _BETWEEN
+
+        parts, ids_before, start = [np.empty(0, np.uint32)], np.zeros_like(offsets), 0
+        while start < len(data):
+            end = min(start + step, len(data))
+            bounds = opens[start : end + opens[end:].argmax() + 1].nonzero()[0]
+            words = arrays.binary_array(data[start:], bounds).dictionary_encode()
+            ids, counts = arrays.list_view(self._ids_of(words.dictionary).take(words.indices))
+            parts.append(ids)
+            ids_before += arrays.offsets_of(counts)[bounds.searchsorted(np.minimum(offsets - start, bounds[-1]))]
+            start += bounds[-1]
+        return np.concatenate(parts), ids_before
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:

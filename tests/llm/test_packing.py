@@ -77,6 +77,16 @@ def test_encoding_word_by_word_changes_no_id(encoder, tokenizer, texts):
     assert encoded(encoder, texts) == expected
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=5), st.integers(1, 20))
+def test_splitting_a_few_bytes_at_a_time_changes_no_id(encoder, texts, at_once):
+    expected = encoded(encoder, texts)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tokens, "_SPLIT_AT_ONCE", at_once)
+        assert encoded(encoder, texts) == expected
+
+
 def test_unspaced_scripts_are_encoded_in_short_pieces_with_the_same_ids(definition, tokenizer, monkeypatch):
     characters = [*map(chr, [*range(0x3000, 0x3100), *range(0x4E00, 0x4F00)]), *"'sa1é🙂\xa0\u2003"]
     text = "".join(np.random.default_rng(1).choice(characters, 100_000))
