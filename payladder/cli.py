@@ -211,6 +211,11 @@ def account(args: Namespace) -> None:
         print(json.dumps({name: [row.asDict() for row in rows.collect()]}, default=str))
 
 
+def explain_restatement(args: Namespace) -> None:
+    """Show which components of whose pay have changed since a version."""
+    _show(payroll.explain_restatement(_warehouse(args), args.version), args)
+
+
 def suggest_fixes(args: Namespace) -> None:
     """Write likely mappings for unknown emails and task names as comma-separated files, for review."""
     for spec, rows in zip(_FIXES, mapping_fixes.suggest_mapping_fixes(*_ends(args)), strict=True):
@@ -316,6 +321,7 @@ _COMMANDS: list[tuple[Callable[[Namespace], None], str, str]] = [
     (restate, "warehouse", "run-time plan calendar-targets"),
     (run_payroll, "landing warehouse", "run-time plan calendar-targets channels"),
     (account, "warehouse consultant-id", "year quarter"),
+    (explain_restatement, "warehouse version", "output"),
     (suggest_fixes, "landing warehouse output", ""),
     (apply_fixes, "warehouse fixes", "run-time output"),
     (history, "warehouse", ""),

@@ -31,7 +31,7 @@ def unneeded_files(warehouse: Warehouse, oldest_version: int) -> list[str]:
     Nothing is deleted here. Hand the list to the storage's own expiry once no reader or restore needs those versions.
     What a running job is writing belongs to no version, and so is never listed.
     """
-    latest = warehouse.as_of().snapshot.version
+    latest = warehouse.version
     if not 0 <= oldest_version <= latest:
         raise ValueError(f"{warehouse.location} has no version {oldest_version}")
     unneeded = set()

@@ -18,7 +18,7 @@ from payladder.jobs.upkeep import refresh_warehouse
 from payladder.operators import accounts
 from payladder.periods import Period, as_periods
 from payladder.plans import Plan
-from payladder.sources import Landing, Warehouse
+from payladder.sources import Landing, Table, Warehouse
 from payladder.sources.schemas import PAYROLL_BALANCES, PAYROLL_LEDGER, RESULTS
 from payladder.sources.scratch import cached
 
@@ -67,8 +67,8 @@ def post_results(warehouse: Warehouse, run_time: datetime | None = None) -> Payr
         results, ledger, balances = map(draft.table, (RESULTS, PAYROLL_LEDGER, PAYROLL_BALANCES))
         noted = ledger.notes()
         posted = {Period(year, quarter): files for year, quarter, files in noted.get("posted", [])}
-        current = results.fingerprints(results.periods())
-        changed = sorted({period for period, _ in posted.items() ^ current.items()}, key=str)
+        current = _fingerprints(results)
+        changed = _differing(posted, current)
         if noted and noted["run_time"] == stamp and not changed:
             return PayrollRun(noted["run_number"], [], 0)
 
@@ -94,3 +94,18 @@ def account_of(warehouse: Warehouse, consultant_id: str, period: Period | None =
     results = version.read(RESULTS, period).where(f"consultant_id = {literal(consultant_id)}")
     postings = postings_of(version, consultant_id, period)
     return results.orderBy("year", "quarter"), postings.orderBy("run_number", "year", "quarter")
+
+
+def explain_restatement(warehouse: Warehouse, since_version: int) -> DataFrame:
+    """Which components of whose pay have changed since a version. Only periods that were rewritten are read."""
+    before, after = (warehouse.as_of(version).table(RESULTS) for version in (since_version, None))
+    periods = as_periods(warehouse.spark, _differing(_fingerprints(before), _fingerprints(after)))
+    return accounts.component_changes(before.read_or_empty(periods), after.read_or_empty(periods))
+
+
+def _fingerprints(results: Table) -> dict[Period, str]:
+    return results.fingerprints(results.periods())
+
+
+def _differing(old: dict[Period, str], new: dict[Period, str]) -> list[Period]:
+    return sorted({period for period, _ in old.items() ^ new.items()}, key=str)

@@ -38,7 +38,7 @@ def restore_table(warehouse: Warehouse, spec: TableSpec, version: int) -> int:
     next load brings that in again, and results that were calculated from it show as out of date.
     """
     warehouse.table(spec).restore(version)
-    return warehouse.as_of().snapshot.version
+    return warehouse.version
 
 
 def version_totals(warehouse: Warehouse, versions: Iterable[int] | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def version_totals(warehouse: Warehouse, versions: Iterable[int] | None = None)
 
     This shows at a glance which load has lost or doubled something. A state that several versions share is read once.
     """
-    numbers = range(warehouse.as_of().snapshot.version + 1) if versions is None else versions
+    numbers = range(warehouse.version + 1) if versions is None else versions
     states = defaultdict(dict)
     for number in numbers:
         for table in map(warehouse.as_of(number).table, _CONTROL_TOTALS):

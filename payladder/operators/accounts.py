@@ -1,12 +1,13 @@
-"""From results to payroll postings, in whole cents."""
+"""From results to payroll postings, in whole cents, and back to the components that explain them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from payladder.functions.exact import CENTS_PER_DOLLAR, cents, dollars, money
-from payladder.functions.expressions import named
+from payladder.functions.exact import CENTS_PER_DOLLAR, cents, dollars, double, money
+from payladder.functions.expressions import literal, named
 from payladder.operators.measures import CONSULTANT_PERIOD
+from payladder.operators.payouts import COMPONENTS
 from payladder.periods import PERIOD
 from payladder.relational.grouping import tally
 
@@ -37,3 +38,21 @@ def postings(differences: DataFrame, balances: DataFrame, run_number: int) -> Da
     return differences.join(balances, "consultant_id").select(
         *named(run_number=f"{run_number:d}L"), "consultant_id", *PERIOD, *amounts, "balance"
     )
+
+
+def component_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row for each component of a consultant's pay in a period that differs between two sets of results.
+
+    Amounts are summed over the consultant's rows and left unrounded. Rows without a total are not paid and count as
+    nothing, so a consultant's changes add up to their posting but for its rounding.
+    """
+
+    def amounts(results: DataFrame, side: str) -> DataFrame:
+        paid = results.where("consultant_id IS NOT NULL AND total_bonus IS NOT NULL")
+        return paid.select(*CONSULTANT_PERIOD, *named(**{f"{side}_{name}": money(name) for name in COMPONENTS}))
+
+    pairs = ", ".join(f"{literal(name)}, nvl(old_{name}, 0), nvl(new_{name}, 0)" for name in COMPONENTS)
+    totals = tally(CONSULTANT_PERIOD, amounts(before, "old"), amounts(after, "new"))
+    components = totals.selectExpr(*CONSULTANT_PERIOD, f"stack({len(COMPONENTS)}, {pairs}) AS (component, old, new)")
+    shown = named(amount_before=double("old"), amount_after=double("new"), change=double("new - old"))
+    return components.where("old <> new").select("consultant_id", *PERIOD, "component", *shown)

@@ -146,19 +146,30 @@ def payroll_ledger(
     plan: Plan = DEFAULT_PLAN,
 ) -> DataFrame:
     """The payroll ledger: what was due at first, and the back pay and clawbacks that each refresh has posted since."""
-    sandbox = Warehouse(spark, location).sandbox(borrow=[ROSTER, ASSIGNMENTS, CALENDAR], copy=[DEALS, HOURS, SURVEYS])
+    sandbox = _with_own_facts(spark, location)
     for run_time in (None, *run_times):
         payroll.run_payroll(Landing(spark, location), sandbox, run_time, plan)
     return payroll.postings_of(sandbox, consultant_id)
 
 
+def explain_restatement(
+    spark: SparkSession, location: str, run_time: datetime = CLOSE_TIME, plan: Plan = DEFAULT_PLAN
+) -> DataFrame:
+    """Why pay moves when the feeds are taken in: each changed component per consultant and period, before and after."""
+    sandbox = _with_own_facts(spark, location)
+    calculation.calculate_bonuses(sandbox, None, run_time, plan)
+    calculated = sandbox.version
+    upkeep.refresh_warehouse(Landing(spark, location), sandbox, run_time)
+    return payroll.explain_restatement(sandbox, since_version=calculated)
+
+
 def rollback_load(spark: SparkSession, location: str, run_date: date = CLOSE_DATE) -> DataFrame:
     """Control totals of every version in a recovery drill, where a load wipes the deal history and is taken back.
 
     Hours and surveys are loaded before that is noticed, and stay. One more load, which would have added every time
     entry a second time, is abandoned after it has written its rows.
     """
-    landing, sandbox = Landing(spark, location), Warehouse(spark, location).sandbox(copy=[DEALS, HOURS, SURVEYS])
+    landing, sandbox = Landing(spark, location), _with_own_facts(spark, location)
     loads.sync_deals(landing, sandbox, run_date)
     loads.upsert_time_entries(landing, sandbox)
     with sandbox.trial() as trial:
@@ -193,3 +204,7 @@ def export_advisor_profiles(spark: SparkSession, location: str, plan: Plan = DEF
     sandbox.table(RESULTS).replace(Results(spark, location, plan).recent())
     profiles.export_advisor_profiles(sandbox, sandbox.location, plan)
     return profiles.summarize_profiles(profiles.read_advisor_profiles(spark, sandbox.location))
+
+
+def _with_own_facts(spark: SparkSession, location: str) -> Warehouse:
+    return Warehouse(spark, location).sandbox(borrow=[ROSTER, ASSIGNMENTS, CALENDAR], copy=[DEALS, HOURS, SURVEYS])

@@ -28,8 +28,6 @@ FROM (
     FROM (
         WITH deals_report AS (FROM refreshed_deals), consultant_report AS (FROM refreshed_hours),
              customer_satisfaction AS (FROM refreshed_ratings)
-        SELECT consultant_id, plan_type, year, quarter, company_booking_total, recurring_business_pct, individual_tcv,
-               project_hours, total_quarter_hours, customer_satisfaction_score, total_bonus
         FROM {{ quarterly_bonuses }}
     )
 )

@@ -41,6 +41,11 @@ class Warehouse:
     borrowed: Mapping[TableSpec, Table] = field(default_factory=dict)
     snapshot: Snapshot | None = None
 
+    @property
+    def version(self) -> int:
+        """The version that a read would see now, or -1 before the first."""
+        return self.as_of().snapshot.version
+
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, self.location, spec, self.snapshot)
 

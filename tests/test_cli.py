@@ -88,6 +88,7 @@ def test_payroll_reviewed_fixes_and_a_restore(spark, run, tmp_path):
     jobs = [json.loads(line)["job"] for line in run(f"history {warehouse}").splitlines()]
     assert jobs[1:] == ["payroll without feeds", "payroll", "apply mapping fixes", "restore to version 2", "restate"]
     assert "ATLAS" in run(f"read-table {warehouse} --table consultant_report --version 3")
+    assert "efficiency_bonus" in run(f"explain-restatement {warehouse} --version 3")
     assert "120.0" in run(f"version-totals {warehouse} --version 2")
     results, postings = map(json.loads, run(f"account {warehouse} --consultant-id ANA").splitlines())
     assert results["results"][0]["total_bonus"] == postings["postings"][0]["balance"] == 250

@@ -74,6 +74,10 @@ def test_runs_post_back_pay_and_clawbacks_once_through_stops_and_repeats(landing
 
     assert bag(payroll.postings_of(warehouse)) == Counter(LEDGER)
     assert rows_of(warehouse.read(PAYROLL_BALANCES)) == [("SELLER", 1_700)]
+    assert bag(payroll.explain_restatement(warehouse, versions[-1].version)) == {
+        ("SELLER", 2025, 1, "individual_commission", 600, 0, -600): 1,
+        ("SELLER", 2025, 2, "individual_commission", 500.005, 700, 199.995): 1,
+    }
 
 
 def test_repeated_rows_are_summed_before_rounding_and_an_emptied_period_is_reversed(spark, tmp_path):
