@@ -25,6 +25,8 @@ TAIL_ROWS = 10_000
 MAX_PROBES = 20_000
 
 _GROWTH = 2
+# Beyond the first few, planning one more probe takes as long as scanning this many entries.
+_CHEAP_PROBES, _ROWS_PER_PROBE = 2_000, 5_000
 _PROBES_PER_SCAN = 500
 # Spark hands Parquet a longer list in a form that prunes only by its least and greatest value.
 _PUSHED_LIST = 10
@@ -75,7 +77,8 @@ class IdIndex:
 
     def candidates(self, ids: DataFrame) -> list[DataFrame]:
         """Live entries, among which are all those of the wanted ``ids``."""
-        worthwhile = min(MAX_PROBES, max((run["rows"] for run in self.runs), default=0) // PAGE_ROWS)
+        rows = sum(run["rows"] for run in self.runs)
+        worthwhile = min(MAX_PROBES, rows // PAGE_ROWS, _CHEAP_PROBES + rows // _ROWS_PER_PROBE)
         distinct = ids.where("id IS NOT NULL").distinct().limit(worthwhile + 1)
         wanted = sorted(row.id for row in distinct.collect()) if self.runs else []
         if not wanted:
