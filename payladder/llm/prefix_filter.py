@@ -16,21 +16,23 @@ from payladder.relational.grouping import stack
 from payladder.relational.joins import lookup
 
 _ENTRY = ("bucket", "member", "probing", "needed")
+# Counting a member's elements shuffles about as much as seating it in this many tiles.
+_CHUNKS_WORTH_COUNTING = 8
 
 
 def split_crowds(entries: DataFrame, sets: DataFrame, chunk_size: int) -> DataFrame:
-    """``entries`` in finer buckets, wherever more than ``chunk_size`` are probing and splitting saves work.
+    """``entries`` in finer buckets, wherever that takes less work than comparing them in tiles of ``chunk_size``.
 
     An entry has a ``bucket``, a ``member``, whether it is ``probing``, and how many elements it has ``needed`` in
     common with any partner. ``sets`` has each member's ``elements``. Two members with that many in common, of which
     one probes, still share a bucket afterwards.
     """
     seats = named(probes="count_if(probing)", seats=f"count(*) * ceil(count_if(probing) / {chunk_size:d})")
-    entries, settled, traits = entries.select(*_ENTRY), [], None
-    while not (crowded := store(entries.groupBy("bucket").agg(*seats).where(f"probes > {chunk_size:d}"))).isEmpty():
+    entries, settled, traits, most = entries.select(*_ENTRY), [], None, _CHUNKS_WORTH_COUNTING * chunk_size
+    while not (crowded := store(entries.groupBy("bucket").agg(*seats).where(f"probes > {most:d}"))).isEmpty():
         crowd = lookup(entries, crowded.select("bucket"), ["bucket"], "semi")
         if traits is None:
-            traits = store(_traits(sets.join(crowd.select("member").distinct(), "member")))
+            traits, most = store(_traits(sets.join(crowd.select("member").distinct(), "member"))), chunk_size
         parts = store(_prefixes(crowd.join(traits, "member")))
         meetings = store(parts.groupBy("bucket", "trait").agg(*seats).where("seats > 1"))
         savings = stack([crowded, with_columns(meetings, seats="-seats")]).groupBy("bucket")
