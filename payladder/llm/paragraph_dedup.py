@@ -3,12 +3,15 @@
 Paragraphs that agree in a band of their MinHash signatures are compared by the exact Jaccard similarity of their
 word shingles. Verified links are closed into components, and each component stays in its earliest document only.
 
-A passage pasted into the middle of a paragraph leaves that paragraph unlike any other. An exact check therefore
-follows, which removes long verbatim runs of words wherever they start and end.
+A passage pasted into the middle of a paragraph leaves that paragraph unlike any other. Texts are therefore also cut
+into overlapping passages, one from every word on, whose MinHash values are sliding minima over the same shingles.
+Passages that collide are verified at an edit distance of zero, since any slack would eat into the words around them.
+Equal passages agree in every band, so a single one finds them all.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from math import ceil, log
@@ -57,8 +60,8 @@ class ParagraphDedup:
     block_bytes: int = BLOCK_BYTES
 
     def __post_init__(self) -> None:
-        if not 0 < self.shingle_words <= self.min_words:
-            raise ValueError("A paragraph must hold at least one shingle")
+        if not 0 < self.shingle_words <= min(self.min_words, self.passage_words):
+            raise ValueError("A paragraph and a passage must each hold at least one shingle")
 
     def removals(self, docs: DataFrame) -> DataFrame:
         """Per input row: ``doc_id``, the remaining ``text``, the original ``n_bytes`` and the ``removed`` runs.
@@ -77,12 +80,12 @@ class ParagraphDedup:
     def _cut(self, docs: DataFrame) -> DataFrame:
         """Paragraphs and passages are sought in the same passes, since splitting the texts into words costs most."""
         blocks = Blocks.of(docs, self.block_bytes)
-        collisions = blocks.shared(blocks.apply(self._mention_bands_and_anchors, MENTIONS))
+        collisions = blocks.shared(blocks.apply(self._mention_bands, MENTIONS))
         suspects = store(with_columns(blocks.apply_with(collisions, self._suspects, _SUSPECTS), digest=_CONTENT_ID))
 
         paragraphs = self._repeated_paragraphs(suspects.where("first_word IS NULL"))
-        anchored = suspects.where("first_word IS NOT NULL").select("block", "first_word", "passages")
-        passages = blocks.shared(blocks.apply_with(anchored, self._mention_passages, MENTIONS))
+        colliding = suspects.where("first_word IS NOT NULL").select("block", "first_word", "passages")
+        passages = blocks.shared(blocks.apply_with(colliding, self._mention_passages, MENTIONS))
         return blocks.cut(stack([paragraphs, passages]), self._removed_runs, paragraph_bytes=_paragraph_bytes)
 
     def _repeated_paragraphs(self, paragraphs: DataFrame) -> DataFrame:
@@ -144,34 +147,53 @@ class ParagraphDedup:
         seats = with_columns(seats, task=f"CAST(pmod(meeting, {tasks}) AS INT)")
         return map_tasks([seats], "task", tasks, self._verify, LINKS)
 
-    def _band_keys(self, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    @property
+    def _banding(self) -> tuple[int, int]:
+        return tune_bands(self.similarity, self.recall, self.max_hashes)
+
+    def _permuted(self, shingles: np.ndarray, band: int) -> Iterator[np.ndarray]:
+        """The 32-bit ``shingles`` under each hash function of one band."""
+        _, rows = self._banding
+        factors = arrays.mix(np.arange(band * rows, (band + 1) * rows, dtype=np.uint64) + 1).astype(np.uint32) | 1
+        return (shingles * factor for factor in factors)
+
+    def _paragraph_keys(self, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The paragraphs as ranges of words, and their keys [paragraph, band]."""
         long = np.diff(words.lines) >= self.min_words
         firsts, ends = words.lines[:-1][long], words.lines[1:][long]
         shingles = np.append(arrays.gram_hashes(words.hashes, self.shingle_words).astype(np.uint32), np.uint32(0))
         bounds = np.column_stack([firsts, ends - self.shingle_words + 1]).ravel()
-        bands, rows = tune_bands(self.similarity, self.recall, self.max_hashes)
-        factors = arrays.mix(np.arange(1, bands * rows + 1, dtype=np.uint64)).astype(np.uint32) | 1
-        keys = np.tile(np.arange(bands, dtype=np.uint64) * arrays.ODD, (len(firsts), 1))
-        for index, factor in enumerate(factors):
-            band = index // rows
-            keys[:, band] = arrays.mix(keys[:, band] + np.minimum.reduceat(shingles * factor, bounds)[::2])
-        return firsts, ends, keys
-
-    def _mention_bands_and_anchors(self, block: Block) -> pa.Table:
+        keys = [
+            _band_key(band, (np.minimum.reduceat(values, bounds)[::2] for values in self._permuted(shingles, band)))
+            for band in range(self._banding[0])
+        ]
+        return firsts, ends, np.column_stack(keys)
+
+    def _passage_keys(self, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Runs of passages that have the same band, as ranges of their first words, and its key.
+
+        That band is the one after the paragraphs' last, so that no passage collides with the paragraph around it.
+        """
+        band, width = self._banding[0], self.passage_words - self.shingle_words + 1
+        shingles = arrays.gram_hashes(words.hashes, self.shingle_words).astype(np.uint32)
+        minima = [arrays.sliding_min(values, width) for values in self._permuted(shingles, band)]
+        firsts, ends = arrays.windows_within(arrays.run_offsets(*minima), words.texts, self.passage_words)
+        return firsts, ends, _band_key(band, (least[firsts] for least in minima))
+
+    def _mention_bands(self, block: Block) -> pa.Table:
         words = _Words(block.data, block.offsets)
-        (_, _, bands), (firsts, _, anchors) = self._band_keys(words), self._anchors(words)
+        (_, _, bands), (firsts, _, passages) = self._paragraph_keys(words), self._passage_keys(words)
         paragraphs, documents = np.arange(len(bands)).repeat(bands.shape[1]), arrays.owners(words.texts, firsts)
-        return block.mention(np.append(bands, anchors), np.append(paragraphs, documents))
+        return block.mention(np.append(bands, passages), np.append(paragraphs, documents))
 
     def _suspects(self, block: Block, replies: pa.Table) -> pa.Table:
-        """Rows of two kinds: paragraphs with a shared band, and runs of passages with a shared anchor."""
+        """Rows of two kinds: paragraphs with a shared band, and runs of passages with one."""
         words, shared = _Words(block.data, block.offsets), SharedKeys(replies)
-        kinds = [self._colliding(block, words, shared), self._anchored(block, words, shared)]
+        kinds = [self._colliding_paragraphs(block, words, shared), self._colliding_passages(block, words, shared)]
         return pa.concat_tables(kinds, promote_options="default").combine_chunks()
 
-    def _colliding(self, block: Block, words: _Words, shared: SharedKeys) -> pa.Table:
-        firsts, ends, keys = self._band_keys(words)
+    def _colliding_paragraphs(self, block: Block, words: _Words, shared: SharedKeys) -> pa.Table:
+        firsts, ends, keys = self._paragraph_keys(words)
         found, _ = shared.find(keys.ravel())
         runs = arrays.run_offsets(found // keys.shape[1])
         chosen = found[runs[:-1]] // keys.shape[1]
@@ -215,24 +237,17 @@ class ParagraphDedup:
                 links.append(spanning_links(members[low + first], members[low + second]))
         return pa.Table.from_batches(links, pa.schema({"a": pa.int64(), "b": pa.int64()})).combine_chunks()
 
-    def _anchors(self, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Runs of passages that have the same least-hashing half, as ranges of their first words, and its key."""
-        half = ceil(self.passage_words / 2)
-        least = arrays.sliding_min(arrays.gram_hashes(words.hashes, half), self.passage_words - half + 1)
-        firsts, ends = arrays.windows_within(arrays.run_offsets(least), words.texts, self.passage_words)
-        return firsts, ends, arrays.mix(least[firsts])
-
-    def _anchored(self, block: Block, words: _Words, shared: SharedKeys) -> pa.Table:
-        """Runs of ``passages``, each starting a word after the last, whose anchor is shared. No other can repeat."""
-        firsts, ends, keys = self._anchors(words)
+    def _colliding_passages(self, block: Block, words: _Words, shared: SharedKeys) -> pa.Table:
+        """Runs of ``passages``, each starting a word after the last, whose band is shared. No other can repeat."""
+        firsts, ends, keys = self._passage_keys(words)
         found, _ = shared.find(keys)
         firsts, before = firsts[found], arrays.offsets_of((ends - firsts)[found])
         runs = arrays.run_offsets(firsts - before[:-1])
         return block.table(first_word=firsts[runs[:-1]], passages=np.diff(before[runs]))
 
-    def _mention_passages(self, block: Block, anchored: pa.Table) -> pa.Table:
+    def _mention_passages(self, block: Block, colliding: pa.Table) -> pa.Table:
         words = _Words(block.data, block.offsets)
-        places = arrays.ranges(anchored["first_word"].to_numpy(), anchored["passages"].to_numpy())
+        places = arrays.ranges(colliding["first_word"].to_numpy(), colliding["passages"].to_numpy())
         documents = arrays.owners(words.texts, places)
         passages = arrays.gram_hashes(words.hashes, self.passage_words)[places]
         return block.mention(passages, documents, block.seniority[documents])
@@ -280,6 +295,13 @@ class _Words:
         return {"start": self.starts[firsts], "end": np.minimum(next_words, text_ends)}
 
 
+def _band_key(band: int, minima: Iterable[np.ndarray]) -> np.ndarray:
+    key = np.array([band], np.uint64) * arrays.ODD
+    for least in minima:
+        key = arrays.mix(key + least)
+    return key
+
+
 def _paragraph_bytes(block: Block, notes: pa.Table) -> np.ndarray:
     starts, ends = block.runs(notes.select(["start", "end"]).drop_null())
     return np.diff(arrays.offsets_of(ends - starts)[starts.searchsorted(block.offsets)])

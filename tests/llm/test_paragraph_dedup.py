@@ -76,6 +76,20 @@ def test_what_is_left_of_each_text(spark):
     assert dict(by_paragraph.collect()) == {2: len(edited(shared, 20).encode()) + 1, 4: len(rows[3][1].encode())}
 
 
+def test_passages_pasted_into_lines_go_at_any_place_and_spare_the_words_around_them(spark):
+    passages = {seed: prose(seed, 45 + seed % 20) for seed in range(200)}
+    around = {seed: (f"{prose(1000 + seed, seed % 70)} open", f"close {prose(2000 + seed, 60)}") for seed in passages}
+    sources = [(seed, f"{prose(3000 + seed, 60)} {passage}") for seed, passage in passages.items()]
+    pasted = [(1000 + seed, f" {passage} ".join(around[seed])) for seed, passage in passages.items()]
+
+    left = dict(ParagraphDedup().removals(documents(spark, sources + pasted)).select("doc_id", "text").collect())
+
+    cut = {1000 + seed: " ".join(around[seed]) for seed, passage in passages.items() if len(words_of(passage)) >= 50}
+    assert left == dict(sources + pasted) | cut
+    with pytest.raises(ValueError, match="at least one shingle"):
+        ParagraphDedup(passage_words=4)
+
+
 def test_crowded_buckets_and_odd_rows(spark):
     template, boilerplate = prose(1, 45), prose(2, 40)
     rows = [(500 - seed, edited(template, seed % 5, word=f"w{seed}")) for seed in range(60)]
