@@ -13,7 +13,8 @@ from payladder.jobs.parallel import run_together
 from payladder.relational.grouping import stack
 from payladder.sources import BatchRefused, Table, Warehouse
 from payladder.sources.delimited import read_delimited
-from payladder.sources.files import same_place
+from payladder.sources.files import listing, same_place
+from payladder.sources.history import digest
 from payladder.sources.schemas import INPUTS, RESULTS
 
 
@@ -56,11 +57,20 @@ def describe_tables(warehouse: Warehouse) -> DataFrame:
     return stack(profiles)
 
 
-def insert_text_rows(table: Table, path: str, line_end: str = "\n") -> None:
-    """Append headerless comma-separated files by position. One bad line refuses the whole batch."""
-    try:
-        table.append(read_delimited(table.spark, path, table.spec.schema, line_end=line_end))
-    except (Py4JJavaError, PySparkException) as error:
-        if "MALFORMED_RECORD_IN_PARSING" not in str(error):
-            raise
-        raise BatchRefused(f"{table.spec.name}: a line in {path} has a wrong number or type of values") from error
+def insert_text_rows(table: Table, path: str, line_end: str = "\n") -> bool:
+    """Append headerless comma-separated files by position. One bad line refuses the whole batch.
+
+    The same files, unchanged, are appended only once, so a stopped run can be repeated. Returns whether they were new.
+    """
+    batch = digest(listing(table.spark, path))
+    with table.change("insert text") as draft:
+        if batch in (inserted := draft.notes().get("inserted", [])):
+            return False
+        try:
+            draft.append(read_delimited(table.spark, path, table.spec.schema, line_end=line_end))
+        except (Py4JJavaError, PySparkException) as error:
+            if "MALFORMED_RECORD_IN_PARSING" not in str(error):
+                raise
+            raise BatchRefused(f"{table.spec.name}: a line in {path} has a wrong number or type of values") from error
+        draft.note(inserted=[*inserted, batch])
+    return True

@@ -216,3 +216,14 @@ def test_one_bad_line_refuses_a_whole_batch_of_text(spark, tmp_path):
             insert_text_rows(table, str(tmp_path / f"{number}.csv"))
 
     assert rows_of(table.read(), "planned_end_date", "actual_end_date", "year") == [(date(2025, 6, 30), None, 2025)]
+
+
+def test_the_same_text_files_are_inserted_once(spark, tmp_path):
+    table, text = Warehouse(spark, str(tmp_path)).table(ASSIGNMENTS), tmp_path / "rows.csv"
+    text.write_text("P1,C1,,,,,,,,,,2,2025\n" * 2)
+
+    assert [insert_text_rows(table, str(text)) for _ in range(2)] == [True, False]
+    text.write_text("P2,C1,,,,,,,,,,2,2025\n")
+    assert insert_text_rows(table, str(text))
+
+    assert bag(table.read(), "project_id") == {("P1",): 2, ("P2",): 1}
