@@ -22,6 +22,7 @@ from payladder.jobs import (
     profiles,
     publishing,
     recovery,
+    repeats,
     tables,
     upkeep,
 )
@@ -41,6 +42,7 @@ from payladder.sources.schemas import (
     INPUTS,
     PAYROLL_LEDGER,
     RESULTS,
+    TableSpec,
 )
 from payladder.streaming import Schedule, deals, hours, satisfaction
 
@@ -103,6 +105,7 @@ _OPTIONS = {
     "run-time": {"type": _instant, "help": "ISO 8601, in UTC unless it has an offset (default: now)"},
     "landed-since": {"type": _instant, "help": "load the pages fetched from then on, even if they were before"},
     "version": {"type": int, "help": "a version of the warehouse; see history"},
+    "until": {"type": int, "help": "the later version to compare with (default: the latest)"},
     "fixes": {"help": "folder of reviewed mappings, as suggest-fixes writes them"},
     "plan": {"type": _plan_file, "help": "JSON file with the compensation plan"},
     "proposed": {"type": _plan_file, "help": "JSON file with a plan to compare with"},
@@ -131,9 +134,14 @@ def create_tables(args: Namespace) -> None:
 
 def insert_text(args: Namespace) -> None:
     """Append hand-kept rows from delimited text to a table."""
-    if _TABLES[args.table] not in INPUTS:
-        raise ValueError(f"{args.table} is written by jobs, not kept by hand")
-    tables.insert_text_rows(_warehouse(args).table(_TABLES[args.table]), args.files, "\r\n" if args.crlf else "\n")
+    table, line_end = _warehouse(args).table(_input_table(args)), "\r\n" if args.crlf else "\n"
+    print(json.dumps({"inserted": tables.insert_text_rows(table, args.files, line_end)}))
+
+
+def drop_repeats(args: Namespace) -> None:
+    """Remove exact copies of rows from one input table or from all, and restate the periods that they were paid in."""
+    specs = [_input_table(args)] if args.table else INPUTS
+    print(json.dumps(repeats.drop_repeated_rows(_warehouse(args), specs, _run_time(args))._asdict()))
 
 
 def sync_deals(args: Namespace) -> None:
@@ -244,6 +252,11 @@ def read_table(args: Namespace) -> None:
     _show(recovery.read_as_of(_warehouse(args), _TABLES[args.table], args.version), args)
 
 
+def table_changes(args: Namespace) -> None:
+    """Show the rows that a table has lost and gained since a version."""
+    _show(recovery.table_changes(_warehouse(args), _TABLES[args.table], args.version, args.until), args)
+
+
 def restore(args: Namespace) -> None:
     """Bring one table back to an earlier version, as a new version."""
     print(json.dumps({"version": recovery.restore_table(_warehouse(args), _TABLES[args.table], args.version)}))
@@ -308,6 +321,7 @@ def show_plan(args: Namespace) -> None:
 _COMMANDS: list[tuple[Callable[[Namespace], None], str, str]] = [
     (create_tables, "warehouse", "exports"),
     (insert_text, "warehouse table files", "crlf"),
+    (drop_repeats, "warehouse", "table run-time"),
     (sync_deals, "landing warehouse", "run-time replace-all channels"),
     (resolve_clients, "landing warehouse", "channels"),
     (deal_history, "landing warehouse", ""),
@@ -327,6 +341,7 @@ _COMMANDS: list[tuple[Callable[[Namespace], None], str, str]] = [
     (history, "warehouse", ""),
     (version_totals, "warehouse", "version output"),
     (read_table, "warehouse table", "version output"),
+    (table_changes, "warehouse table version", "until output"),
     (restore, "warehouse table version", ""),
     (compact, "warehouse", ""),
     (unneeded_files, "warehouse version", ""),
@@ -362,6 +377,12 @@ def _ends(args: Namespace) -> tuple[Landing, Warehouse]:
     return Landing(get_session(), args.landing), _warehouse(args)
 
 
+def _input_table(args: Namespace) -> TableSpec:
+    if _TABLES[args.table] not in INPUTS:
+        raise ValueError(f"{args.table} is written by jobs, not kept by hand")
+    return _TABLES[args.table]
+
+
 def _run_time(args: Namespace) -> datetime:
     return args.run_time or datetime.now(UTC)
 

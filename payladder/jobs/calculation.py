@@ -1,7 +1,8 @@
 """Calculating and storing bonuses, and restating those whose inputs have changed.
 
 For each period, the results table notes the terms that paid it and a fingerprint of the files that it was calculated
-from. Whichever job changes those files, the period shows as out of date, and no other does.
+from. Whichever job changes its deals, hours or ratings, the period shows as out of date, and no other does. Edits to
+the roster and the assignments are traced to the periods that they concern; see ``staffing``.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from payladder.jobs.staffing import Staffing, restaffed_periods
 from payladder.operators.payouts import quarterly_bonuses
 from payladder.periods import Period, as_periods, outside, within
 from payladder.plans import DEFAULT_PLAN, Plan
 from payladder.relational.grouping import stack
 from payladder.sources import Warehouse
 from payladder.sources.history import digest
-from payladder.sources.schemas import ASSIGNMENTS, CALENDAR, DEALS, HOURS, RESULTS, ROSTER, SURVEYS
+from payladder.sources.schemas import CALENDAR, DEALS, HOURS, RESULTS, SURVEYS
 
 
 class _Terms(NamedTuple):
@@ -29,7 +31,8 @@ class _Terms(NamedTuple):
 
 class _Basis(NamedTuple):
     terms: _Terms
-    inputs: str
+    facts: str
+    staffing: Staffing
 
 
 def calculate_bonuses(
@@ -72,8 +75,7 @@ def restate_bonuses(
             own = noted[period].terms if period in noted else latest
             paid_by[_Terms(*(old if new is None else new for old, new in zip(own, given, strict=True)))].append(period)
         for terms, periods in paid_by.items():
-            now = _basis(draft, periods, terms)
-            if stale := [period for period in periods if noted.get(period) != now[period]]:
+            if stale := _sift(draft, noted, _basis(draft, periods, terms)):
                 _calculate(draft, as_periods(draft.spark, stale), terms, run_time)
                 restated += stale
     return sorted(restated)
@@ -97,24 +99,40 @@ def _calculate(draft: Warehouse, periods: Collection[Period], terms: _Terms, run
     targets = draft.read(CALENDAR) if terms.calendar_targets else None
     results = quarterly_bonuses(draft.pay_inputs(periods), periods, plan, targets=targets, run_time=run_time)
     table.replace_periods(results, periods)
+    _note(draft, _basis(draft, periods, terms))
 
+
+def _sift(draft: Warehouse, noted: dict[Period, _Basis], now: dict[Period, _Basis]) -> list[Period]:
+    """The periods of ``now`` that are out of date. Those that a new staffing leaves alone are noted as current."""
+    stale, doubtful = set(), defaultdict(list)
+    for period, basis in now.items():
+        if (old := noted.get(period)) is None or (old.terms, old.facts) != (basis.terms, basis.facts):
+            stale.add(period)
+        elif old.staffing.fingerprint != basis.staffing.fingerprint:
+            doubtful[old.staffing.fingerprint].append(period)
+    for periods in doubtful.values():
+        stale.update(restaffed_periods(draft, periods, max(noted[period].staffing for period in periods)))
+        _note(draft, {period: now[period] for period in periods if period not in stale})
+    return sorted(stale)
+
+
+def _note(draft: Warehouse, bases: dict[Period, _Basis]) -> None:
     paid_by = defaultdict(list)
-    for period, basis in (_bases(draft) | _basis(draft, periods, terms)).items():
-        paid_by[basis.terms].append([*period, basis.inputs])
-    table.note(paid=[{**own._asdict(), "periods": listed} for own, listed in paid_by.items()])
+    for period, basis in (_bases(draft) | bases).items():
+        paid_by[basis.terms].append([*period, basis.facts, *basis.staffing])
+    draft.table(RESULTS).note(paid=[{**own._asdict(), "periods": listed} for own, listed in paid_by.items()])
 
 
 def _bases(warehouse: Warehouse) -> dict[Period, _Basis]:
     return {
-        Period(year, quarter): _Basis(_Terms(noted["plan"], noted["calendar_targets"]), inputs)
+        Period(year, quarter): _Basis(_Terms(noted["plan"], noted["calendar_targets"]), facts, Staffing(*staffing))
         for noted in warehouse.table(RESULTS).notes().get("paid", [])
-        for year, quarter, inputs in noted["periods"]
+        for year, quarter, facts, *staffing in noted["periods"]
     }
 
 
 def _basis(warehouse: Warehouse, periods: Collection[Period], terms: _Terms) -> dict[Period, _Basis]:
-    """A period depends on its own deals, hours and ratings, but on the whole roster and on all assignments."""
-    whole = [ROSTER, ASSIGNMENTS, *([CALENDAR] if terms.calendar_targets else [])]
-    shared = [warehouse.table(spec).fingerprint() for spec in whole]
+    """A period depends on its own deals, hours and ratings, on the staffing, and perhaps on the calendar's targets."""
+    targets, staffing = terms.calendar_targets and warehouse.table(CALENDAR).fingerprint(), Staffing.of(warehouse)
     facts = [warehouse.table(spec).fingerprints(periods) for spec in (DEALS, HOURS, SURVEYS)]
-    return {period: _Basis(terms, digest(shared, [own[period] for own in facts])) for period in facts[0]}
+    return {period: _Basis(terms, digest(targets, [own[period] for own in facts]), staffing) for period in facts[0]}

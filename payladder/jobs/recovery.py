@@ -12,7 +12,7 @@ from payladder.functions.expressions import literal, named
 from payladder.operators.measures import AMOUNT_CENTS, LOGGED_MS
 from payladder.periods import PERIOD
 from payladder.relational.grouping import stack
-from payladder.sources import Warehouse
+from payladder.sources import Table, Warehouse
 from payladder.sources.schemas import DEALS, HOURS, SURVEYS, TableSpec
 
 # What each fact table is totalled by, in whole units, and how many of those make one.
@@ -25,10 +25,16 @@ _CONTROL_TOTALS = {
 
 def read_as_of(warehouse: Warehouse, spec: TableSpec, version: int | None = None) -> DataFrame:
     """A table with all the columns and rows that it had in ``version``, by default the latest."""
-    table = warehouse.as_of(version).table(spec)
-    if not table.is_managed():
-        raise ValueError(f"Version {table.snapshot.version} has no table {spec.name}")
-    return table.read_widened()
+    return _stored(warehouse, spec, version).read_widened()
+
+
+def table_changes(warehouse: Warehouse, spec: TableSpec, since: int, until: int | None = None) -> DataFrame:
+    """The rows that a table holds more or less often in version ``until``, by default the latest, than in ``since``.
+
+    ``change`` says how many copies have come or gone, so an edit shows as its old row with -1 and its new one with 1.
+    Rows are compared in their declared columns, nulls being equal. Files that both versions share are not read.
+    """
+    return _stored(warehouse, spec, until).turnover(warehouse.as_of(since).table(spec)).net()
 
 
 def restore_table(warehouse: Warehouse, spec: TableSpec, version: int) -> int:
@@ -62,3 +68,10 @@ def version_totals(warehouse: Warehouse, versions: Iterable[int] | None = None)
         periods = sharing[min(sharing)].read_or_empty().groupBy(*PERIOD).agg(*sums)
         totals.append(periods.selectExpr(listed, f"{literal(spec.name)} AS table_name", "*"))
     return stack(totals)
+
+
+def _stored(warehouse: Warehouse, spec: TableSpec, version: int | None) -> Table:
+    table = warehouse.as_of(version).table(spec)
+    if not table.is_managed():
+        raise ValueError(f"Version {table.snapshot.version} has no table {spec.name}")
+    return table

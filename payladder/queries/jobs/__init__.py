@@ -10,7 +10,18 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payladder.jobs import calculation, loads, mapping_fixes, payroll, profiles, publishing, recovery, tables, upkeep
+from payladder.jobs import (
+    calculation,
+    loads,
+    mapping_fixes,
+    payroll,
+    profiles,
+    publishing,
+    recovery,
+    repeats,
+    tables,
+    upkeep,
+)
 from payladder.jobs.intake import Intake
 from payladder.jobs.lookups import Lookups
 from payladder.operators.sales import DEFAULT_CHANNELS
@@ -179,6 +190,24 @@ def rollback_load(spark: SparkSession, location: str, run_date: date = CLOSE_DAT
     return recovery.version_totals(sandbox)
 
 
+def hours_load_changes(spark: SparkSession, location: str) -> DataFrame:
+    """The rows that merging all time entries takes from the hours table and adds to it, as an audit trail."""
+    sandbox = Warehouse(spark, location).sandbox(copy=[HOURS])
+    loads.upsert_time_entries(Landing(spark, location), sandbox)
+    return recovery.table_changes(sandbox, HOURS, since=0)
+
+
+def drop_repeated_assignments(
+    spark: SparkSession, location: str, run_time: datetime = CLOSE_TIME, plan: Plan = DEFAULT_PLAN
+) -> DataFrame:
+    """Each component of pay that changes once assignments that were entered twice count only once."""
+    sandbox = Warehouse(spark, location).sandbox(borrow=set(INPUTS) - {ASSIGNMENTS}, copy=[ASSIGNMENTS])
+    calculation.calculate_bonuses(sandbox, None, run_time, plan)
+    calculated = sandbox.version
+    repeats.drop_repeated_rows(sandbox, [ASSIGNMENTS], run_time)
+    return payroll.explain_restatement(sandbox, since_version=calculated)
+
+
 def apply_mapping_fixes(
     spark: SparkSession, location: str, run_time: datetime = CLOSE_TIME, plan: Plan = DEFAULT_PLAN
 ) -> DataFrame:

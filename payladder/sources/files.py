@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 import uuid
+from contextlib import suppress
 from threading import Lock
 from typing import Any
 from urllib.parse import unquote
@@ -61,19 +63,17 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 def write_once(spark: SparkSession, path: str, content: bytes) -> bool:
     """Make ``path`` appear with all of its ``content`` in one step, unless it exists. Returns whether it did.
 
-    HDFS refuses to rename onto an existing file. Where the file system does not, only threads are kept apart.
+    On HDFS and on disks with hard links, one of several processes wins. Elsewhere only threads are kept apart.
     """
     system, target = _locate(spark, path)
     unfinished = f"{path}.{uuid.uuid4().hex}.unfinished"
     write_bytes(spark, unfinished, content)
     _, source = _locate(spark, unfinished)
-    with _RENAMING:
-        if not system.exists(target) and system.rename(source, target):
-            return True
+    won = _claim(system, source, target)
     system.delete(source, False)
-    if not system.exists(target):
+    if not (won or system.exists(target)):
         raise OSError(f"{path} could not be written")
-    return False
+    return won
 
 
 def write_note(spark: SparkSession, path: str, content: Any) -> None:
@@ -105,6 +105,16 @@ class OwnFolder:
         self._system.deleteOnExit(self._target)
 
 
+def _claim(system: Any, source: Any, target: Any) -> bool:
+    """Give ``source`` the name ``target`` unless that is taken. A local rename would overwrite, and a link does not."""
+    if system.getUri().getScheme() == "file":
+        with suppress(OSError):
+            os.link(*(system.makeQualified(path).toUri().getPath() for path in (source, target)))
+            return True
+    with _RENAMING:
+        return not system.exists(target) and system.rename(source, target)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

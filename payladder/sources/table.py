@@ -11,14 +11,14 @@ from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from payladder.functions.expressions import Sql
 from payladder.periods import PERIOD, Period, PeriodTable, within
-from payladder.relational.grouping import stack
+from payladder.relational.grouping import stack, tally
 from payladder.relational.joins import key_spread, lookup
 from payladder.sources import files
 from payladder.sources.history import Draft, Manifest, Snapshot, data_path, digest, drafting, index_path
@@ -40,6 +40,19 @@ class BatchRefused(ValueError):
     """A batch does not fit its table. None of it was stored."""
 
 
+class Turnover(NamedTuple):
+    """The rows of the files that a table has lost and gained. A row that was merely rewritten is among both."""
+
+    removed: DataFrame
+    added: DataFrame
+
+    def net(self, view: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Each row of a row-by-row ``view`` that is there more or less often than before, with that ``change``."""
+        removed, added = map(view, self)
+        signed = removed.selectExpr("*", "-1L AS change"), added.selectExpr("*", "1L AS change")
+        return tally(added.columns, *signed).where("change <> 0")
+
+
 @dataclass(frozen=True)
 class Table:
     """A table of the warehouse at ``location``, as ``snapshot`` has it or else as the latest version does.
@@ -116,6 +129,12 @@ class Table:
         names = table._state.files if len(table._state.files) <= _FEW_FILES else table._files_holding(batch, keys)
         return lookup(table._scan(names, table._widened), batch.select(*keys), keys, "semi")
 
+    def turnover(self, earlier: Table) -> Turnover:
+        """What tells this state of the table from an ``earlier`` one. Files that both have are not read."""
+        table = self._pinned
+        old, new = set(earlier._state.files), set(table._state.files)
+        return Turnover(*(table._scan(sorted(names), self.spec.schema) for names in (old - new, new - old)))
+
     @contextmanager
     def change(self, job: str) -> Iterator[Table]:
         """This table for a block whose changes are published together when it ends well, and otherwise never."""

@@ -90,6 +90,8 @@ def test_payroll_reviewed_fixes_and_a_restore(spark, run, tmp_path):
     assert "ATLAS" in run(f"read-table {warehouse} --table consultant_report --version 3")
     assert "efficiency_bonus" in run(f"explain-restatement {warehouse} --version 3")
     assert "120.0" in run(f"version-totals {warehouse} --version 2")
+    assert "ATLAS" in run(f"table-changes {warehouse} --table consultant_report --version 2 --until 3")
+    assert json.loads(run(f"drop-repeats {warehouse} --table consultant_report")) == {"dropped": {}, "restated": []}
     results, postings = map(json.loads, run(f"account {warehouse} --consultant-id ANA").splitlines())
     assert results["results"][0]["total_bonus"] == postings["postings"][0]["balance"] == 250
 

@@ -1,18 +1,21 @@
 """Versions of a warehouse: changes that span tables, jobs that overlap, looking back and going back."""
 
 from collections import Counter
+from contextlib import nullcontext
 from datetime import date
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
 from payladder import Landing, Warehouse
 from payladder.jobs import housekeeping, loads, recovery
 from payladder.jobs.parallel import run_together
-from payladder.sources import ConcurrentChange
+from payladder.sources import ConcurrentChange, files
 from payladder.sources.schemas import DEAL_PAGES, DEALS, HOURS, INPUTS, SURVEYS
 from tests.building import LOOKUPS, Q1, bag, deal, deal_page, deal_record, folder, frame, logged, rows_of
-from tests.watching import killed_at
+from tests.watching import killed_at, traffic
 
 
 @pytest.fixture
@@ -80,6 +83,39 @@ def test_threads_take_consecutive_versions_and_lose_no_change(spark, warehouse):
     assert all(warehouse.table(spec).notes() == {"count": 5} for spec in INPUTS)
 
 
+def test_of_writers_that_share_no_lock_exactly_one_takes_a_name(spark, tmp_path, monkeypatch):
+    claim, together = files._claim, Barrier(4)
+
+    def claim_at_once(*arguments):
+        together.wait(30)
+        return claim(*arguments)
+
+    monkeypatch.setattr(files, "_RENAMING", nullcontext())
+    monkeypatch.setattr(files, "_claim", claim_at_once)
+
+    for attempt in range(25):
+        path = f"{tmp_path}/a name {attempt}"
+        won = run_together(spark, {name: partial(files.write_once, spark, path, name.encode()) for name in "abcd"})
+        assert [name for name in won if won[name]] == [files.read_bytes(spark, path).decode()]
+    assert not list(tmp_path.glob("*unfinished*"))
+
+
+def test_changes_between_versions_are_netted_and_read_only_the_files_that_differ(spark, warehouse):
+    add(warehouse, DEALS, *[deal("settled", "A", 1, year=2020)] * 2_000)
+    edited = [deal("old", "A", 0.1, **Q1), deal("old", "A", 0.3, **Q1), deal("old", "A", 0.3, **Q1), {}]
+    warehouse.table(DEALS).replace_periods(frame(spark, DEALS.schema, edited))
+    add(warehouse, SURVEYS, {})
+    recovery.restore_table(warehouse, DEALS, 1)
+
+    with traffic(spark) as seen:
+        changes = bag(recovery.table_changes(warehouse, DEALS, 1, 2), "deal_amount", "change")
+
+    assert changes == {(0.2, -1): 1, (0.3, 2): 1} and seen.rows_read == 7
+    assert bag(recovery.table_changes(warehouse, DEALS, 2), "deal_amount", "change") == {(0.2, 1): 1, (0.3, -2): 1}
+    assert bag(recovery.table_changes(warehouse, DEALS, 1)) == {}
+    assert rows_of(recovery.table_changes(warehouse, SURVEYS, 0), "change") == [(1,)]
+
+
 def test_earlier_versions_keep_their_rows_and_columns_and_cannot_change(warehouse):
     warehouse.table(HOURS).append(warehouse.read(HOURS).selectExpr("*", "'text' AS description"))
 
