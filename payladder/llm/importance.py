@@ -11,8 +11,10 @@ a second component, counted from documents labelled toxic, and a document that f
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,7 +30,9 @@ from payladder.llm.workers import Batches, map_batches, total_counts
 
 _UNLABELLED, _POOR, _TOXIC, _GOOD = range(4)
 _SCORES = "doc_id bigint, text_hash bigint, label int, n_grams bigint, against_corpus double, against_toxic double"
-_BYTES_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE = 1 << 19
+# A batch is this large only if it ends in a very long text, which is then read slice by slice.
+_SLICE_BYTES = 2 * _BYTES_AT_ONCE
 
 # Toxic words are rare, and get this many times the buckets so that common words seldom hide them.
 _FINER = 4
@@ -41,16 +45,28 @@ _BYTE_KINDS[list(string.punctuation.encode())] = 2
 
 
 class _Bag(NamedTuple):
-    """For each occurrence of a feature in a batch: its row, its bucket and its row's label."""
+    """The features of a batch. Each entry says that a row holds a bucket so many more ``times``."""
 
     rows: np.ndarray
     buckets: np.ndarray
-    labels: np.ndarray
+    times: np.ndarray
 
-    def own_counts(self, label: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, bucket and number of occurrences of every feature of the rows with that label."""
-        pairs, counts = np.unique((self.rows << 32 | self.buckets)[self.labels == label], return_counts=True)
-        return pairs >> 32, pairs & 0xFFFFFFFF, counts
+    @classmethod
+    def of(cls, rows: np.ndarray, hashes: np.ndarray, buckets: int) -> _Bag:
+        return cls(rows, (((hashes >> 32) * np.uint64(buckets)) >> 32).view(np.int64), np.ones_like(rows))
+
+    def of_rows(self, wanted: np.ndarray) -> _Bag:
+        entries = np.flatnonzero(wanted[self.rows])
+        return _Bag(*(column[entries] for column in self))
+
+    def tallied(self, *others: _Bag) -> _Bag:
+        """These features and those of the ``others``, in one entry per row and bucket."""
+        rows, buckets, times = map(np.concatenate, zip(self, *others, strict=True))
+        pairs, entries = np.unique(rows << 32 | buckets, return_inverse=True)
+        return _Bag(pairs >> 32, pairs & 0xFFFFFFFF, np.bincount(entries, times).astype(np.int64))
+
+    def add_to(self, counts: np.ndarray) -> None:
+        np.add.at(counts, self.buckets, self.times)
 
 
 @dataclass(frozen=True)
@@ -129,19 +145,23 @@ class ImportanceResampler:
             return "least({0}, {1}) - log1p(exp(-abs({0} - {1})))".format(*terms), True
         return (terms[0], True) if terms else ("against_corpus", False)
 
-    def _bags(self, batch: pa.RecordBatch) -> tuple[_Bag, _Bag]:
-        """The unigrams and bigrams, and the unigrams alone in their finer buckets."""
-        data, offsets = arrays.byte_view(batch["text"])
-        starts, ends = arrays.token_bounds(_BYTE_KINDS[data], offsets)
-        tokens, labels = arrays.span_hashes(data, starts, ends), np.int8(batch["label"].fill_null(_UNLABELLED))
-        rows = np.arange(len(batch)).repeat(np.diff(starts.searchsorted(offsets)))
-        adjacent = rows[1:] == rows[:-1]
-
-        def bag(owners: np.ndarray, hashes: np.ndarray, buckets: int) -> _Bag:
-            return _Bag(owners, (((hashes >> 32) * np.uint64(buckets)) >> 32).view(np.int64), labels[owners])
-
-        grams = np.concatenate([tokens, (tokens[:-1] * arrays.ODD + tokens[1:])[adjacent]])
-        return bag(np.append(rows, rows[1:][adjacent]), grams, self.buckets), bag(rows, tokens, _FINER * self.buckets)
+    def _bags(self, texts: pa.Array) -> tuple[_Bag, _Bag]:
+        """The unigrams and bigrams, and the unigrams alone in their finer buckets.
+
+        The slices of a long text are tallied as they come, so its bags never have more entries than there are buckets.
+        """
+        bags, owners, tokens = None, np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        for rows, hashes in _token_slices(texts):
+            # The last token of one slice makes a bigram with the first of the next.
+            owners, tokens = np.append(owners[-1:], rows), np.append(tokens[-1:], hashes)
+            adjacent = owners[1:] == owners[:-1]
+            grams = np.append(hashes, (tokens[:-1] * arrays.ODD + tokens[1:])[adjacent])
+            new = (
+                _Bag.of(np.append(rows, owners[1:][adjacent]), grams, self.buckets),
+                _Bag.of(rows, hashes, _FINER * self.buckets),
+            )
+            bags = new if bags is None else tuple(map(_Bag.tallied, bags, new))
+        return bags
 
     def _models(self, counts: np.ndarray) -> list[np.ndarray]:
         """N-grams of the corpus and of the target, then words of good and of toxic documents."""
@@ -151,11 +171,11 @@ class ImportanceResampler:
         counts = np.zeros((2 + 2 * _FINER) * self.buckets, np.int64)
         corpus, target, good, toxic = self._models(counts)
         for some in arrays.small_batches([batch], _BYTES_AT_ONCE):
-            grams, words = self._bags(some)
-            np.add.at(corpus, grams.buckets, 1)
-            np.add.at(target, grams.buckets[grams.labels == _GOOD], 1)
-            np.add.at(good, words.buckets[words.labels == _GOOD], 1)
-            np.add.at(toxic, words.buckets[words.labels == _TOXIC], 1)
+            (grams, words), labels = self._bags(some["text"]), _labels(some)
+            grams.add_to(corpus)
+            grams.of_rows(labels == _GOOD).add_to(target)
+            words.of_rows(labels == _GOOD).add_to(good)
+            words.of_rows(labels == _TOXIC).add_to(toxic)
         return counts
 
     def _score(self, batches: Batches, counts: Broadcast) -> Batches:
@@ -163,13 +183,13 @@ class ImportanceResampler:
         against_corpus = _Ratio(target, corpus, target.sum() / max(corpus.sum(), 1), self.smoothing, (_GOOD, None))
         for_toxic = _Ratio(toxic, good, toxic.sum() / max(good.sum(), 1), 1.0, (_TOXIC, _GOOD), floor=_TELLING)
         for batch in arrays.small_batches(batches, _BYTES_AT_ONCE):
-            grams, words = self._bags(batch)
+            (grams, words), labels = self._bags(batch["text"]), _labels(batch)
             yield pa.record_batch(
                 {
                     **{name: batch[name] for name in ("doc_id", "text_hash", "label")},
-                    "n_grams": np.bincount(grams.rows, minlength=len(batch)),
-                    "against_corpus": against_corpus.per_row(grams, len(batch)),
-                    "against_toxic": -for_toxic.per_row(words, len(batch)),
+                    "n_grams": np.bincount(grams.rows, grams.times, len(batch)).astype(np.int64),
+                    "against_corpus": against_corpus.per_row(grams, labels),
+                    "against_toxic": -for_toxic.per_row(words, labels),
                 }
             )
 
@@ -191,14 +211,14 @@ class _Ratio:
     def __post_init__(self) -> None:
         self._by_bucket = self._of(self.upper, self.lower)
 
-    def per_row(self, bag: _Bag, size: int) -> np.ndarray:
+    def per_row(self, bag: _Bag, labels: np.ndarray) -> np.ndarray:
         """A labelled row is scored without its own counts, or it would look unlike its unlabelled peers."""
-        sums = np.bincount(bag.rows, self._by_bucket[bag.buckets], size).astype(float)
+        sums = np.bincount(bag.rows, bag.times * self._by_bucket[bag.buckets], len(labels)).astype(float)
         for side, label in enumerate(self.labels):
             if label is not None:
-                rows, buckets, own = bag.own_counts(label)
+                rows, buckets, own = bag.of_rows(labels == label).tallied()
                 without = self._of(self.upper[buckets] - own * (side == 0), self.lower[buckets] - own * (side == 1))
-                sums += np.bincount(rows, own * (without - self._by_bucket[buckets]), size)
+                sums += np.bincount(rows, own * (without - self._by_bucket[buckets]), len(labels))
         return sums
 
     def _of(self, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
@@ -217,6 +237,27 @@ def dividing_line(scores: np.ndarray, good: np.ndarray, caution: float) -> float
     return float(values[gains.argmax() : gains.argmax() + 2].mean())
 
 
+def _labels(batch: pa.RecordBatch) -> np.ndarray:
+    return batch["label"].fill_null(_UNLABELLED).to_numpy()
+
+
+def _token_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row and the hash of every token, in at least one slice. No slice ends within a token."""
+    data, offsets = arrays.byte_view(texts)
+    for low, high in pairwise([0, *_slice_ends(data)]):
+        some, own = data[low:high], offsets.clip(low, high) - low
+        starts, ends = arrays.token_bounds(_BYTE_KINDS[some], own)
+        yield np.arange(len(texts)).repeat(np.diff(starts.searchsorted(own))), arrays.span_hashes(some, starts, ends)
+
+
+def _slice_ends(data: np.ndarray) -> list[int]:
+    if len(data) <= _SLICE_BYTES:
+        return [len(data)]
+    closes = np.append(np.diff(_BYTE_KINDS[data]) != 0, True)
+    ends = {place + int(closes[place:].argmax()) + 1 for place in range(_SLICE_BYTES, len(data), _SLICE_BYTES)}
+    return sorted({*ends, len(data)})
+
+
 def _kth_largest(draws: DataFrame, k: int) -> float | None:
     """Found by ranking rather than by a limit, since k can be most of the corpus."""
     ranked = with_rank(with_columns(draws, negated="-draw"), ["negated"], "larger")

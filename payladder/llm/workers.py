@@ -7,6 +7,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, reduce
+from math import ceil
 from operator import iadd
 from pathlib import Path
 from threading import Lock
@@ -26,6 +27,8 @@ Batches = Iterator[pa.RecordBatch]
 
 MAX_PARTITIONS = 50_000
 
+_COUNT_SLICES = 512
+_SLICES = "first bigint, kind string, counts binary"
 _LIBRARY = Path(__file__).parents[1]
 _SHIPPING = Lock()
 
@@ -54,18 +57,32 @@ def map_tasks(
 
 
 def total_counts(rows: DataFrame, counter: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
-    """The sum over all batches of the ``size`` counts that ``counter`` gives. Only that sum is collected."""
+    """The sum over all batches of the ``size`` counts that ``counter`` gives. Only that sum is collected.
 
-    def count(batches: Batches) -> Batches:
-        counts = reduce(iadd, map(counter, batches), np.zeros(size, np.int64))
-        cells = counts.nonzero()[0]
-        yield pa.record_batch({"cell": cells.astype(np.int32), "count": counts[cells]})
+    A task sends its counts in a bounded number of slices, each in the narrowest integers that hold it.
+    """
+    width = ceil(size / _COUNT_SLICES)
+
+    def unpacked(batch: pa.RecordBatch) -> np.ndarray:
+        counts = np.zeros(size, np.int64)
+        for first, kind, content in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            counts[first : first + width] += np.frombuffer(content, kind).astype(np.int64)
+        return counts
+
+    def total(batches: Batches, counts_of: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+        return reduce(iadd, map(counts_of, batches), np.zeros(size, np.int64))
 
+    parts = map_batches(rows, lambda batches: _sliced(total(batches, counter), width), _SLICES)
+    sums = map_batches(parts.repartition("first"), lambda batches: _sliced(total(batches, unpacked), width), _SLICES)
     with lean(rows.sparkSession):
-        cells, sums = map_batches(rows, count, "cell int, count bigint").groupBy("cell").sum("count").toArrow().columns
-    totals = np.zeros(size, np.int64)
-    totals[cells.to_numpy()] = sums.to_numpy()
-    return totals
+        return total(sums.toArrow().to_batches(), unpacked)
+
+
+def _sliced(counts: np.ndarray, width: int) -> Batches:
+    slices = {first: counts[first : first + width] for first in range(0, len(counts), width)}
+    if narrow := {first: own.astype(np.min_scalar_type(peak)) for first, own in slices.items() if (peak := own.max())}:
+        kinds, contents = zip(*((own.dtype.str, own.tobytes()) for own in narrow.values()), strict=True)
+        yield pa.record_batch({"first": list(narrow), "kind": kinds, "counts": contents})
 
 
 def _run(function: Callable[..., Any], *arguments: Any) -> Any:

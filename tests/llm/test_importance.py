@@ -1,14 +1,17 @@
 import re
 import string
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 from math import log
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from payladder.llm.corpus import read_table
 from payladder.llm.importance import ImportanceResampler, dividing_line
+from payladder.llm.workers import total_counts
 from tests.llm.texts import bag, documents, odd_rows, prose, table_rows
 
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -24,9 +27,11 @@ def labelled(count):
     return [(n, int(n % 5 > 0), int(n % 7 == 0)) for n in range(count)]
 
 
-def test_weights_are_the_ratios_of_plain_n_gram_counts(spark):
+@pytest.mark.parametrize("long", [{}, {3: 600_000, 4: 300_000}])
+def test_weights_are_the_ratios_of_plain_n_gram_counts(spark, long):
     rng, marks = np.random.default_rng(2), re.escape(string.punctuation)
-    texts = [" ".join(rng.choice(["sun,", "moon", "a-b", "stärn!?", "Sun"][n % 3 :], 5 + n)) for n in range(30)]
+    words = ["sun,", "moon", "a-b", "stärn!?", "Sun"]
+    texts = [" ".join(rng.choice(words[n % 3 :], long.get(n, 5 + n))) for n in range(30)]
     labels = spark.createDataFrame([(n, 1, 0) for n in range(0, 30, 3)], LABELS)
 
     weighed = sorted(ImportanceResampler().weigh(documents(spark, list(enumerate(texts))), labels).collect())
@@ -40,6 +45,30 @@ def test_weights_are_the_ratios_of_plain_n_gram_counts(spark):
         assert (row.n_grams, row.log_weight) == (own.total(), pytest.approx(sum(ratios)))
 
 
+def test_a_very_long_text_needs_little_more_memory_than_its_bytes():
+    texts = pa.array([f"{prose(1, 4000)} ".encode() * 1000])
+
+    tracemalloc.start()
+    try:
+        grams, words = ImportanceResampler()._bags(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert (words.times.sum(), grams.times.sum()) == (4_363_000, 2 * 4_363_000 - 1)
+    assert peak < 2 * texts.nbytes + (80 << 20)
+
+
+def test_counts_of_any_width_add_up_over_tasks(spark):
+    steps = np.array([0, 0, 0, 1, 255, 256, 2**16, 2**32, 2**55]).repeat(115)
+
+    def total(rows):
+        return total_counts(rows, lambda batch: len(batch) * steps, len(steps)).tolist()
+
+    assert total(spark.range(7, numPartitions=5)) == (7 * steps).tolist()
+    assert total(spark.range(0)) == [0] * len(steps)
+
+
 def test_unlabelled_documents_are_told_apart(spark):
     docs = documents(spark, [*corpus(), *odd_rows()])
     labels = spark.createDataFrame([*labelled(200), (None, 1, 0), (301, None, None), (0, 1, None)], LABELS)
