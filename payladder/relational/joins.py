@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,14 @@ _MAX_RANGES = 64
 _KEYS_PER_CLUSTER = 8
 
 
+class KeySpread(NamedTuple):
+    """The ``ranges`` that hold the keys of a batch of so many ``rows``, and whether they are ``clustered`` in them."""
+
+    ranges: Sql
+    clustered: bool
+    rows: int
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, nulls_match: bool = False
 ) -> DataFrame:
@@ -44,10 +53,10 @@ def key_ranges(batch: DataFrame, key: str) -> Sql:
 
     A stray old key adds a narrow range of its own, instead of stretching one over all history.
     """
-    return key_spread(batch, key)[0]
+    return key_spread(batch, key).ranges
 
 
-def key_spread(batch: DataFrame, key: str) -> tuple[Sql, bool]:
+def key_spread(batch: DataFrame, key: str) -> KeySpread:
     """The ``key_ranges``, and whether the keys crowd into them as serial numbers do and random ones do not."""
     *whole, count = batch.selectExpr(f"min({key})", f"max({key})", "count(*)").first()
     # A dense run of this many numbered keys has at most two such stems.
@@ -55,4 +64,5 @@ def key_spread(batch: DataFrame, key: str) -> tuple[Sql, bool]:
     runs = batch.groupBy(stem.alias("stem")).agg(F.min(key), F.max(key)).drop("stem").limit(_MAX_RANGES + 1).collect()
     ranges = runs if 0 < len(runs) <= _MAX_RANGES else [whole]
     clustered = len(runs) <= min(_MAX_RANGES, count // _KEYS_PER_CLUSTER)
-    return " OR ".join(f"{key} BETWEEN {literal(low)} AND {literal(high)}" for low, high in ranges), clustered
+    tests = (f"{key} BETWEEN {literal(low)} AND {literal(high)}" for low, high in ranges)
+    return KeySpread(" OR ".join(tests), clustered, count)

@@ -22,7 +22,7 @@ from payladder.relational.grouping import stack, tally
 from payladder.relational.joins import key_spread, lookup
 from payladder.sources import files
 from payladder.sources.history import Draft, Manifest, Snapshot, data_path, digest, drafting, index_path
-from payladder.sources.id_index import IdIndex, file_number, file_number_of
+from payladder.sources.id_index import MAX_PROBES, IdIndex, file_number, file_number_of
 from payladder.sources.schemas import TableSpec, columns
 
 _LOAD = "_load"
@@ -255,7 +255,8 @@ class Table:
         """The ``keys`` and the ``file`` of the stored rows that ``batch`` names.
 
         Ids that grow over time are sought by their ranges. Scattered ones are sought in the index, which is built
-        when a change first needs it.
+        when a change first needs it. A batch that is too large to probe for would read the whole index, so it reads
+        the stored ids instead, and spares sorting and writing them.
         """
         state, schema = self._state, batch.select(*keys).schema
 
@@ -264,8 +265,8 @@ class Table:
 
         if not state.files:
             return entries_of([])
-        ranges, clustered = key_spread(batch, keys[0])
-        if list(keys) != [self.spec.indexed_by] or (clustered and not state.index):
+        ranges, clustered, rows = key_spread(batch, keys[0])
+        if list(keys) != [self.spec.indexed_by] or rows > MAX_PROBES or (clustered and not state.index):
             return lookup(entries_of(state.files).where(ranges), batch.select(*keys), keys, "semi")
 
         index = IdIndex(self.spark, index_path(self.location, self.spec.name), state.index, state.files)
