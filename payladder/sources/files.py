@@ -37,6 +37,11 @@ def listing(spark: SparkSession, path: str) -> dict[str, str]:
     return dict(spark.read.load(path, "binaryFile").selectExpr("_metadata.file_path", stamp).collect())
 
 
+def size_of(stamp: str) -> int:
+    """The bytes of the file that has this stamp in a ``listing``."""
+    return int(stamp.partition("-")[0])
+
+
 def path_of(address: str) -> str:
     """The path by which Spark's readers find exactly the file with this address."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(address))

@@ -27,6 +27,9 @@ MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+# The bytes of landed files that are worth a task of their own, and those beyond which one task should not go.
+_MIN_TASK_BYTES, _MAX_TASK_BYTES = 1 << 20, 32 << 20
+
 
 class Unread(NamedTuple):
     """Landed ``requests``, whether any file had to be ``opened`` for them, and the ``ledger`` once they are read.
@@ -58,12 +61,13 @@ class Landing:
         """The requests fetched up to ``until`` that ``ledger`` does not list as read. No other file is opened.
 
         A file that is new or has been rewritten is read from its start, however long ago its requests were fetched.
-        Files that have been moved away are forgotten.
+        Files that have been moved away are forgotten. Where only part of the opened files is due, its requests are
+        dealt out anew, since they tend to lie together and a few tasks would parse them all.
         """
         path, file_format = self._find(feed)
         limit = None if until is None else (until - _EPOCH) // timedelta(microseconds=1)
-        updated, due = {}, defaultdict(list)
-        for address, stamp in files.listing(self.spark, path).items():
+        stamps, updated, due = files.listing(self.spark, path), {}, defaultdict(list)
+        for address, stamp in stamps.items():
             entry = ledger.get(address, {})
             if entry.get("stamp") != stamp:
                 due["true"].append(address)
@@ -88,7 +92,10 @@ class Landing:
             for address, first in waiting.groupBy("file_path").min("fetched").collect():
                 updated[address] |= {"read": limit, "next": first}
             rows = rows.where(f"fetched_at IS NULL OR NOT {early}")
-        return Unread(rows.drop("file_path"), True, updated)
+        requests, opened = rows.drop("file_path"), [address for addresses in due.values() for address in addresses]
+        if any("next" in entries.get(address, {}) for entries in (ledger, updated) for address in opened):
+            requests = self._dealt_out(requests, feed, sum(files.size_of(stamps[address]) for address in opened))
+        return Unread(requests, True, updated)
 
     def fingerprint(self, spec: FeedSpec | TableSpec) -> str:
         """A value that changes whenever a file is added, rewritten or removed. None is opened for it."""
@@ -115,6 +122,11 @@ class Landing:
         path = f"{self.location}/{spec.name}.json"
         rows.select(*spec.schema.names).write.json(path, mode="append", timestampFormat=MICROSECONDS)
 
+    def _dealt_out(self, requests: DataFrame, feed: FeedSpec, size: int) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(min(cores, size // _MIN_TASK_BYTES), size // _MAX_TASK_BYTES)
+        return requests.repartition(tasks, feed.locator.names[0], "fetched_at") if tasks > 1 else requests
+
     def _find(self, spec: FeedSpec | TableSpec) -> tuple[str, str]:
         stem = f"{self.location}/{spec.name}"
         formats = [name for name in ("json", "parquet") if files.exists(self.spark, f"{stem}.{name}")]

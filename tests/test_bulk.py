@@ -1,8 +1,11 @@
 """What large batches and tables cost: the rows that they read, shuffle and write, and how tasks share them."""
 
-from payladder import Warehouse
+from collections import Counter
+from datetime import UTC, datetime
+
+from payladder import Landing, Warehouse
 from payladder.jobs import merges
-from payladder.sources.schemas import HOURS
+from payladder.sources.schemas import HOURS, TIME_PAGES
 from tests.building import frame, logged
 from tests.watching import traffic
 
@@ -29,3 +32,18 @@ def test_a_batch_too_large_to_probe_for_builds_no_index(spark, tmp_path):
 
     assert rows_by_hours(table.read()) == {1: 25_000, 2: 25_000}
     assert seen.rows_written == 50_000
+
+
+def test_the_requests_that_are_due_are_shared_between_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    landing, ledger = Landing(spark, str(tmp_path)), {}
+    # Made-up pages of filler, in files that each hold one stretch of time.
+    pages = ("id AS page_id", "timestamp_seconds(id) AS fetched_at", "repeat('x', 2200) AS body")
+    landing.deliver(TIME_PAGES, spark.range(4_000, numPartitions=4).selectExpr(*pages))
+
+    for start, end in ((0, 800), (800, 1_600)):
+        requests, _, ledger = landing.unread(TIME_PAGES, ledger, datetime.fromtimestamp(end - 1, UTC))
+        taken = requests.selectExpr("page_id", "spark_partition_id() AS task").collect()
+
+        assert sorted(row.page_id for row in taken) == list(range(start, end))
+        assert max(Counter(row.task for row in taken).values()) < 300
