@@ -24,6 +24,7 @@ from payladder.sources import files
 from payladder.sources.history import Draft, Manifest, Snapshot, data_path, digest, drafting, index_path
 from payladder.sources.id_index import MAX_PROBES, IdIndex, file_number, file_number_of
 from payladder.sources.schemas import TableSpec, columns
+from payladder.sources.scratch import cached
 
 _LOAD = "_load"
 _FILE_NAME = f"'{_LOAD}=' || substring_index(_metadata.file_path, '/{_LOAD}=', -1)"
@@ -184,12 +185,13 @@ class Table:
         """
         inserted = self._conformed(batch, self._state).where(keep)
         outdated = (batch if outdated is None else outdated).select(*keys)
-
-        def merged(stored: DataFrame) -> DataFrame:
+        with self.change("merge") as table, cached(table._locations(outdated, keys)) as found:
+            holding = table._files_among(found)
             # Stored rows lack a key that only this batch adds.
-            return stack([lookup(stack([stored, outdated.limit(0)]), outdated, keys, "anti"), inserted])
-
-        self.revise(outdated, keys, merged)
+            stored = stack([table._scan(holding, table._widened), outdated.limit(0)])
+            # Most keys of a batch are new. Those that were found are often few enough to broadcast.
+            kept = lookup(stored, found.select(*keys), keys, "anti")
+            table._store(stack([kept, inserted]), table._state, lambda _: holding)
 
     def revise(self, batch: DataFrame, keys: Sequence[str], revision: Callable[[DataFrame], DataFrame]) -> None:
         """Replace just the files that hold ``keys`` of a cached ``batch``, by what ``revision`` makes of their rows."""
@@ -277,10 +279,13 @@ class Table:
         return lookup(stack([entries_of(index.uncovered), *found]).where(ranges), batch.select(*keys), keys, "semi")
 
     def _files_holding(self, batch: DataFrame, keys: Sequence[str]) -> list[str]:
+        return self._files_among(self._locations(batch, keys))
+
+    def _files_among(self, locations: DataFrame) -> list[str]:
         if not self._state.files:
             return []
         # There are no more of these than files, which the manifest lists already.
-        found = {row.file for row in self._locations(batch, keys).select("file").distinct().collect()}
+        found = {row.file for row in locations.select("file").distinct().collect()}
         return [name for name in self._state.files if file_number(name) in found]
 
     def _store(

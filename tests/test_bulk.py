@@ -3,6 +3,8 @@
 from collections import Counter
 from datetime import UTC, datetime
 
+import pytest
+
 from payladder import Landing, Warehouse
 from payladder.jobs import merges
 from payladder.sources.schemas import HOURS, TIME_PAGES
@@ -12,6 +14,16 @@ from tests.watching import traffic
 SERIAL, RANDOM = "string(1000000 + id)", "md5(string(id))"
 
 
+@pytest.fixture
+def small_broadcasts(spark):
+    """Let some thousand ids be too many to broadcast, as millions are on a cluster."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "32k")
+    yield
+    spark.conf.set(setting, before)
+
+
 def timesheets(spark, start, end, ids=SERIAL, hours=1):
     """Made-up hours with one row per number, in all quarters of a year."""
     blank = frame(spark, HOURS.schema, [logged("P", "A", hours)]).drop("report_id", "quarter")
@@ -47,3 +59,14 @@ def test_the_requests_that_are_due_are_shared_between_tasks(spark, tmp_path, mon
 
         assert sorted(row.page_id for row in taken) == list(range(start, end))
         assert max(Counter(row.task for row in taken).values()) < 300
+
+
+def test_a_merge_shuffles_new_ids_once_to_seek_them_and_once_to_write_them(spark, tmp_path, small_broadcasts):
+    table = Warehouse(spark, str(tmp_path)).table(HOURS)
+    table.append(timesheets(spark, 0, 10_000))
+
+    with traffic(spark) as seen:
+        merges.merge_hours(table, timesheets(spark, 9_900, 40_000, hours=2))
+
+    assert rows_by_hours(table.read()) == {1: 9_900, 2: 30_100}
+    assert seen.rows_shuffled < 30_100 + 40_000 + 1_000

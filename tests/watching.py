@@ -20,16 +20,19 @@ class Killed(BaseException):
 class Traffic:
     rows_read: int = 0
     rows_written: int = 0
+    rows_shuffled: int = 0
 
 
 @contextmanager
 def traffic(spark: SparkSession) -> Iterator[Traffic]:
-    """Once the block has ended, the rows that its tasks took from files and put into them."""
+    """Once the block has ended, the rows that its tasks took from files, put into them and shuffled."""
     source = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
-    counters = [source.metricRegistry().counter(name) for name in ("recordsRead", "recordsWritten")]
+    names = ("recordsRead", "recordsWritten", "shuffleRecordsWritten")
+    counters = [source.metricRegistry().counter(name) for name in names]
     before, seen = [counter.getCount() for counter in counters], Traffic()
     yield seen
-    seen.rows_read, seen.rows_written = (now.getCount() - old for now, old in zip(counters, before, strict=True))
+    grown = (now.getCount() - old for now, old in zip(counters, before, strict=True))
+    seen.rows_read, seen.rows_written, seen.rows_shuffled = grown
 
 
 @contextmanager
