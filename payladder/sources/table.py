@@ -19,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 from payladder.functions.expressions import Sql
 from payladder.periods import PERIOD, Period, PeriodTable, within
 from payladder.relational.grouping import stack, tally
-from payladder.relational.joins import key_spread, lookup
+from payladder.relational.joins import KeySpread, key_spread, lookup
 from payladder.sources import files
 from payladder.sources.history import Draft, Manifest, Snapshot, data_path, digest, drafting, index_path
 from payladder.sources.id_index import MAX_PROBES, IdIndex, file_number, file_number_of
@@ -125,10 +125,19 @@ class Table:
         return self._state.notes
 
     def rows_for(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows, with all columns, that share their text ``keys`` with a cached ``batch``."""
+        """The stored rows, with all columns, that share their text ``keys`` with a cached ``batch``.
+
+        For many serial ids, their ranges narrow the scan, and no join is spent on finding the files first.
+        """
         table = self._pinned
-        names = table._state.files if len(table._state.files) <= _FEW_FILES else table._files_holding(batch, keys)
-        return lookup(table._scan(names, table._widened), batch.select(*keys), keys, "semi")
+        names, ranges = table._state.files, "true"
+        if len(names) > _FEW_FILES:
+            spread = key_spread(batch, keys[0])
+            if spread.clustered and spread.rows > MAX_PROBES:
+                ranges = spread.ranges
+            else:
+                names = table._files_among(table._locations(batch, keys, spread))
+        return lookup(table._scan(names, table._widened).where(ranges), batch.select(*keys), keys, "semi")
 
     def turnover(self, earlier: Table) -> Turnover:
         """What tells this state of the table from an ``earlier`` one. Files that both have are not read."""
@@ -196,7 +205,7 @@ class Table:
     def revise(self, batch: DataFrame, keys: Sequence[str], revision: Callable[[DataFrame], DataFrame]) -> None:
         """Replace just the files that hold ``keys`` of a cached ``batch``, by what ``revision`` makes of their rows."""
         with self.change("merge") as table:
-            holding = table._files_holding(batch, keys)
+            holding = table._files_among(table._locations(batch, keys))
             table._store(revision(table._scan(holding, table._widened)), table._state, lambda _: holding)
 
     def compact(self, small_bytes: int, min_files: int) -> int:
@@ -253,7 +262,7 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.data_path)
         return _named(reader.parquet(*(f"{self.data_path}/{path}" for path in paths)), schema.names, *more)
 
-    def _locations(self, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _locations(self, batch: DataFrame, keys: Sequence[str], spread: KeySpread | None = None) -> DataFrame:
         """The ``keys`` and the ``file`` of the stored rows that ``batch`` names.
 
         Ids that grow over time are sought by their ranges. Scattered ones are sought in the index, which is built
@@ -267,7 +276,7 @@ class Table:
 
         if not state.files:
             return entries_of([])
-        ranges, clustered, rows = key_spread(batch, keys[0])
+        ranges, clustered, rows = spread or key_spread(batch, keys[0])
         if list(keys) != [self.spec.indexed_by] or rows > MAX_PROBES or (clustered and not state.index):
             return lookup(entries_of(state.files).where(ranges), batch.select(*keys), keys, "semi")
 
@@ -278,9 +287,6 @@ class Table:
         found = [entries.toDF(*keys, "file") for entries in index.candidates(batch.select(*keys).toDF("id"))]
         return lookup(stack([entries_of(index.uncovered), *found]).where(ranges), batch.select(*keys), keys, "semi")
 
-    def _files_holding(self, batch: DataFrame, keys: Sequence[str]) -> list[str]:
-        return self._files_among(self._locations(batch, keys))
-
     def _files_among(self, locations: DataFrame) -> list[str]:
         if not self._state.files:
             return []

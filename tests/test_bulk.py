@@ -8,6 +8,7 @@ import pytest
 from payladder import Landing, Warehouse
 from payladder.jobs import merges
 from payladder.sources.schemas import HOURS, TIME_PAGES
+from payladder.sources.scratch import counted
 from tests.building import frame, logged
 from tests.watching import traffic
 
@@ -70,3 +71,14 @@ def test_a_merge_shuffles_new_ids_once_to_seek_them_and_once_to_write_them(spark
 
     assert rows_by_hours(table.read()) == {1: 9_900, 2: 30_100}
     assert seen.rows_shuffled < 30_100 + 40_000 + 1_000
+
+
+def test_the_rows_for_many_serial_ids_are_read_in_one_pass(spark, tmp_path, small_broadcasts):
+    table = Warehouse(spark, str(tmp_path)).table(HOURS)
+    table.append(timesheets(spark, 0, 30_000))
+    table.append(timesheets(spark, 30_000, 60_000, hours=2))
+
+    with counted(timesheets(spark, 35_000, 65_000)) as (wanted, _), traffic(spark) as seen:
+        assert rows_by_hours(table.rows_for(wanted, ["report_id"])) == {2: 25_000}
+
+    assert seen.rows_read < 31_000 and seen.rows_shuffled < 30_000 + 25_000 + 1_000
