@@ -13,7 +13,7 @@ from payladder.operators.matching import UNKNOWN_CONSULTANT
 from payladder.operators.measures import AMOUNT_CENTS, ASSIGNMENT
 from payladder.periods import PERIOD
 from payladder.relational.components import connected_components
-from payladder.relational.grouping import stack, tally
+from payladder.relational.grouping import stack, tally, tally_unique
 from payladder.relational.joins import lookup
 from payladder.sources.schemas import ASSIGNMENTS, CALENDAR, DEALS, HOURS, ROSTER, SURVEYS
 from payladder.sources.scratch import materialize
@@ -51,7 +51,8 @@ def key_integrity_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, the rows with a null key, a repeated key, or a value that its master does not list.
 
     All checks on the same columns share one aggregation that counts each value's rows in every table
-    concerned, so there are no joins, and a hot value is summed before it is shuffled.
+    concerned, so there are no joins, and a hot value is summed before it is shuffled. Keys that no other
+    table refers to are nearly all distinct, and are counted by more tasks as their table grows.
     """
     column_sets = dict.fromkeys([*KEYS.values(), *(link.columns for link in _LINKS)])
     return stack(_checks_on(columns, tables) for columns in column_sets)
@@ -70,7 +71,8 @@ def _checks_on(columns: tuple[str, ...], tables: Mapping[str, DataFrame]) -> Dat
         dangling = f"IF({complete}, {link.master} IS NULL, {literal(link.required)})"
         failures.update({(name, link.check): f"IF({dangling}, {name}, 0)" for name in link.tables})
 
-    counts = tally(columns, *(tables[name].selectExpr(*columns, f"1 AS {name}") for name in dict.fromkeys(concerned)))
+    terms = [tables[name].selectExpr(*columns, f"1 AS {name}") for name in dict.fromkeys(concerned)]
+    counts = tally_unique(columns, *terms) if len(terms) == 1 else tally(columns, *terms)
     checks = ", ".join(
         f"""struct(
             {literal(name)} AS table_name, {literal(check)} AS check_name,

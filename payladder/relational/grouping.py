@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payladder.functions.expressions import Sql, named
 
+# Where nearly every row has a key of its own, one task counts about this many.
+KEYS_PER_TASK = 500_000
+
+# Of one task's worth of rows this many are drawn, and a key that has this many of the draws is hot.
+_DRAWS_PER_TASK, _HOT_DRAWS = 200, 20
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. A column that a frame lacks is null in its rows."""
@@ -25,6 +32,25 @@ def tally(keys: Sequence[str], *terms: DataFrame) -> DataFrame:
     return rows.groupBy(*keys).agg(*named(**{name: f"sum({name})" for name in rows.columns if name not in keys}))
 
 
+def tally_unique(keys: Sequence[str], *terms: DataFrame) -> DataFrame:
+    """The same as ``tally``, for keys that mostly occur once, in memory that does not grow with their number.
+
+    Summing such rows before the shuffle saves nothing and has each task hold all that it reads. So they are dealt to
+    as many tasks as their number calls for, and only hot keys are summed first. A sample finds those; it decides
+    where a row is summed, and every row counts either way.
+    """
+    rows = stack(terms)
+    tasks = ceil(rows.count() / KEYS_PER_TASK)
+    if tasks <= 1:
+        return tally(keys, rows)
+    hashed = f"xxhash64({', '.join(keys)})"
+    drawn = rows.sample(_DRAWS_PER_TASK / KEYS_PER_TASK, seed=0).groupBy(*named(hashed=hashed)).count()
+    if hot := [f"{row.hashed:d}L" for row in drawn.where(f"count >= {_HOT_DRAWS}").collect()]:
+        is_hot = f"{hashed} IN ({', '.join(hot)})"
+        rows = stack([tally(keys, rows.where(is_hot)), rows.where(f"NOT {is_hot}")])
+    return tally(keys, rows.repartition(tasks, *keys))
+
+
 def top_per(rows: DataFrame, keys: Sequence[Sql], order: Sql, size: int, place: str) -> DataFrame:
     """The first ``size`` rows of each group, numbered from 1 in the column ``place``.
 

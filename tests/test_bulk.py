@@ -1,5 +1,6 @@
 """What large batches and tables cost: the rows that they read, shuffle and write, and how tasks share them."""
 
+import re
 from collections import Counter
 from datetime import UTC, datetime
 
@@ -7,7 +8,9 @@ import pytest
 
 from payladder import Landing, Warehouse
 from payladder.jobs import merges
-from payladder.sources.schemas import HOURS, TIME_PAGES
+from payladder.operators import audits
+from payladder.relational import grouping
+from payladder.sources.schemas import HOURS, INPUTS, TIME_PAGES
 from payladder.sources.scratch import counted
 from tests.building import frame, logged
 from tests.watching import traffic
@@ -82,3 +85,19 @@ def test_the_rows_for_many_serial_ids_are_read_in_one_pass(spark, tmp_path, smal
         assert rows_by_hours(table.rows_for(wanted, ["report_id"])) == {2: 25_000}
 
     assert seen.rows_read < 31_000 and seen.rows_shuffled < 30_000 + 25_000 + 1_000
+
+
+def test_the_key_audit_adds_tasks_as_a_table_grows_and_sums_hot_keys_first(spark, monkeypatch, capsys):
+    monkeypatch.setitem(vars(grouping), "KEYS_PER_TASK", 2_000)
+    tables = {spec.name: frame(spark, spec.schema, []).limit(0) for spec in INPUTS}
+    ids = "CASE WHEN id < 10000 THEN NULL WHEN id < 25000 THEN 'hot' ELSE string(id % 14900) END"
+    tables[HOURS.name] = timesheets(spark, 0, 40_000, ids)
+
+    checks = audits.key_integrity_audit(tables)
+    checks.explain()
+    with traffic(spark) as seen:
+        found = {check: tuple(counts) for table, check, *counts in checks.collect() if table == HOURS.name}
+
+    assert (found["null_key"], found["repeated_key"]) == ((40_000, 10_000), (40_000, 14_999 + 100))
+    assert re.search(r"hashpartitioning\(report_id#\d+, 20\)", capsys.readouterr().out)
+    assert seen.rows_shuffled < 16_000
